@@ -1,0 +1,9 @@
+"""Errors whose message tells the user what to fix."""
+
+
+class ReviewLensError(Exception):
+    """A job cannot run as it was set up."""
+
+
+class MissingInputError(ReviewLensError):
+    """A table, column, stage or model that a job reads is not there."""

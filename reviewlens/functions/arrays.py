@@ -1,0 +1,71 @@
+"""Building blocks for expressions over array columns."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(*, result: str, **steps: Column | str) -> Column:
+    """Evaluate the SQL expression ``result`` after a series of named steps.
+
+    A step is a Column, or SQL over the earlier steps. Each is computed once per row. Spark would
+    otherwise repeat an expression wherever it is used, and inside a lambda once per element.
+    """
+    columns = {name: step for name, step in steps.items() if isinstance(step, Column)}
+    # Folding an empty array hands the start value, evaluated once, to the finishing lambda.
+    for name, step in reversed(steps.items()):
+        value = f"given.{name}" if name in columns else step
+        result = f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {result})"
+    given = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return F.call_function("transform", F.array(given), F.expr(f"given -> {result}"))[0]
+
+
+def constant(value: list | tuple | dict, data_type: str) -> Column:
+    """A nested Python value as one literal, without a JVM call for each of its elements."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
+
+
+def sql_list(words: Iterable[str]) -> str:
+    """Words as the right-hand side of an SQL ``IN``."""
+    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in words)
+    return "('" + "', '".join(escaped) + "')"
+
+
+def adjacent_pairs(words: Column) -> Column:
+    """Each word joined to the next by a blank; one element fewer than ``words``."""
+    return let(
+        words=words,
+        result="transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))",
+    )
+
+
+def with_pairs(words: Column) -> Column:
+    """The words followed by their adjacent pairs."""
+    return F.flatten(F.transform(F.array(words), lambda own: F.concat(own, adjacent_pairs(own))))
+
+
+def tally(items: Column) -> Column:
+    """The distinct elements in sorted order, as ``(item, uses)``."""
+    return let(
+        items=F.sort_array(items),
+        ends="""filter(transform(items, (item, i) -> IF(item <=> get(items, i + 1), NULL, i)),
+                       i -> i IS NOT NULL)""",
+        result="""transform(ends, (i, n) ->
+                      struct(items[i] AS item, i - coalesce(get(ends, n - 1), -1) AS uses))""",
+    )
+
+
+def tally_with_places(items: Column) -> Column:
+    """Like :func:`tally`, as ``(item, uses, place)`` with the place of the first use."""
+    return let(
+        items=items,
+        uses="sort_array(transform(items, (item, i) -> struct(item AS item, i AS place)))",
+        starts="""filter(transform(uses, (u, i) -> IF(u.item <=> get(uses, i - 1).item, NULL, i)),
+                         i -> i IS NOT NULL)""",
+        result="""transform(starts, (i, n) -> struct(
+                      uses[i].item AS item,
+                      coalesce(get(starts, n + 1), size(uses)) - i AS uses,
+                      uses[i].place AS place))""",
+    )

@@ -1,0 +1,53 @@
+"""Conversions between Arrow list columns and numpy, for code that runs inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+Lists = pa.Array | pa.ChunkedArray
+
+
+def list_sizes(lists: Lists) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
+def owners(lists: Lists) -> np.ndarray:
+    """For each element of the flattened lists, the number of the list it is in."""
+    return np.repeat(np.arange(len(lists)), list_sizes(lists))
+
+
+def flat_values(lists: Lists) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """Cut ``values`` into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
+
+
+def to_matrix(vectors: Lists) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return flat_values(vectors).reshape(len(vectors), -1)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def factorize(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Number the distinct values in sorted order; returns each element's number and the values."""
+    distinct = pc.unique(values).sort()
+    return pc.index_in(values, distinct).to_numpy().astype(np.int64), distinct
+
+
+def sum_rows(matrix: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Cut ``picks`` into lists of the given sizes and add up the matrix rows that each names."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    sums = [np.bincount(owner, column.take(picks), len(sizes)) for column in matrix.T]
+    return np.array(sums, dtype=np.float64).reshape(matrix.shape[1], len(sizes)).T
+
+
+def unit_rows(matrix: np.ndarray, least_length: float = 0.0) -> np.ndarray:
+    """Rows scaled to length 1; those no longer than ``least_length`` become zero."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > least_length)

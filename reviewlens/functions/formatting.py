@@ -1,0 +1,37 @@
+"""Numbers and texts as they are shown to people."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def fixed(number: Column, decimals: int, suffix: str = "") -> Column:
+    """``number`` with exactly ``decimals`` places, halves going to the even digit; null is 'n/a'.
+
+    Passing through a decimal removes floating-point noise first, so a mean that is exactly a half
+    is treated as one whatever order it was summed in.
+    """
+    exact = F.bround(number.try_cast("decimal(38, 12)"), decimals).cast("string")
+    huge = F.when(number.isNotNull(), F.format_string(f"%.{decimals}f", number))
+    return F.concat(F.coalesce(exact, huge, F.lit("n/a")), F.lit(suffix))
+
+
+def plain_decimal(number: Column) -> Column:
+    """The shortest form with at least one decimal and no exponent, like '4.0' or '4.25'."""
+    return F.call_function("format_number", number, F.lit("0.0" + "#" * 324))
+
+
+def preview(text: Column, length: int, always_mark: bool = False) -> Column:
+    """The start of ``text`` for display, followed by '...' if it was cut or ``always_mark``."""
+    marked = F.concat(F.substring(text, 1, length), F.lit("..."))
+    return marked if always_mark else F.when(F.length(text) > length, marked).otherwise(text)
+
+
+def stars(rating: Column) -> Column:
+    """Five stars, filled for each whole point of ``rating``; null without a rating."""
+    filled = F.when(rating > 5, 5).otherwise(F.floor(rating)).cast("int")
+    return F.concat(F.repeat(F.lit("★"), filled), F.repeat(F.lit("☆"), 5 - filled))
+
+
+def topic_label(topic: Column) -> Column:
+    """Topics count from 0 in tables and from 1 for readers."""
+    return F.format_string("Topic %d", topic + 1)

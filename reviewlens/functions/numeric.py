@@ -1,0 +1,42 @@
+"""Arithmetic on score and vector columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import let
+
+
+def ticks(score: Column | str, decimals: int) -> Column:
+    """``score`` as a whole number of its last decimal place.
+
+    Ranking by it lets scores that differ only by floating-point noise tie; summing it is exact.
+    """
+    score = F.col(score) if isinstance(score, str) else score
+    return F.rint(score * 10.0**decimals).cast("bigint")
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """``part`` as a share of ``whole`` from 0 to 100; null if ``whole`` is 0."""
+    return F.try_divide(part * 100.0, whole)
+
+
+def dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def unit(vector: Column) -> Column:
+    """``vector`` in double precision, scaled to length 1; a zero vector stays zero."""
+    return let(
+        vector=vector.cast("array<double>"),
+        norm="sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))",
+        result="IF(norm = 0, vector, transform(vector, x -> x / norm))",
+    )
+
+
+def vector_sum(vectors: Column) -> Column:
+    """The element-wise sum of a non-empty array of double vectors."""
+    return let(
+        vectors=vectors,
+        result="""aggregate(slice(vectors, 2, size(vectors)), vectors[0],
+                            (total, vector) -> zip_with(total, vector, (a, b) -> a + b))""",
+    )

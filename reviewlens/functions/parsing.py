@@ -1,0 +1,59 @@
+"""Star ratings and dates out of the free text that shops display."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import let
+from reviewlens.functions.text import SPACE
+
+_NUMBER = r"([0-9]++\.?+[0-9]*+)"
+_RATING_PATTERNS = (
+    rf"(?<![0-9]){_NUMBER}{SPACE}*+out of",
+    rf"\A{SPACE}*+{_NUMBER}{SPACE}*+(?:star|\z)",
+)
+
+_MONTHS = "january february march april may june july august september october november december"
+
+# Date layouts after folding white space, each with its (year, month, day) groups.
+_DATE_LAYOUTS = (
+    (r"([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})", "$3 $2 $1"),
+    (r"([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})", "$3 $1 $2"),
+    (r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "$1 $2 $3"),
+    (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3 $2 $1"),
+)
+
+
+def parse_rating(text: Column) -> Column:
+    """The number in '4.0 out of 5 stars', '4 stars' or '4'; null for anything else."""
+    numbers = [F.regexp_extract(text, pattern, 1) for pattern in _RATING_PATTERNS]
+    return F.coalesce(*(F.nullif(number, F.lit("")) for number in numbers)).cast("double")
+
+
+def parse_date(text: Column) -> Column:
+    """The date in '5 January 2024', 'Jan 5, 2024', '2024-01-05' or '05/01/2024' (day first).
+
+    Other texts and impossible dates give null. The result does not depend on the session's time
+    zone or parser policy, and a miss raises no exception internally, which keeps dirty input fast.
+    """
+    layouts = " ".join(
+        f"WHEN folded RLIKE '^{pattern}$' THEN regexp_replace(folded, '{pattern}', '{order}')"
+        for pattern, order in _DATE_LAYOUTS
+    )
+    numbers = {
+        name: number
+        for number, month in enumerate(_MONTHS.split(), start=1)
+        for name in (month, month[:3])
+    }
+    months = ", ".join(f"'{name}', '{number}'" for name, number in numbers.items())
+    return let(
+        folded=F.trim(F.regexp_replace(text, f"{SPACE}++", " ")),
+        parts=f"split(lower(CASE {layouts} END), ' ')",
+        result=f"""IF(parts[0] = '0000', NULL, try_cast(concat(
+            parts[0], '-', coalesce(map({months})[parts[1]], parts[1]), '-', parts[2]) AS date))""",
+    )
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    seconds = F.unix_seconds(instant)
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))

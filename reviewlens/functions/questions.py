@@ -1,0 +1,72 @@
+"""What a shopper's question asks for, and which sentences of a review speak to it."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.functions.arrays import constant, let, sql_list
+from reviewlens.lexicons import (
+    NON_QUESTIONS,
+    OVERVIEW_CUES,
+    QUESTION_FEATURES,
+    QUESTION_TYPES,
+    QUESTION_WORDS,
+)
+
+
+def normalize(question: Column) -> Column:
+    """The question in lower case without outer white space; the other functions expect this."""
+    return text.strip(F.lower(F.coalesce(question, F.lit(""))))
+
+
+def answer_mode(question: Column) -> Column:
+    """'summary' for an overview, 'detail' for single reviews, 'none' if nothing is asked."""
+    return (
+        F.when(question.isin(*NON_QUESTIONS), "none")
+        .when(question.rlike("|".join(OVERVIEW_CUES)), "summary")
+        .otherwise("detail")
+    )
+
+
+def question_type(question: Column) -> Column:
+    """The first kind of question that fits, else 'general'."""
+    return F.coalesce(F.get(_matching(question, QUESTION_TYPES), 0), F.lit("general"))
+
+
+def features_asked(question: Column) -> Column:
+    """All product aspects that the question touches."""
+    return _matching(question, QUESTION_FEATURES)
+
+
+def subject_words(question: Column) -> Column:
+    """The words of a question without those that merely make it one."""
+    return let(
+        words=text.words(F.replace(question, F.lit("?"))),
+        result=f"filter(words, word -> word NOT IN {sql_list(QUESTION_WORDS)})",
+    )
+
+
+def relevant_sentences(cleaned: Column, query_words: Column, k: int) -> Column:
+    """The ``k`` sentences that hold most query words, best first; the text if it has no more."""
+
+    def by_relevance(sentence: Column, place: Column) -> Column:
+        shared = F.size(F.array_intersect(text.tokens(sentence), query_words))
+        return F.struct((-shared).alias("misses"), place.alias("place"), sentence.alias("sentence"))
+
+    return let(
+        rated=F.transform(text.sentences(cleaned), by_relevance),
+        chosen=f"IF(size(rated) <= {k}, rated, slice(sort_array(rated), 1, {k}))",
+        result="array_join(chosen.sentence, ' ')",
+    )
+
+
+def _matching(question: Column, fragments: Mapping[str, Sequence[str]]) -> Column:
+    """The keys with a fragment anywhere in the question, even inside a word, in their order."""
+    return let(
+        question=question,
+        names=constant(list(fragments), "array<string>"),
+        cues=constant(list(fragments.values()), "array<array<string>>"),
+        result="filter(names, (name, i) -> exists(cues[i], cue -> contains(question, cue)))",
+    )

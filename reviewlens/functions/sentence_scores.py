@@ -1,0 +1,103 @@
+"""Scores that tell which sentences of a text matter most.
+
+A text's scores depend on nothing outside it, so they are computed where its row lies, for a whole
+Arrow batch at a time, in time and memory linear in the length of the texts.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import let
+from reviewlens.functions.arrow import factorize, list_sizes, owners, to_lists
+
+DAMPING = 0.85
+MAX_STEPS = 100
+TOLERANCE = 1e-6
+_TIE = 1e-9
+
+
+def textrank_scores(sentence_terms: Column) -> Column:
+    """PageRank of each sentence in the graph of TF-IDF cosines (Mihalcea and Tarau, 2004).
+
+    With the sentences' unit vectors as the rows of X, the graph is X·Xᵀ. Multiplying by Xᵀ and
+    then by X walks it through the shared terms, so no pair of sentences is ever formed.
+    """
+
+    @F.arrow_udf("array<double>")
+    def textrank(texts: pa.Array) -> pa.Array:
+        sizes, text_of = list_sizes(texts), owners(texts)
+        n = sizes[text_of]
+        sentence, term, weight = _unit_weights(texts, n)
+
+        def through_graph(values):
+            per_term = np.bincount(term, weight * values[sentence])
+            return np.bincount(sentence, weight * per_term[term], len(n))
+
+        degree = through_graph(np.ones(len(n)))
+        isolated = degree == 0
+        degree = np.where(isolated, 1.0, degree)
+        scores, unsettled = 1.0 / n, sizes > 0
+        for _ in range(MAX_STEPS):
+            spread_evenly = np.bincount(text_of, scores * isolated, len(sizes))[text_of] / n
+            passed = DAMPING * (through_graph(scores / degree) + spread_evenly) + (1 - DAMPING) / n
+            change = np.bincount(text_of, np.abs(passed - scores), len(sizes))
+            scores = np.where(unsettled[text_of], passed, scores)
+            unsettled &= change >= sizes * TOLERANCE
+            if not unsettled.any():
+                break
+        return to_lists(scores, sizes)
+
+    return textrank(sentence_terms)
+
+
+def frequency_scores(sentence_words: Column) -> Column:
+    """The mean frequency of a sentence's words in its own text; a null word counts as 0."""
+
+    @F.arrow_udf("array<double>")
+    def mean_frequency(texts: pa.Array) -> pa.Array:
+        sentences = texts.flatten()
+        sentence, word = _number_within_text(texts)
+        counted = sentences.flatten().is_valid().to_numpy(zero_copy_only=False)
+        totals = np.bincount(sentence, np.bincount(word)[word] * counted, len(sentences))
+        return to_lists(totals / np.maximum(list_sizes(sentences), 1), list_sizes(texts))
+
+    return mean_frequency(sentence_words)
+
+
+def best_sentences(sentences: Column, scores: Column, k: int) -> Column:
+    """The ``k`` best sentences in text order, the earliest on ties; all of them if no more."""
+    return let(
+        sentences=sentences,
+        scores=scores,
+        # Each turn blanks out the earliest of the best remaining scores.
+        remaining=f"""IF(size(sentences) <= {k}, NULL, aggregate(
+            sequence(1, {k}),
+            struct(scores AS open, array_max(scores) AS best),
+            (state, turn) -> transform(
+                array(array_position(transform(state.open, s -> s >= state.best - {_TIE}), true)),
+                taken -> struct(
+                    transform(state.open, (s, i) -> IF(i + 1 = taken, NULL, s)) AS open,
+                    array_max(filter(state.open, (s, i) -> i + 1 != taken)) AS best))[0]).open)""",
+        result="array_join(filter(sentences, (sentence, i) -> remaining[i] IS NULL), ' ')",
+    )
+
+
+def _number_within_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, its sentence and a number shared only with equal words of the same text."""
+    sentences = texts.flatten()
+    sentence = owners(sentences)
+    codes, distinct = factorize(sentences.flatten())
+    within_text = owners(texts)[sentence] * len(distinct) + codes
+    return sentence, np.unique(within_text, return_inverse=True)[1]
+
+
+def _unit_weights(texts: pa.Array, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse TF-IDF matrix with rows of length 1, as (sentence, term, weight)."""
+    sentence, term = _number_within_text(texts)
+    width = len(term) + 1
+    cells, count = np.unique(sentence * width + term, return_counts=True)
+    sentence, term = np.divmod(cells, width)
+    weight = count * (np.log((1 + n[sentence]) / (1 + np.bincount(term)[term])) + 1)
+    return sentence, term, weight / np.sqrt(np.bincount(sentence, weight**2))[sentence]

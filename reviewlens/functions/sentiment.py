@@ -1,0 +1,141 @@
+"""Rule-based sentiment in the manner of VADER (Hutto and Gilbert, ICWSM 2014)."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant, let
+from reviewlens.functions.numeric import percent, ticks
+from reviewlens.lexicons import SENTIMENTS
+
+# The method's empirical constants.
+BOOSTER_DECAY = (1.0, 0.95, 0.9)
+NEGATION_FACTOR = -0.74
+BEFORE_BUT, AFTER_BUT = 0.5, 1.5
+PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
+PER_QUESTION_MARK, MANY_QUESTION_MARKS = 0.18, 0.96
+NORMALIZER = 15
+NEUTRAL_BAND = 0.05
+
+COMPOUND_DECIMALS = 4
+_NOISE = 1e-9
+
+
+def word_scores(words: Column, entries: Column) -> Column:
+    """The score of each word, given its ``(kind, weight)`` lexicon entry or null.
+
+    A valence word is modified by boosters and negations among the three words before it, and
+    counts less before the first 'but' than after it.
+    """
+    return let(
+        entries=entries,
+        decay=constant(BOOSTER_DECAY, "array<double>"),
+        contrast=F.array_position(words, "but") - 1,
+        result=f"""
+            transform(entries, (entry, i) -> IF(entry.kind = 'valence',
+                aggregate(array(1, 2, 3), entry.weight, (score, back) ->
+                    CASE get(entries, i - back).kind
+                        WHEN 'negation' THEN score * {NEGATION_FACTOR}D
+                        WHEN 'booster' THEN
+                            score + IF(score < 0, -1, 1) * entries[i - back].weight * decay[back - 1]
+                        ELSE score
+                    END)
+                * CASE WHEN contrast IN (-1, i) THEN 1D
+                       WHEN i < contrast THEN {BEFORE_BUT}D
+                       ELSE {AFTER_BUT}D END,
+                0D))""",
+    )
+
+
+def emphasis(tokens: Column) -> Column:
+    """How much exclamation and question marks strengthen whatever tone a text has."""
+    return let(
+        tokens=tokens,
+        questions="size(tokens) - size(array_remove(tokens, '?'))",
+        result=f"""
+            least(size(tokens) - size(array_remove(tokens, '!')), {MAX_EXCLAMATIONS})
+                * {PER_EXCLAMATION}D
+            + CASE WHEN questions > 3 THEN {MANY_QUESTION_MARKS}D
+                   WHEN questions > 1 THEN questions * {PER_QUESTION_MARK}D
+                   ELSE 0D END""",
+    )
+
+
+def compound(scores: Column, stress: Column) -> Column:
+    """The overall tone from -1 to 1, given the word scores and the emphasis."""
+    tone = let(
+        stress=stress,
+        total=F.aggregate(scores, F.lit(0.0), lambda total, score: total + score),
+        pushed=f"IF(abs(total) <= {_NOISE}, 0D, total + sign(total) * stress)",
+        result=f"pushed / sqrt(pushed * pushed + {NORMALIZER})",
+    )
+    return F.round(tone, COMPOUND_DECIMALS)
+
+
+def tone_shares(scores: Column, stress: Column) -> Column:
+    """``(neg_share, neu_share, pos_share)``, adding up to 1, or zeros for a text without words."""
+    return let(
+        scores=scores,
+        stress=stress,
+        plain="""struct(
+            aggregate(scores, 0D, (total, s) -> IF(s < 0, total + (1 - s), total)) AS neg,
+            size(filter(scores, s -> s = 0)) AS neu,
+            aggregate(scores, 0D, (total, s) -> IF(s > 0, total + (s + 1), total)) AS pos)""",
+        neg=f"plain.neg + IF(plain.neg - plain.pos > {_NOISE}, stress, 0)",
+        pos=f"plain.pos + IF(plain.pos - plain.neg > {_NOISE}, stress, 0)",
+        whole="greatest(pos + neg + plain.neu, 1D)",
+        result="""struct(
+            neg / whole AS neg_share, plain.neu / whole AS neu_share, pos / whole AS pos_share)""",
+    )
+
+
+def sentiment_class(tone: Column) -> Column:
+    """'positive', 'neutral' or 'negative' for a compound score."""
+    return (
+        F.when(tone >= NEUTRAL_BAND, "positive")
+        .when(tone <= -NEUTRAL_BAND, "negative")
+        .otherwise("neutral")
+    )
+
+
+def rating_label(rating: Column) -> Column:
+    """The class that stars imply: 2 from four up, 0 from two down, else 1; null without stars."""
+    return F.when(rating >= 4, 2).when(rating <= 2, 0).when(rating.isNotNull(), 1)
+
+
+def label_name(label: Column) -> Column:
+    return F.get(constant(SENTIMENTS, "array<string>"), label.cast("int"))
+
+
+def compound_sum() -> Column:
+    """Aggregate: the sum of ``compound`` in ticks, which is exact and so the same in any order."""
+    return F.sum(ticks("compound", COMPOUND_DECIMALS))
+
+
+def compound_mean(total: Column, count: Column) -> Column:
+    """The mean that belongs to a :func:`compound_sum` over ``count`` rows."""
+    return total / (count * 10.0**COMPOUND_DECIMALS)
+
+
+def avg_compound() -> Column:
+    """Aggregate: the mean of ``compound``."""
+    return compound_mean(compound_sum(), F.count("*")).alias("avg_compound")
+
+
+def avg_rating() -> Column:
+    """Aggregate: the mean of the ratings that could be read."""
+    return F.avg("rating_score").alias("avg_rating")
+
+
+def class_count(name: str) -> Column:
+    """Aggregate: the rows whose ``sentiment`` is ``name``."""
+    return F.count_if(F.col("sentiment") == name).alias(name)
+
+
+def class_percent(name: str) -> Column:
+    """Aggregate: the share of rows whose ``sentiment`` is ``name``; null if none has one."""
+    return percent(class_count(name), F.count("sentiment")).alias(f"{name}_pct")
+
+
+def recommendation_score(rating: Column, tone: Column) -> Column:
+    """Up to 50 points for the mean of five stars, plus up to 50 for the mean compound score."""
+    return F.coalesce(rating * 10, F.lit(0.0)) + (tone + 1) * 25

@@ -1,0 +1,51 @@
+"""Stretches of tokens: from begin/inside marks, and from a list of names."""
+
+from pyspark.sql import Column
+
+from reviewlens.functions.arrays import let
+
+
+def marked_spans(words: Column, marks: Column) -> Column:
+    """Merge IOB ``marks`` into ``(token_no, token_count, entity, entity_type)`` spans.
+
+    'B-TYPE' opens a span and any 'I-' mark extends it. An 'I-' with nothing to extend opens a
+    span without a type. Every other mark, null included, is outside.
+    """
+    return let(
+        words=words,
+        marks=marks,
+        kinds="transform(marks, mark -> IF(left(mark, 2) IN ('B-', 'I-'), left(mark, 1), NULL))",
+        inside="filter(transform(kinds, (kind, i) -> i), i -> kinds[i] IS NOT NULL)",
+        firsts="filter(inside, i -> kinds[i] = 'B' OR get(kinds, i - 1) IS NULL)",
+        lasts="filter(inside, i -> get(kinds, i + 1) IS DISTINCT FROM 'I')",
+        result="""zip_with(firsts, lasts, (i, j) -> struct(
+            i AS token_no,
+            j - i + 1 AS token_count,
+            array_join(slice(words, i + 1, j - i + 1), ' ', '') AS entity,
+            IF(kinds[i] = 'B', substring(marks[i], 3), NULL) AS entity_type))""",
+    )
+
+
+def candidate_spans(tokens: Column, lengths: Column) -> Column:
+    """``(token_no, token_count, entity)`` for each of the ``lengths`` listed at each token."""
+    return let(
+        tokens=tokens,
+        lengths=lengths,
+        starts="filter(transform(lengths, (own, i) -> i), i -> lengths[i] IS NOT NULL)",
+        result="""flatten(transform(starts, i ->
+            transform(filter(lengths[i], n -> i + n <= size(tokens)), n -> struct(
+                i AS token_no,
+                n AS token_count,
+                array_join(transform(sequence(i, i + n - 1), j -> tokens[j]), ' ') AS entity))))""",
+    )
+
+
+def without_overlaps(spans: Column) -> Column:
+    """Going through ``spans`` in order, keep each one that starts after the last kept one."""
+    return let(
+        spans=spans,
+        result="""aggregate(spans, slice(spans, 1, 0), (kept, span) -> IF(
+            span.token_no < try_element_at(kept, -1).token_no + try_element_at(kept, -1).token_count,
+            kept,
+            array_append(kept, span)))""",
+    )

@@ -1,0 +1,101 @@
+"""Built-in keyword lists. In the dictionaries order matters: the earlier entry wins a tie."""
+
+# Sentiment classes; the position of a class is its numeric label.
+SENTIMENTS = ("negative", "neutral", "positive")
+
+# Words that name an aspect of a product in a review.
+PRODUCT_FEATURES = """
+    battery screen camera display charging performance quality price design build speaker sound
+    processor storage ram memory color colour size weight charger cable box package delivery
+    shipping
+""".split()
+
+# Words that mark a sentence as praise.
+PRAISE_WORDS = """
+    good great excellent amazing best perfect love awesome fantastic wonderful impressive
+    outstanding superb brilliant nice beautiful solid smooth fast quality worth recommend
+    satisfied happy
+""".split()
+
+# Words that mark a sentence as a complaint.
+FAULT_WORDS = """
+    bad poor worst terrible horrible awful disappointing disappointed waste not issue problem
+    broken defect useless slow cheap overpriced fail failed never dont cant wont hate
+""".split()
+
+# Regular English noun endings, as (plural, singular).
+PLURAL_ENDINGS = (
+    ("men", "man"),
+    ("ies", "y"),
+    ("ches", "ch"),
+    ("shes", "sh"),
+    ("ses", "s"),
+    ("xes", "x"),
+    ("zes", "z"),
+    ("ves", "f"),
+    ("s", ""),
+)
+
+# Readable names of the treebank tags for nouns, adjectives, verbs and adverbs.
+TAG_DESCRIPTIONS = {
+    "NN": "Noun (singular)",
+    "NNS": "Noun (plural)",
+    "NNP": "Proper noun (singular)",
+    "NNPS": "Proper noun (plural)",
+    "JJ": "Adjective",
+    "JJR": "Adjective (comparative)",
+    "JJS": "Adjective (superlative)",
+    "VB": "Verb (base form)",
+    "VBD": "Verb (past tense)",
+    "VBG": "Verb (gerund)",
+    "VBN": "Verb (past participle)",
+    "VBP": "Verb (present)",
+    "VBZ": "Verb (3rd person singular)",
+    "RB": "Adverb",
+    "RBR": "Adverb (comparative)",
+    "RBS": "Adverb (superlative)",
+}
+
+# Business themes that a topic can be named after, with the words that point to each.
+THEMES = {
+    "Quality": ("good", "quality", "excellent", "great", "best", "perfect", "amazing"),
+    "Price/Value": ("price", "value", "money", "worth", "cheap", "expensive", "cost"),
+    "Battery": ("battery", "charging", "charge", "power", "backup", "drain"),
+    "Display/Screen": ("display", "screen", "brightness", "touch", "resolution"),
+    "Camera": ("camera", "photo", "picture", "image", "quality", "lens"),
+    "Performance": ("performance", "speed", "fast", "slow", "lag", "smooth", "processor"),
+    "Build/Design": ("build", "design", "look", "body", "material", "weight"),
+    "Delivery/Service": ("delivery", "package", "received", "shipping", "arrived", "service"),
+    "Problems": ("problem", "issue", "bad", "poor", "worst", "defect", "broken"),
+}
+
+# Kinds of question, with the text fragments that give each away.
+QUESTION_TYPES = {
+    "quality": ("how is", "quality", "good or bad", "worth"),
+    "problem": ("problem", "issue", "defect", "complaint", "bad", "wrong"),
+    "positive": ("good", "best", "pros", "advantage", "like", "love"),
+    "negative": ("bad", "worst", "cons", "disadvantage", "dislike", "hate"),
+    "recommendation": ("should i buy", "recommend", "worth buying", "good choice"),
+    "comparison": ("better", "compared", "versus", "vs", "difference"),
+}
+
+# Product aspects that a question can be about, with the text fragments that point to each.
+QUESTION_FEATURES = {
+    "battery": ("battery", "backup", "charge", "charging", "power", "drain", "life"),
+    "camera": ("camera", "photo", "picture", "image", "quality", "lens", "zoom"),
+    "display": ("display", "screen", "brightness", "touch", "resolution", "panel"),
+    "performance": ("performance", "speed", "fast", "slow", "lag", "smooth", "processor", "ram"),
+    "quality": ("quality", "build", "design", "material", "sturdy", "premium"),
+    "price": ("price", "value", "money", "worth", "expensive", "cheap", "cost"),
+    "delivery": ("delivery", "shipping", "package", "arrived", "received", "packaging"),
+    "service": ("service", "customer", "support", "warranty", "replacement"),
+}
+
+# Words that frame a question and say nothing about its subject.
+QUESTION_WORDS = "what how is are does do can will should about the a an".split()
+
+# Whole inputs that are not a question.
+NON_QUESTIONS = ("", "exit", "quit", "q")
+
+# Fragments that ask for an overview instead of single reviews.
+OVERVIEW_CUES = ("summary", "overall")

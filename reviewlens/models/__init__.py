@@ -1,0 +1 @@
+"""Models that are fitted on a table, saved, loaded and applied to other tables."""

@@ -1,0 +1,81 @@
+"""Telling languages apart by their letter patterns: naive Bayes over byte trigrams.
+
+Bytes work for any script and need no word boundaries. Trigrams are hashed into a fixed number of
+counters, so the model's size does not depend on how much text it learns from.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrow import from_matrix, to_matrix
+from reviewlens.functions.text import shows_language
+from reviewlens.models.softmax import label_sizes
+from reviewlens.operators.partitioning import pin
+from reviewlens.operators.reduce import sum_over_partitions
+from reviewlens.sources.workspace import Output
+
+_COUNTER_BITS = 15
+# Knuth's multiplicative hashing constant, 2**32 divided by the golden ratio.
+_SCATTER = 2654435761
+# The share of each language's profile that is taken from the mean of all, for unseen trigrams.
+_SMOOTHING = 0.05
+
+
+@dataclass
+class LanguageDetector:
+    """One row of trigram ``log_likelihoods`` for each of the ``languages``."""
+
+    languages: list[str]
+    log_likelihoods: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: DataFrame) -> "LanguageDetector":
+        """Learn ``lang`` from ``text``. A repeated text counts once, or it would skew a profile."""
+        examples = pin(texts.select("lang", _as_bytes(F.col("text")).alias("text")).distinct())
+        languages = sorted(label_sizes(examples, "lang"))
+
+        def count(batches: Iterator[pa.RecordBatch]):
+            counts = np.zeros((len(languages), 1 << _COUNTER_BITS))
+            for batch in batches:
+                for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                    np.add.at(counts[languages.index(language)], _trigrams(text), 1.0)
+            return (counts,)
+
+        (counts,) = sum_over_partitions(examples, count)
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.mean(axis=0)
+        return cls(languages, np.log(smoothed + 1e-12).astype(np.float32))
+
+    def predict(self, text: Column) -> Column:
+        """The likeliest language; 'unknown' for a text of fewer than three characters."""
+        languages, log_likelihoods = self.languages, self.log_likelihoods
+
+        @F.arrow_udf("string")
+        def likeliest(texts: pa.Array) -> pa.Array:
+            scores = (log_likelihoods.take(_trigrams(each), axis=1).sum(axis=1) for each in texts)
+            return pa.array([languages[score.argmax()] for score in scores], pa.string())
+
+        return F.when(shows_language(text), likeliest(_as_bytes(text))).otherwise("unknown")
+
+    def save(self, output: Output) -> None:
+        table = pa.table({"lang": self.languages, "profile": from_matrix(self.log_likelihoods)})
+        output.write("model", output.spark.createDataFrame(table).coalesce(1))
+
+    @classmethod
+    def load(cls, output: Output) -> "LanguageDetector":
+        table = output.read("model").toArrow().sort_by("lang")
+        return cls(table["lang"].to_pylist(), to_matrix(table["profile"]))
+
+
+def _as_bytes(text: Column) -> Column:
+    return F.concat_ws("", F.lit(" "), F.lower(text), F.lit(" ")).cast("binary")
+
+
+def _trigrams(text: pa.BinaryScalar) -> np.ndarray:
+    codes = np.frombuffer(text.as_buffer(), np.uint8).astype(np.uint32)
+    return (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * _SCATTER >> (32 - _COUNTER_BITS)

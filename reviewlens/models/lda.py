@@ -1,0 +1,53 @@
+"""Latent Dirichlet allocation over the topic vocabulary, with Spark ML."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.models.lsa import topic_count
+from reviewlens.operators.partitioning import pin
+from reviewlens.operators.reshape import local_table
+from reviewlens.operators.terms import Vocabulary
+from reviewlens.settings import SEED
+
+
+@dataclass
+class LdaModel:
+    terms: list[str]
+    model: LDAModel | None
+    perplexity: float | None
+
+    @classmethod
+    def fit(cls, documents: DataFrame, passes: int = 10) -> "LdaModel":
+        reviews = documents.count()
+        terms = Vocabulary.fit(documents, reviews).terms
+        if not terms:
+            return cls(terms, None, None)
+        counter = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+        counts = pin(counter.transform(documents).select("features"))
+        model = LDA(
+            k=topic_count(reviews),
+            maxIter=passes,
+            seed=SEED,
+            subsamplingRate=1.0,
+            learningOffset=1e-9,
+            learningDecay=0.01,
+            optimizeDocConcentration=False,
+        ).fit(counts)
+        return cls(terms, model, math.exp(model.logPerplexity(counts)))
+
+    def topic_terms(self, spark: SparkSession) -> DataFrame:
+        weights = self.model.topicsMatrix().toArray().T if self.model else []
+        rows = [
+            (topic, self.terms[term], float(own[term] / own.sum()), rank_no, self.perplexity)
+            for topic, own in enumerate(weights)
+            for rank_no, term in enumerate(np.argsort(-own, kind="stable"), start=1)
+        ]
+        schema = "topic int, term string, probability double, rank_no int, perplexity double"
+        return local_table(spark, rows, schema)

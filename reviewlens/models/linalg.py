@@ -1,0 +1,51 @@
+"""Dense linear algebra on matrices whose size is fixed by a vocabulary, not by the data."""
+
+import numpy as np
+
+_TIE = 1e-9
+_LEAST_SINGULAR_VALUE = 1e-6
+
+
+def add_gram(gram: np.ndarray, row: np.ndarray, column: np.ndarray, value: np.ndarray) -> None:
+    """Add the upper triangle of XᵀX to ``gram``, for a sparse X sorted by row and column."""
+    cells, first, gap = gram.reshape(-1), np.arange(len(row)), 0
+    row = np.r_[row, -1]
+    while len(first):
+        second = first + gap
+        np.add.at(cells, column[first] * len(gram) + column[second], value[first] * value[second])
+        first = first[row[second + 1] == row[first]]
+        gap += 1
+
+
+def leading_eigenvectors(upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues of a symmetric matrix, and their unit vectors as rows."""
+    values, vectors = np.linalg.eigh(upper, UPLO="U")
+    return values[::-1][:k], vectors.T[::-1][:k]
+
+
+def singular_vectors(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` non-zero singular values of X, and its right singular vectors, given XᵀX."""
+    squares, vectors = leading_eigenvectors(gram, k)
+    noise = squares.max(initial=0) * len(gram) * np.finfo(float).eps
+    real = squares > max(noise, _LEAST_SINGULAR_VALUE**2)
+    return np.sqrt(squares[real]), fix_signs(vectors[real])
+
+
+def fix_signs(vectors: np.ndarray) -> np.ndarray:
+    """Flip each row so that its entry of largest magnitude, the first on ties, is positive."""
+    if not vectors.size:
+        return vectors
+    size = np.abs(vectors)
+    largest = (size >= size.max(axis=1, keepdims=True) - _TIE).argmax(axis=1)
+    return vectors * np.sign(vectors[np.arange(len(vectors)), largest])[:, None]
+
+
+def highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest scores; the first wins a tie to nine decimals."""
+    remaining = np.rint(scores * 1e9)
+    rows = np.arange(len(scores))
+    best = np.empty((len(scores), min(k, scores.shape[1])), dtype=np.int64)
+    for place in range(best.shape[1]):
+        best[:, place] = remaining.argmax(axis=1)
+        remaining[rows, best[:, place]] = -np.inf
+    return best

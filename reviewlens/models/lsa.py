@@ -1,0 +1,217 @@
+"""Latent semantic analysis: topics as the leading singular vectors of the TF-IDF matrix.
+
+The matrix has a row per review but at most a vocabulary's worth of columns. Tasks add their rows
+into the small term-by-term Gram matrix, whose eigenvectors are the exact topics; the reviews are
+read once and never gathered.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrow import factorize, from_matrix, owners, to_lists, unit_rows
+from reviewlens.models.linalg import add_gram, fix_signs, highest, singular_vectors
+from reviewlens.operators.partitioning import materialize, spread
+from reviewlens.operators.reduce import sum_over_partitions
+from reviewlens.operators.reshape import local_table
+from reviewlens.operators.terms import (
+    TOPIC_TERMS,
+    Vocabulary,
+    product_term_weights,
+    product_vocabularies,
+)
+from reviewlens.settings import TILE_REVIEWS
+from reviewlens.sources.workspace import Output
+
+_NO_DIRECTION = 1e-9
+
+
+def topic_count(reviews: int) -> int:
+    """One topic for every 15 reviews, but at least three and at most five."""
+    return min(5, max(3, reviews // 15))
+
+
+@dataclass
+class LsaModel:
+    vocabulary: Vocabulary
+    components: np.ndarray
+    singular_values: np.ndarray
+    explained_variance: np.ndarray
+
+    @classmethod
+    def fit(cls, documents: DataFrame, topics: int | None = None) -> "LsaModel":
+        """Fit on a stored table with a ``terms`` column."""
+        reviews = documents.count()
+        vocabulary = Vocabulary.fit(documents, reviews)
+        size = len(vocabulary.terms)
+
+        def moments(batches: Iterator[pa.RecordBatch]):
+            gram, sums = np.zeros((size, size)), np.zeros(size)
+            for batch in batches:
+                row, term, weight = _cells(batch["term_weights"])
+                add_gram(gram, row, term, weight)
+                sums += np.bincount(term, weight, size)
+            return gram, sums
+
+        weighted = vocabulary.weigh(documents).select("term_weights")
+        gram, sums = sum_over_partitions(weighted, moments)
+        values, components = singular_vectors(gram, topics or topic_count(reviews))
+        means = sums / max(reviews, 1)
+        along_topics = values**2 - reviews * (components @ means) ** 2
+        in_total = np.trace(gram) - reviews * means @ means
+        return cls(vocabulary, components, values, along_topics / (in_total or 1))
+
+    def assign(self, documents: DataFrame) -> DataFrame:
+        """Replace ``terms`` by the ``dominant_topic`` and the cosine with it, ``topic_score``."""
+        components = self.components
+
+        @F.arrow_udf("struct<dominant_topic: int, topic_score: double>")
+        def strongest(term_weights: pa.Array) -> pa.Array:
+            row, term, weight = _cells(term_weights)
+            coordinates = np.zeros((len(term_weights), max(len(components), 1)))
+            for topic, component in enumerate(components):
+                coordinates[:, topic] = np.bincount(row, weight * component[term], len(coordinates))
+            coordinates = unit_rows(coordinates, _NO_DIRECTION)
+            return pa.StructArray.from_arrays(
+                [coordinates.argmax(axis=1).astype(np.int32), coordinates.max(axis=1)],
+                ["dominant_topic", "topic_score"],
+            )
+
+        assigned = self.vocabulary.weigh(documents).withColumn("_topic", strongest("term_weights"))
+        return assigned.select(*documents.drop("terms").columns, "_topic.*")
+
+    def top_terms(self, spark: SparkSession, k: int = 15) -> DataFrame:
+        """Each topic's ``k`` terms of highest signed weight, with the topic's strength."""
+        rows = [
+            (
+                topic,
+                rank_no,
+                self.vocabulary.terms[term],
+                float(self.components[topic, term]),
+                float(self.singular_values[topic]),
+                float(self.explained_variance[topic]),
+            )
+            for topic, terms in enumerate(highest(self.components, k))
+            for rank_no, term in enumerate(terms, start=1)
+        ]
+        return local_table(
+            spark,
+            rows,
+            """topic int, rank_no int, term string, weight double, singular_value double,
+               explained_variance double""",
+        )
+
+    def save(self, output: Output) -> None:
+        terms = self.vocabulary.entries.append_column("loadings", from_matrix(self.components.T))
+        output.write("topic_model", output.spark.createDataFrame(terms).coalesce(1))
+        output.report["singular_values"] = self.singular_values.tolist()
+        output.report["explained_variance"] = self.explained_variance.tolist()
+
+    @classmethod
+    def load(cls, output: Output) -> "LsaModel":
+        terms = output.read("topic_model").toArrow().sort_by("term")
+        values = np.array(output.report["singular_values"])
+        return cls(
+            Vocabulary(terms.drop_columns("loadings")),
+            np.array(terms["loadings"].to_pylist()).reshape(len(terms), len(values)).T,
+            values,
+            np.array(output.report["explained_variance"]),
+        )
+
+
+def _cells(term_weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    cells = term_weights.flatten()
+    return owners(term_weights), cells.field("term_no").to_numpy(), cells.field("weight").to_numpy()
+
+
+_PRODUCT_TOPICS = """
+    product_code string, topic int, reviews bigint, vocabulary_size int, singular_value double,
+    top_terms array<string>"""
+
+
+def product_topics(documents: DataFrame, top_terms: int = 10) -> DataFrame:
+    """A separate model for every product of a stored table with a ``terms`` column.
+
+    A product of up to ``TILE_REVIEWS`` reviews is solved in one task. A larger one is cut into
+    tiles of that size, whose Gram matrices are added cell by cell before it is solved.
+    """
+    vocabularies = materialize(product_vocabularies(documents, TOPIC_TERMS))
+    cells = materialize(
+        product_term_weights(documents, vocabularies).select(
+            "product_code", "reviews", "row_id", "term", "weight"
+        )
+    )
+    tile_size = TILE_REVIEWS.of(documents)
+
+    def describe(key: tuple, terms: pa.Array, values: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        product_code, reviews = key
+        best = highest(vectors, top_terms)
+        return pa.table(
+            {
+                "product_code": pa.repeat(product_code, len(values)),
+                "topic": np.arange(len(values), dtype=np.int32),
+                "reviews": pa.repeat(reviews, len(values)),
+                "vocabulary_size": np.full(len(values), len(terms), dtype=np.int32),
+                "singular_value": values,
+                "top_terms": to_lists(terms.take(best.ravel()), np.full(len(best), best.shape[1])),
+            }
+        )
+
+    def solve_directly(key: tuple, rows: pa.Table) -> pa.Table:
+        matrix, terms = _dense(rows)
+        k = topic_count(key[1].as_py())
+        if len(matrix) >= len(terms):
+            return describe(key, terms, *singular_vectors(matrix.T @ matrix, k))
+        # With fewer reviews than terms, the review-by-review matrix is the smaller problem.
+        values, left = singular_vectors(matrix @ matrix.T, k)
+        return describe(key, terms, values, fix_signs(left @ matrix / values[:, None]))
+
+    def gram_cells(key: tuple, rows: pa.Table) -> pa.Table:
+        matrix, terms = _dense(rows)
+        gram = np.triu(matrix.T @ matrix)
+        first, second = np.nonzero(gram)
+        return pa.table(
+            {
+                "product_code": pa.repeat(key[0], len(first)),
+                "reviews": pa.repeat(key[1], len(first)),
+                "term": terms.take(first),
+                "other": terms.take(second),
+                "value": gram[first, second],
+            }
+        )
+
+    def solve_gram(key: tuple, rows: pa.Table) -> pa.Table:
+        # Every term has a diagonal cell, so both columns hold the whole vocabulary.
+        (first, terms), (second, _) = factorize(rows["term"]), factorize(rows["other"])
+        gram = np.zeros((len(terms), len(terms)))
+        gram[first, second] = rows["value"].to_numpy()
+        return describe(key, terms, *singular_vectors(gram, topic_count(key[1].as_py())))
+
+    product = ["product_code", "reviews"]
+    small = spread(cells.where(F.col("reviews") <= tile_size), *product).groupBy(*product)
+    large = (
+        cells.where(F.col("reviews") > tile_size)
+        .withColumn("tile", F.pmod(F.xxhash64("row_id"), F.ceil(F.col("reviews") / tile_size)))
+        .groupBy(*product, "tile")
+        .applyInArrow(
+            gram_cells,
+            "product_code string, reviews bigint, term string, other string, value double",
+        )
+        .groupBy(*product, "term", "other")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(*product)
+    )
+    return small.applyInArrow(solve_directly, _PRODUCT_TOPICS).union(
+        large.applyInArrow(solve_gram, _PRODUCT_TOPICS)
+    )
+
+
+def _dense(cells: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    (row, reviews), (column, terms) = factorize(cells["row_id"]), factorize(cells["term"])
+    matrix = np.zeros((len(reviews), len(terms)))
+    matrix[row, column] = cells["weight"].to_numpy()
+    return matrix, terms

@@ -1,0 +1,43 @@
+"""Vectors laid out on a plane by principal component analysis."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant
+from reviewlens.functions.arrow import to_matrix
+from reviewlens.functions.numeric import dot
+from reviewlens.models.linalg import fix_signs, leading_eigenvectors
+from reviewlens.operators.reduce import sum_over_partitions
+
+
+def project_to_plane(vectors: DataFrame, column: str = "vector") -> DataFrame:
+    """Add ``pc1`` and ``pc2``, the centred coordinates along the two directions of most variance.
+
+    One pass over the stored table ``vectors`` gives the covariance matrix. The directions are
+    signed by a fixed rule, so a chart does not flip between runs.
+    """
+    (width,) = vectors.select(F.size(column)).first() or (0,)
+
+    def moments(batches: Iterator[pa.RecordBatch]):
+        rows, sums, products = np.zeros(1), np.zeros(width), np.zeros((width, width))
+        for batch in batches:
+            matrix = to_matrix(batch[column]).astype(np.float64)
+            rows += len(matrix)
+            sums += matrix.sum(axis=0)
+            products += matrix.T @ matrix
+        return rows, sums, products
+
+    rows, sums, products = sum_over_partitions(vectors.select(column), moments)
+    mean = sums / np.maximum(rows, 1)
+    directions = np.zeros((2, width))
+    directions[:width] = fix_signs(leading_eigenvectors(products - np.outer(sums, mean), 2)[1])
+    return vectors.withColumns(
+        {
+            name: dot(F.col(column), constant(axis.tolist(), "array<double>")) - float(axis @ mean)
+            for name, axis in zip(("pc1", "pc2"), directions)
+        }
+    )

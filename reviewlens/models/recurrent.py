@@ -1,0 +1,209 @@
+"""A two-layer bidirectional LSTM that reads a review word by word to tell its sentiment.
+
+Spark deals out the examples and averages the weights after each pass; this module holds the
+arithmetic that one task does on its own batches.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrow import flat_values, from_matrix, list_sizes
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.models.training import deal_examples, softmax, training_passes
+from reviewlens.operators.sequences import ID_COUNT, PADDING_ID
+from reviewlens.settings import SEED
+from reviewlens.sources.workspace import Output
+
+_WORDS_PER_BATCH = 1_024
+_LEARNING_RATE = 0.01
+
+Layers = dict[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """Embedding, two bidirectional LSTM layers, a dense layer and a softmax over the classes."""
+
+    words: int = ID_COUNT
+    embedding: int = 128
+    first_units: int = 64
+    second_units: int = 32
+    dense_units: int = 32
+    dropout: float = 0.3
+
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        """Each matrix has its bias as last row; an LSTM has one matrix for each direction."""
+        first, second = self.first_units, self.second_units
+        return {
+            "embedding": (self.words, self.embedding),
+            "first": (2, self.embedding + first + 1, 4 * first),
+            "second": (2, 2 * first + second + 1, 4 * second),
+            "dense": (2 * second + 1, self.dense_units),
+            "output": (self.dense_units + 1, len(SENTIMENTS)),
+        }
+
+    def layers(self, weights: np.ndarray) -> Layers:
+        """Views of a flat array of weights, layer by layer."""
+        shapes = self.shapes()
+        parts = np.split(weights, np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1])
+        return {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)}
+
+    def initial_weights(self) -> np.ndarray:
+        size = sum(np.prod(shape) for shape in self.shapes().values())
+        weights = np.random.default_rng(SEED).uniform(-1, 1, (size, 1)).astype(np.float32)
+        for name, layer in self.layers(weights).items():
+            layer *= 0.05 if name == "embedding" else np.sqrt(6 / sum(layer.shape[-2:]))
+            if layer.ndim == 3:
+                # An open forget gate lets early words reach the end from the first step on.
+                layer[:, -1, : layer.shape[2] // 4] = 1
+        return weights
+
+
+@dataclass
+class RecurrentClassifier:
+    architecture: Architecture
+    weights: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, architecture: Architecture = Architecture(), passes: int = 10
+    ) -> "RecurrentClassifier":
+        """Train with Adam on a stored table of ``row_id``, ``word_ids`` and ``sentiment_label``."""
+
+        def improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
+            random = np.random.default_rng([SEED, pass_no])
+            gradient, mean, square = (np.zeros_like(weights) for _ in range(3))
+            layers, gradients = architecture.layers(weights), architecture.layers(gradient)
+            keep, step = np.float32(1 - architecture.dropout), 0
+
+            def dropout(shape):
+                return (random.random(shape, np.float32) < keep) / keep
+
+            for batch in batches:
+                labels = batch["sentiment_label"].to_numpy()
+                groups = list(_by_length(batch["word_ids"]))
+                for rows, ids, lengths in (groups[n] for n in random.permutation(len(groups))):
+                    gradient[:] = 0
+                    run_network(layers, ids, lengths, dropout)[1](labels[rows], gradients)
+                    step += 1
+                    mean += 0.1 * (gradient - mean)
+                    square += 0.001 * (gradient * gradient - square)
+                    rate = _LEARNING_RATE / pass_no * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+                    weights -= rate * mean / (np.sqrt(square) + 1e-4)
+
+        columns = examples.select("row_id", "word_ids", "sentiment_label")
+        dealt = deal_examples(columns, ["row_id"], examples.count())
+        *_, weights = training_passes(dealt, architecture.initial_weights(), improve, passes)
+        return cls(architecture, weights)
+
+    def probabilities(self, word_ids: Column) -> Column:
+        """The probability of each sentiment class."""
+        layers = self.architecture.layers(self.weights)
+
+        @F.arrow_udf("array<double>")
+        def score(sequences: pa.Array) -> pa.Array:
+            logits = np.empty((len(sequences), len(SENTIMENTS)))
+            for rows, ids, lengths in _by_length(sequences):
+                logits[rows] = run_network(layers, ids, lengths)[0]
+            return from_matrix(softmax(logits))
+
+        return score(word_ids)
+
+    def save(self, output: Output) -> None:
+        table = pa.table({"weights": from_matrix(self.weights.T)})
+        output.write("model", output.spark.createDataFrame(table))
+        output.report["architecture"] = asdict(self.architecture)
+
+    @classmethod
+    def load(cls, output: Output) -> "RecurrentClassifier":
+        weights = flat_values(output.read("model").toArrow()["weights"])
+        return cls(Architecture(**output.report["architecture"]), weights[:, None])
+
+
+def _by_length(sequences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Mini-batches of like length, so little is padded: (rows, ids by time and row, lengths)."""
+    sizes = list_sizes(sequences)
+    starts, words = np.cumsum(sizes) - sizes, np.r_[flat_values(sequences), PADDING_ID]
+    waiting = np.argsort(-sizes, kind="stable")
+    while len(waiting):
+        longest = max(sizes[waiting[0]], 1)
+        rows, waiting = np.split(waiting, [max(_WORDS_PER_BATCH // longest, 1)])
+        time = np.arange(longest)[:, None]
+        ids = words[np.where(time < sizes[rows], starts[rows] + time, -1)]
+        yield rows, ids, np.maximum(sizes[rows], 1)
+
+
+def run_network(
+    layers: Layers, ids: np.ndarray, lengths: np.ndarray, dropout: Callable = lambda shape: 1
+) -> tuple[np.ndarray, Callable[[np.ndarray, Layers], None]]:
+    """The class logits of a mini-batch, and a function that adds its log loss's gradients."""
+    time, row = np.arange(len(ids))[:, None], np.arange(len(lengths))
+    # Each text is reversed within its own length, so in both directions the padding comes last
+    # and never reaches a real word.
+    reverse = (np.where(time < lengths, lengths - 1 - time, time), row)
+
+    first, through_first = _bidirectional(layers["first"], layers["embedding"][ids], reverse)
+    between = np.concatenate([first[0], first[1][reverse]], axis=2)
+    kept_between = dropout(between.shape)
+    second, through_second = _bidirectional(layers["second"], between * kept_between, reverse)
+    kept_summary = dropout((len(row), 2 * second.shape[3]))
+    summary = np.hstack(second[:, lengths - 1, row]) * kept_summary
+    dense = summary @ layers["dense"][:-1] + layers["dense"][-1]
+    active = (dense > 0).astype(dense.dtype) * dropout(dense.shape)
+    logits = (dense * active) @ layers["output"][:-1] + layers["output"][-1]
+
+    def add_gradients(labels: np.ndarray, gradients: Layers) -> None:
+        error = softmax(logits)
+        error[row, labels] -= 1
+        gradients["output"] += np.vstack([(dense * active).T @ error, error.sum(axis=0)])
+        error = error @ layers["output"][:-1].T * active
+        gradients["dense"] += np.vstack([summary.T @ error, error.sum(axis=0)])
+        at_ends = np.zeros_like(second)
+        at_ends[:, lengths - 1, row] = np.hsplit(error @ layers["dense"][:-1].T * kept_summary, 2)
+        forward, backward = np.dsplit(through_second(at_ends, gradients["second"]) * kept_between, 2)
+        error = through_first(np.stack([forward, backward[reverse]]), gradients["first"])
+        np.add.at(gradients["embedding"], ids, error)
+
+    return logits, add_gradients
+
+
+def _bidirectional(weights: np.ndarray, inputs: np.ndarray, reverse: tuple):
+    """One LSTM layer, both directions at once; states are by direction, time, row and unit."""
+    steps, rows, width = inputs.shape
+    units = weights.shape[2] // 4
+    from_input, from_state = weights[:, :width], weights[:, width:-1]
+    both = np.stack([inputs, inputs[reverse]]).reshape(2, -1, width)
+    gates = (both @ from_input + weights[:, -1:]).reshape(2, steps, rows, 4 * units)
+    forget, admit, fresh, emit = np.split(gates, 4, axis=3)
+    # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four gates.
+    scale = np.repeat(np.array([0.5, 0.5, 1, 0.5], weights.dtype), units)
+    state, cell = np.zeros((2, 2, steps + 1, rows, units), weights.dtype)
+    for t in range(steps):
+        gates[:, t] = np.tanh((gates[:, t] + state[:, t] @ from_state) * scale) * scale + (1 - scale)
+        cell[:, t + 1] = forget[:, t] * cell[:, t] + admit[:, t] * fresh[:, t]
+        state[:, t + 1] = emit[:, t] * np.tanh(cell[:, t + 1])
+
+    def propagate(state_error: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        squashed = np.tanh(cell[:, 1:])
+        into_cell = emit * (1 - squashed**2)
+        errors = np.concatenate([cell[:, :-1], fresh, admit, squashed], axis=3)
+        errors *= scale**2 - (gates - (1 - scale)) ** 2
+        to_state, later_state, later_cell = from_state.mT.copy(), 0, 0
+        for t in reversed(range(steps)):
+            at_state = state_error[:, t] + later_state
+            at_cell = at_state * into_cell[:, t] + later_cell
+            errors[:, t] *= np.concatenate([at_cell, at_cell, at_cell, at_state], axis=2)
+            later_state, later_cell = errors[:, t] @ to_state, at_cell * forget[:, t]
+        errors = errors.reshape(2, -1, 4 * units)
+        gradient[:, :width] += both.mT @ errors
+        gradient[:, width:-1] += state[:, :-1].reshape(2, -1, units).mT @ errors
+        gradient[:, -1] += errors.sum(axis=1)
+        forward, backward = (errors @ from_input.mT).reshape(2, steps, rows, width)
+        return forward + backward[reverse]
+
+    return state[:, 1:], propagate

@@ -1,0 +1,88 @@
+"""Learning a review's sentiment from its text, with the star rating as the teacher."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.functions.arrays import with_pairs
+from reviewlens.functions.sentiment import label_name
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.models.softmax import SoftmaxClassifier, Training, most_probable
+from reviewlens.operators.sampling import stratified_subset
+
+log = logging.getLogger(__name__)
+
+MIN_LABELLED = 20
+TRAINING = Training(max_features=5_000, passes=10, learning_rate=0.5)
+
+PREDICTION_SCHEMA = """
+    row_id bigint, sentiment_label int, subset string, predicted string, confidence double,
+    scores array<double>"""
+CURVE_SCHEMA = """
+    epoch_no int, train_accuracy double, train_loss double, val_accuracy double, val_loss double"""
+
+
+def with_subset(reviews: DataFrame) -> DataFrame:
+    """Add ``subset`` to a stored table: 80 to 20 within each label, null without a label."""
+    return reviews.withColumn("subset", stratified_subset(reviews, "sentiment_label"))
+
+
+def can_train(reviews: DataFrame) -> bool:
+    labelled = reviews.where("sentiment_label IS NOT NULL").limit(MIN_LABELLED).count()
+    if labelled < MIN_LABELLED:
+        log.warning("Training skipped: %d labelled reviews, %d needed.", labelled, MIN_LABELLED)
+    return labelled >= MIN_LABELLED
+
+
+def text_features(cleaned: Column) -> Column:
+    """The distinct words and word pairs of a text; the pairs let the model see 'not good'."""
+    return F.array_distinct(with_pairs(text.words(cleaned)))
+
+
+def fit_by_pass(reviews: DataFrame) -> list[SoftmaxClassifier]:
+    """The classifier after each pass over the 'train' rows of a table with ``features``."""
+    label = label_name(F.col("sentiment_label")).alias("label")
+    examples = reviews.where("subset = 'train'").select("row_id", "features", label)
+    return SoftmaxClassifier.fit_by_pass(examples, ["row_id"], TRAINING, SENTIMENTS)
+
+
+def predictions(reviews: DataFrame, probabilities: Column) -> DataFrame:
+    """Each review's class probabilities, with the most probable class and its confidence."""
+    return reviews.withColumn("scores", probabilities).select(
+        "row_id",
+        "sentiment_label",
+        "subset",
+        most_probable(F.col("scores"), SENTIMENTS).alias("predicted"),
+        F.array_max("scores").alias("confidence"),
+        "scores",
+    )
+
+
+def held_out_quality(predicted: DataFrame) -> dict[str, float]:
+    """Accuracy and log loss on the 'test' rows of :func:`predictions`."""
+    return predicted.agg(*_accuracy_and_loss("test", "test")).first().asDict()
+
+
+def training_curve(reviews: DataFrame, models: Sequence[SoftmaxClassifier]) -> DataFrame:
+    """Accuracy and loss of each pass's model on both subsets, measured in one scan."""
+    by_pass = F.array(*(model.probabilities(F.col("features")) for model in models))
+    return (
+        reviews.where("sentiment_label IS NOT NULL")
+        .select("sentiment_label", "subset", F.posexplode(by_pass).alias("place", "scores"))
+        .groupBy((F.col("place") + 1).alias("epoch_no"))
+        .agg(*_accuracy_and_loss("train", "train"), *_accuracy_and_loss("test", "val"))
+    )
+
+
+def _accuracy_and_loss(subset: str, prefix: str) -> list[Column]:
+    measures = {
+        "accuracy": "double(array_position(scores, array_max(scores)) = sentiment_label + 1)",
+        "loss": "-ln(greatest(scores[sentiment_label], 1e-300))",
+    }
+    return [
+        F.expr(f"avg({formula}) FILTER (WHERE subset = '{subset}') AS {prefix}_{name}")
+        for name, formula in measures.items()
+    ]

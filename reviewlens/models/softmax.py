@@ -1,0 +1,158 @@
+"""Multinomial logistic regression over named features, for texts and for single tokens."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.errors import ReviewLensError
+from reviewlens.functions.arrays import constant, let
+from reviewlens.functions.arrow import (
+    flat_values,
+    from_matrix,
+    list_sizes,
+    owners,
+    sum_rows,
+    to_lists,
+)
+from reviewlens.models.training import deal_examples, softmax, training_passes
+from reviewlens.operators.partitioning import in_parallel
+from reviewlens.operators.reshape import unnest
+from reviewlens.sources.workspace import Output
+
+MAX_LABELS = 500
+
+_BIAS = "<always>"
+_BATCH_SIZE = 128
+
+
+@dataclass(frozen=True)
+class Training:
+    max_features: int
+    passes: int
+    learning_rate: float
+
+
+@dataclass
+class SoftmaxClassifier:
+    """One row of ``weights`` per feature and one column per label. The first feature is the bias."""
+
+    labels: list[str]
+    features: pa.Array
+    weights: np.ndarray
+
+    @classmethod
+    def fit_by_pass(
+        cls,
+        examples: DataFrame,
+        key: Sequence[str],
+        training: Training,
+        labels: Sequence[str] | None = None,
+    ) -> list["SoftmaxClassifier"]:
+        """The model after each pass over a stored table of ``key``, ``features`` and ``label``."""
+        frequent = (
+            unnest(examples, [], "features", "feature")
+            .groupBy("feature")
+            .count()
+            .where("count > 1")
+            .orderBy(F.desc("count"), "feature")
+            .limit(training.max_features - 1)
+        )
+        vocabulary, sizes = in_parallel(
+            examples.sparkSession, frequent.toArrow, lambda: label_sizes(examples, "label")
+        )
+        features = pa.array([_BIAS, *vocabulary["feature"].to_pylist()])
+        labels = list(labels or sorted(sizes))
+
+        @F.arrow_udf("array<int>")
+        def numbered(names: pa.Array) -> pa.Array:
+            return to_lists(*_feature_numbers(names, features))
+
+        label_no = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
+        dealt = deal_examples(
+            examples.select(*key, numbered("features").alias("features"), label_no.alias("label")),
+            key,
+            sum(sizes.values()),
+        )
+
+        def improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
+            _adagrad(weights, batches, training.learning_rate / pass_no)
+
+        start = np.zeros((len(features), len(labels)), dtype=np.float32)
+        passes = training_passes(dealt, start, improve, training.passes)
+        return [cls(labels, features, weights) for weights in passes]
+
+    def probabilities(self, features: Column) -> Column:
+        """The probability of each label, in the order of ``labels``."""
+        vocabulary, weights = self.features, self.weights
+
+        @F.arrow_udf("array<double>")
+        def score(names: pa.Array) -> pa.Array:
+            numbers, sizes = _feature_numbers(names, vocabulary)
+            return from_matrix(softmax(sum_rows(weights, numbers, sizes) / np.sqrt(sizes)[:, None]))
+
+        return score(features)
+
+    def predict(self, features: Column) -> Column:
+        """The most probable label."""
+        return most_probable(self.probabilities(features), self.labels)
+
+    def save(self, output: Output) -> None:
+        table = pa.table({"feature": self.features, "weights": from_matrix(self.weights)})
+        output.write("model", output.spark.createDataFrame(table).coalesce(1))
+        output.report["labels"] = self.labels
+
+    @classmethod
+    def load(cls, output: Output) -> "SoftmaxClassifier":
+        table = output.read("model").toArrow()
+        table = table.take(pc.sort_indices(pc.not_equal(table["feature"], _BIAS)))
+        labels = output.report["labels"]
+        weights = flat_values(table["weights"]).reshape(len(table), len(labels))
+        return cls(labels, table["feature"].combine_chunks(), weights)
+
+
+def label_sizes(examples: DataFrame, column: str) -> dict[str, int]:
+    """The rows per label, after checking that there are few enough labels for a model."""
+    sizes = dict(examples.groupBy(column).count().limit(MAX_LABELS + 1).collect())
+    if len(sizes) > MAX_LABELS:
+        raise ReviewLensError(f"'{column}' has more than {MAX_LABELS} distinct values to learn.")
+    if not sizes:
+        raise ReviewLensError(f"There is no row with a '{column}' to learn from.")
+    return sizes
+
+
+def most_probable(probabilities: Column, labels: Sequence[str]) -> Column:
+    """The label with the highest probability, the first on ties."""
+    return let(
+        scores=probabilities,
+        labels=constant(labels, "array<string>"),
+        result="labels[int(array_position(scores, array_max(scores))) - 1]",
+    )
+
+
+def _feature_numbers(names: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's known features, led by the bias, and how many that makes per example."""
+    numbers = pc.index_in(names.flatten(), vocabulary).fill_null(0).to_numpy()
+    sizes = np.bincount(owners(names)[numbers > 0], minlength=len(names))
+    return np.insert(numbers[numbers > 0], np.cumsum(sizes) - sizes, 0), sizes + 1
+
+
+def _adagrad(weights: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float) -> None:
+    """Mini-batch descent on the log loss, with longer steps for features seldom seen."""
+    history = np.full_like(weights, 0.1)
+    for batch in batches:
+        for start in range(0, len(batch), _BATCH_SIZE):
+            examples = batch.slice(start, _BATCH_SIZE)
+            sizes = list_sizes(examples["features"])
+            used, column = np.unique(flat_values(examples["features"]), return_inverse=True)
+            inputs = np.zeros((len(examples), len(used)), dtype=weights.dtype)
+            np.add.at(inputs, (owners(examples["features"]), column), sizes.repeat(sizes) ** -0.5)
+            error = softmax(inputs @ weights[used])
+            error[np.arange(len(examples)), examples["label"].to_numpy()] -= 1
+            gradient = inputs.T @ error
+            history[used] += gradient**2
+            weights[used] -= rate * gradient / np.sqrt(history[used])

@@ -1,0 +1,107 @@
+"""Learning to tag tokens, with parts of speech or entity marks, from annotated sentences."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import let
+from reviewlens.functions.spans import marked_spans
+from reviewlens.models.softmax import SoftmaxClassifier, Training
+from reviewlens.operators.partitioning import spread
+from reviewlens.operators.reshape import unnest
+from reviewlens.operators.sampling import hold_out
+
+TRAINING = Training(max_features=100_000, passes=4, learning_rate=1.5)
+
+_SHAPE = r"""
+    CASE WHEN word RLIKE '^\\p{Lu}{2,}$' THEN 'XX'
+         WHEN word RLIKE '^\\p{Lu}' THEN 'Xx'
+         WHEN word RLIKE '^\\p{L}' THEN 'x'
+         WHEN word RLIKE '\\p{Nd}' THEN '9'
+         ELSE '.' END"""
+
+# What the tagger sees of the token at i: the word, its ending and shape, and its surroundings.
+_FEATURES = {
+    "word": "seen[i].text",
+    "ending2": "right(seen[i].text, 2)",
+    "ending3": "right(seen[i].text, 3)",
+    "shape": "seen[i].shape",
+    "shapes": "seen[i - 1].shape, seen[i].shape, seen[i + 1].shape",
+    "before": "seen[i - 1].text",
+    "after": "seen[i + 1].text",
+    "before2": "seen[i - 2].text, seen[i - 1].shape, seen[i].shape",
+    "after2": "seen[i].shape, seen[i + 1].shape, seen[i + 2].text",
+    "lead": "seen[i - 2].text, seen[i - 1].text",
+    "tail": "seen[i + 1].text, seen[i + 2].text",
+    "into": "seen[i - 1].text, seen[i].text",
+    "onto": "seen[i].text, seen[i + 1].text",
+}
+
+
+def token_features(words: Column) -> Column:
+    """For each word of a sentence, the names of the features that describe it."""
+    names = ", ".join(f"concat_ws(' ', '{name}', {parts})" for name, parts in _FEATURES.items())
+    return let(
+        words=words,
+        margin="array_repeat(struct('<none>' AS text, '<none>' AS shape), 2)",
+        described=f"transform(words, word -> struct(lower(word) AS text, {_SHAPE} AS shape))",
+        seen="concat(margin, described, margin)",
+        result=f"transform(transform(words, (word, i) -> i + 2), i -> array({names}))",
+    )
+
+
+def describe_tokens(frame: DataFrame, keep: Sequence[str], tokens: str) -> DataFrame:
+    """One row per element of ``tokens``, a struct with a ``word``, plus its ``features``."""
+    paired = F.arrays_zip(
+        F.col(tokens).alias("token"), token_features(F.col(f"{tokens}.word")).alias("features")
+    )
+    rows = unnest(frame, keep, paired, position="token_no")
+    return rows.select(*keep, "token_no", "token.*", "features").where("word IS NOT NULL")
+
+
+def annotated_tokens(sentences: DataFrame) -> DataFrame:
+    """The described tokens of annotated sentences, a fifth of which are marked ``held_out``."""
+    held_out = hold_out(sentences, "sentence_id")
+    marked = spread(sentences, "sentence_id").withColumn("held_out", held_out)
+    return describe_tokens(marked, ["sentence_id", "held_out"], "tokens")
+
+
+def fit_tagger(tokens: DataFrame, target: str) -> SoftmaxClassifier:
+    """Learn the column ``target`` from the stored tokens that are not held out."""
+    examples = tokens.where(f"NOT held_out AND {target} IS NOT NULL")
+    labelled = examples.withColumnRenamed(target, "label")
+    return SoftmaxClassifier.fit_by_pass(labelled, ["sentence_id", "token_no"], TRAINING)[-1]
+
+
+def tag_accuracy(tagged: DataFrame, given: str, predicted: str) -> dict[str, float]:
+    """The share of held-out tokens that got their given tag."""
+    accuracy = F.expr(f"avg(double({given} = {predicted})) AS held_out_accuracy")
+    return tagged.where("held_out").agg(accuracy).first().asDict()
+
+
+def span_scores(tagged: DataFrame, given: str, predicted: str) -> dict[str, float]:
+    """Precision, recall and F1 of the entity spans in the held-out sentences."""
+    in_order = F.sort_array(F.collect_list(F.struct("token_no", "word", given, predicted)))
+    words = F.col("tokens.word")
+    return (
+        tagged.where("held_out")
+        .groupBy("sentence_id")
+        .agg(in_order.alias("tokens"))
+        .select(
+            marked_spans(words, F.col(f"tokens.{given}")).alias("wanted"),
+            marked_spans(words, F.col(f"tokens.{predicted}")).alias("found"),
+        )
+        .selectExpr(
+            "sum(size(array_intersect(wanted, found))) AS agreed",
+            "sum(size(wanted)) AS wanted",
+            "sum(size(found)) AS found",
+        )
+        .selectExpr(
+            "try_divide(agreed, found) AS span_precision",
+            "try_divide(agreed, wanted) AS span_recall",
+            "try_divide(2 * agreed, wanted + found) AS span_f1",
+        )
+        .first()
+        .asDict()
+    )

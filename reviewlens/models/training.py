@@ -1,0 +1,61 @@
+"""Data-parallel training by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010).
+
+In each pass every partition improves its own copy of the weights on its own rows, and the copies
+are averaged. Only the weights travel, and their size is fixed by the model's vocabulary. Spark
+ML's estimators are not used here because they do not expose the model between passes.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.operators.partitioning import cores, pin
+from reviewlens.operators.reduce import sum_over_partitions
+
+# Changes the weights in place, given a partition's batches and the number of the pass from 1.
+Improve = Callable[[np.ndarray, Iterator[pa.RecordBatch], int], None]
+
+# A copy needs enough rows to learn something, and few enough to finish a pass in good time.
+_FEWEST_ROWS, _MOST_ROWS = 1_000, 500_000
+
+
+def deal_examples(examples: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle the ``rows`` examples into equal partitions that stay the same for all passes."""
+    partitions = max(min(cores(examples), rows // _FEWEST_ROWS), rows // _MOST_ROWS + 1)
+    shuffled = examples.repartition(partitions, *key).sortWithinPartitions(F.xxhash64(*key))
+    return pin(shuffled.drop(*key))
+
+
+def training_passes(
+    examples: DataFrame, weights: np.ndarray, improve: Improve, passes: int
+) -> Iterator[np.ndarray]:
+    """Yield the weight matrix after each pass over the dealt examples.
+
+    A row of weights is averaged over the partitions that changed it, so what one of them learns
+    about a rare word is not watered down by all those that never saw it.
+    """
+    for pass_no in range(1, passes + 1):
+        weights = _one_pass(examples, weights, improve, pass_no)
+        yield weights
+
+
+def _one_pass(examples: DataFrame, weights: np.ndarray, improve: Improve, pass_no: int):
+    shared = examples.sparkSession.sparkContext.broadcast(weights)
+
+    def change(batches: Iterator[pa.RecordBatch]):
+        own = shared.value.copy()
+        improve(own, batches, pass_no)
+        own -= shared.value
+        return own, own.any(axis=1, keepdims=True).astype(own.dtype)
+
+    total, changers = sum_over_partitions(examples, change)
+    shared.unpersist()
+    return weights + total / np.maximum(changers, 1)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)

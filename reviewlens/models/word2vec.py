@@ -1,0 +1,27 @@
+"""Skip-gram word vectors (Mikolov et al., 2013), trained with Spark ML."""
+
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.operators.partitioning import cores, materialize
+from reviewlens.operators.reshape import unnest
+from reviewlens.settings import SEED
+
+
+def train_word_vectors(
+    texts: DataFrame, tokens: str, size: int = 100, window: int = 5, min_count: int = 2, passes: int = 10
+) -> DataFrame:
+    counts = materialize(
+        unnest(texts, [], tokens, "word")
+        .groupBy("word")
+        .agg(F.count("*").alias("occurrences"))
+        .where(F.col("occurrences") >= min_count)
+    )
+    model = Word2Vec(
+        inputCol=tokens, vectorSize=size, windowSize=window, minCount=min_count, maxIter=passes,
+        numPartitions=cores(texts), seed=SEED,
+    ).fit(texts)
+    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("embedding"))
+    return counts.join(vectors, "word")

@@ -1,0 +1,103 @@
+"""Answering shoppers' questions from the reviews of the product they ask about."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions import questions as asks
+from reviewlens.functions.arrays import let, tally_with_places
+from reviewlens.functions.formatting import preview, stars
+from reviewlens.functions.sentiment import avg_rating, class_count
+from reviewlens.functions.text import plain_tokens
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.operators.dictionary import english_stop_words
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.search import SearchIndex
+
+
+def distinct_questions(questions: DataFrame) -> DataFrame:
+    """One row per ``question_id``; works on streams too."""
+    return questions.dropDuplicates(["question_id"])
+
+
+def with_features(questions: DataFrame) -> DataFrame:
+    """Add the product ``features`` that each question touches."""
+    return questions.withColumn("features", asks.features_asked(asks.normalize(F.col("question"))))
+
+
+def route(questions: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add each question's answer ``mode``, its ``question_type`` and its ``query_words``."""
+    question = F.col("_question")
+    routed = questions.withColumn("_question", asks.normalize(F.col("question"))).select(
+        *questions.columns,
+        asks.answer_mode(question).alias("mode"),
+        asks.question_type(question).alias("question_type"),
+        asks.subject_words(question).alias("query_words"),
+    )
+    return english_stop_words(stop_words).remove_from(routed, "query_words", ["question_id"])
+
+
+def detailed_answers(routed: DataFrame, index: SearchIndex, k: int = 5) -> DataFrame:
+    """Up to ``k`` reviews for each question of mode 'detail', each with a two-sentence excerpt.
+
+    Twice as many are searched, so that a question for strengths or for problems can be answered
+    from reviews of that tone. If none has it, the tone is ignored.
+    """
+    hits = index.with_reviews(index.search(routed.where("mode = 'detail'"), 2 * k))
+    fits = F.expr(
+        """(sentiment = CASE WHEN question_type = 'positive' THEN 'positive'
+                             WHEN question_type IN ('negative', 'problem') THEN 'negative'
+                        END) IS TRUE"""
+    )
+    any_fits = F.max(fits).over(Window.partitionBy("question_id"))
+    kept = hits.withColumn("kept", fits | ~any_fits).where("kept")
+    excerpt = asks.relevant_sentences(F.col("cleaned_text"), F.col("query_words"), 2)
+    return top_per_group(kept, ["question_id"], ["rank_no"], k, "answer_no").select(
+        *"question_id answer_no asked_at question_type row_id score rating_score".split(),
+        stars(F.col("rating_score")).alias("stars"),
+        "sentiment",
+        excerpt.alias("excerpt"),
+    )
+
+
+def overview_answers(
+    routed: DataFrame,
+    index: SearchIndex,
+    stop_words: DataFrame,
+    k: int = 10,
+    key_words: int = 7,
+    quotes: int = 3,
+) -> DataFrame:
+    """For each question of mode 'summary', what its ``k`` most relevant reviews say together."""
+    hits = index.with_reviews(index.search(with_features(routed.where("mode = 'summary'")), k))
+    best_sentence = asks.relevant_sentences(F.col("cleaned_text"), F.col("query_words"), 1)
+    said = F.struct(
+        "rank_no",
+        F.filter(plain_tokens(F.col("cleaned_text")), lambda w: F.length(w) > 3).alias("words"),
+        preview(best_sentence, 100, always_mark=True).alias("quote"),
+    )
+    classes = SENTIMENTS[::-1]
+    grouped = (
+        hits.groupBy("question_id", "features")
+        .agg(
+            F.count("*").cast("int").alias("reviews"),
+            avg_rating(),
+            *(class_count(name).cast("int").alias(name) for name in classes),
+            F.sort_array(F.collect_list(said)).alias("said"),
+        )
+        .withColumn("words", F.flatten("said.words"))
+    )
+    most_used = let(
+        used=tally_with_places(F.col("words")),
+        ranked="sort_array(transform(used, u -> struct(-u.uses AS rarity, u.place, u.item)))",
+        result=f"slice(ranked.item, 1, {key_words})",
+    )
+    feedback = """CASE WHEN positive > negative THEN 'positive'
+                       WHEN negative > positive THEN 'negative'
+                       ELSE 'mixed' END AS feedback"""
+    content = english_stop_words(stop_words).remove_from(grouped, "words", ["question_id"])
+    return content.select(
+        *("question_id", "features", "reviews", "avg_rating", *classes),
+        F.expr(feedback),
+        most_used.alias("key_words"),
+        F.slice("said.quote", 1, quotes).alias("quotes"),
+    )

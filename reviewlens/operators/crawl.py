@@ -1,0 +1,122 @@
+"""What a crawl collected: first sightings of records, up to the page that brought nothing new.
+
+Everything is an aggregate or a balanced join, never a window over a crawl, so a crawl of any
+length is spread over the cluster.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.reshape import unnest
+from reviewlens.sources.html import RECORD_FIELDS, parse_pages
+
+# A review keeps its identity when it is edited after this many characters.
+IDENTITY_LENGTH = 50
+
+RECORD_COLUMNS = ("page_id", "record_no", "crawl_id", "product_code", "page_no", *RECORD_FIELDS)
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One parsed row per ``page_id``. Parsing comes first so that no HTML is shuffled."""
+    return parse_pages(pages).dropDuplicates(["page_id"])
+
+
+def page_records(parsed_pages: DataFrame) -> DataFrame:
+    """One row per record, with its page's columns and its ``record_no`` from 1."""
+    keep = [name for name in parsed_pages.columns if name != "records"]
+    found = unnest(parsed_pages, keep, "records", position="record_no")
+    return found.withColumn("record_no", F.col("record_no") + 1)
+
+
+def text_start() -> Column:
+    """The part of ``review`` that, with the shop's id, identifies a record."""
+    return F.substring("review", 1, IDENTITY_LENGTH)
+
+
+class Crawls:
+    """The crawls in a table of stored pages."""
+
+    def __init__(self, pages: DataFrame):
+        pages = pages.select("page_id", "crawl_id", "product_code", "page_no", "html")
+        self._pages = materialize(distinct_pages(pages))
+        identity = F.concat("review_id", F.lit("_"), text_start())
+        self._first_sightings = materialize(
+            top_per_group(
+                page_records(self._pages).withColumn("identity", identity),
+                ["crawl_id", "identity"],
+                ["page_no", "page_id", "record_no"],
+                1,
+            ).select(*RECORD_COLUMNS)
+        )
+        news = self._first_sightings.groupBy("page_id").count()
+        self._page_counts = self._pages.join(news, "page_id", "left").selectExpr(
+            "page_id",
+            "crawl_id",
+            "page_no",
+            "failed",
+            "size(records.review_id) AS records",
+            "int(coalesce(count, 0)) AS new_records",
+        )
+        self._stops = materialize(
+            self._page_counts.where("records > 0 AND new_records = 0")
+            .groupBy("crawl_id")
+            .agg(F.min(F.struct("page_no", "page_id")).alias("stop"))
+        )
+
+    def new_records(self) -> DataFrame:
+        """The first sighting of every record before its crawl's stop, with or without text."""
+        before_stop = self._mark_after_stop(self._first_sightings).where("NOT after_stop")
+        return before_stop.select(*RECORD_COLUMNS)
+
+    def reviews(self) -> DataFrame:
+        """The new records that have a review text."""
+        return self.new_records().where("review != ''")
+
+    def page_log(self) -> DataFrame:
+        """Every page with its counts of new and repeated records, and what became of it."""
+        return self._mark_after_stop(self._page_counts).selectExpr(
+            "page_id",
+            "crawl_id",
+            "page_no",
+            "records",
+            "new_records",
+            "records - new_records AS repeated_records",
+            """CASE WHEN after_stop THEN 'ignored'
+                    WHEN failed THEN 'failed'
+                    WHEN records = 0 THEN 'empty'
+                    WHEN new_records = 0 THEN 'stop'
+                    ELSE 'read' END AS status""",
+        )
+
+    def summary(self) -> DataFrame:
+        """Per crawl: its reviews, distinct reviewer names, and how often each rating text came."""
+        reviews = self.reviews()
+        names = reviews.groupBy("crawl_id").agg(F.count_distinct("reviewer").alias("names"))
+        ratings = (
+            reviews.groupBy("crawl_id", "rating")
+            .agg(F.count("*").alias("reviews"))
+            .groupBy("crawl_id")
+            .agg(
+                F.sum("reviews").alias("total"),
+                F.sort_array(F.collect_list(F.struct("rating", "reviews"))).alias("ratings"),
+            )
+        )
+        return (
+            self._pages.select("crawl_id")
+            .distinct()
+            .join(ratings, "crawl_id", "left")
+            .join(names, "crawl_id", "left")
+            .selectExpr(
+                "crawl_id",
+                "coalesce(total, 0) AS total_reviews",
+                "coalesce(names, 0) AS unique_reviewers",
+                "coalesce(ratings, array()) AS ratings",
+            )
+        )
+
+    def _mark_after_stop(self, rows: DataFrame) -> DataFrame:
+        with_stop = join_lookup(rows, self._stops, ["crawl_id"], "left", row_key=["page_id"])
+        return with_stop.selectExpr("*", "(struct(page_no, page_id) > stop) IS TRUE AS after_stop")

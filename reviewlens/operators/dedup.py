@@ -1,0 +1,26 @@
+"""Dropping reviews without text and repeats of the same text."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.text import has_text
+
+TEXT_KEY = ("product_code", "review")
+
+
+def first_copies(reviews: DataFrame) -> DataFrame:
+    """One row per product and exact text: the lowest ``row_id``, and the number of ``copies``."""
+    with_text = reviews.where(has_text(F.col("review")))
+    carried = [name for name in reviews.columns if name not in ("row_id", *TEXT_KEY)]
+    kept = collapse_copies(with_text, carried, F.count("*").alias("copies"))
+    return kept.select(*reviews.columns, "copies")
+
+
+def collapse_copies(reviews: DataFrame, carried: list[str], *aggregates: Column) -> DataFrame:
+    """Group by product and text, taking the ``carried`` columns from the lowest ``row_id``.
+
+    As an aggregate, not a window, this collapses a much-repeated text before the shuffle, and
+    columns that nobody reads later are pruned down to the scan.
+    """
+    firsts = [F.expr(f"min_by(`{name}`, row_id) AS `{name}`") for name in carried]
+    return reviews.groupBy(*TEXT_KEY).agg(F.min("row_id").alias("row_id"), *firsts, *aggregates)

@@ -1,0 +1,94 @@
+"""Looking up every word of an array column in a table of words."""
+
+import zlib
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from reviewlens.errors import ReviewLensError
+from reviewlens.functions.arrays import constant, let
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.partitioning import gather_if_small, materialize
+from reviewlens.operators.reshape import unnest
+from reviewlens.settings import DICTIONARY_ENTRIES
+
+_WORDS_PER_BUCKET = 4
+
+
+class Dictionary:
+    """A table of two columns, a unique word and its value, ready to be applied to token arrays.
+
+    A table within ``DICTIONARY_ENTRIES`` becomes a constant in the plan, so the tokens stay in
+    their row and nothing is shuffled. A larger one is joined to the exploded tokens.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._entries = entries.toDF("_word", "_value")
+        self._value_type = self._entries.schema["_value"].dataType.simpleString()
+        limit = DICTIONARY_ENTRIES.of(entries)
+        head = self._entries.limit(limit + 1).toArrow()
+        if head.num_rows <= limit:
+            self._buckets = self._as_buckets(head)
+        else:
+            self._buckets = None
+            self._entries = materialize(self._entries)
+
+    def look_up(
+        self, frame: DataFrame, words: str, into: str, row_key: Sequence[str] = ("row_id",)
+    ) -> DataFrame:
+        """Add ``into``: the array ``words``, or array of arrays, with each word's value or null."""
+        nested = isinstance(frame.schema[words].dataType.elementType, ArrayType)
+
+        def each_word(value: str) -> str:
+            if nested:
+                return f"transform(words, part -> transform(part, word -> {value}))"
+            return f"transform(words, word -> {value})"
+
+        if self._buckets is not None:
+            value = "buckets[int(crc32(binary(word)) % size(buckets))][word]"
+            values = let(words=F.col(words), buckets=self._buckets, result=each_word(value))
+            return frame.withColumn(into, values)
+        joined = self._with_own_entries(frame, F.flatten(words) if nested else words, row_key)
+        values = let(words=F.col(words), own=F.col("_own"), result=each_word("own[word]"))
+        return joined.select(*frame.columns, values.alias(into))
+
+    def remove_from(
+        self, frame: DataFrame, words: str, row_key: Sequence[str] = ("row_id",)
+    ) -> DataFrame:
+        """Drop the listed words from the array column ``words``."""
+        unlisted = F.expr(f"filter({words}, (word, i) -> _listed[i] IS NULL)")
+        looked_up = self.look_up(frame, words, "_listed", row_key)
+        return looked_up.withColumn(words, unlisted).drop("_listed")
+
+    def _as_buckets(self, entries: pa.Table) -> Column:
+        # Spark searches a map entry by entry, so the words go into many tiny maps by checksum.
+        buckets = [{} for _ in range(entries.num_rows // _WORDS_PER_BUCKET + 1)]
+        for word, value in zip(*entries.to_pydict().values()):
+            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+        return constant(buckets, f"array<map<string, {self._value_type}>>")
+
+    def _with_own_entries(
+        self, frame: DataFrame, words: Column | str, row_key: Sequence[str]
+    ) -> DataFrame:
+        """Add ``_own``, a map of the entries for the words that each row uses."""
+        if frame.isStreaming:
+            raise ReviewLensError(
+                f"A word list is too long for use in a stream; raise {DICTIONARY_ENTRIES.key}."
+            )
+        frame = materialize(frame)
+        uses = unnest(frame, row_key, F.array_distinct(words), "_word")
+        own = (
+            join_lookup(uses, self._entries, ["_word"], row_key=row_key)
+            .groupBy(*row_key)
+            .agg(F.expr("map_from_entries(collect_list(struct(_word, _value))) AS _own"))
+        )
+        return frame.join(own, list(row_key), "left")
+
+
+def english_stop_words(stop_words: DataFrame) -> Dictionary:
+    """The English part of a ``(word, lang)`` table of function words."""
+    words = gather_if_small(stop_words).where("lang = 'en'").select("word").distinct()
+    return Dictionary(words.withColumn("listed", F.lit(True)))

@@ -1,0 +1,69 @@
+"""The numbers behind histograms and box plots, for any column."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions.numeric import ticks
+
+
+def histogram(
+    frame: DataFrame, column: str, keys: Sequence[str], decimals: int, bins: int = 30
+) -> DataFrame:
+    """Count each group's rows in equal ``bins`` between its lowest and highest value.
+
+    Values are taken to ``decimals`` places and binned in whole numbers, so one that lies on an
+    edge is always in the upper bin. Rows are first counted per value; for scores between -1 and 1
+    that leaves a group at most ``2 * 10**decimals + 1`` rows, however large it is.
+    """
+    scale = 10**decimals
+    tick, group = F.col("tick"), Window.partitionBy(*keys)
+    low, high = F.min(tick).over(group), F.max(tick).over(group)
+    margin = F.when(low == high, scale // 2).otherwise(0)
+    bin_no = F.expr(f"int(least((tick - low) * {bins} DIV (high - low), {bins - 1})) AS bin_no")
+
+    def edge(place: str) -> str:
+        return f"round((low * {bins} + ({place}) * (high - low)) / {bins * scale}D, 6)"
+
+    return (
+        frame.groupBy(*keys, ticks(column, decimals).alias("tick"))
+        .count()
+        .withColumns({"low": low - margin, "high": high + margin})
+        .groupBy(*keys, "low", "high", bin_no)
+        .agg(F.expr("sum(IF(tick IS NULL, 0, count)) AS count"))
+        .groupBy(*keys, "low", "high")
+        .agg(F.expr("map_from_entries(collect_list(struct(bin_no, count))) AS counts"))
+        .withColumn("bin_no", F.expr(f"explode(sequence(0, {bins - 1}))"))
+        .selectExpr(
+            *keys,
+            "bin_no",
+            f"{edge('bin_no')} AS bin_low",
+            f"{edge('bin_no + 1')} AS bin_high",
+            "coalesce(counts[bin_no], 0) AS reviews",
+        )
+    )
+
+
+def box_plot(frame: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Exact quartiles, whiskers and outliers per group, for a column of few distinct values.
+
+    The quartiles come from the count of each value, so no group's rows are ever sorted.
+    """
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    within = "value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"
+    return (
+        frame.where(F.col(column).isNotNull())
+        .groupBy(*keys, F.col(column).alias("value"))
+        .count()
+        .withColumn("q", quartiles.over(Window.partitionBy(*keys)))
+        .selectExpr("*", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("reviews"),
+            *(F.min(name).alias(name) for name in ("q1", "median", "q3")),
+            F.expr(f"min(least(IF({within}, value, NULL), q1)) AS whisker_low"),
+            F.expr(f"max(greatest(IF({within}, value, NULL), q3)) AS whisker_high"),
+            F.expr(f"sum(IF({within}, 0, count)) AS outliers"),
+        )
+    )

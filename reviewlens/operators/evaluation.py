@@ -1,0 +1,58 @@
+"""How well predicted classes agree with actual ones."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MEASURES = ("precision", "recall", "f1")
+
+
+def confusion_matrix(frame: DataFrame, actual: Column, predicted: Column) -> DataFrame:
+    """Rows per ``(actual, predicted)`` over the classes that occur on either side, with zeros."""
+    return (
+        frame.groupBy(actual.alias("actual"), predicted.alias("predicted"))
+        .count()
+        .agg(
+            F.expr("array_union(collect_set(actual), collect_set(predicted)) AS classes"),
+            F.expr("map_from_entries(collect_list((array(actual, predicted), count))) AS cells"),
+        )
+        .withColumn("actual", F.explode("classes"))
+        .withColumn("predicted", F.explode("classes"))
+        .selectExpr(
+            "actual", "predicted", "coalesce(cells[array(actual, predicted)], 0) AS reviews"
+        )
+    )
+
+
+def classification_report(matrix: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support per class of a confusion matrix, and three overall rows."""
+    # A cell counts towards the support of its actual class and the picks of its predicted one.
+    roles = """inline(array(
+        struct(actual AS report_row, reviews AS support, 0L AS picks,
+               IF(actual = predicted, reviews, 0L) AS correct),
+        struct(predicted AS report_row, 0L AS support, reviews AS picks, 0L AS correct)))"""
+    classes = (
+        matrix.selectExpr(roles)
+        .groupBy("report_row")
+        .agg(*(F.sum(name).alias(name) for name in ("support", "picks", "correct")))
+        .selectExpr(
+            "*",
+            "coalesce(try_divide(correct, picks), 0) AS precision",
+            "coalesce(try_divide(correct, support), 0) AS recall",
+            "coalesce(try_divide(2 * correct, picks + support), 0) AS f1",
+        )
+    )
+
+    def overall(name: str, formula: str) -> Column:
+        measures = (F.expr(formula.format(measure)).alias(measure) for measure in _MEASURES)
+        support = F.sum("support").alias("support")
+        return F.struct(F.lit(name).alias("report_row"), *measures, support)
+
+    rows = F.concat(
+        F.collect_list(F.struct("report_row", *_MEASURES, "support")),
+        F.array(
+            overall("macro avg", "avg({})"),
+            overall("weighted avg", "sum({} * support) / sum(support)"),
+            overall("accuracy", "sum(correct) / sum(support)"),
+        ),
+    )
+    return classes.agg(F.when(F.count("*") > 0, rows).alias("rows")).select(F.inline("rows"))

@@ -1,0 +1,85 @@
+"""The aspects of a product that reviews talk about, and how they feel about each."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import sql_list
+from reviewlens.functions.sentiment import avg_compound, avg_rating
+from reviewlens.lexicons import PRODUCT_FEATURES
+from reviewlens.operators.pros_cons import opinions
+from reviewlens.operators.ranking import count_uses, most_used, top_per_group
+from reviewlens.operators.reshape import unnest
+
+
+def find_features(reviews: DataFrame, features: Sequence[str] = PRODUCT_FEATURES) -> DataFrame:
+    """Add ``product_features``: each token that names a feature, with the tokens beside it."""
+    mentions = f"""
+        array_compact(transform(tokens, (token, i) -> IF(token IN {sql_list(features)},
+            struct(token AS feature,
+                   coalesce(get(tokens, i - 1), '') AS context_before,
+                   coalesce(get(tokens, i + 1), '') AS context_after,
+                   i AS token_no),
+            NULL)))"""
+    return reviews.withColumn("product_features", F.expr(mentions))
+
+
+def feature_mentions(reviews: DataFrame) -> DataFrame:
+    """One row per element of ``product_features``."""
+    return unnest(reviews, ["row_id", "product_code"], "product_features").select(
+        "row_id", "token_no", "product_code", "feature", "context_before", "context_after"
+    )
+
+
+def top_features(
+    mentions: DataFrame, k: int = 15, illustrated: int = 3, examples: int = 3
+) -> DataFrame:
+    """Each product's ``k`` most mentioned features, the leading ones with their first contexts.
+
+    ``mentions`` is read twice, so it should come from a stored table.
+    """
+    feature = ["product_code", "feature"]
+    counts = count_uses(mentions, feature, "token_no", "mentions").withColumn(
+        "product_mentions", F.sum("mentions").over(Window.partitionBy("product_code"))
+    )
+    context = F.format_string("%s [%s] %s", "context_before", "feature", "context_after")
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", context.alias("context"))))
+    contexts = (
+        top_per_group(mentions, feature, ["row_id", "token_no"], examples)
+        .groupBy(*feature)
+        .agg(in_order["context"].alias("contexts"))
+    )
+    return (
+        most_used(counts, ["product_code"], "mentions", k)
+        .join(contexts, feature)
+        .withColumn("contexts", F.expr(f"IF(rank_no <= {illustrated}, contexts, array())"))
+        .select("product_code", "rank_no", "feature", "mentions", "product_mentions", "contexts")
+    )
+
+
+def feature_sentiment(scored: DataFrame) -> DataFrame:
+    """Per product and feature: the tone of the reviews, and the pros and cons, that mention it.
+
+    Each review is first reduced to one row per feature it names, so one shuffle is enough.
+    """
+    per_feature = F.expr(
+        """transform(array_distinct(product_features.feature), name -> struct(
+               name AS feature,
+               size(filter(product_features, mention -> mention.feature = name)) AS mentions,
+               filter(opinions, opinion -> array_contains(opinion.tokens, name)).kind AS kinds))"""
+    )
+    relevant = F.when(F.size("product_features") > 0, opinions(F.col("sentences")))
+    review = ["product_code", "compound", "rating_score"]
+    return (
+        unnest(scored.withColumn("opinions", relevant), review, per_feature)
+        .groupBy("product_code", "feature")
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.count("*").alias("reviews"),
+            avg_compound(),
+            avg_rating(),
+            F.expr("sum(size(array_remove(kinds, 'con'))) AS pro_sentences"),
+            F.expr("sum(size(array_remove(kinds, 'pro'))) AS con_sentences"),
+        )
+    )

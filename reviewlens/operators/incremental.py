@@ -1,0 +1,101 @@
+"""Loads that add new input to stored tables and can be repeated or resumed safely."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.parsing import utc_date
+from reviewlens.functions.text import has_text
+from reviewlens.operators.dedup import TEXT_KEY, collapse_copies
+from reviewlens.operators.partitioning import in_parallel, materialize
+from reviewlens.sources import deliveries
+from reviewlens.sources.batch_table import BatchTable
+from reviewlens.sources.workspace import Workspace
+
+
+def load_deliveries(files: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Add the files not loaded before; returns the whole raw review and quarantine tables.
+
+    The list of loaded files is written last. A load that dies earlier is redone under the same
+    batch number, which replaces whatever it had written.
+    """
+    loaded = BatchTable(workspace, "loaded_files", "file_id bigint")
+    batch_no = loaded.next_batch_no()
+    files = files.select("file_id", "product_code", "csv_text").distinct()
+    fresh = files.join(loaded.read(), "file_id", "left_anti")
+    parsed = materialize(deliveries.parse_deliveries(fresh))
+    good, bad = deliveries.accepted(parsed), deliveries.rejected(parsed)
+    raw_reviews = BatchTable(workspace, "raw_reviews", good.schema)
+    quarantine = BatchTable(workspace, "quarantine", bad.schema)
+    in_parallel(
+        workspace.spark,
+        lambda: raw_reviews.write(good, batch_no),
+        lambda: quarantine.write(bad, batch_no),
+    )
+    loaded.write(parsed.select("file_id").distinct(), batch_no)
+    return raw_reviews.read(), quarantine.read()
+
+
+class ReviewStore:
+    """The deduplicated review table, kept current by merging in batches of raw rows.
+
+    The ids of merged rows are stored beside it, so a row counts once however batches are cut,
+    ordered or repeated.
+    """
+
+    _SCHEMA = """
+        row_id bigint, product_code string, reviewer string, rating string, review string,
+        copies bigint, first_scraped_at timestamp, last_scraped_at timestamp"""
+
+    def __init__(self, workspace: Workspace):
+        self._reviews = BatchTable(workspace, "distinct_reviews", self._SCHEMA, TEXT_KEY)
+        self._merged_ids = BatchTable(workspace, "merged_rows", "row_id bigint")
+
+    def read(self) -> DataFrame:
+        return self._reviews.read()
+
+    def merge(self, batch: DataFrame) -> None:
+        """Insert the batch's new texts and update the known ones."""
+        batch_no = self._reviews.next_batch_no()
+        fresh = self._pending(batch, batch_no).selectExpr(
+            "row_id",
+            "product_code",
+            "reviewer",
+            "rating",
+            "review",
+            "1L AS copies",
+            "scraped_at AS first_scraped_at",
+            "scraped_at AS last_scraped_at",
+        )
+        # The ids count as merged only once the reviews of the same batch number are finished.
+        arrivals, _ = in_parallel(
+            batch.sparkSession,
+            lambda: materialize(self._collapse(fresh)),
+            lambda: self._merged_ids.write(fresh, batch_no),
+        )
+        known = self._reviews.read(matching=arrivals)
+        self._reviews.write(self._collapse(arrivals.unionByName(known)), batch_no)
+
+    def catch_up(self, reviews: DataFrame) -> None:
+        """Merge every month of ``scraped_at`` that has unmerged rows, oldest first."""
+        month = F.trunc(utc_date(F.col("scraped_at")), "month").alias("month")
+        instant = F.unix_micros("scraped_at")
+        pending = self._pending(reviews, self._reviews.next_batch_no())
+        months = pending.groupBy(month).agg(F.min(instant), F.max(instant)).collect()
+        for _, first, last in sorted(months):
+            # A range on the stored column reaches the Parquet scan; a filter on the month would not.
+            bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
+            self.merge(reviews.where(F.col("scraped_at").between(*bounds)))
+
+    def _pending(self, reviews: DataFrame, batch_no: int) -> DataFrame:
+        merged = self._merged_ids.read(before=batch_no)
+        return reviews.where(has_text(F.col("review"))).join(merged, "row_id", "left_anti")
+
+    @staticmethod
+    def _collapse(rows: DataFrame) -> DataFrame:
+        return collapse_copies(
+            rows,
+            ["reviewer", "rating"],
+            F.sum("copies").alias("copies"),
+            F.min("first_scraped_at").alias("first_scraped_at"),
+            F.max("last_scraped_at").alias("last_scraped_at"),
+        )

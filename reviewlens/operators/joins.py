@@ -1,0 +1,106 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewlens.operators.partitioning import cores, estimated_bytes, fits_broadcast, materialize
+from reviewlens.settings import MIB, ROWS_PER_KEY
+
+# Bounds the broadcast list of salted keys. A key that is not among the N most frequent holds less
+# than 1/N of the rows, so it needs no salt.
+_MAX_SALTED_KEYS = 100_000
+_MAX_SALTS = 100_000
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    row_key: Sequence[str] = ("row_id",),
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Equi-join ``rows`` to a stored ``lookup`` table that has few rows per key.
+
+    A side that is small enough is broadcast. Otherwise the rows of each frequent key are dealt
+    out by ``row_key`` over as many tasks as they need, and only those keys' lookup rows are
+    copied. ``key_counts`` (the ``on`` columns and ``count``) saves the pass that counts the keys.
+    """
+    on = list(on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+
+    key_hash = F.xxhash64(*on).alias("_key")
+    if key_counts is None:
+        counts = rows.groupBy(key_hash).count()
+    else:
+        counts = key_counts.select(key_hash, "count")
+    per_task = ROWS_PER_KEY.of(rows)
+    salts_needed = F.least(F.ceil(F.col("count") / per_task), F.lit(_MAX_SALTS))
+    frequent = materialize(
+        counts.where(F.col("count") > per_task)
+        .groupBy("_key")
+        .agg(F.max(salts_needed).alias("_salts"))
+        .orderBy(F.desc("_salts"))
+        .limit(_MAX_SALTED_KEYS)
+    )
+
+    def salted(frame, salt):
+        keyed = frame.select("*", key_hash).join(F.broadcast(frequent), "_key", "left")
+        return keyed.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*row_key), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def compare_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    ids: tuple[str, str],
+    tile_rows: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Let every left row meet every right row of its group, without emitting the pairs.
+
+    Both sides of a group are cut into blocks of about ``tile_rows`` rows, keeping rows with the
+    same id (``ids`` names the left and the right id column) together. ``compare`` gets one block
+    of each side, either of which may be empty, and returns only what is worth keeping, such as
+    the best matches. Both inputs are read twice, so they should be stored tables.
+    """
+    keys = list(keys)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    large_groups = materialize(
+        sides.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("_is_left") / tile_rows).alias("_lefts"),
+            F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_rights"),
+        )
+        .where("_lefts > 1 OR _rights > 1")
+    )
+    tile = [*keys, "_left", "_right"]
+    # Comparing costs far more than the bytes suggest, so a small shuffle must not be coalesced.
+    small = estimated_bytes(right) < cores(right) * 16 * MIB
+
+    def tiles(frame, id_column, own, other):
+        placed = (
+            join_lookup(frame, large_groups, keys, "left", row_key=[id_column])
+            .withColumn(own, F.expr(f"pmod(xxhash64({id_column}), greatest({own}s, 1))"))
+            .withColumn(other, F.expr(f"explode(sequence(0, greatest({other}s, 1) - 1))"))
+            .select(*frame.columns, "_left", "_right")
+        )
+        return (placed.repartition(cores(frame), *tile) if small else placed).groupBy(*tile)
+
+    left_tiles = tiles(left, ids[0], "_left", "_right")
+    right_tiles = tiles(right, ids[1], "_right", "_left")
+    return left_tiles.cogroup(right_tiles).applyInArrow(compare, schema)

@@ -1,0 +1,98 @@
+"""Telling a review's language, and replacing foreign reviews by stored translations."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.functions.arrays import let
+from reviewlens.operators.dictionary import Dictionary
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.partitioning import fits_broadcast, gather_if_small, materialize
+
+HINDI = "hi"
+
+
+def detect_language(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add the ``language`` whose function words ``review`` uses most, and that number of ``hits``.
+
+    English wins ties and texts without any hit; a text too short to tell is 'unknown'.
+    """
+    languages = Dictionary(gather_if_small(stop_words).groupBy("word").agg(F.collect_set("lang")))
+    review = F.col("review")
+    winner = let(
+        readable=text.shows_language(review),
+        votes="flatten(filter(_languages, listed -> listed IS NOT NULL))",
+        best="""array_min(transform(array_distinct(votes), lang -> struct(
+                    size(array_remove(votes, lang)) AS against, lang != 'en' AS other, lang AS lang
+                )))""",
+        result="""struct(
+            IF(readable, coalesce(best.lang, 'en'), 'unknown') AS language,
+            IF(readable, coalesce(size(votes) - best.against, 0), 0) AS hits)""",
+    )
+    with_words = reviews.withColumn("_words", text.letter_runs(review))
+    return (
+        languages.look_up(with_words, "_words", "_languages")
+        .withColumn("_winner", winner)
+        .select(*reviews.columns, "_winner.*")
+    )
+
+
+def latest_translations(translations: DataFrame, language: str = HINDI) -> DataFrame:
+    """The newest successful ``translation`` of each ``original_text`` in a translation log."""
+    newest_first = F.struct(-F.unix_micros("translated_at"), "translated_text")
+    return (
+        gather_if_small(translations)
+        .where((F.col("source_lang") == language) & F.col("translated_text").isNotNull())
+        .groupBy(F.col("source_text").alias("original_text"))
+        .agg(F.min(newest_first)["translated_text"].alias("translation"))
+    )
+
+
+def translate(reviews: DataFrame, translations: DataFrame, language: str = HINDI) -> DataFrame:
+    """Replace ``review`` by its translation where its ``language`` matches and one is stored.
+
+    Adds ``original_text`` and the flag ``translated``.
+    """
+    memory = latest_translations(translations, language)
+    originals = reviews.withColumnRenamed("review", "original_text")
+    foreign = F.col("language") == language
+    if fits_broadcast(memory):
+        matched = originals.join(F.broadcast(memory), "original_text", "left")
+    else:
+        # Only the few foreign rows go through the shuffle of the join.
+        originals = materialize(originals)
+        matched = join_lookup(originals.where(foreign), memory, ["original_text"], "left")
+        matched = matched.unionByName(originals.where(~foreign), allowMissingColumns=True)
+    # In this order, a job that does not output the language detects it only for matched rows.
+    translated = F.col("translation").isNotNull() & foreign
+    review = F.when(translated, F.col("translation")).otherwise(F.col("original_text"))
+    return matched.select(
+        *originals.columns, review.alias("review"), translated.alias("translated")
+    )
+
+
+def untranslated_texts(
+    reviews: DataFrame, translations: DataFrame, language: str = HINDI
+) -> DataFrame:
+    """The distinct texts in ``language`` that still lack a translation, with earlier failures."""
+    wanted = (
+        reviews.where(F.col("language") == language)
+        .groupBy(F.col("review").alias("source_text"))
+        .agg(F.count("*").alias("review_rows"), F.min("row_id").alias("first_row_id"))
+    )
+    failed_at = F.when(F.col("translated_text").isNull(), F.col("translated_at"))
+    attempts = (
+        gather_if_small(translations)
+        .where(F.col("source_lang") == language)
+        .groupBy("source_text")
+        .agg(
+            F.count("translated_text").alias("successes"),
+            F.count_distinct(failed_at).alias("failed_attempts"),
+        )
+    )
+    return (
+        wanted.join(attempts, "source_text", "left")
+        .fillna(0, ["successes", "failed_attempts"])
+        .where("successes = 0")
+        .drop("successes")
+    )

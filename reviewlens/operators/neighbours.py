@@ -1,0 +1,195 @@
+"""Nearest neighbours by cosine similarity, exact and approximate.
+
+Tables of vectors have a ``vector`` column and an id column. Their other columns are carried
+along, so the two sides of a search must not share column names beyond the group keys.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewlens.functions.arrow import from_matrix, sum_rows, to_matrix, unit_rows
+from reviewlens.functions.numeric import dot, ticks, unit
+from reviewlens.models.linalg import highest
+from reviewlens.operators.joins import compare_in_tiles, join_lookup
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.settings import SEED, TILE_VECTORS
+
+# Similarities computed at once; small enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 1 << 16
+
+_MAX_CENTRES = 1_000
+_SAMPLE_PER_CENTRE = 50
+_CLUSTERING_STEPS = 8
+_MAX_DEPTH = 5
+
+
+def nearest(
+    seekers: DataFrame,
+    candidates: DataFrame,
+    ids: tuple[str, str],
+    k: int,
+    keys: Sequence[str] = (),
+    unwanted: Column | None = None,
+    most_unwanted: int = 1,
+) -> DataFrame:
+    """Each seeker's ``k`` most similar candidates in its group, exactly.
+
+    ``ids`` names the seeker's and the candidate's id column. Matches for which ``unwanted`` is
+    true are skipped; a seeker may have up to ``most_unwanted`` of them. Similarities that agree
+    to nine decimals go by the lowest candidate id, and a zero vector has similarity 0 to all.
+    """
+    spare = 0 if unwanted is None else most_unwanted
+    matches = _best_per_tile(seekers, candidates, ids, k + spare, keys)
+    if unwanted is not None:
+        matches = matches.where(~unwanted)
+    return _best_overall(matches, [*keys, ids[0]], ids[1], k)
+
+
+def approximate_nearest(
+    vectors: DataFrame,
+    ids: tuple[str, str],
+    k: int,
+    keys: Sequence[str],
+    cell_size: int = 1_000,
+    probes: int = 12,
+) -> DataFrame:
+    """For every row of a stored table, ``k`` similar other rows of its group, in near-linear time.
+
+    A group of up to ``probes`` × ``cell_size`` rows is searched exactly. A larger one is clustered
+    into cells, again and again while cells are too full. Each row lives in its closest cell and
+    searches its ``probes`` closest ones, so it misses only neighbours that live further out.
+    """
+    own_id, other_id = ids
+    cell = [*keys, "_cell"]
+    # Of many equal vectors only the lowest ids can be anyone's neighbour. The rest just seek.
+    findable = top_per_group(vectors, [*keys, F.xxhash64("vector")], [own_id], k + 1, "_copy")
+    visits = materialize(
+        vectors.join(findable.select(own_id, "_copy"), own_id, "left").selectExpr(
+            *keys,
+            own_id,
+            "vector",
+            "_copy IS NOT NULL AS _findable",
+            "0L AS _cell",
+            "1D AS _closeness",
+            "1 AS _probe",
+        )
+    )
+    lives_here = F.col("_findable") & (F.col("_probe") == 1)
+    for _ in range(_MAX_DEPTH):
+        sizes = visits.where(lives_here).groupBy(*cell).count()
+        crowded = materialize(sizes.where(F.col("count") > probes * cell_size))
+        if crowded.isEmpty():
+            break
+        centres = materialize(_cluster(visits.where(lives_here), crowded, own_id, cell_size))
+        visits = materialize(_descend(visits, crowded, centres, own_id, probes))
+
+    seekers = visits.select(*cell, own_id, "vector")
+    residents = visits.where(lives_here).select(*cell, F.col(own_id).alias(other_id), "vector")
+    matches = _best_per_tile(seekers, residents, ids, k + 1, cell).drop("_cell")
+    return _best_overall(matches.where(F.col(own_id) != F.col(other_id)), [own_id], other_id, k)
+
+
+def similarity_matrix(vectors: DataFrame, keys: Sequence[str], least: int = 1) -> DataFrame:
+    """The cosines within groups that are small by construction, such as fixed-size samples.
+
+    Returns the two rows as structs ``a`` and ``b``; a group of fewer than ``least`` gives nothing.
+    """
+    labels = [name for name in vectors.columns if name not in (*keys, "vector")]
+    member = F.struct(*labels, unit(F.col("vector")).alias("vector"))
+    return (
+        vectors.groupBy(*keys)
+        .agg(F.collect_list(member).alias("members"))
+        .where(F.size("members") >= least)
+        .withColumn("a", F.explode("members"))
+        .select(*keys, "a", F.explode("members").alias("b"))
+        .withColumn("similarity", dot(F.col("a.vector"), F.col("b.vector")))
+    )
+
+
+def _best_overall(matches: DataFrame, seeker: list[str], candidate: str, k: int) -> DataFrame:
+    return top_per_group(matches, seeker, [ticks("similarity", 9).desc(), candidate], k)
+
+
+def _best_per_tile(
+    seekers: DataFrame, candidates: DataFrame, ids: tuple[str, str], k: int, keys: Sequence[str]
+) -> DataFrame:
+    seeker_part = seekers.drop("vector").schema
+    candidate_part = candidates.drop("vector", *keys).schema
+    schema = StructType([*seeker_part, *candidate_part]).add("similarity", "double")
+    seeker_columns, candidate_columns = seeker_part.names, candidate_part.names
+
+    def best_matches(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by(ids[1])
+        best = np.empty((len(left), min(k, len(right))), dtype=np.int64)
+        similarity = np.empty(best.shape)
+        if best.size:
+            own, other = _unit_matrix(left), _unit_matrix(right).T.copy()
+            step = max(_CELLS_AT_ONCE // len(right), 1)
+            for start in range(0, len(left), step):
+                rows = slice(start, start + step)
+                cosines = own[rows] @ other
+                best[rows] = highest(cosines, k)
+                similarity[rows] = np.take_along_axis(cosines, best[rows], axis=1)
+        seeker_rows = left.select(seeker_columns).take(np.arange(len(left)).repeat(best.shape[1]))
+        candidate_rows = right.select(candidate_columns).take(best.ravel())
+        return pa.table(
+            [*seeker_rows.columns, *candidate_rows.columns, similarity.ravel()],
+            names=[*seeker_columns, *candidate_columns, "similarity"],
+        )
+
+    tile_rows = TILE_VECTORS.of(seekers)
+    return compare_in_tiles(seekers, candidates, keys, ids, tile_rows, best_matches, schema)
+
+
+def _unit_matrix(rows: pa.Table) -> np.ndarray:
+    return unit_rows(to_matrix(rows["vector"]).astype(np.float64))
+
+
+def _cluster(residents: DataFrame, crowded: DataFrame, own_id: str, cell_size: int) -> DataFrame:
+    """Centres for the parts of each crowded cell, by spherical k-means on a bounded sample."""
+    cell = crowded.drop("count").columns
+    parts = F.least(F.ceil(F.col("count") / cell_size), F.lit(_MAX_CENTRES))
+    lottery = F.xxhash64(own_id, "_cell", F.lit(SEED)) / 2.0**64 + 0.5
+    sample = (
+        join_lookup(residents, crowded, cell, row_key=[own_id], key_counts=crowded)
+        .withColumns({"_parts": parts, "_lottery": lottery})
+        .where(f"_lottery * count < _parts * {_SAMPLE_PER_CENTRE}")
+        .select(*cell, "_parts", "_lottery", "vector")
+    )
+
+    def k_means(key: tuple, rows: pa.Table) -> pa.Table:
+        points = _unit_matrix(rows.sort_by("_lottery"))
+        centres = points[: rows["_parts"][0].as_py()]
+        blocks = np.array_split(points, len(points) * len(centres) // _CELLS_AT_ONCE + 1)
+        for _ in range(_CLUSTERING_STEPS):
+            closest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
+            sizes = np.bincount(closest)
+            centres = unit_rows(sum_rows(points, closest.argsort(), sizes[sizes > 0]))
+        columns = {name: pa.repeat(value, len(centres)) for name, value in zip(cell, key)}
+        return pa.table(columns | {"_part": np.arange(len(centres)), "vector": from_matrix(centres)})
+
+    schema = f"{crowded.select(*cell).schema.toDDL()}, _part bigint, vector array<double>"
+    return sample.groupBy(*cell).applyInArrow(k_means, schema)
+
+
+def _descend(
+    visits: DataFrame, crowded: DataFrame, centres: DataFrame, own_id: str, probes: int
+) -> DataFrame:
+    """Send the visitors of crowded cells on to their closest parts; each keeps its best visits."""
+    cell = crowded.drop("count").columns
+    marked = join_lookup(visits, crowded, cell, "left", row_key=[own_id], key_counts=crowded)
+    movers = marked.where("count IS NOT NULL").select(*cell, own_id, "vector")
+    moved = _best_per_tile(movers, centres, (own_id, "_part"), probes, cell).selectExpr(
+        own_id, "xxhash64(_cell, _part) AS _cell", "similarity AS _closeness"
+    )
+    stayed = marked.where("count IS NULL").select(own_id, "_cell", "_closeness")
+    order = [F.desc("_closeness"), "_cell"]
+    kept = top_per_group(moved.union(stayed), [own_id], order, probes, "_probe")
+    rows = visits.where("_probe = 1").drop("_cell", "_closeness", "_probe")
+    return rows.join(kept, own_id)

@@ -1,0 +1,74 @@
+"""Control over where rows are, and over which intermediate results are kept."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewlens.settings import BROADCAST_BYTES, KIB, MIB
+from reviewlens.sources import storage
+
+# Spark cuts files into splits of at least this size.
+_SMALLEST_SPLIT = 4 * MIB
+_SMALLEST_USEFUL_TASK = 64 * KIB
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate; for a stored table, the size of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a stored table, or a filter or aggregate of one, is small enough to broadcast."""
+    return estimated_bytes(frame) <= BROADCAST_BYTES.of(frame)
+
+
+def cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that has too few splits; large inputs pass untouched."""
+    if frame.isStreaming:
+        return frame
+    size = estimated_bytes(frame)
+    if size >= cores(frame) * _SMALLEST_SPLIT:
+        return frame
+    return frame.repartition(min(cores(frame), size // _SMALLEST_USEFUL_TASK + 1), *keys)
+
+
+def gather_if_small(table: DataFrame) -> DataFrame:
+    """Read a table that fits one split as one partition, so that grouping it needs no shuffle."""
+    return table.coalesce(1) if estimated_bytes(table) <= _SMALLEST_SPLIT else table
+
+
+def cluster_for_writing(table: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together; Spark splits a key that is too large for one task."""
+    if estimated_bytes(table) < cores(table) * _SMALLEST_SPLIT:
+        return table.repartition(cores(table), key)
+    return table.hint("rebalance", key)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a Parquet table in the shared folder.
+
+    Unlike a cache, the table outlives executors, and later plans know its true size.
+    """
+    spark = frame.sparkSession
+    path = storage.scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def pin(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` in the shared folder, fixing its partitions and their row order."""
+    storage.shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def in_parallel(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,65 @@
+"""Word pairs that occur together so often that they act as one word (Mikolov et al., 2013)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import adjacent_pairs, with_pairs
+from reviewlens.operators.dictionary import Dictionary
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.reshape import unnest
+from reviewlens.operators.statistics import word_frequencies
+
+
+def score_phrases(reviews: DataFrame, discount: int = 3, threshold: int = 10) -> DataFrame:
+    """The pairs of adjacent ``lemmatized_tokens`` that score above ``threshold``.
+
+    The score is (pair count - ``discount``) × V / (first count × second count), where V is the
+    number of distinct words and pairs. Words and pairs are counted in one aggregation.
+    """
+    grams = unnest(reviews, [], with_pairs(F.col("lemmatized_tokens")), "gram")
+    counts = materialize(grams.groupBy("gram").count())
+    distinct = counts.count()
+    # A word is at least as frequent as its pairs, so rarer grams of either kind cannot matter.
+    frequent = counts.where(F.col("count") > discount)
+    is_pair = F.col("gram").contains(" ")
+    pairs = frequent.where(is_pair).selectExpr(
+        "split_part(gram, ' ', 1) AS first_word",
+        "split_part(gram, ' ', 2) AS second_word",
+        "count AS pair_count",
+    )
+    for side in ("first", "second"):
+        words = frequent.where(~is_pair).toDF(f"{side}_word", f"{side}_count")
+        pairs = join_lookup(pairs, words, [f"{side}_word"], row_key=["first_word", "second_word"])
+
+    # Decimals keep the comparison exact where the products outgrow 64 bits.
+    surplus = (F.col("pair_count") - discount).cast("decimal(18, 0)") * distinct
+    chance = F.col("first_count").cast("decimal(17, 0)") * F.col("second_count")
+    return pairs.where(surplus > chance * threshold).select(
+        *"first_word second_word pair_count first_count second_count".split(),
+        (surplus.cast("double") / chance.cast("double")).alias("score"),
+    )
+
+
+def merge_phrases(reviews: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Add ``phrase_tokens``, the lemmas with phrases joined by '_' from left to right."""
+    known = Dictionary(phrases.select(F.concat_ws(" ", "first_word", "second_word"), F.lit("_")))
+    pairs = reviews.withColumn("_pairs", adjacent_pairs(F.col("lemmatized_tokens")))
+    # Glue every phrase, then undo each second joint of a chain: a_b_c_d becomes a_b c_d.
+    glued = F.expr(
+        """array_join(zip_with(lemmatized_tokens, _joints,
+                               (word, joint) -> concat(word, coalesce(joint, ' '))), '')"""
+    )
+    merged = F.array_remove(F.split(F.regexp_replace(glued, "(_[^_ ]++)_", "$1 "), " "), "")
+    return (
+        known.look_up(pairs, "_pairs", "_joints")
+        .select(*reviews.columns, merged.alias("phrase_tokens"))
+        .withColumn("phrase_count", F.size("lemmatized_tokens") - F.size("phrase_tokens"))
+    )
+
+
+def top_phrases(merged: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` phrases that were joined most often."""
+    joined = merged.withColumn("phrases", F.expr("filter(phrase_tokens, w -> contains(w, '_'))"))
+    ranked = word_frequencies(joined, "phrases", top=k)
+    return ranked.select("rank_no", F.col("word").alias("phrase"), "occurrences", "reviews")

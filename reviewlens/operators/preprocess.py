@@ -1,0 +1,88 @@
+"""From raw review rows to the prepared text that all analyses read."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.functions.arrays import constant
+from reviewlens.functions.parsing import parse_date, parse_rating
+from reviewlens.lexicons import PLURAL_ENDINGS
+from reviewlens.operators.dedup import first_copies
+from reviewlens.operators.dictionary import Dictionary
+from reviewlens.operators.language import detect_language, translate
+from reviewlens.operators.partitioning import gather_if_small, spread
+from reviewlens.operators.reshape import column_or_null
+
+
+def parse_fields(reviews: DataFrame) -> DataFrame:
+    """Add ``rating_score`` and ``date_parsed``; null where unreadable or the column is absent."""
+    return reviews.withColumns(
+        {
+            "rating_score": parse_rating(column_or_null(reviews, "rating", "string")),
+            "date_parsed": parse_date(column_or_null(reviews, "review_date", "string")),
+        }
+    )
+
+
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """The first copy of each review text, with its rating and date parsed."""
+    return spread(first_copies(parse_fields(reviews)), "row_id")
+
+
+def segment(reviews: DataFrame) -> DataFrame:
+    """Add ``cleaned_text`` and its ``tokens`` and ``sentences``, with their counts."""
+    cleaned = F.col("cleaned_text")
+    return (
+        reviews.withColumn("cleaned_text", text.clean(F.col("review")))
+        .withColumns({"tokens": text.tokens(cleaned), "sentences": text.sentences(cleaned)})
+        .selectExpr("*", "size(tokens) AS token_count", "size(sentences) AS sentence_count")
+    )
+
+
+def prepare_text(reviews: DataFrame, stop_words: DataFrame, translations: DataFrame) -> DataFrame:
+    """Detect each review's language, translate it if need be, and segment the English text."""
+    return segment(translate(detect_language(reviews, stop_words), translations))
+
+
+def lemmatize(reviews: DataFrame, stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """Add ``tokens_no_stopwords``, and with plurals made singular the ``lemmatized_*`` columns."""
+    forms = Dictionary(_word_treatments(stop_words, word_forms))
+    return (
+        forms.look_up(reviews, "tokens", "_forms")
+        .selectExpr(
+            "* EXCEPT (_forms)",
+            "filter(tokens, (token, i) -> _forms[i].dropped IS NOT TRUE) AS tokens_no_stopwords",
+            """filter(zip_with(tokens, _forms, (token, form) -> coalesce(form.lemma, token)),
+                      (lemma, i) -> _forms[i].dropped IS NOT TRUE) AS lemmatized_tokens""",
+        )
+        .withColumn("lemmatized_text", F.array_join("lemmatized_tokens", " "))
+    )
+
+
+def _word_treatments(stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """Every word that lemmatizing changes, with ``(dropped, lemma)``.
+
+    The ending rules are applied backwards to the listed nouns, once, so that each token of the
+    reviews costs a single lookup. Being a stop word comes first, then an irregular base form,
+    then the shortest noun that the word can be a form of.
+    """
+    endings = constant([("", ""), *PLURAL_ENDINGS], "array<array<string>>")
+    dropped = stop_words.where("lang = 'en'").selectExpr("word", "-2 AS priority", "word AS lemma")
+    irregular = word_forms.where("base_form IS NOT NULL").selectExpr("word", "-1", "base_form")
+    regular = (
+        word_forms.where("pos_tag = 'NN'")
+        .select("word", F.explode(endings).alias("ending"))
+        .where("endswith(word, ending[1])")
+        .selectExpr(
+            "concat(left(word, length(word) - length(ending[1])), ending[0])",
+            "length(word)",
+            "word",
+        )
+    )
+    return (
+        gather_if_small(dropped.union(irregular).union(regular))
+        .groupBy("word")
+        .agg(F.expr("min(struct(priority, lemma)) AS best"))
+        .where("best.priority = -2 OR best.lemma != word")
+        .selectExpr("word", "struct(best.priority = -2 AS dropped, best.lemma AS lemma)")
+    )

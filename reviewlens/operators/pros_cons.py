@@ -1,0 +1,57 @@
+"""The sentences that praise or fault a product."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.functions.arrays import let, sql_list
+from reviewlens.lexicons import FAULT_WORDS, PRAISE_WORDS
+from reviewlens.operators.ranking import count_uses, most_used
+from reviewlens.operators.reshape import unnest
+
+# Openings that say nothing, so that "the strap is great" and "strap is great" count together.
+_FILLER_OPENING = "^(?:the|this|it|product) "
+_SHORTEST_PHRASE = 11
+
+
+def opinions(
+    sentences: Column, praise: Sequence[str] = PRAISE_WORDS, faults: Sequence[str] = FAULT_WORDS
+) -> Column:
+    """The sentences with more words of one side than of the other, as 'pro' or 'con'."""
+
+    def weigh(sentence: Column, sentence_no: Column) -> Column:
+        return let(
+            sentence_no=sentence_no,
+            sentence=sentence,
+            tokens=text.tokens(sentence),
+            good=f"size(filter(tokens, token -> token IN {sql_list(praise)}))",
+            bad=f"size(filter(tokens, token -> token IN {sql_list(faults)}))",
+            result="""IF(good = bad, NULL, struct(
+                sentence_no AS sentence_no, IF(good > bad, 'pro', 'con') AS kind,
+                sentence AS sentence, good AS positive_hits, bad AS negative_hits,
+                tokens AS tokens))""",
+        )
+
+    return F.array_compact(F.transform(sentences, weigh))
+
+
+def pros_cons_sentences(reviews: DataFrame) -> DataFrame:
+    """One row per sentence that is a pro or a con."""
+    found = unnest(reviews, ["row_id", "product_code"], opinions(F.col("sentences")))
+    return found.select(
+        *"row_id sentence_no product_code kind sentence positive_hits negative_hits".split()
+    )
+
+
+def top_pros_cons(reviews: DataFrame, k: int = 15) -> DataFrame:
+    """Each product's ``k`` most repeated pros and ``k`` most repeated cons."""
+    phrases = (
+        pros_cons_sentences(reviews)
+        .withColumn("phrase", F.regexp_replace("sentence", _FILLER_OPENING, ""))
+        .where(F.length("phrase") >= _SHORTEST_PHRASE)
+    )
+    group = ["product_code", "kind"]
+    counts = count_uses(phrases, [*group, "phrase"], "sentence_no", "mentions")
+    return most_used(counts, group, "mentions", k).select(*group, "rank_no", "phrase", "mentions")

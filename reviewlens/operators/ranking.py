@@ -1,0 +1,67 @@
+"""Top-k lists and ranks that never sort a whole group in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant
+from reviewlens.operators.partitioning import pin
+
+Order = Sequence[Column | str]
+
+_SLICES = 512
+# monotonically_increasing_id() keeps the row's place in its partition in the low 33 bits.
+_PLACE_BITS = 33
+
+
+def top_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank_no"
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``rank``.
+
+    Spark cuts every input partition down to ``k`` rows per group before the shuffle, but only up
+    to a threshold for ``k``. Above it, groups are first cut down slice by slice.
+    """
+    if not keys:
+        return _first_rows(frame.orderBy(*order).limit(k), [], order, k, rank)
+    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slice_no = F.pmod(F.xxhash64(*frame.columns), F.lit(_SLICES))
+        frame = _first_rows(frame, [*keys, slice_no], order, k, rank)
+    return _first_rows(frame, keys, order, k, rank)
+
+
+def _first_rows(frame: DataFrame, keys: Order, order: Order, k: int, rank: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def count_uses(uses: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
+    """Count rows per ``keys`` as ``name``, noting in ``first_use`` where each first appears.
+
+    ``first_use`` orders like (``row_id``, ``position``). It is one number because a struct would
+    force a sort-based aggregation.
+    """
+    place = F.expr(f"CAST(row_id AS decimal(19, 0)) * 2147483648 + {position}")
+    return uses.groupBy(*keys).agg(F.count("*").alias(name), F.min(place).alias("first_use"))
+
+
+def most_used(counts: DataFrame, keys: Sequence[str], name: str, k: int) -> DataFrame:
+    """The ``k`` highest rows of :func:`count_uses` per group; the earlier first use wins a tie."""
+    return top_per_group(counts, keys, [F.desc(name), "first_use"], k).drop("first_use")
+
+
+def number_rows(frame: DataFrame, order: Order, rank: str = "rank_no") -> DataFrame:
+    """Number all rows from 1 by a total ``order``: sort ranges apart, then add their offsets."""
+    ranges = pin(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
+    start = constant(list(starts), "array<bigint>")[range_no]
+    return ranges.withColumn(rank, start + place).drop("_id")

@@ -1,0 +1,53 @@
+"""Adding up fixed-size numeric summaries of a table's partitions."""
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.settings import SUMMARIES_PER_TASK
+
+Arrays = tuple[np.ndarray, ...]
+
+
+def sum_over_partitions(
+    frame: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Arrays]
+) -> Arrays:
+    """Apply ``summarize`` to each partition of a stored table and add the results array by array.
+
+    The summaries are added in a tree, so neither a task nor the caller ever receives more than
+    ``SUMMARIES_PER_TASK`` of them, however many partitions there are.
+    """
+
+    def leaf(batches):
+        yield _pack(summarize(batches))
+
+    def branch(batches):
+        if total := _add(batch["arrays"] for batch in batches):
+            yield _pack(total)
+
+    fan_in = SUMMARIES_PER_TASK.of(frame)
+    partitions = frame.rdd.getNumPartitions()
+    summaries = frame.mapInArrow(leaf, "arrays binary")
+    while partitions > fan_in:
+        partitions = -(-partitions // fan_in)
+        parent = (F.spark_partition_id() / fan_in).cast("int")
+        routed = summaries.withColumn("parent", parent).repartitionById(partitions, "parent")
+        summaries = routed.mapInArrow(branch, "arrays binary")
+    return _add([summaries.toArrow()["arrays"]]) or summarize(iter(()))
+
+
+def _pack(arrays: Arrays) -> pa.RecordBatch:
+    return pa.record_batch({"arrays": [pickle.dumps(arrays)]})
+
+
+def _add(columns: Iterable[pa.Array]) -> Arrays:
+    total = ()
+    for column in columns:
+        for packed in column:
+            arrays = pickle.loads(packed.as_buffer())
+            total = tuple(a + b for a, b in zip(total, arrays)) if total else arrays
+    return total

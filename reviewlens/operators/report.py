@@ -1,0 +1,98 @@
+"""A plain-text report per product."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant
+from reviewlens.functions.formatting import fixed, topic_label
+from reviewlens.operators.partitioning import cluster_for_writing
+from reviewlens.operators.pros_cons import top_pros_cons
+from reviewlens.operators.summaries import topic_summaries
+from reviewlens.operators.verdicts import key_figures
+
+HEADINGS = {
+    "overall": "OVERALL SUMMARY",
+    "pros": "TOP PROS",
+    "cons": "TOP CONS",
+    "topics": "TOPIC SUMMARIES",
+}
+_WIDTH = 80
+
+
+def report_lines(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The content of every product's report as ``(product_code, section, line_no, line)``.
+
+    ``reviews`` is a stored table of the sentiment or topic stage; without topics that section is
+    left out.
+    """
+    sections = [_overall_lines(reviews), _opinion_lines(reviews)]
+    if "dominant_topic" in reviews.columns:
+        sections.append(_topic_lines(reviews, stop_words))
+    return reduce(DataFrame.unionByName, sections)
+
+
+def write_reports(lines: DataFrame, path: str) -> None:
+    """Write one text file per product, ``<path>/product_code=<code>/*.txt``."""
+    sections = constant(list(HEADINGS), "array<string>")
+    heading = constant(HEADINGS, "map<string, string>")[F.col("section")]
+    opening = F.when(F.col("line_no") == 1, F.format_string(f"\n%s\n{'-' * _WIDTH}\n", heading))
+    indent = F.when((F.col("section") == "topics") & ~F.col("line").startswith("Topic "), "  ")
+    placed = F.struct(
+        F.array_position(sections, F.col("section")),
+        F.col("line_no"),
+        F.concat_ws("", opening, indent, "line").alias("text"),
+    )
+    body = F.array_join(F.sort_array(F.collect_list(placed))["text"], "\n")
+    report = F.format_string(f"REVIEW REPORT: %s\n{'=' * _WIDTH}\n%s", "product_code", body)
+    reports = lines.groupBy("product_code").agg(report.alias("report"))
+    cluster_for_writing(reports, "product_code").write.partitionBy("product_code").text(path)
+
+
+def _labelled(label: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{label}: "), value.cast("string"))
+
+
+def _numbered(frame: DataFrame, section: str, lines: list[Column], block_no: Column) -> DataFrame:
+    """Each row as one block of ``lines``; blocks are numbered from 1 within a product."""
+    blocks = frame.withColumn("block_no", block_no)
+    return blocks.select("*", F.posexplode(F.array(*lines)).alias("place", "line")).selectExpr(
+        "product_code",
+        f"'{section}' AS section",
+        f"(block_no - 1) * {len(lines)} + place + 1 AS line_no",
+        "line",
+    )
+
+
+def _overall_lines(reviews: DataFrame) -> DataFrame:
+    lines = [
+        _labelled("Total Reviews", F.col("total_reviews")),
+        _labelled("Average Rating", fixed(F.col("avg_rating"), 2, "/5.0")),
+        _labelled("Recommendation Score", fixed(F.col("recommendation_score"), 1, "/100")),
+        _labelled("Positive", fixed(F.col("positive_pct"), 1, "%")),
+        _labelled("Neutral", fixed(F.col("neutral_pct"), 1, "%")),
+        _labelled("Negative", fixed(F.col("negative_pct"), 1, "%")),
+    ]
+    return _numbered(key_figures(reviews), "overall", lines, F.lit(1))
+
+
+def _opinion_lines(reviews: DataFrame) -> DataFrame:
+    return top_pros_cons(reviews).selectExpr(
+        "product_code",
+        "concat(kind, 's') AS section",
+        "rank_no AS line_no",
+        "format_string('%d. [%dx] %s', rank_no, mentions, phrase) AS line",
+    )
+
+
+def _topic_lines(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    lines = [
+        F.concat(topic_label(F.col("topic")), F.lit(":")),
+        _labelled("Reviews", F.col("reviews")),
+        _labelled("Avg Sentiment", fixed(F.col("avg_compound"), 3)),
+        _labelled("Avg Rating", fixed(F.col("avg_rating"), 2, "/5.0")),
+        _labelled("Summary", F.col("summary")),
+    ]
+    block_no = F.row_number().over(Window.partitionBy("product_code").orderBy("topic"))
+    return _numbered(topic_summaries(reviews, stop_words), "topics", lines, block_no)

@@ -1,0 +1,40 @@
+"""Changes of table shape that many operators share."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def unnest(
+    frame: DataFrame,
+    keep: Sequence[str],
+    items: Column | str,
+    name: str | None = None,
+    position: str | None = None,
+) -> DataFrame:
+    """One row per array element: the ``keep`` columns, its ``position`` from 0, and the element.
+
+    The element becomes the column ``name``; without a name its struct fields become columns.
+    """
+    # A plain explode makes Catalyst add a "not empty" filter and push it down, which computes
+    # the array and every text step behind it a second time. The outer form does not.
+    rows = frame.select(*keep, F.posexplode_outer(items).alias("_position", "_item"))
+    place = [F.col("_position").alias(position)] if position else []
+    item = F.col("_item").alias(name) if name else "_item.*"
+    return rows.where("_position IS NOT NULL").select(*keep, *place, item)
+
+
+def column_or_null(frame: DataFrame, name: str, data_type: str) -> Column:
+    """The column ``name``, or nulls where the table comes from a stage that lacks it."""
+    return F.col(name) if name in frame.columns else F.lit(None).cast(data_type).alias(name)
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame that lives in the plan and has a known size."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

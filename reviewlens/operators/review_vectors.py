@@ -1,0 +1,117 @@
+"""Reviews as the mean of their word vectors, and searches among them."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import tally
+from reviewlens.functions.arrow import flat_values, from_matrix, owners, sum_rows
+from reviewlens.functions.numeric import vector_sum
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.neighbours import approximate_nearest, nearest, similarity_matrix
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.reshape import unnest
+from reviewlens.operators.sampling import sample_per_group
+from reviewlens.settings import MATRIX_WORDS
+
+_PRODUCT = ["product_code"]
+_IDS = ("row_id", "similar_row_id")
+
+
+def mean_vectors(reviews: DataFrame, tokens: str, word_vectors: DataFrame) -> DataFrame:
+    """Add ``known_tokens`` and ``vector``, the mean of their embeddings or zeros without any.
+
+    Up to ``MATRIX_WORDS`` vectors are broadcast as one matrix, so the reviews stay where they
+    are; a longer table is joined. Either way words are added in a fixed order, so reviews with
+    the same words get exactly the same vector.
+    """
+    word_vectors = word_vectors.select("word", "embedding")
+    words, width = word_vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if words > MATRIX_WORDS.of(reviews):
+        return _mean_by_join(materialize(reviews), tokens, word_vectors, width)
+
+    table = word_vectors.toArrow().sort_by("word")
+    matrix = flat_values(table["embedding"]).reshape(words, width or 0)
+    shared = reviews.sparkSession.sparkContext.broadcast(
+        (table["word"].combine_chunks(), np.asfortranarray(matrix))
+    )
+
+    @F.arrow_udf("struct<known_tokens: int, vector: array<double>>")
+    def mean(token_lists: pa.Array) -> pa.Array:
+        vocabulary, embeddings = shared.value
+        word = pc.index_in(token_lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+        review, word = owners(token_lists)[word >= 0], word[word >= 0]
+        known = np.bincount(review, minlength=len(token_lists))
+        sums = sum_rows(embeddings, word[np.lexsort((word, review))], known)
+        return pa.StructArray.from_arrays(
+            [known.astype(np.int32), from_matrix(sums / np.maximum(known, 1)[:, None])],
+            ["known_tokens", "vector"],
+        )
+
+    return reviews.withColumn("_mean", mean(tokens)).select(*reviews.columns, "_mean.*")
+
+
+def _mean_by_join(reviews: DataFrame, tokens: str, vectors: DataFrame, width: int) -> DataFrame:
+    uses = unnest(reviews, ["row_id"], tally(F.col(tokens))).withColumnRenamed("item", "word")
+    in_order = F.expr("sort_array(collect_list(struct(word, uses, embedding)))")
+    weighted = F.expr("transform(used, u -> transform(u.embedding, x -> double(x) * u.uses))")
+    sums = (
+        join_lookup(uses, vectors, ["word"])
+        .groupBy("row_id")
+        .agg(F.sum("uses").alias("_known"), in_order.alias("used"))
+        .select("row_id", "_known", vector_sum(weighted).alias("_sum"))
+    )
+    return reviews.join(sums, "row_id", "left").selectExpr(
+        *reviews.columns,
+        "int(coalesce(_known, 0)) AS known_tokens",
+        f"coalesce(transform(_sum, x -> x / _known), array_repeat(0D, {width})) AS vector",
+    )
+
+
+def similar_to_samples(vectors: DataFrame, samples: int = 3, k: int = 3) -> DataFrame:
+    """For ``samples`` random reviews of each product, its ``k`` most similar other reviews."""
+    vectors = vectors.select(*_PRODUCT, "row_id", "vector")
+    targets = materialize(sample_per_group(vectors, _PRODUCT, samples))
+    return _others_like(targets, vectors, k).select(
+        *_PRODUCT, "sample_no", "rank_no", *_IDS, "similarity"
+    )
+
+
+def similar_to_worst(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """For each product's most negative review, the ``k`` reviews most like it."""
+    negative = vectors.where("sentiment = 'negative'")
+    worst = top_per_group(negative, _PRODUCT, ["compound", "row_id"], 1)
+    targets = materialize(worst.select(*_PRODUCT, "row_id", "vector"))
+    candidates = vectors.select(*_PRODUCT, "row_id", "sentiment", "vector")
+    return _others_like(targets, candidates, k).select(
+        *_PRODUCT, "rank_no", *_IDS, "similarity", "sentiment"
+    )
+
+
+def similar_to_each(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """For every review with a non-zero vector, ``k`` similar ones; a few may not be the closest."""
+    directed = vectors.where("exists(vector, x -> x != 0)")
+    return approximate_nearest(directed, _IDS, k, _PRODUCT).select(
+        "row_id", "rank_no", *_PRODUCT, "similar_row_id", "similarity"
+    )
+
+
+def sample_similarities(sample_vectors: DataFrame) -> DataFrame:
+    """The cosine of each two reviews within each product's fixed-size sample."""
+    members = sample_vectors.select(*_PRODUCT, "sample_no", "row_id", "vector")
+    return similarity_matrix(members, _PRODUCT).selectExpr(
+        *_PRODUCT,
+        "a.sample_no AS sample_a",
+        "b.sample_no AS sample_b",
+        "a.row_id AS row_id_a",
+        "b.row_id AS row_id_b",
+        "similarity",
+    )
+
+
+def _others_like(targets: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    itself = F.col(_IDS[0]) == F.col(_IDS[1])
+    return nearest(targets, candidates.withColumnRenamed(*_IDS), _IDS, k, _PRODUCT, itself)

@@ -1,0 +1,81 @@
+"""Random samples and splits that are the same on every run, however the input is stored.
+
+Chance comes from a seeded hash of each row's id. Unlike ``rand()``, that survives a task being
+retried on another executor.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.settings import SEED
+
+_TICKET_BITS = 60
+_DIGIT_BITS = 12
+
+
+def lottery_ticket(key: Column | str, seed: int = SEED) -> Column:
+    """A uniform pseudo-random number of 60 bits that depends only on ``key`` and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _TICKET_BITS)
+
+
+def sample_per_group(frame: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Draw ``size`` rows of each group without replacement, numbered as ``sample_no``."""
+    return top_per_group(frame, keys, [lottery_ticket("row_id"), "row_id"], size, "sample_no")
+
+
+def stratified_subset(labelled: DataFrame, label: str, test_share: float = 0.2) -> Column:
+    """An expression for 'train' or 'test' that gives each label ``test_share``, to the nearest row.
+
+    The test rows are those with the lowest tickets. Each label's cut-off is found by counting
+    tickets digit by digit (radix selection), so no label is sorted and no rows are moved.
+    ``labelled`` is scanned up to five times and should be a stored table.
+    """
+    ticket, name = lottery_ticket("row_id"), F.col(label).cast("string")
+    cutoffs, missing = {}, {}
+
+    def by_label(values: dict) -> Column:
+        return constant(values, "map<string, bigint>")[name]
+
+    undecided = name.isNotNull()
+    for shift in range(_TICKET_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        prefix = F.shiftright(ticket, shift)
+        buckets = defaultdict(list)
+        counts = labelled.where(undecided).groupBy(name.alias("name"), prefix).count().toArrow()
+        for key, start, rows in sorted(zip(*counts.to_pydict().values())):
+            buckets[key].append((start, rows))
+        open_buckets = {}
+        for key, sizes in buckets.items():
+            missing.setdefault(key, round(test_share * sum(rows for _, rows in sizes)))
+            for start, rows in sizes:
+                if rows > missing[key]:
+                    open_buckets[key] = start
+                    break
+                missing[key] -= rows
+                cutoffs[key] = (start + 1) << shift
+        open_buckets = {key: start for key, start in open_buckets.items() if missing[key]}
+        if not open_buckets:
+            break
+        undecided = prefix == by_label(open_buckets)
+    return F.when(ticket < by_label(cutoffs), "test").when(name.isNotNull(), "train")
+
+
+def hold_out(frame: DataFrame, key: str, share: float = 0.2) -> Column:
+    """An expression that is true for about ``share`` of the rows, and alike for equal keys.
+
+    Keys are dealt into 4096 buckets, which are taken in turn while they fit the share. A bucket
+    that is swollen by one much-repeated key is passed over instead of tipping the balance.
+    """
+    bucket = F.shiftright(lottery_ticket(key), _TICKET_BITS - _DIGIT_BITS).cast("int")
+    sizes = sorted(zip(*frame.groupBy(bucket).count().toArrow().to_pydict().values()))
+    room = round(share * sum(rows for _, rows in sizes))
+    taken = [False] * (1 << _DIGIT_BITS)
+    for number, rows in sizes:
+        if rows <= room:
+            taken[number] = True
+            room -= rows
+    return constant(taken, "array<boolean>")[bucket]

@@ -1,0 +1,157 @@
+"""Ranked retrieval of a product's reviews by TF-IDF cosine."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import with_pairs
+from reviewlens.functions.arrow import factorize
+from reviewlens.functions.numeric import ticks
+from reviewlens.models.linalg import highest
+from reviewlens.operators import terms
+from reviewlens.operators.joins import compare_in_tiles, join_lookup
+from reviewlens.operators.partitioning import in_parallel, materialize
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.reshape import column_or_null, unnest
+from reviewlens.settings import TILE_POSTINGS
+from reviewlens.sources.workspace import Output
+
+# Questions on one product with the same search words are one query, searched once.
+_QUERY = ["product_code", "wording"]
+_TERM = ["product_code", "term"]
+
+
+@dataclass
+class SearchIndex:
+    """Three stored tables: the reviews, each product's vocabulary, and the weighted postings."""
+
+    documents: DataFrame
+    vocabulary: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def build(cls, reviews: DataFrame, stop_words: DataFrame, output: Output) -> "SearchIndex":
+        """Index ``cleaned_text``, each product on its own, and store the index in ``output``."""
+        shown = reviews.select(
+            "row_id",
+            "product_code",
+            "cleaned_text",
+            column_or_null(reviews, "rating_score", "double"),
+            column_or_null(reviews, "sentiment", "string"),
+        )
+        documents = output.write("documents", terms.with_terms(shown, "cleaned_text", stop_words))
+        chosen = terms.product_vocabularies(documents, terms.SEARCH_TERMS)
+        vocabulary = output.write("vocabulary", chosen)
+        weights = terms.product_term_weights(documents, vocabulary)
+        postings = weights.select("row_id", "term", "product_code", "idf", "weight")
+        return cls(documents, vocabulary, output.write("postings", postings))
+
+    @classmethod
+    def load(cls, output: Output) -> "SearchIndex":
+        return cls(*(output.read(name) for name in ("documents", "vocabulary", "postings")))
+
+    def sizes(self) -> DataFrame:
+        """The number of documents and of vocabulary terms of each product."""
+        documents = self.documents.groupBy("product_code").agg(F.count("*").alias("documents"))
+        vocabulary = self.vocabulary.groupBy("product_code").agg(F.count("*").alias("terms"))
+        return documents.join(vocabulary, "product_code", "left").fillna(0, "terms")
+
+    def search(self, questions: DataFrame, k: int = 10) -> DataFrame:
+        """Each question once per hit, with the hit's ``rank_no``, ``row_id`` and ``score``.
+
+        ``questions`` has a ``question_id``, a ``product_code`` and ``query_words``. Where fewer
+        than ``k`` reviews match, the product's first reviews fill the list with a score of 0.
+        """
+        wording = F.expr("array_join(filter(query_words, word -> length(word) > 1), ' ')")
+        asked = materialize(questions.withColumn("wording", wording))
+        queries = asked.select(*_QUERY).distinct()
+        best = top_per_group(
+            self._matches(queries, k), _QUERY, [ticks("score", 9).desc(), "row_id"], k
+        )
+        first = top_per_group(
+            self.documents.join(asked.select("product_code").distinct(), "product_code", "semi"),
+            ["product_code"],
+            ["row_id"],
+            k,
+        )
+        in_order = "sort_array(collect_list(struct(rank_no, row_id, score))) AS matches"
+        matches, fillers = in_parallel(
+            questions.sparkSession,
+            lambda: materialize(best.groupBy(*_QUERY).agg(F.expr(in_order))),
+            lambda: materialize(
+                first.groupBy("product_code").agg(F.expr("collect_list(row_id) AS fillers"))
+            ),
+        )
+        asked = join_lookup(asked, fillers, ["product_code"], row_key=["question_id"])
+        asked = join_lookup(asked, matches, _QUERY, "left", row_key=["question_id"])
+        hits = F.expr(
+            f"""slice(concat(
+                    transform(matches, hit -> struct(hit.row_id, hit.score)),
+                    transform(sort_array(array_except(fillers, matches.row_id)),
+                              id -> struct(id AS row_id, 0D AS score))), 1, {k})"""
+        )
+        filled = asked.withColumn("matches", F.expr("coalesce(matches, array())"))
+        found = unnest(filled, questions.columns, hits, position="rank_no")
+        return found.withColumn("rank_no", F.col("rank_no") + 1)
+
+    def with_reviews(self, hits: DataFrame) -> DataFrame:
+        """Add each hit's ``cleaned_text``, ``rating_score`` and ``sentiment``."""
+        details = self.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
+        return join_lookup(hits, details, ["row_id"], row_key=["question_id"])
+
+    def _matches(self, queries: DataFrame, k: int) -> DataFrame:
+        """Reviews with a positive score, among them each query's ``k`` best.
+
+        A join on the term would emit nearly every pair of a popular product's questions and
+        reviews. Here both are cut into tiles, and a tile emits only each query's best reviews.
+        """
+        words = F.array_remove(F.split("wording", " "), "")
+        uses = terms.term_uses(queries.withColumn("terms", with_pairs(words)), _QUERY)
+        known = join_lookup(uses, self.vocabulary, _TERM, row_key=["wording"])
+        weights = materialize(
+            known.select(*_QUERY, "term", terms.unit_weight(_QUERY).alias("weight"), "doc_count")
+        )
+        needed = weights.groupBy(*_TERM).agg(F.max("doc_count").alias("count"))
+        postings = join_lookup(self.postings, needed, _TERM, "semi", key_counts=needed)
+        return compare_in_tiles(
+            weights.drop("doc_count"),
+            postings.drop("idf"),
+            ["product_code"],
+            ("wording", "row_id"),
+            TILE_POSTINGS.of(queries),
+            lambda own_queries, own_postings: _best_in_tile(own_queries, own_postings, k),
+            "product_code string, wording string, row_id bigint, score double",
+        )
+
+
+def _best_in_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
+    """Score the tile's reviews for each of its queries, term by term, and keep the ``k`` best."""
+    postings = postings.sort_by("term")
+    (term, vocabulary), (review, row_ids) = factorize(postings["term"]), factorize(postings["row_id"])
+    starts = np.searchsorted(term, np.arange(len(vocabulary) + 1))
+    weight = postings["weight"].to_numpy()
+
+    queries = queries.filter(pc.is_in(queries["term"], vocabulary))
+    queries = queries.sort_by([("wording", "ascending"), ("term", "ascending")])
+    asked_term = pc.index_in(queries["term"], vocabulary).to_numpy()
+    asked_weight = queries["weight"].to_numpy()
+    firsts = np.unique(factorize(queries["wording"])[0], return_index=True)[1]
+
+    best = np.zeros((len(firsts), min(k, len(row_ids))), dtype=np.int64)
+    best_scores = np.zeros(best.shape)
+    for query, (first, end) in enumerate(zip(firsts, np.r_[firsts[1:], len(queries)])):
+        scores = np.zeros(len(row_ids))
+        for number, factor in zip(asked_term[first:end], asked_weight[first:end]):
+            span = slice(starts[number], starts[number + 1])
+            scores[review[span]] += factor * weight[span]
+        best[query] = highest(scores[None], k)
+        best_scores[query] = scores[best[query]]
+
+    query, place = np.nonzero(best_scores)
+    found = queries.select(_QUERY).take(firsts[query])
+    found = found.append_column("row_id", row_ids.take(best[query, place]))
+    return found.append_column("score", pa.array(best_scores[query, place]))

@@ -1,0 +1,35 @@
+"""Reviews as sequences of word ids, the input of sequence models."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.operators.dictionary import Dictionary
+from reviewlens.operators.statistics import word_frequencies
+
+PADDING_ID, UNKNOWN_ID = 0, 1
+ID_COUNT = 5_000
+
+
+def number_words(reviews: DataFrame, id_count: int = ID_COUNT) -> DataFrame:
+    """``(word, word_id)`` for the most used ``words``, from 2 up to below ``id_count``."""
+    ranked = word_frequencies(reviews, "words", top=id_count - UNKNOWN_ID - 1)
+    return ranked.select("word", (F.col("rank_no") + UNKNOWN_ID).alias("word_id"))
+
+
+def encode_words(reviews: DataFrame, word_ids: DataFrame) -> DataFrame:
+    """Replace ``words`` by their ``word_ids``."""
+    known = Dictionary(word_ids).look_up(reviews, "words", "word_ids")
+    ids = F.expr(f"transform(word_ids, id -> coalesce(id, {UNKNOWN_ID}))")
+    return known.withColumn("word_ids", ids).drop("words")
+
+
+def fixed_length_examples(encoded: DataFrame, length: int = 100) -> DataFrame:
+    """Sequences cut or padded at the end to ``length``, with one-hot labels, for outside tools."""
+    return encoded.selectExpr(
+        "row_id",
+        "sentiment_label",
+        f"slice(concat(word_ids, array_repeat({PADDING_ID}, {length})), 1, {length}) AS word_ids",
+        f"""transform(sequence(0, {len(SENTIMENTS) - 1}), label -> int(label = sentiment_label))
+            AS label_one_hot""",
+    )

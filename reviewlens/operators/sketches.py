@@ -1,0 +1,94 @@
+"""Estimates from small mergeable summaries, for counts that would be costly to make exactly."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import adjacent_pairs
+from reviewlens.operators.partitioning import materialize
+
+# 2**14 registers give a standard error of 0.8 percent.
+_HLL_BITS = 14
+
+
+def distinct_reviewers(reviews: DataFrame) -> DataFrame:
+    """HyperLogLog counts of reviewer names per product, and overall by merging those sketches."""
+    # The sketch skips empty strings, so it is fed the names' hashes.
+    name = F.when(F.col("reviewer").isNotNull(), F.xxhash64("reviewer"))
+    scopes = "stack(2, 'product', product_code, 'all', '') AS (scope, product_code)"
+    return (
+        reviews.groupBy("product_code")
+        .agg(F.count("*").alias("raw_rows"), F.hll_sketch_agg(name, _HLL_BITS).alias("sketch"))
+        .selectExpr(scopes, "raw_rows", "sketch")
+        .groupBy("scope", "product_code")
+        .agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers"),
+        )
+    )
+
+
+def compound_quartiles(scored: DataFrame) -> DataFrame:
+    """The quartiles of ``compound`` for each star rating, to a rank error of 0.1 percent."""
+    quartiles = F.percentile_approx("compound", [0.25, 0.5, 0.75], accuracy=1_000)
+    return (
+        scored.where("rating_score IS NOT NULL")
+        .groupBy("rating_score")
+        .agg(F.count("*").alias("reviews"), quartiles.alias("quartiles"))
+        .select("*", F.posexplode("quartiles").alias("place", "compound"))
+        .selectExpr("rating_score", "place + 1 AS quartile", "reviews", "compound")
+    )
+
+
+def frequent_word_pairs(
+    reviews: DataFrame, share: float = 0.0005, error: float = 0.0001
+) -> DataFrame:
+    """The adjacent lemma pairs that make up at least ``share`` of all pairs, in one pass.
+
+    Each task keeps a Misra-Gries summary of ``1 / error`` counters, and the summaries are added
+    up (Agarwal et al., Mergeable Summaries, PODS 2012). A count is never too high, and too low by
+    at most ``error`` of the total, so pairs down to ``share - error`` may be returned as well.
+    """
+    counters = math.ceil(1 / error)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = _counts([], [])
+        total = 0
+        for batch in batches:
+            pairs = batch["pairs"].flatten().drop_null()
+            total += len(pairs)
+            summary = _merge(summary, _counts(*pc.value_counts(pairs).flatten()), counters)
+        # The row without a pair carries the exact total.
+        yield from pa.concat_tables([summary, _counts([None], [total])]).to_batches()
+
+    words = F.expr("transform(lemmatized_tokens, w -> IF(w RLIKE '[a-z0-9]', w, NULL))")
+    merged = materialize(
+        reviews.select(adjacent_pairs(words).alias("pairs"))
+        .mapInArrow(summarize, "word_pair string, occurrences bigint")
+        .groupBy("word_pair")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
+    total = merged.where("word_pair IS NULL").agg(F.sum("occurrences")).first()[0] or 0
+    return merged.where(
+        F.col("word_pair").isNotNull() & (F.col("occurrences") >= (share - error) * total)
+    ).withColumn("total_pairs", F.lit(total).cast("bigint"))
+
+
+def _counts(pairs, occurrences) -> pa.Table:
+    schema = pa.schema({"word_pair": pa.string(), "occurrences": pa.int64()})
+    return pa.table([pairs, occurrences], schema=schema)
+
+
+def _merge(left: pa.Table, right: pa.Table, counters: int) -> pa.Table:
+    """Add two summaries, then lower all counts until at most ``counters`` are left above zero."""
+    both = pa.concat_tables([left, right]).group_by("word_pair", use_threads=False)
+    summed = both.aggregate([("occurrences", "sum")])
+    counts = summed["occurrences_sum"].to_numpy()
+    if len(counts) > counters:
+        counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+    return _counts(summed["word_pair"], counts).filter(counts > 0)

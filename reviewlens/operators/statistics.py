@@ -1,0 +1,112 @@
+"""What a table of reviews holds: data quality, spread of ratings and languages, vocabulary."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import tally_with_places
+from reviewlens.functions.formatting import plain_decimal
+from reviewlens.functions.numeric import percent
+from reviewlens.functions.sentiment import avg_rating, class_percent
+from reviewlens.functions.text import has_text
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.operators.preprocess import parse_fields
+from reviewlens.operators.ranking import number_rows, top_per_group
+from reviewlens.operators.reshape import column_or_null, unnest
+
+
+def input_quality(reviews: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of raw rows: how many have a readable rating, a readable date, or no text."""
+    return (
+        parse_fields(reviews)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count("rating_score").alias("valid_ratings"),
+            avg_rating(),
+            F.count("date_parsed").alias("valid_dates"),
+            F.min("date_parsed").alias("first_date"),
+            F.max("date_parsed").alias("last_date"),
+            F.count_if(~has_text(F.col("review"))).alias("missing_rows"),
+        )
+    )
+
+
+def preprocessing_effect(reviews: DataFrame, lemmatized: DataFrame) -> DataFrame:
+    """Per product: the quality of its raw rows, the rows lost, and the size of what is left."""
+    raw = input_quality(reviews, ["product_code"])
+    kept = lemmatized.groupBy("product_code").agg(
+        F.count("*").alias("kept_rows"),
+        F.avg("token_count").alias("avg_tokens"),
+        F.avg(F.size("tokens_no_stopwords")).alias("avg_content_tokens"),
+        F.avg("sentence_count").alias("avg_sentences"),
+        F.avg(F.length("lemmatized_text")).alias("avg_length"),
+    )
+    removed = F.col("avg_tokens") - F.col("avg_content_tokens")
+    return (
+        raw.join(kept, "product_code", "left")
+        .fillna(0, "kept_rows")
+        .select(
+            *raw.columns,
+            F.expr("raw_rows - missing_rows - kept_rows AS duplicate_rows"),
+            *kept.columns[1:],
+            percent(removed, F.col("avg_tokens")).alias("reduction_pct"),
+        )
+    )
+
+
+def rating_and_language_shares(reviews: DataFrame) -> DataFrame:
+    """Each product's reviews counted by star rating and by language."""
+    facets = F.stack(
+        F.lit(2),
+        F.lit("rating"),
+        plain_decimal(F.col("rating_score")),
+        F.lit("language"),
+        F.col("language"),
+    )
+    in_facet = F.sum("reviews").over(Window.partitionBy("product_code", "facet"))
+    return (
+        reviews.groupBy("product_code", "rating_score", "language")
+        .count()
+        .select("product_code", "count", facets.alias("facet", "facet_value"))
+        .where("facet_value IS NOT NULL")
+        .groupBy("product_code", "facet", "facet_value")
+        .agg(F.sum("count").alias("reviews"))
+        .withColumn("pct", percent(F.col("reviews"), in_facet))
+    )
+
+
+def word_frequencies(
+    reviews: DataFrame, tokens: str = "lemmatized_tokens", top: int | None = None
+) -> DataFrame:
+    """All words, or the ``top`` ones, ranked by use; the word that appears first wins a tie."""
+    counts = (
+        unnest(reviews, ["row_id"], tally_with_places(F.col(tokens)))
+        .groupBy(F.col("item").alias("word"))
+        .agg(
+            F.sum("uses").alias("occurrences"),
+            F.count("*").alias("reviews"),
+            F.min("row_id").alias("first_review"),
+            F.min_by("place", "row_id").alias("first_place"),
+        )
+    )
+    order = [F.desc("occurrences"), "first_review", "first_place"]
+    ranked = number_rows(counts, order) if top is None else top_per_group(counts, [], order, top)
+    return ranked.drop("first_review", "first_place")
+
+
+def product_overview(reviews: DataFrame) -> DataFrame:
+    """Key figures per product from a table of any stage; what the stage cannot tell is null."""
+    known = reviews.select(
+        "product_code",
+        column_or_null(reviews, "rating_score", "double"),
+        column_or_null(reviews, "sentiment", "string"),
+        column_or_null(reviews, "dominant_topic", "int"),
+    )
+    return known.groupBy("product_code").agg(
+        F.count("*").alias("total_reviews"),
+        avg_rating(),
+        *(class_percent(name) for name in reversed(SENTIMENTS)),
+        F.expr("int(nullif(count(DISTINCT dominant_topic), 0)) AS topics_found"),
+    )

@@ -1,0 +1,62 @@
+"""Parts of speech by dictionary and word shape, and what they say about each product."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant
+from reviewlens.functions.numeric import percent
+from reviewlens.lexicons import TAG_DESCRIPTIONS
+from reviewlens.operators.dictionary import Dictionary
+from reviewlens.operators.ranking import count_uses, most_used
+from reviewlens.operators.reshape import unnest
+
+_TAG_BY_SHAPE = """
+    CASE WHEN word = ',' THEN ','
+         WHEN word NOT RLIKE '[a-z]' THEN IF(word RLIKE '[0-9]', 'CD', '.')
+         WHEN endswith(word, 'ing') THEN 'VBG'
+         WHEN endswith(word, 'ed') THEN 'VBD'
+         WHEN endswith(word, 'ly') THEN 'RB'
+         WHEN endswith(word, 's') THEN 'NNS'
+         ELSE 'NN' END"""
+
+
+def tag_tokens(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """Add ``pos_tags``: each token with its listed treebank tag, or one guessed from its shape."""
+    listed = Dictionary(word_forms.select("word", "pos_tag"))
+    return listed.look_up(reviews, "tokens", "_tags").selectExpr(
+        "* EXCEPT (_tags)",
+        f"""zip_with(tokens, _tags, (word, tag) ->
+                struct(word AS word, coalesce(tag, {_TAG_BY_SHAPE}) AS tag)) AS pos_tags""",
+    )
+
+
+def token_tags(tagged: DataFrame) -> DataFrame:
+    """One row per token of ``pos_tags``."""
+    return unnest(tagged, ["row_id", "product_code"], "pos_tags", position="token_no")
+
+
+def top_tags(tagged: DataFrame, k: int = 15) -> DataFrame:
+    """Each product's ``k`` most common tags, with their share of all its tokens."""
+    counts = count_uses(token_tags(tagged), ["product_code", "tag"], "token_no", "occurrences")
+    all_tokens = F.sum("occurrences").over(Window.partitionBy("product_code"))
+    shares = counts.withColumn("pct", percent(F.col("occurrences"), all_tokens))
+    description = constant(TAG_DESCRIPTIONS, "map<string, string>")[F.col("tag")]
+    return most_used(shares, ["product_code"], "occurrences", k).select(
+        "product_code",
+        "rank_no",
+        "tag",
+        F.coalesce(description, F.lit("Other")).alias("description"),
+        "occurrences",
+        "pct",
+    )
+
+
+def top_adjectives_and_verbs(tagged: DataFrame, k: int = 20) -> DataFrame:
+    """Each product's ``k`` most used adjectives and ``k`` most used verbs."""
+    tag = F.col("tag")
+    word_class = F.when(tag.startswith("JJ"), "adjective").when(tag.startswith("VB"), "verb")
+    uses = token_tags(tagged).withColumn("word_class", word_class).where("word_class IS NOT NULL")
+    group = ["product_code", "word_class"]
+    counts = count_uses(uses, [*group, "word"], "token_no", "occurrences")
+    ranked = most_used(counts, group, "occurrences", k)
+    return ranked.select(*group, "rank_no", "word", "occurrences")

@@ -1,0 +1,130 @@
+"""Vocabularies of words and word pairs, and the TF-IDF weights of reviews over them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.functions.arrays import constant, let, tally, with_pairs
+from reviewlens.operators.dictionary import Dictionary, english_stop_words
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.reshape import unnest
+
+
+@dataclass(frozen=True)
+class VocabularyRule:
+    """Keep the ``size`` most used terms among those in neither too few nor too many reviews."""
+
+    size: int
+    min_reviews: int = 2
+    max_percent: int = 100
+
+
+TOPIC_TERMS = VocabularyRule(size=1_000, max_percent=80)
+SEARCH_TERMS = VocabularyRule(size=5_000)
+
+
+def with_terms(reviews: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
+    """Add ``terms``: the content words of the text ``column``, and each pair of adjacent ones."""
+    words = reviews.withColumn("terms", text.words(F.coalesce(column, F.lit("")), 2))
+    content = english_stop_words(stop_words).remove_from(words, "terms")
+    return content.withColumn("terms", with_pairs(F.col("terms")))
+
+
+def term_uses(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per document and distinct ``term``, with its ``term_count`` there."""
+    uses = unnest(documents, keep, tally(F.col("terms")))
+    return uses.withColumnsRenamed({"item": "term", "uses": "term_count"})
+
+
+def _count_terms(documents: DataFrame, keys: Sequence[str], rule: VocabularyRule) -> DataFrame:
+    return (
+        term_uses(documents, keys)
+        .groupBy(*keys, "term")
+        .agg(F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_count"))
+        .where(F.col("doc_count") >= rule.min_reviews)
+    )
+
+
+def _choose(counts: DataFrame, keys: Sequence[str], rule: VocabularyRule) -> DataFrame:
+    """Apply ``rule`` to term counts that carry the number of ``reviews`` they were taken from."""
+    eligible = counts.where(f"doc_count * 100 <= reviews * {rule.max_percent}")
+    chosen = top_per_group(eligible, keys, [F.desc("occurrences"), "term"], rule.size)
+    idf = "ln((1 + reviews) / (1 + doc_count)) + 1 AS idf"
+    return chosen.selectExpr(*keys, "term", "occurrences", "doc_count", idf, "reviews")
+
+
+def corpus_vocabulary(documents: DataFrame, reviews: int, rule: VocabularyRule) -> DataFrame:
+    """One vocabulary for a table of ``reviews`` documents."""
+    counts = _count_terms(documents, [], rule).withColumn("reviews", F.lit(reviews).cast("bigint"))
+    return _choose(counts, [], rule).drop("reviews")
+
+
+def product_vocabularies(documents: DataFrame, rule: VocabularyRule) -> DataFrame:
+    """A vocabulary for each product of a stored table of documents, from its reviews alone."""
+    sizes = materialize(documents.groupBy("product_code").agg(F.count("*").alias("reviews")))
+    counts = join_lookup(
+        _count_terms(documents, ["product_code"], rule),
+        sizes,
+        ["product_code"],
+        row_key=["term"],
+        key_counts=sizes.withColumnRenamed("reviews", "count"),
+    )
+    return _choose(counts, ["product_code"], rule)
+
+
+def product_term_weights(documents: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """One row per review and term of its product's stored vocabulary, with the TF-IDF weight."""
+    known = join_lookup(
+        term_uses(documents, ["product_code", "row_id"]),
+        vocabularies,
+        ["product_code", "term"],
+        key_counts=vocabularies.withColumnRenamed("doc_count", "count"),
+    )
+    return known.withColumn("weight", unit_weight(["row_id"]))
+
+
+def unit_weight(document: Sequence[str]) -> Column:
+    """``term_count`` times ``idf``, scaled so that each document's weights have length 1."""
+    raw = F.col("term_count") * F.col("idf")
+    return raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*document)))
+
+
+class Vocabulary:
+    """One vocabulary of bounded size, held in memory; terms are numbered in sorted order."""
+
+    def __init__(self, entries: pa.Table):
+        self.entries = entries.sort_by("term")
+        self.terms = self.entries["term"].to_pylist()
+
+    @classmethod
+    def fit(cls, documents: DataFrame, reviews: int, rule: VocabularyRule = TOPIC_TERMS):
+        return cls(corpus_vocabulary(documents, reviews, rule).toArrow())
+
+    def weigh(self, documents: DataFrame) -> DataFrame:
+        """Add ``term_weights``: ``(term_no, term_count, weight)`` for each known term used."""
+        numbers = self.entries.select(["term"]).append_column(
+            "term_no", pa.array(range(len(self.terms)), pa.int32())
+        )
+        weights = let(
+            used=tally(F.array_compact("_numbers")),
+            idf=constant(self.entries["idf"].to_pylist(), "array<double>"),
+            raw="transform(used, u -> u.uses * idf[u.item])",
+            norm="sqrt(aggregate(raw, 0D, (total, x) -> total + x * x))",
+            result="""zip_with(used, raw, (u, x) ->
+                          struct(u.item AS term_no, u.uses AS term_count, x / norm AS weight))""",
+        )
+        dictionary = Dictionary(documents.sparkSession.createDataFrame(numbers))
+        numbered = dictionary.look_up(documents, "terms", "_numbers")
+        return numbered.withColumn("term_weights", weights).drop("_numbers")
+
+    def term_matrix(self, documents: DataFrame) -> DataFrame:
+        """The review-by-term matrices of counts and weights, one row per non-zero cell."""
+        term = constant(self.terms, "array<string>")[F.col("term_no")]
+        cells = unnest(self.weigh(documents), ["row_id"], "term_weights")
+        return cells.select("row_id", term.alias("term"), "term_count", "weight")

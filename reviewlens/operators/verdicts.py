@@ -1,0 +1,59 @@
+"""One line per product: how it is rated, how it is talked about, and whether to buy it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.sentiment import (
+    avg_compound,
+    avg_rating,
+    class_percent,
+    recommendation_score,
+)
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.operators.pros_cons import opinions
+
+_TONE = """
+    CASE WHEN positive_pct > 60 THEN 'overwhelmingly positive'
+         WHEN positive_pct > 40 THEN 'mostly positive'
+         WHEN negative_pct > 40 THEN 'mostly negative'
+         ELSE 'mixed' END AS tone"""
+
+_VERDICT = """
+    CASE WHEN recommendation_score > 75 THEN 'Highly Recommended'
+         WHEN recommendation_score > 60 THEN 'Recommended'
+         WHEN recommendation_score > 40 THEN 'Consider with Caution'
+         ELSE 'Not Recommended' END AS verdict"""
+
+_GAUGE = """
+    CASE WHEN recommendation_score < 20 THEN 'Not Recommended'
+         WHEN recommendation_score < 40 THEN 'Poor'
+         WHEN recommendation_score < 60 THEN 'Fair'
+         WHEN recommendation_score < 80 THEN 'Good'
+         ELSE 'Excellent' END AS gauge"""
+
+
+def key_figures(scored: DataFrame, *further: Column) -> DataFrame:
+    """Per product: size, mean rating and tone, class shares, and the recommendation score."""
+    score = recommendation_score(F.col("avg_rating"), F.col("avg_compound"))
+    return (
+        scored.groupBy("product_code")
+        .agg(
+            F.count("*").alias("total_reviews"),
+            avg_rating(),
+            avg_compound(),
+            *(class_percent(name) for name in reversed(SENTIMENTS)),
+            *further,
+        )
+        .withColumn("recommendation_score", score)
+    )
+
+
+def product_verdicts(scored: DataFrame) -> DataFrame:
+    """The key figures put into words, with the number of pro and con sentences."""
+    with_kinds = scored.withColumn("kinds", opinions(F.col("sentences"))["kind"])
+    figures = key_figures(
+        with_kinds,
+        F.expr("sum(size(array_remove(kinds, 'con'))) AS pros"),
+        F.expr("sum(size(array_remove(kinds, 'pro'))) AS cons"),
+    )
+    return figures.selectExpr("* EXCEPT (pros, cons)", _TONE, _VERDICT, _GAUGE, "pros", "cons")

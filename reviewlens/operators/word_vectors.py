@@ -1,0 +1,100 @@
+"""Questions to a table of word vectors, ``(word, embedding)``, pretrained or learned."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import constant
+from reviewlens.functions.numeric import unit, vector_sum
+from reviewlens.operators.neighbours import nearest, similarity_matrix
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.statistics import word_frequencies
+
+# Words whose neighbourhood shows best what a model has learned, most telling first.
+PROBE_WORDS = """
+    battery camera display screen quality price charging performance delivery product
+""".split()
+
+# Features that are compared with each other.
+KEY_FEATURES = ("battery", "camera", "display", "quality", "price", "performance")
+
+# Analogies as (first, second, third), read as first + second - third.
+ANALOGIES = (
+    ("good", "battery", "bad"),
+    ("fast", "charging", "slow"),
+    ("excellent", "camera", "poor"),
+    ("high", "quality", "low"),
+)
+
+
+def _as_vectors(vectors: DataFrame, id_column: str) -> DataFrame:
+    return vectors.select(F.col("word").alias(id_column), F.col("embedding").alias("vector"))
+
+
+def similar_words(targets: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest other words for each of ``targets``, a stored subset of ``vectors``."""
+    matches = nearest(
+        _as_vectors(targets, "word"),
+        _as_vectors(vectors, "neighbour"),
+        ("word", "neighbour"),
+        k,
+        unwanted=F.col("word") == F.col("neighbour"),
+    )
+    return matches.select("word", "rank_no", "neighbour", "similarity")
+
+
+def first_known(words: Sequence[str], vectors: DataFrame, k: int) -> list[str]:
+    """The first ``k`` of ``words`` that have a vector."""
+    known = {row.word for row in vectors.select("word").where(F.col("word").isin(*words)).collect()}
+    return [word for word in words if word in known][:k]
+
+
+def solve_analogies(
+    vectors: DataFrame, analogies: Sequence[tuple[str, str, str]] = ANALOGIES, k: int = 3
+) -> DataFrame:
+    """The ``k`` other words closest to first + second - third; none if a word is unknown."""
+    signed = F.transform(unit(F.col("embedding")), lambda x: x * F.expr("IF(place = 2, -1, 1)"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", signed.alias("vector"))))["vector"]
+    targets = materialize(
+        vectors.where(F.col("word").isin(*{word for words in analogies for word in words}))
+        .withColumn("given", F.explode(constant(analogies, "array<array<string>>")))
+        .select("*", F.posexplode("given").alias("place", "operand"))
+        .where("word = operand")
+        .groupBy("given")
+        .agg(in_order.alias("operands"))
+        .where("size(operands) = 3")
+        .select(
+            F.expr("concat(given[0], '+', given[1], '-', given[2]) AS analogy"),
+            "given",
+            vector_sum(F.col("operands")).alias("vector"),
+        )
+    )
+    matches = nearest(
+        targets,
+        _as_vectors(vectors, "word"),
+        ("analogy", "word"),
+        k,
+        unwanted=F.expr("array_contains(given, word)"),
+        most_unwanted=3,
+    )
+    return matches.select("analogy", "rank_no", "word", "similarity")
+
+
+def feature_similarities(vectors: DataFrame, features: Sequence[str] = KEY_FEATURES) -> DataFrame:
+    """The cosine of each two known ``features``; nothing unless at least three are known."""
+    known = _as_vectors(vectors.where(F.col("word").isin(*features)), "word")
+    return similarity_matrix(known, [], least=3).selectExpr(
+        "a.word AS feature_a", "b.word AS feature_b", "similarity"
+    )
+
+
+def frequent_words_with_vectors(
+    reviews: DataFrame, vectors: DataFrame, k: int = 50, among: int = 100
+) -> DataFrame:
+    """The first ``k`` of the ``among`` most used lemmas that have a vector."""
+    frequent = word_frequencies(reviews, top=among).select("word", "occurrences", "rank_no")
+    known = vectors.select("word", "embedding").join(F.broadcast(frequent), "word")
+    numbered = top_per_group(known, [], ["rank_no"], k, "map_no")
+    return numbered.select("map_no", "word", "occurrences", "embedding")

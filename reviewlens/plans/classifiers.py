@@ -1,0 +1,97 @@
+"""Jobs that learn sentiment from star ratings."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.functions import text
+from reviewlens.models import sentiment_classifier as classifier
+from reviewlens.models.recurrent import RecurrentClassifier
+from reviewlens.models.softmax import SoftmaxClassifier
+from reviewlens.operators import sequences
+from reviewlens.operators.evaluation import classification_report
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.reshape import local_table
+from reviewlens.operators.sentiment import agreement_with_ratings, label_by_rating
+from reviewlens.plans import views
+from reviewlens.sources.tables import Tables
+from reviewlens.sources.workspace import Workspace
+
+_LABELLED = "sentiment_label IS NOT NULL"
+
+
+def _labels_with(tables: Tables, model_input: Column) -> DataFrame:
+    reviews = label_by_rating(views.prepared(tables))
+    return materialize(reviews.select("row_id", "sentiment_label", model_input))
+
+
+def _with_words(tables: Tables) -> DataFrame:
+    return _labels_with(tables, text.words(F.col("cleaned_text")).alias("words"))
+
+
+def _with_features(tables: Tables) -> DataFrame:
+    features = classifier.text_features(F.col("cleaned_text")).alias("features")
+    return classifier.with_subset(_labels_with(tables, features))
+
+
+def split_labelled_reviews(spark: SparkSession, data_dir: str):
+    """The labelled reviews split 80 to 20 into training and test rows, class by class."""
+    reviews = label_by_rating(views.distinct(Tables(spark, data_dir)))
+    labels = materialize(reviews.select("row_id", "sentiment_label").where(_LABELLED))
+    return classifier.with_subset(labels)
+
+
+def encode_review_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """The labelled reviews as 100 word ids and a one-hot label each; saves the table of ids."""
+    labelled = _with_words(Tables(spark, data_dir)).where(_LABELLED)
+    with Workspace(spark, output_dir).publish("sequence_vocabulary") as output:
+        word_ids = output.write("word_ids", sequences.number_words(labelled))
+    return sequences.fixed_length_examples(sequences.encode_words(labelled, word_ids))
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Learn and save a three-class classifier, and predict every review with the saved model."""
+    reviews = _with_features(Tables(spark, data_dir))
+    if not classifier.can_train(reviews):
+        return local_table(spark, [], classifier.PREDICTION_SCHEMA)
+    with Workspace(spark, output_dir).publish("sentiment_classifier") as output:
+        classifier.fit_by_pass(reviews)[-1].save(output)
+        scores = SoftmaxClassifier.load(output).probabilities(F.col("features"))
+        predicted = output.write("predictions", classifier.predictions(reviews, scores))
+        output.report.update(classifier.held_out_quality(predicted))
+    return predicted
+
+
+def classifier_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Train the classifier, and write how its test predictions agree with the stars."""
+    tested = train_sentiment_classifier(spark, data_dir, output_dir).where("subset = 'test'")
+    with Workspace(spark, output_dir).publish("classifier_confusion_matrix") as output:
+        return output.write("table", agreement_with_ratings(tested, F.col("predicted")))
+
+
+def classifier_report(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Train the classifier, and give its precision, recall and F1 on the test rows."""
+    return classification_report(classifier_confusion_matrix(spark, data_dir, output_dir))
+
+
+def classifier_training_curve(spark: SparkSession, data_dir: str):
+    """The classifier's training and validation accuracy and loss after each of its ten passes."""
+    reviews = _with_features(Tables(spark, data_dir))
+    if not classifier.can_train(reviews):
+        return local_table(spark, [], classifier.CURVE_SCHEMA)
+    return classifier.training_curve(reviews, classifier.fit_by_pass(reviews))
+
+
+def train_recurrent_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Learn and save a bidirectional LSTM over whole word sequences, and predict every review."""
+    reviews = classifier.with_subset(_with_words(Tables(spark, data_dir)))
+    if not classifier.can_train(reviews):
+        return local_table(spark, [], classifier.PREDICTION_SCHEMA)
+    for_training = F.col("subset") == "train"
+    with Workspace(spark, output_dir).publish("recurrent_classifier") as output:
+        word_ids = output.write("word_ids", sequences.number_words(reviews.where(for_training)))
+        encoded = sequences.encode_words(reviews, word_ids)
+        RecurrentClassifier.fit(encoded.where(for_training)).save(output)
+        scores = RecurrentClassifier.load(output).probabilities(F.col("word_ids"))
+        predicted = output.write("predictions", classifier.predictions(encoded, scores))
+        output.report.update(classifier.held_out_quality(predicted))
+    return predicted

@@ -1,0 +1,162 @@
+"""Jobs on phrases, word vectors and review vectors."""
+
+import logging
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.models import word2vec
+from reviewlens.models.projection import project_to_plane
+from reviewlens.operators import phrases
+from reviewlens.operators import review_vectors as by_review
+from reviewlens.operators import word_vectors as by_word
+from reviewlens.operators.partitioning import materialize
+from reviewlens.operators.reshape import unnest
+from reviewlens.operators.sampling import sample_per_group
+from reviewlens.plans import views
+from reviewlens.sources.tables import Tables
+from reviewlens.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
+
+SAMPLE_SIZE = 20
+
+
+def _lemmas(tables: Tables) -> DataFrame:
+    return materialize(views.lemmatized(tables).select("row_id", "lemmatized_tokens"))
+
+
+def _with_phrases(lemmas: DataFrame, scores: DataFrame) -> DataFrame:
+    merged = phrases.merge_phrases(lemmas, scores)
+    return materialize(merged.select("row_id", "phrase_tokens", "phrase_count"))
+
+
+def _vectors(tables: Tables, *carried: str, reviews: DataFrame | None = None) -> DataFrame:
+    keep = ("row_id", "product_code", *carried)
+    lemmas = views.lemmatized(tables, reviews).select(*keep, "lemmatized_tokens")
+    means = by_review.mean_vectors(lemmas, "lemmatized_tokens", tables["word_vectors"])
+    return means.select(*keep, "known_tokens", "vector")
+
+
+def _sample(tables: Tables) -> DataFrame:
+    """Drawing comes first, so that only the drawn reviews are translated and cleaned."""
+    drawn = sample_per_group(views.distinct(tables), ["product_code"], SAMPLE_SIZE)
+    return views.prepared(tables, drawn)
+
+
+def phrase_scores(spark: SparkSession, data_dir: str):
+    """The word pairs that occur together often enough to count as phrases."""
+    return phrases.score_phrases(views.lemmatized(Tables(spark, data_dir)))
+
+
+def merge_phrases(spark: SparkSession, data_dir: str):
+    """Each review's lemmas with the detected phrases joined into single tokens."""
+    lemmas = _lemmas(Tables(spark, data_dir))
+    merged = _with_phrases(lemmas, phrases.score_phrases(lemmas))
+    top = phrases.top_phrases(merged).collect()
+    log.info("Most frequent phrases: %s", {row.phrase: row.occurrences for row in sorted(top)})
+    return merged
+
+
+def top_phrases(spark: SparkSession, data_dir: str):
+    """The ten phrases that customers use most."""
+    lemmas = _lemmas(Tables(spark, data_dir))
+    return phrases.top_phrases(phrases.merge_phrases(lemmas, phrases.score_phrases(lemmas)))
+
+
+def train_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Learn and save a vector of 100 values for each word and phrase used at least twice."""
+    lemmas = _lemmas(Tables(spark, data_dir))
+    with Workspace(spark, output_dir).publish("learned_word_vectors") as output:
+        texts = _with_phrases(lemmas, output.write("phrases", phrases.score_phrases(lemmas)))
+        return output.write("word_vectors", word2vec.train_word_vectors(texts, "phrase_tokens"))
+
+
+def feature_word_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """The words closest to five key features, under learned and under pretrained vectors."""
+    tables = Tables(spark, data_dir)
+    models = {"learned": train_word_vectors(spark, data_dir, output_dir)}
+    if "word_vectors" in tables:
+        models["pretrained"] = tables["word_vectors"]
+    else:
+        log.warning("There are no pretrained word vectors; using the learned ones alone.")
+    is_feature = F.col("word").isin(by_word.first_known(by_word.PROBE_WORDS, models["learned"], 5))
+    neighbours = [
+        by_word.similar_words(vectors.where(is_feature), vectors, 5).selectExpr(
+            "word AS feature", f"'{model}' AS model", "rank_no", "neighbour", "similarity"
+        )
+        for model, vectors in models.items()
+    ]
+    return reduce(DataFrame.union, neighbours)
+
+
+def similar_words(spark: SparkSession, data_dir: str):
+    """The ten nearest pretrained words for every word that the reviews use."""
+    tables = Tables(spark, data_dir)
+    vectors = tables["word_vectors"]
+    used = unnest(views.lemmatized(tables), [], "lemmatized_tokens", "word").distinct()
+    return by_word.similar_words(materialize(vectors.join(used, "word", "semi")), vectors, 10)
+
+
+def word_analogies(spark: SparkSession, data_dir: str):
+    """Answers to product analogies such as good + battery - bad."""
+    return by_word.solve_analogies(Tables(spark, data_dir)["word_vectors"])
+
+
+def feature_similarity_matrix(spark: SparkSession, data_dir: str):
+    """The cosine similarity between each two of six key product features."""
+    return by_word.feature_similarities(Tables(spark, data_dir)["word_vectors"])
+
+
+def frequent_word_vectors(spark: SparkSession, data_dir: str):
+    """The 50 most frequent review words that have a pretrained vector."""
+    tables = Tables(spark, data_dir)
+    return by_word.frequent_words_with_vectors(views.lemmatized(tables), tables["word_vectors"])
+
+
+def word_map(spark: SparkSession, data_dir: str):
+    """The 50 most frequent review words placed on a plane, similar words near each other."""
+    words = materialize(frequent_word_vectors(spark, data_dir))
+    return project_to_plane(words, "embedding").drop("embedding")
+
+
+def review_vectors(spark: SparkSession, data_dir: str):
+    """Each review as the mean of its pretrained word vectors."""
+    return _vectors(Tables(spark, data_dir)).withColumnRenamed("vector", "review_vector")
+
+
+def sample_reviews(spark: SparkSession, data_dir: str):
+    """A repeatable random sample of 20 reviews of each product."""
+    sample = _sample(Tables(spark, data_dir))
+    return sample.select("product_code", "sample_no", "row_id", "cleaned_text")
+
+
+def similar_reviews(spark: SparkSession, data_dir: str):
+    """For the first three sampled reviews of each product, the three most similar other ones."""
+    return by_review.similar_to_samples(materialize(_vectors(Tables(spark, data_dir))))
+
+
+def similar_complaints(spark: SparkSession, data_dir: str):
+    """The five reviews most like each product's worst, to see whether a complaint stands alone."""
+    tables = Tables(spark, data_dir)
+    vectors = _vectors(tables, "compound", "sentiment", reviews=views.scored(tables))
+    return by_review.similar_to_worst(materialize(vectors))
+
+
+def approx_similar_reviews(spark: SparkSession, data_dir: str):
+    """Five similar reviews of the same product for every review."""
+    return by_review.similar_to_each(materialize(_vectors(Tables(spark, data_dir))))
+
+
+def review_similarity_matrix(spark: SparkSession, data_dir: str):
+    """The pairwise similarities within each product's sample of 20 reviews."""
+    tables = Tables(spark, data_dir)
+    return by_review.sample_similarities(_vectors(tables, "sample_no", reviews=_sample(tables)))
+
+
+def project_review_vectors(spark: SparkSession, data_dir: str):
+    """All review vectors on their two principal components, with sentiment for colouring."""
+    tables = Tables(spark, data_dir)
+    vectors = materialize(_vectors(tables, "sentiment", reviews=views.scored(tables)))
+    return project_to_plane(vectors).select("row_id", "pc1", "pc2", "sentiment")

@@ -1,0 +1,61 @@
+"""Jobs on shoppers' questions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewlens.operators import answers
+from reviewlens.operators.search import SearchIndex
+from reviewlens.plans import views
+from reviewlens.sources.tables import Tables
+from reviewlens.sources.workspace import Workspace
+
+SEARCH_INDEX = "search_index"
+
+
+def _routed(tables: Tables) -> DataFrame:
+    return answers.route(answers.distinct_questions(tables["questions"]), tables["stop_words"])
+
+
+def new_index(tables: Tables, workspace: Workspace) -> SearchIndex:
+    """Index the scored reviews, replacing the workspace's index."""
+    with workspace.publish(SEARCH_INDEX) as output:
+        index = SearchIndex.build(views.scored(tables), tables["stop_words"], output)
+        output.write("sizes", index.sizes())
+    return index
+
+
+def stored_index(tables: Tables, workspace: Workspace) -> SearchIndex:
+    """The workspace's index, built now if there is none yet."""
+    output = workspace.find(SEARCH_INDEX)
+    return SearchIndex.load(output) if output else new_index(tables, workspace)
+
+
+def route_questions(spark: SparkSession, data_dir: str):
+    """Each question's answer mode and type, and the words to search for."""
+    routed = _routed(Tables(spark, data_dir))
+    return routed.select("question_id", "mode", "question_type", "query_words")
+
+
+def question_features(spark: SparkSession, data_dir: str):
+    """The product features that each question asks about."""
+    questions = answers.distinct_questions(Tables(spark, data_dir)["questions"])
+    return answers.with_features(questions).select("question_id", "product_code", "features")
+
+
+def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Build and store a TF-IDF index of each product's reviews; later searches reuse it."""
+    return new_index(Tables(spark, data_dir), Workspace(spark, output_dir)).postings
+
+
+def search_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """The ten reviews of its product that are most relevant to each question."""
+    tables = Tables(spark, data_dir)
+    index = stored_index(tables, Workspace(spark, output_dir))
+    hits = index.search(_routed(tables).where("mode != 'none'"))
+    return hits.select("question_id", "rank_no", "row_id", "score")
+
+
+def summary_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """For each question that asks for an overview, what the ten most relevant reviews say."""
+    tables = Tables(spark, data_dir)
+    index = stored_index(tables, Workspace(spark, output_dir))
+    return answers.overview_answers(_routed(tables), index, tables["stop_words"])

@@ -1,0 +1,56 @@
+"""Jobs that learn taggers and a language detector from annotated text."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.functions.text import shows_language
+from reviewlens.models import taggers
+from reviewlens.models.language_detector import LanguageDetector
+from reviewlens.operators.partitioning import materialize, spread
+from reviewlens.operators.sampling import hold_out
+from reviewlens.sources.tables import Tables
+from reviewlens.sources.workspace import Output, Workspace
+
+
+def _train_and_tag(
+    tables: Tables, output: Output, given: str, predicted: str, measure: Callable
+) -> DataFrame:
+    tokens = materialize(taggers.annotated_tokens(tables["tagged_sentences"]))
+    tagger = taggers.fit_tagger(tokens, given)
+    tagger.save(output)
+    guess = tagger.predict(F.col("features")).alias(predicted)
+    tagged = tokens.select("sentence_id", "token_no", "word", given, "held_out", guess)
+    tagged = output.write("predictions", tagged)
+    output.report.update(measure(tagged, given, predicted))
+    return tagged
+
+
+def train_pos_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Learn and save a part-of-speech tagger, and tag the annotated sentences with it."""
+    tables = Tables(spark, data_dir)
+    with Workspace(spark, output_dir).publish("pos_tagger") as output:
+        return _train_and_tag(tables, output, "pos_tag", "predicted_tag", taggers.tag_accuracy)
+
+
+def train_entity_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Learn and save an entity recognizer, and mark the annotated sentences with it."""
+    tables = Tables(spark, data_dir)
+    with Workspace(spark, output_dir).publish("entity_tagger") as output:
+        return _train_and_tag(tables, output, "iob", "predicted_iob", taggers.span_scores)
+
+
+def train_language_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Learn and save a statistical language detector, and apply it to the documents."""
+    documents = spread(Tables(spark, data_dir)["documents"], "doc_id")
+    usable = F.col("lang").isNotNull() & shows_language(F.col("text"))
+    held_out = usable & hold_out(documents.where(usable), "text")
+    detector = LanguageDetector.fit(documents.where(usable & ~held_out))
+    guess = detector.predict(F.col("text")).alias("predicted_lang")
+    with Workspace(spark, output_dir).publish("language_detector") as output:
+        detector.save(output)
+        detected = documents.select("doc_id", "lang", held_out.alias("held_out"), guess)
+        detected = output.write("predictions", detected)
+        output.report.update(taggers.tag_accuracy(detected, "lang", "predicted_lang"))
+    return detected

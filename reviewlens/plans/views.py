@@ -1,0 +1,45 @@
+"""The reviews at each depth of preparation, computed straight from the input tables.
+
+Jobs that only report start from these instead of from written stages. Spark then computes just
+the columns that the report reads.
+"""
+
+from pyspark.sql import DataFrame
+
+from reviewlens.operators import preprocess, sentiment
+from reviewlens.operators.partitioning import spread
+from reviewlens.sources.tables import Tables
+
+PREPARED_COLUMNS = """
+    row_id product_code reviewer colour title rating_score date_parsed language original_text
+    review cleaned_text tokens token_count sentences sentence_count tokens_no_stopwords
+    lemmatized_tokens lemmatized_text
+""".split()
+
+
+def raw(tables: Tables) -> DataFrame:
+    """Every row as it was loaded, repeats included."""
+    return spread(tables["reviews"], "row_id")
+
+
+def distinct(tables: Tables) -> DataFrame:
+    """The first copy of each text, with its rating and date parsed."""
+    return preprocess.distinct_reviews(tables["reviews"])
+
+
+def prepared(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
+    """The distinct reviews, or the given ones, translated, cleaned and cut into tokens."""
+    reviews = distinct(tables) if reviews is None else reviews
+    return preprocess.prepare_text(reviews, tables["stop_words"], tables["translations"])
+
+
+def lemmatized(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
+    """The prepared reviews, or the given ones, with their lemmas."""
+    reviews = prepared(tables) if reviews is None else reviews
+    return preprocess.lemmatize(reviews, tables["stop_words"], tables["word_forms"])
+
+
+def scored(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
+    """The prepared reviews, or the given ones, with their tone and the label of their stars."""
+    reviews = prepared(tables) if reviews is None else reviews
+    return sentiment.label_by_rating(sentiment.score_sentiment(reviews, tables["sentiment_lexicon"]))

@@ -1,0 +1,22 @@
+"""A Spark session with settings that suit text work."""
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.app.name": "reviewlens",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Text costs far more CPU per byte than numbers do, so small partitions are worth keeping.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording a Python call site for every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. ``settings`` and ``spark-submit`` options win over the defaults."""
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for key, value in DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -1,0 +1,48 @@
+"""Size limits that bound what is broadcast and what one task holds.
+
+Each is a Spark setting, so it can be tuned per cluster with ``--conf``. Data beyond a limit is
+never dropped: the operator switches to a plan that splits it across tasks.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+KIB = 1 << 10
+MIB = 1 << 20
+
+SEED = 42
+
+
+class Limit(NamedTuple):
+    key: str
+    default: int
+
+    def of(self, frame: DataFrame) -> int:
+        """The limit in force in the session that ``frame`` belongs to."""
+        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+
+
+# Stored size up to which a join side is broadcast.
+BROADCAST_BYTES = Limit("spark.reviewlens.join.broadcastBytes", 10 * MIB)
+
+# Rows of one join key that a single task may receive before the key is salted.
+ROWS_PER_KEY = Limit("spark.reviewlens.join.rowsPerKey", 100_000)
+
+# Entries up to which a word list is shipped inside the query plan instead of being joined.
+DICTIONARY_ENTRIES = Limit("spark.reviewlens.dictionary.maxEntries", 100_000)
+
+# Word vectors that are held as one in-memory matrix.
+MATRIX_WORDS = Limit("spark.reviewlens.vectors.maxWords", 250_000)
+
+# Vectors on each side of one nearest-neighbour task.
+TILE_VECTORS = Limit("spark.reviewlens.tile.vectors", 4_000)
+
+# Index entries, and question terms, in one search task.
+TILE_POSTINGS = Limit("spark.reviewlens.tile.postings", 50_000)
+
+# Reviews of one product in one topic-model task.
+TILE_REVIEWS = Limit("spark.reviewlens.tile.reviews", 10_000)
+
+# Per-partition model updates that are added up in one place.
+SUMMARIES_PER_TASK = Limit("spark.reviewlens.reduce.fanIn", 16)

@@ -1,0 +1,84 @@
+"""Parquet tables that grow batch by batch, for incremental loads and stream sinks.
+
+Each batch is published under its number, so writing it again after a failure replaces it instead
+of adding to it, and a batch costs only as much as the rows it changes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewlens.operators.ranking import top_per_group
+from reviewlens.sources import storage
+from reviewlens.sources.workspace import FINISHED, VERSION, Workspace
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class BatchTable:
+    """The table ``name`` in a workspace.
+
+    Without a ``key`` batches are appended. With one they are upserts: a row hides earlier rows
+    of the same key, and every ``snapshot_every`` batches the whole table is written out, after
+    which the older batches are no longer read.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        snapshot_every: int = 100,
+    ):
+        self._spark = workspace.spark
+        self._batches = Workspace(workspace.spark, workspace.path(name))
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._key = list(key)
+        self._snapshot_every = snapshot_every
+
+    def next_batch_no(self) -> int:
+        return max(self._live_batches(), default=-1) + 1
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store one batch. The signature is that of a ``foreachBatch`` function."""
+        rows, kind = rows.select(*self._schema.names), _CHANGES
+        if self._key and len(self._live_batches(batch_no)) >= self._snapshot_every:
+            history = self._history(batch_no).union(rows.withColumn("batch_no", F.lit(batch_no)))
+            rows, kind = self._newest(history), _SNAPSHOT
+        with self._batches.publish(f"{batch_no:010d}-{kind}") as output:
+            numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+            numbered.write.parquet(output.path("rows"))
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a batch; optionally only the keys ``matching``."""
+        history = self._history(before)
+        if matching is not None:
+            history = history.join(matching.select(*self._key), self._key, "left_semi")
+        return self._newest(history) if self._key else history.drop("batch_no")
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        newest = top_per_group(history, self._key, [F.desc("batch_no")], 1, "_age")
+        return newest.select(*self._schema.names)
+
+    def _history(self, before: int | None) -> DataFrame:
+        schema = StructType(list(self._schema)).add("batch_no", "long")
+        paths = self._live_batches(before).values()
+        if not paths:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _live_batches(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each finished batch from the last snapshot on."""
+        live = {}
+        for marker in storage.find(self._spark, self._batches.folder, f"*/{VERSION}/{FINISHED}"):
+            batch, version, _ = marker.split("/")
+            number, kind = batch.split("-")
+            if before is not None and int(number) >= before:
+                break
+            if kind == _SNAPSHOT:
+                live.clear()
+            live[int(number)] = self._batches.path(f"{batch}/{version}/rows")
+        return live

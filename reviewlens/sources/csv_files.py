@@ -1,0 +1,84 @@
+"""CSV files for spreadsheets and other tools outside Spark."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from reviewlens.functions.text import NOT_SPACE
+from reviewlens.operators.partitioning import cluster_for_writing
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# The header of a review export, and the table column behind each of its fields.
+EXPORT_COLUMNS = {
+    "name": "reviewer",
+    "rating": "rating",
+    "review": "review",
+    "colour": "colour",
+    "date": "review_date",
+    "title": "title",
+}
+
+# Standard CSV: quotes are doubled, backslashes are ordinary, and nothing is trimmed.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv(frame: DataFrame, path: str, folder_per: str | None = None) -> None:
+    """Write UTF-8 CSV files with a header and a byte order mark; lists are written as text."""
+    flat = frame.select(*(_encode(field) for field in frame.schema))
+    if folder_per:
+        flat = cluster_for_writing(flat, folder_per)
+    # Spark writes no byte order mark, but it starts every file with the first column's name.
+    first = next(name for name in flat.columns if name != folder_per)
+    writer = flat.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(**_DIALECT)
+    writer.partitionBy([folder_per] if folder_per else []).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files made by :func:`write_csv` from a table with ``schema``.
+
+    A list column comes back decoded, and as it was written under ``<name>_text``. CSV cannot tell
+    an empty text from a missing one; both read as null.
+    """
+    lists = [field for field in schema if isinstance(field.dataType, ArrayType)]
+    stored = [StructField(each.name, StringType()) if each in lists else each for each in schema]
+    flat = spark.read.schema(StructType(stored)).options(**_DIALECT, multiLine=True).csv(path)
+    return flat.withColumns(
+        {f"{field.name}_text": F.col(field.name) for field in lists}
+        | {field.name: decode_list(F.col(field.name), field.dataType) for field in lists}
+    )
+
+
+def write_review_export(reviews: DataFrame, path: str) -> None:
+    """Write raw reviews in the exchange format, one folder per product."""
+    fields = [F.col(column).alias(header) for header, column in EXPORT_COLUMNS.items()]
+    write_csv(reviews.select("product_code", *fields), path, folder_per="product_code")
+
+
+def encode_list(words: Column) -> Column:
+    """A list of words as text, like ``['good', ',', 'fit']``."""
+    escaped = F.transform(words, lambda word: F.regexp_replace(word, r"['\\]", r"\\$0"))
+    quoted = F.concat(F.lit("['"), F.array_join(escaped, "', '"), F.lit("']"))
+    return F.when(F.size(words) == 0, "[]").otherwise(quoted)
+
+
+def decode_list(text: Column, data_type: DataType = ArrayType(StringType())) -> Column:
+    """A list out of its text; a list of words that cannot be decoded is split at white space."""
+    decoded = F.from_json(text, data_type, {"allowUnquotedControlChars": "true"})
+    if data_type.elementType != StringType():
+        return decoded
+    return F.coalesce(decoded, F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}++"), 0))
+
+
+def _encode(field: StructField) -> Column:
+    column = F.col(field.name)
+    if not isinstance(field.dataType, ArrayType):
+        return column
+    of_words = field.dataType.elementType == StringType()
+    return (encode_list(column) if of_words else F.to_json(column)).alias(field.name)

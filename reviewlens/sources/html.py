@@ -1,0 +1,137 @@
+"""Reading review records out of stored listing pages.
+
+Real pages nest elements, leave them unclosed and hide look-alike markup in comments and scripts,
+which a regular expression over the whole page cannot follow. So each page is read tag by tag in
+an Arrow UDF; everything across pages is left to Spark.
+"""
+
+import re
+from collections.abc import Iterator
+from html import unescape
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.operators.partitioning import spread
+
+RECORD_FIELDS = ("review_id", "reviewer", "rating", "review", "colour", "review_date", "title")
+
+# Groups: raw-text element, closing slash, tag name, attributes, and the '>' if the tag is whole.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>?)
+           | [!?][^>]*+>? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# HTML elements that have no closing tag.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Unicode white space; str.strip() alone would also remove four control characters.
+_WHITE_SPACE = "".join(
+    chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
+)
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``html`` by its list of ``records`` and the flag ``failed``."""
+    html = F.col("html")
+    return spread(pages).withColumns({"records": records(html), "failed": html.isNull()}).drop(html)
+
+
+def records(html: Column) -> Column:
+    """The review records of a page in page order; a missing field is ''."""
+    fields = ", ".join(f"{name}: string" for name in RECORD_FIELDS)
+
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def read_records(pages: pa.Array) -> pa.Array:
+        record = pa.struct([(name, pa.string()) for name in RECORD_FIELDS])
+        return pa.array([_Page(page.as_py() or "").records() for page in pages], pa.list_(record))
+
+    return read_records(html)
+
+
+class _Element:
+    """An element and the slices of the page's elements and texts that lie inside it."""
+
+    __slots__ = ("name", "attributes", "first_child", "child_end", "first_text", "text_end")
+
+    def __init__(self, name: str, attributes: dict, first_child: int, first_text: int):
+        self.name, self.attributes = name, attributes
+        self.first_child = self.child_end = first_child
+        self.first_text = self.text_end = first_text
+
+
+class _Page:
+    def __init__(self, html: str):
+        pieces = _MARKUP.split(html)
+        self.texts = pieces[::6]
+        self.elements = elements = []
+        open_elements, attributes_of = [], {}
+        tags = zip(pieces[2::6], pieces[3::6], pieces[4::6], pieces[5::6])
+        for next_text, (closing, name, attributes, whole) in enumerate(tags, start=1):
+            if not whole:
+                continue
+            name = name.lower()
+            if closing:
+                self._close(open_elements, name, next_text)
+                continue
+            if attributes not in attributes_of:
+                attributes_of[attributes] = _parse_attributes(attributes)
+            elements.append(_Element(name, attributes_of[attributes], len(elements) + 1, next_text))
+            if name not in _VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
+                open_elements.append(elements[-1])
+        for element in open_elements:
+            element.child_end, element.text_end = len(elements), len(self.texts)
+
+    def _close(self, open_elements: list, name: str, next_text: int) -> None:
+        """End the innermost open element called ``name``, and all that were left open in it."""
+        for depth in range(len(open_elements) - 1, -1, -1):
+            if open_elements[depth].name == name:
+                for element in open_elements[depth:]:
+                    element.child_end, element.text_end = len(self.elements), next_text
+                del open_elements[depth:]
+                return
+
+    def records(self) -> list[tuple]:
+        marked = [each for each in self.elements if each.attributes.get("data-hook") == "review"]
+        boxes = [each for each in marked if each.name == "div"]
+        return [self._fields(box) for box in boxes or marked if box.name in ("div", "li")]
+
+    def _fields(self, record: _Element) -> tuple:
+        inner = self.elements[record.first_child : record.child_end]
+        first = {(each.name, each.attributes.get("data-hook")): each for each in reversed(inner)}
+        body, title = first.get(("span", "review-body")), first.get(("a", "review-title"))
+        star_icon = first.get(("i", "review-star-rating"))
+        title_spans = list(self._spans(title))
+        return (
+            record.attributes.get("id") or (title.attributes.get("href", "") if title else ""),
+            self._text(next(self._spans(record, "a-profile-name"), None)),
+            self._text(next(self._spans(star_icon, "a-icon-alt"), None)),
+            self._text(next(self._spans(body), body)),
+            _after_last("Colour:", self._text(first.get(("a", "format-strip")))),
+            _after_last(" on ", self._text(first.get(("span", "review-date")))),
+            self._text(title_spans[-1] if title_spans else None),
+        )
+
+    def _spans(self, parent: _Element | None, css_class: str | None = None) -> Iterator[_Element]:
+        for each in self.elements[parent.first_child : parent.child_end] if parent else ():
+            if each.name == "span":
+                if css_class is None or css_class in each.attributes.get("class", "").split():
+                    yield each
+
+    def _text(self, element: _Element | None) -> str:
+        pieces = self.texts[element.first_text : element.text_end] if element else ()
+        return "".join(map(unescape, pieces)).strip(_WHITE_SPACE)
+
+
+def _parse_attributes(source: str) -> dict[str, str]:
+    return {
+        name.lower(): unescape(double or single or bare)
+        for name, double, single, bare in _ATTRIBUTE.findall(source)
+    }
+
+
+def _after_last(marker: str, text: str) -> str:
+    return text.rpartition(marker)[2].strip(_WHITE_SPACE)

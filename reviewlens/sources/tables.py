@@ -1,0 +1,64 @@
+"""The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewlens.errors import MissingInputError
+from reviewlens.sources import storage
+
+SCHEMAS = {
+    "reviews": """
+        row_id bigint, product_code string, review_id string, reviewer string, rating string,
+        review string, colour string, review_date string, title string, scraped_at timestamp""",
+    "review_pages": """
+        page_id bigint, crawl_id bigint, product_code string, page_no int, url string,
+        fetched_at timestamp, html string""",
+    "review_exports": """
+        file_id bigint, product_code string, file_name string, delivered_at timestamp,
+        csv_text string""",
+    "questions": "question_id bigint, product_code string, question string, asked_at timestamp",
+    "translations": """
+        source_text string, source_lang string, translated_text string, translated_at timestamp""",
+    "tagged_sentences": """
+        sentence_id bigint, tokens array<struct<word: string, pos_tag: string, iob: string>>""",
+    "documents": "doc_id bigint, text string, lang string",
+    "stop_words": "word string, lang string",
+    "word_forms": "word string, pos_tag string, base_form string",
+    "sentiment_lexicon": "word string, kind string, weight double",
+    "entity_names": "phrase string, entity_type string",
+    "word_vectors": "word string, embedding array<float>",
+}
+
+# Columns that must be stored. Any other declared column reads as null where a table lacks it.
+REQUIRED_COLUMNS = {"reviews": ("row_id", "product_code", "review")}
+
+
+class Tables:
+    """The input tables in one folder; ``tables["reviews"]`` reads one with its declared schema."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def __contains__(self, name: str) -> bool:
+        return storage.exists(self.spark, self.path(name))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        path = self.path(name)
+        if name not in self:
+            raise MissingInputError(f"The input table '{name}' is missing: expected {path}.")
+        if name in REQUIRED_COLUMNS:
+            require_columns(self.spark.read.parquet(path), REQUIRED_COLUMNS[name], path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def require_columns(frame: DataFrame, columns: Iterable[str], source: str) -> DataFrame:
+    """Return ``frame``, or stop with a message that names the columns ``source`` lacks."""
+    missing = [column for column in columns if column not in frame.columns]
+    if missing:
+        raise MissingInputError(f"{source} lacks the column(s) {', '.join(missing)}.")
+    return frame

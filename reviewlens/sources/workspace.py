@@ -1,0 +1,85 @@
+"""The output folder of a run.
+
+Every result is published as a new numbered version, ``<folder>/<name>/v000001/``, which counts
+only once its marker file is there. Readers take the highest finished version. A rerun therefore
+replaces a result in one step, a run that dies leaves the previous result in place, and nothing
+is ever deleted.
+"""
+
+import json
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewlens.errors import MissingInputError
+from reviewlens.sources import storage
+
+log = logging.getLogger(__name__)
+
+FINISHED = "_FINISHED"
+VERSION = "v" + "[0-9]" * 6
+_REPORT = "_report.json"
+
+
+class Output:
+    """One version of a result: a folder of tables, and the figures reported about them."""
+
+    def __init__(self, spark: SparkSession, folder: str, report: dict):
+        self.spark = spark
+        self.folder = folder
+        self.report = report
+
+    @property
+    def version(self) -> str:
+        return self.folder.rpartition("/")[2]
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def write(self, table: str, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` as Parquet and return the stored table."""
+        frame.write.parquet(self.path(table))
+        return self.spark.read.schema(frame.schema).parquet(self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+
+class Workspace:
+    """The results under ``folder``, or under a new scratch folder if none is given."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/") if folder else storage.scratch_path(spark)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    @contextmanager
+    def publish(self, name: str) -> Iterator[Output]:
+        """Open the next version of ``name``; it replaces the last one when the block ends well."""
+        taken = storage.find(self.spark, self.path(name), VERSION)
+        number = int(taken[-1][1:]) + 1 if taken else 1
+        output = Output(self.spark, f"{self.path(name)}/v{number:06d}", {})
+        yield output
+        report = json.dumps(output.report, default=str)
+        storage.write_text(self.spark, output.path(_REPORT), report)
+        storage.write_text(self.spark, output.path(FINISHED), "")
+        log.info("Published %s: %s", output.folder, report)
+
+    def find(self, name: str) -> Output | None:
+        """The current version of ``name``, or None if none has been finished."""
+        markers = storage.find(self.spark, self.path(name), f"{VERSION}/{FINISHED}")
+        if not markers:
+            return None
+        folder = f"{self.path(name)}/{markers[-1].partition('/')[0]}"
+        report = json.loads(storage.read_text(self.spark, f"{folder}/{_REPORT}"))
+        return Output(self.spark, folder, report)
+
+    def __getitem__(self, name: str) -> Output:
+        output = self.find(name)
+        if output is None:
+            raise MissingInputError(f"There is no finished '{name}' in {self.folder}.")
+        return output

@@ -1,0 +1,26 @@
+"""What every streaming job consists of."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from reviewlens.sources.workspace import Workspace
+
+
+class StreamingJob(NamedTuple):
+    """A ``writer`` that is ready to start with any trigger, and a way to ``read`` its table."""
+
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived since the last run, stop, and return the table."""
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+        return self.read()
+
+
+def resumable(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:
+    """A writer that keeps its progress and state in the workspace, so a restart goes on from it."""
+    return stream.writeStream.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))

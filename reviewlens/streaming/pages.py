@@ -1,0 +1,48 @@
+"""One row per review, kept current as crawled pages arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions.arrays import let
+from reviewlens.operators.crawl import IDENTITY_LENGTH, distinct_pages, page_records, text_start
+from reviewlens.sources.batch_table import BatchTable
+from reviewlens.sources.workspace import Workspace
+from reviewlens.streaming.job import StreamingJob, resumable
+
+_IDENTITY = ("product_code", "review_id", "text_start")
+
+
+def seen_reviews(pages: DataFrame, workspace: Workspace) -> StreamingJob:
+    """Keep each review's earliest wording, and on how many pages and when it was seen.
+
+    There is no watermark, because a page counts however late it is. State holds one entry per
+    page and per review, so use the RocksDB state store for large crawls.
+    """
+    # A review that a page shows twice is cut to its first showing, so that rows count pages.
+    once_per_page = let(
+        records=F.col("records"),
+        ids=f"transform(records, r -> array(r.review_id, left(r.review, {IDENTITY_LENGTH})))",
+        result="filter(records, (r, i) -> r.review != '' AND array_position(ids, ids[i]) = i + 1)",
+    )
+    parsed = distinct_pages(pages.select("page_id", "product_code", "fetched_at", "html"))
+    changed = (
+        page_records(parsed.withColumn("records", once_per_page))
+        .withColumn("text_start", text_start())
+        .groupBy(*_IDENTITY)
+        .agg(
+            F.min(F.struct("fetched_at", "page_id", "review", "rating")).alias("first"),
+            F.count("*").alias("page_count"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+        .selectExpr(
+            *_IDENTITY,
+            "first.review",
+            "first.rating",
+            "page_count",
+            "first.fetched_at AS first_seen",
+            "last_seen",
+        )
+    )
+    table = BatchTable(workspace, "seen_reviews", changed.schema, _IDENTITY)
+    writer = resumable(changed, workspace, "seen_reviews").outputMode("update")
+    return StreamingJob(writer.foreachBatch(table.write), table.read)

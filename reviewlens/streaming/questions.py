@@ -1,0 +1,26 @@
+"""Answering questions as they arrive."""
+
+from pyspark.sql import DataFrame
+
+from reviewlens.operators.answers import detailed_answers, distinct_questions, route
+from reviewlens.operators.search import SearchIndex
+from reviewlens.sources.batch_table import BatchTable
+from reviewlens.sources.workspace import Workspace
+from reviewlens.streaming.job import StreamingJob, resumable
+
+_ANSWERS = """
+    question_id bigint, answer_no int, asked_at timestamp, row_id bigint, score double,
+    sentiment string, excerpt string"""
+
+
+def answers(
+    questions: DataFrame, index: SearchIndex, stop_words: DataFrame, workspace: Workspace
+) -> StreamingJob:
+    """Append the answers to each question, once, however often and however late it is delivered."""
+    table = BatchTable(workspace, "streamed_answers", _ANSWERS)
+
+    def answer(batch: DataFrame, batch_no: int) -> None:
+        table.write(detailed_answers(route(batch, stop_words), index), batch_no)
+
+    writer = resumable(distinct_questions(questions), workspace, "streamed_answers")
+    return StreamingJob(writer.foreachBatch(answer), table.read)

@@ -1,0 +1,123 @@
+"""Scores and running totals over a stream of raw reviews.
+
+None of these jobs sets a watermark: a review counts however late it arrives.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlens.functions import sentiment as rules
+from reviewlens.functions.parsing import utc_date
+from reviewlens.functions.text import has_text
+from reviewlens.lexicons import SENTIMENTS
+from reviewlens.operators.partitioning import in_parallel, materialize
+from reviewlens.operators.preprocess import distinct_reviews, parse_fields, prepare_text, segment
+from reviewlens.operators.sentiment import score_sentiment
+from reviewlens.sources.batch_table import BatchTable
+from reviewlens.sources.workspace import Workspace
+from reviewlens.streaming.job import StreamingJob, resumable
+
+
+def _score_each(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return score_sentiment(segment(parse_fields(reviews.where(has_text(F.col("review"))))), lexicon)
+
+
+def scored_reviews(reviews: DataFrame, lexicon: DataFrame, workspace: Workspace) -> StreamingJob:
+    """Append every review that has text, cleaned and scored, to a table, exactly once."""
+    scored = _score_each(reviews, lexicon).select(
+        *"row_id product_code scraped_at rating_score cleaned_text compound sentiment".split()
+    )
+    path = workspace.path("scored_reviews")
+    writer = resumable(scored, workspace, "scored_reviews").format("parquet").option("path", path)
+    return StreamingJob(writer, lambda: workspace.spark.read.schema(scored.schema).parquet(path))
+
+
+def daily_sentiment(reviews: DataFrame, lexicon: DataFrame, workspace: Workspace) -> StreamingJob:
+    """Keep the number and tone of the reviews scraped for each product on each UTC day."""
+    changed = (
+        _score_each(reviews, lexicon)
+        .groupBy("product_code", utc_date(F.col("scraped_at")).alias("scrape_day"))
+        .agg(
+            F.count("*").alias("reviews"),
+            *(rules.class_count(name) for name in reversed(SENTIMENTS)),
+            rules.avg_compound(),
+        )
+    )
+    table = BatchTable(workspace, "daily_sentiment", changed.schema, ["product_code", "scrape_day"])
+    writer = resumable(changed, workspace, "daily_sentiment").outputMode("update")
+    return StreamingJob(writer.foreachBatch(table.write), table.read)
+
+
+def product_scores(
+    reviews: DataFrame,
+    stop_words: DataFrame,
+    translations: DataFrame,
+    lexicon: DataFrame,
+    workspace: Workspace,
+) -> StreamingJob:
+    """Keep each product's recommendation score, counting each of its texts once.
+
+    A late copy with a lower ``row_id`` takes over its text's rating, so a total must be able to
+    go back on what it counted, which a streaming aggregation cannot. The counted texts and the
+    totals are therefore tables. A batch reads them as they were before it and upserts what it
+    changes, so running it again after a failure gives the same result.
+    """
+    key = ["product_code", "text_hash"]
+    counted = BatchTable(
+        workspace,
+        "counted_texts",
+        "product_code string, text_hash binary, row_id bigint, rating_score double",
+        key,
+    )
+    totals = BatchTable(
+        workspace,
+        "product_scores",
+        """product_code string, total_reviews bigint, avg_rating double, avg_compound double,
+           recommendation_score double, ratings bigint, rating_sum double, compound_sum bigint""",
+        ["product_code"],
+    )
+    sums = ("total_reviews", "ratings", "rating_sum", "compound_sum")
+
+    def absorb(batch: DataFrame, batch_no: int) -> None:
+        prepared = prepare_text(distinct_reviews(batch), stop_words, translations)
+        arrivals = materialize(
+            score_sentiment(prepared, lexicon)
+            .withColumn("text_hash", F.unhex(F.sha2("original_text", 256)))
+            .select(*key, "row_id", "rating_score", "compound")
+        )
+        known = counted.read(batch_no, matching=arrivals).toDF(*key, "old_id", "old_rating")
+        changes = arrivals.join(known, key, "left").where("old_id IS NULL OR row_id < old_id")
+        differences = (
+            changes.withColumn("compound", F.expr("IF(old_id IS NULL, compound, 0)"))
+            .groupBy("product_code")
+            .agg(
+                F.expr("count_if(old_id IS NULL) AS total_reviews"),
+                F.expr("count(rating_score) - count(old_rating) AS ratings"),
+                F.expr("sum(coalesce(rating_score, 0) - coalesce(old_rating, 0)) AS rating_sum"),
+                rules.compound_sum().alias("compound_sum"),
+            )
+        )
+        rating = F.try_divide("rating_sum", "ratings")
+        tone = rules.compound_mean(F.col("compound_sum"), F.col("total_reviews"))
+        updated = (
+            totals.read(batch_no, matching=arrivals)
+            .select("product_code", *sums)
+            .unionByName(differences)
+            .groupBy("product_code")
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .withColumns(
+                {
+                    "avg_rating": rating,
+                    "avg_compound": tone,
+                    "recommendation_score": rules.recommendation_score(rating, tone),
+                }
+            )
+        )
+        in_parallel(
+            batch.sparkSession,
+            lambda: counted.write(changes, batch_no),
+            lambda: totals.write(updated, batch_no),
+        )
+
+    writer = resumable(reviews, workspace, "product_scores").foreachBatch(absorb)
+    return StreamingJob(writer, lambda: totals.read().drop(*sums[1:]))
