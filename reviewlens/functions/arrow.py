@@ -3,10 +3,21 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Lists = pa.Array | pa.ChunkedArray
 
 
+def udf_input(column: str) -> Column:
+    """An array column as an argument for a Python UDF.
+
+    Spark 4.1 cannot run a UDF whose argument holds nested lambdas. Naming the column twice keeps
+    the optimizer from moving its definition into the argument.
+    """
+    return F.expr(f"IF(size({column}) >= 0, {column}, NULL)")
+
+
 def list_sizes(lists: Lists) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import let
-from reviewlens.functions.arrow import factorize, list_sizes, owners, to_lists
+from reviewlens.functions.arrow import factorize, list_sizes, owners, to_lists, udf_input
 
 DAMPING = 0.85
 MAX_STEPS = 100
@@ -18,7 +18,7 @@ TOLERANCE = 1e-6
 _TIE = 1e-9
 
 
-def textrank_scores(sentence_terms: Column) -> Column:
+def textrank_scores(sentence_terms: str) -> Column:
     """PageRank of each sentence in the graph of TF-IDF cosines (Mihalcea and Tarau, 2004).
 
     With the sentences' unit vectors as the rows of X, the graph is X·Xᵀ. Multiplying by Xᵀ and
@@ -49,10 +49,10 @@ def textrank_scores(sentence_terms: Column) -> Column:
                 break
         return to_lists(scores, sizes)
 
-    return textrank(sentence_terms)
+    return textrank(udf_input(sentence_terms))
 
 
-def frequency_scores(sentence_words: Column) -> Column:
+def frequency_scores(sentence_words: str) -> Column:
     """The mean frequency of a sentence's words in its own text; a null word counts as 0."""
 
     @F.arrow_udf("array<double>")
@@ -63,7 +63,7 @@ def frequency_scores(sentence_words: Column) -> Column:
         totals = np.bincount(sentence, np.bincount(word)[word] * counted, len(sentences))
         return to_lists(totals / np.maximum(list_sizes(sentences), 1), list_sizes(texts))
 
-    return mean_frequency(sentence_words)
+    return mean_frequency(udf_input(sentence_words))
 
 
 def best_sentences(sentences: Column, scores: Column, k: int) -> Column:

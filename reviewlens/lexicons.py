@@ -99,3 +99,12 @@ NON_QUESTIONS = ("", "exit", "quit", "q")
 
 # Fragments that ask for an overview instead of single reviews.
 OVERVIEW_CUES = ("summary", "overall")
+
+# What shoppers commonly want to know about any product.
+STANDARD_QUESTIONS = (
+    "How is the battery life?",
+    "What do customers say about the camera quality?",
+    "Are there any problems with this product?",
+    "What are the main advantages?",
+    "Should I buy this product?",
+)

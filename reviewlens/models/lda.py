@@ -1,53 +1,141 @@
-"""Latent Dirichlet allocation over the topic vocabulary, with Spark ML."""
+"""Latent Dirichlet allocation by batch variational Bayes (Blei, Ng and Jordan, JMLR 2003).
+
+In each pass, tasks infer the topic mix of their own reviews and return the expected count of each
+term in each topic; the sum is the next model. Inference runs on whole Arrow batches, which for
+texts as short as reviews is several times faster than Spark ML's loop over single documents.
+"""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.arrow import from_matrix, list_sizes, owners, udf_input
 from reviewlens.models.lsa import topic_count
 from reviewlens.operators.partitioning import pin
+from reviewlens.operators.reduce import sum_over_partitions
 from reviewlens.operators.reshape import local_table
 from reviewlens.operators.terms import Vocabulary
 from reviewlens.settings import SEED
 
+_INFERENCE_STEPS = 25
+
 
 @dataclass
 class LdaModel:
-    terms: list[str]
-    model: LDAModel | None
-    perplexity: float | None
+    """``topics`` holds the Dirichlet parameters of each topic's distribution over the terms."""
+
+    vocabulary: Vocabulary
+    topics: np.ndarray
+    perplexity: float
 
     @classmethod
-    def fit(cls, documents: DataFrame, passes: int = 10) -> "LdaModel":
+    def fit(cls, documents: DataFrame, topics: int | None = None, passes: int = 10) -> "LdaModel":
+        """Fit on a stored table with a ``terms`` column. Both priors are one over the topics."""
         reviews = documents.count()
-        terms = Vocabulary.fit(documents, reviews).terms
-        if not terms:
-            return cls(terms, None, None)
-        counter = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-        counts = pin(counter.transform(documents).select("features"))
-        model = LDA(
-            k=topic_count(reviews),
-            maxIter=passes,
-            seed=SEED,
-            subsamplingRate=1.0,
-            learningOffset=1e-9,
-            learningDecay=0.01,
-            optimizeDocConcentration=False,
-        ).fit(counts)
-        return cls(terms, model, math.exp(model.logPerplexity(counts)))
+        vocabulary = Vocabulary.fit(documents, reviews)
+        shape = (topics or topic_count(reviews), len(vocabulary.terms))
+        model = np.random.default_rng(SEED).gamma(100, 0.01, shape)
+        if not vocabulary.terms:
+            return cls(vocabulary, model, 1.0)
+        counts = pin(vocabulary.weigh(documents).select("term_weights"))
+        for _ in range(passes):
+            (expected,) = sum_over_partitions(counts, partial(_expected_counts, model))
+            model = expected + 1 / len(model)
+        ((bound, uses),) = sum_over_partitions(counts, partial(_likelihood_bound, model))
+        bound -= _divergence_from_prior(model, 1 / len(model))
+        return cls(vocabulary, model, math.exp(-bound / uses))
 
     def topic_terms(self, spark: SparkSession) -> DataFrame:
-        weights = self.model.topicsMatrix().toArray().T if self.model else []
+        """Every term's probability and rank in every topic."""
+        probabilities = self.topics / self.topics.sum(axis=1, keepdims=True)
         rows = [
-            (topic, self.terms[term], float(own[term] / own.sum()), rank_no, self.perplexity)
-            for topic, own in enumerate(weights)
+            (topic, self.vocabulary.terms[term], float(own[term]), rank_no, self.perplexity)
+            for topic, own in enumerate(probabilities)
             for rank_no, term in enumerate(np.argsort(-own, kind="stable"), start=1)
         ]
         schema = "topic int, term string, probability double, rank_no int, perplexity double"
         return local_table(spark, rows, schema)
+
+    def assign(self, documents: DataFrame) -> DataFrame:
+        """Replace ``terms`` by the ``topic_mix``, its ``dominant_topic`` and that one's share."""
+        topics = self.topics
+
+        @F.arrow_udf("array<double>")
+        def mix(term_weights: pa.Array) -> pa.Array:
+            mixes = _infer(topics, term_weights)[0]
+            return from_matrix(mixes / mixes.sum(axis=1, keepdims=True))
+
+        weighted = self.vocabulary.weigh(documents)
+        return weighted.withColumn("topic_mix", mix(udf_input("term_weights"))).selectExpr(
+            *documents.drop("terms").columns,
+            "int(array_position(topic_mix, array_max(topic_mix))) - 1 AS dominant_topic",
+            "array_max(topic_mix) AS topic_score",
+            "topic_mix",
+        )
+
+
+def _infer(topics: np.ndarray, reviews: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each review's Dirichlet parameters over the topics, and each topic's part of each count."""
+    term, count = _terms_and_counts(reviews)
+    sizes, review = list_sizes(reviews), owners(reviews)
+    affinity = np.exp(_expected_logs(topics)).take(term, axis=1)
+    mixes = np.ones((len(topics), len(reviews)))
+    for _ in range(_INFERENCE_STEPS):
+        parts = np.exp(_digamma(mixes)).repeat(sizes, axis=1)
+        parts *= affinity
+        parts *= count / parts.sum(axis=0)
+        mixes = np.array([np.bincount(review, own, len(reviews)) for own in parts]) + 1 / len(topics)
+    return mixes.T, parts
+
+
+def _expected_counts(topics: np.ndarray, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+    expected = np.zeros_like(topics)
+    for batch in batches:
+        term, _ = _terms_and_counts(batch["term_weights"])
+        for topic, parts in enumerate(_infer(topics, batch["term_weights"])[1]):
+            expected[topic] += np.bincount(term, parts, topics.shape[1])
+    return (expected,)
+
+
+def _likelihood_bound(topics: np.ndarray, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+    """The reviews' share of the evidence lower bound, and their number of term uses."""
+    totals = np.zeros(2)
+    for batch in batches:
+        reviews = batch["term_weights"]
+        (term, count), mixes = _terms_and_counts(reviews), _infer(topics, reviews)[0]
+        joint = np.exp(_expected_logs(mixes)[owners(reviews)] + _expected_logs(topics).T[term])
+        bound = count @ np.log(joint.sum(axis=1)) - _divergence_from_prior(mixes, 1 / len(topics))
+        totals += bound, count.sum()
+    return (totals,)
+
+
+def _terms_and_counts(reviews: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    cells = reviews.flatten()
+    return cells.field("term_no").to_numpy(), cells.field("term_count").to_numpy()
+
+
+def _expected_logs(rows: np.ndarray) -> np.ndarray:
+    """The expected logarithms of a draw from the Dirichlet distribution in each row."""
+    return _digamma(rows) - _digamma(rows.sum(axis=1, keepdims=True))
+
+
+def _divergence_from_prior(rows: np.ndarray, prior: float) -> float:
+    """The summed Kullback-Leibler divergence of Dirichlet rows from the symmetric prior."""
+    log_gamma, width = np.vectorize(math.lgamma), rows.shape[1]
+    own = log_gamma(rows.sum(axis=1)).sum() - log_gamma(rows).sum()
+    of_prior = len(rows) * (math.lgamma(prior * width) - width * math.lgamma(prior))
+    return own - of_prior + ((rows - prior) * _expected_logs(rows)).sum()
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """By recurrence up to where the asymptotic series is good to eight digits."""
+    far = x + 6
+    inverse = 1 / (far * far)
+    series = np.log(far) - 0.5 / far - inverse * (1 / 12 - inverse * (1 / 120 - inverse / 252))
+    return series - sum(1 / (x + step) for step in range(6))

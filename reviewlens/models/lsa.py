@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrow import factorize, from_matrix, owners, to_lists, unit_rows
+from reviewlens.functions.arrow import (
+    factorize,
+    from_matrix,
+    owners,
+    to_lists,
+    udf_input,
+    unit_rows,
+)
 from reviewlens.models.linalg import add_gram, fix_signs, highest, singular_vectors
 from reviewlens.operators.partitioning import materialize, spread
 from reviewlens.operators.reduce import sum_over_partitions
@@ -81,7 +88,8 @@ class LsaModel:
                 ["dominant_topic", "topic_score"],
             )
 
-        assigned = self.vocabulary.weigh(documents).withColumn("_topic", strongest("term_weights"))
+        weighted = self.vocabulary.weigh(documents)
+        assigned = weighted.withColumn("_topic", strongest(udf_input("term_weights")))
         return assigned.select(*documents.drop("terms").columns, "_topic.*")
 
     def top_terms(self, spark: SparkSession, k: int = 15) -> DataFrame:

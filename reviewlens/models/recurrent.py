@@ -12,15 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrow import flat_values, from_matrix, list_sizes
+from reviewlens.functions.arrow import flat_values, from_matrix, list_sizes, udf_input
 from reviewlens.lexicons import SENTIMENTS
-from reviewlens.models.training import deal_examples, softmax, training_passes
+from reviewlens.models.training import deal_examples, softmax, sum_by_row, train
 from reviewlens.operators.sequences import ID_COUNT, PADDING_ID
 from reviewlens.settings import SEED
 from reviewlens.sources.workspace import Output
 
 _WORDS_PER_BATCH = 1_024
 _LEARNING_RATE = 0.01
+_FAINTEST_ERROR = 1e-12
 
 Layers = dict[str, np.ndarray]
 
@@ -30,9 +31,9 @@ class Architecture:
     """Embedding, two bidirectional LSTM layers, a dense layer and a softmax over the classes."""
 
     words: int = ID_COUNT
-    embedding: int = 128
-    first_units: int = 64
-    second_units: int = 32
+    embedding: int = 32
+    first_units: int = 16
+    second_units: int = 8
     dense_units: int = 32
     dropout: float = 0.3
 
@@ -77,9 +78,8 @@ class RecurrentClassifier:
 
         def improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
             random = np.random.default_rng([SEED, pass_no])
-            gradient, mean, square = (np.zeros_like(weights) for _ in range(3))
-            layers, gradients = architecture.layers(weights), architecture.layers(gradient)
-            keep, step = np.float32(1 - architecture.dropout), 0
+            layers, keep = architecture.layers(weights), np.float32(1 - architecture.dropout)
+            optimizers = {name: _Adam(layers[name], _LEARNING_RATE / pass_no) for name in layers}
 
             def dropout(shape):
                 return (random.random(shape, np.float32) < keep) / keep
@@ -88,20 +88,16 @@ class RecurrentClassifier:
                 labels = batch["sentiment_label"].to_numpy()
                 groups = list(_by_length(batch["word_ids"]))
                 for rows, ids, lengths in (groups[n] for n in random.permutation(len(groups))):
-                    gradient[:] = 0
-                    run_network(layers, ids, lengths, dropout)[1](labels[rows], gradients)
-                    step += 1
-                    mean += 0.1 * (gradient - mean)
-                    square += 0.001 * (gradient * gradient - square)
-                    rate = _LEARNING_RATE / pass_no * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-                    weights -= rate * mean / (np.sqrt(square) + 1e-4)
+                    gradients = run_network(layers, ids, lengths, dropout)[1](labels[rows])
+                    optimizers["embedding"].step(*sum_by_row(ids, gradients.pop("embedding")))
+                    for name, gradient in gradients.items():
+                        optimizers[name].step(slice(None), gradient)
 
         columns = examples.select("row_id", "word_ids", "sentiment_label")
         dealt = deal_examples(columns, ["row_id"], examples.count())
-        *_, weights = training_passes(dealt, architecture.initial_weights(), improve, passes)
-        return cls(architecture, weights)
+        return cls(architecture, train(dealt, architecture.initial_weights(), improve, passes))
 
-    def probabilities(self, word_ids: Column) -> Column:
+    def probabilities(self, word_ids: str) -> Column:
         """The probability of each sentiment class."""
         layers = self.architecture.layers(self.weights)
 
@@ -112,7 +108,7 @@ class RecurrentClassifier:
                 logits[rows] = run_network(layers, ids, lengths)[0]
             return from_matrix(softmax(logits))
 
-        return score(word_ids)
+        return score(udf_input(word_ids))
 
     def save(self, output: Output) -> None:
         table = pa.table({"weights": from_matrix(self.weights.T)})
@@ -125,6 +121,21 @@ class RecurrentClassifier:
         return cls(Architecture(**output.report["architecture"]), weights[:, None])
 
 
+class _Adam:
+    """Adam (Kingma and Ba, 2015) for one layer; a step touches only the given rows."""
+
+    def __init__(self, layer: np.ndarray, rate: float):
+        self.layer, self.rate, self.steps = layer, rate, 0
+        self.mean, self.square = np.zeros_like(layer), np.zeros_like(layer)
+
+    def step(self, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
+        self.steps += 1
+        mean = self.mean[rows] = 0.9 * self.mean[rows] + 0.1 * gradient
+        square = self.square[rows] = 0.999 * self.square[rows] + 0.001 * gradient**2
+        rate = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        self.layer[rows] -= rate * mean / (np.sqrt(square) + 1e-4)
+
+
 def _by_length(sequences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Mini-batches of like length, so little is padded: (rows, ids by time and row, lengths)."""
     sizes = list_sizes(sequences)
@@ -140,8 +151,8 @@ def _by_length(sequences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np
 
 def run_network(
     layers: Layers, ids: np.ndarray, lengths: np.ndarray, dropout: Callable = lambda shape: 1
-) -> tuple[np.ndarray, Callable[[np.ndarray, Layers], None]]:
-    """The class logits of a mini-batch, and a function that adds its log loss's gradients."""
+) -> tuple[np.ndarray, Callable[[np.ndarray], Layers]]:
+    """The class logits of a mini-batch, and a function from its labels to the loss's gradients."""
     time, row = np.arange(len(ids))[:, None], np.arange(len(lengths))
     # Each text is reversed within its own length, so in both directions the padding comes last
     # and never reaches a real word.
@@ -157,19 +168,20 @@ def run_network(
     active = (dense > 0).astype(dense.dtype) * dropout(dense.shape)
     logits = (dense * active) @ layers["output"][:-1] + layers["output"][-1]
 
-    def add_gradients(labels: np.ndarray, gradients: Layers) -> None:
+    def gradients(labels: np.ndarray) -> Layers:
         error = softmax(logits)
         error[row, labels] -= 1
-        gradients["output"] += np.vstack([(dense * active).T @ error, error.sum(axis=0)])
+        found = {"output": np.vstack([(dense * active).T @ error, error.sum(axis=0)])}
         error = error @ layers["output"][:-1].T * active
-        gradients["dense"] += np.vstack([summary.T @ error, error.sum(axis=0)])
+        found["dense"] = np.vstack([summary.T @ error, error.sum(axis=0)])
         at_ends = np.zeros_like(second)
         at_ends[:, lengths - 1, row] = np.hsplit(error @ layers["dense"][:-1].T * kept_summary, 2)
-        forward, backward = np.dsplit(through_second(at_ends, gradients["second"]) * kept_between, 2)
-        error = through_first(np.stack([forward, backward[reverse]]), gradients["first"])
-        np.add.at(gradients["embedding"], ids, error)
+        found["second"], error = through_second(at_ends)
+        forward, backward = np.dsplit(error * kept_between, 2)
+        found["first"], found["embedding"] = through_first(np.stack([forward, backward[reverse]]))
+        return found
 
-    return logits, add_gradients
+    return logits, gradients
 
 
 def _bidirectional(weights: np.ndarray, inputs: np.ndarray, reverse: tuple):
@@ -188,7 +200,10 @@ def _bidirectional(weights: np.ndarray, inputs: np.ndarray, reverse: tuple):
         cell[:, t + 1] = forget[:, t] * cell[:, t] + admit[:, t] * fresh[:, t]
         state[:, t + 1] = emit[:, t] * np.tanh(cell[:, t + 1])
 
-    def propagate(state_error: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    def propagate(state_error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the weights and of the inputs, by backpropagation through time."""
+        # Errors fade over long texts, and processors are very slow on numbers near underflow.
+        state_error = state_error + _FAINTEST_ERROR
         squashed = np.tanh(cell[:, 1:])
         into_cell = emit * (1 - squashed**2)
         errors = np.concatenate([cell[:, :-1], fresh, admit, squashed], axis=3)
@@ -200,10 +215,9 @@ def _bidirectional(weights: np.ndarray, inputs: np.ndarray, reverse: tuple):
             errors[:, t] *= np.concatenate([at_cell, at_cell, at_cell, at_state], axis=2)
             later_state, later_cell = errors[:, t] @ to_state, at_cell * forget[:, t]
         errors = errors.reshape(2, -1, 4 * units)
-        gradient[:, :width] += both.mT @ errors
-        gradient[:, width:-1] += state[:, :-1].reshape(2, -1, units).mT @ errors
-        gradient[:, -1] += errors.sum(axis=1)
+        earlier = state[:, :-1].reshape(2, -1, units)
+        parts = [both.mT @ errors, earlier.mT @ errors, errors.sum(axis=1, keepdims=True)]
         forward, backward = (errors @ from_input.mT).reshape(2, steps, rows, width)
-        return forward + backward[reverse]
+        return np.concatenate(parts, axis=1), forward + backward[reverse]
 
     return state[:, 1:], propagate

@@ -68,7 +68,7 @@ def held_out_quality(predicted: DataFrame) -> dict[str, float]:
 
 def training_curve(reviews: DataFrame, models: Sequence[SoftmaxClassifier]) -> DataFrame:
     """Accuracy and loss of each pass's model on both subsets, measured in one scan."""
-    by_pass = F.array(*(model.probabilities(F.col("features")) for model in models))
+    by_pass = F.array(*(model.probabilities("features") for model in models))
     return (
         reviews.where("sentiment_label IS NOT NULL")
         .select("sentiment_label", "subset", F.posexplode(by_pass).alias("place", "scores"))

@@ -18,6 +18,7 @@ from reviewlens.functions.arrow import (
     owners,
     sum_rows,
     to_lists,
+    udf_input,
 )
 from reviewlens.models.training import deal_examples, softmax, training_passes
 from reviewlens.operators.partitioning import in_parallel
@@ -86,20 +87,39 @@ class SoftmaxClassifier:
         passes = training_passes(dealt, start, improve, training.passes)
         return [cls(labels, features, weights) for weights in passes]
 
-    def probabilities(self, features: Column) -> Column:
+    def probabilities(self, features: str) -> Column:
         """The probability of each label, in the order of ``labels``."""
-        vocabulary, weights = self.features, self.weights
 
         @F.arrow_udf("array<double>")
-        def score(names: pa.Array) -> pa.Array:
-            numbers, sizes = _feature_numbers(names, vocabulary)
-            return from_matrix(softmax(sum_rows(weights, numbers, sizes) / np.sqrt(sizes)[:, None]))
+        def score(examples: pa.Array) -> pa.Array:
+            return from_matrix(softmax(self._logits(examples)))
 
-        return score(features)
+        return score(udf_input(features))
 
-    def predict(self, features: Column) -> Column:
+    def predict(self, features: str) -> Column:
         """The most probable label."""
-        return most_probable(self.probabilities(features), self.labels)
+
+        @F.arrow_udf("string")
+        def label(examples: pa.Array) -> pa.Array:
+            return self._best_labels(examples)
+
+        return label(udf_input(features))
+
+    def predict_each(self, features: str) -> Column:
+        """The most probable labels of an array of examples, such as the tokens of a text."""
+
+        @F.arrow_udf("array<string>")
+        def labels(texts: pa.Array) -> pa.Array:
+            return to_lists(self._best_labels(texts.flatten()), list_sizes(texts))
+
+        return labels(udf_input(features))
+
+    def _logits(self, examples: pa.Array) -> np.ndarray:
+        numbers, sizes = _feature_numbers(examples, self.features)
+        return sum_rows(self.weights, numbers, sizes) / np.sqrt(sizes)[:, None]
+
+    def _best_labels(self, examples: pa.Array) -> pa.Array:
+        return pa.array(self.labels).take(self._logits(examples).argmax(axis=1))
 
     def save(self, output: Output) -> None:
         table = pa.table({"feature": self.features, "weights": from_matrix(self.weights)})

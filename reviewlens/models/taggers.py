@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions import text
 from reviewlens.functions.arrays import let
 from reviewlens.functions.spans import marked_spans
 from reviewlens.models.softmax import SoftmaxClassifier, Training
@@ -74,6 +75,19 @@ def fit_tagger(tokens: DataFrame, target: str) -> SoftmaxClassifier:
     return SoftmaxClassifier.fit_by_pass(labelled, ["sentence_id", "token_no"], TRAINING)[-1]
 
 
+def tag_reviews(reviews: DataFrame, tagger: SoftmaxClassifier) -> DataFrame:
+    """Add ``cased_tokens``, each review's tokens with their capitals, and the tagger's ``tags``."""
+    sentences = text.sentences(text.clean(F.col("review"), keep_case=True))
+    by_sentence = F.col("_by_sentence")
+    return (
+        reviews.withColumn("_by_sentence", F.transform(sentences, lambda each: text.tokens(each)))
+        .withColumn("cased_tokens", F.flatten(by_sentence))
+        .withColumn("_features", F.flatten(F.transform(by_sentence, token_features)))
+        .withColumn("tags", tagger.predict_each("_features"))
+        .drop("_by_sentence", "_features")
+    )
+
+
 def tag_accuracy(tagged: DataFrame, given: str, predicted: str) -> dict[str, float]:
     """The share of held-out tokens that got their given tag."""
     accuracy = F.expr(f"avg(double({given} = {predicted})) AS held_out_accuracy")

@@ -5,6 +5,7 @@ are averaged. Only the weights travel, and their size is fixed by the model's vo
 ML's estimators are not used here because they do not expose the model between passes.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -42,6 +43,11 @@ def training_passes(
         yield weights
 
 
+def train(examples: DataFrame, weights: np.ndarray, improve: Improve, passes: int) -> np.ndarray:
+    """The weight matrix after the last of :func:`training_passes`."""
+    return deque(training_passes(examples, weights, improve, passes), maxlen=1).pop()
+
+
 def _one_pass(examples: DataFrame, weights: np.ndarray, improve: Improve, pass_no: int):
     shared = examples.sparkSession.sparkContext.broadcast(weights)
 
@@ -59,3 +65,12 @@ def _one_pass(examples: DataFrame, weights: np.ndarray, improve: Improve, pass_n
 def softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
+
+
+def sum_by_row(rows: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` of a weight matrix, and the sum of the ``changes`` meant for each."""
+    distinct, place = np.unique(rows, return_inverse=True)
+    width = changes.shape[-1]
+    total = np.zeros(len(distinct) * width, changes.dtype)
+    np.add.at(total, (place[..., None] * width + np.arange(width)).ravel(), changes.ravel())
+    return distinct, total.reshape(-1, width)

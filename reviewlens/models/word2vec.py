@@ -1,27 +1,158 @@
-"""Skip-gram word vectors (Mikolov et al., 2013), trained with Spark ML."""
+"""Skip-gram word vectors with negative sampling (Mikolov et al., NIPS 2013).
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+Training is data-parallel, on a matrix of at most ``MATRIX_WORDS`` words. Spark ML's Word2Vec has
+no such bound, since it holds every word that passes the minimum count, and is several times
+slower.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.partitioning import cores, materialize
+from reviewlens.functions.arrays import constant, let
+from reviewlens.functions.arrow import from_matrix, owners
+from reviewlens.models.training import deal_examples, sum_by_row, train
+from reviewlens.operators.joins import join_lookup
+from reviewlens.operators.partitioning import materialize
 from reviewlens.operators.reshape import unnest
-from reviewlens.settings import SEED
+from reviewlens.settings import MATRIX_WORDS, SEED
 
+_WORDS_PER_STEP = 512
+_SHARED_NEGATIVES = 128
+# Words that make up more than this share of the text are skipped at random.
+_COMMON_SHARE = 1e-3
 
-def train_word_vectors(
-    texts: DataFrame, tokens: str, size: int = 100, window: int = 5, min_count: int = 2, passes: int = 10
-) -> DataFrame:
+
+@dataclass(frozen=True)
+class SkipGram:
+    size: int = 100
+    window: int = 5
+    min_count: int = 2
+    passes: int = 10
+    negatives: int = 5
+    learning_rate: float = 0.05
+
+
+def train_word_vectors(texts: DataFrame, tokens: str, setup: SkipGram = SkipGram()) -> DataFrame:
+    """``(word, occurrences, embedding)`` for each token of a stored table used often enough.
+
+    Words too rare to have a place in the trained matrix get the mean vector of the trained words
+    around them, which Spark works out by joins.
+    """
     counts = materialize(
         unnest(texts, [], tokens, "word")
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
+        .where(F.col("occurrences") >= setup.min_count)
+    )
+    limit = MATRIX_WORDS.of(texts)
+    vocabulary = counts.orderBy(F.desc("occurrences"), "word").limit(limit).toArrow()
+    matrix = _train(texts.select("row_id", F.col(tokens).alias("tokens")), vocabulary, setup)
+    trained = texts.sparkSession.createDataFrame(
+        vocabulary.append_column("embedding", from_matrix(matrix))
+    )
+    if len(vocabulary) < limit:
+        return trained
+    trained = materialize(trained)
+    rare = counts.join(trained, "word", "left_anti")
+    placed = rare.join(_context_means(texts, tokens, rare, trained, setup.window), "word", "left")
+    typical = constant(matrix.mean(axis=0).tolist(), "array<float>")
+    return trained.union(placed.withColumn("embedding", F.coalesce("embedding", typical)))
+
+
+def _train(texts: DataFrame, vocabulary: pa.Table, setup: SkipGram) -> np.ndarray:
+    """The word vectors. While training, the context vectors lie below them in the same matrix."""
+    words = len(vocabulary)
+    weights = np.zeros((2 * words, setup.size), dtype=np.float32)
+    if not words:
+        return weights
+    weights[:words] = np.random.default_rng(SEED).uniform(-1, 1, (words, setup.size)) / setup.size
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def improve(own: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
+        for batch in batches:
+            _learn(own, batch["tokens"], shared.value, setup, pass_no)
+
+    dealt = deal_examples(texts, ["row_id"], texts.count())
+    return train(dealt, weights, improve, setup.passes)[:words]
+
+
+def _learn(
+    weights: np.ndarray, texts: pa.Array, vocabulary: pa.Table, setup: SkipGram, pass_no: int
+) -> None:
+    counts = vocabulary["occurrences"].to_numpy()
+    word = pc.index_in(texts.flatten(), vocabulary["word"]).fill_null(-1).to_numpy()
+    random = np.random.default_rng([SEED, pass_no, len(word)])
+    rarity = _COMMON_SHARE * counts.sum() / counts[word]
+    kept = (word >= 0) & (random.random(len(word)) < np.sqrt(rarity) + rarity)
+    word, text = word[kept], owners(texts)[kept]
+    noise = np.cumsum(counts**0.75)
+    rate = setup.learning_rate * (1 - (pass_no - 1) / setup.passes)
+    for start in range(0, len(word), _WORDS_PER_STEP):
+        # The step's own words, followed by those that their windows reach.
+        span = slice(start, start + _WORDS_PER_STEP + setup.window)
+        negatives = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
+        _step(weights, word[span], text[span], negatives, setup, rate)
+
+
+def _step(
+    weights: np.ndarray,
+    word: np.ndarray,
+    text: np.ndarray,
+    negatives: np.ndarray,
+    setup: SkipGram,
+    rate: float,
+) -> None:
+    """Pull each word towards its neighbours' context vectors, and push it from the negatives'."""
+    rows = np.concatenate([word, np.r_[word, negatives] + len(weights) // 2])
+    vectors, change = weights[rows], np.zeros((len(rows), setup.size), weights.dtype)
+    centre, context, noise = np.split(vectors, [len(word), 2 * len(word)])
+    at_centre, at_context, at_noise = np.split(change, [len(word), 2 * len(word)])
+    pairs = np.zeros(len(word), weights.dtype)
+    for gap in range(1, min(setup.window + 1, len(word))):
+        earlier = slice(0, min(len(word) - gap, _WORDS_PER_STEP))
+        later = slice(gap, gap + earlier.stop)
+        closeness = (text[earlier] == text[later]) * np.float32(1 - (gap - 1) / setup.window)
+        for own, other in ((earlier, later), (later, earlier)):
+            pull = closeness * _sigmoid(-np.vecdot(centre[own], context[other]))
+            at_centre[own] += pull[:, None] * context[other]
+            at_context[other] += pull[:, None] * centre[own]
+            pairs[own] += closeness
+    push = _sigmoid(centre @ noise.T) * pairs[:, None] * (setup.negatives / len(negatives))
+    at_centre -= push @ noise
+    at_noise -= push.T @ centre
+    changed, total = sum_by_row(rows, change)
+    # A word that fills much of a step would be thrown too far by the sum of all its pulls.
+    weights[changed] += total / np.maximum(np.sqrt(np.vecdot(total, total)), 1 / rate)[:, None]
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return np.tanh(x / 2) / 2 + 0.5
+
+
+def _context_means(
+    texts: DataFrame, tokens: str, rare: DataFrame, trained: DataFrame, window: int
+) -> DataFrame:
+    """For each rare word, the mean vector of the trained words within ``window`` of its uses."""
+    surroundings = let(
+        words=F.col(tokens),
+        result=f"""transform(words, (word, i) -> struct(
+            word AS word, transform(sequence(i - {window}, i + {window}), j -> get(words, j)) AS near
+        ))""",
+    )
+    uses = join_lookup(unnest(texts, ["row_id"], surroundings), materialize(rare), ["word"], "semi")
+    pairs = unnest(uses, ["word"], "near", "neighbour").groupBy("word", "neighbour").count()
+    vectors = trained.select(F.col("word").alias("neighbour"), "embedding")
+    known = join_lookup(materialize(pairs), vectors, ["neighbour"], row_key=["word"])
+    return (
+        unnest(known, ["word", "count"], "embedding", "value", "axis")
+        .groupBy("word", "axis")
+        .agg(F.expr("float(sum(value * count) / sum(count)) AS value"))
+        .groupBy("word")
+        .agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS embedding"))
     )
-    model = Word2Vec(
-        inputCol=tokens, vectorSize=size, windowSize=window, minCount=min_count, maxIter=passes,
-        numPartitions=cores(texts), seed=SEED,
-    ).fit(texts)
-    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("embedding"))
-    return counts.join(vectors, "word")

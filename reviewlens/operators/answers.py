@@ -1,24 +1,38 @@
 """Answering shoppers' questions from the reviews of the product they ask about."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import questions as asks
-from reviewlens.functions.arrays import let, tally_with_places
+from reviewlens.functions.arrays import constant, let, tally_with_places
 from reviewlens.functions.formatting import preview, stars
 from reviewlens.functions.sentiment import avg_rating, class_count
 from reviewlens.functions.text import plain_tokens
-from reviewlens.lexicons import SENTIMENTS
+from reviewlens.lexicons import SENTIMENTS, STANDARD_QUESTIONS
 from reviewlens.operators.dictionary import english_stop_words
 from reviewlens.operators.ranking import top_per_group
 from reviewlens.operators.search import SearchIndex
 
+ANSWER_COLUMNS = "answer_no question_type row_id score rating_score stars sentiment excerpt".split()
+
 
 def distinct_questions(questions: DataFrame) -> DataFrame:
     """One row per ``question_id``; works on streams too."""
     return questions.dropDuplicates(["question_id"])
 
 
+def ask_every_product(reviews: DataFrame, questions: Sequence[str] = STANDARD_QUESTIONS) -> DataFrame:
+    """The same few ``questions`` for each product that has reviews."""
+    return (
+        reviews.select("product_code")
+        .distinct()
+        .withColumn("question", F.explode(constant(questions, "array<string>")))
+        .withColumn("question_id", F.concat_ws(" ", "product_code", "question"))
+    )
+
+
 def with_features(questions: DataFrame) -> DataFrame:
     """Add the product ``features`` that each question touches."""
     return questions.withColumn("features", asks.features_asked(asks.normalize(F.col("question"))))
@@ -52,7 +66,8 @@ def detailed_answers(routed: DataFrame, index: SearchIndex, k: int = 5) -> DataF
     kept = hits.withColumn("kept", fits | ~any_fits).where("kept")
     excerpt = asks.relevant_sentences(F.col("cleaned_text"), F.col("query_words"), 2)
     return top_per_group(kept, ["question_id"], ["rank_no"], k, "answer_no").select(
-        *"question_id answer_no asked_at question_type row_id score rating_score".split(),
+        *routed.columns,
+        *("answer_no", "row_id", "score", "rating_score"),
         stars(F.col("rating_score")).alias("stars"),
         "sentiment",
         excerpt.alias("excerpt"),

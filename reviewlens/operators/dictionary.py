@@ -59,7 +59,11 @@ class Dictionary:
         self, frame: DataFrame, words: str, row_key: Sequence[str] = ("row_id",)
     ) -> DataFrame:
         """Drop the listed words from the array column ``words``."""
-        unlisted = F.expr(f"filter({words}, (word, i) -> _listed[i] IS NULL)")
+        unlisted = let(
+            words=F.col(words),
+            listed=F.col("_listed"),
+            result="filter(words, (word, i) -> listed[i] IS NULL)",
+        )
         looked_up = self.look_up(frame, words, "_listed", row_key)
         return looked_up.withColumn(words, unlisted).drop("_listed")
 

@@ -7,8 +7,10 @@ from reviewlens.functions.parsing import utc_date
 from reviewlens.functions.text import has_text
 from reviewlens.operators.dedup import TEXT_KEY, collapse_copies
 from reviewlens.operators.partitioning import in_parallel, materialize
+from reviewlens.operators.ranking import number_rows
 from reviewlens.sources import deliveries
 from reviewlens.sources.batch_table import BatchTable
+from reviewlens.sources.csv_files import EXPORT_COLUMNS
 from reviewlens.sources.workspace import Workspace
 
 
@@ -20,8 +22,8 @@ def load_deliveries(files: DataFrame, workspace: Workspace) -> tuple[DataFrame,
     """
     loaded = BatchTable(workspace, "loaded_files", "file_id bigint")
     batch_no = loaded.next_batch_no()
-    files = files.select("file_id", "product_code", "csv_text").distinct()
-    fresh = files.join(loaded.read(), "file_id", "left_anti")
+    files = files.select("file_id", "product_code", "delivered_at", "csv_text")
+    fresh = files.join(loaded.read(), "file_id", "left_anti").dropDuplicates(["file_id"])
     parsed = materialize(deliveries.parse_deliveries(fresh))
     good, bad = deliveries.accepted(parsed), deliveries.rejected(parsed)
     raw_reviews = BatchTable(workspace, "raw_reviews", good.schema)
@@ -35,6 +37,14 @@ def load_deliveries(files: DataFrame, workspace: Workspace) -> tuple[DataFrame,
     return raw_reviews.read(), quarantine.read()
 
 
+def as_reviews(records: DataFrame) -> DataFrame:
+    """Loaded records in the shape of the ``reviews`` input table, numbered in delivery order."""
+    numbered = number_rows(records, ["delivered_at", "file_id", "record_no"], "row_id")
+    return numbered.selectExpr(
+        "row_id", "product_code", *EXPORT_COLUMNS.values(), "delivered_at AS scraped_at"
+    )
+
+
 class ReviewStore:
     """The deduplicated review table, kept current by merging in batches of raw rows.
 

@@ -76,7 +76,11 @@ def compare_in_tiles(
     of each side, either of which may be empty, and returns only what is worth keeping, such as
     the best matches. Both inputs are read twice, so they should be stored tables.
     """
-    keys = list(keys)
+    if not keys:
+        left, right = (side.withColumn("_group", F.lit(0)) for side in (left, right))
+    keys = list(keys or ["_group"])
+    # Fresh column identities, because Spark rejects a cogroup of two views of one table.
+    right = right.toDF(*right.columns)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
         right.select(*keys, F.lit(False))
     )

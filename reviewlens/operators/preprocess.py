@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
-from reviewlens.functions.arrays import constant
+from reviewlens.functions.arrays import constant, let
 from reviewlens.functions.parsing import parse_date, parse_rating
 from reviewlens.lexicons import PLURAL_ENDINGS
 from reviewlens.operators.dedup import first_copies
@@ -47,15 +47,16 @@ def prepare_text(reviews: DataFrame, stop_words: DataFrame, translations: DataFr
 def lemmatize(reviews: DataFrame, stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
     """Add ``tokens_no_stopwords``, and with plurals made singular the ``lemmatized_*`` columns."""
     forms = Dictionary(_word_treatments(stop_words, word_forms))
+    given = {"tokens": F.col("tokens"), "forms": F.col("_forms")}
+    content = let(**given, result="filter(tokens, (token, i) -> forms[i].dropped IS NOT TRUE)")
+    lemmas = F.expr(
+        """array_compact(zip_with(tokens, _forms, (token, form) ->
+               IF(form IS NULL, token, IF(form.dropped, NULL, form.lemma))))"""
+    )
     return (
         forms.look_up(reviews, "tokens", "_forms")
-        .selectExpr(
-            "* EXCEPT (_forms)",
-            "filter(tokens, (token, i) -> _forms[i].dropped IS NOT TRUE) AS tokens_no_stopwords",
-            """filter(zip_with(tokens, _forms, (token, form) -> coalesce(form.lemma, token)),
-                      (lemma, i) -> _forms[i].dropped IS NOT TRUE) AS lemmatized_tokens""",
-        )
-        .withColumn("lemmatized_text", F.array_join("lemmatized_tokens", " "))
+        .withColumns({"tokens_no_stopwords": content, "lemmatized_tokens": lemmas})
+        .selectExpr("* EXCEPT (_forms)", "array_join(lemmatized_tokens, ' ') AS lemmatized_text")
     )
 
 

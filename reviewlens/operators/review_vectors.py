@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import tally
-from reviewlens.functions.arrow import flat_values, from_matrix, owners, sum_rows
+from reviewlens.functions.arrow import flat_values, from_matrix, owners, sum_rows, udf_input
 from reviewlens.functions.numeric import vector_sum
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.neighbours import approximate_nearest, nearest, similarity_matrix
@@ -51,7 +51,7 @@ def mean_vectors(reviews: DataFrame, tokens: str, word_vectors: DataFrame) -> Da
             ["known_tokens", "vector"],
         )
 
-    return reviews.withColumn("_mean", mean(tokens)).select(*reviews.columns, "_mean.*")
+    return reviews.withColumn("_mean", mean(udf_input(tokens))).select(*reviews.columns, "_mean.*")
 
 
 def _mean_by_join(reviews: DataFrame, tokens: str, vectors: DataFrame, width: int) -> DataFrame:

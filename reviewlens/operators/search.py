@@ -54,6 +54,11 @@ class SearchIndex:
     def load(cls, output: Output) -> "SearchIndex":
         return cls(*(output.read(name) for name in ("documents", "vocabulary", "postings")))
 
+    def of_product(self, product_code: str) -> "SearchIndex":
+        """The part of the index for one product; the filter reaches the scans."""
+        own = F.col("product_code") == product_code
+        return SearchIndex(*(table.where(own) for table in vars(self).values()))
+
     def sizes(self) -> DataFrame:
         """The number of documents and of vocabulary terms of each product."""
         documents = self.documents.groupBy("product_code").agg(F.count("*").alias("documents"))

@@ -49,11 +49,13 @@ class Summarizer:
     def _with_textrank(self, texts: DataFrame) -> DataFrame:
         with_terms = self._words_by_sentence(texts, lambda each: text.words(each, 2), "_terms")
         terms = F.expr("transform(_terms, terms -> array_compact(terms))")
-        return with_terms.withColumn("_textrank", textrank_scores(terms))
+        return with_terms.withColumn("_terms", terms).withColumn(
+            "_textrank", textrank_scores("_terms")
+        )
 
     def _with_frequency(self, texts: DataFrame) -> DataFrame:
         with_words = self._words_by_sentence(texts, text.plain_tokens, "_words")
-        return with_words.withColumn("_frequency", frequency_scores(F.col("_words")))
+        return with_words.withColumn("_frequency", frequency_scores("_words"))
 
     def _words_by_sentence(
         self, texts: DataFrame, cut: Callable[[Column], Column], into: str

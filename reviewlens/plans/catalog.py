@@ -1,0 +1,50 @@
+"""All ready-made jobs by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from reviewlens.plans import (
+    annotation,
+    classifiers,
+    embeddings,
+    ingest,
+    preparation,
+    questions,
+    sentiment,
+    staged,
+    streams,
+    summaries,
+    taggers,
+    topics,
+)
+
+MODULES = (
+    ingest,
+    preparation,
+    staged,
+    annotation,
+    taggers,
+    sentiment,
+    classifiers,
+    topics,
+    embeddings,
+    summaries,
+    questions,
+    streams,
+)
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}
+
+
+def stores_results(job: Callable[..., DataFrame]) -> bool:
+    """Whether the job takes an ``output_dir``."""
+    return "output_dir" in inspect.signature(job).parameters

@@ -55,7 +55,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: s
         return local_table(spark, [], classifier.PREDICTION_SCHEMA)
     with Workspace(spark, output_dir).publish("sentiment_classifier") as output:
         classifier.fit_by_pass(reviews)[-1].save(output)
-        scores = SoftmaxClassifier.load(output).probabilities(F.col("features"))
+        scores = SoftmaxClassifier.load(output).probabilities("features")
         predicted = output.write("predictions", classifier.predictions(reviews, scores))
         output.report.update(classifier.held_out_quality(predicted))
     return predicted
@@ -91,7 +91,7 @@ def train_recurrent_classifier(spark: SparkSession, data_dir: str, output_dir: s
         word_ids = output.write("word_ids", sequences.number_words(reviews.where(for_training)))
         encoded = sequences.encode_words(reviews, word_ids)
         RecurrentClassifier.fit(encoded.where(for_training)).save(output)
-        scores = RecurrentClassifier.load(output).probabilities(F.col("word_ids"))
+        scores = RecurrentClassifier.load(output).probabilities("word_ids")
         predicted = output.write("predictions", classifier.predictions(encoded, scores))
         output.report.update(classifier.held_out_quality(predicted))
     return predicted

@@ -43,7 +43,7 @@ def crawl_summary(spark: SparkSession, data_dir: str):
 def load_review_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None):
     """Load delivered CSV files into the raw review table, setting bad files and records aside."""
     files = Tables(spark, data_dir)["review_exports"]
-    return load_deliveries(files, Workspace(spark, output_dir))[0]
+    return load_deliveries(files, Workspace(spark, output_dir))[0].drop("delivered_at")
 
 
 def rejected_export_records(spark: SparkSession, data_dir: str, output_dir: str | None = None):

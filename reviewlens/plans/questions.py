@@ -59,3 +59,12 @@ def summary_answers(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir)
     index = stored_index(tables, Workspace(spark, output_dir))
     return answers.overview_answers(_routed(tables), index, tables["stop_words"])
+
+
+def answer_standard_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """A list of common questions for every product, each answered by three of its reviews."""
+    tables = Tables(spark, data_dir)
+    index = stored_index(tables, Workspace(spark, output_dir))
+    routed = answers.route(answers.ask_every_product(index.documents), tables["stop_words"])
+    answered = answers.detailed_answers(routed, index, k=3)
+    return answered.select("product_code", "question", *answers.ANSWER_COLUMNS)

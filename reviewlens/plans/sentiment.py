@@ -12,7 +12,8 @@ from reviewlens.sources.tables import Tables
 def lexicon_sentiment(spark: SparkSession, data_dir: str):
     """Each raw row's tone, allowing for boosters, negation, contrast and punctuation."""
     tables = Tables(spark, data_dir)
-    scored = views.scored(tables, preprocess.segment(views.raw(tables)))
+    segmented = preprocess.segment(views.raw(tables))
+    scored = sentiment.score_sentiment(segmented, tables["sentiment_lexicon"])
     return scored.select("row_id", "compound", "sentiment")
 
 

@@ -1,0 +1,29 @@
+"""The exact jobs stated in plain SQL (DuckDB dialect) over the input tables.
+
+Each file is named for what it computes, and may read the result of another file by that name.
+The tests compare every job that has a file of its own name with it.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+
+
+def names() -> set[str]:
+    return {path.stem for path in _FOLDER.glob("*.sql")}
+
+
+def statement(name: str) -> str:
+    """One self-contained query: the file ``name`` with all the files that it builds on."""
+    known, steps = names(), {}
+
+    def add(step: str) -> None:
+        text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
+        for source in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+            if source in known and source not in steps:
+                add(source)
+        steps[step] = f"{step} AS (\n{text})"
+
+    add(name)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"

@@ -102,7 +102,8 @@ def _answer(reviews: DataFrame, tables: Tables, output: Output) -> None:
     stop_words = tables["stop_words"]
     routed = answers.route(answers.distinct_questions(tables["questions"]), stop_words)
     index = SearchIndex.build(reviews, stop_words, output)
-    output.write(TABLE, answers.detailed_answers(routed, index).drop("asked_at"))
+    answered = answers.detailed_answers(routed, index)
+    output.write(TABLE, answered.select("question_id", *answers.ANSWER_COLUMNS))
 
 
 def _report(reviews: DataFrame, tables: Tables, output: Output) -> None:

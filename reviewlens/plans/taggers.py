@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import shows_language
 from reviewlens.models import taggers
 from reviewlens.models.language_detector import LanguageDetector
+from reviewlens.models.softmax import SoftmaxClassifier
+from reviewlens.operators.entities import merge_marks
 from reviewlens.operators.partitioning import materialize, spread
+from reviewlens.operators.reshape import unnest
 from reviewlens.operators.sampling import hold_out
+from reviewlens.plans import views
 from reviewlens.sources.tables import Tables
 from reviewlens.sources.workspace import Output, Workspace
 
@@ -20,7 +24,7 @@ def _train_and_tag(
     tokens = materialize(taggers.annotated_tokens(tables["tagged_sentences"]))
     tagger = taggers.fit_tagger(tokens, given)
     tagger.save(output)
-    guess = tagger.predict(F.col("features")).alias(predicted)
+    guess = tagger.predict("features").alias(predicted)
     tagged = tokens.select("sentence_id", "token_no", "word", given, "held_out", guess)
     tagged = output.write("predictions", tagged)
     output.report.update(measure(tagged, given, predicted))
@@ -41,6 +45,28 @@ def train_entity_tagger(spark: SparkSession, data_dir: str, output_dir: str | No
         return _train_and_tag(tables, output, "iob", "predicted_iob", taggers.span_scores)
 
 
+def _apply_to_reviews(tables: Tables, workspace: Workspace, model: str, train: Callable):
+    """Tag the prepared reviews with the saved ``model``, training it first if there is none."""
+    if workspace.find(model) is None:
+        train(tables.spark, tables.folder, workspace.folder)
+    return taggers.tag_reviews(views.prepared(tables), SoftmaxClassifier.load(workspace[model]))
+
+
+def learned_pos_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """Every token of the reviews with the part of speech that its context suggests."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    tagged = _apply_to_reviews(tables, workspace, "pos_tagger", train_pos_tagger)
+    pairs = F.arrays_zip(F.col("cased_tokens").alias("word"), F.col("tags").alias("tag"))
+    return unnest(tagged, ["row_id"], pairs, position="token_no")
+
+
+def learned_entity_mentions(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    """The companies, places and people in the reviews, including those on no list of names."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    marked = _apply_to_reviews(tables, workspace, "entity_tagger", train_entity_tagger)
+    return merge_marks(marked, ["row_id", "product_code"], F.col("cased_tokens"), F.col("tags"))
+
+
 def train_language_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None):
     """Learn and save a statistical language detector, and apply it to the documents."""
     documents = spread(Tables(spark, data_dir)["documents"], "doc_id")

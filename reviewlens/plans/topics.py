@@ -50,6 +50,12 @@ def lda_topic_terms(spark: SparkSession, data_dir: str):
     return LdaModel.fit(_documents(Tables(spark, data_dir))).topic_terms(spark)
 
 
+def lda_review_topics(spark: SparkSession, data_dir: str):
+    """Each review as a mix of the probabilistic topics, and the topic that leads in it."""
+    documents = _documents(Tables(spark, data_dir))
+    return LdaModel.fit(documents).assign(documents)
+
+
 def topic_themes(spark: SparkSession, data_dir: str):
     """Each topic named after the business theme that its top terms match best."""
     return topics.name_topics(lsa_topic_terms(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import let
+from reviewlens.functions.arrays import let, tally_with_places
 from reviewlens.operators.crawl import IDENTITY_LENGTH, distinct_pages, page_records, text_start
 from reviewlens.sources.batch_table import BatchTable
 from reviewlens.sources.workspace import Workspace
@@ -19,10 +19,13 @@ def seen_reviews(pages: DataFrame, workspace: Workspace) -> StreamingJob:
     page and per review, so use the RocksDB state store for large crawls.
     """
     # A review that a page shows twice is cut to its first showing, so that rows count pages.
+    identities = F.expr(
+        f"transform(records, r -> array(r.review_id, left(r.review, {IDENTITY_LENGTH})))"
+    )
     once_per_page = let(
         records=F.col("records"),
-        ids=f"transform(records, r -> array(r.review_id, left(r.review, {IDENTITY_LENGTH})))",
-        result="filter(records, (r, i) -> r.review != '' AND array_position(ids, ids[i]) = i + 1)",
+        shown=tally_with_places(identities),
+        result="filter(transform(shown, first -> records[first.place]), r -> r.review != '')",
     )
     parsed = distinct_pages(pages.select("page_id", "product_code", "fetched_at", "html"))
     changed = (
