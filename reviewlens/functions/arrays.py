@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAIRS = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+
 
 def let(*, result: str, **steps: Column | str) -> Column:
     """Evaluate the SQL expression ``result`` after a series of named steps.
@@ -13,13 +15,14 @@ def let(*, result: str, **steps: Column | str) -> Column:
     A step is a Column, or SQL over the earlier steps. Each is computed once per row. Spark would
     otherwise repeat an expression wherever it is used, and inside a lambda once per element.
     """
-    columns = {name: step for name, step in steps.items() if isinstance(step, Column)}
+    columns = [step.alias(name) for name, step in steps.items() if isinstance(step, Column)]
     # Folding an empty array hands the start value, evaluated once, to the finishing lambda.
+    keep = "(kept, unused) -> kept"
     for name, step in reversed(steps.items()):
-        value = f"given.{name}" if name in columns else step
-        result = f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {result})"
-    given = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return F.call_function("transform", F.array(given), F.expr(f"given -> {result}"))[0]
+        value = f"given.{name}" if isinstance(step, Column) else step
+        result = f"aggregate(array(), {value}, {keep}, {name} -> {result})"
+    finish = F.expr(f"given -> {result}")
+    return F.call_function("aggregate", F.array(), F.struct(*columns), F.expr(keep), finish)
 
 
 def constant(value: list | tuple | dict, data_type: str) -> Column:
@@ -35,15 +38,12 @@ def sql_list(words: Iterable[str]) -> str:
 
 def adjacent_pairs(words: Column) -> Column:
     """Each word joined to the next by a blank; one element fewer than ``words``."""
-    return let(
-        words=words,
-        result="transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))",
-    )
+    return let(words=words, result=_PAIRS)
 
 
 def with_pairs(words: Column) -> Column:
     """The words followed by their adjacent pairs."""
-    return F.flatten(F.transform(F.array(words), lambda own: F.concat(own, adjacent_pairs(own))))
+    return let(words=words, result=f"concat(words, {_PAIRS})")
 
 
 def tally(items: Column) -> Column:

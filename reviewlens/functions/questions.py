@@ -41,9 +41,9 @@ def features_asked(question: Column) -> Column:
 
 
 def subject_words(question: Column) -> Column:
-    """The words of a question without those that merely make it one."""
+    """The ASCII words of a question, read without its '?', except those that just frame it."""
     return let(
-        words=text.words(F.replace(question, F.lit("?"))),
+        words=text.words(F.translate(question, "_?", " ")),
         result=f"filter(words, word -> word NOT IN {sql_list(QUESTION_WORDS)})",
     )
 

@@ -1,9 +1,12 @@
 """Cleaning review text and cutting it into sentences, tokens and words.
 
-The patterns use possessive quantifiers, so their time is linear in the text and they need no
-stack, whatever the text holds.
+No pattern backtracks further than one word or repeats a group recursively, so the time is linear
+in the text and the stack stays flat, whatever the text holds. Where a pattern starts with a
+look-ahead or a spelled-out character list, that is the form Java rejects a position fastest with.
 """
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +14,16 @@ SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
 
 # A tag within one line. An unclosed '<' is captured and put back, so it is scanned only once.
-_MARKUP = r"<[^>\n]*+>|(<[^>\n]*+)"
-_LINK = rf"(?:http|www[^\n]){NOT_SPACE}++"
-_SPECIAL = rf"[^a-z A-Z0-9.,!?{SPACE}]++"
-_IRREGULAR_SPACE = r"[^!-~]{2,}+|[^ -~]"
-
-_SENTENCE_END = r"([!?]|[^.]\.) "
+_MARKUP = r"(?=<)(?:<[^>\n]*+>|(<[^>\n]*+))"
+_LINK = rf"(?=[hw])(?:http|www[^\n]){NOT_SPACE}+"
+_SPECIAL = rf"[^{ascii_letters}{digits} .,!?](?<!{SPACE})"
+# Once special characters are gone, whatever is not visible ASCII is white space.
+_IRREGULAR_SPACE = r"[^!-~](?:[^!-~]+|(?<! ))"
+
+# A blank after '!', '?', or a period that neither follows a period nor opens the sentence.
+_SENTENCE_END = r" (?<=[!?] |(?!\G)(?<=[^.])\. )"
 # A word keeps commas before digits, and periods that do not end the sentence.
-_TOKEN = r"(?:[^ .,!?]++|,(?=[0-9])|\.{2,}+(?!\z)|\.(?![. ]|\z))++|\.++|[,!?]"
+_TOKEN = r"(?! )(?:(?:\w+|,(?=\d)|\.{2,}+(?!\z)|\.(?![. ]|\z))++|\.+|[,!?])"
 
 
 def strip(text: Column) -> Column:
@@ -58,8 +63,7 @@ def clean(text: Column, keep_case: bool = False) -> Column:
 
 def sentences(cleaned: Column) -> Column:
     """Cut a cleaned text at each blank after ``!``, ``?`` or a single period."""
-    lines = F.split(F.regexp_replace(cleaned, _SENTENCE_END, "$1\n"), "\n")
-    return F.array_remove(lines, "")
+    return F.array_remove(F.split(cleaned, _SENTENCE_END), "")
 
 
 def tokens(cleaned: Column) -> Column:
@@ -72,14 +76,14 @@ def plain_tokens(cleaned: Column) -> Column:
     return F.filter(tokens(cleaned), lambda token: ~token.rlike("[.,!?]"))
 
 
-def words(lower_case: Column, min_length: int = 1) -> Column:
-    """The runs of ASCII letters and digits that have at least ``min_length`` characters."""
-    return _all_matches(lower_case, f"[a-z0-9]{{{min_length},}}+")
+def words(cleaned: Column, min_length: int = 1) -> Column:
+    """The runs of letters and digits in a cleaned text that have at least ``min_length``."""
+    return _all_matches(cleaned, rf"\w{{{min_length},}}")
 
 
 def letter_runs(text: Column) -> Column:
     """The lower-cased words of a raw text in any script."""
-    return _all_matches(F.lower(F.coalesce(text, F.lit(""))), r"[\p{L}\p{M}]++")
+    return _all_matches(F.lower(F.coalesce(text, F.lit(""))), r"[\p{L}\p{M}]+")
 
 
 def spelling_key(text: Column) -> Column:

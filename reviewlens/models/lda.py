@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrow import from_matrix, list_sizes, owners, udf_input
+from reviewlens.functions.arrow import from_matrix, udf_input
 from reviewlens.models.lsa import topic_count
-from reviewlens.operators.partitioning import pin
 from reviewlens.operators.reduce import sum_over_partitions
 from reviewlens.operators.reshape import local_table
-from reviewlens.operators.terms import Vocabulary
+from reviewlens.operators.terms import Cells, Vocabulary
 from reviewlens.settings import SEED
 
 _INFERENCE_STEPS = 25
@@ -43,11 +42,11 @@ class LdaModel:
         model = np.random.default_rng(SEED).gamma(100, 0.01, shape)
         if not vocabulary.terms:
             return cls(vocabulary, model, 1.0)
-        counts = pin(vocabulary.weigh(documents).select("term_weights"))
+        terms = documents.select("terms")
         for _ in range(passes):
-            (expected,) = sum_over_partitions(counts, partial(_expected_counts, model))
+            (expected,) = sum_over_partitions(terms, partial(_expected_counts, vocabulary, model))
             model = expected + 1 / len(model)
-        ((bound, uses),) = sum_over_partitions(counts, partial(_likelihood_bound, model))
+        ((bound, uses),) = sum_over_partitions(terms, partial(_likelihood_bound, vocabulary, model))
         bound -= _divergence_from_prior(model, 1 / len(model))
         return cls(vocabulary, model, math.exp(-bound / uses))
 
@@ -64,60 +63,57 @@ class LdaModel:
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the ``topic_mix``, its ``dominant_topic`` and that one's share."""
-        topics = self.topics
 
         @F.arrow_udf("array<double>")
-        def mix(term_weights: pa.Array) -> pa.Array:
-            mixes = _infer(topics, term_weights)[0]
+        def mix(terms: pa.Array) -> pa.Array:
+            mixes, _ = _infer(self.topics, self.vocabulary.cells(terms), len(terms))
             return from_matrix(mixes / mixes.sum(axis=1, keepdims=True))
 
-        weighted = self.vocabulary.weigh(documents)
-        return weighted.withColumn("topic_mix", mix(udf_input("term_weights"))).selectExpr(
-            *documents.drop("terms").columns,
+        return documents.withColumn("topic_mix", mix(udf_input("terms"))).selectExpr(
+            "* EXCEPT (terms, topic_mix)",
             "int(array_position(topic_mix, array_max(topic_mix))) - 1 AS dominant_topic",
             "array_max(topic_mix) AS topic_score",
             "topic_mix",
         )
 
 
-def _infer(topics: np.ndarray, reviews: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _infer(topics: np.ndarray, cells: Cells, reviews: int) -> tuple[np.ndarray, np.ndarray]:
     """Each review's Dirichlet parameters over the topics, and each topic's part of each count."""
-    term, count = _terms_and_counts(reviews)
-    sizes, review = list_sizes(reviews), owners(reviews)
-    affinity = np.exp(_expected_logs(topics)).take(term, axis=1)
-    mixes = np.ones((len(topics), len(reviews)))
+    sizes = np.bincount(cells.row, minlength=reviews)
+    affinity = np.exp(_expected_logs(topics)).take(cells.term, axis=1)
+    mixes = np.ones((len(topics), reviews))
     for _ in range(_INFERENCE_STEPS):
         parts = np.exp(_digamma(mixes)).repeat(sizes, axis=1)
         parts *= affinity
-        parts *= count / parts.sum(axis=0)
-        mixes = np.array([np.bincount(review, own, len(reviews)) for own in parts]) + 1 / len(topics)
+        parts *= cells.uses / parts.sum(axis=0)
+        mixes = np.array([np.bincount(cells.row, own, reviews) for own in parts]) + 1 / len(topics)
     return mixes.T, parts
 
 
-def _expected_counts(topics: np.ndarray, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+def _expected_counts(
+    vocabulary: Vocabulary, topics: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> tuple[np.ndarray]:
     expected = np.zeros_like(topics)
     for batch in batches:
-        term, _ = _terms_and_counts(batch["term_weights"])
-        for topic, parts in enumerate(_infer(topics, batch["term_weights"])[1]):
-            expected[topic] += np.bincount(term, parts, topics.shape[1])
+        cells = vocabulary.cells(batch["terms"])
+        for topic, parts in enumerate(_infer(topics, cells, len(batch))[1]):
+            expected[topic] += np.bincount(cells.term, parts, topics.shape[1])
     return (expected,)
 
 
-def _likelihood_bound(topics: np.ndarray, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+def _likelihood_bound(
+    vocabulary: Vocabulary, topics: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> tuple[np.ndarray]:
     """The reviews' share of the evidence lower bound, and their number of term uses."""
-    totals = np.zeros(2)
+    bound = uses = 0.0
     for batch in batches:
-        reviews = batch["term_weights"]
-        (term, count), mixes = _terms_and_counts(reviews), _infer(topics, reviews)[0]
-        joint = np.exp(_expected_logs(mixes)[owners(reviews)] + _expected_logs(topics).T[term])
-        bound = count @ np.log(joint.sum(axis=1)) - _divergence_from_prior(mixes, 1 / len(topics))
-        totals += bound, count.sum()
-    return (totals,)
-
-
-def _terms_and_counts(reviews: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    cells = reviews.flatten()
-    return cells.field("term_no").to_numpy(), cells.field("term_count").to_numpy()
+        cells = vocabulary.cells(batch["terms"])
+        mixes, _ = _infer(topics, cells, len(batch))
+        joint = np.exp(_expected_logs(mixes)[cells.row] + _expected_logs(topics).T[cells.term])
+        bound += cells.uses @ np.log(joint.sum(axis=1))
+        bound -= _divergence_from_prior(mixes, 1 / len(topics))
+        uses += cells.uses.sum()
+    return (np.array([bound, uses]),)
 
 
 def _expected_logs(rows: np.ndarray) -> np.ndarray:

@@ -13,14 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrow import (
-    factorize,
-    from_matrix,
-    owners,
-    to_lists,
-    udf_input,
-    unit_rows,
-)
+from reviewlens.functions.arrow import factorize, from_matrix, to_lists, udf_input, unit_rows
 from reviewlens.models.linalg import add_gram, fix_signs, highest, singular_vectors
 from reviewlens.operators.partitioning import materialize, spread
 from reviewlens.operators.reduce import sum_over_partitions
@@ -59,13 +52,12 @@ class LsaModel:
         def moments(batches: Iterator[pa.RecordBatch]):
             gram, sums = np.zeros((size, size)), np.zeros(size)
             for batch in batches:
-                row, term, weight = _cells(batch["term_weights"])
+                row, term, _, weight = vocabulary.cells(batch["terms"])
                 add_gram(gram, row, term, weight)
                 sums += np.bincount(term, weight, size)
             return gram, sums
 
-        weighted = vocabulary.weigh(documents).select("term_weights")
-        gram, sums = sum_over_partitions(weighted, moments)
+        gram, sums = sum_over_partitions(documents.select("terms"), moments)
         values, components = singular_vectors(gram, topics or topic_count(reviews))
         means = sums / max(reviews, 1)
         along_topics = values**2 - reviews * (components @ means) ** 2
@@ -74,13 +66,12 @@ class LsaModel:
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the ``dominant_topic`` and the cosine with it, ``topic_score``."""
-        components = self.components
 
         @F.arrow_udf("struct<dominant_topic: int, topic_score: double>")
-        def strongest(term_weights: pa.Array) -> pa.Array:
-            row, term, weight = _cells(term_weights)
-            coordinates = np.zeros((len(term_weights), max(len(components), 1)))
-            for topic, component in enumerate(components):
+        def strongest(terms: pa.Array) -> pa.Array:
+            row, term, _, weight = self.vocabulary.cells(terms)
+            coordinates = np.zeros((len(terms), max(len(self.components), 1)))
+            for topic, component in enumerate(self.components):
                 coordinates[:, topic] = np.bincount(row, weight * component[term], len(coordinates))
             coordinates = unit_rows(coordinates, _NO_DIRECTION)
             return pa.StructArray.from_arrays(
@@ -88,9 +79,8 @@ class LsaModel:
                 ["dominant_topic", "topic_score"],
             )
 
-        weighted = self.vocabulary.weigh(documents)
-        assigned = weighted.withColumn("_topic", strongest(udf_input("term_weights")))
-        return assigned.select(*documents.drop("terms").columns, "_topic.*")
+        assigned = documents.withColumn("_topic", strongest(udf_input("terms")))
+        return assigned.selectExpr("* EXCEPT (terms, _topic)", "_topic.*")
 
     def top_terms(self, spark: SparkSession, k: int = 15) -> DataFrame:
         """Each topic's ``k`` terms of highest signed weight, with the topic's strength."""
@@ -131,11 +121,6 @@ class LsaModel:
         )
 
 
-def _cells(term_weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells = term_weights.flatten()
-    return owners(term_weights), cells.field("term_no").to_numpy(), cells.field("weight").to_numpy()
-
-
 _PRODUCT_TOPICS = """
     product_code string, topic int, reviews bigint, vocabulary_size int, singular_value double,
     top_terms array<string>"""

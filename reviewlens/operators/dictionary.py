@@ -9,70 +9,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reviewlens.errors import ReviewLensError
-from reviewlens.functions.arrays import constant, let
+from reviewlens.functions.arrays import constant, let, sql_list
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.partitioning import gather_if_small, materialize
 from reviewlens.operators.reshape import unnest
 from reviewlens.settings import DICTIONARY_ENTRIES
 
-_WORDS_PER_BUCKET = 4
-
 
 class Dictionary:
-    """A table of two columns, a unique word and its value, ready to be applied to token arrays.
+    """A table of unique words, with or without a value each, ready to be applied to token arrays.
 
     A table within ``DICTIONARY_ENTRIES`` becomes a constant in the plan, so the tokens stay in
     their row and nothing is shuffled. A larger one is joined to the exploded tokens.
     """
 
     def __init__(self, entries: DataFrame):
-        self._entries = entries.toDF("_word", "_value")
-        self._value_type = self._entries.schema["_value"].dataType.simpleString()
+        has_values = len(entries.columns) > 1
+        entries = (entries if has_values else entries.selectExpr("*", "true")).toDF("_word", "_value")
         limit = DICTIONARY_ENTRIES.of(entries)
-        head = self._entries.limit(limit + 1).toArrow()
-        if head.num_rows <= limit:
-            self._buckets = self._as_buckets(head)
+        head = entries.limit(limit + 1).toArrow()
+        # _value is the SQL for the value of `word`, and _sources are the columns that it reads.
+        self._stored = None
+        if head.num_rows > limit:
+            self._stored = materialize(entries)
+            self._sources, self._value = {"own": F.col("_own")}, "own[word]"
+        elif has_values:
+            buckets, value_type = _into_buckets(head), entries.schema["_value"].dataType
+            data_type = f"array<map<string, {value_type.simpleString()}>>"
+            self._sources = {"buckets": constant(buckets, data_type)}
+            self._value = f"buckets[int(crc32(binary(word)) & {len(buckets) - 1})][word]"
         else:
-            self._buckets = None
-            self._entries = materialize(self._entries)
+            listed = sql_list(head["_word"].to_pylist())
+            self._sources, self._value = {}, f"IF(word IN {listed}, true, NULL)"
 
     def look_up(
-        self, frame: DataFrame, words: str, into: str, row_key: Sequence[str] = ("row_id",)
+        self,
+        frame: DataFrame,
+        words: str,
+        into: str,
+        row_key: Sequence[str] = ("row_id",),
+        each: str = "{value}",
     ) -> DataFrame:
-        """Add ``into``: the array ``words``, or array of arrays, with each word's value or null."""
-        nested = isinstance(frame.schema[words].dataType.elementType, ArrayType)
-
-        def each_word(value: str) -> str:
-            if nested:
-                return f"transform(words, part -> transform(part, word -> {value}))"
-            return f"transform(words, word -> {value})"
+        """Set ``into`` to the array ``words``, or array of arrays, with each word's value or null.
 
-        if self._buckets is not None:
-            value = "buckets[int(crc32(binary(word)) % size(buckets))][word]"
-            values = let(words=F.col(words), buckets=self._buckets, result=each_word(value))
+        ``each`` is SQL for what to put in a word's place, made of ``word`` and ``{value}``.
+        """
+        result = f"transform(words, word -> {each.format(value=self._value)})"
+        nested = isinstance(frame.schema[words].dataType.elementType, ArrayType)
+        if nested:
+            result = f"transform(words, words -> {result})"
+        values = let(words=F.col(words), **self._sources, result=result)
+        if self._stored is None:
             return frame.withColumn(into, values)
         joined = self._with_own_entries(frame, F.flatten(words) if nested else words, row_key)
-        values = let(words=F.col(words), own=F.col("_own"), result=each_word("own[word]"))
-        return joined.select(*frame.columns, values.alias(into))
+        return joined.withColumn(into, values).drop("_own")
+
+    def blank_out(
+        self, frame: DataFrame, words: str, row_key: Sequence[str] = ("row_id",)
+    ) -> DataFrame:
+        """Put null in place of the listed words in the column ``words``."""
+        return self.look_up(frame, words, words, row_key, "IF({value} IS NULL, word, NULL)")
 
     def remove_from(
         self, frame: DataFrame, words: str, row_key: Sequence[str] = ("row_id",)
     ) -> DataFrame:
         """Drop the listed words from the array column ``words``."""
-        unlisted = let(
-            words=F.col(words),
-            listed=F.col("_listed"),
-            result="filter(words, (word, i) -> listed[i] IS NULL)",
-        )
-        looked_up = self.look_up(frame, words, "_listed", row_key)
-        return looked_up.withColumn(words, unlisted).drop("_listed")
-
-    def _as_buckets(self, entries: pa.Table) -> Column:
-        # Spark searches a map entry by entry, so the words go into many tiny maps by checksum.
-        buckets = [{} for _ in range(entries.num_rows // _WORDS_PER_BUCKET + 1)]
-        for word, value in zip(*entries.to_pydict().values()):
-            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
-        return constant(buckets, f"array<map<string, {self._value_type}>>")
+        return self.blank_out(frame, words, row_key).withColumn(words, F.array_compact(words))
 
     def _with_own_entries(
         self, frame: DataFrame, words: Column | str, row_key: Sequence[str]
@@ -85,7 +87,7 @@ class Dictionary:
         frame = materialize(frame)
         uses = unnest(frame, row_key, F.array_distinct(words), "_word")
         own = (
-            join_lookup(uses, self._entries, ["_word"], row_key=row_key)
+            join_lookup(uses, self._stored, ["_word"], row_key=row_key)
             .groupBy(*row_key)
             .agg(F.expr("map_from_entries(collect_list(struct(_word, _value))) AS _own"))
         )
@@ -94,5 +96,12 @@ class Dictionary:
 
 def english_stop_words(stop_words: DataFrame) -> Dictionary:
     """The English part of a ``(word, lang)`` table of function words."""
-    words = gather_if_small(stop_words).where("lang = 'en'").select("word").distinct()
-    return Dictionary(words.withColumn("listed", F.lit(True)))
+    return Dictionary(gather_if_small(stop_words).where("lang = 'en'").select("word").distinct())
+
+
+def _into_buckets(entries: pa.Table) -> list[dict]:
+    """Spark searches a map entry by entry, so the words go into many tiny maps by checksum."""
+    buckets = [{} for _ in range(1 << (entries.num_rows // 3).bit_length())]
+    for word, value in zip(*entries.to_pydict().values()):
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+    return buckets

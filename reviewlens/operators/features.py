@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import sql_list
+from reviewlens.functions.arrays import let, sql_list
 from reviewlens.functions.sentiment import avg_compound, avg_rating
+from reviewlens.functions.text import tokens
 from reviewlens.lexicons import PRODUCT_FEATURES
 from reviewlens.operators.pros_cons import opinions
 from reviewlens.operators.ranking import count_uses, most_used, top_per_group
@@ -63,16 +64,17 @@ def feature_sentiment(scored: DataFrame) -> DataFrame:
 
     Each review is first reduced to one row per feature it names, so one shuffle is enough.
     """
-    per_feature = F.expr(
-        """transform(array_distinct(product_features.feature), name -> struct(
-               name AS feature,
-               size(filter(product_features, mention -> mention.feature = name)) AS mentions,
-               filter(opinions, opinion -> array_contains(opinion.tokens, name)).kind AS kinds))"""
-    )
     relevant = F.when(F.size("product_features") > 0, opinions(F.col("sentences")))
-    review = ["product_code", "compound", "rating_score"]
+    per_feature = let(
+        named=F.col("product_features.feature"),
+        opinions=F.transform(relevant, lambda own: own.withField("words", tokens(own["sentence"]))),
+        result="""transform(array_distinct(named), name -> struct(
+            name AS feature,
+            size(named) - size(array_remove(named, name)) AS mentions,
+            filter(opinions, opinion -> array_contains(opinion.words, name)).kind AS kinds))""",
+    )
     return (
-        unnest(scored.withColumn("opinions", relevant), review, per_feature)
+        unnest(scored, ["product_code", "compound", "rating_score"], per_feature)
         .groupBy("product_code", "feature")
         .agg(
             F.sum("mentions").alias("mentions"),

@@ -27,9 +27,10 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join ``rows`` to a stored ``lookup`` table that has few rows per key.
 
-    A side that is small enough is broadcast. Otherwise the rows of each frequent key are dealt
-    out by ``row_key`` over as many tasks as they need, and only those keys' lookup rows are
-    copied. ``key_counts`` (the ``on`` columns and ``count``) saves the pass that counts the keys.
+    A lookup that is small enough is broadcast. Otherwise the keys of ``rows`` are counted, unless
+    ``key_counts`` (the ``on`` columns and ``count``) is given. If they are few, only their lookup
+    rows are shuffled. The rows of each frequent key are dealt out by ``row_key`` over as many
+    tasks as they need, and that key's lookup rows are copied to each.
     """
     on = list(on)
     if fits_broadcast(lookup):
@@ -37,7 +38,9 @@ def join_lookup(
 
     key_hash = F.xxhash64(*on).alias("_key")
     if key_counts is None:
-        counts = rows.groupBy(key_hash).count()
+        counts = materialize(rows.groupBy(key_hash).count())
+        if fits_broadcast(counts):
+            lookup = lookup.join(F.broadcast(counts), F.xxhash64(*on) == F.col("_key"), "semi")
     else:
         counts = key_counts.select(key_hash, "count")
     per_task = ROWS_PER_KEY.of(rows)

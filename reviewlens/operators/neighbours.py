@@ -5,6 +5,7 @@ along, so the two sides of a search must not share column names beyond the group
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,31 +68,16 @@ def approximate_nearest(
     """
     own_id, other_id = ids
     cell = [*keys, "_cell"]
-    # Of many equal vectors only the lowest ids can be anyone's neighbour. The rest just seek.
-    findable = top_per_group(vectors, [*keys, F.xxhash64("vector")], [own_id], k + 1, "_copy")
-    visits = materialize(
-        vectors.join(findable.select(own_id, "_copy"), own_id, "left").selectExpr(
-            *keys,
-            own_id,
-            "vector",
-            "_copy IS NOT NULL AS _findable",
-            "0L AS _cell",
-            "1D AS _closeness",
-            "1 AS _probe",
-        )
-    )
-    lives_here = F.col("_findable") & (F.col("_probe") == 1)
-    for _ in range(_MAX_DEPTH):
-        sizes = visits.where(lives_here).groupBy(*cell).count()
-        crowded = materialize(sizes.where(F.col("count") > probes * cell_size))
-        if crowded.isEmpty():
-            break
-        centres = materialize(_cluster(visits.where(lives_here), crowded, own_id, cell_size))
-        visits = materialize(_descend(visits, crowded, centres, own_id, probes))
-
-    seekers = visits.select(*cell, own_id, "vector")
-    residents = visits.where(lives_here).select(*cell, F.col(own_id).alias(other_id), "vector")
-    matches = _best_per_tile(seekers, residents, ids, k + 1, cell).drop("_cell")
+    vectors = vectors.select(*keys, own_id, "vector")
+    visits = vectors.selectExpr("*", "0L AS _cell", "true AS _resident")
+    large = materialize(vectors.groupBy(*keys).count().where(F.col("count") > probes * cell_size))
+    if not large.isEmpty():
+        split = partial(join_lookup, lookup=large, on=keys, row_key=[own_id], key_counts=large)
+        placed = _place_in_cells(split(vectors, how="semi"), keys, own_id, k, cell_size, probes)
+        visits = split(visits, how="anti").unionByName(placed)
+
+    residents = visits.where("_resident").select(*cell, F.col(own_id).alias(other_id), "vector")
+    matches = _best_per_tile(visits.drop("_resident"), residents, ids, k + 1, cell).drop("_cell")
     return _best_overall(matches.where(F.col(own_id) != F.col(other_id)), [own_id], other_id, k)
 
 
@@ -151,6 +137,28 @@ def _unit_matrix(rows: pa.Table) -> np.ndarray:
     return unit_rows(to_matrix(rows["vector"]).astype(np.float64))
 
 
+def _place_in_cells(
+    vectors: DataFrame, keys: Sequence[str], own_id: str, k: int, cell_size: int, probes: int
+) -> DataFrame:
+    """Each row once for every ``_cell`` that it searches, marked ``_resident`` where it lives."""
+    # Of many equal vectors only the lowest ids can be anyone's neighbour. The rest just search.
+    findable = top_per_group(vectors, [*keys, F.xxhash64("vector")], [own_id], k + 1, "_copy")
+    visits = materialize(
+        vectors.join(findable.select(own_id, "_copy"), own_id, "left").selectExpr(
+            "*", "0L AS _cell", "1D AS _closeness", "1 AS _probe"
+        )
+    )
+    resident = F.col("_copy").isNotNull() & (F.col("_probe") == 1)
+    for _ in range(_MAX_DEPTH):
+        sizes = visits.where(resident).groupBy(*keys, "_cell").count()
+        crowded = materialize(sizes.where(F.col("count") > probes * cell_size))
+        if crowded.isEmpty():
+            break
+        centres = materialize(_cluster(visits.where(resident), crowded, own_id, cell_size))
+        visits = materialize(_descend(visits, crowded, centres, own_id, probes))
+    return visits.select(*vectors.columns, "_cell", resident.alias("_resident"))
+
+
 def _cluster(residents: DataFrame, crowded: DataFrame, own_id: str, cell_size: int) -> DataFrame:
     """Centres for the parts of each crowded cell, by spherical k-means on a bounded sample."""
     cell = crowded.drop("count").columns

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
-from reviewlens.functions.arrays import constant, let
+from reviewlens.functions.arrays import constant
 from reviewlens.functions.parsing import parse_date, parse_rating
 from reviewlens.lexicons import PLURAL_ENDINGS
 from reviewlens.operators.dedup import first_copies
-from reviewlens.operators.dictionary import Dictionary
+from reviewlens.operators.dictionary import Dictionary, english_stop_words
 from reviewlens.operators.language import detect_language, translate
-from reviewlens.operators.partitioning import gather_if_small, spread
+from reviewlens.operators.partitioning import gather_if_small, in_parallel, spread
 from reviewlens.operators.reshape import column_or_null
 
 
@@ -46,30 +46,28 @@ def prepare_text(reviews: DataFrame, stop_words: DataFrame, translations: DataFr
 
 def lemmatize(reviews: DataFrame, stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
     """Add ``tokens_no_stopwords``, and with plurals made singular the ``lemmatized_*`` columns."""
-    forms = Dictionary(_word_treatments(stop_words, word_forms))
-    given = {"tokens": F.col("tokens"), "forms": F.col("_forms")}
-    content = let(**given, result="filter(tokens, (token, i) -> forms[i].dropped IS NOT TRUE)")
-    lemmas = F.expr(
-        """array_compact(zip_with(tokens, _forms, (token, form) ->
-               IF(form IS NULL, token, IF(form.dropped, NULL, form.lemma))))"""
-    )
-    return (
-        forms.look_up(reviews, "tokens", "_forms")
-        .withColumns({"tokens_no_stopwords": content, "lemmatized_tokens": lemmas})
-        .selectExpr("* EXCEPT (_forms)", "array_join(lemmatized_tokens, ' ') AS lemmatized_text")
+    content = "tokens_no_stopwords"
+    stops, lemmas = in_parallel(
+        reviews.sparkSession,
+        lambda: english_stop_words(stop_words),
+        lambda: Dictionary(_inflections(word_forms)),
     )
+    kept = stops.remove_from(reviews.withColumn(content, F.col("tokens")), content)
+    lemmatized = lemmas.look_up(kept, content, "lemmatized_tokens", each="coalesce({value}, word)")
+    return lemmatized.withColumn("lemmatized_text", F.array_join("lemmatized_tokens", " "))
 
 
-def _word_treatments(stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
-    """Every word that lemmatizing changes, with ``(dropped, lemma)``.
+def _inflections(word_forms: DataFrame) -> DataFrame:
+    """Every word whose lemma is another word, with that lemma.
 
     The ending rules are applied backwards to the listed nouns, once, so that each token of the
-    reviews costs a single lookup. Being a stop word comes first, then an irregular base form,
-    then the shortest noun that the word can be a form of.
+    reviews costs a single lookup. An irregular base form comes first, then the shortest noun that
+    the word can be a form of.
     """
     endings = constant([("", ""), *PLURAL_ENDINGS], "array<array<string>>")
-    dropped = stop_words.where("lang = 'en'").selectExpr("word", "-2 AS priority", "word AS lemma")
-    irregular = word_forms.where("base_form IS NOT NULL").selectExpr("word", "-1", "base_form")
+    irregular = word_forms.where("base_form IS NOT NULL").selectExpr(
+        "word", "-1 AS priority", "base_form AS lemma"
+    )
     regular = (
         word_forms.where("pos_tag = 'NN'")
         .select("word", F.explode(endings).alias("ending"))
@@ -81,9 +79,8 @@ def _word_treatments(stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
         )
     )
     return (
-        gather_if_small(dropped.union(irregular).union(regular))
+        gather_if_small(irregular.union(regular))
         .groupBy("word")
-        .agg(F.expr("min(struct(priority, lemma)) AS best"))
-        .where("best.priority = -2 OR best.lemma != word")
-        .selectExpr("word", "struct(best.priority = -2 AS dropped, best.lemma AS lemma)")
+        .agg(F.expr("min(struct(priority, lemma)).lemma AS lemma"))
+        .where("lemma != word")
     )

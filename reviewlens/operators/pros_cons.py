@@ -30,8 +30,7 @@ def opinions(
             bad=f"size(filter(tokens, token -> token IN {sql_list(faults)}))",
             result="""IF(good = bad, NULL, struct(
                 sentence_no AS sentence_no, IF(good > bad, 'pro', 'con') AS kind,
-                sentence AS sentence, good AS positive_hits, bad AS negative_hits,
-                tokens AS tokens))""",
+                sentence AS sentence, good AS positive_hits, bad AS negative_hits))""",
         )
 
     return F.array_compact(F.transform(sentences, weigh))

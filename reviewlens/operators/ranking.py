@@ -37,14 +37,17 @@ def _first_rows(frame: DataFrame, keys: Order, order: Order, k: int, rank: str)
     return frame.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def count_uses(uses: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
-    """Count rows per ``keys`` as ``name``, noting in ``first_use`` where each first appears.
+def first_use(position: str) -> Column:
+    """Aggregate: the lowest (``row_id``, ``position``), packed into one number that sorts alike.
 
-    ``first_use`` orders like (``row_id``, ``position``). It is one number because a struct would
-    force a sort-based aggregation.
+    The minimum of a struct would force a sort-based aggregation.
     """
-    place = F.expr(f"CAST(row_id AS decimal(19, 0)) * 2147483648 + {position}")
-    return uses.groupBy(*keys).agg(F.count("*").alias(name), F.min(place).alias("first_use"))
+    return F.expr(f"min({position} + CAST(row_id AS decimal(19, 0)) * 2147483648) AS first_use")
+
+
+def count_uses(uses: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
+    """Count rows per ``keys`` as ``name``, noting in ``first_use`` where each first appears."""
+    return uses.groupBy(*keys).agg(F.count("*").alias(name), first_use(position))
 
 
 def most_used(counts: DataFrame, keys: Sequence[str], name: str, k: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Adding up fixed-size numeric summaries of a table's partitions."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -8,18 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.settings import SUMMARIES_PER_TASK
+from reviewlens.settings import MIB, SUMMARIES_PER_TASK
 
 Arrays = tuple[np.ndarray, ...]
 
+_COLLECTED_BYTES = 256 * MIB
+
 
 def sum_over_partitions(
     frame: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Arrays]
 ) -> Arrays:
     """Apply ``summarize`` to each partition of a stored table and add the results array by array.
 
-    The summaries are added in a tree, so neither a task nor the caller ever receives more than
-    ``SUMMARIES_PER_TASK`` of them, however many partitions there are.
+    The summaries are added in a tree, so no task receives more than ``SUMMARIES_PER_TASK`` of
+    them, and the caller only a few, however many partitions there are.
     """
 
     def leaf(batches):
@@ -29,15 +32,17 @@ def sum_over_partitions(
         if total := _add(batch["arrays"] for batch in batches):
             yield _pack(total)
 
+    zeros = summarize(iter(()))
     fan_in = SUMMARIES_PER_TASK.of(frame)
+    collectable = min(fan_in, _COLLECTED_BYTES // (sum(array.nbytes for array in zeros) + 1) + 1)
     partitions = frame.rdd.getNumPartitions()
     summaries = frame.mapInArrow(leaf, "arrays binary")
-    while partitions > fan_in:
-        partitions = -(-partitions // fan_in)
+    while partitions > collectable:
+        partitions = math.ceil(partitions / fan_in)
         parent = (F.spark_partition_id() / fan_in).cast("int")
         routed = summaries.withColumn("parent", parent).repartitionById(partitions, "parent")
         summaries = routed.mapInArrow(branch, "arrays binary")
-    return _add([summaries.toArrow()["arrays"]]) or summarize(iter(()))
+    return _add([summaries.toArrow()["arrays"]]) or zeros
 
 
 def _pack(arrays: Arrays) -> pa.RecordBatch:

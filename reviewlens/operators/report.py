@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import constant
 from reviewlens.functions.formatting import fixed, topic_label
-from reviewlens.operators.partitioning import cluster_for_writing
+from reviewlens.operators.partitioning import spread
 from reviewlens.operators.pros_cons import top_pros_cons
 from reviewlens.operators.summaries import topic_summaries
 from reviewlens.operators.verdicts import key_figures
@@ -46,8 +46,8 @@ def write_reports(lines: DataFrame, path: str) -> None:
     )
     body = F.array_join(F.sort_array(F.collect_list(placed))["text"], "\n")
     report = F.format_string(f"REVIEW REPORT: %s\n{'=' * _WIDTH}\n%s", "product_code", body)
-    reports = lines.groupBy("product_code").agg(report.alias("report"))
-    cluster_for_writing(reports, "product_code").write.partitionBy("product_code").text(path)
+    reports = spread(lines, "product_code").groupBy("product_code").agg(report.alias("report"))
+    reports.write.partitionBy("product_code").text(path)
 
 
 def _labelled(label: str, value: Column) -> Column:

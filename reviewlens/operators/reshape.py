@@ -28,6 +28,17 @@ def unnest(
     return rows.where("_position IS NOT NULL").select(*keep, *place, item)
 
 
+def unnest_twice(frame: DataFrame, keep: Sequence[str], items: str, name: str) -> DataFrame:
+    """One row per element with its ``place``, and one per distinct element with a null place.
+
+    Counting the two kinds gives both the uses of an element and the rows that use it, in a single
+    generated-code aggregation and without the extra shuffle of a distinct count.
+    """
+    sized = frame.withColumn("_size", F.size(items))
+    rows = unnest(sized, [*keep, "_size"], F.concat(items, F.array_distinct(items)), name, "place")
+    return rows.selectExpr(*keep, name, "IF(place < _size, place, NULL) AS place")
+
+
 def column_or_null(frame: DataFrame, name: str, data_type: str) -> Column:
     """The column ``name``, or nulls where the table comes from a stage that lacks it."""
     return F.col(name) if name in frame.columns else F.lit(None).cast(data_type).alias(name)

@@ -23,6 +23,7 @@ from reviewlens.sources.workspace import Output
 # Questions on one product with the same search words are one query, searched once.
 _QUERY = ["product_code", "wording"]
 _TERM = ["product_code", "term"]
+_POSTING = ["row_id", "term", "product_code", "idf", "weight"]
 
 
 @dataclass
@@ -35,7 +36,7 @@ class SearchIndex:
 
     @classmethod
     def build(cls, reviews: DataFrame, stop_words: DataFrame, output: Output) -> "SearchIndex":
-        """Index ``cleaned_text``, each product on its own, and store the index in ``output``."""
+        """Index each product's ``cleaned_text`` and store it, with its sizes, in ``output``."""
         shown = reviews.select(
             "row_id",
             "product_code",
@@ -47,8 +48,18 @@ class SearchIndex:
         chosen = terms.product_vocabularies(documents, terms.SEARCH_TERMS)
         vocabulary = output.write("vocabulary", chosen)
         weights = terms.product_term_weights(documents, vocabulary)
-        postings = weights.select("row_id", "term", "product_code", "idf", "weight")
-        return cls(documents, vocabulary, output.write("postings", postings))
+        sizes = (
+            documents.groupBy("product_code")
+            .agg(F.count("*").alias("documents"))
+            .join(vocabulary.groupBy("product_code").count(), "product_code", "left")
+            .selectExpr("product_code", "documents", "coalesce(count, 0) AS terms")
+        )
+        postings, _ = in_parallel(
+            output.spark,
+            lambda: output.write("postings", weights.select(*_POSTING)),
+            lambda: output.write("sizes", sizes),
+        )
+        return cls(documents, vocabulary, postings)
 
     @classmethod
     def load(cls, output: Output) -> "SearchIndex":
@@ -59,12 +70,6 @@ class SearchIndex:
         own = F.col("product_code") == product_code
         return SearchIndex(*(table.where(own) for table in vars(self).values()))
 
-    def sizes(self) -> DataFrame:
-        """The number of documents and of vocabulary terms of each product."""
-        documents = self.documents.groupBy("product_code").agg(F.count("*").alias("documents"))
-        vocabulary = self.vocabulary.groupBy("product_code").agg(F.count("*").alias("terms"))
-        return documents.join(vocabulary, "product_code", "left").fillna(0, "terms")
-
     def search(self, questions: DataFrame, k: int = 10) -> DataFrame:
         """Each question once per hit, with the hit's ``rank_no``, ``row_id`` and ``score``.
 

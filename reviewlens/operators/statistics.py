@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import tally_with_places
 from reviewlens.functions.formatting import plain_decimal
 from reviewlens.functions.numeric import percent
 from reviewlens.functions.sentiment import avg_rating, class_percent
 from reviewlens.functions.text import has_text
 from reviewlens.lexicons import SENTIMENTS
 from reviewlens.operators.preprocess import parse_fields
-from reviewlens.operators.ranking import number_rows, top_per_group
-from reviewlens.operators.reshape import column_or_null, unnest
+from reviewlens.operators.ranking import first_use, number_rows, top_per_group
+from reviewlens.operators.reshape import column_or_null, unnest_twice
 
 
 def input_quality(reviews: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -82,18 +81,17 @@ def word_frequencies(
 ) -> DataFrame:
     """All words, or the ``top`` ones, ranked by use; the word that appears first wins a tie."""
     counts = (
-        unnest(reviews, ["row_id"], tally_with_places(F.col(tokens)))
-        .groupBy(F.col("item").alias("word"))
+        unnest_twice(reviews, ["row_id"], tokens, "word")
+        .groupBy("word")
         .agg(
-            F.sum("uses").alias("occurrences"),
-            F.count("*").alias("reviews"),
-            F.min("row_id").alias("first_review"),
-            F.min_by("place", "row_id").alias("first_place"),
+            F.count("place").alias("occurrences"),
+            F.expr("count_if(place IS NULL) AS reviews"),
+            first_use("place"),
         )
     )
-    order = [F.desc("occurrences"), "first_review", "first_place"]
+    order = [F.desc("occurrences"), "first_use"]
     ranked = number_rows(counts, order) if top is None else top_per_group(counts, [], order, top)
-    return ranked.drop("first_review", "first_place")
+    return ranked.drop("first_use")
 
 
 def product_overview(reviews: DataFrame) -> DataFrame:

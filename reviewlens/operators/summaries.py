@@ -16,44 +16,45 @@ from reviewlens.operators.topics import best_of_each_topic
 class Summarizer:
     """Scores and picks the ``sentences`` of rows that have more than ``length`` of them."""
 
-    def __init__(self, stop_words: DataFrame, length: int = 2, row_key: Sequence[str] = ("row_id",)):
+    def __init__(
+        self, stop_words: DataFrame, length: int = 2, row_key: Sequence[str] = ("row_id",)
+    ):
         self._stop_words = english_stop_words(stop_words)
         self._length = length
         self._row_key = row_key
 
     def textrank_scores(self, texts: DataFrame) -> DataFrame:
         """One row per sentence, scored by how similar it is to the other sentences."""
-        scored = self._with_textrank(texts)
-        return unnest(scored, self._row_key, "_textrank", "score", "sentence_no")
+        return unnest(self._by_textrank(texts), self._row_key, "_textrank", "score", "sentence_no")
 
     def frequency_scores(self, texts: DataFrame) -> DataFrame:
         """One row per sentence, scored by how often the text repeats its words."""
         rows = F.expr(
             "zip_with(_words, _frequency, (w, s) -> struct(size(w) AS word_count, s AS score))"
         )
-        return unnest(self._with_frequency(texts), self._row_key, rows, position="sentence_no")
+        return unnest(self._by_frequency(texts), self._row_key, rows, position="sentence_no")
 
-    def summarize(self, texts: DataFrame) -> DataFrame:
-        """Add ``summary_textrank`` and ``summary_frequency``."""
-        scored = self._with_frequency(self._with_textrank(texts))
-        return scored.select(
-            *texts.columns,
-            *(
-                best_sentences(F.col("sentences"), F.col(f"_{method}"), self._length).alias(
-                    f"summary_{method}"
-                )
-                for method in ("textrank", "frequency")
-            ),
-        )
+    def summarize(
+        self, texts: DataFrame, methods: Sequence[str] = ("textrank", "frequency")
+    ) -> DataFrame:
+        """Add a column ``summary_<method>`` for each of the ``methods``."""
+        scorers, scored = {"textrank": self._by_textrank, "frequency": self._by_frequency}, texts
+        for method in methods:
+            scored = scorers[method](scored)
+        summaries = {
+            f"summary_{method}": best_sentences(F.col("sentences"), F.col(f"_{method}"), self._length)
+            for method in methods
+        }
+        return scored.withColumns(summaries).drop("_terms", "_words", "_textrank", "_frequency")
 
-    def _with_textrank(self, texts: DataFrame) -> DataFrame:
-        with_terms = self._words_by_sentence(texts, lambda each: text.words(each, 2), "_terms")
-        terms = F.expr("transform(_terms, terms -> array_compact(terms))")
-        return with_terms.withColumn("_terms", terms).withColumn(
-            "_textrank", textrank_scores("_terms")
+    def _by_textrank(self, texts: DataFrame) -> DataFrame:
+        return (
+            self._words_by_sentence(texts, lambda sentence: text.words(sentence, 2), "_terms")
+            .withColumn("_terms", F.expr("transform(_terms, terms -> array_compact(terms))"))
+            .withColumn("_textrank", textrank_scores("_terms"))
         )
 
-    def _with_frequency(self, texts: DataFrame) -> DataFrame:
+    def _by_frequency(self, texts: DataFrame) -> DataFrame:
         with_words = self._words_by_sentence(texts, text.plain_tokens, "_words")
         return with_words.withColumn("_frequency", frequency_scores("_words"))
 
@@ -62,13 +63,8 @@ class Summarizer:
     ) -> DataFrame:
         """Add the words of each sentence of a long text, with null in place of a stop word."""
         needed = F.expr(f"IF(size(sentences) > {self._length}, sentences, array())")
-        cut_up = texts.withColumn(into, F.transform(needed, lambda sentence: cut(sentence)))
-        masked = F.expr(
-            f"""zip_with({into}, _stops, (words, stops) ->
-                    zip_with(words, stops, (word, stop) -> IF(stop IS NULL, word, NULL)))"""
-        )
-        looked_up = self._stop_words.look_up(cut_up, into, "_stops", self._row_key)
-        return looked_up.withColumn(into, masked).drop("_stops")
+        cut_up = texts.withColumn(into, F.transform(needed, cut))
+        return self._stop_words.blank_out(cut_up, into, self._row_key)
 
 
 def topic_summaries(
@@ -88,5 +84,5 @@ def topic_summaries(
         .groupBy(*group)
         .agg(text.sentences(F.array_join(F.array_remove(in_order, ""), " ")).alias("sentences"))
     )
-    summaries = Summarizer(stop_words, length, group).summarize(texts)
+    summaries = Summarizer(stop_words, length, group).summarize(texts, ["textrank"])
     return figures.join(summaries.select(*group, F.col("summary_textrank").alias("summary")), group)

@@ -23,11 +23,8 @@ _TAG_BY_SHAPE = """
 def tag_tokens(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:
     """Add ``pos_tags``: each token with its listed treebank tag, or one guessed from its shape."""
     listed = Dictionary(word_forms.select("word", "pos_tag"))
-    return listed.look_up(reviews, "tokens", "_tags").selectExpr(
-        "* EXCEPT (_tags)",
-        f"""zip_with(tokens, _tags, (word, tag) ->
-                struct(word AS word, coalesce(tag, {_TAG_BY_SHAPE}) AS tag)) AS pos_tags""",
-    )
+    tagged = f"struct(word AS word, coalesce({{value}}, {_TAG_BY_SHAPE}) AS tag)"
+    return listed.look_up(reviews, "tokens", "pos_tags", each=tagged)
 
 
 def token_tags(tagged: DataFrame) -> DataFrame:

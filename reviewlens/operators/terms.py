@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
-from reviewlens.functions.arrays import constant, let, tally, with_pairs
-from reviewlens.operators.dictionary import Dictionary, english_stop_words
+from reviewlens.functions.arrays import tally, with_pairs
+from reviewlens.functions.arrow import owners
+from reviewlens.operators.dictionary import english_stop_words
 from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.partitioning import materialize
 from reviewlens.operators.ranking import top_per_group
-from reviewlens.operators.reshape import unnest
+from reviewlens.operators.reshape import unnest, unnest_twice
 
 
 @dataclass(frozen=True)
@@ -44,9 +48,9 @@ def term_uses(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _count_terms(documents: DataFrame, keys: Sequence[str], rule: VocabularyRule) -> DataFrame:
     return (
-        term_uses(documents, keys)
+        unnest_twice(documents, keys, "terms", "term")
         .groupBy(*keys, "term")
-        .agg(F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_count"))
+        .agg(F.count("place").alias("occurrences"), F.expr("count_if(place IS NULL) AS doc_count"))
         .where(F.col("doc_count") >= rule.min_reviews)
     )
 
@@ -95,6 +99,15 @@ def unit_weight(document: Sequence[str]) -> Column:
     return raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*document)))
 
 
+class Cells(NamedTuple):
+    """Part of a sparse document-by-term matrix, with raw counts and unit-length TF-IDF weights."""
+
+    row: np.ndarray
+    term: np.ndarray
+    uses: np.ndarray
+    weight: np.ndarray
+
+
 class Vocabulary:
     """One vocabulary of bounded size, held in memory; terms are numbered in sorted order."""
 
@@ -106,25 +119,17 @@ class Vocabulary:
     def fit(cls, documents: DataFrame, reviews: int, rule: VocabularyRule = TOPIC_TERMS):
         return cls(corpus_vocabulary(documents, reviews, rule).toArrow())
 
-    def weigh(self, documents: DataFrame) -> DataFrame:
-        """Add ``term_weights``: ``(term_no, term_count, weight)`` for each known term used."""
-        numbers = self.entries.select(["term"]).append_column(
-            "term_no", pa.array(range(len(self.terms)), pa.int32())
-        )
-        weights = let(
-            used=tally(F.array_compact("_numbers")),
-            idf=constant(self.entries["idf"].to_pylist(), "array<double>"),
-            raw="transform(used, u -> u.uses * idf[u.item])",
-            norm="sqrt(aggregate(raw, 0D, (total, x) -> total + x * x))",
-            result="""zip_with(used, raw, (u, x) ->
-                          struct(u.item AS term_no, u.uses AS term_count, x / norm AS weight))""",
-        )
-        dictionary = Dictionary(documents.sparkSession.createDataFrame(numbers))
-        numbered = dictionary.look_up(documents, "terms", "_numbers")
-        return numbered.withColumn("term_weights", weights).drop("_numbers")
+    def cells(self, documents: pa.Array) -> Cells:
+        """The non-zero cells of a batch of term lists, sorted by document and term."""
+        term = pc.index_in(documents.flatten(), self.entries["term"]).fill_null(-1).to_numpy()
+        width = len(self.entries) + 1
+        used, count = np.unique((owners(documents) * width + term)[term >= 0], return_counts=True)
+        row, term = np.divmod(used, width)
+        raw = count * self.entries["idf"].to_numpy()[term]
+        return Cells(row, term, count, raw / np.sqrt(np.bincount(row, raw * raw))[row])
 
     def term_matrix(self, documents: DataFrame) -> DataFrame:
         """The review-by-term matrices of counts and weights, one row per non-zero cell."""
-        term = constant(self.terms, "array<string>")[F.col("term_no")]
-        cells = unnest(self.weigh(documents), ["row_id"], "term_weights")
-        return cells.select("row_id", term.alias("term"), "term_count", "weight")
+        entries = documents.sparkSession.createDataFrame(self.entries.select(["term", "idf"]))
+        known = term_uses(documents, ["row_id"]).join(F.broadcast(entries), "term")
+        return known.select("row_id", "term", "term_count", unit_weight(["row_id"]).alias("weight"))

@@ -18,9 +18,7 @@ def _routed(tables: Tables) -> DataFrame:
 def new_index(tables: Tables, workspace: Workspace) -> SearchIndex:
     """Index the scored reviews, replacing the workspace's index."""
     with workspace.publish(SEARCH_INDEX) as output:
-        index = SearchIndex.build(views.scored(tables), tables["stop_words"], output)
-        output.write("sizes", index.sizes())
-    return index
+        return SearchIndex.build(views.scored(tables), tables["stop_words"], output)
 
 
 def stored_index(tables: Tables, workspace: Workspace) -> SearchIndex:

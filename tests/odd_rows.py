@@ -61,7 +61,7 @@ QUESTIONS = [
     "Summary of the battery battery screen",
     "any PROBLEM with bat?tery",
     "what do people like in the good battery",
-    "x y z",
+    "x y z_battery",
     HINDI,
 ]
 
