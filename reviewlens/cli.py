@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from reviewlens.errors import ReviewLensError
 from reviewlens.operators import answers
 from reviewlens.operators.incremental import as_reviews, load_deliveries
-from reviewlens.operators.reshape import local_table
 from reviewlens.plans.catalog import JOBS, stores_results
 from reviewlens.plans.questions import stored_index
 from reviewlens.plans.stages import STAGES, StageRunner
+from reviewlens.scaling.reshape import local_table
 from reviewlens.session import build_session
 from reviewlens.sources.deliveries import read_delivery_folder
 from reviewlens.sources.tables import Tables
@@ -59,16 +59,22 @@ def _ask(options: argparse.Namespace) -> None:
     spark = build_session()
     tables = Tables(spark, options.input)
     index = stored_index(tables, Workspace(spark, options.output)).of_product(options.product)
-    rows = [(number, options.product, text) for number, text in enumerate(options.question, 1)]
+    rows = [(number, options.product, text) for number, text in enumerate(options.question)]
     questions = local_table(spark, rows, "question_id bigint, product_code string, question string")
     routed = answers.route(questions, tables["stop_words"])
     modes = {row.mode for row in routed.select("mode").collect()}
     if "detail" in modes:
-        found = answers.detailed_answers(routed, index).orderBy("question_id", "answer_no")
-        found.select("question", "stars", "sentiment", "score", "excerpt").show(1000, truncate=False)
+        found = answers.detailed_answers(routed, index)
+        for row in found.orderBy("question_id", "answer_no").collect():
+            if row.answer_no == 1:
+                print(f"\n{row.question}")
+            print(f"  {row.stars or '     '} {row.sentiment:8} {row.score:.2f}  {row.excerpt}")
     if "summary" in modes:
-        found = answers.overview_answers(routed, index, tables["stop_words"]).orderBy("question_id")
-        found.show(1000, truncate=False, vertical=True)
+        found = answers.overview_answers(routed, index, tables["stop_words"])
+        for row in found.orderBy("question_id").collect():
+            print(f"\n{options.question[row.question_id]}")
+            print(f"  {row.feedback} feedback in {row.reviews} reviews: {', '.join(row.key_words)}")
+            print(*(f'  "{quote}"' for quote in row.quotes), sep="\n")
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -82,7 +88,7 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reviewlens", description="Customer review analytics on Spark.")
+    parser = argparse.ArgumentParser("reviewlens", description="Review analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command, input_help: str | None = "folder of input tables"):

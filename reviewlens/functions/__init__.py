@@ -1 +1 @@
-"""Column expressions: each one works on a single row and never shuffles."""
+"""Column expressions that work row by row, and the numpy helpers of those that run on Arrow."""

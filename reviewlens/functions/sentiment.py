@@ -35,8 +35,8 @@ def word_scores(words: Column, entries: Column) -> Column:
                 aggregate(array(1, 2, 3), entry.weight, (score, back) ->
                     CASE get(entries, i - back).kind
                         WHEN 'negation' THEN score * {NEGATION_FACTOR}D
-                        WHEN 'booster' THEN
-                            score + IF(score < 0, -1, 1) * entries[i - back].weight * decay[back - 1]
+                        WHEN 'booster' THEN score
+                            + IF(score < 0, -1, 1) * entries[i - back].weight * decay[back - 1]
                         ELSE score
                     END)
                 * CASE WHEN contrast IN (-1, i) THEN 1D

@@ -45,7 +45,8 @@ def without_overlaps(spans: Column) -> Column:
     return let(
         spans=spans,
         result="""aggregate(spans, slice(spans, 1, 0), (kept, span) -> IF(
-            span.token_no < try_element_at(kept, -1).token_no + try_element_at(kept, -1).token_count,
+            span.token_no
+                < try_element_at(kept, -1).token_no + try_element_at(kept, -1).token_count,
             kept,
             array_append(kept, span)))""",
     )

@@ -3,6 +3,13 @@
 # Sentiment classes; the position of a class is its numeric label.
 SENTIMENTS = ("negative", "neutral", "positive")
 
+# A minimal list of English function words, for use when no stop_words table is given.
+BASIC_STOP_WORDS = """
+    the a an and or but in on at to for of with by from as is was are were been be have has had
+    do does did will would should could may might must can this that these those i you he she it
+    we they what which who when where why how
+""".split()
+
 # Words that name an aspect of a product in a review.
 PRODUCT_FEATURES = """
     battery screen camera display charging performance quality price design build speaker sound

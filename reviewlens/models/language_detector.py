@@ -6,6 +6,7 @@ counters, so the model's size does not depend on how much text it learns from.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.arrow import from_matrix, to_matrix
 from reviewlens.functions.text import shows_language
 from reviewlens.models.softmax import label_sizes
-from reviewlens.operators.partitioning import pin
-from reviewlens.operators.reduce import sum_over_partitions
+from reviewlens.scaling.partitioning import pin
+from reviewlens.scaling.reduce import sum_over_partitions
 from reviewlens.sources.workspace import Output
 
 _COUNTER_BITS = 15
@@ -34,7 +35,7 @@ class LanguageDetector:
     log_likelihoods: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> "LanguageDetector":
+    def fit(cls, texts: DataFrame) -> Self:
         """Learn ``lang`` from ``text``. A repeated text counts once, or it would skew a profile."""
         examples = pin(texts.select("lang", _as_bytes(F.col("text")).alias("text")).distinct())
         languages = sorted(label_sizes(examples, "lang"))
@@ -67,7 +68,7 @@ class LanguageDetector:
         output.write("model", output.spark.createDataFrame(table).coalesce(1))
 
     @classmethod
-    def load(cls, output: Output) -> "LanguageDetector":
+    def load(cls, output: Output) -> Self:
         table = output.read("model").toArrow().sort_by("lang")
         return cls(table["lang"].to_pylist(), to_matrix(table["profile"]))
 

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.arrow import from_matrix, udf_input
 from reviewlens.models.lsa import topic_count
-from reviewlens.operators.reduce import sum_over_partitions
-from reviewlens.operators.reshape import local_table
 from reviewlens.operators.terms import Cells, Vocabulary
+from reviewlens.scaling.reduce import sum_over_partitions
+from reviewlens.scaling.reshape import local_table
 from reviewlens.settings import SEED
 
 _INFERENCE_STEPS = 25
@@ -34,7 +35,7 @@ class LdaModel:
     perplexity: float
 
     @classmethod
-    def fit(cls, documents: DataFrame, topics: int | None = None, passes: int = 10) -> "LdaModel":
+    def fit(cls, documents: DataFrame, topics: int | None = None, passes: int = 10) -> Self:
         """Fit on a stored table with a ``terms`` column. Both priors are one over the topics."""
         reviews = documents.count()
         vocabulary = Vocabulary.fit(documents, reviews)

@@ -7,6 +7,7 @@ read once and never gathered.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrow import factorize, from_matrix, to_lists, udf_input, unit_rows
-from reviewlens.models.linalg import add_gram, fix_signs, highest, singular_vectors
-from reviewlens.operators.partitioning import materialize, spread
-from reviewlens.operators.reduce import sum_over_partitions
-from reviewlens.operators.reshape import local_table
+from reviewlens.functions.linalg import add_gram, fix_signs, highest, singular_vectors
 from reviewlens.operators.terms import (
     TOPIC_TERMS,
     Vocabulary,
     product_term_weights,
     product_vocabularies,
 )
+from reviewlens.scaling.partitioning import materialize, spread
+from reviewlens.scaling.reduce import sum_over_partitions
+from reviewlens.scaling.reshape import local_table
 from reviewlens.settings import TILE_REVIEWS
 from reviewlens.sources.workspace import Output
 
@@ -43,7 +44,7 @@ class LsaModel:
     explained_variance: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, topics: int | None = None) -> "LsaModel":
+    def fit(cls, documents: DataFrame, topics: int | None = None) -> Self:
         """Fit on a stored table with a ``terms`` column."""
         reviews = documents.count()
         vocabulary = Vocabulary.fit(documents, reviews)
@@ -110,7 +111,7 @@ class LsaModel:
         output.report["explained_variance"] = self.explained_variance.tolist()
 
     @classmethod
-    def load(cls, output: Output) -> "LsaModel":
+    def load(cls, output: Output) -> Self:
         terms = output.read("topic_model").toArrow().sort_by("term")
         values = np.array(output.report["singular_values"])
         return cls(

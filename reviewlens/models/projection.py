@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import constant
 from reviewlens.functions.arrow import to_matrix
+from reviewlens.functions.linalg import fix_signs, leading_eigenvectors
 from reviewlens.functions.numeric import dot
-from reviewlens.models.linalg import fix_signs, leading_eigenvectors
-from reviewlens.operators.reduce import sum_over_partitions
+from reviewlens.scaling.reduce import sum_over_partitions
 
 
 def project_to_plane(vectors: DataFrame, column: str = "vector") -> DataFrame:

@@ -6,6 +6,7 @@ arithmetic that one task does on its own batches.
 
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ class RecurrentClassifier:
     @classmethod
     def fit(
         cls, examples: DataFrame, architecture: Architecture = Architecture(), passes: int = 10
-    ) -> "RecurrentClassifier":
+    ) -> Self:
         """Train with Adam on a stored table of ``row_id``, ``word_ids`` and ``sentiment_label``."""
 
         def improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
@@ -116,7 +117,7 @@ class RecurrentClassifier:
         output.report["architecture"] = asdict(self.architecture)
 
     @classmethod
-    def load(cls, output: Output) -> "RecurrentClassifier":
+    def load(cls, output: Output) -> Self:
         weights = flat_values(output.read("model").toArrow()["weights"])
         return cls(Architecture(**output.report["architecture"]), weights[:, None])
 
@@ -194,9 +195,10 @@ def _bidirectional(weights: np.ndarray, inputs: np.ndarray, reverse: tuple):
     forget, admit, fresh, emit = np.split(gates, 4, axis=3)
     # sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all four gates.
     scale = np.repeat(np.array([0.5, 0.5, 1, 0.5], weights.dtype), units)
+    shift = 1 - scale
     state, cell = np.zeros((2, 2, steps + 1, rows, units), weights.dtype)
     for t in range(steps):
-        gates[:, t] = np.tanh((gates[:, t] + state[:, t] @ from_state) * scale) * scale + (1 - scale)
+        gates[:, t] = np.tanh((gates[:, t] + state[:, t] @ from_state) * scale) * scale + shift
         cell[:, t + 1] = forget[:, t] * cell[:, t] + admit[:, t] * fresh[:, t]
         state[:, t + 1] = emit[:, t] * np.tanh(cell[:, t + 1])
 
@@ -207,7 +209,7 @@ def _bidirectional(weights: np.ndarray, inputs: np.ndarray, reverse: tuple):
         squashed = np.tanh(cell[:, 1:])
         into_cell = emit * (1 - squashed**2)
         errors = np.concatenate([cell[:, :-1], fresh, admit, squashed], axis=3)
-        errors *= scale**2 - (gates - (1 - scale)) ** 2
+        errors *= scale**2 - (gates - shift) ** 2
         to_state, later_state, later_cell = from_state.mT.copy(), 0, 0
         for t in reversed(range(steps)):
             at_state = state_error[:, t] + later_state

@@ -11,7 +11,7 @@ from reviewlens.functions.arrays import with_pairs
 from reviewlens.functions.sentiment import label_name
 from reviewlens.lexicons import SENTIMENTS
 from reviewlens.models.softmax import SoftmaxClassifier, Training, most_probable
-from reviewlens.operators.sampling import stratified_subset
+from reviewlens.scaling.sampling import stratified_subset
 
 log = logging.getLogger(__name__)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from reviewlens.functions.arrow import (
     udf_input,
 )
 from reviewlens.models.training import deal_examples, softmax, training_passes
-from reviewlens.operators.partitioning import in_parallel
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.partitioning import in_parallel
+from reviewlens.scaling.reshape import unnest
 from reviewlens.sources.workspace import Output
 
 MAX_LABELS = 500
@@ -40,7 +41,7 @@ class Training:
 
 @dataclass
 class SoftmaxClassifier:
-    """One row of ``weights`` per feature and one column per label. The first feature is the bias."""
+    """``weights`` has a row per feature, the first being the bias, and a column per label."""
 
     labels: list[str]
     features: pa.Array
@@ -53,7 +54,7 @@ class SoftmaxClassifier:
         key: Sequence[str],
         training: Training,
         labels: Sequence[str] | None = None,
-    ) -> list["SoftmaxClassifier"]:
+    ) -> list[Self]:
         """The model after each pass over a stored table of ``key``, ``features`` and ``label``."""
         frequent = (
             unnest(examples, [], "features", "feature")
@@ -127,7 +128,7 @@ class SoftmaxClassifier:
         output.report["labels"] = self.labels
 
     @classmethod
-    def load(cls, output: Output) -> "SoftmaxClassifier":
+    def load(cls, output: Output) -> Self:
         table = output.read("model").toArrow()
         table = table.take(pc.sort_indices(pc.not_equal(table["feature"], _BIAS)))
         labels = output.report["labels"]

@@ -9,9 +9,9 @@ from reviewlens.functions import text
 from reviewlens.functions.arrays import let
 from reviewlens.functions.spans import marked_spans
 from reviewlens.models.softmax import SoftmaxClassifier, Training
-from reviewlens.operators.partitioning import spread
-from reviewlens.operators.reshape import unnest
-from reviewlens.operators.sampling import hold_out
+from reviewlens.scaling.partitioning import spread
+from reviewlens.scaling.reshape import unnest
+from reviewlens.scaling.sampling import hold_out
 
 TRAINING = Training(max_features=100_000, passes=4, learning_rate=1.5)
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.partitioning import cores, pin
-from reviewlens.operators.reduce import sum_over_partitions
+from reviewlens.scaling.partitioning import cores, pin
+from reviewlens.scaling.reduce import sum_over_partitions
 
 # Changes the weights in place, given a partition's batches and the number of the pass from 1.
 Improve = Callable[[np.ndarray, Iterator[pa.RecordBatch], int], None]

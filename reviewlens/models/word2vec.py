@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions.arrays import constant, let
 from reviewlens.functions.arrow import from_matrix, owners
 from reviewlens.models.training import deal_examples, sum_by_row, train
-from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.reshape import unnest
 from reviewlens.settings import MATRIX_WORDS, SEED
 
 _WORDS_PER_STEP = 512
@@ -142,8 +142,8 @@ def _context_means(
     surroundings = let(
         words=F.col(tokens),
         result=f"""transform(words, (word, i) -> struct(
-            word AS word, transform(sequence(i - {window}, i + {window}), j -> get(words, j)) AS near
-        ))""",
+            word AS word,
+            transform(sequence(i - {window}, i + {window}), j -> get(words, j)) AS near))""",
     )
     uses = join_lookup(unnest(texts, ["row_id"], surroundings), materialize(rare), ["word"], "semi")
     pairs = unnest(uses, ["word"], "near", "neighbour").groupBy("word", "neighbour").count()

@@ -11,9 +11,9 @@ from reviewlens.functions.formatting import preview, stars
 from reviewlens.functions.sentiment import avg_rating, class_count
 from reviewlens.functions.text import plain_tokens
 from reviewlens.lexicons import SENTIMENTS, STANDARD_QUESTIONS
-from reviewlens.operators.dictionary import english_stop_words
-from reviewlens.operators.ranking import top_per_group
 from reviewlens.operators.search import SearchIndex
+from reviewlens.scaling.dictionary import english_stop_words
+from reviewlens.scaling.ranking import top_per_group
 
 ANSWER_COLUMNS = "answer_no question_type row_id score rating_score stars sentiment excerpt".split()
 
@@ -23,7 +23,9 @@ def distinct_questions(questions: DataFrame) -> DataFrame:
     return questions.dropDuplicates(["question_id"])
 
 
-def ask_every_product(reviews: DataFrame, questions: Sequence[str] = STANDARD_QUESTIONS) -> DataFrame:
+def ask_every_product(
+    reviews: DataFrame, questions: Sequence[str] = STANDARD_QUESTIONS
+) -> DataFrame:
     """The same few ``questions`` for each product that has reviews."""
     return (
         reviews.select("product_code")

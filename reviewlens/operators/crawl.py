@@ -7,10 +7,10 @@ length is spread over the cluster.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.ranking import top_per_group
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.ranking import top_per_group
+from reviewlens.scaling.reshape import unnest
 from reviewlens.sources.html import RECORD_FIELDS, parse_pages
 
 # A review keeps its identity when it is edited after this many characters.

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import spans
-from reviewlens.operators.dictionary import Dictionary
-from reviewlens.operators.partitioning import gather_if_small, materialize
-from reviewlens.operators.ranking import count_uses, most_used
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.dictionary import Dictionary
+from reviewlens.scaling.partitioning import gather_if_small, materialize
+from reviewlens.scaling.ranking import count_uses, most_used
+from reviewlens.scaling.reshape import unnest
 
 
 def find_entities(reviews: DataFrame, entity_names: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from reviewlens.functions.sentiment import avg_compound, avg_rating
 from reviewlens.functions.text import tokens
 from reviewlens.lexicons import PRODUCT_FEATURES
 from reviewlens.operators.pros_cons import opinions
-from reviewlens.operators.ranking import count_uses, most_used, top_per_group
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.ranking import count_uses, most_used, top_per_group
+from reviewlens.scaling.reshape import unnest
 
 
 def find_features(reviews: DataFrame, features: Sequence[str] = PRODUCT_FEATURES) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.parsing import utc_date
 from reviewlens.functions.text import has_text
 from reviewlens.operators.dedup import TEXT_KEY, collapse_copies
-from reviewlens.operators.partitioning import in_parallel, materialize
-from reviewlens.operators.ranking import number_rows
+from reviewlens.scaling.partitioning import in_parallel, materialize
+from reviewlens.scaling.ranking import number_rows
 from reviewlens.sources import deliveries
 from reviewlens.sources.batch_table import BatchTable
 from reviewlens.sources.csv_files import EXPORT_COLUMNS
@@ -92,7 +92,7 @@ class ReviewStore:
         pending = self._pending(reviews, self._reviews.next_batch_no())
         months = pending.groupBy(month).agg(F.min(instant), F.max(instant)).collect()
         for _, first, last in sorted(months):
-            # A range on the stored column reaches the Parquet scan; a filter on the month would not.
+            # Unlike a filter on the month, a range on the stored column reaches the Parquet scan.
             bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
             self.merge(reviews.where(F.col("scraped_at").between(*bounds)))
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text
 from reviewlens.functions.arrays import let
-from reviewlens.operators.dictionary import Dictionary
-from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.partitioning import fits_broadcast, gather_if_small, materialize
+from reviewlens.scaling.dictionary import Dictionary
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import fits_broadcast, gather_if_small, materialize
 
 HINDI = "hi"
 

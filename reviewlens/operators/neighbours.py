@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.functions.arrow import from_matrix, sum_rows, to_matrix, unit_rows
+from reviewlens.functions.linalg import highest
 from reviewlens.functions.numeric import dot, ticks, unit
-from reviewlens.models.linalg import highest
-from reviewlens.operators.joins import compare_in_tiles, join_lookup
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.ranking import top_per_group
+from reviewlens.scaling.joins import compare_in_tiles, join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.ranking import top_per_group
 from reviewlens.settings import SEED, TILE_VECTORS
 
 # Similarities computed at once; small enough to stay in the processor's cache.
@@ -180,7 +180,8 @@ def _cluster(residents: DataFrame, crowded: DataFrame, own_id: str, cell_size: i
             sizes = np.bincount(closest)
             centres = unit_rows(sum_rows(points, closest.argsort(), sizes[sizes > 0]))
         columns = {name: pa.repeat(value, len(centres)) for name, value in zip(cell, key)}
-        return pa.table(columns | {"_part": np.arange(len(centres)), "vector": from_matrix(centres)})
+        columns |= {"_part": np.arange(len(centres)), "vector": from_matrix(centres)}
+        return pa.table(columns)
 
     schema = f"{crowded.select(*cell).schema.toDDL()}, _part bigint, vector array<double>"
     return sample.groupBy(*cell).applyInArrow(k_means, schema)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import adjacent_pairs, with_pairs
-from reviewlens.operators.dictionary import Dictionary
-from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.reshape import unnest
 from reviewlens.operators.statistics import word_frequencies
+from reviewlens.scaling.dictionary import Dictionary
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.reshape import unnest
 
 
 def score_phrases(reviews: DataFrame, discount: int = 3, threshold: int = 10) -> DataFrame:

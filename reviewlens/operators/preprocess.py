@@ -8,10 +8,10 @@ from reviewlens.functions.arrays import constant
 from reviewlens.functions.parsing import parse_date, parse_rating
 from reviewlens.lexicons import PLURAL_ENDINGS
 from reviewlens.operators.dedup import first_copies
-from reviewlens.operators.dictionary import Dictionary, english_stop_words
 from reviewlens.operators.language import detect_language, translate
-from reviewlens.operators.partitioning import gather_if_small, in_parallel, spread
-from reviewlens.operators.reshape import column_or_null
+from reviewlens.scaling.dictionary import Dictionary, english_stop_words
+from reviewlens.scaling.partitioning import gather_if_small, in_parallel, spread
+from reviewlens.scaling.reshape import column_or_null
 
 
 def parse_fields(reviews: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text
 from reviewlens.functions.arrays import let, sql_list
 from reviewlens.lexicons import FAULT_WORDS, PRAISE_WORDS
-from reviewlens.operators.ranking import count_uses, most_used
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.ranking import count_uses, most_used
+from reviewlens.scaling.reshape import unnest
 
 # Openings that say nothing, so that "the strap is great" and "strap is great" count together.
 _FILLER_OPENING = "^(?:the|this|it|product) "

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import constant
 from reviewlens.functions.formatting import fixed, topic_label
-from reviewlens.operators.partitioning import spread
 from reviewlens.operators.pros_cons import top_pros_cons
 from reviewlens.operators.summaries import topic_summaries
 from reviewlens.operators.verdicts import key_figures
+from reviewlens.scaling.partitioning import spread
 
 HEADINGS = {
     "overall": "OVERALL SUMMARY",

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from reviewlens.functions.arrays import tally
 from reviewlens.functions.arrow import flat_values, from_matrix, owners, sum_rows, udf_input
 from reviewlens.functions.numeric import vector_sum
-from reviewlens.operators.joins import join_lookup
 from reviewlens.operators.neighbours import approximate_nearest, nearest, similarity_matrix
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.ranking import top_per_group
-from reviewlens.operators.reshape import unnest
-from reviewlens.operators.sampling import sample_per_group
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.ranking import top_per_group
+from reviewlens.scaling.reshape import unnest
+from reviewlens.scaling.sampling import sample_per_group
 from reviewlens.settings import MATRIX_WORDS
 
 _PRODUCT = ["product_code"]

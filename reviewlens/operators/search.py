@@ -1,6 +1,7 @@
 """Ranked retrieval of a product's reviews by TF-IDF cosine."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -8,15 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import with_pairs
+from reviewlens.functions.arrays import let, with_pairs
 from reviewlens.functions.arrow import factorize
 from reviewlens.functions.numeric import ticks
-from reviewlens.models.linalg import highest
 from reviewlens.operators import terms
-from reviewlens.operators.joins import compare_in_tiles, join_lookup
-from reviewlens.operators.partitioning import in_parallel, materialize
-from reviewlens.operators.ranking import top_per_group
-from reviewlens.operators.reshape import column_or_null, unnest
+from reviewlens.scaling.joins import compare_in_tiles, join_lookup
+from reviewlens.scaling.partitioning import in_parallel, materialize
+from reviewlens.scaling.ranking import top_per_group
+from reviewlens.scaling.reshape import column_or_null, unnest
 from reviewlens.settings import TILE_POSTINGS
 from reviewlens.sources.workspace import Output
 
@@ -35,7 +35,7 @@ class SearchIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, reviews: DataFrame, stop_words: DataFrame, output: Output) -> "SearchIndex":
+    def build(cls, reviews: DataFrame, stop_words: DataFrame, output: Output) -> Self:
         """Index each product's ``cleaned_text`` and store it, with its sizes, in ``output``."""
         shown = reviews.select(
             "row_id",
@@ -62,13 +62,13 @@ class SearchIndex:
         return cls(documents, vocabulary, postings)
 
     @classmethod
-    def load(cls, output: Output) -> "SearchIndex":
+    def load(cls, output: Output) -> Self:
         return cls(*(output.read(name) for name in ("documents", "vocabulary", "postings")))
 
-    def of_product(self, product_code: str) -> "SearchIndex":
+    def of_product(self, product_code: str) -> Self:
         """The part of the index for one product; the filter reaches the scans."""
         own = F.col("product_code") == product_code
-        return SearchIndex(*(table.where(own) for table in vars(self).values()))
+        return type(self)(*(table.where(own) for table in vars(self).values()))
 
     def search(self, questions: DataFrame, k: int = 10) -> DataFrame:
         """Each question once per hit, with the hit's ``rank_no``, ``row_id`` and ``score``.
@@ -78,43 +78,34 @@ class SearchIndex:
         """
         wording = F.expr("array_join(filter(query_words, word -> length(word) > 1), ' ')")
         asked = materialize(questions.withColumn("wording", wording))
-        queries = asked.select(*_QUERY).distinct()
-        best = top_per_group(
-            self._matches(queries, k), _QUERY, [ticks("score", 9).desc(), "row_id"], k
-        )
-        first = top_per_group(
-            self.documents.join(asked.select("product_code").distinct(), "product_code", "semi"),
-            ["product_code"],
-            ["row_id"],
-            k,
-        )
-        in_order = "sort_array(collect_list(struct(rank_no, row_id, score))) AS matches"
         matches, fillers = in_parallel(
             questions.sparkSession,
-            lambda: materialize(best.groupBy(*_QUERY).agg(F.expr(in_order))),
-            lambda: materialize(
-                first.groupBy("product_code").agg(F.expr("collect_list(row_id) AS fillers"))
-            ),
+            lambda: materialize(self._best_matches(asked.select(*_QUERY).distinct(), k)),
+            lambda: materialize(self._first_reviews(asked.select("product_code").distinct(), k)),
         )
-        asked = join_lookup(asked, fillers, ["product_code"], row_key=["question_id"])
-        asked = join_lookup(asked, matches, _QUERY, "left", row_key=["question_id"])
-        hits = F.expr(
-            f"""slice(concat(
-                    transform(matches, hit -> struct(hit.row_id, hit.score)),
-                    transform(sort_array(array_except(fillers, matches.row_id)),
-                              id -> struct(id AS row_id, 0D AS score))), 1, {k})"""
+        listed = join_lookup(asked, fillers, ["product_code"], row_key=["question_id"])
+        listed = join_lookup(listed, matches, _QUERY, "left", row_key=["question_id"])
+        hits = let(
+            matches=F.expr("coalesce(matches, array())"),
+            fillers=F.sort_array("fillers"),
+            ids="array_union(matches.row_id, fillers)",
+            result=f"""transform(slice(ids, 1, {k}), (id, i) -> struct(
+                i + 1 AS rank_no, id AS row_id, coalesce(get(matches, i).score, 0) AS score))""",
         )
-        filled = asked.withColumn("matches", F.expr("coalesce(matches, array())"))
-        found = unnest(filled, questions.columns, hits, position="rank_no")
-        return found.withColumn("rank_no", F.col("rank_no") + 1)
+        return unnest(listed, questions.columns, hits)
 
     def with_reviews(self, hits: DataFrame) -> DataFrame:
         """Add each hit's ``cleaned_text``, ``rating_score`` and ``sentiment``."""
         details = self.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
         return join_lookup(hits, details, ["row_id"], row_key=["question_id"])
 
-    def _matches(self, queries: DataFrame, k: int) -> DataFrame:
-        """Reviews with a positive score, among them each query's ``k`` best.
+    def _first_reviews(self, products: DataFrame, k: int) -> DataFrame:
+        own = join_lookup(self.documents, products, ["product_code"], "semi")
+        first = top_per_group(own, ["product_code"], ["row_id"], k)
+        return first.groupBy("product_code").agg(F.collect_list("row_id").alias("fillers"))
+
+    def _best_matches(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query's list of up to ``k`` reviews with a positive score, the best first.
 
         A join on the term would emit nearly every pair of a popular product's questions and
         reviews. Here both are cut into tiles, and a tile emits only each query's best reviews.
@@ -127,7 +118,7 @@ class SearchIndex:
         )
         needed = weights.groupBy(*_TERM).agg(F.max("doc_count").alias("count"))
         postings = join_lookup(self.postings, needed, _TERM, "semi", key_counts=needed)
-        return compare_in_tiles(
+        found = compare_in_tiles(
             weights.drop("doc_count"),
             postings.drop("idf"),
             ["product_code"],
@@ -136,12 +127,16 @@ class SearchIndex:
             lambda own_queries, own_postings: _best_in_tile(own_queries, own_postings, k),
             "product_code string, wording string, row_id bigint, score double",
         )
+        best = top_per_group(found, _QUERY, [ticks("score", 9).desc(), "row_id"], k)
+        in_order = F.sort_array(F.collect_list(F.struct("rank_no", "row_id", "score")))
+        return best.groupBy(*_QUERY).agg(in_order.alias("matches"))
 
 
 def _best_in_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     """Score the tile's reviews for each of its queries, term by term, and keep the ``k`` best."""
     postings = postings.sort_by("term")
-    (term, vocabulary), (review, row_ids) = factorize(postings["term"]), factorize(postings["row_id"])
+    term, vocabulary = factorize(postings["term"])
+    review, row_ids = factorize(postings["row_id"])
     starts = np.searchsorted(term, np.arange(len(vocabulary) + 1))
     weight = postings["weight"].to_numpy()
 
@@ -151,14 +146,16 @@ def _best_in_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     asked_weight = queries["weight"].to_numpy()
     firsts = np.unique(factorize(queries["wording"])[0], return_index=True)[1]
 
-    best = np.zeros((len(firsts), min(k, len(row_ids))), dtype=np.int64)
-    best_scores = np.zeros(best.shape)
+    k = min(k, len(row_ids))
+    best, best_scores = np.zeros((len(firsts), k), dtype=np.int64), np.zeros((len(firsts), k))
+    # Less than one unit of the ninth decimal, so it only decides ties, for the lowest row_id.
+    lateness = np.linspace(0, 0.5, len(row_ids))
     for query, (first, end) in enumerate(zip(firsts, np.r_[firsts[1:], len(queries)])):
         scores = np.zeros(len(row_ids))
         for number, factor in zip(asked_term[first:end], asked_weight[first:end]):
             span = slice(starts[number], starts[number + 1])
             scores[review[span]] += factor * weight[span]
-        best[query] = highest(scores[None], k)
+        best[query] = np.argpartition(lateness - np.rint(scores * 1e9), k - 1)[:k]
         best_scores[query] = scores[best[query]]
 
     query, place = np.nonzero(best_scores)

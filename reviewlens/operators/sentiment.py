@@ -8,9 +8,9 @@ from reviewlens.functions.formatting import preview
 from reviewlens.functions.numeric import percent
 from reviewlens.functions.text import spelling_key
 from reviewlens.lexicons import SENTIMENTS
-from reviewlens.operators.dictionary import Dictionary
 from reviewlens.operators.evaluation import confusion_matrix
-from reviewlens.operators.ranking import top_per_group
+from reviewlens.scaling.dictionary import Dictionary
+from reviewlens.scaling.ranking import top_per_group
 
 
 def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.lexicons import SENTIMENTS
-from reviewlens.operators.dictionary import Dictionary
 from reviewlens.operators.statistics import word_frequencies
+from reviewlens.scaling.dictionary import Dictionary
 
 PADDING_ID, UNKNOWN_ID = 0, 1
 ID_COUNT = 5_000

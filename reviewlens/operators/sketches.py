@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import adjacent_pairs
-from reviewlens.operators.partitioning import materialize
+from reviewlens.scaling.partitioning import materialize
 
 # 2**14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14

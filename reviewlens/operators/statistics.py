@@ -11,8 +11,8 @@ from reviewlens.functions.sentiment import avg_rating, class_percent
 from reviewlens.functions.text import has_text
 from reviewlens.lexicons import SENTIMENTS
 from reviewlens.operators.preprocess import parse_fields
-from reviewlens.operators.ranking import first_use, number_rows, top_per_group
-from reviewlens.operators.reshape import column_or_null, unnest_twice
+from reviewlens.scaling.ranking import first_use, number_rows, top_per_group
+from reviewlens.scaling.reshape import column_or_null, unnest_twice
 
 
 def input_quality(reviews: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text
 from reviewlens.functions.sentence_scores import best_sentences, frequency_scores, textrank_scores
 from reviewlens.functions.sentiment import avg_compound, avg_rating
-from reviewlens.operators.dictionary import english_stop_words
-from reviewlens.operators.reshape import unnest
 from reviewlens.operators.topics import best_of_each_topic
+from reviewlens.scaling.dictionary import english_stop_words
+from reviewlens.scaling.reshape import unnest
 
 
 class Summarizer:
@@ -41,11 +41,10 @@ class Summarizer:
         scorers, scored = {"textrank": self._by_textrank, "frequency": self._by_frequency}, texts
         for method in methods:
             scored = scorers[method](scored)
-        summaries = {
-            f"summary_{method}": best_sentences(F.col("sentences"), F.col(f"_{method}"), self._length)
-            for method in methods
-        }
-        return scored.withColumns(summaries).drop("_terms", "_words", "_textrank", "_frequency")
+        for method in methods:
+            summary = best_sentences(F.col("sentences"), F.col(f"_{method}"), self._length)
+            scored = scored.withColumn(f"summary_{method}", summary)
+        return scored.drop("_terms", "_words", "_textrank", "_frequency")
 
     def _by_textrank(self, texts: DataFrame) -> DataFrame:
         return (

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions.arrays import constant
 from reviewlens.functions.numeric import percent
 from reviewlens.lexicons import TAG_DESCRIPTIONS
-from reviewlens.operators.dictionary import Dictionary
-from reviewlens.operators.ranking import count_uses, most_used
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.dictionary import Dictionary
+from reviewlens.scaling.ranking import count_uses, most_used
+from reviewlens.scaling.reshape import unnest
 
 _TAG_BY_SHAPE = """
     CASE WHEN word = ',' THEN ','

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text
 from reviewlens.functions.arrays import tally, with_pairs
 from reviewlens.functions.arrow import owners
-from reviewlens.operators.dictionary import english_stop_words
-from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.ranking import top_per_group
-from reviewlens.operators.reshape import unnest, unnest_twice
+from reviewlens.scaling.dictionary import english_stop_words
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.ranking import top_per_group
+from reviewlens.scaling.reshape import unnest, unnest_twice
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ class Vocabulary:
         self.terms = self.entries["term"].to_pylist()
 
     @classmethod
-    def fit(cls, documents: DataFrame, reviews: int, rule: VocabularyRule = TOPIC_TERMS):
+    def fit(cls, documents: DataFrame, reviews: int, rule: VocabularyRule = TOPIC_TERMS) -> Self:
         return cls(corpus_vocabulary(documents, reviews, rule).toArrow())
 
     def cells(self, documents: pa.Array) -> Cells:

@@ -11,8 +11,8 @@ from reviewlens.functions.numeric import percent, ticks
 from reviewlens.functions.sentiment import class_count
 from reviewlens.lexicons import SENTIMENTS, THEMES
 from reviewlens.operators.distributions import histogram
-from reviewlens.operators.ranking import top_per_group
 from reviewlens.operators.terms import with_terms
+from reviewlens.scaling.ranking import top_per_group
 
 
 def topic_documents(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:

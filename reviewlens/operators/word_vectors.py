@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions.arrays import constant
 from reviewlens.functions.numeric import unit, vector_sum
 from reviewlens.operators.neighbours import nearest, similarity_matrix
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.ranking import top_per_group
 from reviewlens.operators.statistics import word_frequencies
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.ranking import top_per_group
 
 # Words whose neighbourhood shows best what a model has learned, most telling first.
 PROBE_WORDS = """

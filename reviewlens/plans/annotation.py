@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import entities, features, tagging
-from reviewlens.operators.partitioning import materialize
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import materialize
 from reviewlens.sources.tables import Tables
 
 
@@ -17,49 +17,49 @@ def _with_entities(tables: Tables) -> DataFrame:
     return entities.find_entities(views.prepared(tables), tables["entity_names"])
 
 
-def tag_parts_of_speech(spark: SparkSession, data_dir: str):
+def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its part of speech, by dictionary and word shape."""
     return tagging.token_tags(_tagged(Tables(spark, data_dir))).drop("product_code")
 
 
-def pos_distribution(spark: SparkSession, data_dir: str):
+def pos_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's 15 most common parts of speech, with their shares."""
     return tagging.top_tags(_tagged(Tables(spark, data_dir)))
 
 
-def top_adjectives_and_verbs(spark: SparkSession, data_dir: str):
+def top_adjectives_and_verbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 adjectives and 20 verbs that customers use most for each product."""
     return tagging.top_adjectives_and_verbs(_tagged(Tables(spark, data_dir)))
 
 
-def entity_mentions(spark: SparkSession, data_dir: str):
+def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a known company, place or person."""
     return entities.entity_mentions(_with_entities(Tables(spark, data_dir)))
 
 
-def top_entities(spark: SparkSession, data_dir: str):
+def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most mentioned entities, overall and within each type."""
     return entities.top_entities(_with_entities(Tables(spark, data_dir)))
 
 
-def merge_entity_spans(spark: SparkSession, data_dir: str):
+def merge_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity spans that the marks of the annotated sentences describe."""
     sentences = Tables(spark, data_dir)["tagged_sentences"]
     words, marks = F.col("tokens.word"), F.col("tokens.iob")
     return entities.merge_marks(sentences, ["sentence_id"], words, marks)
 
 
-def feature_mentions(spark: SparkSession, data_dir: str):
+def feature_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a product feature, with the words on either side."""
     reviews = features.find_features(views.prepared(Tables(spark, data_dir)))
     return features.feature_mentions(reviews)
 
 
-def top_features(spark: SparkSession, data_dir: str):
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most discussed features, with sample contexts for the top three."""
     return features.top_features(materialize(feature_mentions(spark, data_dir)))
 
 
-def feature_sentiment(spark: SparkSession, data_dir: str):
+def feature_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers feel about each feature of each product."""
     return features.feature_sentiment(features.find_features(views.scored(Tables(spark, data_dir))))

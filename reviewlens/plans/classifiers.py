@@ -9,10 +9,10 @@ from reviewlens.models.recurrent import RecurrentClassifier
 from reviewlens.models.softmax import SoftmaxClassifier
 from reviewlens.operators import sequences
 from reviewlens.operators.evaluation import classification_report
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.reshape import local_table
 from reviewlens.operators.sentiment import agreement_with_ratings, label_by_rating
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.reshape import local_table
 from reviewlens.sources.tables import Tables
 from reviewlens.sources.workspace import Workspace
 
@@ -33,14 +33,16 @@ def _with_features(tables: Tables) -> DataFrame:
     return classifier.with_subset(_labels_with(tables, features))
 
 
-def split_labelled_reviews(spark: SparkSession, data_dir: str):
+def split_labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled reviews split 80 to 20 into training and test rows, class by class."""
     reviews = label_by_rating(views.distinct(Tables(spark, data_dir)))
     labels = materialize(reviews.select("row_id", "sentiment_label").where(_LABELLED))
     return classifier.with_subset(labels)
 
 
-def encode_review_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def encode_review_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The labelled reviews as 100 word ids and a one-hot label each; saves the table of ids."""
     labelled = _with_words(Tables(spark, data_dir)).where(_LABELLED)
     with Workspace(spark, output_dir).publish("sequence_vocabulary") as output:
@@ -48,7 +50,9 @@ def encode_review_sequences(spark: SparkSession, data_dir: str, output_dir: str
     return sequences.fixed_length_examples(sequences.encode_words(labelled, word_ids))
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def train_sentiment_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save a three-class classifier, and predict every review with the saved model."""
     reviews = _with_features(Tables(spark, data_dir))
     if not classifier.can_train(reviews):
@@ -61,19 +65,23 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: s
     return predicted
 
 
-def classifier_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def classifier_confusion_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the classifier, and write how its test predictions agree with the stars."""
     tested = train_sentiment_classifier(spark, data_dir, output_dir).where("subset = 'test'")
     with Workspace(spark, output_dir).publish("classifier_confusion_matrix") as output:
         return output.write("table", agreement_with_ratings(tested, F.col("predicted")))
 
 
-def classifier_report(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def classifier_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the classifier, and give its precision, recall and F1 on the test rows."""
     return classification_report(classifier_confusion_matrix(spark, data_dir, output_dir))
 
 
-def classifier_training_curve(spark: SparkSession, data_dir: str):
+def classifier_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's training and validation accuracy and loss after each of its ten passes."""
     reviews = _with_features(Tables(spark, data_dir))
     if not classifier.can_train(reviews):
@@ -81,7 +89,9 @@ def classifier_training_curve(spark: SparkSession, data_dir: str):
     return classifier.training_curve(reviews, classifier.fit_by_pass(reviews))
 
 
-def train_recurrent_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def train_recurrent_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save a bidirectional LSTM over whole word sequences, and predict every review."""
     reviews = classifier.with_subset(_with_words(Tables(spark, data_dir)))
     if not classifier.can_train(reviews):

@@ -11,10 +11,10 @@ from reviewlens.models.projection import project_to_plane
 from reviewlens.operators import phrases
 from reviewlens.operators import review_vectors as by_review
 from reviewlens.operators import word_vectors as by_word
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.reshape import unnest
-from reviewlens.operators.sampling import sample_per_group
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.reshape import unnest
+from reviewlens.scaling.sampling import sample_per_group
 from reviewlens.sources.tables import Tables
 from reviewlens.sources.workspace import Workspace
 
@@ -45,12 +45,12 @@ def _sample(tables: Tables) -> DataFrame:
     return views.prepared(tables, drawn)
 
 
-def phrase_scores(spark: SparkSession, data_dir: str):
+def phrase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word pairs that occur together often enough to count as phrases."""
     return phrases.score_phrases(views.lemmatized(Tables(spark, data_dir)))
 
 
-def merge_phrases(spark: SparkSession, data_dir: str):
+def merge_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's lemmas with the detected phrases joined into single tokens."""
     lemmas = _lemmas(Tables(spark, data_dir))
     merged = _with_phrases(lemmas, phrases.score_phrases(lemmas))
@@ -59,13 +59,15 @@ def merge_phrases(spark: SparkSession, data_dir: str):
     return merged
 
 
-def top_phrases(spark: SparkSession, data_dir: str):
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten phrases that customers use most."""
     lemmas = _lemmas(Tables(spark, data_dir))
     return phrases.top_phrases(phrases.merge_phrases(lemmas, phrases.score_phrases(lemmas)))
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def train_word_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save a vector of 100 values for each word and phrase used at least twice."""
     lemmas = _lemmas(Tables(spark, data_dir))
     with Workspace(spark, output_dir).publish("learned_word_vectors") as output:
@@ -73,7 +75,9 @@ def train_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
         return output.write("word_vectors", word2vec.train_word_vectors(texts, "phrase_tokens"))
 
 
-def feature_word_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def feature_word_neighbours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The words closest to five key features, under learned and under pretrained vectors."""
     tables = Tables(spark, data_dir)
     models = {"learned": train_word_vectors(spark, data_dir, output_dir)}
@@ -91,7 +95,7 @@ def feature_word_neighbours(spark: SparkSession, data_dir: str, output_dir: str
     return reduce(DataFrame.union, neighbours)
 
 
-def similar_words(spark: SparkSession, data_dir: str):
+def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest pretrained words for every word that the reviews use."""
     tables = Tables(spark, data_dir)
     vectors = tables["word_vectors"]
@@ -99,63 +103,63 @@ def similar_words(spark: SparkSession, data_dir: str):
     return by_word.similar_words(materialize(vectors.join(used, "word", "semi")), vectors, 10)
 
 
-def word_analogies(spark: SparkSession, data_dir: str):
+def word_analogies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to product analogies such as good + battery - bad."""
     return by_word.solve_analogies(Tables(spark, data_dir)["word_vectors"])
 
 
-def feature_similarity_matrix(spark: SparkSession, data_dir: str):
+def feature_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine similarity between each two of six key product features."""
     return by_word.feature_similarities(Tables(spark, data_dir)["word_vectors"])
 
 
-def frequent_word_vectors(spark: SparkSession, data_dir: str):
+def frequent_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent review words that have a pretrained vector."""
     tables = Tables(spark, data_dir)
     return by_word.frequent_words_with_vectors(views.lemmatized(tables), tables["word_vectors"])
 
 
-def word_map(spark: SparkSession, data_dir: str):
+def word_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent review words placed on a plane, similar words near each other."""
     words = materialize(frequent_word_vectors(spark, data_dir))
     return project_to_plane(words, "embedding").drop("embedding")
 
 
-def review_vectors(spark: SparkSession, data_dir: str):
+def review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as the mean of its pretrained word vectors."""
     return _vectors(Tables(spark, data_dir)).withColumnRenamed("vector", "review_vector")
 
 
-def sample_reviews(spark: SparkSession, data_dir: str):
+def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 reviews of each product."""
     sample = _sample(Tables(spark, data_dir))
     return sample.select("product_code", "sample_no", "row_id", "cleaned_text")
 
 
-def similar_reviews(spark: SparkSession, data_dir: str):
+def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the first three sampled reviews of each product, the three most similar other ones."""
     return by_review.similar_to_samples(materialize(_vectors(Tables(spark, data_dir))))
 
 
-def similar_complaints(spark: SparkSession, data_dir: str):
+def similar_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reviews most like each product's worst, to see whether a complaint stands alone."""
     tables = Tables(spark, data_dir)
     vectors = _vectors(tables, "compound", "sentiment", reviews=views.scored(tables))
     return by_review.similar_to_worst(materialize(vectors))
 
 
-def approx_similar_reviews(spark: SparkSession, data_dir: str):
+def approx_similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar reviews of the same product for every review."""
     return by_review.similar_to_each(materialize(_vectors(Tables(spark, data_dir))))
 
 
-def review_similarity_matrix(spark: SparkSession, data_dir: str):
+def review_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise similarities within each product's sample of 20 reviews."""
     tables = Tables(spark, data_dir)
     return by_review.sample_similarities(_vectors(tables, "sample_no", reviews=_sample(tables)))
 
 
-def project_review_vectors(spark: SparkSession, data_dir: str):
+def project_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All review vectors on their two principal components, with sentiment for colouring."""
     tables = Tables(spark, data_dir)
     vectors = materialize(_vectors(tables, "sentiment", reviews=views.scored(tables)))

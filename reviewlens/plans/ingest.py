@@ -1,23 +1,25 @@
 """Jobs that bring reviews in from crawled pages and delivered files, and send them out as CSV."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import crawl
 from reviewlens.operators.incremental import ReviewStore, load_deliveries
-from reviewlens.operators.partitioning import in_parallel, materialize
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import in_parallel, materialize
 from reviewlens.sources import csv_files
 from reviewlens.sources.tables import Tables
 from reviewlens.sources.workspace import Workspace
 
 
-def extract_page_records(spark: SparkSession, data_dir: str):
+def extract_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review record of the stored HTML pages, with its seven fields."""
     pages = crawl.distinct_pages(Tables(spark, data_dir)["review_pages"])
     return crawl.page_records(pages).select(*crawl.RECORD_COLUMNS)
 
 
-def scrape_pages_to_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def scrape_pages_to_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The reviews that each crawl collected, also exported as CSV files per product."""
     records = materialize(crawl.Crawls(Tables(spark, data_dir)["review_pages"]).new_records())
     reviews = records.where("review != ''")
@@ -30,36 +32,44 @@ def scrape_pages_to_reviews(spark: SparkSession, data_dir: str, output_dir: str
     return reviews
 
 
-def crawl_page_log(spark: SparkSession, data_dir: str):
+def crawl_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl page by page: records found, new and repeated, and where it should have ended."""
     return crawl.Crawls(Tables(spark, data_dir)["review_pages"]).page_log()
 
 
-def crawl_summary(spark: SparkSession, data_dir: str):
+def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl collected: reviews, distinct reviewer names and the spread of ratings."""
     return crawl.Crawls(Tables(spark, data_dir)["review_pages"]).summary()
 
 
-def load_review_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def load_review_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered CSV files into the raw review table, setting bad files and records aside."""
     files = Tables(spark, data_dir)["review_exports"]
     return load_deliveries(files, Workspace(spark, output_dir))[0].drop("delivered_at")
 
 
-def rejected_export_records(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def rejected_export_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The delivered files and records that could not be loaded, each with the reason."""
     files = Tables(spark, data_dir)["review_exports"]
     return load_deliveries(files, Workspace(spark, output_dir))[1]
 
 
-def merge_new_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def merge_new_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the stored table of distinct reviews up to date, one month of scraping at a time."""
     store = ReviewStore(Workspace(spark, output_dir))
     store.catch_up(Tables(spark, data_dir)["reviews"])
     return store.read()
 
 
-def export_stage_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def export_stage_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the prepared reviews as CSV, lists as text, and return them as read back."""
     scalars = ("row_id", "product_code", "review", "rating_score", "date_parsed", "cleaned_text")
     lists = ("tokens", "lemmatized_tokens")

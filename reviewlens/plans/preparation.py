@@ -1,95 +1,95 @@
 """The steps of preprocessing as jobs of their own, and reports on their outcome."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import language, preprocess, sketches, statistics
 from reviewlens.operators.dedup import first_copies
-from reviewlens.operators.reshape import unnest
 from reviewlens.plans import views
+from reviewlens.scaling.reshape import unnest
 from reviewlens.sources.tables import Tables
 
 
-def dedup_reviews(spark: SparkSession, data_dir: str):
+def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each repeated text within a product, without rows that have no text."""
     reviews = Tables(spark, data_dir)["reviews"]
     return first_copies(reviews.select("row_id", "product_code", "reviewer", "rating", "review"))
 
 
-def parse_ratings_and_dates(spark: SparkSession, data_dir: str):
+def parse_ratings_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's star rating as a number and its review date as a date."""
     parsed = preprocess.parse_fields(views.raw(Tables(spark, data_dir)))
     return parsed.select("row_id", "rating_score", "date_parsed")
 
 
-def clean_review_text(spark: SparkSession, data_dir: str):
+def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's text without markup, links, emoji or special characters, in lower case."""
     return preprocess.segment(views.raw(Tables(spark, data_dir))).select("row_id", "cleaned_text")
 
 
-def split_sentences(spark: SparkSession, data_dir: str):
+def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sentence of each cleaned text."""
     segmented = preprocess.segment(views.raw(Tables(spark, data_dir)))
     return unnest(segmented, ["row_id"], "sentences", "sentence", "sentence_no")
 
 
-def tokenize_reviews(spark: SparkSession, data_dir: str):
+def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned text as a list of words and punctuation marks."""
     segmented = preprocess.segment(views.raw(Tables(spark, data_dir)))
     return segmented.select("row_id", "tokens", "token_count")
 
 
-def lemmatize_reviews(spark: SparkSession, data_dir: str):
+def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's tokens without stop words, and with plural nouns made singular."""
     tables = Tables(spark, data_dir)
-    lemmatized = views.lemmatized(tables, preprocess.segment(views.raw(tables)))
-    return lemmatized.select("row_id", "tokens_no_stopwords", "lemmatized_tokens", "lemmatized_text")
+    reviews = views.lemmatized(tables, preprocess.segment(views.raw(tables)))
+    return reviews.select("row_id", "tokens_no_stopwords", "lemmatized_tokens", "lemmatized_text")
 
 
-def _with_language(tables: Tables):
+def _with_language(tables: Tables) -> DataFrame:
     return language.detect_language(views.raw(tables), tables["stop_words"])
 
 
-def detect_review_language(spark: SparkSession, data_dir: str):
+def detect_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's language, judged by the function words it uses."""
     return _with_language(Tables(spark, data_dir)).select("row_id", "language", "hits")
 
 
-def translate_reviews(spark: SparkSession, data_dir: str):
+def translate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row with a Hindi text replaced by its stored translation, and the original kept."""
     tables = Tables(spark, data_dir)
     reviews = _with_language(tables).select("row_id", "language", "review")
     return language.translate(reviews, tables["translations"])
 
 
-def translation_backlog(spark: SparkSession, data_dir: str):
+def translation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct Hindi texts still to be translated, so that each is paid for only once."""
     tables = Tables(spark, data_dir)
     return language.untranslated_texts(_with_language(tables), tables["translations"])
 
 
-def preprocess_statistics(spark: SparkSession, data_dir: str):
+def preprocess_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data quality per product: rows lost, valid ratings and dates, and text sizes."""
     tables = Tables(spark, data_dir)
     return statistics.preprocessing_effect(views.raw(tables), views.lemmatized(tables))
 
 
-def rating_and_language_distribution(spark: SparkSession, data_dir: str):
+def rating_and_language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's reviews spread over star ratings and languages."""
     tables = Tables(spark, data_dir)
     reviews = language.detect_language(views.distinct(tables), tables["stop_words"])
     return statistics.rating_and_language_shares(reviews)
 
 
-def word_frequencies(spark: SparkSession, data_dir: str):
+def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lemma of all reviews, counted and ranked."""
     return statistics.word_frequencies(views.lemmatized(Tables(spark, data_dir)))
 
 
-def approx_distinct_reviewers(spark: SparkSession, data_dir: str):
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct reviewer names per product and overall."""
     return sketches.distinct_reviewers(Tables(spark, data_dir)["reviews"])
 
 
-def approx_frequent_word_pairs(spark: SparkSession, data_dir: str):
+def approx_frequent_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent lemma pairs, found without keeping a count for every rare one."""
     return sketches.frequent_word_pairs(views.lemmatized(Tables(spark, data_dir)))

@@ -15,51 +15,65 @@ def _routed(tables: Tables) -> DataFrame:
     return answers.route(answers.distinct_questions(tables["questions"]), tables["stop_words"])
 
 
-def new_index(tables: Tables, workspace: Workspace) -> SearchIndex:
-    """Index the scored reviews, replacing the workspace's index."""
+def _index_inputs(tables: Tables, with_tone: bool) -> dict[str, str]:
+    lexicon = ["sentiment_lexicon"] if with_tone else []
+    return tables.fingerprints([*views.PREPARATION_TABLES, *lexicon])
+
+
+def new_index(tables: Tables, workspace: Workspace, with_tone: bool) -> SearchIndex:
+    """Index the reviews, replacing the workspace's index. Answers need their tone, searches not."""
+    reviews = views.scored(tables) if with_tone else views.prepared(tables)
     with workspace.publish(SEARCH_INDEX) as output:
-        return SearchIndex.build(views.scored(tables), tables["stop_words"], output)
+        output.report["tables"] = _index_inputs(tables, with_tone)
+        return SearchIndex.build(reviews, tables["stop_words"], output)
 
 
-def stored_index(tables: Tables, workspace: Workspace) -> SearchIndex:
-    """The workspace's index, built now if there is none yet."""
+def stored_index(tables: Tables, workspace: Workspace, with_tone: bool = True) -> SearchIndex:
+    """The workspace's index, built now if it is missing or out of date."""
     output = workspace.find(SEARCH_INDEX)
-    return SearchIndex.load(output) if output else new_index(tables, workspace)
+    if output and _index_inputs(tables, with_tone).items() <= output.report["tables"].items():
+        return SearchIndex.load(output)
+    return new_index(tables, workspace, with_tone)
 
 
-def route_questions(spark: SparkSession, data_dir: str):
+def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's answer mode and type, and the words to search for."""
     routed = _routed(Tables(spark, data_dir))
     return routed.select("question_id", "mode", "question_type", "query_words")
 
 
-def question_features(spark: SparkSession, data_dir: str):
+def question_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product features that each question asks about."""
     questions = answers.distinct_questions(Tables(spark, data_dir)["questions"])
     return answers.with_features(questions).select("question_id", "product_code", "features")
 
 
-def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def build_search_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and store a TF-IDF index of each product's reviews; later searches reuse it."""
-    return new_index(Tables(spark, data_dir), Workspace(spark, output_dir)).postings
+    tables = Tables(spark, data_dir)
+    return new_index(tables, Workspace(spark, output_dir), with_tone=False).postings
 
 
-def search_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def search_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten reviews of its product that are most relevant to each question."""
     tables = Tables(spark, data_dir)
-    index = stored_index(tables, Workspace(spark, output_dir))
+    index = stored_index(tables, Workspace(spark, output_dir), with_tone=False)
     hits = index.search(_routed(tables).where("mode != 'none'"))
     return hits.select("question_id", "rank_no", "row_id", "score")
 
 
-def summary_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def summary_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each question that asks for an overview, what the ten most relevant reviews say."""
     tables = Tables(spark, data_dir)
     index = stored_index(tables, Workspace(spark, output_dir))
     return answers.overview_answers(_routed(tables), index, tables["stop_words"])
 
 
-def answer_standard_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def answer_standard_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A list of common questions for every product, each answered by three of its reviews."""
     tables = Tables(spark, data_dir)
     index = stored_index(tables, Workspace(spark, output_dir))

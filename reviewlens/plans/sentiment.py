@@ -1,6 +1,6 @@
 """Jobs on the tone of reviews, as a lexicon scores it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.sentiment import COMPOUND_DECIMALS
@@ -9,7 +9,7 @@ from reviewlens.plans import views
 from reviewlens.sources.tables import Tables
 
 
-def lexicon_sentiment(spark: SparkSession, data_dir: str):
+def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's tone, allowing for boosters, negation, contrast and punctuation."""
     tables = Tables(spark, data_dir)
     segmented = preprocess.segment(views.raw(tables))
@@ -17,44 +17,44 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str):
     return scored.select("row_id", "compound", "sentiment")
 
 
-def sentiment_distribution(spark: SparkSession, data_dir: str):
+def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's shares of positive, neutral and negative reviews, with their scores."""
     return sentiment.class_distribution(views.scored(Tables(spark, data_dir)))
 
 
-def extreme_reviews(spark: SparkSession, data_dir: str):
+def extreme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five most positive, five most negative and first five neutral reviews."""
     return sentiment.extreme_reviews(views.scored(Tables(spark, data_dir)))
 
 
-def compound_histogram(spark: SparkSession, data_dir: str):
+def compound_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sentiment scores in 30 bins."""
     scored = views.scored(Tables(spark, data_dir))
     return distributions.histogram(scored, "compound", ["product_code"], COMPOUND_DECIMALS)
 
 
-def rating_box_by_sentiment(spark: SparkSession, data_dir: str):
+def rating_box_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of the star ratings of each product and sentiment class."""
     scored = views.scored(Tables(spark, data_dir))
     return distributions.box_plot(scored, "rating_score", ["product_code", "sentiment"])
 
 
-def lexicon_confusion_matrix(spark: SparkSession, data_dir: str):
+def lexicon_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lexicon's classes agree with those that the stars imply."""
     scored = views.scored(Tables(spark, data_dir))
     return sentiment.agreement_with_ratings(scored, F.col("sentiment"))
 
 
-def approx_compound_quartiles(spark: SparkSession, data_dir: str):
+def approx_compound_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the quartiles of the sentiment score for each star rating."""
     return sketches.compound_quartiles(views.scored(Tables(spark, data_dir)))
 
 
-def monthly_review_trend(spark: SparkSession, data_dir: str):
+def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's review volume, rating and tone month by month."""
     return sentiment.monthly_trend(views.scored(Tables(spark, data_dir)))
 
 
-def colour_variant_ratings(spark: SparkSession, data_dir: str):
+def colour_variant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and tone of each product's colour variants, whatever their spelling."""
     return sentiment.colour_variants(views.scored(Tables(spark, data_dir)))

@@ -13,12 +13,16 @@ def _run(spark: SparkSession, data_dir: str, output_dir: str | None, *stages: st
     return StageRunner(spark, data_dir, output_dir).ensure(*stages[:-1]).run(stages[-1]).read(TABLE)
 
 
-def preprocess_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def preprocess_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse, deduplicate, translate, clean, tokenize and lemmatize the raw reviews."""
     return _run(spark, data_dir, output_dir, "preprocessed")
 
 
-def annotate_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def annotate_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give every review its parts of speech, named entities and product-feature mentions."""
     return _run(spark, data_dir, output_dir, "preprocessed", "annotated").selectExpr(
         "row_id",
@@ -29,7 +33,9 @@ def annotate_reviews(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def score_review_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def score_review_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give every review its lexicon scores, its class, and the label that its stars imply."""
     return _run(spark, data_dir, output_dir, "preprocessed", "sentiment").select(
         *"row_id product_code rating_score neg_share neu_share pos_share".split(),
@@ -37,35 +43,45 @@ def score_review_sentiment(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def model_review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def model_review_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit latent topics over all reviews and give each review its dominant one."""
     table = _run(spark, data_dir, output_dir, "preprocessed", "topics")
     return table.select("row_id", "product_code", "dominant_topic", "topic_score")
 
 
-def embed_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def embed_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save phrases and word vectors, and give each review the mean of its own."""
     table = _run(spark, data_dir, output_dir, "preprocessed", "embeddings")
     return table.select("row_id", "product_code", "known_tokens", "doc_vector")
 
 
-def summarize_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def summarize_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shorten every review to two sentences, once by centrality and once by word frequency."""
     table = _run(spark, data_dir, output_dir, "preprocessed", "summaries")
     return table.select("row_id", "product_code", "summary_textrank", "summary_frequency")
 
 
-def answer_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def answer_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer each question with the five most relevant reviews of fitting tone, with excerpts."""
     return _run(spark, data_dir, output_dir, "preprocessed", "sentiment", "answers")
 
 
-def product_summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def product_summary_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a text report per product: key figures, top pros, top cons and topic summaries."""
     return _run(spark, data_dir, output_dir, "preprocessed", "sentiment", "topics", "reports")
 
 
-def latest_stage_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def latest_stage_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Key figures per product from the most advanced stage, running up to sentiment if need be."""
     runner = StageRunner(spark, data_dir, output_dir).ensure("preprocessed", "sentiment")
     stage, reviews = runner.read(*CHAIN)
@@ -74,17 +90,18 @@ def latest_stage_statistics(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stage that is not finished yet, and count the rows and reviews that each wrote."""
     runner = StageRunner(spark, data_dir, output_dir).ensure_all()
-    counts = [
-        runner.read(name)[1].select(
+
+    def counts(name: str) -> DataFrame:
+        stage = STAGES[name]
+        source = STAGES[stage.sources[0]].job if stage.sources else "reviews"
+        return runner.read(name)[1].select(
             F.lit(stage.job).alias("stage"),
-            F.lit(STAGES[stage.sources[0]].job if stage.sources else "reviews").alias("source_stage"),
+            F.lit(source).alias("source_stage"),
             F.count("*").alias("row_count"),
             F.count_distinct("row_id").alias("review_count"),
         )
-        for name, stage in STAGES.items()
-        if name != "reports"
-    ]
-    return reduce(DataFrame.union, counts)
+
+    return reduce(DataFrame.union, (counts(name) for name in STAGES if name != "reports"))

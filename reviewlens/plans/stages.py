@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,12 +23,12 @@ from reviewlens.lexicons import SENTIMENTS
 from reviewlens.models.lsa import LsaModel
 from reviewlens.models.word2vec import train_word_vectors
 from reviewlens.operators import answers, entities, features, phrases, report, tagging, topics
-from reviewlens.operators.partitioning import in_parallel, materialize
 from reviewlens.operators.review_vectors import mean_vectors
 from reviewlens.operators.search import SearchIndex
 from reviewlens.operators.statistics import input_quality
 from reviewlens.operators.summaries import Summarizer
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import in_parallel, materialize
 from reviewlens.sources.tables import Tables, require_columns
 from reviewlens.sources.workspace import Output, Workspace
 
@@ -73,7 +74,9 @@ def _model_topics(reviews: DataFrame, tables: Tables, output: Output) -> None:
     documents = topics.topic_documents(reviews, tables["stop_words"])
     model = LsaModel.fit(materialize(documents.select("row_id", "terms")))
     table, _ = in_parallel(
-        tables.spark, lambda: output.write(TABLE, model.assign(documents)), partial(model.save, output)
+        tables.spark,
+        lambda: output.write(TABLE, model.assign(documents)),
+        lambda: model.save(output),
     )
     _write_charts(
         output,
@@ -117,10 +120,11 @@ def _write_charts(output: Output, **charts: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Stage:
-    """``sources`` are the stages it can read, best first; ``columns`` are those it needs there."""
+    """``sources`` are the stages it can read, best first, and ``columns`` those it needs there."""
 
     job: str
     build: Callable[[DataFrame, Tables, Output], None]
+    tables: tuple[str, ...] = ()
     sources: tuple[str, ...] = ()
     columns: tuple[str, ...] = ()
 
@@ -129,18 +133,58 @@ class Stage:
 CHAIN = ("topics", "sentiment", "annotated", "preprocessed")
 
 STAGES = {
-    "preprocessed": Stage("preprocess_reviews", _preprocess),
-    "annotated": Stage("annotate_reviews", _annotate, CHAIN[3:], ("tokens",)),
-    "sentiment": Stage("score_review_sentiment", _score, CHAIN[2:], ("tokens", "rating_score")),
-    "topics": Stage("model_review_topics", _model_topics, CHAIN[1:], ("cleaned_text",)),
-    "embeddings": Stage("embed_reviews", _embed, CHAIN, ("lemmatized_tokens",)),
-    "summaries": Stage("summarize_reviews", _summarize, CHAIN, ("sentences",)),
-    "answers": Stage("answer_questions", _answer, CHAIN, ("cleaned_text",)),
+    "preprocessed": Stage(
+        job="preprocess_reviews",
+        build=_preprocess,
+        tables=(*views.PREPARATION_TABLES, "word_forms"),
+    ),
+    "annotated": Stage(
+        job="annotate_reviews",
+        build=_annotate,
+        tables=("word_forms", "entity_names"),
+        sources=("preprocessed",),
+        columns=("tokens",),
+    ),
+    "sentiment": Stage(
+        job="score_review_sentiment",
+        build=_score,
+        tables=("sentiment_lexicon",),
+        sources=("annotated", "preprocessed"),
+        columns=("tokens", "rating_score"),
+    ),
+    "topics": Stage(
+        job="model_review_topics",
+        build=_model_topics,
+        tables=("stop_words",),
+        sources=("sentiment", "annotated", "preprocessed"),
+        columns=("cleaned_text",),
+    ),
+    "embeddings": Stage(
+        job="embed_reviews",
+        build=_embed,
+        sources=CHAIN,
+        columns=("lemmatized_tokens",),
+    ),
+    "summaries": Stage(
+        job="summarize_reviews",
+        build=_summarize,
+        tables=("stop_words",),
+        sources=CHAIN,
+        columns=("sentences",),
+    ),
+    "answers": Stage(
+        job="answer_questions",
+        build=_answer,
+        tables=("questions", "stop_words"),
+        sources=CHAIN,
+        columns=("cleaned_text",),
+    ),
     "reports": Stage(
-        "product_summary_report",
-        _report,
-        CHAIN[:2],
-        ("cleaned_text", "sentences", "rating_score", "compound", "sentiment"),
+        job="product_summary_report",
+        build=_report,
+        tables=("stop_words",),
+        sources=("topics", "sentiment"),
+        columns=("cleaned_text", "sentences", "rating_score", "compound", "sentiment"),
     ),
 }
 
@@ -159,27 +203,25 @@ class StageRunner:
             source, reviews = self.read(*stage.sources)
             needed = ("row_id", "product_code", *stage.columns)
             require_columns(reviews, needed, f"The stage '{source}'")
-            origin = {"stage": source, "version": self.workspace[source].version}
         else:
-            reviews, origin = self.tables["reviews"], {"folder": self.tables.folder}
+            source, reviews = None, self.tables["reviews"]
         with self.workspace.publish(name) as output:
-            output.report["built_from"] = origin
+            output.report["built_from"] = self._origin(stage, source)
             stage.build(reviews, self.tables, output)
         return output
 
-    def ensure(self, *names: str) -> "StageRunner":
-        """Run, in order, those of the stages that are not already built from their best input."""
+    def ensure(self, *names: str) -> Self:
+        """Run, in order, those of the stages that are missing or whose input has changed."""
         for name in names:
-            output, sources = self.current(name), STAGES[name].sources
-            best = next((source for source in sources if self.current(source)), None)
-            origin = output.report["built_from"] if output else {}
-            if origin.get("stage", origin.get("folder")) == (best or self.tables.folder):
+            output, stage = self.current(name), STAGES[name]
+            source = next((source for source in stage.sources if self.current(source)), None)
+            if output and output.report.get("built_from") == self._origin(stage, source):
                 log.info("Reusing %s", output.folder)
             else:
                 self.run(name)
         return self
 
-    def ensure_all(self) -> "StageRunner":
+    def ensure_all(self) -> Self:
         """Bring every stage up to date; those that branch off the topic stage run side by side."""
         self.ensure(*reversed(CHAIN))
         branches = [partial(self.ensure, name) for name in STAGES if name not in CHAIN]
@@ -208,3 +250,7 @@ class StageRunner:
             f"Found no finished stage {' or '.join(map(repr, names))} in {self.workspace.folder}. "
             f"Run the stage '{names[-1]}' ({STAGES[names[-1]].job}) first."
         )
+
+    def _origin(self, stage: Stage, source: str | None) -> dict:
+        earlier = {"stage": source, "version": self.workspace[source].version} if source else {}
+        return earlier | {"tables": self.tables.fingerprints(stage.tables)}

@@ -3,7 +3,7 @@
 Run again with the same ``output_dir``, a job goes on where it stopped.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans.questions import stored_index
 from reviewlens.sources.tables import Tables
@@ -12,27 +12,35 @@ from reviewlens.streaming import pages, questions, reviews
 from reviewlens.streaming.replay import replay
 
 
-def stream_new_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def stream_new_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extract reviews from pages as they arrive, keeping one row per review across crawls."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     return pages.seen_reviews(replay(tables, "review_pages", workspace), workspace).catch_up()
 
 
-def stream_score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def stream_score_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean and score each raw review as it arrives."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     stream = replay(tables, "reviews", workspace)
     return reviews.scored_reviews(stream, tables["sentiment_lexicon"], workspace).catch_up()
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def stream_daily_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep daily counts of incoming reviews by product and sentiment, late arrivals included."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     stream = replay(tables, "reviews", workspace)
     return reviews.daily_sentiment(stream, tables["sentiment_lexicon"], workspace).catch_up()
 
 
-def stream_product_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def stream_product_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every product's recommendation score current, counting each text once."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     return reviews.product_scores(
@@ -44,7 +52,9 @@ def stream_product_scores(spark: SparkSession, data_dir: str, output_dir: str |
     ).catch_up()
 
 
-def stream_answer_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def stream_answer_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer questions as they arrive, from the stored search index."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     index = stored_index(tables, workspace)

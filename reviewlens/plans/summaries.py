@@ -1,6 +1,6 @@
 """Jobs that condense reviews: sentence scores, pros and cons, verdicts."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import pros_cons, verdicts
 from reviewlens.operators.summaries import Summarizer
@@ -8,28 +8,28 @@ from reviewlens.plans import views
 from reviewlens.sources.tables import Tables
 
 
-def textrank_sentence_scores(spark: SparkSession, data_dir: str):
+def textrank_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences of each longer review, scored by their centrality among each other."""
     tables = Tables(spark, data_dir)
     return Summarizer(tables["stop_words"]).textrank_scores(views.prepared(tables))
 
 
-def frequency_sentence_scores(spark: SparkSession, data_dir: str):
+def frequency_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences of each longer review, scored by how frequent their words are in it."""
     tables = Tables(spark, data_dir)
     return Summarizer(tables["stop_words"]).frequency_scores(views.prepared(tables))
 
 
-def pros_cons_sentences(spark: SparkSession, data_dir: str):
+def pros_cons_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences that praise or fault a product."""
     return pros_cons.pros_cons_sentences(views.prepared(Tables(spark, data_dir)))
 
 
-def top_pros_cons(spark: SparkSession, data_dir: str):
+def top_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's 15 most repeated pros and cons."""
     return pros_cons.top_pros_cons(views.prepared(Tables(spark, data_dir)))
 
 
-def product_verdicts(spark: SparkSession, data_dir: str):
+def product_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's key figures, a recommendation score from stars and tone, and a verdict."""
     return verdicts.product_verdicts(views.scored(Tables(spark, data_dir)))

@@ -10,10 +10,10 @@ from reviewlens.models import taggers
 from reviewlens.models.language_detector import LanguageDetector
 from reviewlens.models.softmax import SoftmaxClassifier
 from reviewlens.operators.entities import merge_marks
-from reviewlens.operators.partitioning import materialize, spread
-from reviewlens.operators.reshape import unnest
-from reviewlens.operators.sampling import hold_out
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import materialize, spread
+from reviewlens.scaling.reshape import unnest
+from reviewlens.scaling.sampling import hold_out
 from reviewlens.sources.tables import Tables
 from reviewlens.sources.workspace import Output, Workspace
 
@@ -31,28 +31,36 @@ def _train_and_tag(
     return tagged
 
 
-def train_pos_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def train_pos_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save a part-of-speech tagger, and tag the annotated sentences with it."""
     tables = Tables(spark, data_dir)
     with Workspace(spark, output_dir).publish("pos_tagger") as output:
         return _train_and_tag(tables, output, "pos_tag", "predicted_tag", taggers.tag_accuracy)
 
 
-def train_entity_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def train_entity_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save an entity recognizer, and mark the annotated sentences with it."""
     tables = Tables(spark, data_dir)
     with Workspace(spark, output_dir).publish("entity_tagger") as output:
         return _train_and_tag(tables, output, "iob", "predicted_iob", taggers.span_scores)
 
 
-def _apply_to_reviews(tables: Tables, workspace: Workspace, model: str, train: Callable):
+def _apply_to_reviews(
+    tables: Tables, workspace: Workspace, model: str, train: Callable
+) -> DataFrame:
     """Tag the prepared reviews with the saved ``model``, training it first if there is none."""
     if workspace.find(model) is None:
         train(tables.spark, tables.folder, workspace.folder)
     return taggers.tag_reviews(views.prepared(tables), SoftmaxClassifier.load(workspace[model]))
 
 
-def learned_pos_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def learned_pos_tags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every token of the reviews with the part of speech that its context suggests."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     tagged = _apply_to_reviews(tables, workspace, "pos_tagger", train_pos_tagger)
@@ -60,14 +68,18 @@ def learned_pos_tags(spark: SparkSession, data_dir: str, output_dir: str | None
     return unnest(tagged, ["row_id"], pairs, position="token_no")
 
 
-def learned_entity_mentions(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def learned_entity_mentions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The companies, places and people in the reviews, including those on no list of names."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     marked = _apply_to_reviews(tables, workspace, "entity_tagger", train_entity_tagger)
     return merge_marks(marked, ["row_id", "product_code"], F.col("cased_tokens"), F.col("tags"))
 
 
-def train_language_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None):
+def train_language_detector(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save a statistical language detector, and apply it to the documents."""
     documents = spread(Tables(spark, data_dir)["documents"], "doc_id")
     usable = F.col("lang").isNotNull() & shows_language(F.col("text"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.models.lda import LdaModel
 from reviewlens.models.lsa import LsaModel, product_topics
 from reviewlens.operators import summaries, topics
-from reviewlens.operators.partitioning import materialize
 from reviewlens.operators.terms import TOPIC_TERMS, Vocabulary, corpus_vocabulary
 from reviewlens.plans import views
+from reviewlens.scaling.partitioning import materialize
 from reviewlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -25,13 +25,13 @@ def _assigned(documents: DataFrame) -> DataFrame:
     return LsaModel.fit(documents).assign(documents)
 
 
-def topic_vocabulary(spark: SparkSession, data_dir: str):
+def topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 words and word pairs that the topic models use, with their frequencies."""
     documents = _documents(Tables(spark, data_dir))
     return corpus_vocabulary(documents, documents.count(), TOPIC_TERMS)
 
 
-def review_term_weights(spark: SparkSession, data_dir: str):
+def review_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review-by-term matrices of counts and of TF-IDF weights."""
     documents = _documents(Tables(spark, data_dir))
     reviews = documents.count()
@@ -40,50 +40,50 @@ def review_term_weights(spark: SparkSession, data_dir: str):
     return vocabulary.term_matrix(documents)
 
 
-def lsa_topic_terms(spark: SparkSession, data_dir: str):
+def lsa_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top terms and explained variance of the topics found by singular value decomposition."""
     return LsaModel.fit(_documents(Tables(spark, data_dir))).top_terms(spark)
 
 
-def lda_topic_terms(spark: SparkSession, data_dir: str):
+def lda_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic of a probabilistic model as a distribution over the vocabulary."""
     return LdaModel.fit(_documents(Tables(spark, data_dir))).topic_terms(spark)
 
 
-def lda_review_topics(spark: SparkSession, data_dir: str):
+def lda_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as a mix of the probabilistic topics, and the topic that leads in it."""
     documents = _documents(Tables(spark, data_dir))
     return LdaModel.fit(documents).assign(documents)
 
 
-def topic_themes(spark: SparkSession, data_dir: str):
+def topic_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic named after the business theme that its top terms match best."""
     return topics.name_topics(lsa_topic_terms(spark, data_dir))
 
 
-def sentiment_by_topic(spark: SparkSession, data_dir: str):
+def sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reviews of each topic, split by sentiment."""
     tables = Tables(spark, data_dir)
     documents = _documents(tables, "sentiment", reviews=views.scored(tables))
     return topics.topic_sizes(_assigned(documents))
 
 
-def product_topic_distribution(spark: SparkSession, data_dir: str):
+def product_topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's reviews spread over the topics."""
     return topics.topic_sizes(_assigned(_documents(Tables(spark, data_dir))), ["product_code"])
 
 
-def topic_score_histogram(spark: SparkSession, data_dir: str):
+def topic_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clearly the reviews belong to their dominant topics, in 30 bins."""
     return topics.score_histogram(_assigned(_documents(Tables(spark, data_dir))))
 
 
-def representative_reviews(spark: SparkSession, data_dir: str):
+def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reviews that stand best for each topic of each product."""
     return topics.representative_reviews(_assigned(_documents(Tables(spark, data_dir), "review")))
 
 
-def topic_summaries(spark: SparkSession, data_dir: str):
+def topic_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic of each product in five sentences, with its size, mean tone and mean rating."""
     tables = Tables(spark, data_dir)
     carried = ("cleaned_text", "compound", "rating_score")
@@ -91,6 +91,6 @@ def topic_summaries(spark: SparkSession, data_dir: str):
     return summaries.topic_summaries(materialize(_assigned(documents)), tables["stop_words"])
 
 
-def product_topic_models(spark: SparkSession, data_dir: str):
+def product_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate topic model for every product, from its own reviews and vocabulary."""
     return product_topics(_documents(Tables(spark, data_dir)))

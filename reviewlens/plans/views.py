@@ -7,9 +7,11 @@ the columns that the report reads.
 from pyspark.sql import DataFrame
 
 from reviewlens.operators import preprocess, sentiment
-from reviewlens.operators.partitioning import spread
+from reviewlens.scaling.partitioning import spread
 from reviewlens.sources.tables import Tables
 
+PREPARATION_TABLES = ("reviews", "stop_words", "translations")
+
 PREPARED_COLUMNS = """
     row_id product_code reviewer colour title rating_score date_parsed language original_text
     review cleaned_text tokens token_count sentences sentence_count tokens_no_stopwords
@@ -42,4 +44,5 @@ def lemmatized(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
 def scored(tables: Tables, reviews: DataFrame | None = None) -> DataFrame:
     """The prepared reviews, or the given ones, with their tone and the label of their stars."""
     reviews = prepared(tables) if reviews is None else reviews
-    return sentiment.label_by_rating(sentiment.score_sentiment(reviews, tables["sentiment_lexicon"]))
+    with_tone = sentiment.score_sentiment(reviews, tables["sentiment_lexicon"])
+    return sentiment.label_by_rating(with_tone)

@@ -1,0 +1 @@
+"""General building blocks that keep work evenly spread and memory bounded at any data size."""

@@ -10,9 +10,9 @@ from pyspark.sql.types import ArrayType
 
 from reviewlens.errors import ReviewLensError
 from reviewlens.functions.arrays import constant, let, sql_list
-from reviewlens.operators.joins import join_lookup
-from reviewlens.operators.partitioning import gather_if_small, materialize
-from reviewlens.operators.reshape import unnest
+from reviewlens.scaling.joins import join_lookup
+from reviewlens.scaling.partitioning import gather_if_small, materialize
+from reviewlens.scaling.reshape import unnest
 from reviewlens.settings import DICTIONARY_ENTRIES
 
 
@@ -25,7 +25,9 @@ class Dictionary:
 
     def __init__(self, entries: DataFrame):
         has_values = len(entries.columns) > 1
-        entries = (entries if has_values else entries.selectExpr("*", "true")).toDF("_word", "_value")
+        if not has_values:
+            entries = entries.selectExpr("*", "true")
+        entries = entries.toDF("_word", "_value")
         limit = DICTIONARY_ENTRIES.of(entries)
         head = entries.limit(limit + 1).toArrow()
         # _value is the SQL for the value of `word`, and _sources are the columns that it reads.

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlens.operators.partitioning import cores, estimated_bytes, fits_broadcast, materialize
+from reviewlens.scaling.partitioning import cores, estimated_bytes, fits_broadcast, materialize
 from reviewlens.settings import MIB, ROWS_PER_KEY
 
 # Bounds the broadcast list of salted keys. A key that is not among the N most frequent holds less
@@ -53,7 +53,7 @@ def join_lookup(
         .limit(_MAX_SALTED_KEYS)
     )
 
-    def salted(frame, salt):
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
         keyed = frame.select("*", key_hash).join(F.broadcast(frequent), "_key", "left")
         return keyed.withColumn("_salt", salt).drop("_key", "_salts")
 
@@ -79,35 +79,40 @@ def compare_in_tiles(
     of each side, either of which may be empty, and returns only what is worth keeping, such as
     the best matches. Both inputs are read twice, so they should be stored tables.
     """
-    if not keys:
-        left, right = (side.withColumn("_group", F.lit(0)) for side in (left, right))
-    keys = list(keys or ["_group"])
+    keys = list(keys)
     # Fresh column identities, because Spark rejects a cogroup of two views of one table.
     right = right.toDF(*right.columns)
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    large_groups = materialize(
-        sides.groupBy(*keys)
+    blocks = (
+        left.selectExpr(*keys, "true AS _is_left")
+        .union(right.selectExpr(*keys, "false"))
+        .groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("_is_left") / tile_rows).alias("_lefts"),
-            F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_rights"),
+            F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _lefts"),
+            F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _rights"),
         )
-        .where("_lefts > 1 OR _rights > 1")
     )
+    if keys:
+        large_groups = materialize(blocks.where("_lefts > 1 OR _rights > 1"))
+        sized = [
+            join_lookup(side, large_groups, keys, "left", row_key=[id_column])
+            for side, id_column in zip((left, right), ids)
+        ]
+    else:
+        counts = {name: F.expr(f"{count}L") for name, count in blocks.first().asDict().items()}
+        sized = [left.withColumns(counts), right.withColumns(counts)]
+
     tile = [*keys, "_left", "_right"]
     # Comparing costs far more than the bytes suggest, so a small shuffle must not be coalesced.
     small = estimated_bytes(right) < cores(right) * 16 * MIB
 
-    def tiles(frame, id_column, own, other):
-        placed = (
-            join_lookup(frame, large_groups, keys, "left", row_key=[id_column])
-            .withColumn(own, F.expr(f"pmod(xxhash64({id_column}), greatest({own}s, 1))"))
-            .withColumn(other, F.expr(f"explode(sequence(0, greatest({other}s, 1) - 1))"))
-            .select(*frame.columns, "_left", "_right")
+    def tiles(side: DataFrame, id_column: str, own: str, other: str) -> GroupedData:
+        placed = side.selectExpr(
+            "* EXCEPT (_lefts, _rights)",
+            f"pmod(xxhash64({id_column}), greatest({own}s, 1)) AS {own}",
+            f"explode(sequence(0, greatest({other}s, 1) - 1)) AS {other}",
         )
-        return (placed.repartition(cores(frame), *tile) if small else placed).groupBy(*tile)
+        return (placed.repartition(cores(side), *tile) if small else placed).groupBy(*tile)
 
-    left_tiles = tiles(left, ids[0], "_left", "_right")
-    right_tiles = tiles(right, ids[1], "_right", "_left")
+    left_tiles = tiles(sized[0], ids[0], "_left", "_right")
+    right_tiles = tiles(sized[1], ids[1], "_right", "_left")
     return left_tiles.cogroup(right_tiles).applyInArrow(compare, schema)

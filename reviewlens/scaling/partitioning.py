@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.scaling import storage
 from reviewlens.settings import BROADCAST_BYTES, KIB, MIB
-from reviewlens.sources import storage
 
 # Spark cuts files into splits of at least this size.
 _SMALLEST_SPLIT = 4 * MIB
@@ -55,10 +55,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives executors, and later plans know its true size.
     """
-    spark = frame.sparkSession
-    path = storage.scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    path = storage.write_intermediate(frame)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def pin(frame: DataFrame) -> DataFrame:

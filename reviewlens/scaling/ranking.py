@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import constant
-from reviewlens.operators.partitioning import pin
+from reviewlens.scaling.partitioning import pin
 
 Order = Sequence[Column | str]
 

@@ -13,7 +13,7 @@ from reviewlens.settings import MIB, SUMMARIES_PER_TASK
 
 Arrays = tuple[np.ndarray, ...]
 
-_COLLECTED_BYTES = 256 * MIB
+_COLLECTED_BYTES = 32 * MIB
 
 
 def sum_over_partitions(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.arrays import constant
-from reviewlens.operators.ranking import top_per_group
+from reviewlens.scaling.ranking import top_per_group
 from reviewlens.settings import SEED
 
 _TICKET_BITS = 60

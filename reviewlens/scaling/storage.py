@@ -1,10 +1,10 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.errors import ReviewLensError
 
@@ -27,6 +27,25 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/reviewlens-{spark.sparkContext.applicationId}/{uuid.uuid4()}"
 
 
+def write_intermediate(frame: DataFrame) -> str:
+    """Write ``frame`` to a new folder that lasts until the application ends; returns its path."""
+    path = scratch_path(frame.sparkSession)
+    frame.write.parquet(path)
+    file_system, written = _locate(frame.sparkSession, path)
+    file_system.deleteOnExit(written)
+    return path
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder is replaced, added to or removed."""
+    file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        return f"{path} (missing)"
+    content = file_system.getContentSummary(target)
+    changed = file_system.getFileStatus(target).getModificationTime()
+    return f"{path} ({content.getFileCount()} files, {content.getLength()} bytes, as of {changed})"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
     return file_system.exists(target)

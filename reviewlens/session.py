@@ -9,7 +9,12 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Text costs far more CPU per byte than numbers do, so small partitions are worth keeping.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording a Python call site for every column operation triples the time to build a plan.
+    # Streams keep state for every review and never expire it, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

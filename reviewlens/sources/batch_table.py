@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlens.operators.ranking import top_per_group
-from reviewlens.sources import storage
+from reviewlens.scaling import storage
+from reviewlens.scaling.ranking import top_per_group
 from reviewlens.sources.workspace import FINISHED, VERSION, Workspace
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"

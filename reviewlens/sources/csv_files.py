@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from reviewlens.functions.text import NOT_SPACE
-from reviewlens.operators.partitioning import cluster_for_writing
+from reviewlens.scaling.partitioning import cluster_for_writing
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -61,6 +61,16 @@ def write_review_export(reviews: DataFrame, path: str) -> None:
     write_csv(reviews.select("product_code", *fields), path, folder_per="product_code")
 
 
+def read_review_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read trusted files of any size in the exchange format; see ``deliveries`` for others.
+
+    ``product_code`` comes from the folder names, and is null for files outside such folders.
+    """
+    columns = [*EXPORT_COLUMNS.values(), "product_code"]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
+    return reader.options(**_DIALECT, multiLine=True).csv(path)
+
+
 def encode_list(words: Column) -> Column:
     """A list of words as text, like ``['good', ',', 'fit']``."""
     escaped = F.transform(words, lambda word: F.regexp_replace(word, r"['\\]", r"\\$0"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.partitioning import spread
+from reviewlens.scaling.partitioning import spread
 
 RECORD_FIELDS = ("review_id", "reviewer", "rating", "review", "colour", "review_date", "title")
 
@@ -55,15 +55,16 @@ def records(html: Column) -> Column:
 class _Element:
     """An element and the slices of the page's elements and texts that lie inside it."""
 
-    __slots__ = ("name", "attributes", "first_child", "child_end", "first_text", "text_end")
-
     def __init__(self, name: str, attributes: dict, first_child: int, first_text: int):
         self.name, self.attributes = name, attributes
+        self.role = (name, attributes.get("data-hook"))
         self.first_child = self.child_end = first_child
         self.first_text = self.text_end = first_text
 
 
 class _Page:
+    """A page as two flat lists in document order: its elements, and the texts between its tags."""
+
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
         self.texts = pieces[::6]
@@ -95,20 +96,21 @@ class _Page:
                 return
 
     def records(self) -> list[tuple]:
-        marked = [each for each in self.elements if each.attributes.get("data-hook") == "review"]
-        boxes = [each for each in marked if each.name == "div"]
-        return [self._fields(box) for box in boxes or marked if box.name in ("div", "li")]
+        boxes = [each for each in self.elements if each.role == ("div", "review")]
+        boxes = boxes or [each for each in self.elements if each.role == ("li", "review")]
+        return [self._fields(box) for box in boxes]
 
     def _fields(self, record: _Element) -> tuple:
         inner = self.elements[record.first_child : record.child_end]
-        first = {(each.name, each.attributes.get("data-hook")): each for each in reversed(inner)}
+        first = {each.role: each for each in reversed(inner)}
         body, title = first.get(("span", "review-body")), first.get(("a", "review-title"))
-        star_icon = first.get(("i", "review-star-rating"))
+        icons = [each for each in inner if each.role == ("i", "review-star-rating")]
+        ratings = (span for icon in icons for span in self._spans(icon, "a-icon-alt"))
         title_spans = list(self._spans(title))
         return (
             record.attributes.get("id") or (title.attributes.get("href", "") if title else ""),
             self._text(next(self._spans(record, "a-profile-name"), None)),
-            self._text(next(self._spans(star_icon, "a-icon-alt"), None)),
+            self._text(next(ratings, None)),
             self._text(next(self._spans(body), body)),
             _after_last("Colour:", self._text(first.get(("a", "format-strip")))),
             _after_last(" on ", self._text(first.get(("span", "review-date")))),

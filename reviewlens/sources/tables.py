@@ -1,11 +1,16 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.errors import MissingInputError
-from reviewlens.sources import storage
+from reviewlens.lexicons import BASIC_STOP_WORDS
+from reviewlens.scaling import storage
+from reviewlens.scaling.reshape import local_table
+
+log = logging.getLogger(__name__)
 
 SCHEMAS = {
     "reviews": """
@@ -33,6 +38,14 @@ SCHEMAS = {
 # Columns that must be stored. Any other declared column reads as null where a table lacks it.
 REQUIRED_COLUMNS = {"reviews": ("row_id", "product_code", "review")}
 
+# Tables that may be left out, and the rows that stand in for them.
+STAND_INS = {
+    "stop_words": [(word, "en") for word in BASIC_STOP_WORDS],
+    "translations": [],
+    "word_forms": [],
+    "entity_names": [],
+}
+
 
 class Tables:
     """The input tables in one folder; ``tables["reviews"]`` reads one with its declared schema."""
@@ -44,12 +57,19 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def fingerprints(self, names: Iterable[str]) -> dict[str, str]:
+        """The state of these tables, by which a stored result can tell that it is out of date."""
+        return {name: storage.fingerprint(self.spark, self.path(name)) for name in names}
+
     def __contains__(self, name: str) -> bool:
         return storage.exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         path = self.path(name)
         if name not in self:
+            if name in STAND_INS:
+                log.warning("There is no table %s; going on with built-in defaults.", path)
+                return local_table(self.spark, STAND_INS[name], SCHEMAS[name])
             raise MissingInputError(f"The input table '{name}' is missing: expected {path}.")
         if name in REQUIRED_COLUMNS:
             require_columns(self.spark.read.parquet(path), REQUIRED_COLUMNS[name], path)

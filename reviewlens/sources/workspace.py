@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.errors import MissingInputError
-from reviewlens.sources import storage
+from reviewlens.scaling import storage
 
 log = logging.getLogger(__name__)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators.partitioning import cores, estimated_bytes
+from reviewlens.scaling.partitioning import cores, estimated_bytes
 from reviewlens.settings import KIB, MIB
 from reviewlens.sources.tables import SCHEMAS, Tables
 from reviewlens.sources.workspace import Workspace

@@ -10,9 +10,9 @@ from reviewlens.functions import sentiment as rules
 from reviewlens.functions.parsing import utc_date
 from reviewlens.functions.text import has_text
 from reviewlens.lexicons import SENTIMENTS
-from reviewlens.operators.partitioning import in_parallel, materialize
 from reviewlens.operators.preprocess import distinct_reviews, parse_fields, prepare_text, segment
 from reviewlens.operators.sentiment import score_sentiment
+from reviewlens.scaling.partitioning import in_parallel, materialize
 from reviewlens.sources.batch_table import BatchTable
 from reviewlens.sources.workspace import Workspace
 from reviewlens.streaming.job import StreamingJob, resumable
@@ -100,7 +100,7 @@ def product_scores(
         rating = F.try_divide("rating_sum", "ratings")
         tone = rules.compound_mean(F.col("compound_sum"), F.col("total_reviews"))
         updated = (
-            totals.read(batch_no, matching=arrivals)
+            totals.read(batch_no, matching=arrivals.select("product_code").distinct())
             .select("product_code", *sums)
             .unionByName(differences)
             .groupBy("product_code")

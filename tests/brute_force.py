@@ -46,7 +46,7 @@ def unit(vector: np.ndarray) -> np.ndarray:
 def tf_idf(documents: list[Counter], terms: list[str]) -> np.ndarray:
     using = Counter(term for document in documents for term in document)
     idf = np.array([math.log((1 + len(documents)) / (1 + using[term])) + 1 for term in terms])
-    return np.array([unit(np.array([counts[term] for term in terms]) * idf) for counts in documents])
+    return np.array([unit(idf * [counts[term] for term in terms]) for counts in documents])
 
 
 def latent_topics(texts: list[str], stop_words: set[str]):

@@ -48,7 +48,7 @@ TEXTS = [
     "der die the",
 ]
 
-RATINGS = [None, "", "4.", "0 stars", "8 out of 10", "x 3", "2.25", " 3\N{EM SPACE}stars", "5 Stars"]
+RATINGS = [None, "", "4.", "0 stars", "8 out of 10", "x 3", "2.25", " 3\xa0stars", "5 Stars"]
 DATES = [None, "31 February 2024", "29 feb  2024", " MAY 5, 2024", "2024-1-5", "5/13/2024", "junk"]
 COLOURS = [None, "", "Crème", "CRÈME", "--", "Fog_Grey", "fog grey 2"]
 
@@ -66,7 +66,7 @@ QUESTIONS = [
 ]
 
 
-def record(review_id: str, review: str, tag: str = "div", rating: str = "4.0 out of 5 stars") -> str:
+def record(review_id: str, review: str, tag: str = "div", rating: str = "4 stars") -> str:
     return (
         f'<{tag} id="{review_id}" data-hook="review"><span class="a-profile-name">Made Up</span>'
         f'<i data-hook="review-star-rating"><span class="a-icon-alt">{rating}</span></i>'

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.reshape import local_table
+from reviewlens.scaling.reshape import local_table
 from reviewlens.settings import Limit
 from reviewlens.sources.tables import SCHEMAS
 
@@ -91,7 +91,8 @@ def _exact_part(value) -> str:
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, dict) and isinstance(right, dict):
-        return left.keys() == right.keys() and all(_close(left[k], right[k], tolerance) for k in left)
+        same_keys = left.keys() == right.keys()
+        return same_keys and all(_close(left[key], right[key], tolerance) for key in left)
     if isinstance(left, list) and isinstance(right, list):
         pairs = zip(left, right)
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in pairs)

@@ -1,6 +1,7 @@
 """Page extraction and the crawl rules, against a tree built with Python's own HTML parser."""
 
 import csv
+import random
 from collections import Counter
 from html.parser import HTMLParser
 from operator import itemgetter
@@ -9,8 +10,9 @@ from pathlib import Path
 import pytest
 import regex
 
-from reviewlens.sources.csv_files import EXPORT_COLUMNS
-from tests.support import assert_same_rows, by, grouped, pick
+from reviewlens.sources import html
+from reviewlens.sources.csv_files import EXPORT_COLUMNS, read_review_export
+from tests.support import assert_same_rows, by, evaluate, grouped, pick, rows
 
 
 class Node:
@@ -59,16 +61,18 @@ def trimmed(value) -> str:
     return regex.sub(r"\A\p{White_Space}+|\p{White_Space}+\Z", "", str(value))
 
 
-def records_of(html: str | None) -> list[dict]:
+def records_of(markup: str | None) -> list[dict]:
     builder = TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(markup or "")
     builder.close()
     page, found = builder.open[0], []
     for box in page.find("div", "review") or page.find("li", "review"):
         body, title = box.first("span", "review-body"), box.first("a", "review-title")
+        icons = box.find("i", "review-star-rating")
+        ratings = [span for icon in icons for span in icon.find("span", None, "a-icon-alt")]
         fields = {
             "reviewer": box.first("span", None, "a-profile-name"),
-            "rating": box.first("i", "review-star-rating").first("span", None, "a-icon-alt"),
+            "rating": (ratings or [""])[0],
             "review": (body.find("span") or [body])[0],
             "colour": trimmed(box.first("a", "format-strip")).split("Colour:")[-1],
             "review_date": trimmed(box.first("span", "review-date")).split(" on ")[-1],
@@ -109,9 +113,11 @@ def walked(pages) -> tuple[list[dict], list[dict]]:
             else:
                 status, stopped = ("read", False) if new else ("stop", True)
                 collected += [record for record in new if record["review"]]
-            total = len(page["records"])
-            counts = {"records": total, "new_records": len(new), "repeated_records": total - len(new)}
-            log.append(pick(page, "page_id", "crawl_id", "page_no") | counts | {"status": status})
+            log.append(
+                pick(page, "page_id", "crawl_id", "page_no")
+                | {"records": len(page["records"]), "new_records": len(new)}
+                | {"repeated_records": len(page["records"]) - len(new), "status": status}
+            )
     return log, collected
 
 
@@ -119,6 +125,24 @@ def test_records(job, pages):
     assert_same_rows(job("extract_page_records"), [r for page in pages for r in page["records"]])
 
 
+def test_random_markup(spark):
+    # Made-up pages whose tags are opened and closed at random.
+    hooked = {
+        "div": ["review", "other"],
+        "li": ["review"],
+        "span": ["review-body", "review-date"],
+        "a": ["review-title", "format-strip"],
+        "i": ["review-star-rating"],
+    }
+    pieces = [f'<{tag} href="/a" data-hook="{hook}">' for tag in hooked for hook in hooked[tag]]
+    pieces += [f"</{tag}>" for tag in hooked] + ["<span>", "<span/>", "<br>", "<!-- <span> -->"]
+    pieces += ["<span class='x a-icon-alt'>", "<span class=a-profile-name>", "<script><i></script>"]
+    pieces += ["one ", " on ", "Colour: ", "&amp;", "&#160;", " < 2"]
+    chance = random.Random(11)
+    markup = ["".join(chance.choices(pieces, k=50)) for _ in range(2_000)]
+    assert evaluate(spark, html.records, markup) == [records_of(page) for page in markup]
+
+
 def test_page_log(job, walked):
     assert {row["status"] for row in walked[0]} == {"read", "stop", "ignored", "empty", "failed"}
     assert_same_rows(job("crawl_page_log"), walked[0])
@@ -128,7 +152,7 @@ def test_collected_reviews(job, walked):
     assert_same_rows(job("scrape_pages_to_reviews"), walked[1])
 
 
-def test_export_files_hold_the_collected_reviews(job, results):
+def test_export_files_hold_the_collected_reviews(spark, job, results):
     reviews, output = job("scrape_pages_to_reviews"), results["review_export"]
     written = []
     for path in Path(output.path("csv")).glob("product_code=*/*.csv"):
@@ -137,6 +161,8 @@ def test_export_files_hold_the_collected_reviews(job, results):
             written += [(path.parent.name[13:], *fields) for fields in list(csv.reader(file))[1:]]
     exported = itemgetter("product_code", *EXPORT_COLUMNS.values())
     assert Counter(written) == Counter(map(exported, reviews))
+    read_back = rows(read_review_export(spark, output.path("csv")).fillna(""))
+    assert Counter(map(exported, read_back)) == Counter(written)
     assert output.report["with_text"] == len(reviews) < output.report["new_records"]
 
 

@@ -5,8 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewlens.operators.incremental import ReviewStore
-from reviewlens.operators.reshape import local_table
 from reviewlens.plans.questions import stored_index
+from reviewlens.scaling.reshape import local_table
 from reviewlens.sources.batch_table import BatchTable
 from reviewlens.sources.workspace import Workspace
 from reviewlens.streaming import pages, questions, reviews
@@ -36,40 +36,38 @@ def test_merging_does_not_depend_on_how_batches_are_cut(spark, tmp_path, tables,
     assert_same_rows(rows(store.read()), stated("merge_new_reviews"))
 
 
-STREAMS = {
-    "stream_new_reviews": ("review_pages", lambda s, t, out, _: pages.seen_reviews(s, out)),
-    "stream_score_reviews": (
-        "reviews",
-        lambda s, t, out, _: reviews.scored_reviews(s, t["sentiment_lexicon"], out),
-    ),
-    "stream_daily_sentiment": (
-        "reviews",
-        lambda s, t, out, _: reviews.daily_sentiment(s, t["sentiment_lexicon"], out),
-    ),
-    "stream_product_scores": (
-        "reviews",
-        lambda s, t, out, _: reviews.product_scores(
-            s, t["stop_words"], t["translations"], t["sentiment_lexicon"], out
-        ),
-    ),
-    "stream_answer_questions": (
-        "questions",
-        lambda s, t, out, shared: questions.answers(s, stored_index(t, shared), t["stop_words"], out),
-    ),
+STREAM_INPUTS = {
+    "stream_new_reviews": "review_pages",
+    "stream_score_reviews": "reviews",
+    "stream_daily_sentiment": "reviews",
+    "stream_product_scores": "reviews",
+    "stream_answer_questions": "questions",
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", STREAM_INPUTS)
 def test_a_restarted_stream_neither_loses_nor_repeats(
     spark, tables, results, job, tmp_path, monkeypatch, name
 ):
-    table, build = STREAMS[name]
-    given, inbox = pq.read_table(tables.path(table)), tmp_path / "inbox"
+    given, inbox = pq.read_table(tables.path(STREAM_INPUTS[name])), tmp_path / "inbox"
     inbox.mkdir()
+    out = Workspace(spark, tmp_path / "out")
+    stop_words, lexicon = tables["stop_words"], tables["sentiment_lexicon"]
 
     def run():
-        stream = watch(spark, table, inbox)
-        return build(stream, tables, Workspace(spark, tmp_path / "out"), results).catch_up()
+        stream = watch(spark, STREAM_INPUTS[name], inbox)
+        builders = {
+            "stream_new_reviews": lambda: pages.seen_reviews(stream, out),
+            "stream_score_reviews": lambda: reviews.scored_reviews(stream, lexicon, out),
+            "stream_daily_sentiment": lambda: reviews.daily_sentiment(stream, lexicon, out),
+            "stream_product_scores": lambda: reviews.product_scores(
+                stream, stop_words, tables["translations"], lexicon, out
+            ),
+            "stream_answer_questions": lambda: questions.answers(
+                stream, stored_index(tables, results), stop_words, out
+            ),
+        }
+        return builders[name]().catch_up()
 
     pq.write_table(given[: len(given) // 2], inbox / "first.parquet")
     run()

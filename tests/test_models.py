@@ -13,8 +13,8 @@ from reviewlens.lexicons import SENTIMENTS
 from reviewlens.models.language_detector import LanguageDetector
 from reviewlens.models.recurrent import Architecture, RecurrentClassifier, run_network
 from reviewlens.models.training import softmax
-from reviewlens.operators.reshape import local_table
 from reviewlens.plans import classifiers, embeddings, taggers
+from reviewlens.scaling.reshape import local_table
 from reviewlens.sources.tables import Tables
 from reviewlens.sources.workspace import Workspace
 from tests.support import assert_same_rows, by, grouped, rows
@@ -40,7 +40,8 @@ def test_split_keeps_the_class_shares(job, stated):
     assert {row_id: row["sentiment_label"] for row_id, row in found.items()} == labels
     for own in grouped(found.values(), "sentiment_label").values():
         sizes = Counter(row["subset"] for row in own)
-        assert abs(sizes["test"] - len(own) / 5) <= 0.5 and sizes["train"] == len(own) - sizes["test"]
+        assert abs(sizes["test"] - len(own) / 5) <= 0.5
+        assert sizes["train"] == len(own) - sizes["test"]
 
 
 def test_classifier_beats_guessing(spark, data_root, tmp_path):
@@ -52,7 +53,8 @@ def test_classifier_beats_guessing(spark, data_root, tmp_path):
 
 def test_classifier_uses_the_published_split(job):
     split = {row["row_id"]: row["subset"] for row in job("split_labelled_reviews")}
-    assert all(row["subset"] == split.get(row["row_id"]) for row in job("train_sentiment_classifier"))
+    for row in job("train_sentiment_classifier"):
+        assert row["subset"] == split.get(row["row_id"])
 
 
 def test_classifier_report_follows_from_the_predictions(job, results):
@@ -62,7 +64,8 @@ def test_classifier_report_follows_from_the_predictions(job, results):
     matrix = np.array([[cells[actual, predicted] for predicted in names] for actual in names])
     right, support, picks = matrix.diagonal(), matrix.sum(axis=1), matrix.sum(axis=0)
     precision, recall = right / np.maximum(picks, 1), right / np.maximum(support, 1)
-    measures = np.c_[precision, recall, 2 * precision * recall / np.maximum(precision + recall, 1e-9)]
+    harmonic_mean = 2 * precision * recall / np.maximum(precision + recall, 1e-9)
+    measures = np.c_[precision, recall, harmonic_mean]
     lines = [
         *zip(names, measures, support),
         ("macro avg", measures.mean(axis=0), len(tested)),
@@ -89,13 +92,15 @@ def test_training_curve_ends_at_the_classifier(job):
 
 def test_recurrent_classifier_beats_guessing(spark, data_root, tmp_path):
     predicted = rows(classifiers.train_recurrent_classifier(spark, data_root / "sf0.01", tmp_path))
-    check_sentiment_predictions(predicted, Workspace(spark, tmp_path)["recurrent_classifier"].report)
+    output = Workspace(spark, tmp_path)["recurrent_classifier"]
+    check_sentiment_predictions(predicted, output.report)
 
 
 def test_recurrent_classifier_learns_word_order(spark):
     random = np.random.default_rng(1)
-    sequences = [random.permutation(random.integers(3, 9)) + 2 for _ in range(3_000)]
-    examples = [(n, s.tolist(), 2 * int(s.argmin() < (s == 3).argmax())) for n, s in enumerate(sequences)]
+    # Every sequence holds the words 2 and 3; only their order tells the label.
+    sequences = [(random.permutation(random.integers(3, 9)) + 2).tolist() for _ in range(3_000)]
+    examples = [(n, ids, 2 * (ids.index(2) < ids.index(3))) for n, ids in enumerate(sequences)]
     frame = local_table(spark, examples, "row_id bigint, word_ids array<int>, sentiment_label int")
     model = RecurrentClassifier.fit(frame.where("row_id < 1900"), Architecture(words=12))
     tested = rows(frame.where("row_id >= 1900").withColumn("p", model.probabilities("word_ids")))
@@ -150,12 +155,14 @@ def spans(tokens: list[dict], column: str) -> set[tuple]:
     return set(map(tuple, found))
 
 
-def test_entity_tagger_finds_most_spans_and_marks_reviews(spark, data_root, data_dir, tmp_path, stated):
-    tokens = rows(taggers.train_entity_tagger(spark, data_root / "sf0.1", tmp_path).where("held_out"))
+def test_entity_tagger_finds_most_spans(spark, data_root, data_dir, tmp_path, stated):
+    marked = taggers.train_entity_tagger(spark, data_root / "sf0.1", tmp_path)
+    tokens = rows(marked.where("held_out"))
     wanted, found = spans(tokens, "iob"), spans(tokens, "predicted_iob")
     f1 = 2 * len(wanted & found) / (len(wanted) + len(found))
     assert f1 > 0.75
-    assert Workspace(spark, tmp_path)["entity_tagger"].report["span_f1"] == pytest.approx(f1, abs=0.01)
+    report = Workspace(spark, tmp_path)["entity_tagger"].report
+    assert report["span_f1"] == pytest.approx(f1, abs=0.01)
 
     place = itemgetter("row_id", "token_no", "token_count")
     listed = set(map(place, stated("entity_mentions")))

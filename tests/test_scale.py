@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from reviewlens import settings
 from reviewlens.models.word2vec import SkipGram, train_word_vectors
-from reviewlens.operators.joins import compare_in_tiles, join_lookup
 from reviewlens.operators.neighbours import approximate_nearest
-from reviewlens.operators.partitioning import materialize
-from reviewlens.operators.ranking import number_rows, top_per_group
-from reviewlens.operators.reshape import local_table
-from reviewlens.operators.sampling import hold_out, sample_per_group, stratified_subset
 from reviewlens.plans.catalog import JOBS
+from reviewlens.scaling.joins import compare_in_tiles, join_lookup
+from reviewlens.scaling.partitioning import materialize
+from reviewlens.scaling.ranking import number_rows, top_per_group
+from reviewlens.scaling.reshape import local_table
+from reviewlens.scaling.sampling import hold_out, sample_per_group, stratified_subset
 from tests.support import assert_same_rows, by, grouped, limits, rows, tables_with
 
 NO_BROADCAST = {settings.BROADCAST_BYTES: 0, settings.ROWS_PER_KEY: 3}
@@ -75,7 +75,8 @@ def test_tiles_are_bounded_and_cover_every_pair_once(lopsided):
 
 def test_long_top_lists_and_global_ranks(lopsided):
     top = top_per_group(lopsided.where("key = -1"), ["key"], [F.desc("row_id")], 1_500)
-    assert sorted(top.select("rank_no", "row_id").collect()) == [(n, 10_000 - n) for n in range(1, 1_501)]
+    expected = {rank_no: 10_000 - rank_no for rank_no in range(1, 1_501)}
+    assert dict(top.select("rank_no", "row_id").collect()) == expected
     ranked = number_rows(lopsided, [F.desc("row_id")])
     assert ranked.where("rank_no = 30000 - row_id").count() == 30_000
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from reviewlens.operators import sketches
-from reviewlens.operators.reshape import local_table
+from reviewlens.scaling.reshape import local_table
 from tests.support import by, grouped, rows
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from reviewlens.plans.catalog import JOBS
+from reviewlens.sources.tables import STAND_INS
 from tests.support import rows, tables_with
 
 
@@ -34,3 +35,10 @@ def test_feature_neighbours_without_pretrained_vectors(spark, data_dir, tmp_path
     folder = tables_with(data_dir, tmp_path, reviews=reviews, word_vectors=None)
     (found,) = rows(JOBS["feature_word_neighbours"](spark, folder))
     assert (found["feature"], found["model"], found["neighbour"]) == ("battery", "learned", "lasts")
+
+
+def test_preprocessing_without_any_word_lists(spark, data_dir, tmp_path):
+    reviews = [{"row_id": 1, "product_code": "P", "review": "The batteries are fine"}]
+    folder = tables_with(data_dir, tmp_path, reviews=reviews, **dict.fromkeys(STAND_INS))
+    (found,) = rows(JOBS["preprocess_reviews"](spark, folder))
+    assert (found["language"], found["lemmatized_text"]) == ("en", "batteries fine")

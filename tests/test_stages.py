@@ -3,6 +3,8 @@
 import dataclasses
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reviewlens.errors import MissingInputError
@@ -29,10 +31,11 @@ def runner(spark, data_dir, tmp_path) -> StageRunner:
 
 
 def test_annotations_and_their_charts(job, stated, results):
+    context = ("context_before", "context_after")
     lists = {
         "pos_tags": ("tag_parts_of_speech", "word", "tag"),
         "entities": ("entity_mentions", "entity", "entity_type"),
-        "product_features": ("feature_mentions", "feature", "context_before", "context_after", "token_no"),
+        "product_features": ("feature_mentions", "feature", *context, "token_no"),
     }
     expected = [pick(review, "row_id", "product_code") for review in stated("dedup_reviews")]
     for column, (statement, *fields) in lists.items():
@@ -83,8 +86,8 @@ def test_missing_input_is_named(spark, data_dir, tmp_path, runner):
 
 def test_later_stages_make_do_with_what_is_there(runner):
     report = runner.run("preprocessed").report
-    counts = pick(report, "missing_rows", "duplicate_rows", "kept_rows", "valid_ratings", "valid_dates")
-    assert list(counts.values()) == [1, 1, 3, 0, 0]
+    assert (report["missing_rows"], report["duplicate_rows"], report["kept_rows"]) == (1, 1, 3)
+    assert (report["valid_ratings"], report["valid_dates"]) == (0, 0)
     (overview,) = rows(product_overview(runner.read(*CHAIN)[1]))
     assert (overview["total_reviews"], overview["positive_pct"]) == (3, None)
     unfiltered = by(rows(runner.run("answers").read(TABLE)), "row_id")
@@ -101,8 +104,9 @@ def test_a_stopped_run_resumes(runner, monkeypatch):
         output.write(TABLE, reviews.limit(1))
         raise KeyboardInterrupt
 
+    dying = dataclasses.replace(STAGES["sentiment"], build=die_midway)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setitem(STAGES, "sentiment", dataclasses.replace(STAGES["sentiment"], build=die_midway))
+        patch.setitem(STAGES, "sentiment", dying)
         runner.ensure("preprocessed", "sentiment")
     assert runner.read(*CHAIN)[0] == "preprocessed"
 
@@ -116,6 +120,7 @@ def test_a_stopped_run_resumes(runner, monkeypatch):
         file.write_bytes(b"not parquet")
     assert runner.read(*CHAIN)[0] == "preprocessed"
 
-    # A stage that was built on a replaced table no longer counts.
-    runner.run("preprocessed")
+    # New input makes the first stage run again, after which those built on it no longer count.
+    pq.write_table(pa.Table.from_pylist(FEW_REVIEWS[:1]), runner.tables.path("reviews"))
+    assert runner.ensure("preprocessed").read(*CHAIN)[1].count() == 1
     assert runner.current("sentiment") is None
