@@ -55,16 +55,21 @@ def translate(reviews: DataFrame, translations: DataFrame, language: str = HINDI
     """
     memory = latest_translations(translations, language)
     originals = reviews.withColumnRenamed("review", "original_text")
-    foreign = F.col("language") == language
     if fits_broadcast(memory):
         matched = originals.join(F.broadcast(memory), "original_text", "left")
     else:
-        # Only the few foreign rows go through the shuffle of the join.
-        originals = materialize(originals)
-        matched = join_lookup(originals.where(foreign), memory, ["original_text"], "left")
-        matched = matched.unionByName(originals.where(~foreign), allowMissingColumns=True)
+        # Most reviews are plain ASCII and hardly any translated text is. Joined apart, they meet
+        # a table that is small again, and only the other reviews are shuffled.
+        is_ascii = F.expr("octet_length(original_text) = length(original_text)")
+        plain, other = (
+            join_lookup(
+                originals.where(kind), materialize(memory.where(kind)), ["original_text"], "left"
+            )
+            for kind in (is_ascii, ~is_ascii.eqNullSafe(True))
+        )
+        matched = plain.unionByName(other)
     # In this order, a job that does not output the language detects it only for matched rows.
-    translated = F.col("translation").isNotNull() & foreign
+    translated = F.col("translation").isNotNull() & (F.col("language") == language)
     review = F.when(translated, F.col("translation")).otherwise(F.col("original_text"))
     return matched.select(
         *originals.columns, review.alias("review"), translated.alias("translated")

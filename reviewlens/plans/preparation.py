@@ -50,7 +50,7 @@ def _with_language(tables: Tables) -> DataFrame:
 
 
 def detect_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's language, judged by the function words it uses."""
+    """Each row's language, told by the function words it uses."""
     return _with_language(Tables(spark, data_dir)).select("row_id", "language", "hits")
 
 

@@ -13,6 +13,12 @@ from reviewlens.sources.workspace import Workspace
 from tests import odd_rows
 from tests.support import rows
 
+# The tests run thousands of short plans, so they gain more from a quick start than from peak speed.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g"
+    " -XX:MetaspaceSize=512m"
+)
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -27,9 +33,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tests are many short plans, for which the quick compiler alone is fastest.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "5",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

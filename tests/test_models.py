@@ -1,4 +1,4 @@
-"""Learned models, judged on rows that they did not learn from."""
+"""Learned models, measured on rows that they did not learn from."""
 
 import math
 from collections import Counter

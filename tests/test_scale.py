@@ -26,6 +26,7 @@ NO_BROADCAST = {settings.BROADCAST_BYTES: 0, settings.ROWS_PER_KEY: 3}
     "name, lowered",
     [
         ("translate_reviews", NO_BROADCAST | {settings.DICTIONARY_ENTRIES: 10}),
+        ("product_verdicts", NO_BROADCAST),
         ("frequency_sentence_scores", {settings.DICTIONARY_ENTRIES: 10}),
         ("lexicon_sentiment", {settings.DICTIONARY_ENTRIES: 10}),
         ("crawl_page_log", NO_BROADCAST),
