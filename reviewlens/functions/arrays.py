@@ -15,14 +15,19 @@ def let(*, result: str, **steps: Column | str) -> Column:
     A step is a Column, or SQL over the earlier steps. Each is computed once per row. Spark would
     otherwise repeat an expression wherever it is used, and inside a lambda once per element.
     """
-    columns = [step.alias(name) for name, step in steps.items() if isinstance(step, Column)]
+    columns = {name: step for name, step in steps.items() if isinstance(step, Column)}
+    if len(columns) == 1:
+        ((outermost, given),) = columns.items()
+    else:
+        outermost, given = "given", F.struct(*(columns[name].alias(name) for name in columns))
     # Folding an empty array hands the start value, evaluated once, to the finishing lambda.
     keep = "(kept, unused) -> kept"
     for name, step in reversed(steps.items()):
-        value = f"given.{name}" if isinstance(step, Column) else step
-        result = f"aggregate(array(), {value}, {keep}, {name} -> {result})"
-    finish = F.expr(f"given -> {result}")
-    return F.call_function("aggregate", F.array(), F.struct(*columns), F.expr(keep), finish)
+        if name != outermost:
+            value = f"given.{name}" if name in columns else step
+            result = f"aggregate(array(), {value}, {keep}, {name} -> {result})"
+    finish = F.expr(f"{outermost} -> {result}")
+    return F.call_function("aggregate", F.array(), given, F.expr(keep), finish)
 
 
 def constant(value: list | tuple | dict, data_type: str) -> Column:

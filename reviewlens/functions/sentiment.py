@@ -28,7 +28,6 @@ def word_scores(words: Column, entries: Column) -> Column:
     """
     return let(
         entries=entries,
-        decay=constant(BOOSTER_DECAY, "array<double>"),
         contrast=F.array_position(words, "but") - 1,
         result=f"""
             transform(entries, (entry, i) -> IF(entry.kind = 'valence',
@@ -36,7 +35,8 @@ def word_scores(words: Column, entries: Column) -> Column:
                     CASE get(entries, i - back).kind
                         WHEN 'negation' THEN score * {NEGATION_FACTOR}D
                         WHEN 'booster' THEN score
-                            + IF(score < 0, -1, 1) * entries[i - back].weight * decay[back - 1]
+                            + IF(score < 0, -1, 1) * entries[i - back].weight
+                            * array{BOOSTER_DECAY}[back - 1]
                         ELSE score
                     END)
                 * CASE WHEN contrast IN (-1, i) THEN 1D
@@ -49,11 +49,10 @@ def word_scores(words: Column, entries: Column) -> Column:
 def emphasis(tokens: Column) -> Column:
     """How much exclamation and question marks strengthen whatever tone a text has."""
     return let(
-        tokens=tokens,
-        questions="size(tokens) - size(array_remove(tokens, '?'))",
+        marks=F.filter(tokens, lambda token: token.isin("!", "?")),
+        questions="size(array_remove(marks, '!'))",
         result=f"""
-            least(size(tokens) - size(array_remove(tokens, '!')), {MAX_EXCLAMATIONS})
-                * {PER_EXCLAMATION}D
+            least(size(marks) - questions, {MAX_EXCLAMATIONS}) * {PER_EXCLAMATION}D
             + CASE WHEN questions > 3 THEN {MANY_QUESTION_MARKS}D
                    WHEN questions > 1 THEN questions * {PER_QUESTION_MARK}D
                    ELSE 0D END""",

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.arrow import flat_values, from_matrix, list_sizes, udf_input
 from reviewlens.lexicons import SENTIMENTS
 from reviewlens.models.training import deal_examples, softmax, sum_by_row, train
-from reviewlens.operators.sequences import ID_COUNT, PADDING_ID
+from reviewlens.operators.sequences import ID_COUNT, PADDING_ID, SEQUENCE_LENGTH
+from reviewlens.scaling.reshape import unnest
 from reviewlens.settings import SEED
 from reviewlens.sources.workspace import Output
 
@@ -75,7 +76,10 @@ class RecurrentClassifier:
     def fit(
         cls, examples: DataFrame, architecture: Architecture = Architecture(), passes: int = 10
     ) -> Self:
-        """Train with Adam on a stored table of ``row_id``, ``word_ids`` and ``sentiment_label``."""
+        """Train with Adam on a stored table of ``row_id``, ``word_ids`` and ``sentiment_label``.
+
+        A long review is learned from piece by piece, so that it does not hold up its partition.
+        """
 
         def improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
             random = np.random.default_rng([SEED, pass_no])
@@ -94,8 +98,12 @@ class RecurrentClassifier:
                     for name, gradient in gradients.items():
                         optimizers[name].step(slice(None), gradient)
 
-        columns = examples.select("row_id", "word_ids", "sentiment_label")
-        dealt = deal_examples(columns, ["row_id"], examples.count())
+        pieces = F.expr(
+            f"""transform(sequence(1, greatest(size(word_ids), 1), {SEQUENCE_LENGTH}),
+                          first -> slice(word_ids, first, {SEQUENCE_LENGTH}))"""
+        )
+        cut_up = unnest(examples, ["row_id", "sentiment_label"], pieces, "word_ids", "piece_no")
+        dealt = deal_examples(cut_up, ["row_id", "piece_no"], examples.count())
         return cls(architecture, train(dealt, architecture.initial_weights(), improve, passes))
 
     def probabilities(self, word_ids: str) -> Column:

@@ -22,8 +22,9 @@ from reviewlens.scaling.partitioning import materialize
 from reviewlens.scaling.reshape import unnest
 from reviewlens.settings import MATRIX_WORDS, SEED
 
-_WORDS_PER_STEP = 512
-_SHARED_NEGATIVES = 128
+# Words are taken in blocks, so that all pairs within reach of each other, and a block's shared
+# negative samples, are scored by one small matrix product (Ji et al., IEEE TPDS 2019).
+_WORDS_PER_BLOCK, _NEGATIVES_PER_BLOCK, _BLOCKS_PER_STEP = 48, 12, 16
 # Words that make up more than this share of the text are skipped at random.
 _COMMON_SHARE = 1e-3
 
@@ -35,7 +36,7 @@ class SkipGram:
     min_count: int = 2
     passes: int = 10
     negatives: int = 5
-    learning_rate: float = 0.05
+    learning_rate: float = 0.025
 
 
 def train_word_vectors(texts: DataFrame, tokens: str, setup: SkipGram = SkipGram()) -> DataFrame:
@@ -85,54 +86,50 @@ def _train(texts: DataFrame, vocabulary: pa.Table, setup: SkipGram) -> np.ndarra
 def _learn(
     weights: np.ndarray, texts: pa.Array, vocabulary: pa.Table, setup: SkipGram, pass_no: int
 ) -> None:
+    """One pass over a batch of texts."""
     counts = vocabulary["occurrences"].to_numpy()
     word = pc.index_in(texts.flatten(), vocabulary["word"]).fill_null(-1).to_numpy()
     random = np.random.default_rng([SEED, pass_no, len(word)])
     rarity = _COMMON_SHARE * counts.sum() / counts[word]
     kept = (word >= 0) & (random.random(len(word)) < np.sqrt(rarity) + rarity)
-    word, text = word[kept], owners(texts)[kept]
+    # Filler that belongs to no text lets the first and last blocks reach beyond the ends.
+    filler = (setup.window, _WORDS_PER_BLOCK + setup.window)
+    word, text = np.pad(word[kept], filler), np.pad(owners(texts)[kept], filler, constant_values=-1)
+
+    reach = np.arange(_WORDS_PER_BLOCK + 2 * setup.window)
+    own = slice(setup.window, -setup.window)
+    gap = np.abs(reach - reach[own, None])
+    closeness = ((gap > 0) * np.maximum(1 - (gap - 1) / setup.window, 0)).astype(weights.dtype)
     noise = np.cumsum(counts**0.75)
     rate = setup.learning_rate * (1 - (pass_no - 1) / setup.passes)
-    for start in range(0, len(word), _WORDS_PER_STEP):
-        # The step's own words, followed by those that their windows reach.
-        span = slice(start, start + _WORDS_PER_STEP + setup.window)
-        negatives = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
-        _step(weights, word[span], text[span], negatives, setup, rate)
+    blocks = np.arange(0, kept.sum(), _WORDS_PER_BLOCK)[:, None] + reach
+    for first in range(0, len(blocks), _BLOCKS_PER_STEP):
+        places = blocks[first : first + _BLOCKS_PER_STEP]
+        own_text = text[places[:, own, None]]
+        pairs = closeness * ((own_text == text[places[:, None]]) & (own_text >= 0))
+        drawn = random.random((len(places), _NEGATIVES_PER_BLOCK)) * noise[-1]
+        contexts = np.hstack([word[places], np.searchsorted(noise, drawn)]) + len(counts)
+        _step(weights, word[places[:, own]], contexts, pairs, setup.negatives, rate)
 
 
 def _step(
     weights: np.ndarray,
-    word: np.ndarray,
-    text: np.ndarray,
-    negatives: np.ndarray,
-    setup: SkipGram,
+    centres: np.ndarray,
+    contexts: np.ndarray,
+    pairs: np.ndarray,
+    negatives: int,
     rate: float,
 ) -> None:
-    """Pull each word towards its neighbours' context vectors, and push it from the negatives'."""
-    rows = np.concatenate([word, np.r_[word, negatives] + len(weights) // 2])
-    vectors, change = weights[rows], np.zeros((len(rows), setup.size), weights.dtype)
-    centre, context, noise = np.split(vectors, [len(word), 2 * len(word)])
-    at_centre, at_context, at_noise = np.split(change, [len(word), 2 * len(word)])
-    pairs = np.zeros(len(word), weights.dtype)
-    for gap in range(1, min(setup.window + 1, len(word))):
-        earlier = slice(0, min(len(word) - gap, _WORDS_PER_STEP))
-        later = slice(gap, gap + earlier.stop)
-        closeness = (text[earlier] == text[later]) * np.float32(1 - (gap - 1) / setup.window)
-        for own, other in ((earlier, later), (later, earlier)):
-            pull = closeness * _sigmoid(-np.vecdot(centre[own], context[other]))
-            at_centre[own] += pull[:, None] * context[other]
-            at_context[other] += pull[:, None] * centre[own]
-            pairs[own] += closeness
-    push = _sigmoid(centre @ noise.T) * pairs[:, None] * (setup.negatives / len(negatives))
-    at_centre -= push @ noise
-    at_noise -= push.T @ centre
-    changed, total = sum_by_row(rows, change)
-    # A word that fills much of a step would be thrown too far by the sum of all its pulls.
-    weights[changed] += total / np.maximum(np.sqrt(np.vecdot(total, total)), 1 / rate)[:, None]
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return np.tanh(x / 2) / 2 + 0.5
+    """Pull each block's centres towards the contexts they pair with, and from the drawn ones."""
+    centre, context, near = weights[centres], weights[contexts], pairs.shape[2]
+    error = np.tanh(centre @ context.mT / 2) / -2 - 0.5
+    error[..., :near] = (error[..., :near] + 1) * pairs
+    error[..., near:] *= pairs.sum(axis=2, keepdims=True) * (negatives / _NEGATIVES_PER_BLOCK)
+    for rows, change in ((centres, error @ context), (contexts, error.mT @ centre)):
+        changed, total = sum_by_row(rows, change)
+        # A word that fills much of a step would be thrown too far by the sum of all its pulls.
+        total /= np.maximum(np.sqrt(np.vecdot(total, total)), 1 / rate)[:, None]
+        weights[changed] += total
 
 
 def _context_means(

@@ -126,6 +126,7 @@ class SearchIndex:
             TILE_POSTINGS.of(queries),
             lambda own_queries, own_postings: _best_in_tile(own_queries, own_postings, k),
             "product_code string, wording string, row_id bigint, score double",
+            right_counts=needed,
         )
         best = top_per_group(found, _QUERY, [ticks("score", 9).desc(), "row_id"], k)
         in_order = F.sort_array(F.collect_list(F.struct("rank_no", "row_id", "score")))

@@ -13,31 +13,26 @@ from reviewlens.scaling.dictionary import Dictionary
 from reviewlens.scaling.ranking import top_per_group
 
 
-def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """From ``tokens``, add the three ``*_share`` columns, ``compound`` and its ``sentiment``."""
+def score_sentiment(reviews: DataFrame, lexicon: DataFrame, shares: bool = False) -> DataFrame:
+    """From ``tokens``, add ``compound`` and its ``sentiment``, and on request the ``*_share``s."""
     entries = Dictionary(lexicon.select("word", F.struct("kind", "weight")))
     with_words = reviews.withColumn("_words", F.expr("filter(tokens, token -> length(token) > 1)"))
     scores, stress = F.col("_scores"), F.col("_stress")
-    return (
+    scored = (
         entries.look_up(with_words, "_words", "_entries")
-        .select(
-            *reviews.columns,
-            rules.word_scores(F.col("_words"), F.col("_entries")).alias("_scores"),
-            rules.emphasis(F.col("tokens")).alias("_stress"),
-        )
         .withColumns(
             {
-                "_shares": rules.tone_shares(scores, stress),
-                "compound": rules.compound(scores, stress),
+                "_scores": rules.word_scores(F.col("_words"), F.col("_entries")),
+                "_stress": rules.emphasis(F.col("tokens")),
             }
         )
-        .select(
-            *reviews.columns,
-            "_shares.*",
-            "compound",
-            rules.sentiment_class(F.col("compound")).alias("sentiment"),
-        )
+        .withColumn("compound", rules.compound(scores, stress))
+        .withColumn("sentiment", rules.sentiment_class(F.col("compound")))
     )
+    if shares:
+        with_shares = scored.withColumn("_shares", rules.tone_shares(scores, stress))
+        scored = with_shares.select("*", "_shares.*")
+    return scored.drop("_words", "_entries", "_scores", "_stress", "_shares")
 
 
 def label_by_rating(reviews: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from reviewlens.scaling.dictionary import Dictionary
 
 PADDING_ID, UNKNOWN_ID = 0, 1
 ID_COUNT = 5_000
+SEQUENCE_LENGTH = 100
 
 
 def number_words(reviews: DataFrame, id_count: int = ID_COUNT) -> DataFrame:
@@ -24,7 +25,7 @@ def encode_words(reviews: DataFrame, word_ids: DataFrame) -> DataFrame:
     return known.withColumn("word_ids", ids).drop("words")
 
 
-def fixed_length_examples(encoded: DataFrame, length: int = 100) -> DataFrame:
+def fixed_length_examples(encoded: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Sequences cut or padded at the end to ``length``, with one-hot labels, for outside tools."""
     return encoded.selectExpr(
         "row_id",

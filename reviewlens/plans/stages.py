@@ -22,7 +22,16 @@ from reviewlens.functions.sentiment import avg_compound, class_percent
 from reviewlens.lexicons import SENTIMENTS
 from reviewlens.models.lsa import LsaModel
 from reviewlens.models.word2vec import train_word_vectors
-from reviewlens.operators import answers, entities, features, phrases, report, tagging, topics
+from reviewlens.operators import (
+    answers,
+    entities,
+    features,
+    phrases,
+    report,
+    sentiment,
+    tagging,
+    topics,
+)
 from reviewlens.operators.review_vectors import mean_vectors
 from reviewlens.operators.search import SearchIndex
 from reviewlens.operators.statistics import input_quality
@@ -61,7 +70,8 @@ def _annotate(reviews: DataFrame, tables: Tables, output: Output) -> None:
 
 
 def _score(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    figures = output.write(TABLE, views.scored(tables, reviews)).agg(
+    scored = sentiment.score_sentiment(reviews, tables["sentiment_lexicon"], shares=True)
+    figures = output.write(TABLE, sentiment.label_by_rating(scored)).agg(
         *(class_percent(name) for name in reversed(SENTIMENTS)),
         avg_compound(),
         F.min("compound").alias("min_compound"),

@@ -71,25 +71,26 @@ def compare_in_tiles(
     tile_rows: int,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    right_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Let every left row meet every right row of its group, without emitting the pairs.
 
     Both sides of a group are cut into blocks of about ``tile_rows`` rows, keeping rows with the
     same id (``ids`` names the left and the right id column) together. ``compare`` gets one block
     of each side, either of which may be empty, and returns only what is worth keeping, such as
-    the best matches. Both inputs are read twice, so they should be stored tables.
+    the best matches. Both inputs are read twice, so they should be stored tables; ``right`` only
+    once if its size is given in ``right_counts``, as a ``count`` to be summed per group.
     """
     keys = list(keys)
     # Fresh column identities, because Spark rejects a cogroup of two views of one table.
     right = right.toDF(*right.columns)
+    if right_counts is None:
+        right_counts = right.selectExpr(*keys, "1L AS count")
     blocks = (
-        left.selectExpr(*keys, "true AS _is_left")
-        .union(right.selectExpr(*keys, "false"))
+        left.selectExpr(*keys, "1L AS _lefts", "0L AS _rights")
+        .union(right_counts.selectExpr(*keys, "0L", "count"))
         .groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _lefts"),
-            F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _rights"),
-        )
+        .agg(*(F.ceil(F.sum(side) / tile_rows).alias(side) for side in ("_lefts", "_rights")))
     )
     if keys:
         large_groups = materialize(blocks.where("_lefts > 1 OR _rights > 1"))

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.scaling import storage
 from reviewlens.settings import BROADCAST_BYTES, KIB, MIB
@@ -44,10 +45,11 @@ def gather_if_small(table: DataFrame) -> DataFrame:
 
 
 def cluster_for_writing(table: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together; Spark splits a key that is too large for one task."""
+    """Even partitions in which a small key lies together and a large one spans several."""
+    order = (key, F.xxhash64(*table.columns))
     if estimated_bytes(table) < cores(table) * _SMALLEST_SPLIT:
-        return table.repartition(cores(table), key)
-    return table.hint("rebalance", key)
+        return table.repartitionByRange(cores(table), *order)
+    return table.repartitionByRange(*order)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -77,15 +78,28 @@ def results(spark, tmp_path_factory) -> Workspace:
 
 
 @pytest.fixture(scope="session")
-def job(spark, data_dir, results):
-    """The rows of a job, which is run once per session."""
+def job(request, spark, data_dir, results):
+    """The rows of a job, which is run once per session.
+
+    On small tables a job mostly waits for planning. So in a large test run, the jobs that store
+    nothing are started ahead, in a session of their own that no test's settings can reach.
+    """
+    pool, own_session = ThreadPoolExecutor(3), spark.newSession()
+    ahead = {
+        name: pool.submit(lambda job: rows(job(own_session, data_dir)), JOBS[name])
+        for name in JOBS
+        if len(request.session.items) > len(JOBS) and not stores_results(JOBS[name])
+    }
 
     @cache
     def run(name: str) -> list[dict]:
+        if name in ahead and not ahead[name].cancel():
+            return ahead[name].result()
         output = [results.folder] if stores_results(JOBS[name]) else []
         return rows(JOBS[name](spark, data_dir, *output))
 
-    return run
+    yield run
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
