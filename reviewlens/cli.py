@@ -1,90 +1,162 @@
 """The command line: ``python -m reviewlens --help``."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
-
-from reviewlens.errors import ReviewLensError
-from reviewlens.operators import answers
-from reviewlens.operators.incremental import as_reviews, load_deliveries
-from reviewlens.plans.catalog import JOBS, stores_results
-from reviewlens.plans.questions import stored_index
-from reviewlens.plans.stages import STAGES, StageRunner
-from reviewlens.scaling.reshape import local_table
-from reviewlens.session import build_session
-from reviewlens.sources.deliveries import read_delivery_folder
-from reviewlens.sources.tables import Tables
-from reviewlens.sources.workspace import Workspace
+from collections.abc import Callable, Sequence
+
+from pyspark import SparkConf
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.operators import (
+    annotation,
+    classifiers,
+    embeddings,
+    preprocessing,
+    questions,
+    sentiment,
+    similarity,
+    summaries,
+    taggers,
+    topics,
+)
+from reviewlens.plans import stages
+from reviewlens.sources import deliveries, pages, storage
+from reviewlens.streaming import jobs as streaming_jobs
+
+# Settings that suit text work; options given to spark-submit win over them.
+SPARK_DEFAULTS = {
+    "spark.app.name": "reviewlens",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Text costs far more CPU per byte than numbers do, so small partitions are worth keeping.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams keep state for every review and never expire it, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column operation makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+JOB_MODULES = (
+    pages,
+    deliveries,
+    preprocessing,
+    annotation,
+    taggers,
+    sentiment,
+    classifiers,
+    topics,
+    embeddings,
+    similarity,
+    summaries,
+    questions,
+    stages,
+    streaming_jobs,
+)
+
+# A job is any public function of a session and an input folder, except for these steps of jobs.
+SHARED_STEPS = """
+    prepared_reviews lemmatized_reviews scored_reviews stop_words_or_default stored_index
+    update_stage
+""".split()
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in JOB_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    and name not in SHARED_STEPS
+    and not name.startswith("_")
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    if options.command is _list:
+        _list()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reviewlens").setLevel(logging.INFO)
+    settings = SparkConf()
+    for key, value in SPARK_DEFAULTS.items():
+        settings.setIfMissing(key, value)
+    spark = SparkSession.getActiveSession() or SparkSession.builder.config(
+        conf=settings
+    ).getOrCreate()
     try:
-        options.command(options)
-    except ReviewLensError as error:
+        options.command(spark, options)
+    except storage.InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list() -> None:
     """List the ready-made jobs."""
     for name, job in JOBS.items():
-        print(f"{name:34}{job.__doc__}")
+        print(f"{name:34}{job.__doc__.splitlines()[0]}")
 
 
-def _job(options: argparse.Namespace) -> None:
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job, store its result as Parquet and show its first rows."""
-    spark, job = build_session(), JOBS[options.name]
-    result = job(spark, options.input, *([options.output] if stores_results(job) else []))
-    with Workspace(spark, options.output).publish(f"results/{options.name}") as output:
-        stored = output.write("table", result)
+    job = JOBS[options.name]
+    if "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, options.input, options.output)
+    else:
+        result = job(spark, options.input)
+    version = storage.new_version(f"{options.output}/results/{options.name}")
+    result.write.parquet(f"{version}/table")
+    stored = spark.read.parquet(f"{version}/table")
+    stored.agg(F.count("*").alias("rows")).write.json(f"{version}/report")
     stored.show(options.show, truncate=60)
+    print(f"Stored in {version}/table")
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the stages that are not finished yet, or run the named ones again."""
-    runner = StageRunner(build_session(), options.input, options.output)
     for stage in options.stage:
-        runner.run(stage)
+        job, _ = stages.STAGES[stage]
+        job(spark, options.input, options.output)
     if not options.stage:
-        runner.ensure_all()
+        stages.run_all_stages(spark, options.input, options.output).show(truncate=False)
 
 
-def _ask(options: argparse.Namespace) -> None:
+def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer questions about one product from the stored search index."""
-    spark = build_session()
-    tables = Tables(spark, options.input)
-    index = stored_index(tables, Workspace(spark, options.output)).of_product(options.product)
-    rows = [(number, options.product, text) for number, text in enumerate(options.question)]
-    questions = local_table(spark, rows, "question_id bigint, product_code string, question string")
-    routed = answers.route(questions, tables["stop_words"])
+    whole = questions.stored_index(spark, options.input, options.output, with_tone=True)
+    own = F.col("product_code") == options.product
+    index = questions.SearchIndex(*(table.where(own) for table in whole))
+    stop_words = preprocessing.stop_words_or_default(spark, options.input)
+    asked = spark.createDataFrame(
+        [(number, options.product, question) for number, question in enumerate(options.question)],
+        "question_id bigint, product_code string, question string",
+    )
+    routed = questions.route(asked, stop_words)
     modes = {row.mode for row in routed.select("mode").collect()}
     if "detail" in modes:
-        found = answers.detailed_answers(routed, index)
+        found = questions.detailed_answers(routed, index)
         for row in found.orderBy("question_id", "answer_no").collect():
             if row.answer_no == 1:
                 print(f"\n{row.question}")
             print(f"  {row.stars or '     '} {row.sentiment:8} {row.score:.2f}  {row.excerpt}")
     if "summary" in modes:
-        found = answers.overview_answers(routed, index, tables["stop_words"])
+        found = questions.overview_answers(routed, index, stop_words)
         for row in found.orderBy("question_id").collect():
             print(f"\n{options.question[row.question_id]}")
             print(f"  {row.feedback} feedback in {row.reviews} reviews: {', '.join(row.key_words)}")
             print(*(f'  "{quote}"' for quote in row.quotes), sep="\n")
 
 
-def _load(options: argparse.Namespace) -> None:
-    """Load a folder of review CSV files, and publish all loaded so far as a reviews table."""
-    workspace = Workspace(build_session(), options.output)
-    files = read_delivery_folder(workspace.spark, options.input)
-    records, rejected = load_deliveries(files, workspace)
-    with workspace.publish("reviews") as output:
-        reviews = output.write("reviews.parquet", as_reviews(records))
-        output.report.update(rows=reviews.count(), rejected=rejected.count())
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder of review CSV files, and write all loaded so far as a reviews table."""
+    data_dir = deliveries.load_csv_folder(spark, options.input, options.output)
+    print(f"The reviews table is in {data_dir}")
 
 
 def _parser() -> argparse.ArgumentParser:

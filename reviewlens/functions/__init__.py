@@ -1 +1 @@
-"""Column expressions that work row by row, and the numpy helpers of those that run on Arrow."""
+"""Column expressions and matrix arithmetic that many jobs share."""

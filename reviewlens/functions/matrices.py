@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and numpy, for code that runs inside tasks."""
+"""Arrow list columns as numpy arrays, and the matrix steps that several jobs run inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ def udf_input(column: str) -> Column:
     Spark 4.1 cannot run a UDF whose argument holds nested lambdas. Naming the column twice keeps
     the optimizer from moving its definition into the argument.
     """
-    return F.expr(f"IF(size({column}) >= 0, {column}, NULL)")
+    return F.when(F.size(column) >= 0, F.col(column))
 
 
 def list_sizes(lists: Lists) -> np.ndarray:
@@ -62,3 +62,23 @@ def unit_rows(matrix: np.ndarray, least_length: float = 0.0) -> np.ndarray:
     """Rows scaled to length 1; those no longer than ``least_length`` become zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > least_length)
+
+
+def fix_signs(vectors: np.ndarray) -> np.ndarray:
+    """Flip each row so that its entry of largest magnitude, the first on ties, is positive."""
+    if not vectors.size:
+        return vectors
+    size = np.abs(vectors)
+    largest = (size >= size.max(axis=1, keepdims=True) - 1e-9).argmax(axis=1)
+    return vectors * np.sign(vectors[np.arange(len(vectors)), largest])[:, None]
+
+
+def highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest scores; the first wins a tie to nine decimals."""
+    remaining = np.rint(scores * 1e9)
+    rows = np.arange(len(scores))
+    best = np.empty((len(scores), min(k, scores.shape[1])), dtype=np.int64)
+    for place in range(best.shape[1]):
+        best[:, place] = remaining.argmax(axis=1)
+        remaining[rows, best[:, place]] = -np.inf
+    return best

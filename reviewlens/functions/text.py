@@ -1,10 +1,11 @@
-"""Cleaning review text and cutting it into sentences, tokens and words.
+"""Column expressions that clean review text, cut it up, and read ratings and dates from it.
 
 No pattern backtracks further than one word or repeats a group recursively, so the time is linear
 in the text and the stack stays flat, whatever the text holds. Where a pattern starts with a
 look-ahead or a spelled-out character list, that is the form Java rejects a position fastest with.
 """
 
+from collections.abc import Callable
 from string import ascii_letters, digits
 
 from pyspark.sql import Column
@@ -14,21 +15,35 @@ SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
 
 # A tag within one line. An unclosed '<' is captured and put back, so it is scanned only once.
-_MARKUP = r"(?=<)(?:<[^>\n]*+>|(<[^>\n]*+))"
-_LINK = rf"(?=[hw])(?:http|www[^\n]){NOT_SPACE}+"
-_SPECIAL = rf"[^{ascii_letters}{digits} .,!?](?<!{SPACE})"
+MARKUP = r"(?=<)(?:<[^>\n]*+>|(<[^>\n]*+))"
+LINK = rf"(?=[hw])(?:http|www[^\n]){NOT_SPACE}+"
+SPECIAL_CHARACTER = rf"[^{ascii_letters}{digits} .,!?](?<!{SPACE})"
 # Once special characters are gone, whatever is not visible ASCII is white space.
-_IRREGULAR_SPACE = r"[^!-~](?:[^!-~]+|(?<! ))"
+IRREGULAR_SPACE = r"[^!-~](?:[^!-~]+|(?<! ))"
 
 # A blank after '!', '?', or a period that neither follows a period nor opens the sentence.
-_SENTENCE_END = r" (?<=[!?] |(?!\G)(?<=[^.])\. )"
+SENTENCE_END = r" (?<=[!?] |(?!\G)(?<=[^.])\. )"
 # A word keeps commas before digits, and periods that do not end the sentence.
-_TOKEN = r"(?! )(?:(?:\w+|,(?=\d)|\.{2,}+(?!\z)|\.(?![. ]|\z))++|\.+|[,!?])"
-
-
-def strip(text: Column) -> Column:
-    """Trim Unicode white space; Spark's ``trim`` knows only the plain blank."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+TOKEN = r"(?! )(?:(?:\w+|,(?=\d)|\.{2,}+(?!\z)|\.(?![. ]|\z))++|\.+|[,!?])"
+
+NUMBER = r"([0-9]++\.?+[0-9]*+)"
+RATING_PATTERNS = (
+    rf"(?<![0-9]){NUMBER}{SPACE}*+out of",
+    rf"\A{SPACE}*+{NUMBER}{SPACE}*+(?:star|\z)",
+)
+
+MONTHS = "january february march april may june july august september october november december"
+# An English month, in full or in three letters; the group holds the three letters.
+MONTH_NAME = "(?=(...))(?i:" + "|".join(f"{name}|{name[:3]}" for name in MONTHS.split()) + ")"
+DAY = MONTH = "([0-9]{1,2})"
+YEAR = "(?!0000)([0-9]{4})"
+# The ways in which shops write a date, each with the format of its three groups.
+DATE_LAYOUTS = {
+    f"{DAY}{SPACE}++{MONTH_NAME}{SPACE}++{YEAR}": "d MMM yyyy",
+    f"{MONTH_NAME}{SPACE}++{DAY},{SPACE}++{YEAR}": "MMM d yyyy",
+    f"{YEAR}-{MONTH}-{DAY}": "yyyy M d",
+    f"{DAY}/{MONTH}/{YEAR}": "d M yyyy",
+}
 
 
 def has_text(text: Column) -> Column:
@@ -41,55 +56,77 @@ def shows_language(text: Column) -> Column:
     return text.isNotNull() & text.rlike(rf"(?s){NOT_SPACE}.{SPACE}*+{NOT_SPACE}")
 
 
-def remove_markup(text: Column) -> Column:
-    return F.regexp_replace(text, _MARKUP, "$1")
-
-
-def remove_links(text: Column) -> Column:
-    return F.regexp_replace(text, _LINK, "")
-
-
-def remove_special_characters(text: Column) -> Column:
-    """Keep ASCII letters, digits, white space and ``. , ! ?``; emoji go with the rest."""
-    return F.regexp_replace(text, _SPECIAL, "")
+def strip(text: Column) -> Column:
+    """Trim Unicode white space; Spark's ``trim`` knows only the plain blank."""
+    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
 def clean(text: Column, keep_case: bool = False) -> Column:
-    """Plain lower-case ASCII with single blanks, without markup or links; null gives ''."""
-    plain = remove_special_characters(remove_links(remove_markup(F.coalesce(text, F.lit("")))))
-    folded = F.trim(F.regexp_replace(plain, _IRREGULAR_SPACE, " "))
-    return folded if keep_case else F.lower(folded)
+    """Lower-case ASCII words, single blanks and ``. , ! ?``, without markup, links or emoji."""
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), MARKUP, "$1")
+    plain = F.regexp_replace(plain, LINK, "")
+    plain = F.regexp_replace(plain, SPECIAL_CHARACTER, "")
+    plain = F.trim(F.regexp_replace(plain, IRREGULAR_SPACE, " "))
+    return plain if keep_case else F.lower(plain)
 
 
 def sentences(cleaned: Column) -> Column:
     """Cut a cleaned text at each blank after ``!``, ``?`` or a single period."""
-    return F.array_remove(F.split(cleaned, _SENTENCE_END), "")
+    return F.array_remove(F.split(cleaned, SENTENCE_END), "")
 
 
 def tokens(cleaned: Column) -> Column:
     """The words and punctuation marks of a cleaned text, or of one of its sentences."""
-    return _all_matches(cleaned, _TOKEN)
-
-
-def plain_tokens(cleaned: Column) -> Column:
-    """The tokens that consist of letters and digits only."""
-    return F.filter(tokens(cleaned), lambda token: ~token.rlike("[.,!?]"))
+    return F.regexp_extract_all(cleaned, F.lit(TOKEN), 0)
 
 
 def words(cleaned: Column, min_length: int = 1) -> Column:
     """The runs of letters and digits in a cleaned text that have at least ``min_length``."""
-    return _all_matches(cleaned, rf"\w{{{min_length},}}")
+    return F.regexp_extract_all(cleaned, F.lit(rf"\w{{{min_length},}}"), 0)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row.
+
+    Spark may move a column's whole definition to every place that names it. Inside the lambda of
+    an array function it would then be computed per element, in time quadratic in the text.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def adjacent_pairs(items: Column) -> Column:
+    """Each word joined to the next by a blank; one element fewer than ``items``."""
+    return with_value(
+        items,
+        lambda own: F.transform(
+            F.slice(own, 2, F.size(own)), lambda word, i: F.concat(own[i], F.lit(" "), word)
+        ),
+    )
+
+
+def reading_order(position: str) -> Column:
+    """One number that sorts like (``row_id``, ``position``), for ties that go to the first use.
 
+    The minimum of a struct would do the same, but forces Spark to sort every token to find it.
+    """
+    return F.col("row_id").cast("decimal(19, 0)") * 2**31 + F.col(position)
 
-def letter_runs(text: Column) -> Column:
-    """The lower-cased words of a raw text in any script."""
-    return _all_matches(F.lower(F.coalesce(text, F.lit(""))), r"[\p{L}\p{M}]+")
 
+def parse_rating(text: Column) -> Column:
+    """The number in '4.0 out of 5 stars', '4 stars' or '4'; null for anything else."""
+    numbers = [F.regexp_extract(text, pattern, 1) for pattern in RATING_PATTERNS]
+    return F.coalesce(*(F.nullif(number, F.lit("")) for number in numbers)).cast("double")
 
-def spelling_key(text: Column) -> Column:
-    """Lower-case letters and digits only, so that 'Fog_Grey' and 'FOG GREY' compare equal."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{Nd}]++", "")
 
+def parse_date(text: Column) -> Column:
+    """The date in '5 January 2024', 'Jan 5, 2024', '2024-01-05' or '05/01/2024' (day first).
 
-def _all_matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    Other texts and impossible dates give null. The layout is matched before the date is parsed,
+    because a failed parse raises an exception inside Spark, which makes dirty input slow.
+    """
+    dates = []
+    for layout, date_format in DATE_LAYOUTS.items():
+        pattern = rf"\A{SPACE}*+{layout}{SPACE}*+\z"
+        parts = F.regexp_replace(text, pattern, "$1 $2 $3")
+        dates.append(F.when(text.rlike(pattern), F.try_to_date(parts, date_format)))
+    return F.coalesce(*dates)

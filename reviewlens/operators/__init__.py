@@ -1 +1 @@
-"""DataFrame transformations: the joins, aggregations and rankings that jobs are made of."""
+"""The analysis jobs, one module per subject; `sql/` states the exact ones in plain SQL."""

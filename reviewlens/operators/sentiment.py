@@ -1,69 +1,241 @@
-"""Scoring the tone of reviews against a lexicon, and reports on the scores."""
+"""The tone of reviews as a lexicon scores it, and reports on those scores.
 
-from pyspark.sql import Column, DataFrame
+The rules follow VADER (Hutto and Gilbert, ICWSM 2014): a word's valence is modified by boosters and
+negations among the three words before it, counts less before 'but' than after it, and is
+strengthened by exclamation and question marks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import sentiment as rules
-from reviewlens.functions.formatting import preview
-from reviewlens.functions.numeric import percent
-from reviewlens.functions.text import spelling_key
-from reviewlens.lexicons import SENTIMENTS
-from reviewlens.operators.evaluation import confusion_matrix
-from reviewlens.scaling.dictionary import Dictionary
-from reviewlens.scaling.ranking import top_per_group
-
-
-def score_sentiment(reviews: DataFrame, lexicon: DataFrame, shares: bool = False) -> DataFrame:
-    """From ``tokens``, add ``compound`` and its ``sentiment``, and on request the ``*_share``s."""
-    entries = Dictionary(lexicon.select("word", F.struct("kind", "weight")))
-    with_words = reviews.withColumn("_words", F.expr("filter(tokens, token -> length(token) > 1)"))
-    scores, stress = F.col("_scores"), F.col("_stress")
+from reviewlens.functions import text
+from reviewlens.operators import preprocessing, scaling
+from reviewlens.sources import schemas, storage
+
+# Sentiment classes; the position of a class is its numeric label.
+SENTIMENTS = ("negative", "neutral", "positive")
+
+# The method's empirical constants.
+BOOSTER_DECAY = (1.0, 0.95, 0.9)
+NEGATION_FACTOR = -0.74
+BEFORE_BUT, AFTER_BUT = 0.5, 1.5
+PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
+PER_QUESTION_MARK, MANY_QUESTION_MARKS = 0.18, 0.96
+NORMALIZER = 15
+NEUTRAL_BAND = 0.05
+
+# Scores have four decimals. As whole numbers of this unit they add up exactly, in any order.
+TICKS = 10_000
+NOISE = 1e-9
+
+
+# Scoring
+
+
+def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """From ``tokens``, add ``word_scores``, ``emphasis``, ``compound`` and its ``sentiment``."""
+
+    def word_scores(review: Column) -> Column:
+        entries, but = review["entries"], review["but"]
+
+        def modify(score: Column, before: Column) -> Column:
+            boost = F.when(score < 0, -before["weight"]).otherwise(before["weight"])
+            return (
+                F.when(before["kind"] == "negation", score * NEGATION_FACTOR)
+                .when(before["kind"] == "booster", score + boost)
+                .otherwise(score)
+            )
+
+        def score(entry: Column, place: Column) -> Column:
+            earlier = []
+            for distance, decay in enumerate(BOOSTER_DECAY, start=1):
+                before = F.get(entries, place - distance)
+                weight = before["weight"] * decay
+                earlier.append(F.struct(before["kind"].alias("kind"), weight.alias("weight")))
+            contrast = F.when(place < but, BEFORE_BUT).when(place > but, AFTER_BUT).otherwise(1.0)
+            valence = F.aggregate(F.array(*earlier), entry["weight"], modify) * contrast
+            return F.when(entry["kind"] == "valence", valence).otherwise(0.0)
+
+        return F.transform(entries, score)
+
+    def emphasis(marks: Column) -> Column:
+        exclamations = F.least(F.size(F.array_remove(marks, "?")), F.lit(MAX_EXCLAMATIONS))
+        questions = F.size(F.array_remove(marks, "!"))
+        return exclamations * PER_EXCLAMATION + (
+            F.when(questions > 3, MANY_QUESTION_MARKS)
+            .when(questions > 1, questions * PER_QUESTION_MARK)
+            .otherwise(0.0)
+        )
+
+    def normalize(total: Column) -> Column:
+        return total / F.sqrt(total * total + NORMALIZER)
+
+    def compound(total: Column) -> Column:
+        pushed = F.when(F.abs(total) > NOISE, total + F.signum(total) * F.col("emphasis"))
+        return F.round(text.with_value(pushed.otherwise(0.0), normalize), 4)
+
+    entries = lexicon.select("word", F.struct("kind", "weight"))
+    first_but = F.nullif(F.array_position("words", "but"), F.lit(0)) - 1
+    marks = F.filter("tokens", lambda token: token.isin("!", "?"))
+    return (
+        reviews.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1))
+        .transform(scaling.look_up_words, "words", entries, "entries")
+        .select(
+            *reviews.columns,
+            text.with_value(F.struct("entries", first_but.alias("but")), word_scores).alias(
+                "word_scores"
+            ),
+            text.with_value(marks, emphasis).alias("emphasis"),
+        )
+        .withColumn(
+            "compound",
+            F.aggregate("word_scores", F.lit(0.0), lambda total, score: total + score, compound),
+        )
+        .withColumn("sentiment", sentiment_class(F.col("compound")))
+    )
+
+
+def sentiment_class(tone: Column) -> Column:
+    """'positive', 'neutral' or 'negative' for a compound score."""
+    return (
+        F.when(tone >= NEUTRAL_BAND, "positive")
+        .when(tone <= -NEUTRAL_BAND, "negative")
+        .otherwise("neutral")
+    )
+
+
+def rating_label(rating: Column) -> Column:
+    """The class that stars imply: 2 from four up, 0 from two down, else 1; null without stars."""
+    return F.when(rating >= 4, 2).when(rating <= 2, 0).when(rating.isNotNull(), 1)
+
+
+def avg_compound() -> Column:
+    """Aggregate: the mean ``compound``, the same to the last bit however the rows are ordered."""
+    return (F.sum(F.rint(F.col("compound") * TICKS)) / (F.count("*") * TICKS)).alias("avg_compound")
+
+
+def class_shares() -> list[Column]:
+    """Aggregates: ``positive_pct``, ``neutral_pct`` and ``negative_pct``; null without classes."""
+    return [
+        F.try_divide(100 * F.count_if(F.col("sentiment") == name), F.count("sentiment")).alias(
+            f"{name}_pct"
+        )
+        for name in reversed(SENTIMENTS)
+    ]
+
+
+def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared reviews with their tone, without storing them."""
+    path = f"{data_dir}/sentiment_lexicon.parquet"
+    lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+    return score_sentiment(preprocessing.prepared_reviews(spark, data_dir), lexicon)
+
+
+def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's tone, allowing for boosters, negation, contrast and punctuation."""
+    reviews = spark.read.schema(schemas.REVIEWS).parquet(f"{data_dir}/reviews.parquet")
+    path = f"{data_dir}/sentiment_lexicon.parquet"
+    lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+    return (
+        scaling.spread(reviews, "row_id")
+        .withColumn("tokens", text.tokens(text.clean(F.col("review"))))
+        .transform(score_sentiment, lexicon)
+        .select("row_id", "compound", "sentiment")
+    )
+
+
+def score_review_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the stage that gives every review its tone, and the label that its stars imply."""
+    if output_dir is None:
+        output_dir = storage.scratch_folder(spark)
+        preprocessing.preprocess_reviews(spark, data_dir, output_dir)
+    _, reviews = storage.latest_stage(
+        spark, output_dir, ["preprocessed", "annotated"], ["tokens", "rating_score"]
+    )
+    path = f"{data_dir}/sentiment_lexicon.parquet"
+    lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+
+    def mass(scores: Column) -> Column:
+        return F.aggregate(scores, F.lit(0.0), lambda total, score: total + (F.abs(score) + 1))
+
+    negative, neutral, positive = F.col("negative"), F.col("neutral"), F.col("positive")
+    whole = F.greatest(positive + negative + neutral, F.lit(1.0))
     scored = (
-        entries.look_up(with_words, "_words", "_entries")
+        score_sentiment(reviews, lexicon)
+        .withColumns(
+            {
+                "negative": mass(F.filter("word_scores", lambda score: score < 0)),
+                "neutral": F.size(F.filter("word_scores", lambda score: score == 0)),
+                "positive": mass(F.filter("word_scores", lambda score: score > 0)),
+            }
+        )
+        .withColumn("lead", positive - negative)
         .withColumns(
             {
-                "_scores": rules.word_scores(F.col("_words"), F.col("_entries")),
-                "_stress": rules.emphasis(F.col("tokens")),
+                "negative": negative + F.when(
+                    F.col("lead") < -NOISE, F.col("emphasis")
+                ).otherwise(0),
+                "positive": positive + F.when(
+                    F.col("lead") > NOISE, F.col("emphasis")
+                ).otherwise(0),
             }
         )
-        .withColumn("compound", rules.compound(scores, stress))
-        .withColumn("sentiment", rules.sentiment_class(F.col("compound")))
+        .select(
+            *reviews.columns,
+            (negative / whole).alias("neg_share"),
+            (neutral / whole).alias("neu_share"),
+            (positive / whole).alias("pos_share"),
+            "compound",
+            "sentiment",
+            rating_label(F.col("rating_score")).alias("sentiment_label"),
+        )
     )
-    if shares:
-        with_shares = scored.withColumn("_shares", rules.tone_shares(scores, stress))
-        scored = with_shares.select("*", "_shares.*")
-    return scored.drop("_words", "_entries", "_scores", "_stress", "_shares")
+
+    version = storage.new_version(f"{output_dir}/sentiment")
+    scored.write.parquet(f"{version}/table")
+    stored = spark.read.parquet(f"{version}/table")
+    stored.agg(
+        *class_shares(),
+        avg_compound(),
+        F.min("compound").alias("min_compound"),
+        F.max("compound").alias("max_compound"),
+    ).write.json(f"{version}/report")
+    added = [name for name in stored.columns if name not in reviews.columns]
+    return stored.select("row_id", "product_code", "rating_score", *added)
 
 
-def label_by_rating(reviews: DataFrame) -> DataFrame:
-    """Add ``sentiment_label``, the class that a review's stars imply."""
-    return reviews.withColumn("sentiment_label", rules.rating_label(F.col("rating_score")))
+# Reports per product
 
 
-def class_distribution(scored: DataFrame) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three rows per product: the size, share and range of scores of each sentiment class."""
     figures = F.struct(
         F.count("*").alias("reviews"),
-        rules.avg_compound(),
+        avg_compound(),
         F.min("compound").alias("min_compound"),
         F.max("compound").alias("max_compound"),
     )
     reviews = F.coalesce("own.reviews", F.lit(0))
     return (
-        scored.groupBy("product_code", "sentiment")
+        scored_reviews(spark, data_dir)
+        .groupBy("product_code", "sentiment")
         .agg(figures.alias("figures"))
         .groupBy("product_code")
         .agg(
             F.sum("figures.reviews").alias("total"),
-            F.expr("map_from_entries(collect_list(struct(sentiment, figures))) AS classes"),
+            F.map_from_entries(F.collect_list(F.struct("sentiment", "figures"))).alias("classes"),
         )
         .withColumn("sentiment", F.explode(F.lit(list(SENTIMENTS))))
-        .withColumn("own", F.expr("classes[sentiment]"))
+        .withColumn("own", F.col("classes")[F.col("sentiment")])
         .select(
             "product_code",
             "sentiment",
             reviews.alias("reviews"),
-            percent(reviews, F.col("total")).alias("pct"),
+            (100 * reviews / F.col("total")).alias("pct"),
             "own.avg_compound",
             "own.min_compound",
             "own.max_compound",
@@ -71,51 +243,155 @@ def class_distribution(scored: DataFrame) -> DataFrame:
     )
 
 
-def extreme_reviews(scored: DataFrame, k: int = 5) -> DataFrame:
-    """Each product's ``k`` most positive, ``k`` most negative and first ``k`` neutral reviews."""
+def extreme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's five most positive, five most negative and first five neutral reviews."""
     strength = F.when(F.col("sentiment") == "neutral", 0.0).otherwise(F.abs("compound"))
-    shown = preview(F.col("review"), 100, always_mark=True)
-    group = ["product_code", "sentiment"]
-    candidates = scored.withColumns({"strength": strength, "preview": shown})
-    ranked = top_per_group(candidates, group, [F.desc("strength"), "row_id"], k)
-    return ranked.select(*group, "rank_no", "row_id", "compound", "preview")
+    by_strength = Window.partitionBy("product_code", "sentiment").orderBy(strength.desc(), "row_id")
+    return (
+        scored_reviews(spark, data_dir)
+        .withColumn("preview", F.concat(F.substring("review", 1, 100), F.lit("...")))
+        .withColumn("rank_no", F.row_number().over(by_strength))
+        .where(F.col("rank_no") <= 5)
+        .select("product_code", "sentiment", "rank_no", "row_id", "compound", "preview")
+    )
+
+
+def compound_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sentiment scores in 30 bins."""
+    return histogram(scored_reviews(spark, data_dir), "compound", ["product_code"])
+
 
+def histogram(frame: DataFrame, score: str, keys: Sequence[str], bins: int = 30) -> DataFrame:
+    """Count each group's rows in equal ``bins`` between its lowest and highest ``score``.
 
-def agreement_with_ratings(labelled: DataFrame, predicted: Column) -> DataFrame:
-    """The confusion matrix of a ``predicted`` class against the class that the stars imply."""
-    label = F.col("sentiment_label")
-    return confusion_matrix(labelled.where(label.isNotNull()), rules.label_name(label), predicted)
+    Scores are taken to four decimals and binned in whole numbers, so one that lies on an edge is
+    always in the upper bin. Rows are first counted per value, which for scores between -1 and 1
+    leaves a group at most 20,001 rows, however large it is.
+    """
+    tick, low, high, bin_no = F.col("tick"), F.col("low"), F.col("high"), F.col("bin_no")
+    lowest, highest = (edge(tick).over(Window.partitionBy(*keys)) for edge in (F.min, F.max))
+    margin = F.when(lowest == highest, TICKS // 2).otherwise(0)
+    own_bin = F.least(F.floor((tick - low) * bins / (high - low)), F.lit(bins - 1)).cast("int")
 
+    def edge(number: Column) -> Column:
+        return F.round((low * bins + number * (high - low)) / (bins * TICKS), 6)
 
-def monthly_trend(scored: DataFrame) -> DataFrame:
-    """Volume, rating and tone per product and month of the review's own date."""
     return (
-        scored.where("date_parsed IS NOT NULL")
+        frame.groupBy(*keys, F.rint(F.col(score) * TICKS).cast("bigint").alias("tick"))
+        .count()
+        .withColumns({"low": lowest - margin, "high": highest + margin})
+        .groupBy(*keys, "low", "high", own_bin.alias("bin_no"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*keys, "low", "high")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            *keys,
+            "bin_no",
+            edge(bin_no).alias("bin_low"),
+            edge(bin_no + 1).alias("bin_high"),
+            F.coalesce(F.col("counts")[bin_no], F.lit(0)).alias("reviews"),
+        )
+    )
+
+
+def rating_box_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outliers of the star ratings per product and sentiment.
+
+    The quartiles come from the count of each rating, so no product's reviews are ever sorted.
+    """
+    rating, q1, q3 = F.col("rating_score"), F.col("quartiles")[0], F.col("quartiles")[2]
+    quartiles = F.percentile(rating, [0.25, 0.5, 0.75], F.col("count"))
+    within_fences = rating.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    return (
+        scored_reviews(spark, data_dir)
+        .where(rating.isNotNull())
+        .groupBy("product_code", "sentiment", "rating_score")
+        .count()
+        .withColumn("quartiles", quartiles.over(Window.partitionBy("product_code", "sentiment")))
+        .groupBy("product_code", "sentiment")
+        .agg(
+            F.sum("count").alias("reviews"),
+            F.min(q1).alias("q1"),
+            F.min(F.col("quartiles")[1]).alias("median"),
+            F.min(q3).alias("q3"),
+            F.min(F.least(F.when(within_fences, rating), q1)).alias("whisker_low"),
+            F.max(F.greatest(F.when(within_fences, rating), q3)).alias("whisker_high"),
+            F.sum(F.when(within_fences, 0).otherwise(F.col("count"))).alias("outliers"),
+        )
+    )
+
+
+def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's review volume, rating and tone by the month of the reviews' own dates."""
+    return (
+        scored_reviews(spark, data_dir)
+        .where(F.col("date_parsed").isNotNull())
         .groupBy("product_code", F.trunc("date_parsed", "month").alias("month_start"))
         .agg(
             F.count("*").alias("reviews"),
-            rules.avg_rating(),
-            rules.avg_compound(),
-            rules.class_percent("negative"),
+            F.avg("rating_score").alias("avg_rating"),
+            avg_compound(),
+            (
+                100 * F.count_if(F.col("sentiment") == "negative") / F.count("*")
+            ).alias("negative_pct"),
         )
     )
 
 
-def colour_variants(scored: DataFrame) -> DataFrame:
-    """Rating and tone per product and colour, with all spellings of a colour taken together."""
+def colour_variant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating and tone per product and colour, with 'Fog_Grey' and 'FOG GREY' taken together."""
+    colour_key = F.regexp_replace(F.lower(F.coalesce("colour", F.lit(""))), r"[^\p{L}\p{Nd}]++", "")
     return (
-        scored.groupBy("product_code", "colour")
+        scored_reviews(spark, data_dir)
+        .groupBy("product_code", colour_key.alias("colour_key"))
         .agg(
             F.count("*").alias("reviews"),
-            F.count("rating_score").alias("ratings"),
-            F.sum("rating_score").alias("rating_sum"),
-            rules.compound_sum().alias("compound_sum"),
+            F.count_distinct("colour").alias("spellings"),
+            F.avg("rating_score").alias("avg_rating"),
+            avg_compound(),
         )
-        .groupBy("product_code", spelling_key(F.col("colour")).alias("colour_key"))
+    )
+
+
+# Reports over all products
+
+
+def lexicon_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the lexicon's classes agree with those that the stars imply."""
+    labelled = (
+        scored_reviews(spark, data_dir)
+        .where(F.col("rating_score").isNotNull())
+        .withColumn("sentiment_label", rating_label(F.col("rating_score")))
+    )
+    return confusion_matrix(labelled, "sentiment")
+
+
+def confusion_matrix(labelled: DataFrame, predicted: str) -> DataFrame:
+    """Rows per class of ``sentiment_label`` and ``predicted`` class, over those that occur."""
+    actual = F.lit(list(SENTIMENTS))[F.col("sentiment_label")]
+    cell = F.array("actual", "predicted")
+    return (
+        labelled.groupBy(actual.alias("actual"), F.col(predicted).alias("predicted"))
+        .count()
         .agg(
-            F.sum("reviews").alias("reviews"),
-            F.count("colour").alias("spellings"),
-            F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("avg_rating"),
-            rules.compound_mean(F.sum("compound_sum"), F.sum("reviews")).alias("avg_compound"),
+            F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("classes"),
+            F.map_from_entries(F.collect_list(F.struct(cell, "count"))).alias("cells"),
         )
+        .withColumn("actual", F.explode("classes"))
+        .withColumn("predicted", F.explode("classes"))
+        .select("actual", "predicted", F.coalesce(F.col("cells")[cell], F.lit(0)).alias("reviews"))
+    )
+
+
+def approx_compound_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quartiles of the sentiment score for each star rating, to a rank error of 0.1 percent."""
+    quartiles = F.percentile_approx("compound", [0.25, 0.5, 0.75], accuracy=1_000)
+    return (
+        scored_reviews(spark, data_dir)
+        .where(F.col("rating_score").isNotNull())
+        .groupBy("rating_score")
+        .agg(F.count("*").alias("reviews"), quartiles.alias("quartiles"))
+        .select("*", F.posexplode("quartiles").alias("place", "compound"))
+        .select("rating_score", (F.col("place") + 1).alias("quartile"), "reviews", "compound")
     )

@@ -1,87 +1,494 @@
-"""Extractive summaries: a text shortened to its most telling sentences."""
+"""Reviews condensed: their most telling sentences, pros and cons, verdicts and a text report.
 
-from collections.abc import Callable, Sequence
+A text's sentence scores depend on nothing outside it. So they are computed where its row lies, for
+a whole Arrow batch at a time, in time and memory linear in the length of the texts.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import text
-from reviewlens.functions.sentence_scores import best_sentences, frequency_scores, textrank_scores
-from reviewlens.functions.sentiment import avg_compound, avg_rating
-from reviewlens.operators.topics import best_of_each_topic
-from reviewlens.scaling.dictionary import english_stop_words
-from reviewlens.scaling.reshape import unnest
+from reviewlens.functions import matrices, text
+from reviewlens.operators import annotation, preprocessing, sentiment, topics
+from reviewlens.sources import storage
+
+# PageRank's damping factor, and when to stop iterating.
+DAMPING, MAX_STEPS, TOLERANCE = 0.85, 100, 1e-6
+
+# Words that mark a sentence as praise.
+PRAISE_WORDS = """
+    good great excellent amazing best perfect love awesome fantastic wonderful impressive
+    outstanding superb brilliant nice beautiful solid smooth fast quality worth recommend
+    satisfied happy
+""".split()
+
+# Words that mark a sentence as a complaint.
+FAULT_WORDS = """
+    bad poor worst terrible horrible awful disappointing disappointed waste not issue problem
+    broken defect useless slow cheap overpriced fail failed never dont cant wont hate
+""".split()
+
+# Openings that say nothing, so that "the strap is great" and "strap is great" count together.
+FILLER_OPENING = "^(?:the|this|it|product) "
+
+REPORT_HEADINGS = {
+    "overall": "OVERALL SUMMARY",
+    "pros": "TOP PROS",
+    "cons": "TOP CONS",
+    "topics": "TOPIC SUMMARIES",
+}
+
+
+# Sentence scores and extractive summaries
+
+
+def textrank_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences of each longer review, scored by their centrality among each other."""
+    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+    return (
+        score_by_textrank(preprocessing.prepared_reviews(spark, data_dir), stop_words)
+        .select("row_id", F.posexplode_outer("textrank").alias("sentence_no", "score"))
+        .where(F.col("sentence_no").isNotNull())
+    )
+
+
+def score_by_textrank(
+    texts: DataFrame, stop_words: DataFrame, length: int = 2, row_key: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Add ``textrank``, a score for each of the ``sentences`` if there are more than ``length``.
 
+    It is PageRank in the graph of TF-IDF cosines (Mihalcea and Tarau, 2004). With the sentences'
+    unit vectors as the rows of X, the graph is X·Xᵀ. Multiplying by Xᵀ and then by X walks it
+    through the shared terms, so no pair of sentences is ever formed.
+    """
 
-class Summarizer:
-    """Scores and picks the ``sentences`` of rows that have more than ``length`` of them."""
+    @F.arrow_udf("array<double>")
+    def textrank(words: pa.Array, word_counts: pa.Array) -> pa.Array:
+        sizes, text_of = matrices.list_sizes(word_counts), matrices.owners(word_counts)
+        n = sizes[text_of]
+        sentence, term = _content_words(words, word_counts)
+        width = len(term) + 1
+        cells, count = np.unique(sentence * width + term, return_counts=True)
+        sentence, term = np.divmod(cells, width)
+        weight = count * (np.log((1 + n[sentence]) / (1 + np.bincount(term)[term])) + 1)
+        weight /= np.sqrt(np.bincount(sentence, weight**2))[sentence]
 
-    def __init__(
-        self, stop_words: DataFrame, length: int = 2, row_key: Sequence[str] = ("row_id",)
-    ):
-        self._stop_words = english_stop_words(stop_words)
-        self._length = length
-        self._row_key = row_key
+        def through_graph(values: np.ndarray) -> np.ndarray:
+            per_term = np.bincount(term, weight * values[sentence])
+            return np.bincount(sentence, weight * per_term[term], len(n))
 
-    def textrank_scores(self, texts: DataFrame) -> DataFrame:
-        """One row per sentence, scored by how similar it is to the other sentences."""
-        return unnest(self._by_textrank(texts), self._row_key, "_textrank", "score", "sentence_no")
+        degree = through_graph(np.ones(len(n)))
+        isolated = degree == 0
+        degree = np.where(isolated, 1.0, degree)
+        scores, unsettled = 1.0 / n, sizes > 0
+        for _ in range(MAX_STEPS):
+            spread_evenly = np.bincount(text_of, scores * isolated, len(sizes))[text_of] / n
+            passed = DAMPING * (through_graph(scores / degree) + spread_evenly) + (1 - DAMPING) / n
+            change = np.bincount(text_of, np.abs(passed - scores), len(sizes))
+            scores = np.where(unsettled[text_of], passed, scores)
+            unsettled &= change >= sizes * TOLERANCE
+            if not unsettled.any():
+                break
+        return matrices.to_lists(scores, sizes)
 
-    def frequency_scores(self, texts: DataFrame) -> DataFrame:
-        """One row per sentence, scored by how often the text repeats its words."""
-        rows = F.expr(
-            "zip_with(_words, _frequency, (w, s) -> struct(size(w) AS word_count, s AS score))"
+    to_score = F.when(F.size("sentences") > length, F.col("sentences")).otherwise(F.array())
+    return (
+        texts.withColumn(
+            "words", F.transform(to_score, lambda each: text.words(each, min_length=2))
         )
-        return unnest(self._by_frequency(texts), self._row_key, rows, position="sentence_no")
-
-    def summarize(
-        self, texts: DataFrame, methods: Sequence[str] = ("textrank", "frequency")
-    ) -> DataFrame:
-        """Add a column ``summary_<method>`` for each of the ``methods``."""
-        scorers, scored = {"textrank": self._by_textrank, "frequency": self._by_frequency}, texts
-        for method in methods:
-            scored = scorers[method](scored)
-        for method in methods:
-            summary = best_sentences(F.col("sentences"), F.col(f"_{method}"), self._length)
-            scored = scored.withColumn(f"summary_{method}", summary)
-        return scored.drop("_terms", "_words", "_textrank", "_frequency")
-
-    def _by_textrank(self, texts: DataFrame) -> DataFrame:
-        return (
-            self._words_by_sentence(texts, lambda sentence: text.words(sentence, 2), "_terms")
-            .withColumn("_terms", F.expr("transform(_terms, terms -> array_compact(terms))"))
-            .withColumn("_textrank", textrank_scores("_terms"))
+        .withColumn("word_counts", F.transform("words", lambda words: F.size(words)))
+        .withColumn("words", F.flatten("words"))
+        .transform(preprocessing.blank_out_stop_words, "words", stop_words, row_key)
+        .withColumn("textrank", textrank(*map(matrices.udf_input, ("words", "word_counts"))))
+        .drop("words", "word_counts")
+    )
+
+
+def frequency_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences of each longer review, scored by how frequent their words are in it."""
+    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+    by_sentence = F.posexplode(F.arrays_zip("word_counts", "frequency"))
+    return (
+        score_by_frequency(preprocessing.prepared_reviews(spark, data_dir), stop_words)
+        .select("row_id", by_sentence.alias("sentence_no", "own"))
+        .select(
+            "row_id",
+            "sentence_no",
+            F.col("own.word_counts").alias("word_count"),
+            F.col("own.frequency").alias("score"),
         )
+    )
+
+
+def score_by_frequency(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``word_counts`` and ``frequency`` for the ``sentences``, if there are more than two.
+
+    A sentence scores the mean frequency of its words in the review, where stop words count as 0.
+    """
+
+    @F.arrow_udf("array<double>")
+    def mean_frequency(words: pa.Array, word_counts: pa.Array) -> pa.Array:
+        sentence, word = _content_words(words, word_counts)
+        lengths = matrices.flat_values(word_counts)
+        totals = np.bincount(sentence, np.bincount(word)[word], len(lengths))
+        return matrices.to_lists(totals / np.maximum(lengths, 1), matrices.list_sizes(word_counts))
+
+    def plain_tokens(sentence: Column) -> Column:
+        return F.filter(text.tokens(sentence), lambda token: ~token.rlike("[.,!?]"))
+
+    to_score = F.when(F.size("sentences") > 2, F.col("sentences")).otherwise(F.array())
+    return (
+        reviews.withColumn("words", F.transform(to_score, plain_tokens))
+        .withColumn("word_counts", F.transform("words", lambda words: F.size(words)))
+        .withColumn("words", F.flatten("words"))
+        .transform(preprocessing.blank_out_stop_words, "words", stop_words)
+        .withColumn("frequency", mean_frequency(*map(matrices.udf_input, ("words", "word_counts"))))
+        .drop("words")
+    )
+
 
-    def _by_frequency(self, texts: DataFrame) -> DataFrame:
-        with_words = self._words_by_sentence(texts, text.plain_tokens, "_words")
-        return with_words.withColumn("_frequency", frequency_scores("_words"))
+def _content_words(words: pa.Array, word_counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each non-null word: its sentence, and a number shared by equal words of its text."""
+    lengths, flat = matrices.flat_values(word_counts), words.flatten()
+    kept = flat.is_valid().to_numpy(zero_copy_only=False)
+    codes, distinct = matrices.factorize(flat.drop_null())
+    within_text = matrices.owners(words)[kept] * len(distinct) + codes
+    return np.arange(len(lengths)).repeat(lengths)[kept], np.unique(
+        within_text, return_inverse=True
+    )[1]
 
-    def _words_by_sentence(
-        self, texts: DataFrame, cut: Callable[[Column], Column], into: str
-    ) -> DataFrame:
-        """Add the words of each sentence of a long text, with null in place of a stop word."""
-        needed = F.expr(f"IF(size(sentences) > {self._length}, sentences, array())")
-        cut_up = texts.withColumn(into, F.transform(needed, cut))
-        return self._stop_words.blank_out(cut_up, into, self._row_key)
 
+def _best_sentences(scores: str, k: int) -> Column:
+    """The ``k`` best ``sentences`` in text order, the earliest on ties; all if no more."""
+
+    def take_best(remaining: Column, turn: Column) -> Column:
+        near_best = text.with_value(
+            F.array_max(remaining), lambda best: F.transform(remaining, lambda s: s >= best - 1e-9)
+        )
+        return text.with_value(
+            F.array_position(near_best, True) - 1,
+            lambda taken: F.transform(
+                remaining, lambda score, place: F.when(place != taken, score)
+            ),
+        )
+
+    # A taken sentence's score becomes null. A short text has no scores, so all of it is taken.
+    remaining = F.aggregate(F.sequence(F.lit(1), F.lit(k)), F.col(scores), take_best)
+    taken = F.zip_with(
+        "sentences", remaining, lambda sentence, left: F.when(left.isNull(), sentence)
+    )
+    return F.array_join(taken, " ")
 
-def topic_summaries(
-    reviews: DataFrame, stop_words: DataFrame, sources: int = 5, length: int = 5
+
+def summarize_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per product and topic: its size, tone, rating, and a summary of its most typical reviews.
+    """Write the stage that shortens every review to two sentences, by two different scores."""
+    if output_dir is None:
+        output_dir = storage.scratch_folder(spark)
+        preprocessing.preprocess_reviews(spark, data_dir, output_dir)
+    _, reviews = storage.latest_stage(spark, output_dir, storage.STAGE_CHAIN, ["sentences"])
+    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+    summarized = (
+        reviews.transform(score_by_textrank, stop_words)
+        .transform(score_by_frequency, stop_words)
+        .select(
+            *reviews.columns,
+            _best_sentences("textrank", 2).alias("summary_textrank"),
+            _best_sentences("frequency", 2).alias("summary_frequency"),
+        )
+    )
 
-    ``reviews`` is read twice, so it should be a stored table.
-    """
+    version = storage.new_version(f"{output_dir}/summaries")
+    summarized.write.parquet(f"{version}/table")
+    stored = spark.read.parquet(f"{version}/table")
+    agreed = F.col("summary_textrank") == F.col("summary_frequency")
+    report = stored.agg(F.count("*").alias("reviews"), F.count_if(agreed).alias("summaries_agree"))
+    report.write.json(f"{version}/report")
+    return stored.select("row_id", "product_code", "summary_textrank", "summary_frequency")
+
+
+def topic_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic of each product in five sentences, with its size, mean tone and mean rating."""
+    scored = sentiment.scored_reviews(spark, data_dir)
+    reviews = topics.reviews_with_topics(
+        scored, data_dir, ["cleaned_text", "compound", "rating_score"]
+    )
+    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+    return _summarize_topics(reviews.checkpoint(), stop_words)
+
+
+def _summarize_topics(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Per product and topic, its figures and the best sentences of five typical reviews."""
+    reviews = reviews.withColumnRenamed("dominant_topic", "topic")
     group = ["product_code", "topic"]
-    figures = reviews.groupBy("product_code", F.col("dominant_topic").alias("topic")).agg(
-        F.count("*").alias("reviews"), avg_compound(), avg_rating()
+    figures = reviews.groupBy(*group).agg(
+        F.count("*").alias("reviews"),
+        sentiment.avg_compound(),
+        F.avg("rating_score").alias("avg_rating"),
+    )
+    # Rounding lets scores that differ only by floating-point noise tie.
+    closest_first = Window.partitionBy(*group).orderBy(
+        F.rint(F.col("topic_score") * 1e6).desc(), "row_id"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "cleaned_text")))["cleaned_text"]
-    texts = (
-        best_of_each_topic(reviews, sources)
+    texts = F.sort_array(F.collect_list(F.struct("rank_no", "cleaned_text")))["cleaned_text"]
+    summaries = (
+        reviews.withColumn("rank_no", F.row_number().over(closest_first))
+        .where(F.col("rank_no") <= 5)
         .groupBy(*group)
-        .agg(text.sentences(F.array_join(F.array_remove(in_order, ""), " ")).alias("sentences"))
+        .agg(text.sentences(F.array_join(F.array_remove(texts, ""), " ")).alias("sentences"))
+        .transform(score_by_textrank, stop_words, 5, group)
+        .select(*group, _best_sentences("textrank", 5).alias("summary"))
     )
-    summaries = Summarizer(stop_words, length, group).summarize(texts, ["textrank"])
-    return figures.join(summaries.select(*group, F.col("summary_textrank").alias("summary")), group)
+    return figures.join(summaries, group)
+
+
+# Pros and cons
+
+
+def _opinions(sentences: Column) -> Column:
+    """The sentences with more praising than faulting words or the reverse, as 'pro' or 'con'."""
+
+    def weigh(sentence: Column, sentence_no: Column) -> Column:
+        def opinion(hits: Column) -> Column:
+            positive = F.size(F.filter(hits, lambda token: token.isin(PRAISE_WORDS)))
+            negative = F.size(hits) - positive
+            found = F.struct(
+                sentence_no.alias("sentence_no"),
+                F.when(positive > negative, "pro").otherwise("con").alias("kind"),
+                sentence.alias("sentence"),
+                positive.alias("positive_hits"),
+                negative.alias("negative_hits"),
+            )
+            return F.when(positive != negative, found)
+
+        hits = F.filter(text.tokens(sentence), lambda token: token.isin(PRAISE_WORDS + FAULT_WORDS))
+        return text.with_value(hits, opinion)
+
+    return F.array_compact(F.transform(sentences, weigh))
+
+
+def pros_cons_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that praise or fault a product."""
+    return (
+        preprocessing.prepared_reviews(spark, data_dir)
+        .select("row_id", "product_code", F.inline(_opinions(F.col("sentences"))))
+        .select(
+            "row_id",
+            "sentence_no",
+            "product_code",
+            "kind",
+            "sentence",
+            "positive_hits",
+            "negative_hits",
+        )
+    )
+
+
+def top_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's 15 most repeated pros and 15 most repeated cons."""
+    return rank_pros_cons(preprocessing.prepared_reviews(spark, data_dir))
+
+
+def rank_pros_cons(reviews: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` most repeated phrases per product and kind; the one said first wins a tie."""
+    by_mentions = Window.partitionBy("product_code", "kind").orderBy(F.desc("mentions"), "first")
+    return (
+        reviews.select("row_id", "product_code", F.inline(_opinions(F.col("sentences"))))
+        .withColumn("phrase", F.regexp_replace("sentence", FILLER_OPENING, ""))
+        .where(F.length("phrase") > 10)
+        .groupBy("product_code", "kind", "phrase")
+        .agg(
+            F.count("*").alias("mentions"), F.min(text.reading_order("sentence_no")).alias("first")
+        )
+        .withColumn("rank_no", F.row_number().over(by_mentions))
+        .where(F.col("rank_no") <= k)
+        .select("product_code", "kind", "rank_no", "phrase", "mentions")
+    )
+
+
+def feature_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and feature: the tone of the reviews, and the pros and cons, that mention it.
+
+    Each review is first reduced to one row per feature it names, so one shuffle is enough.
+    """
+    features = F.filter("tokens", lambda token: token.isin(annotation.PRODUCT_FEATURES))
+
+    def per_feature(review: Column) -> Column:
+        def figures(feature: Column) -> Column:
+            own = F.filter(
+                review["opinions"], lambda each: F.array_contains(each["words"], feature)
+            )
+            mentions = F.size(review["named"]) - F.size(F.array_remove(review["named"], feature))
+            return F.struct(
+                feature.alias("feature"), mentions.alias("mentions"), own["kind"].alias("kinds")
+            )
+
+        return F.transform(F.array_distinct(review["named"]), figures)
+
+    opinions = F.transform(
+        F.when(F.size("named") > 0, _opinions(F.col("sentences"))),
+        lambda opinion: opinion.withField("words", text.tokens(opinion["sentence"])),
+    )
+    rows = F.inline(text.with_value(F.struct("named", opinions.alias("opinions")), per_feature))
+    return (
+        sentiment.scored_reviews(spark, data_dir)
+        .withColumn("named", features)
+        .select("product_code", "compound", "rating_score", rows)
+        .groupBy("product_code", "feature")
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.count("*").alias("reviews"),
+            sentiment.avg_compound(),
+            F.avg("rating_score").alias("avg_rating"),
+            F.sum(F.size(F.array_remove("kinds", "con"))).alias("pro_sentences"),
+            F.sum(F.size(F.array_remove("kinds", "pro"))).alias("con_sentences"),
+        )
+    )
+
+
+# Verdicts and reports
+
+
+def recommendation_score(avg_rating: Column, avg_compound: Column) -> Column:
+    """Up to 50 points for the mean of five stars, plus up to 50 for the mean compound score."""
+    return F.coalesce(avg_rating * 10, F.lit(0.0)) + (avg_compound + 1) * 25
+
+
+def product_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's key figures, a recommendation score from stars and tone, and a verdict."""
+    return _verdicts(sentiment.scored_reviews(spark, data_dir))
+
+
+def _verdicts(scored: DataFrame) -> DataFrame:
+    score = recommendation_score(F.col("avg_rating"), F.col("avg_compound"))
+    tone = (
+        F.when(F.col("positive_pct") > 60, "overwhelmingly positive")
+        .when(F.col("positive_pct") > 40, "mostly positive")
+        .when(F.col("negative_pct") > 40, "mostly negative")
+        .otherwise("mixed")
+    )
+    verdict = (
+        F.when(score > 75, "Highly Recommended")
+        .when(score > 60, "Recommended")
+        .when(score > 40, "Consider with Caution")
+        .otherwise("Not Recommended")
+    )
+    gauge = (
+        F.when(score < 20, "Not Recommended")
+        .when(score < 40, "Poor")
+        .when(score < 60, "Fair")
+        .when(score < 80, "Good")
+        .otherwise("Excellent")
+    )
+    figures = (
+        scored.withColumn("kinds", _opinions(F.col("sentences"))["kind"])
+        .groupBy("product_code")
+        .agg(
+            F.count("*").alias("total_reviews"),
+            F.avg("rating_score").alias("avg_rating"),
+            sentiment.avg_compound(),
+            *sentiment.class_shares(),
+            F.sum(F.size(F.array_remove("kinds", "con"))).alias("pros"),
+            F.sum(F.size(F.array_remove("kinds", "pro"))).alias("cons"),
+        )
+    )
+    return figures.select(
+        *figures.drop("pros", "cons").columns,
+        score.alias("recommendation_score"),
+        tone.alias("tone"),
+        verdict.alias("verdict"),
+        gauge.alias("gauge"),
+        "pros",
+        "cons",
+    )
+
+
+def product_summary_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a text report per product: key figures, top pros, top cons and topic summaries."""
+    if output_dir is None:
+        output_dir = storage.scratch_folder(spark)
+        preprocessing.preprocess_reviews(spark, data_dir, output_dir)
+        sentiment.score_review_sentiment(spark, data_dir, output_dir)
+        topics.model_review_topics(spark, data_dir, output_dir)
+    _, reviews = storage.latest_stage(
+        spark, output_dir, ["sentiment", "topics"], ["sentences", "rating_score", "compound"]
+    )
+
+    overall = F.array(
+        F.format_string("Total Reviews: %d", "total_reviews"),
+        F.format_string("Average Rating: %s/5.0", fixed(F.col("avg_rating"), 2)),
+        F.format_string("Recommendation Score: %s/100", fixed(F.col("recommendation_score"), 1)),
+        F.format_string("Positive: %s%%", fixed(F.col("positive_pct"), 1)),
+        F.format_string("Neutral: %s%%", fixed(F.col("neutral_pct"), 1)),
+        F.format_string("Negative: %s%%", fixed(F.col("negative_pct"), 1)),
+    )
+    # Each row is one block of lines; blocks are numbered from 1 within a product's section.
+    blocks = _verdicts(reviews).select(
+        "product_code",
+        F.lit("overall").alias("section"),
+        F.lit(1).alias("block_no"),
+        overall.alias("lines"),
+    )
+    opinion = F.format_string("%d. [%dx] %s", "rank_no", "mentions", "phrase")
+    blocks = blocks.union(
+        rank_pros_cons(reviews).select(
+            "product_code", F.concat("kind", F.lit("s")), "rank_no", F.array(opinion)
+        )
+    )
+    if "dominant_topic" in reviews.columns:
+        stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+        topic = F.array(
+            F.format_string("Topic %d:", F.col("topic") + 1),
+            F.format_string("Reviews: %d", "reviews"),
+            F.format_string("Avg Sentiment: %s", fixed(F.col("avg_compound"), 3)),
+            F.format_string("Avg Rating: %s/5.0", fixed(F.col("avg_rating"), 2)),
+            F.format_string("Summary: %s", "summary"),
+        )
+        block_no = F.row_number().over(Window.partitionBy("product_code").orderBy("topic"))
+        blocks = blocks.union(
+            _summarize_topics(reviews, stop_words).select(
+                "product_code", F.lit("topics"), block_no, topic
+            )
+        )
+    line_no = (F.col("block_no") - 1) * F.size("lines") + F.col("place") + 1
+    lines = blocks.select("*", F.posexplode("lines").alias("place", "line")).select(
+        "product_code", "section", line_no.alias("line_no"), "line"
+    )
+
+    version = storage.new_version(f"{output_dir}/reports")
+    lines.write.parquet(f"{version}/table")
+    stored = spark.read.parquet(f"{version}/table")
+
+    section = F.col("section")
+    heading = F.create_map(*map(F.lit, chain(*REPORT_HEADINGS.items())))[section]
+    opening = F.when(F.col("line_no") == 1, F.format_string(f"\n%s\n{'-' * 80}\n", heading))
+    indent = F.when((section == "topics") & ~F.col("line").startswith("Topic "), "  ")
+    placed = F.struct(
+        F.array_position(F.lit(list(REPORT_HEADINGS)), section),
+        "line_no",
+        F.concat_ws("", opening, indent, "line").alias("text"),
+    )
+    body = F.array_join(F.sort_array(F.collect_list(placed))["text"], "\n")
+    page = F.format_string(f"REVIEW REPORT: %s\n{'=' * 80}\n%s", "product_code", body)
+    pages = stored.groupBy("product_code").agg(page.alias("page"))
+    pages.write.partitionBy("product_code").text(f"{version}/text")
+    stored.agg(F.count_distinct("product_code").alias("products")).write.json(f"{version}/report")
+    return stored
+
+
+def fixed(number: Column, decimals: int) -> Column:
+    """``number`` with exactly ``decimals`` places, halves going to the even digit; null is 'n/a'.
+
+    Passing through a decimal removes floating-point noise first, so a mean that is exactly a half
+    is treated as one whatever order it was summed in.
+    """
+    exact = F.bround(number.try_cast("decimal(38, 12)"), decimals).cast("string")
+    huge = F.when(number.isNotNull(), F.format_string(f"%.{decimals}f", number))
+    return F.coalesce(exact, huge, F.lit("n/a"))

@@ -1,77 +1,529 @@
-"""Reports on topics and on the reviews assigned to them."""
+"""The topics of reviews: TF-IDF weights, latent semantic analysis, LDA, and reports on them.
 
-from collections.abc import Mapping, Sequence
+The TF-IDF matrix has a row per review but at most 1,000 columns. For latent semantic analysis,
+tasks add their rows into the small term-by-term Gram matrix, whose eigenvectors are the exact
+topics; the reviews are read once and never gathered.
+"""
 
-from pyspark.sql import DataFrame, Window
+import logging
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import constant, let
-from reviewlens.functions.formatting import preview, topic_label
-from reviewlens.functions.numeric import percent, ticks
-from reviewlens.functions.sentiment import class_count
-from reviewlens.lexicons import SENTIMENTS, THEMES
-from reviewlens.operators.distributions import histogram
-from reviewlens.operators.terms import with_terms
-from reviewlens.scaling.ranking import top_per_group
+from reviewlens.functions import matrices, text
+from reviewlens.operators import preprocessing, scaling, sentiment
+from reviewlens.sources import storage
+
+log = logging.getLogger(__name__)
+
+VOCABULARY_SIZE = 1_000
+# A term must be in at least this many reviews, and in at most this percentage of them.
+MIN_REVIEWS, MAX_PERCENT = 2, 80
+# Reviews of one product in one task of the per-product models.
+REVIEWS_PER_TILE = 10_000
+
+# Business themes that a topic can be named after, with the words that point to each.
+THEMES = {
+    "Quality": ("good", "quality", "excellent", "great", "best", "perfect", "amazing"),
+    "Price/Value": ("price", "value", "money", "worth", "cheap", "expensive", "cost"),
+    "Battery": ("battery", "charging", "charge", "power", "backup", "drain"),
+    "Display/Screen": ("display", "screen", "brightness", "touch", "resolution"),
+    "Camera": ("camera", "photo", "picture", "image", "quality", "lens"),
+    "Performance": ("performance", "speed", "fast", "slow", "lag", "smooth", "processor"),
+    "Build/Design": ("build", "design", "look", "body", "material", "weight"),
+    "Delivery/Service": ("delivery", "package", "received", "shipping", "arrived", "service"),
+    "Problems": ("problem", "issue", "bad", "poor", "worst", "defect", "broken"),
+}
+
+TOP_TERMS_SCHEMA = """
+    topic int, rank_no int, term string, weight double, singular_value double,
+    explained_variance double"""
+PRODUCT_TOPICS_SCHEMA = """
+    product_code string, topic int, reviews bigint, vocabulary_size int, singular_value double,
+    top_terms array<string>"""
+
+
+# Terms and their weights
+
+
+def with_terms(reviews: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
+    """Add ``terms``: the content words of the text ``column``, and each pair of adjacent ones."""
+    return (
+        reviews.withColumn("terms", text.words(F.coalesce(column, F.lit("")), min_length=2))
+        .transform(preprocessing.blank_out_stop_words, "terms", stop_words)
+        .withColumn("terms", F.array_compact("terms"))
+        .withColumn("terms", F.concat("terms", text.adjacent_pairs(F.col("terms"))))
+    )
+
+
+def topic_documents(reviews: DataFrame, data_dir: str, carried: Sequence[str] = ()) -> DataFrame:
+    """The ``terms`` of the prepared reviews' lemmas, checkpointed since models read them twice."""
+    spark = reviews.sparkSession
+    storage.ensure_checkpoint_dir(spark)
+    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+    return (
+        preprocessing.lemmatize(reviews, data_dir)
+        .transform(with_terms, "lemmatized_text", stop_words)
+        .select("row_id", "product_code", "terms", *carried)
+        .checkpoint()
+    )
+
+
+def topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 words and word pairs that the topic models use, with their frequencies."""
+    documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    return _vocabulary(documents, documents.count())
+
+
+def _vocabulary(documents: DataFrame, reviews: int) -> DataFrame:
+    doc_count = F.col("doc_count")
+    return (
+        preprocessing.count_words(documents, "terms")
+        .select(F.col("word").alias("term"), "occurrences", F.col("reviews").alias("doc_count"))
+        .where((doc_count >= MIN_REVIEWS) & (doc_count * 100 <= reviews * MAX_PERCENT))
+        .orderBy(F.desc("occurrences"), "term")
+        .limit(VOCABULARY_SIZE)
+        .withColumn("idf", F.log((1 + reviews) / (1 + doc_count)) + 1)
+    )
+
+
+def review_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review-by-term matrices of counts and of TF-IDF weights, one row per non-zero cell."""
+    documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    reviews = documents.count()
+    vocabulary = _vocabulary(documents, reviews).select("term", "idf").checkpoint()
+    log.info("The term matrix has %d reviews by %d terms.", reviews, vocabulary.count())
+    uses = documents.select("row_id", F.explode("terms").alias("term"))
+    return unit_weights(uses.join(F.broadcast(vocabulary), "term"), ["row_id"]).select(
+        "row_id", "term", "term_count", "weight"
+    )
+
+
+def unit_weights(uses: DataFrame, document: Sequence[str]) -> DataFrame:
+    """From one row per use of a ``term`` with its ``idf``, one row per document and term.
+
+    Adds ``term_count`` and the TF-IDF ``weight``, scaled so that each document has length 1.
+    """
+    raw = F.col("term_count") * F.col("idf")
+    return (
+        # One shuffle then serves both the count and the window.
+        uses.repartition(*document)
+        .groupBy(*uses.columns)
+        .agg(F.count("*").cast("int").alias("term_count"))
+        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*document))))
+    )
+
+
+def product_vocabularies(documents: DataFrame, size: int, max_percent: int = 100) -> DataFrame:
+    """For each product, the ``size`` terms that its own ``reviews`` use most, with their idf."""
+    sizes = documents.groupBy("product_code").count().checkpoint()
+    doc_count, reviews = F.col("doc_count"), F.col("reviews")
+    counts = (
+        preprocessing.count_words(documents, "terms", ["product_code"])
+        .select(
+            "product_code", F.col("word").alias("term"), "occurrences", reviews.alias("doc_count")
+        )
+        .where(doc_count >= MIN_REVIEWS)
+    )
+    eligible = (
+        scaling.skew_safe_join(counts, sizes, ["product_code"], salt_by=["term"], key_counts=sizes)
+        .withColumnRenamed("count", "reviews")
+        .where(doc_count * 100 <= reviews * max_percent)
+    )
+    # Spark cuts lists of up to 1,000 rows before the shuffle. Longer ones are first cut slice by
+    # slice, so that a best seller's terms never meet in one task.
+    slices = [[F.pmod(F.xxhash64("term"), F.lit(512))]] if size > 1_000 else []
+    for own_slice in [*slices, []]:
+        by_use = Window.partitionBy("product_code", *own_slice).orderBy(
+            F.desc("occurrences"), "term"
+        )
+        eligible = eligible.withColumn("rank_no", F.row_number().over(by_use))
+        eligible = eligible.where(F.col("rank_no") <= size).drop("rank_no")
+    return eligible.withColumn("idf", F.log((1 + reviews) / (1 + doc_count)) + 1)
+
+
+def product_term_weights(documents: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """One row per review and term of its product's vocabulary, with the TF-IDF weight."""
+    known = scaling.skew_safe_join(
+        documents.select("row_id", "product_code", F.explode("terms").alias("term")),
+        vocabularies.select("product_code", "term", "idf", "reviews"),
+        ["product_code", "term"],
+        key_counts=vocabularies.withColumnRenamed("occurrences", "count"),
+    )
+    return unit_weights(known, ["row_id"])
+
+
+# Latent semantic analysis over all reviews
+
+
+def topic_count(reviews: int) -> int:
+    """One topic for every 15 reviews, but at least three and at most five."""
+    return min(5, max(3, reviews // 15))
+
+
+def fit_topics(documents: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The model, as each term with its ``idf`` and ``loadings``, and each topic's 15 top terms."""
+    reviews = documents.count()
+    vocabulary = _vocabulary(documents, reviews).toArrow().sort_by("term")
+    size = len(vocabulary)
+
+    def gram_matrix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        gram, sums = np.zeros(size * size), np.zeros(size)
+        for batch in batches:
+            row, term, weight = _weighted_cells(batch["terms"], vocabulary)
+            sums += np.bincount(term, weight, size)
+            # Pair each cell with the cell `gap` places on, for as long as that is in its row.
+            first, gap, row = np.arange(len(row)), 0, np.r_[row, -1]
+            while len(first):
+                second = first + gap
+                np.add.at(gram, term[first] * size + term[second], weight[first] * weight[second])
+                first, gap = first[row[second + 1] == row[first]], gap + 1
+        return gram.reshape(size, size), sums
+
+    gram, sums = scaling.sum_over_partitions(documents.select("terms"), gram_matrix)
+    values, vectors = _singular_vectors(gram, topic_count(reviews))
+    means = sums / max(reviews, 1)
+    total_variance = np.trace(gram) - reviews * means @ means
+    explained = (values**2 - reviews * (vectors @ means) ** 2) / (total_variance or 1)
+
+    terms = vocabulary["term"].to_pylist()
+    top_terms = [
+        (
+            topic,
+            rank_no,
+            terms[n],
+            *map(float, (vectors[topic, n], values[topic], explained[topic])),
+        )
+        for topic, best in enumerate(matrices.highest(vectors, 15))
+        for rank_no, n in enumerate(best, start=1)
+    ]
+    model = vocabulary.append_column("loadings", matrices.from_matrix(vectors.T))
+    return model, documents.sparkSession.createDataFrame(top_terms, TOP_TERMS_SCHEMA)
+
+
+def assign_topics(documents: DataFrame, model: pa.Table) -> DataFrame:
+    """Replace ``terms`` by the ``dominant_topic`` and the cosine with it, ``topic_score``."""
+    vectors = matrices.to_matrix(model["loadings"]).T if len(model) else np.zeros((1, 0))
 
+    @F.arrow_udf("struct<dominant_topic: int, topic_score: double>")
+    def strongest(terms: pa.Array) -> pa.Array:
+        row, term, weight = _weighted_cells(terms, model)
+        coordinates = np.zeros((len(terms), len(vectors)))
+        for topic, vector in enumerate(vectors):
+            coordinates[:, topic] = np.bincount(row, weight * vector[term], len(terms))
+        coordinates = matrices.unit_rows(coordinates, least_length=1e-9)
+        return pa.StructArray.from_arrays(
+            [coordinates.argmax(axis=1).astype(np.int32), coordinates.max(axis=1)],
+            ["dominant_topic", "topic_score"],
+        )
 
-def topic_documents(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add the ``terms`` that topic models read: from the lemmas if any, else the cleaned text."""
+    return (
+        documents.withColumn("strongest", strongest(matrices.udf_input("terms")))
+        .select("*", "strongest.*")
+        .drop("terms", "strongest")
+    )
+
+
+def _weighted_cells(documents: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, ...]:
+    """A batch of term lists as the sorted (row, term, weight) cells of its TF-IDF matrix."""
+    term = pc.index_in(documents.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
+    width = len(vocabulary) + 1
+    cells, count = np.unique(
+        (matrices.owners(documents) * width + term)[term >= 0], return_counts=True
+    )
+    row, term = np.divmod(cells, width)
+    raw = count * vocabulary["idf"].to_numpy()[term]
+    return row, term, raw / np.sqrt(np.bincount(row, raw * raw))[row]
+
+
+def _singular_vectors(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` non-zero singular values of X, and its right singular vectors, given XᵀX."""
+    squares, vectors = np.linalg.eigh(gram, UPLO="U")
+    squares, vectors = squares[::-1][:k], vectors.T[::-1][:k]
+    noise = squares.max(initial=0) * len(gram) * np.finfo(float).eps
+    real = squares > max(noise, 1e-12)
+    return np.sqrt(squares[real]), matrices.fix_signs(vectors[real])
+
+
+def model_review_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the stage that fits topics over all reviews and gives each its dominant one."""
+    storage.ensure_checkpoint_dir(spark)
+    if output_dir is None:
+        output_dir = storage.scratch_folder(spark)
+        preprocessing.preprocess_reviews(spark, data_dir, output_dir)
+    _, reviews = storage.latest_stage(
+        spark, output_dir, ["preprocessed", "annotated", "sentiment"], ["cleaned_text"]
+    )
     column = "lemmatized_text" if "lemmatized_text" in reviews.columns else "cleaned_text"
-    return with_terms(reviews, column, stop_words)
+    documents = with_terms(reviews, column, preprocessing.stop_words_or_default(spark, data_dir))
+    model, top_terms = fit_topics(documents.select("row_id", "terms").checkpoint())
+
+    version = storage.new_version(f"{output_dir}/topics")
+    assign_topics(documents, model).write.parquet(f"{version}/table")
+    stored = spark.read.parquet(f"{version}/table")
+    spark.createDataFrame(model).write.parquet(f"{version}/model")
+    top_terms.repartition(1).write.parquet(f"{version}/top_terms")
+    sentiment.histogram(stored, "topic_score", []).write.parquet(f"{version}/score_histogram")
+    _topic_sizes(stored, []).write.json(f"{version}/report")
+    return stored.select("row_id", "product_code", "dominant_topic", "topic_score")
 
 
-def name_topics(
-    top_terms: DataFrame, themes: Mapping[str, Sequence[str]] = THEMES, keywords: int = 10
+def reviews_with_topics(
+    reviews: DataFrame, data_dir: str, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Name each topic after the theme that shares most words with its leading terms."""
-    best_theme = let(
-        keywords=F.col("keywords"),
-        names=constant(list(themes), "array<string>"),
-        themes=constant(list(themes.values()), "array<array<string>>"),
-        shared="transform(themes, words -> size(array_intersect(keywords, words)))",
-        most="array_max(shared)",
-        result="""struct(
-            IF(most > 0, names[int(array_position(shared, most)) - 1], 'General feedback') AS theme,
-            most AS hits)""",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "term")))
+    """Fit topics on prepared reviews and give each its dominant one, without storing them."""
+    documents = topic_documents(reviews, data_dir, carried)
+    model, _ = fit_topics(documents)
+    return assign_topics(documents, model)
+
+
+def lsa_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top terms and explained variance of the topics found by singular value decomposition."""
+    documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    _, top_terms = fit_topics(documents)
+    return top_terms
+
+
+def topic_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic named after the business theme that shares most words with its ten top terms."""
+    matches = [
+        F.struct(
+            F.size(F.array_intersect("keywords", F.lit(list(words)))).alias("hits"),
+            F.lit(-place).alias("precedence"),
+            F.lit(theme).alias("theme"),
+        )
+        for place, (theme, words) in enumerate({"General feedback": ("",), **THEMES}.items())
+    ]
     return (
-        top_terms.where(F.col("rank_no") <= keywords)
+        lsa_topic_terms(spark, data_dir)
+        .where(F.col("rank_no") <= 10)
         .groupBy("topic")
-        .agg(in_order["term"].alias("keywords"))
-        .withColumn("best", best_theme)
-        .select("topic", "keywords", "best.*")
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "term")))["term"].alias("keywords"))
+        .withColumn("best", F.greatest(*matches))
+        .select("topic", "keywords", "best.theme", "best.hits")
     )
 
 
-def topic_sizes(assigned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of reviews of each topic, split by sentiment."""
+    scored = sentiment.scored_reviews(spark, data_dir)
+    return _topic_sizes(reviews_with_topics(scored, data_dir, ["sentiment"]), [])
+
+
+def product_topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's reviews spread over the topics."""
+    reviews = preprocessing.prepared_reviews(spark, data_dir)
+    return _topic_sizes(reviews_with_topics(reviews, data_dir), ["product_code"])
+
+
+def _topic_sizes(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reviews per topic and their share of the group, split by sentiment if that is known."""
-    classes = SENTIMENTS if "sentiment" in assigned.columns else ()
-    share = percent(F.col("reviews"), F.sum("reviews").over(Window.partitionBy(*keys)))
+    classes = sentiment.SENTIMENTS if "sentiment" in assigned.columns else ()
     return (
         assigned.groupBy(*keys, F.col("dominant_topic").alias("topic"))
-        .agg(F.count("*").alias("reviews"), *(class_count(name) for name in classes))
-        .withColumns({"topic_label": topic_label(F.col("topic")), "pct": share})
-        .select(*keys, "topic", "topic_label", "reviews", "pct", *classes)
+        .agg(
+            F.count("*").alias("reviews"),
+            *(F.count_if(F.col("sentiment") == name).alias(name) for name in classes),
+        )
+        .select(
+            *keys,
+            "topic",
+            F.format_string("Topic %d", F.col("topic") + 1).alias("topic_label"),
+            "reviews",
+            (
+                100 * F.col("reviews") / F.sum("reviews").over(Window.partitionBy(*keys))
+            ).alias("pct"),
+            *classes,
+        )
+    )
+
+
+def topic_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clearly the reviews belong to their dominant topics, in 30 bins."""
+    assigned = reviews_with_topics(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    return sentiment.histogram(assigned, "topic_score", [])
+
+
+def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start of the three reviews that stand best for each topic of each product."""
+    reviews = preprocessing.prepared_reviews(spark, data_dir).withColumn(
+        "preview",
+        F.concat(
+            F.substring("review", 1, 120), F.when(F.length("review") > 120, "...").otherwise("")
+        ),
+    )
+    # Rounding lets scores that differ only by floating-point noise tie.
+    closest_first = Window.partitionBy("product_code", "topic").orderBy(
+        F.rint(F.col("topic_score") * 1e6).desc(), "row_id"
+    )
+    return (
+        reviews_with_topics(reviews, data_dir, ["preview"])
+        .withColumnRenamed("dominant_topic", "topic")
+        .withColumn("rank_no", F.row_number().over(closest_first))
+        .where(F.col("rank_no") <= 3)
+        .select("product_code", "topic", "rank_no", "row_id", "topic_score", "preview")
+    )
+
+
+# Latent semantic analysis per product
+
+
+def product_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A separate topic model for every product, from its own reviews and vocabulary.
+
+    A product of up to ``REVIEWS_PER_TILE`` reviews is solved in one task. A larger one is cut into
+    tiles of that size, whose Gram matrices are added cell by cell before it is solved.
+    """
+    documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    vocabularies = product_vocabularies(documents, VOCABULARY_SIZE, MAX_PERCENT).checkpoint()
+    cells = (
+        product_term_weights(documents, vocabularies)
+        .select("product_code", "reviews", "row_id", "term", "weight")
+        .checkpoint()
     )
 
+    def dense(rows: pa.Table) -> tuple[np.ndarray, pa.Array]:
+        row, row_ids = matrices.factorize(rows["row_id"])
+        column, terms = matrices.factorize(rows["term"])
+        matrix = np.zeros((len(row_ids), len(terms)))
+        matrix[row, column] = rows["weight"].to_numpy()
+        return matrix, terms
+
+    def describe(key: tuple, terms: pa.Array, values: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        product_code, reviews = key
+        best = matrices.highest(vectors, 10)
+        top_terms = matrices.to_lists(terms.take(best.ravel()), np.full(len(best), best.shape[1]))
+        return pa.table(
+            {
+                "product_code": pa.repeat(product_code, len(values)),
+                "topic": np.arange(len(values), dtype=np.int32),
+                "reviews": pa.repeat(reviews, len(values)),
+                "vocabulary_size": np.full(len(values), len(terms), dtype=np.int32),
+                "singular_value": values,
+                "top_terms": top_terms,
+            }
+        )
 
-def score_histogram(assigned: DataFrame) -> DataFrame:
-    """How clearly the reviews belong to their topics, in 30 bins of ``topic_score``."""
-    return histogram(assigned, "topic_score", [], decimals=4)
+    def solve_directly(key: tuple, rows: pa.Table) -> pa.Table:
+        matrix, terms = dense(rows)
+        k = topic_count(key[1].as_py())
+        if len(matrix) >= len(terms):
+            return describe(key, terms, *_singular_vectors(matrix.T @ matrix, k))
+        # With fewer reviews than terms, the review-by-review matrix is the smaller problem.
+        values, left = _singular_vectors(matrix @ matrix.T, k)
+        return describe(key, terms, values, matrices.fix_signs(left @ matrix / values[:, None]))
 
+    def gram_cells(key: tuple, rows: pa.Table) -> pa.Table:
+        matrix, terms = dense(rows)
+        gram = np.triu(matrix.T @ matrix)
+        first, second = np.nonzero(gram)
+        return pa.table(
+            {
+                "product_code": pa.repeat(key[0], len(first)),
+                "reviews": pa.repeat(key[1], len(first)),
+                "term": terms.take(first),
+                "other": terms.take(second),
+                "value": gram[first, second],
+            }
+        )
 
-def best_of_each_topic(assigned: DataFrame, k: int) -> DataFrame:
-    """The ``k`` reviews of each product and topic that lie closest to the topic."""
-    by_topic = assigned.withColumnRenamed("dominant_topic", "topic")
-    order = [ticks("topic_score", 6).desc(), "row_id"]
-    return top_per_group(by_topic, ["product_code", "topic"], order, k)
+    def solve_gram(key: tuple, rows: pa.Table) -> pa.Table:
+        # Every term has a diagonal cell, so both columns hold the whole vocabulary.
+        first, terms = matrices.factorize(rows["term"])
+        second, _ = matrices.factorize(rows["other"])
+        gram = np.zeros((len(terms), len(terms)))
+        gram[first, second] = rows["value"].to_numpy()
+        return describe(key, terms, *_singular_vectors(gram, topic_count(key[1].as_py())))
+
+    is_large = F.col("reviews") > REVIEWS_PER_TILE
+    tile = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("reviews") / REVIEWS_PER_TILE))
+    small = (
+        cells.where(~is_large)
+        .groupBy("product_code", "reviews")
+        .applyInArrow(solve_directly, PRODUCT_TOPICS_SCHEMA)
+    )
+    large = (
+        cells.where(is_large)
+        .withColumn("tile", tile)
+        .groupBy("product_code", "reviews", "tile")
+        .applyInArrow(
+            gram_cells,
+            "product_code string, reviews bigint, term string, other string, value double",
+        )
+        .groupBy("product_code", "reviews", "term", "other")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("product_code", "reviews")
+        .applyInArrow(solve_gram, PRODUCT_TOPICS_SCHEMA)
+    )
+    return small.union(large)
+
+
+# Latent Dirichlet allocation
+
+
+def lda_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic of a probabilistic model as a distribution over the vocabulary."""
+    documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    terms, counts, model = _fit_lda(documents)
+    rows = []
+    if model:
+        perplexity = math.exp(model.logPerplexity(counts))
+        for topic, weights in enumerate(model.topicsMatrix().toArray().T):
+            for rank_no, term in enumerate(np.argsort(-weights, kind="stable"), start=1):
+                probability = float(weights[term] / weights.sum())
+                rows.append((topic, terms[term], probability, rank_no, perplexity))
+    return spark.createDataFrame(
+        rows, "topic int, term string, probability double, rank_no int, perplexity double"
+    )
+
+
+def lda_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review as a mix of the probabilistic topics, and the topic that leads in it."""
+    documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    _, counts, model = _fit_lda(documents)
+    # A review without any vocabulary term leans towards no topic.
+    k = topic_count(documents.count())
+    mix = F.array_repeat(F.lit(1 / k), k)
+    if model:
+        counts = model.transform(counts).withColumn(
+            "inferred", vector_to_array("topicDistribution")
+        )
+        mix = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(mix)
+    score = F.array_max("topic_mix")
+    return counts.withColumn("topic_mix", mix).select(
+        "row_id",
+        "product_code",
+        (F.array_position("topic_mix", score) - 1).cast("int").alias("dominant_topic"),
+        score.alias("topic_score"),
+        "topic_mix",
+    )
 
 
-def representative_reviews(assigned: DataFrame, k: int = 3) -> DataFrame:
-    """The start of the ``k`` most typical reviews of each product and topic."""
-    previews = assigned.withColumn("preview", preview(F.col("review"), 120))
-    return best_of_each_topic(previews, k).select(
-        "product_code", "topic", "rank_no", "row_id", "topic_score", "preview"
+def _fit_lda(documents: DataFrame) -> tuple[list[str], DataFrame, LDAModel | None]:
+    """The sorted vocabulary, each review's counts over it, and the model if there are terms."""
+    reviews = documents.count()
+    terms = sorted(row.term for row in _vocabulary(documents, reviews).collect())
+    if not terms:
+        return terms, documents, None
+    vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+    counts = vectorizer.transform(documents).drop("terms").checkpoint()
+    lda = LDA(
+        k=topic_count(reviews),
+        seed=42,
+        # Ten passes, each over all reviews, with steps large enough to settle in so few.
+        maxIter=10,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
     )
+    return terms, counts, lda.fit(counts)

@@ -1,5 +1 @@
-"""Ready-made jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
-
-Jobs that store something also take ``output_dir``; without it they write to a new folder under
-``spark.checkpoint.dir``.
-"""
+"""The order in which the stages run."""

@@ -2,265 +2,111 @@
 
     preprocessed -> annotated -> sentiment -> topics -> embeddings | summaries | answers | reports
 
-Each stage reads the table of an earlier one, keeps its columns and adds its own. The table, its
-chart tables, models and figures are published together, so a stage is either there or not.
+Each stage is a job of its own that reads the table of an earlier one, keeps its columns and adds
+its own. Given an ``output_dir`` it runs alone, and stops with a message if that table is missing.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.errors import MissingInputError
-from reviewlens.functions.sentiment import avg_compound, class_percent
-from reviewlens.lexicons import SENTIMENTS
-from reviewlens.models.lsa import LsaModel
-from reviewlens.models.word2vec import train_word_vectors
 from reviewlens.operators import (
-    answers,
-    entities,
-    features,
-    phrases,
-    report,
+    annotation,
+    embeddings,
+    preprocessing,
+    questions,
     sentiment,
-    tagging,
+    summaries,
     topics,
 )
-from reviewlens.operators.review_vectors import mean_vectors
-from reviewlens.operators.search import SearchIndex
-from reviewlens.operators.statistics import input_quality
-from reviewlens.operators.summaries import Summarizer
-from reviewlens.plans import views
-from reviewlens.scaling.partitioning import in_parallel, materialize
-from reviewlens.sources.tables import Tables, require_columns
-from reviewlens.sources.workspace import Output, Workspace
+from reviewlens.sources import storage
 
 log = logging.getLogger(__name__)
 
-TABLE = "table"
-
-
-def _preprocess(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    table, quality = in_parallel(
-        tables.spark,
-        lambda: output.write(TABLE, views.lemmatized(tables).select(*views.PREPARED_COLUMNS)),
-        lambda: input_quality(reviews).first().asDict(),
-    )
-    kept = table.count()
-    duplicates = quality["raw_rows"] - quality["missing_rows"] - kept
-    output.report.update(quality, duplicate_rows=duplicates, kept_rows=kept)
-
-
-def _annotate(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    tagged = tagging.tag_tokens(reviews, tables["word_forms"])
-    annotated = features.find_features(entities.find_entities(tagged, tables["entity_names"]))
-    table = output.write(TABLE, annotated)
-    _write_charts(
-        output,
-        top_tags=tagging.top_tags(table),
-        top_adjectives_and_verbs=tagging.top_adjectives_and_verbs(table),
-        top_features=features.top_features(features.feature_mentions(table)),
-    )
-
-
-def _score(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    scored = sentiment.score_sentiment(reviews, tables["sentiment_lexicon"], shares=True)
-    figures = output.write(TABLE, sentiment.label_by_rating(scored)).agg(
-        *(class_percent(name) for name in reversed(SENTIMENTS)),
-        avg_compound(),
-        F.min("compound").alias("min_compound"),
-        F.max("compound").alias("max_compound"),
-    )
-    output.report.update(figures.first().asDict())
-
-
-def _model_topics(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    documents = topics.topic_documents(reviews, tables["stop_words"])
-    model = LsaModel.fit(materialize(documents.select("row_id", "terms")))
-    table, _ = in_parallel(
-        tables.spark,
-        lambda: output.write(TABLE, model.assign(documents)),
-        lambda: model.save(output),
-    )
-    _write_charts(
-        output,
-        top_terms=model.top_terms(tables.spark).coalesce(1),
-        topic_sizes=topics.topic_sizes(table),
-        score_histogram=topics.score_histogram(table),
-    )
-
-
-def _embed(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    merged = phrases.merge_phrases(reviews, output.write("phrases", phrases.score_phrases(reviews)))
-    texts = materialize(merged.select("row_id", "phrase_tokens"))
-    vectors = output.write("word_vectors", train_word_vectors(texts, "phrase_tokens"))
-    embedded = mean_vectors(merged, "phrase_tokens", vectors)
-    doc_vector = F.col("vector").cast("array<float>")
-    output.write(TABLE, embedded.withColumn("doc_vector", doc_vector).drop("vector"))
-    sizes = vectors.selectExpr("count(*) AS vocabulary_size", "max(size(embedding)) AS vector_size")
-    output.report.update(sizes.first().asDict())
-
-
-def _summarize(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    output.write(TABLE, Summarizer(tables["stop_words"]).summarize(reviews))
-
-
-def _answer(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    stop_words = tables["stop_words"]
-    routed = answers.route(answers.distinct_questions(tables["questions"]), stop_words)
-    index = SearchIndex.build(reviews, stop_words, output)
-    answered = answers.detailed_answers(routed, index)
-    output.write(TABLE, answered.select("question_id", *answers.ANSWER_COLUMNS))
-
-
-def _report(reviews: DataFrame, tables: Tables, output: Output) -> None:
-    lines = output.write(TABLE, report.report_lines(reviews, tables["stop_words"]))
-    report.write_reports(lines, output.path("text"))
-
-
-def _write_charts(output: Output, **charts: DataFrame) -> None:
-    in_parallel(output.spark, *(partial(output.write, *chart) for chart in charts.items()))
-
-
-@dataclass(frozen=True)
-class Stage:
-    """``sources`` are the stages it can read, best first, and ``columns`` those it needs there."""
-
-    job: str
-    build: Callable[[DataFrame, Tables, Output], None]
-    tables: tuple[str, ...] = ()
-    sources: tuple[str, ...] = ()
-    columns: tuple[str, ...] = ()
-
-
-# The stages that hold one row per review and build on each other, most advanced first.
-CHAIN = ("topics", "sentiment", "annotated", "preprocessed")
-
+# Each stage's job, and the input tables whose change puts it out of date.
 STAGES = {
-    "preprocessed": Stage(
-        job="preprocess_reviews",
-        build=_preprocess,
-        tables=(*views.PREPARATION_TABLES, "word_forms"),
-    ),
-    "annotated": Stage(
-        job="annotate_reviews",
-        build=_annotate,
-        tables=("word_forms", "entity_names"),
-        sources=("preprocessed",),
-        columns=("tokens",),
-    ),
-    "sentiment": Stage(
-        job="score_review_sentiment",
-        build=_score,
-        tables=("sentiment_lexicon",),
-        sources=("annotated", "preprocessed"),
-        columns=("tokens", "rating_score"),
-    ),
-    "topics": Stage(
-        job="model_review_topics",
-        build=_model_topics,
-        tables=("stop_words",),
-        sources=("sentiment", "annotated", "preprocessed"),
-        columns=("cleaned_text",),
-    ),
-    "embeddings": Stage(
-        job="embed_reviews",
-        build=_embed,
-        sources=CHAIN,
-        columns=("lemmatized_tokens",),
-    ),
-    "summaries": Stage(
-        job="summarize_reviews",
-        build=_summarize,
-        tables=("stop_words",),
-        sources=CHAIN,
-        columns=("sentences",),
-    ),
-    "answers": Stage(
-        job="answer_questions",
-        build=_answer,
-        tables=("questions", "stop_words"),
-        sources=CHAIN,
-        columns=("cleaned_text",),
-    ),
-    "reports": Stage(
-        job="product_summary_report",
-        build=_report,
-        tables=("stop_words",),
-        sources=("topics", "sentiment"),
-        columns=("cleaned_text", "sentences", "rating_score", "compound", "sentiment"),
+    "preprocessed": (
+        preprocessing.preprocess_reviews,
+        ["reviews", "stop_words", "translations", "word_forms"],
     ),
+    "annotated": (annotation.annotate_reviews, ["entity_names"]),
+    "sentiment": (sentiment.score_review_sentiment, ["sentiment_lexicon"]),
+    "topics": (topics.model_review_topics, []),
+    "embeddings": (embeddings.embed_reviews, []),
+    "summaries": (summaries.summarize_reviews, []),
+    "answers": (questions.answer_questions, ["questions"]),
+    "reports": (summaries.product_summary_report, []),
 }
 
 
-class StageRunner:
-    """Runs stages on the input tables in ``data_dir`` and keeps their results in ``output_dir``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        self.tables = Tables(spark, data_dir)
-        self.workspace = Workspace(spark, output_dir)
-
-    def run(self, name: str) -> Output:
-        """Run one stage on the best earlier stage there is, replacing its previous result."""
-        stage = STAGES[name]
-        if stage.sources:
-            source, reviews = self.read(*stage.sources)
-            needed = ("row_id", "product_code", *stage.columns)
-            require_columns(reviews, needed, f"The stage '{source}'")
-        else:
-            source, reviews = None, self.tables["reviews"]
-        with self.workspace.publish(name) as output:
-            output.report["built_from"] = self._origin(stage, source)
-            stage.build(reviews, self.tables, output)
-        return output
-
-    def ensure(self, *names: str) -> Self:
-        """Run, in order, those of the stages that are missing or whose input has changed."""
-        for name in names:
-            output, stage = self.current(name), STAGES[name]
-            source = next((source for source in stage.sources if self.current(source)), None)
-            if output and output.report.get("built_from") == self._origin(stage, source):
-                log.info("Reusing %s", output.folder)
-            else:
-                self.run(name)
-        return self
-
-    def ensure_all(self) -> Self:
-        """Bring every stage up to date; those that branch off the topic stage run side by side."""
-        self.ensure(*reversed(CHAIN))
-        branches = [partial(self.ensure, name) for name in STAGES if name not in CHAIN]
-        in_parallel(self.tables.spark, *branches)
-        return self
-
-    def current(self, name: str) -> Output | None:
-        """The stage's result, unless it is unfinished or a stage before it was run again since."""
-        output = self.workspace.find(name)
-        origin = output.report.get("built_from", {}) if output else {}
-        if "stage" in origin:
-            source = self.current(origin["stage"])
-            if source is None or source.version != origin["version"]:
-                return None
-        return output
-
-    def read(self, *names: str) -> tuple[str, DataFrame]:
-        """The name and table of the first of these stages that is current and can be read."""
-        for name in names:
-            if output := self.current(name):
-                try:
-                    return name, output.read(TABLE)
-                except (PySparkException, Py4JJavaError):
-                    log.warning("Passing over the unreadable stage %s", output.folder)
-        raise MissingInputError(
-            f"Found no finished stage {' or '.join(map(repr, names))} in {self.workspace.folder}. "
-            f"Run the stage '{names[-1]}' ({STAGES[names[-1]].job}) first."
+def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every stage that is unfinished or out of date, and count what each has written."""
+    output_dir = output_dir or storage.scratch_folder(spark)
+    for stage in storage.STAGE_CHAIN:
+        update_stage(spark, data_dir, output_dir, stage)
+    # The stages that branch off the topic stage do not depend on each other.
+    branches = [stage for stage in STAGES if stage not in storage.STAGE_CHAIN]
+    with ThreadPoolExecutor(len(branches)) as pool:
+        runs = [
+            pool.submit(
+                inheritable_thread_target(spark)(update_stage), spark, data_dir, output_dir, stage
+            )
+            for stage in branches
+        ]
+    for run in runs:
+        run.result()
+
+    counts, source = [], "reviews"
+    for stage, (job, _) in STAGES.items():
+        if stage != "reports":
+            table = spark.read.parquet(f"{storage.current_stage(spark, output_dir, stage)}/table")
+            counts.append(
+                table.select(
+                    F.lit(job.__name__).alias("stage"),
+                    F.lit(source).alias("source_stage"),
+                    F.count("*").alias("row_count"),
+                    F.count_distinct("row_id").alias("review_count"),
+                )
+            )
+        if stage in storage.STAGE_CHAIN:
+            source = job.__name__
+    return reduce(DataFrame.union, counts)
+
+
+def update_stage(spark: SparkSession, data_dir: str, output_dir: str, stage: str) -> None:
+    """Run a stage, unless it is finished and newer than its inputs and the stages before it."""
+    job, tables = STAGES[stage]
+    inputs = [f"{data_dir}/{table}.parquet" for table in tables]
+    if version := storage.current_stage(spark, output_dir, stage, inputs):
+        log.info("Reusing %s", version)
+    else:
+        log.info("Running the stage '%s'", stage)
+        job(spark, data_dir, output_dir)
+
+
+def latest_stage_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Key figures per product from the most advanced stage; what it cannot tell is null."""
+    if output_dir is None:
+        output_dir = storage.scratch_folder(spark)
+        preprocessing.preprocess_reviews(spark, data_dir, output_dir)
+        sentiment.score_review_sentiment(spark, data_dir, output_dir)
+    stage, reviews = storage.latest_stage(spark, output_dir, storage.STAGE_CHAIN)
+    optional = {"rating_score": "double", "sentiment": "string", "dominant_topic": "int"}
+    absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - reviews.columns}
+    topics_found = F.nullif(F.count_distinct("dominant_topic"), F.lit(0)).cast("int")
+    return (
+        reviews.withColumns(absent)
+        .groupBy("product_code", F.lit(stage).alias("stage_used"))
+        .agg(
+            F.count("*").alias("total_reviews"),
+            F.avg("rating_score").alias("avg_rating"),
+            *sentiment.class_shares(),
+            topics_found.alias("topics_found"),
         )
-
-    def _origin(self, stage: Stage, source: str | None) -> dict:
-        earlier = {"stage": source, "version": self.workspace[source].version} if source else {}
-        return earlier | {"tables": self.tables.fingerprints(stage.tables)}
+    )

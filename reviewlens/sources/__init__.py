@@ -1 +1 @@
-"""Readers and writers: input tables, HTML pages, CSV files and stored results."""
+"""Jobs that bring reviews in and send them out, and the layout of inputs and outputs."""

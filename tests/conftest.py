@@ -1,18 +1,18 @@
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pytest
+from pyspark.sql import SparkSession
 
-from reviewlens.plans import sql
-from reviewlens.plans.catalog import JOBS, stores_results
-from reviewlens.session import build_session
-from reviewlens.sources.tables import SCHEMAS, Tables
-from reviewlens.sources.workspace import Workspace
+from reviewlens import statements
+from reviewlens.cli import JOBS, SPARK_DEFAULTS
 from tests import odd_rows
-from tests.support import rows
+from tests.support import SCHEMAS, Output, rows
 
 # The tests run thousands of short plans, so they gain more from a quick start than from peak speed.
 QUICK_JVM = (
@@ -20,6 +20,27 @@ QUICK_JVM = (
     " -XX:MetaspaceSize=512m"
 )
 
+# Jobs that read or add to what another job has stored, and so run after it.
+RUNS_AFTER = {
+    "annotate_reviews": "preprocess_reviews",
+    "score_review_sentiment": "annotate_reviews",
+    "model_review_topics": "score_review_sentiment",
+    "embed_reviews": "model_review_topics",
+    "summarize_reviews": "embed_reviews",
+    "answer_questions": "summarize_reviews",
+    "product_summary_report": "answer_questions",
+    "run_all_stages": "product_summary_report",
+    "latest_stage_statistics": "run_all_stages",
+    "rejected_export_records": "load_review_exports",
+    "learned_pos_tags": "train_pos_tagger",
+    "learned_entity_mentions": "train_entity_tagger",
+    "feature_word_neighbours": "train_word_vectors",
+    "classifier_confusion_matrix": "classifier_report",
+    "search_reviews": "build_search_index",
+    "answer_standard_questions": "summary_answers",
+    "stream_answer_questions": "summary_answers",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -30,8 +51,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
+    session = SparkSession.builder.config(
+        map=SPARK_DEFAULTS
+        | {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
@@ -47,7 +69,7 @@ def spark(tmp_path_factory):
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         }
-    )
+    ).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -67,39 +89,58 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def tables(spark, data_dir) -> Tables:
-    return Tables(spark, data_dir)
+def output_dir(tmp_path_factory) -> str:
+    """The output folder that all jobs of the ``job`` fixture share."""
+    return str(tmp_path_factory.mktemp("results"))
 
 
 @pytest.fixture(scope="session")
-def results(spark, tmp_path_factory) -> Workspace:
-    """The output folder that all jobs of the ``job`` fixture share."""
-    return Workspace(spark, tmp_path_factory.mktemp("results"))
+def results(spark, output_dir):
+    """What the jobs of the ``job`` fixture stored, by name."""
+    return lambda name: Output(spark, output_dir, name)
+
+
+@pytest.fixture(scope="session")
+def pool():
+    with ThreadPoolExecutor(6) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
-def job(request, spark, data_dir, results):
+def job(request, spark, data_dir, output_dir, pool):
     """The rows of a job, which is run once per session.
 
-    On small tables a job mostly waits for planning. So in a large test run, the jobs that store
-    nothing are started ahead, in a session of their own that no test's settings can reach.
+    On small tables a job mostly waits for planning, so a large test run starts them all ahead.
     """
-    pool, own_session = ThreadPoolExecutor(3), spark.newSession()
-    ahead = {
-        name: pool.submit(lambda job: rows(job(own_session, data_dir)), JOBS[name])
-        for name in JOBS
-        if len(request.session.items) > len(JOBS) and not stores_results(JOBS[name])
-    }
+    locks, finished = {name: Lock() for name in JOBS}, {}
 
-    @cache
     def run(name: str) -> list[dict]:
-        if name in ahead and not ahead[name].cancel():
-            return ahead[name].result()
-        output = [results.folder] if stores_results(JOBS[name]) else []
-        return rows(JOBS[name](spark, data_dir, *output))
+        if name in RUNS_AFTER:
+            run(RUNS_AFTER[name])
+        with locks[name]:
+            if name not in finished:
+                stores = "output_dir" in inspect.signature(JOBS[name]).parameters
+                finished[name] = rows(JOBS[name](spark, data_dir, *[output_dir] * stores))
+        return finished[name]
+
+    if len(request.session.items) > len(JOBS):
+        for name in sorted(JOBS, key=RUNS_AFTER.__contains__):
+            pool.submit(run, name)
+    return run
+
+
+@pytest.fixture
+def lower_limits(pool, monkeypatch):
+    """Set module constants, so that small inputs take the paths meant for large ones."""
+    # No job that was started ahead may see the lowered values.
+    pool.shutdown()
+
+    def lower(limits: dict[str, int]) -> None:
+        for name, value in limits.items():
+            monkeypatch.setattr(f"reviewlens.operators.{name}", value)
 
-    yield run
-    pool.shutdown(cancel_futures=True)
+    return lower
 
 
 @pytest.fixture(scope="session")
@@ -111,7 +152,7 @@ def stated(data_dir):
 
     @cache
     def run(name: str) -> list[dict]:
-        query = f"FROM {name}" if name in SCHEMAS else sql.statement(name)
+        query = f"FROM {name}" if name in SCHEMAS else statements.statement(name)
         return database.sql(query).to_arrow_table().to_pylist()
 
     return run

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from reviewlens.sources.tables import SCHEMAS
+from tests.support import SCHEMAS
 
 # Half an hour before a UTC month ends, which is already the next month further east.
 MOMENT = datetime(2025, 4, 30, 23, 30, tzinfo=UTC)

@@ -1,10 +1,10 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs, and for finding and comparing results."""
 
+import json
 import math
 import shutil
 from collections import defaultdict
 from collections.abc import Iterable
-from contextlib import contextmanager
 from datetime import datetime
 from operator import itemgetter
 from pathlib import Path
@@ -13,10 +13,43 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reviewlens.scaling.reshape import local_table
-from reviewlens.settings import Limit
-from reviewlens.sources.tables import SCHEMAS
+from reviewlens.sources import schemas, storage
+
+SCHEMAS = {name.lower(): schema for name, schema in vars(schemas).items() if name.isupper()}
+
+
+class Output:
+    """The current version of what a job stored under ``name``."""
+
+    def __init__(self, spark: SparkSession, output_dir, name: str):
+        self.spark = spark
+        self.folder = storage.current_version(spark, f"{output_dir}/{name}")
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    @property
+    def report_rows(self) -> list[dict]:
+        files = Path(self.path("report")).glob("*.json")
+        return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+    @property
+    def report(self) -> dict:
+        (only,) = self.report_rows
+        return only
+
+
+def local_table(spark: SparkSession, records: list[tuple], schema: str) -> DataFrame:
+    """Python rows as a DataFrame that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
 def rows(frame: DataFrame) -> list[dict]:
@@ -69,18 +102,6 @@ def tables_with(data_dir: str, folder: Path, **replaced: list[dict] | None) -> s
     return str(folder)
 
 
-@contextmanager
-def limits(spark: SparkSession, values: dict[Limit, int]):
-    """Lower size limits, so that small inputs take the paths meant for large ones."""
-    for limit, value in values.items():
-        spark.conf.set(limit.key, value)
-    try:
-        yield
-    finally:
-        for limit in values:
-            spark.conf.unset(limit.key)
-
-
 def _exact_part(value) -> str:
     if isinstance(value, dict):
         return repr([_exact_part(value[key]) for key in sorted(value)])

@@ -3,14 +3,14 @@
 import pytest
 
 from reviewlens import cli
-from reviewlens.plans.catalog import JOBS
-from reviewlens.sources.workspace import Workspace
+from reviewlens.cli import JOBS
 from tests.odd_rows import HEADER
+from tests.support import Output
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+def shared_session(spark):
+    """The command line takes over the session that is already running."""
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -31,16 +31,17 @@ def test_from_csv_files_to_a_stored_result(spark, tmp_path, capsys):
     (tmp_path / "in" / "KETTLE.csv").write_text(f"{HEADER}\nAnn,5,<b>Boils FAST</b>,,,\n")
     output = str(tmp_path / "out")
     assert cli.main(["load", "--input", str(tmp_path / "in"), "--output", output]) == 0
-    loaded = Workspace(spark, output)["reviews"].folder
+    loaded = Output(spark, output, "reviews").folder
     assert cli.main(["job", "clean_review_text", "--input", loaded, "--output", output]) == 0
     assert "boils fast" in capsys.readouterr().out
-    stored = Workspace(spark, output)["results/clean_review_text"].read("table")
+    stored = Output(spark, output, "results/clean_review_text").read("table")
     assert stored.collect() == [(1, "boils fast")]
 
 
-def test_asking(data_dir, results, stated, capsys):
+def test_asking(data_dir, output_dir, job, stated, capsys):
+    job("summary_answers")
     answer = max(stated("answer_questions"), key=lambda row: row["score"])
     asked = next(row for row in stated("questions") if row["question_id"] == answer["question_id"])
-    options = ["--input", data_dir, "--output", results.folder, "--product", asked["product_code"]]
+    options = ["--input", data_dir, "--output", output_dir, "--product", asked["product_code"]]
     assert cli.main(["ask", *options, asked["question"]]) == 0
     assert answer["excerpt"] in capsys.readouterr().out

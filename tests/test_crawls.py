@@ -10,8 +10,8 @@ from pathlib import Path
 import pytest
 import regex
 
-from reviewlens.sources import html
-from reviewlens.sources.csv_files import EXPORT_COLUMNS, read_review_export
+from reviewlens.sources.deliveries import CSV_DIALECT, EXPORT_COLUMNS
+from reviewlens.sources.pages import records as read_records
 from tests.support import assert_same_rows, by, evaluate, grouped, pick, rows
 
 
@@ -140,7 +140,7 @@ def test_random_markup(spark):
     pieces += ["one ", " on ", "Colour: ", "&amp;", "&#160;", " < 2"]
     chance = random.Random(11)
     markup = ["".join(chance.choices(pieces, k=50)) for _ in range(2_000)]
-    assert evaluate(spark, html.records, markup) == [records_of(page) for page in markup]
+    assert evaluate(spark, read_records, markup) == [records_of(page) for page in markup]
 
 
 def test_page_log(job, walked):
@@ -153,7 +153,7 @@ def test_collected_reviews(job, walked):
 
 
 def test_export_files_hold_the_collected_reviews(spark, job, results):
-    reviews, output = job("scrape_pages_to_reviews"), results["review_export"]
+    reviews, output = job("scrape_pages_to_reviews"), results("review_export")
     written = []
     for path in Path(output.path("csv")).glob("product_code=*/*.csv"):
         assert path.read_bytes().startswith(b"\xef\xbb\xbfname,rating,review,colour,date,title\n")
@@ -161,7 +161,9 @@ def test_export_files_hold_the_collected_reviews(spark, job, results):
             written += [(path.parent.name[13:], *fields) for fields in list(csv.reader(file))[1:]]
     exported = itemgetter("product_code", *EXPORT_COLUMNS.values())
     assert Counter(written) == Counter(map(exported, reviews))
-    read_back = rows(read_review_export(spark, output.path("csv")).fillna(""))
+    schema = ", ".join(f"{name} string" for name in [*EXPORT_COLUMNS.values(), "product_code"])
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True)
+    read_back = rows(reader.csv(output.path("csv")).fillna(""))
     assert Counter(map(exported, read_back)) == Counter(written)
     assert output.report["with_text"] == len(reviews) < output.report["new_records"]
 

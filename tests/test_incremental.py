@@ -2,38 +2,27 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from reviewlens.operators.incremental import ReviewStore
-from reviewlens.plans.questions import stored_index
-from reviewlens.scaling.reshape import local_table
-from reviewlens.sources.batch_table import BatchTable
-from reviewlens.sources.workspace import Workspace
-from reviewlens.streaming import pages, questions, reviews
-from reviewlens.streaming.replay import watch
-from tests.support import assert_same_rows, rows
+from reviewlens.cli import JOBS
+from reviewlens.sources import deliveries
+from reviewlens.streaming.jobs import current_rows
+from tests.support import assert_same_rows, local_table, rows, tables_with
 
 
-def test_upserts_and_snapshots(spark, tmp_path):
-    schema = "key string, value int"
-    table = BatchTable(Workspace(spark, tmp_path), "values", schema, ["key"], snapshot_every=2)
-    batches = [[("a", 0), ("b", 0)], [("a", 1)], [("c", 2)], [("x", 3)]]
-    for batch_no, batch in enumerate(batches):
-        table.write(local_table(spark, batch, schema), batch_no)
-    table.write(local_table(spark, [("b", 3)], schema), 3)
-    assert dict(table.read().collect()) == {"a": 1, "b": 3, "c": 2}
-    assert dict(table.read(before=2).collect()) == {"a": 1, "b": 0}
-    assert not any("0000000001-" in file for file in table.read().inputFiles())
-    assert table.next_batch_no() == 4
+def test_the_newest_row_of_a_key_is_the_current_one(spark):
+    changes = [("a", 0, 0), ("b", 0, 0), ("a", 1, 1), ("c", 2, 2), ("b", 3, 3), ("b", 3, 3)]
+    log = local_table(spark, changes, "key string, value int, batch_no int")
+    assert sorted(current_rows(log, ["key"]).collect()) == [("a", 1), ("b", 3), ("c", 2)]
 
 
-def test_merging_does_not_depend_on_how_batches_are_cut(spark, tmp_path, tables, stated):
-    store, all_rows = ReviewStore(Workspace(spark, tmp_path)), tables["reviews"]
-    late = all_rows.where("scraped_at >= '2025-05-02'")
-    store.merge(late)
-    store.merge(late)
-    ReviewStore(Workspace(spark, tmp_path)).catch_up(all_rows)
-    assert_same_rows(rows(store.read()), stated("merge_new_reviews"))
+def test_merging_does_not_depend_on_how_batches_are_cut(spark, data_dir, tmp_path, stated):
+    reviews = spark.read.parquet(f"{data_dir}/reviews.parquet")
+    late = reviews.where(F.col("scraped_at") >= "2025-05-02")
+    deliveries.merge_batch(late, f"{tmp_path}/distinct_reviews")
+    deliveries.merge_batch(late, f"{tmp_path}/distinct_reviews")
+    merged = deliveries.merge_new_reviews(spark, data_dir, tmp_path)
+    assert_same_rows(rows(merged), stated("merge_new_reviews"))
 
 
 STREAM_INPUTS = {
@@ -46,40 +35,20 @@ STREAM_INPUTS = {
 
 
 @pytest.mark.parametrize("name", STREAM_INPUTS)
-def test_a_restarted_stream_neither_loses_nor_repeats(
-    spark, tables, results, job, tmp_path, monkeypatch, name
-):
-    given, inbox = pq.read_table(tables.path(STREAM_INPUTS[name])), tmp_path / "inbox"
+def test_a_restarted_stream_neither_loses_nor_repeats(spark, data_dir, job, tmp_path, name):
+    table = STREAM_INPUTS[name]
+    given = pq.read_table(f"{data_dir}/{table}.parquet")
+    folder, output_dir = tables_with(data_dir, tmp_path / "in", **{table: None}), tmp_path / "out"
+    inbox = tmp_path / "in" / f"{table}.parquet"
     inbox.mkdir()
-    out = Workspace(spark, tmp_path / "out")
-    stop_words, lexicon = tables["stop_words"], tables["sentiment_lexicon"]
-
-    def run():
-        stream = watch(spark, STREAM_INPUTS[name], inbox)
-        builders = {
-            "stream_new_reviews": lambda: pages.seen_reviews(stream, out),
-            "stream_score_reviews": lambda: reviews.scored_reviews(stream, lexicon, out),
-            "stream_daily_sentiment": lambda: reviews.daily_sentiment(stream, lexicon, out),
-            "stream_product_scores": lambda: reviews.product_scores(
-                stream, stop_words, tables["translations"], lexicon, out
-            ),
-            "stream_answer_questions": lambda: questions.answers(
-                stream, stored_index(tables, results), stop_words, out
-            ),
-        }
-        return builders[name]().catch_up()
 
     pq.write_table(given[: len(given) // 2], inbox / "first.parquet")
-    run()
+    JOBS[name](spark, folder, output_dir)
     pq.write_table(given[len(given) // 2 :], inbox / "second.parquet")
+    JOBS[name](spark, folder, output_dir)
 
-    # Die after the batch is in the table but before the stream has recorded it as done.
-    def write_and_die(self, batch, batch_no, write=BatchTable.write):
-        write(self, batch, batch_no)
-        raise RuntimeError("stopped for the test")
-
-    if name != "stream_score_reviews":
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(BatchTable, "write", write_and_die)
-            run()
-    assert_same_rows(rows(run()), job(name))
+    # As if the job had died after writing the second batch, but before recording it as done.
+    (commits,) = output_dir.glob("*/checkpoint/commits")
+    (commits / "1").unlink()
+    (commits / ".1.crc").unlink(missing_ok=True)
+    assert_same_rows(rows(JOBS[name](spark, folder, output_dir)), job(name))

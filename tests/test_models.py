@@ -7,17 +7,14 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from reviewlens.lexicons import SENTIMENTS
-from reviewlens.models.language_detector import LanguageDetector
-from reviewlens.models.recurrent import Architecture, RecurrentClassifier, run_network
-from reviewlens.models.training import softmax
-from reviewlens.plans import classifiers, embeddings, taggers
-from reviewlens.scaling.reshape import local_table
-from reviewlens.sources.tables import Tables
-from reviewlens.sources.workspace import Workspace
-from tests.support import assert_same_rows, by, grouped, rows
+from reviewlens.operators import classifiers, embeddings, taggers
+from reviewlens.operators.classifiers import Architecture, run_network
+from reviewlens.operators.sentiment import SENTIMENTS
+from reviewlens.operators.training import SoftmaxClassifier, softmax
+from tests.support import Output, assert_same_rows, by, grouped, local_table, rows
 
 
 def check_sentiment_predictions(predicted: list[dict], report: dict):
@@ -46,9 +43,9 @@ def test_split_keeps_the_class_shares(job, stated):
 
 def test_classifier_beats_guessing(spark, data_root, tmp_path):
     predicted = rows(classifiers.train_sentiment_classifier(spark, data_root / "sf0.01", tmp_path))
-    output = Workspace(spark, tmp_path)["sentiment_classifier"]
+    output = Output(spark, tmp_path, "sentiment_classifier")
     check_sentiment_predictions(predicted, output.report)
-    assert output.read("model").count() <= 5_000
+    assert len(SoftmaxClassifier.load(spark, output.path("model")).features) <= 5_000
 
 
 def test_classifier_uses_the_published_split(job):
@@ -77,7 +74,8 @@ def test_classifier_report_follows_from_the_predictions(job, results):
         for name, (p, r, f1), size in lines
     ]
     assert_same_rows(job("classifier_report"), expected)
-    written = results["classifier_confusion_matrix"].read("table").collect()
+    job("classifier_confusion_matrix")
+    written = [tuple(row.values()) for row in results("classifier_confusion_matrix").report_rows]
     assert sorted(written) == [(a, p, cells[a, p]) for a in names for p in names]
 
 
@@ -92,7 +90,7 @@ def test_training_curve_ends_at_the_classifier(job):
 
 def test_recurrent_classifier_beats_guessing(spark, data_root, tmp_path):
     predicted = rows(classifiers.train_recurrent_classifier(spark, data_root / "sf0.01", tmp_path))
-    output = Workspace(spark, tmp_path)["recurrent_classifier"]
+    output = Output(spark, tmp_path, "recurrent_classifier")
     check_sentiment_predictions(predicted, output.report)
 
 
@@ -102,8 +100,10 @@ def test_recurrent_classifier_learns_word_order(spark):
     sequences = [(random.permutation(random.integers(3, 9)) + 2).tolist() for _ in range(3_000)]
     examples = [(n, ids, 2 * (ids.index(2) < ids.index(3))) for n, ids in enumerate(sequences)]
     frame = local_table(spark, examples, "row_id bigint, word_ids array<int>, sentiment_label int")
-    model = RecurrentClassifier.fit(frame.where("row_id < 1900"), Architecture(words=12))
-    tested = rows(frame.where("row_id >= 1900").withColumn("p", model.probabilities("word_ids")))
+    architecture, for_training = Architecture(words=12), F.col("row_id") < 1_900
+    layers = architecture.layers(classifiers.fit_recurrent(frame.where(for_training), architecture))
+    probabilities = classifiers.recurrent_probabilities("word_ids", layers)
+    tested = rows(frame.where(~for_training).withColumn("p", probabilities))
     assert fmean(np.argmax(row["p"]) == row["sentiment_label"] for row in tested) > 0.9
 
 
@@ -139,7 +139,7 @@ def test_pos_tagger_beats_the_most_frequent_tag(spark, data_root, tmp_path):
     baseline = fmean(usual.get(t["word"].lower(), "NN") == t["pos_tag"] for t in parts[True])
     accuracy = fmean(t["predicted_tag"] == t["pos_tag"] for t in parts[True])
     assert accuracy > baseline
-    report = Workspace(spark, tmp_path)["pos_tagger"].report
+    report = Output(spark, tmp_path, "pos_tagger").report
     assert report["held_out_accuracy"] == pytest.approx(accuracy)
 
 
@@ -157,11 +157,11 @@ def spans(tokens: list[dict], column: str) -> set[tuple]:
 
 def test_entity_tagger_finds_most_spans(spark, data_root, data_dir, tmp_path, stated):
     marked = taggers.train_entity_tagger(spark, data_root / "sf0.1", tmp_path)
-    tokens = rows(marked.where("held_out"))
+    tokens = rows(marked.where(F.col("held_out")))
     wanted, found = spans(tokens, "iob"), spans(tokens, "predicted_iob")
     f1 = 2 * len(wanted & found) / (len(wanted) + len(found))
     assert f1 > 0.75
-    report = Workspace(spark, tmp_path)["entity_tagger"].report
+    report = Output(spark, tmp_path, "entity_tagger").report
     assert report["span_f1"] == pytest.approx(f1, abs=0.01)
 
     place = itemgetter("row_id", "token_no", "token_count")
@@ -189,10 +189,12 @@ def test_taggers_cover_every_token(job, stated):
 
 
 def test_language_detector(spark, data_root, tmp_path):
-    documents = Tables(spark, data_root / "sf0.01")["documents"]
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     detected = taggers.train_language_detector(spark, data_root / "sf0.01", tmp_path)
-    saved = LanguageDetector.load(Workspace(spark, tmp_path)["language_detector"])
-    again = documents.select("doc_id", "text", saved.predict(F.col("text")).alias("again"))
+    saved = PipelineModel.load(Output(spark, tmp_path, "language_detector").path("model"))
+    again = taggers.apply_language_detector(documents, saved).select(
+        "doc_id", "text", F.col("predicted_lang").alias("again")
+    )
     found = rows(detected.join(again, "doc_id"))
     assert all(row["predicted_lang"] == row["again"] for row in found)
     held_out = [row for row in found if row["held_out"]]
@@ -211,8 +213,9 @@ def test_language_detector_leaves_out_unusable_rows(job, stated):
 
 
 def test_words_used_alike_get_like_vectors(spark, data_root):
-    vectors = embeddings.train_word_vectors(spark, data_root / "sf0.01").where("occurrences >= 20")
-    tagged = rows(vectors.join(Tables(spark, data_root / "sf0.01")["word_forms"], "word"))
+    vectors = embeddings.train_word_vectors(spark, data_root / "sf0.01")
+    word_forms = spark.read.parquet(f"{data_root}/sf0.01/word_forms.parquet")
+    tagged = rows(vectors.where(F.col("occurrences") >= 20).join(word_forms, "word"))
     adjectives, nouns = (
         np.array([row["embedding"] / np.linalg.norm(row["embedding"]) for row in own])
         for own in itemgetter("JJ", "NN")(grouped(tagged, "pos_tag"))

@@ -8,58 +8,62 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens import settings
-from reviewlens.models.word2vec import SkipGram, train_word_vectors
-from reviewlens.operators.neighbours import approximate_nearest
-from reviewlens.plans.catalog import JOBS
-from reviewlens.scaling.joins import compare_in_tiles, join_lookup
-from reviewlens.scaling.partitioning import materialize
-from reviewlens.scaling.ranking import number_rows, top_per_group
-from reviewlens.scaling.reshape import local_table
-from reviewlens.scaling.sampling import hold_out, sample_per_group, stratified_subset
-from tests.support import assert_same_rows, by, grouped, limits, rows, tables_with
+from reviewlens.cli import JOBS
+from reviewlens.operators.classifiers import with_subset
+from reviewlens.operators.embeddings import SkipGram, learn_word_vectors
+from reviewlens.operators.scaling import compare_in_tiles, number_rows, skew_safe_join
+from reviewlens.operators.similarity import approximate_nearest, draw_sample
+from reviewlens.operators.taggers import hold_out
+from reviewlens.operators.topics import product_vocabularies
+from tests.support import assert_same_rows, by, grouped, local_table, rows, tables_with
 
-NO_BROADCAST = {settings.BROADCAST_BYTES: 0, settings.ROWS_PER_KEY: 3}
+NO_BROADCAST = {"scaling.MAX_BROADCAST_BYTES": 0, "scaling.ROWS_PER_KEY": 3}
 
 
 @pytest.mark.parametrize(
     "name, lowered",
     [
-        ("translate_reviews", NO_BROADCAST | {settings.DICTIONARY_ENTRIES: 10}),
+        ("translate_reviews", NO_BROADCAST | {"scaling.MAX_INLINE_WORDS": 10}),
         ("product_verdicts", NO_BROADCAST),
-        ("frequency_sentence_scores", {settings.DICTIONARY_ENTRIES: 10}),
-        ("lexicon_sentiment", {settings.DICTIONARY_ENTRIES: 10}),
+        ("frequency_sentence_scores", {"scaling.MAX_INLINE_WORDS": 10}),
+        ("lexicon_sentiment", {"scaling.MAX_INLINE_WORDS": 10}),
         ("crawl_page_log", NO_BROADCAST),
         ("merge_phrases", NO_BROADCAST),
-        ("review_vectors", {settings.MATRIX_WORDS: 10}),
-        ("similar_reviews", {settings.TILE_VECTORS: 2}),
-        ("search_reviews", NO_BROADCAST | {settings.TILE_POSTINGS: 4}),
-        ("lsa_topic_terms", {settings.SUMMARIES_PER_TASK: 2}),
+        ("review_vectors", {"embeddings.MATRIX_WORDS": 10}),
+        ("similar_reviews", {"similarity.VECTORS_PER_TILE": 2}),
+        ("search_reviews", NO_BROADCAST | {"questions.POSTINGS_PER_TILE": 4}),
+        ("lsa_topic_terms", {"scaling.SUMMARIES_PER_TASK": 2}),
     ],
     ids=lambda value: value if isinstance(value, str) else "lowered",
 )
-def test_results_do_not_depend_on_the_limits(spark, data_dir, job, name, lowered):
-    with limits(spark, lowered):
-        found = rows(JOBS[name](spark, data_dir))
-    assert_same_rows(found, job(name))
+def test_results_do_not_depend_on_the_limits(spark, data_dir, job, lower_limits, name, lowered):
+    expected = job(name)
+    lower_limits(lowered)
+    assert_same_rows(rows(JOBS[name](spark, data_dir)), expected)
 
 
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """30,000 rows, a third of them with the same key."""
-    return materialize(
-        spark.range(30_000).selectExpr("id AS row_id", "IF(id < 10000, -1, id DIV 10) AS key")
-    )
+    key = F.when(F.col("id") < 10_000, -1).otherwise(F.floor(F.col("id") / 10))
+    return spark.range(30_000).select(F.col("id").alias("row_id"), key.alias("key")).checkpoint()
 
 
-def test_a_frequent_key_is_joined_in_many_tasks(spark, lopsided):
-    lookup = materialize(lopsided.select("key").distinct().withColumn("double", F.col("key") * 2))
+def test_a_frequent_key_is_joined_in_many_tasks(spark, lopsided, lower_limits):
+    lookup = lopsided.select("key").distinct().withColumn("double", F.col("key") * 2).checkpoint()
+    lower_limits({"scaling.MAX_BROADCAST_BYTES": 0, "scaling.ROWS_PER_KEY": 100})
     # Spark's own broadcast and coalescing would hide where the rows went.
     own = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    lowered = {settings.Limit(key, 0): value for key, value in own.items()}
-    with limits(spark, lowered | {settings.BROADCAST_BYTES: 0, settings.ROWS_PER_KEY: 100}):
-        joined = join_lookup(lopsided, lookup, ["key"]).where("double = key * 2")
+    try:
+        for key, value in own.items():
+            spark.conf.set(key, value)
+        joined = skew_safe_join(lopsided, lookup, ["key"]).where(
+            F.col("double") == F.col("key") * 2
+        )
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key in own:
+            spark.conf.unset(key)
     assert sum(sizes) == 30_000 and max(sizes) < 5_000
 
 
@@ -67,31 +71,36 @@ def test_tiles_are_bounded_and_cover_every_pair_once(lopsided):
     def measure(left, right):
         return left.from_pydict({"lefts": [len(left)], "rights": [len(right)]})
 
-    frequent = lopsided.where("key < 1010")
+    frequent = lopsided.where(F.col("key") < 1_010)
     ids, schema = ("row_id", "row_id"), "lefts bigint, rights bigint"
     tiles = compare_in_tiles(frequent, frequent, ["key"], ids, 2_000, measure, schema).collect()
     assert max(map(max, tiles)) < 2_200
     assert sum(lefts * rights for lefts, rights in tiles) == 10_000**2 + 10 * 10**2
 
 
-def test_long_top_lists_and_global_ranks(lopsided):
-    top = top_per_group(lopsided.where("key = -1"), ["key"], [F.desc("row_id")], 1_500)
-    expected = {rank_no: 10_000 - rank_no for rank_no in range(1, 1_501)}
-    assert dict(top.select("rank_no", "row_id").collect()) == expected
-    ranked = number_rows(lopsided, [F.desc("row_id")])
-    assert ranked.where("rank_no = 30000 - row_id").count() == 30_000
+def test_long_vocabularies_are_cut_exactly(spark):
+    terms = [f"t{n:04}" for n in range(2_000)]
+    documents = [(1, "P", terms), (2, "P", terms + terms[1_000:])]
+    frame = local_table(spark, documents, "row_id bigint, product_code string, terms array<string>")
+    chosen = {row.term for row in product_vocabularies(frame, size=1_500).collect()}
+    assert chosen == {*terms[1_000:], *terms[:500]}
+
+
+def test_global_ranks(lopsided):
+    ranked = number_rows(lopsided, [F.desc("row_id")], "rank_no")
+    assert ranked.where(F.col("rank_no") == 30_000 - F.col("row_id")).count() == 30_000
 
 
 def test_top_lists_are_cut_before_the_shuffle(lopsided, capsys):
-    sample_per_group(lopsided, ["key"], 20).explain()
+    draw_sample(lopsided.withColumnRenamed("key", "product_code"), 20).explain()
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
 
 
 def test_splits_are_even_and_ignore_storage_order(lopsided):
-    labelled = lopsided.withColumn("label", F.col("key") < 0)
+    labelled = lopsided.withColumn("sentiment_label", (F.col("key") < 0).cast("int"))
     reordered = labelled.repartition(3)
     first, second = (
-        {row.row_id for row in frame.where(stratified_subset(frame, "label") == "test").collect()}
+        {row.row_id for row in with_subset(frame).where(F.col("subset") == "test").collect()}
         for frame in (labelled, reordered)
     )
     assert first == second and sum(row_id < 10_000 for row_id in first) == 2_000
@@ -108,8 +117,9 @@ def test_approximate_neighbours_in_a_large_group(spark):
     vectors += random.normal(size=vectors.shape) * 0.7
     vectors[:1_000] = vectors[0]
     table = [(n, "P", vector.tolist()) for n, vector in enumerate(vectors)]
-    frame = materialize(local_table(spark, table, "id bigint, group string, vector array<double>"))
-    found = approximate_nearest(frame, ("id", "other"), 5, ["group"], cell_size=40, probes=5)
+    frame = local_table(spark, table, "row_id bigint, product_code string, vector array<double>")
+    found = approximate_nearest(frame.checkpoint(), k=5, cell_size=40, probes=5)
+    found = found.withColumnsRenamed({"row_id": "id", "similar_row_id": "other"})
     neighbours = grouped(by(rows(found), "id", "other").values(), "id")
     assert len(neighbours) == 3_000 and {len(own) for own in neighbours.values()} == {5}
 
@@ -121,11 +131,11 @@ def test_approximate_neighbours_in_a_large_group(spark):
     assert fmean(m["similarity"] > fifth[m["id"]] - 1e-6 for m in matches) > 0.9
 
 
-def test_words_beyond_the_matrix_get_the_mean_of_their_surroundings(spark):
+def test_words_beyond_the_matrix_get_the_mean_of_their_surroundings(spark, lower_limits):
     texts = [["a", "b", "a", "b"], ["a", "rare"], ["rare", "b"], ["lonely"], ["lonely"], ["once"]]
-    frame = local_table(spark, list(enumerate(texts)), "row_id bigint, words array<string>")
-    with limits(spark, {settings.MATRIX_WORDS: 2}):
-        found = rows(train_word_vectors(frame, "words", SkipGram(size=4, passes=1)))
+    frame = local_table(spark, list(enumerate(texts)), "row_id bigint, tokens array<string>")
+    lower_limits({"embeddings.MATRIX_WORDS": 2})
+    found = rows(learn_word_vectors(frame, SkipGram(size=4, passes=1)))
     vectors = {row["word"]: np.array(row["embedding"]) for row in found}
     assert vectors.keys() == {"a", "b", "rare", "lonely"} and vectors["lonely"].any()
     assert vectors["rare"] == pytest.approx((vectors["a"] + vectors["b"]) / 2, abs=1e-6)

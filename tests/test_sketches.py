@@ -4,9 +4,8 @@ from collections import Counter
 
 import numpy as np
 
-from reviewlens.operators import sketches
-from reviewlens.scaling.reshape import local_table
-from tests.support import by, grouped, rows
+from reviewlens.operators.preprocessing import frequent_word_pairs
+from tests.support import by, grouped, local_table, rows
 
 
 def check_frequent_pairs(found: list[dict], texts: list[list[str]], share: float, error: float):
@@ -32,7 +31,7 @@ def test_frequent_pairs(job, stated):
 def test_frequent_pairs_with_far_more_pairs_than_counters(spark):
     texts = np.random.default_rng(5).zipf(1.3, (30_000, 5)).astype(str).tolist()
     frame = local_table(spark, [(words,) for words in texts], "lemmatized_tokens array<string>")
-    found = sketches.frequent_word_pairs(frame.coalesce(2), share=0.01, error=0.004)
+    found = frequent_word_pairs(frame.coalesce(2), share=0.01, error=0.004)
     check_frequent_pairs(rows(found), texts, 0.01, 0.004)
 
 

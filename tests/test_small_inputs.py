@@ -2,8 +2,7 @@
 
 import pytest
 
-from reviewlens.plans.catalog import JOBS
-from reviewlens.sources.tables import STAND_INS
+from reviewlens.cli import JOBS
 from tests.support import rows, tables_with
 
 
@@ -39,6 +38,7 @@ def test_feature_neighbours_without_pretrained_vectors(spark, data_dir, tmp_path
 
 def test_preprocessing_without_any_word_lists(spark, data_dir, tmp_path):
     reviews = [{"row_id": 1, "product_code": "P", "review": "The batteries are fine"}]
-    folder = tables_with(data_dir, tmp_path, reviews=reviews, **dict.fromkeys(STAND_INS))
+    left_out = dict.fromkeys(["stop_words", "translations", "word_forms", "entity_names"])
+    folder = tables_with(data_dir, tmp_path, reviews=reviews, **left_out)
     (found,) = rows(JOBS["preprocess_reviews"](spark, folder))
     assert (found["language"], found["lemmatized_text"]) == ("en", "batteries fine")

@@ -1,17 +1,16 @@
 """Running, resuming and replacing stages. The reviews are made up for the tests."""
 
-import dataclasses
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reviewlens.errors import MissingInputError
-from reviewlens.operators.statistics import product_overview
-from reviewlens.plans import staged
-from reviewlens.plans.stages import CHAIN, STAGES, TABLE, StageRunner
-from tests.support import assert_same_rows, by, grouped, pick, rows, tables_with
+from reviewlens.cli import JOBS
+from reviewlens.plans import stages
+from reviewlens.sources import storage
+from reviewlens.sources.storage import InputError
+from tests.support import Output, assert_same_rows, by, grouped, pick, rows, tables_with
 
 FEW_REVIEWS = [
     {"row_id": 1, "product_code": "P", "review": "Good battery. Nice screen. Poor box."},
@@ -23,11 +22,11 @@ FEW_REVIEWS = [
 
 
 @pytest.fixture
-def runner(spark, data_dir, tmp_path) -> StageRunner:
-    """A runner on reviews that have no rating or date columns."""
+def folders(data_dir, tmp_path) -> tuple[str, str]:
+    """An input folder whose reviews have no rating or date columns, and an output folder."""
     questions = [{"question_id": 1, "product_code": "P", "question": "Any battery problem?"}]
     folder = tables_with(data_dir, tmp_path / "in", reviews=FEW_REVIEWS, questions=questions)
-    return StageRunner(spark, folder, tmp_path / "out")
+    return folder, str(tmp_path / "out")
 
 
 def test_annotations_and_their_charts(job, stated, results):
@@ -43,7 +42,7 @@ def test_annotations_and_their_charts(job, stated, results):
         for review in expected:
             review[column] = [pick(row, *fields) for row in own[review["row_id"]]]
     assert_same_rows(job("annotate_reviews"), expected)
-    assert_same_rows(rows(results["annotated"].read("top_tags")), stated("pos_distribution"))
+    assert_same_rows(rows(results("annotated").read("top_tags")), stated("pos_distribution"))
 
 
 def test_all_stages(job, stated, results):
@@ -59,8 +58,8 @@ def test_all_stages(job, stated, results):
         "answer_questions": ("model_review_topics", len(answers), len(grouped(answers, "row_id"))),
     }
     carried = {"title", "pos_tags", "compound", "dominant_topic", "summary_textrank"}
-    assert carried <= set(results["summaries"].read(TABLE).columns)
-    assert list(Path(results["reports"].path("text")).glob("*/*.txt"))
+    assert carried <= set(results("summaries").read("table").columns)
+    assert list(Path(results("reports").path("text")).glob("*/*.txt"))
 
 
 def test_statistics_of_the_latest_stage(spark, data_dir, stated):
@@ -69,58 +68,62 @@ def test_statistics_of_the_latest_stage(spark, data_dir, stated):
         pick(verdict, *figures) | {"stage_used": "sentiment", "topics_found": None}
         for verdict in stated("product_verdicts")
     ]
-    assert_same_rows(rows(staged.latest_stage_statistics(spark, data_dir)), expected)
+    assert_same_rows(rows(stages.latest_stage_statistics(spark, data_dir)), expected)
 
 
-def test_missing_input_is_named(spark, data_dir, tmp_path, runner):
-    with pytest.raises(MissingInputError, match="'reviews' is missing"):
-        staged.preprocess_reviews(spark, tmp_path / "nowhere")
+def test_missing_input_is_named(spark, data_dir, tmp_path, folders):
+    with pytest.raises(InputError, match="'reviews' is missing"):
+        JOBS["preprocess_reviews"](spark, tmp_path / "nowhere")
     textless = tables_with(data_dir, tmp_path / "bad", reviews=[{"row_id": 1, "product_code": "P"}])
-    with pytest.raises(MissingInputError, match=r"lacks the column\(s\) review"):
-        staged.preprocess_reviews(spark, textless)
-    with pytest.raises(MissingInputError, match="Run the stage 'preprocessed'"):
-        runner.run("annotated")
-    with pytest.raises(MissingInputError, match="Run the stage 'sentiment'"):
-        runner.run("reports")
+    with pytest.raises(InputError, match=r"lacks the column\(s\) review"):
+        JOBS["preprocess_reviews"](spark, textless)
+    with pytest.raises(InputError, match="Run the stage 'preprocessed'"):
+        JOBS["annotate_reviews"](spark, *folders)
+    with pytest.raises(InputError, match="Run the stage 'sentiment'"):
+        JOBS["product_summary_report"](spark, *folders)
 
 
-def test_later_stages_make_do_with_what_is_there(runner):
-    report = runner.run("preprocessed").report
+def test_later_stages_make_do_with_what_is_there(spark, folders):
+    JOBS["preprocess_reviews"](spark, *folders)
+    report = Output(spark, folders[1], "preprocessed").report
     assert (report["missing_rows"], report["duplicate_rows"], report["kept_rows"]) == (1, 1, 3)
     assert (report["valid_ratings"], report["valid_dates"]) == (0, 0)
-    (overview,) = rows(product_overview(runner.read(*CHAIN)[1]))
+    (overview,) = rows(stages.latest_stage_statistics(spark, *folders))
     assert (overview["total_reviews"], overview["positive_pct"]) == (3, None)
-    unfiltered = by(rows(runner.run("answers").read(TABLE)), "row_id")
+    unfiltered = by(rows(JOBS["answer_questions"](spark, *folders)), "row_id")
     assert unfiltered.keys() == {1, 2, 4} and unfiltered[1]["sentiment"] is None
 
-    runner.run("sentiment")
-    lines = grouped(rows(runner.run("reports").read(TABLE)), "section")
+    JOBS["score_review_sentiment"](spark, *folders)
+    lines = grouped(rows(JOBS["product_summary_report"](spark, *folders)), "section")
     assert lines.keys() == {"overall", "pros", "cons"}
     assert "Average Rating: n/a/5.0" in [row["line"] for row in lines["overall"]]
 
 
-def test_a_stopped_run_resumes(runner, monkeypatch):
-    def die_midway(reviews, tables, output):
-        output.write(TABLE, reviews.limit(1))
-        raise KeyboardInterrupt
+def test_a_stopped_run_resumes(spark, folders):
+    data_dir, output_dir = folders
 
-    dying = dataclasses.replace(STAGES["sentiment"], build=die_midway)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setitem(STAGES, "sentiment", dying)
-        runner.ensure("preprocessed", "sentiment")
-    assert runner.read(*CHAIN)[0] == "preprocessed"
+    def latest():
+        return storage.latest_stage(spark, output_dir, storage.STAGE_CHAIN)
 
-    runner.ensure("preprocessed", "sentiment")
-    assert runner.current("preprocessed").version == "v000001"
-    stage, table = runner.read(*CHAIN)
+    stages.update_stage(spark, *folders, "preprocessed")
+    first_version = storage.current_stage(spark, output_dir, "preprocessed")
+    # What a run leaves behind that dies midway: part of a table, and no report.
+    latest()[1].limit(1).write.parquet(f"{storage.new_version(f'{output_dir}/sentiment')}/table")
+    assert latest()[0] == "preprocessed"
+
+    stages.update_stage(spark, *folders, "preprocessed")
+    stages.update_stage(spark, *folders, "sentiment")
+    assert storage.current_stage(spark, output_dir, "preprocessed") == first_version
+    stage, table = latest()
     assert (stage, table.count()) == ("sentiment", 3)
 
     # Corrupt the table on purpose: it is passed over.
-    for file in Path(runner.current("sentiment").path(TABLE)).glob("*.parquet"):
+    for file in Path(Output(spark, output_dir, "sentiment").path("table")).glob("*.parquet"):
         file.write_bytes(b"not parquet")
-    assert runner.read(*CHAIN)[0] == "preprocessed"
+    assert latest()[0] == "preprocessed"
 
     # New input makes the first stage run again, after which those built on it no longer count.
-    pq.write_table(pa.Table.from_pylist(FEW_REVIEWS[:1]), runner.tables.path("reviews"))
-    assert runner.ensure("preprocessed").read(*CHAIN)[1].count() == 1
-    assert runner.current("sentiment") is None
+    pq.write_table(pa.Table.from_pylist(FEW_REVIEWS[:1]), f"{data_dir}/reviews.parquet")
+    stages.update_stage(spark, *folders, "preprocessed")
+    assert latest()[1].count() == 1
+    assert storage.current_stage(spark, output_dir, "sentiment") is None
