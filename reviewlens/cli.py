@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     add("list", _list, input_help=None)
-    add("run", _run).add_argument("--stage", action="append", default=[], choices=STAGES)
+    add("run", _run).add_argument("--stage", action="append", default=[], choices=stages.STAGES)
     job = add("job", _job)
     job.add_argument("name", choices=JOBS, metavar="NAME", help="a name from 'list'")
     job.add_argument("--show", type=int, default=10, metavar="ROWS")

@@ -360,13 +360,14 @@ def lemmatize(reviews: DataFrame, data_dir: str) -> DataFrame:
         reviews.withColumn(content, F.col("tokens"))
         .transform(blank_out_stop_words, content, stop_words_or_default(spark, data_dir))
         .withColumn(content, F.array_compact(content))
-        .transform(scaling.look_up_words, content, lemmas, "lemmas")
-        .withColumn(
-            "lemmatized_tokens",
-            F.zip_with("lemmas", content, lambda lemma, token: F.coalesce(lemma, token)),
+        .transform(
+            scaling.look_up_words,
+            content,
+            lemmas,
+            into="lemmatized_tokens",
+            each=lambda token, lemma: F.coalesce(lemma, token),
         )
         .withColumn("lemmatized_text", F.array_join("lemmatized_tokens", " "))
-        .drop("lemmas")
     )
 
 
@@ -375,11 +376,8 @@ def blank_out_stop_words(
 ) -> DataFrame:
     """Put null in place of the English stop words in the array column ``words``."""
     english = stop_words.where(F.col("lang") == "en").select("word", F.lit(True))
-    content = F.zip_with(words, "is_stop_word", lambda word, stop: F.when(stop.isNull(), word))
-    return (
-        scaling.look_up_words(texts, words, english, "is_stop_word", row_key)
-        .withColumn(words, content)
-        .drop("is_stop_word")
+    return scaling.look_up_words(
+        texts, words, english, words, row_key, lambda word, listed: F.when(listed.isNull(), word)
     )
 
 

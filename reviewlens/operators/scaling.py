@@ -102,11 +102,13 @@ def look_up_words(
     dictionary: DataFrame,
     into: str,
     row_key: Sequence[str] = ("row_id",),
+    each: Callable[[Column, Column], Column] = lambda word, value: value,
 ) -> DataFrame:
-    """Add the array ``into``: for each of ``words``, its value in a (word, value) table, or null.
+    """Set the array ``into``: for each of ``words``, its value in a (word, value) table, or null.
 
     A small dictionary becomes a constant in the plan, so the words stay in their row and nothing
     is shuffled. A larger one is joined to the exploded words, which ``row_key`` brings back.
+    ``each`` can make something else of a word and its value, which saves a pass over the array.
     """
     dictionary = dictionary.toDF("word", "value")
     value_type = dictionary.schema["value"].dataType
@@ -121,7 +123,7 @@ def look_up_words(
         def value_of(word: Column) -> Column:
             return maps[(F.crc32(word.cast("binary")) % len(buckets)).cast("int")][word]
 
-        return texts.withColumn(into, F.transform(words, value_of))
+        return texts.withColumn(into, F.transform(words, lambda word: each(word, value_of(word))))
 
     if texts.isStreaming:
         raise InputError(f"A stream cannot use a word list of over {MAX_INLINE_WORDS} entries.")
@@ -131,9 +133,13 @@ def look_up_words(
     values = (
         skew_safe_join(uses, dictionary, ["word"], "left", row_key)
         .groupBy(*row_key)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias(into))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("found"))
+    )
+    return (
+        texts.join(values, list(row_key), "left")
+        .withColumn(into, F.zip_with(words, F.coalesce("found", F.array()), each))
+        .drop("found")
     )
-    return texts.join(values, list(row_key), "left").withColumn(into, F.coalesce(into, F.array()))
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], into: str) -> DataFrame:

@@ -209,12 +209,16 @@ def stream_product_scores(
         earlier, this_batch = F.col("batch_no") < batch_no, F.lit(batch_no).cast("bigint")
         texts = spark.read.schema(COUNTED_TEXTS_SCHEMA).parquet(f"{folder}/texts").where(earlier)
         totals = spark.read.schema(PRODUCT_SCORES_SCHEMA).parquet(f"{folder}/table").where(earlier)
-        changes = (
+        arrivals = (
             preprocessing.prepare(preprocessing.first_copies(batch), data_dir)
             .transform(sentiment.score_sentiment, lexicon)
             .withColumn("text_hash", F.unhex(F.sha2("original_text", 256)))
             .select(*key, "row_id", "rating_score", "compound")
-            .join(current_rows(texts, key).toDF(*key, "old_id", "old_rating"), key, "left")
+            .checkpoint()
+        )
+        known = current_rows(texts.join(arrivals, key, "left_semi"), key)
+        changes = (
+            arrivals.join(known.toDF(*key, "old_id", "old_rating"), key, "left")
             .where(is_new | (F.col("row_id") < F.col("old_id")))
             .checkpoint()
         )
@@ -231,8 +235,8 @@ def stream_product_scores(
         avg_rating = F.try_divide("rating_sum", "ratings")
         avg_compound = F.col("compound_ticks") / (F.col("total_reviews") * sentiment.TICKS)
         updated = (
-            current_rows(totals, ["product_code"])
-            .join(differences, "product_code", "left_semi")
+            totals.join(differences, "product_code", "left_semi")
+            .transform(current_rows, ["product_code"])
             .select("product_code", *sums)
             .unionByName(differences)
             .groupBy("product_code")
