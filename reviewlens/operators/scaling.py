@@ -156,11 +156,11 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], into: str) -> D
     )
     sizes = sorted(ranges.groupBy("range_no").agg(F.count("*"), F.min(into)).collect())
     starts = accumulate((size for _, size, _ in sizes), initial=1)
-    shifts = [(range_no, start - first) for (range_no, _, first), start in zip(sizes, starts)]
-    shifts = frame.sparkSession.createDataFrame(shifts, "range_no int, shift bigint")
-    return ranges.join(F.broadcast(shifts), "range_no").select(
-        *frame.columns, (F.col(into) + F.col("shift")).alias(into)
-    )
+    shifts = [0] * (sizes[-1].range_no + 1 if sizes else 0)
+    for (range_no, _, first_id), start in zip(sizes, starts):
+        shifts[range_no] = start - first_id
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("range_no")]
+    return ranges.withColumn(into, F.col(into) + shift).drop("range_no")
 
 
 def compare_in_tiles(
