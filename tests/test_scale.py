@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from reviewlens.cli import JOBS
 from reviewlens.operators.classifiers import with_subset
 from reviewlens.operators.embeddings import SkipGram, learn_word_vectors
-from reviewlens.operators.scaling import compare_in_tiles, number_rows, skew_safe_join
+from reviewlens.operators.scaling import (
+    compare_in_tiles,
+    number_rows,
+    skew_safe_join,
+    sum_over_partitions,
+)
 from reviewlens.operators.similarity import approximate_nearest, draw_sample
 from reviewlens.operators.taggers import hold_out
 from reviewlens.operators.topics import product_vocabularies
@@ -86,6 +91,16 @@ def test_long_vocabularies_are_cut_exactly(spark):
     assert chosen == {*terms[1_000:], *terms[:500]}
 
 
+def test_summaries_of_many_partitions_are_added_in_a_tree(lopsided, lower_limits):
+    def count_and_sum(batches):
+        ids = [row_id for batch in batches for row_id in batch["row_id"].to_pylist()]
+        return (np.array([len(ids), sum(ids)]),)
+
+    lower_limits({"scaling.SUMMARIES_PER_TASK": 2})
+    (totals,) = sum_over_partitions(lopsided.repartition(7).checkpoint(), count_and_sum)
+    assert totals.tolist() == [30_000, sum(range(30_000))]
+
+
 def test_global_ranks(lopsided):
     ranked = number_rows(lopsided, [F.desc("row_id")], "rank_no")
     assert ranked.where(F.col("rank_no") == 30_000 - F.col("row_id")).count() == 30_000
