@@ -220,15 +220,16 @@ def swap_until_settled(bins: list[list[int]], lengths: list[int], capacity: int)
                     best = gain, items, (count, given + gain)
         return best
 
-    settled = False
-    while not settled:
-        settled = True
-        waiting = [(-fill, number) for number, fill in enumerate(fills) if 0 < fill < capacity]
+    # Equally full bins take turns at going first, so it takes two idle sweeps to be sure.
+    idle_sweeps, turn = 0, 1
+    while idle_sweeps < 2:
+        idle_sweeps, turn = idle_sweeps + 1, -turn
+        waiting = [(-fill, turn * n, n) for n, fill in enumerate(fills) if 0 < fill < capacity]
         heapq.heapify(waiting)
-        for _, number in waiting:
+        for *_, number in waiting:
             advertise(number, True)
         while waiting:
-            fill, taker = heapq.heappop(waiting)
+            fill, _, taker = heapq.heappop(waiting)
             if -fill != fills[taker]:
                 continue
             advertise(taker, False)
@@ -242,8 +243,8 @@ def swap_until_settled(bins: list[list[int]], lengths: list[int], capacity: int)
                 fills[taker] += gain
                 fills[giver] -= gain
                 advertise(giver, True)
-                heapq.heappush(waiting, (-fills[giver], giver))
-                settled = False
+                heapq.heappush(waiting, (-fills[giver], turn * giver, giver))
+                idle_sweeps = 0
     return [items for items in bins if items]
 
 

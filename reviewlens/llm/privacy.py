@@ -30,6 +30,8 @@ KINDS = (*ENTITY_PATTERNS, "term")
 # points. That keeps the pairs linear in the text, even for a long list of addresses.
 PASSAGE_LENGTH = 200
 REMOVED = "[REMOVED]"
+# Documents whose findings make one task; findings are far smaller than the texts they come from.
+DOCUMENTS_PER_TASK = 100_000
 
 
 def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -52,7 +54,9 @@ def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
         texts.select("document", F.inline(F.array(*found)))
         .select("document", "kind", F.posexplode(F.arrays_zip("value", "gap")).alias("nth", "hit"))
         .where(F.col("hit.value").isNotNull())
-        .groupBy("document", "kind", "nth", "hit.value", F.length("hit.gap").alias("gap"))
+        .select("document", "kind", "nth", "hit.value", F.length("hit.gap").alias("gap"))
+        .repartition("document")
+        .groupBy("document", "kind", "nth", "value", "gap")
         .agg(F.count("*").alias("copies"))
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
         .select(
@@ -67,7 +71,10 @@ def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def find_entities(texts: DataFrame) -> DataFrame:
-    """The matches of ``ENTITY_PATTERNS`` that pass their check, with a normalized ``entity``."""
+    """The matches of ``ENTITY_PATTERNS`` that pass their check, with a normalized ``entity``.
+
+    ``is_first`` marks each entity's first mention in its document.
+    """
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
 
     def luhn_value(digit: Column, place: Column) -> Column:
@@ -83,10 +90,12 @@ def find_entities(texts: DataFrame) -> DataFrame:
         .when(F.length(digits).between(16, 19), passes_luhn)
     )
     normalized = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower("value"))
+    mentions = Window.partitionBy("document", "entity").orderBy("start")
     return (
         locate(texts.where(F.col("text").rlike(ENTITY_HINT)), ENTITY_PATTERNS)
         .where(is_valid)
         .withColumn("entity", F.concat_ws(":", kind, normalized))
+        .withColumn("is_first", F.row_number().over(mentions) == 1)
         .drop("value")
     )
 
@@ -101,33 +110,37 @@ def find_disclosing_terms(
     term never occurs without the entity. A pair counts only if ``min_texts`` different texts have
     it, so neither a word used once nor the copies of one text are evidence.
     """
+    documents = texts.count()
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, documents // DOCUMENTS_PER_TASK)
     different_texts = F.count_distinct("document.digest").alias("texts")
     protected = (
-        entities.select("entity", "document", "copies")
-        .distinct()
+        entities.where(F.col("is_first"))
+        .coalesce(tasks)
         .groupBy("entity")
         .agg(F.sum("copies").alias("count"), different_texts)
         .where(F.col("texts") >= min_texts)
         .drop("texts")
+        .coalesce(tasks)
         .checkpoint()
     )
-    mentions = skew_safe_join(
-        entities, protected, ["entity"], salt_by=["document"], key_counts=protected
-    ).checkpoint()
-
-    exposed = mentions.select("document").distinct()
-    terms = locate(
-        texts.where(F.col("text").rlike(ENTITY_HINT)).join(exposed, "document", "left_semi"),
-        {"term": TERM},
+    mentions = (
+        skew_safe_join(entities, protected, ["entity"], salt_by=["document"], key_counts=protected)
+        .coalesce(tasks)
+        .checkpoint()
     )
+
+    hinted = texts.where(F.col("text").rlike(ENTITY_HINT))
+    exposed = hinted.join(mentions.select("document"), "document", "left_semi")
     # The parts of an entity are masked with it, and are no terms of their own.
     in_order = Window.partitionBy("document").orderBy("start")
     masked_until = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(in_order)
     terms = (
-        terms.unionByName(entities.drop("entity"), allowMissingColumns=True)
+        locate(exposed, {"term": TERM})
+        .unionByName(entities.coalesce(tasks), allowMissingColumns=True)
         .withColumn("masked_until", F.coalesce(masked_until, F.lit(0)))
         .where((F.col("kind") == "term") & (F.col("start") >= F.col("masked_until")))
         .select("document", "value", F.lower("value").alias("term"), "start", "end")
+        .coalesce(tasks)
         .checkpoint()
     )
 
@@ -136,13 +149,16 @@ def find_disclosing_terms(
         mentions.withColumn("passage", F.explode(F.sequence(passage - 1, passage + 1)))
         .join(terms.select("document", "term", passage.alias("passage")), ["document", "passage"])
         .select("entity", F.col("count").alias("with_entity"), "term", "document", "copies")
+        .coalesce(tasks)
         .distinct()
+        .coalesce(tasks)
         .checkpoint()
     )
     pairs = (
         together.groupBy("entity", "with_entity", "term")
         .agg(F.sum("copies").alias("count"), different_texts)
         .where(F.col("texts") >= min_texts)
+        .coalesce(tasks)
         .checkpoint()
     )
     own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
@@ -150,13 +166,15 @@ def find_disclosing_terms(
         texts.select(F.explode(own_terms).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
+        .join(pairs.select("term").distinct(), "term", "left_semi")
+        .coalesce(tasks)
+        .checkpoint()
     )
-    asked = term_counts.join(pairs.select("term").distinct(), "term", "left_semi").checkpoint()
 
-    information = F.log(texts.count() / F.col("with_entity"))
+    information = F.log(documents / F.col("with_entity"))
     unexplained = F.log(F.col("with_term") / F.col("count"))
     disclosing = (
-        skew_safe_join(pairs, asked, ["term"], salt_by=["entity"])
+        skew_safe_join(pairs, term_counts, ["term"], salt_by=["entity"])
         .withColumn("disclosure", 1 - F.try_divide(unexplained, information))
         .where(F.col("disclosure") >= min_disclosure)
         .select("entity", "term", "disclosure", "count")
@@ -237,12 +255,13 @@ def sanitise(
         documents.select(key, F.struct("*").alias("row"))
         .join(spans, "document", "left")
         .select(
-            "row.*",
+            "row",
             F.coalesce("spans", F.array()).alias("pii_spans"),
             F.when(F.col("spans").isNull(), F.col("row.text"))
             .otherwise(with_value(F.split("row.text", ""), rewritten))
             .alias("sanitised_text"),
         )
+        .select("row.*", "pii_spans", "sanitised_text")
     )
 
 
