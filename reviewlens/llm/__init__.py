@@ -3,10 +3,3 @@
 They read a ``documents`` table (``doc_id``, ``text``, ``lang``, ``source``) or a ``pages`` table
 (``page_id``, ``url``). Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The numpy steps travel with their tasks, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

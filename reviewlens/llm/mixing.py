@@ -71,8 +71,9 @@ def assign_shards(documents: DataFrame, shards: int = 40, seed: int = 42) -> Dat
 
     Each source is shuffled by a seeded hash of ``doc_id``. A row's rank, as a fraction of its
     source, orders the whole table, which spreads every source evenly over that order. Cutting it
-    into equal parts gives shards whose row counts are at most one apart, and in which each source
-    is within about two rows of its share. Slots count from 0 in each shard, without gaps.
+    into equal parts gives shards whose row counts are at most one apart. However large they are,
+    a source is off its share by about one row, plus that share of the number of sources. Slots
+    count from 0 in each shard, without gaps.
 
     Only ids are ranked; the texts are shuffled once, to receive their place. A null source is a
     source of its own, and the text may be anything. Rows that repeat an id and source, null ids

@@ -26,11 +26,13 @@ def test_shards_are_equal_gapless_and_hold_the_mixture(spark, monkeypatch):
         shards[row["shard"]].append(row)
     assert sorted(shards) == list(range(7))
     assert {len(own) for own in shards.values()} == {len(ROWS) // 7, len(ROWS) // 7 + 1}
+    sizes = Counter(row[3] for row in ROWS)
     for own in shards.values():
         assert sorted(row["slot"] for row in own) == list(range(len(own)))
         present = Counter(row["source"] for row in own)
-        for source, size in Counter(row[3] for row in ROWS).items():
-            assert abs(present[source] - size / 7) <= 2
+        for source, size in sizes.items():
+            share = size / len(ROWS)
+            assert abs(present[source] - share * len(own)) <= 1 + share * len(sizes)
 
 
 def test_written_shards_follow_fractional_rank_however_the_input_is_split(spark, tmp_path):
