@@ -1,13 +1,11 @@
 """Phrases, word vectors learned from the reviews, and reviews as the mean of their word vectors.
 
-Phrases and skip-gram training with negative sampling follow Mikolov et al. (NIPS 2013). Training is
-data-parallel, on a matrix of at most ``MATRIX_WORDS`` words. Spark ML's Word2Vec has no such bound,
-since it holds every word that passes the minimum count.
+Phrases and skip-gram training with negative sampling follow Mikolov et al. (NIPS 2013). The model
+is a table with a row per word, so its vocabulary has no limit. Spark ML's Word2Vec is not used
+because it holds the whole vocabulary on the driver and in every task.
 """
 
 import logging
-from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +17,15 @@ from pyspark.sql import functions as F
 from reviewlens.functions import matrices, text
 from reviewlens.functions.matrices import owners
 from reviewlens.operators import preprocessing, scaling
-from reviewlens.operators.training import SEED, sum_by_row, training_passes
+from reviewlens.operators.training import FEWEST_ROWS, SEED, USUAL_COPIES, sum_by_row
 from reviewlens.sources import schemas, storage
 
 log = logging.getLogger(__name__)
 
 # What is taken off a pair's count so that rare pairs never qualify, and the score a phrase beats.
 PHRASE_DISCOUNT, PHRASE_THRESHOLD = 3, 10
-# Word vectors that are held as one in-memory matrix.
-MATRIX_WORDS = 250_000
+# Tokens that one task learns from in a pass, which also bounds the word vectors that it holds.
+TOKENS_PER_SHARD = 500_000
 
 # Words are taken in blocks, so that all pairs within reach of each other, and a block's shared
 # negative samples, are scored by one small matrix product (Ji et al., IEEE TPDS 2019).
@@ -191,13 +189,16 @@ def review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_vectors(reviews: DataFrame, tokens: str, word_vectors: DataFrame) -> DataFrame:
     """Add ``known_tokens`` and ``vector``, the mean of their embeddings or zeros without any.
 
-    Up to ``MATRIX_WORDS`` vectors are broadcast as one matrix, so the reviews stay where they
-    are; a longer table is joined. Either way words are added in a fixed order, so reviews with
+    Vectors within the broadcast limit are sent as one matrix, so the reviews stay where they
+    are; a larger table is joined. Either way words are added in a fixed order, so reviews with
     the same words get exactly the same vector.
     """
     word_vectors = word_vectors.select("word", "embedding")
-    words, width = word_vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if words > MATRIX_WORDS:
+    values = F.size("embedding")
+    words, width, size = word_vectors.agg(
+        F.count("*"), F.max(values), F.sum(F.octet_length("word") + 4 * values)
+    ).first()
+    if (size or 0) > scaling.MAX_BROADCAST_BYTES:
         return _mean_vectors_by_join(reviews, tokens, word_vectors, width)
 
     table = word_vectors.toArrow().sort_by("word")
@@ -267,85 +268,86 @@ def train_word_vectors(
     return vectors
 
 
+def saved_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The ``(word, embedding)`` rows saved in ``output_dir``; learned now only if there are none."""
+    for result, table in (("word_vectors", "table"), ("embeddings", "word_vectors")):
+        if output_dir and (version := storage.current_version(spark, f"{output_dir}/{result}")):
+            return spark.read.parquet(f"{version}/{table}").select("word", "embedding")
+    return train_word_vectors(spark, data_dir, output_dir).select("word", "embedding")
+
+
 def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFrame:
     """``(word, occurrences, embedding)`` for each of the ``tokens`` that is used often enough.
 
-    Words too rare to have a place in the trained matrix get the mean vector of the trained words
-    around them, which Spark works out by joins.
+    The texts are dealt into shards. In each pass a shard is joined to the vectors of just the
+    words it uses and improves them, and each word's copies are averaged.
     """
-    spark = texts.sparkSession
-    storage.ensure_checkpoint_dir(spark)
-    counts = (
-        texts.select(F.explode("tokens").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
+    storage.ensure_checkpoint_dir(texts.sparkSession)
+    rows, tokens = texts.agg(F.count("*"), F.sum(F.size("tokens"))).first()
+    shards = max(min(USUAL_COPIES, rows // FEWEST_ROWS), (tokens or 0) // TOKENS_PER_SHARD + 1)
+    turn = F.xxhash64(F.lit(SEED), "row_id")
+    dealt = texts.select(
+        F.pmod(turn, F.lit(shards)).cast("int").alias("shard"), turn.alias("turn"), "tokens"
+    ).checkpoint()
+    uses = dealt.select("shard", F.explode("tokens").alias("word"))
+    needs = uses.groupBy("shard", "word").count().checkpoint()
+
+    # While training, a word's row holds its own vector and then its context vector.
+    start = F.transform(
+        F.sequence(F.lit(1), F.lit(2 * setup.size)),
+        lambda n: F.when(n <= setup.size, F.xxhash64("word", n) / 2.0**63 / setup.size).otherwise(0),
+    )
+    model = (
+        needs.groupBy("word")
+        .agg(F.sum("count").alias("occurrences"))
         .where(F.col("occurrences") >= setup.min_count)
+        .withColumn("weights", start.cast("array<float>"))
         .checkpoint()
     )
-    vocabulary = counts.orderBy(F.desc("occurrences"), "word").limit(MATRIX_WORDS).toArrow()
-    words = len(vocabulary)
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def improve(own: np.ndarray, batches: Iterator[pa.RecordBatch], pass_no: int) -> None:
-        for batch in batches:
-            _learn(own, batch["tokens"], shared.value, setup, pass_no)
-
-    # While training, the context vectors lie below the word vectors in the same matrix.
-    weights = np.zeros((2 * words, setup.size), dtype=np.float32)
-    weights[:words] = np.random.default_rng(SEED).uniform(-1, 1, (words, setup.size)) / setup.size
-    if words:
-        passes = training_passes(texts, ["row_id"], texts.count(), weights, improve, setup.passes)
-        (weights,) = deque(passes, maxlen=1)
-    embeddings = matrices.from_matrix(weights[:words])
-    trained = spark.createDataFrame(vocabulary.append_column("embedding", embeddings))
-    if words < MATRIX_WORDS:
-        return trained
-
-    trained = trained.checkpoint()
-    rare = counts.join(trained, "word", "left_anti").checkpoint()
-    typical = F.lit(weights[:words].mean(axis=0).tolist()).cast("array<float>")
-    return trained.union(
-        rare.join(_context_means(texts, rare, trained, setup.window), "word", "left").withColumn(
-            "embedding", F.coalesce("embedding", typical)
+    total = model.agg(F.sum("occurrences")).first()[0]
+    sums = F.array(*(F.sum(F.col("weights")[n]) for n in range(2 * setup.size)))
+    mean = F.transform("sums", lambda value: value / F.col("copies")).cast("array<float>")
+
+    for pass_no in range(1, setup.passes + 1):
+
+        def improve(own_texts: pa.Table, words: pa.Table) -> pa.Table:
+            words = words.sort_by("word")
+            if not len(words):
+                return words.select(["word", "occurrences", "weights"])
+            weights = np.vstack(np.hsplit(matrices.to_matrix(words["weights"]), 2))
+            token_lists = own_texts.sort_by("turn")["tokens"].combine_chunks()
+            _learn(weights, token_lists, words, total, setup, pass_no)
+            improved = matrices.from_matrix(np.hstack(np.vsplit(weights, 2)))
+            return words.select(["word", "occurrences"]).append_column("weights", improved)
+
+        # Fresh column identities, because Spark rejects a cogroup of two views of one table.
+        wanted = needs.toDF("shard", "word", "count").join(model, "word")
+        model = (
+            dealt.repartitionById(shards, "shard")
+            .groupBy("shard")
+            .cogroup(wanted.repartitionById(shards, "shard").groupBy("shard"))
+            .applyInArrow(improve, "word string, occurrences bigint, weights array<float>")
+            .groupBy("word", "occurrences")
+            .agg(sums.alias("sums"), F.count("*").alias("copies"))
+            .select("word", "occurrences", mean.alias("weights"))
+            .checkpoint()
         )
-    )
-
-
-def _context_means(texts: DataFrame, rare: DataFrame, trained: DataFrame, window: int) -> DataFrame:
-    """For each rare word, the mean vector of the trained words within ``window`` of its uses."""
-
-    def surroundings(word: Column, place: Column) -> Column:
-        near = [F.get("tokens", place + offset) for offset in range(-window, window + 1) if offset]
-        return F.struct(word.alias("word"), F.array(*near).alias("near"))
-
-    uses = texts.select("row_id", F.inline(F.transform("tokens", surroundings)))
-    pairs = (
-        scaling.skew_safe_join(uses, rare.select("word"), ["word"], "left_semi")
-        .select("word", F.explode("near").alias("neighbour"))
-        .groupBy("word", "neighbour")
-        .count()
-        .checkpoint()
-    )
-    vectors = trained.select(F.col("word").alias("neighbour"), "embedding")
-    mean = F.sum(F.col("value") * F.col("count")) / F.sum("count")
-    return (
-        scaling.skew_safe_join(pairs, vectors, ["neighbour"], salt_by=["word"])
-        .select("word", "count", F.posexplode("embedding").alias("axis", "value"))
-        .groupBy("word", "axis")
-        .agg(mean.cast("float").alias("value"))
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("embedding"))
-    )
+    return model.select("word", "occurrences", F.slice("weights", 1, setup.size).alias("embedding"))
 
 
 def _learn(
-    weights: np.ndarray, texts: pa.Array, vocabulary: pa.Table, setup: SkipGram, pass_no: int
+    weights: np.ndarray,
+    texts: pa.Array,
+    vocabulary: pa.Table,
+    total: int,
+    setup: SkipGram,
+    pass_no: int,
 ) -> None:
-    """One pass over a batch of texts."""
+    """One pass over a shard's texts. The context vectors lie below the word vectors."""
     counts = vocabulary["occurrences"].to_numpy()
     word = pc.index_in(texts.flatten(), vocabulary["word"]).fill_null(-1).to_numpy()
     random = np.random.default_rng([SEED, pass_no, len(word)])
-    rarity = _COMMON_SHARE * counts.sum() / counts[word]
+    rarity = _COMMON_SHARE * total / counts[word]
     kept = (word >= 0) & (random.random(len(word)) < np.sqrt(rarity) + rarity)
     # Filler that belongs to no text lets the first and last blocks reach beyond the ends.
     filler = (setup.window, _WORDS_PER_BLOCK + setup.window)
@@ -355,7 +357,7 @@ def _learn(
     own = slice(setup.window, -setup.window)
     gap = np.abs(reach - reach[own, None])
     closeness = ((gap > 0) * np.maximum(1 - (gap - 1) / setup.window, 0)).astype(weights.dtype)
-    noise = np.cumsum(counts**0.75)
+    noise = np.cumsum(vocabulary["count"].to_numpy() * counts**-0.25)
     rate = setup.learning_rate * (1 - (pass_no - 1) / setup.passes)
     blocks = np.arange(0, kept.sum(), _WORDS_PER_BLOCK)[:, None] + reach
     for first in range(0, len(blocks), _BLOCKS_PER_STEP):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from reviewlens.sources.storage import InputError, ensure_checkpoint_dir
+from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # The size, measured as JSON text, up to which a join side is broadcast.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -25,8 +25,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_KEY = 100_000
 # A key that is not among the N most frequent holds less than 1/N of the rows, and needs no salt.
 MAX_SALTED_KEYS = 100_000
-# Entries up to which a word list travels inside the query plan instead of being joined.
-MAX_INLINE_WORDS = 100_000
+# Entries and bytes up to which a word list travels inside the query plan instead of being joined.
+MAX_INLINE_WORDS, MAX_INLINE_BYTES = 100_000, 8 * 2**20
 # Per-partition summaries that are added up in one task, and their bytes added up on the driver.
 SUMMARIES_PER_TASK = 16
 MAX_COLLECTED_BYTES = 32 * 2**20
@@ -44,7 +44,13 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is small enough to be sent to every executor."""
+    """Measure whether a table is small enough to be sent to every executor.
+
+    One that is read from files many times that size is not worth measuring.
+    """
+    file_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if table.inputFiles() and int(str(file_bytes)) > 16 * MAX_BROADCAST_BYTES:
+        return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
@@ -113,7 +119,7 @@ def look_up_words(
     dictionary = dictionary.toDF("word", "value")
     value_type = dictionary.schema["value"].dataType
     head = dictionary.limit(MAX_INLINE_WORDS + 1).toArrow()
-    if head.num_rows <= MAX_INLINE_WORDS:
+    if head.num_rows <= MAX_INLINE_WORDS and head.nbytes <= MAX_INLINE_BYTES:
         # Spark searches a map entry by entry, so the words go into many tiny maps by checksum.
         buckets = [{} for _ in range(head.num_rows // 2 + 1)]
         for word, value in zip(*head.to_pydict().values()):
@@ -125,8 +131,6 @@ def look_up_words(
 
         return texts.withColumn(into, F.transform(words, lambda word: each(word, value_of(word))))
 
-    if texts.isStreaming:
-        raise InputError(f"A stream cannot use a word list of over {MAX_INLINE_WORDS} entries.")
     ensure_checkpoint_dir(texts.sparkSession)
     texts, dictionary = texts.checkpoint(), dictionary.dropDuplicates(["word"]).checkpoint()
     uses = texts.select(*row_key, F.posexplode(words).alias("place", "word"))
@@ -194,8 +198,11 @@ def compare_in_tiles(
     )
     if keys:
         large = blocks.where(F.greatest("left_blocks", "right_blocks") > 1).checkpoint()
-        left = skew_safe_join(left, large, keys, "left", [ids[0]])
-        right = skew_safe_join(right, large, keys, "left", [ids[1]])
+        if fits_broadcast(large):
+            left, right = (side.join(F.broadcast(large), keys, "left") for side in (left, right))
+        else:
+            left = skew_safe_join(left, large, keys, "left", [ids[0]])
+            right = skew_safe_join(right, large, keys, "left", [ids[1]])
     else:
         counts = {name: F.lit(n).cast("bigint") for name, n in blocks.first().asDict().items()}
         left, right = left.withColumns(counts), right.withColumns(counts)

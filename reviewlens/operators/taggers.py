@@ -19,6 +19,9 @@ from reviewlens.sources import schemas, storage
 
 HELD_OUT_SHARE = 0.2
 
+# Token features are hashed into this many slots, which bounds a model however many words there are.
+FEATURE_SLOTS = 2**18
+
 
 def hold_out(examples: DataFrame, key: str) -> Column:
     """An expression that is true for about a fifth of the rows, and alike for equal keys.
@@ -105,7 +108,8 @@ def token_features(words: Column) -> Column:
             "into": [word[-1], word[0]],
             "onto": [word[0], word[1]],
         }
-        return F.array(*(F.concat_ws(" ", F.lit(name), *own) for name, own in parts.items()))
+        hashes = [F.xxhash64(F.lit(name), *own) for name, own in parts.items()]
+        return F.array(*(F.pmod(own, F.lit(FEATURE_SLOTS)).cast("string") for own in hashes))
 
     nothing = F.struct(F.lit("<none>").alias("word"), F.lit("<none>").alias("shape"))
     margin = F.array_repeat(nothing, 2)
@@ -189,7 +193,9 @@ def _fit_tagger(
     *_, tagger = SoftmaxClassifier.fit_by_pass(
         examples.withColumnRenamed(given, "label"),
         key=["sentence_id", "token_no"],
-        max_features=100_000,
+        # Room for every slot and the bias, so no feature is left out.
+        max_features=FEATURE_SLOTS + 1,
+        min_count=1,
         passes=4,
         learning_rate=1.5,
     )

@@ -12,9 +12,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +24,8 @@ log = logging.getLogger(__name__)
 VOCABULARY_SIZE = 1_000
 # A term must be in at least this many reviews, and in at most this percentage of them.
 MIN_REVIEWS, MAX_PERCENT = 2, 80
+# Passes of the probabilistic model over all reviews, and updates of a review's mix in each.
+LDA_PASSES, LDA_STEPS = 10, 25
 # Reviews of one product in one task of the per-product models.
 REVIEWS_PER_TILE = 10_000
 
@@ -474,33 +473,44 @@ def product_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def lda_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic of a probabilistic model as a distribution over the vocabulary."""
     documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
-    terms, counts, model = _fit_lda(documents)
+    terms, encoded, topics = fit_lda(documents)
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+        total = np.zeros(2)
+        for batch in batches:
+            mixes, _, fits = _infer_mixes(batch["term_nos"], topics)
+            total += np.log(fits).sum() - _divergence(mixes, 1 / len(topics)), len(fits)
+        return (total,)
+
     rows = []
-    if model:
-        perplexity = math.exp(model.logPerplexity(counts))
-        for topic, weights in enumerate(model.topicsMatrix().toArray().T):
+    if terms:
+        ((likelihood, uses),) = scaling.sum_over_partitions(encoded.select("term_nos"), bound)
+        perplexity = math.exp((_divergence(topics, 1 / len(topics)) - likelihood) / uses)
+        for topic, weights in enumerate(topics / topics.sum(axis=1, keepdims=True)):
             for rank_no, term in enumerate(np.argsort(-weights, kind="stable"), start=1):
-                probability = float(weights[term] / weights.sum())
-                rows.append((topic, terms[term], probability, rank_no, perplexity))
+                rows.append((topic, terms[term], float(weights[term]), rank_no, perplexity))
     return spark.createDataFrame(
         rows, "topic int, term string, probability double, rank_no int, perplexity double"
     )
 
 
 def lda_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review as a mix of the probabilistic topics, and the topic that leads in it."""
+    """Each review as a mix of the probabilistic topics, and the topic that leads in it.
+
+    A review without any vocabulary term leans towards no topic.
+    """
     documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
-    _, counts, model = _fit_lda(documents)
-    # A review without any vocabulary term leans towards no topic.
-    k = topic_count(documents.count())
-    mix = F.array_repeat(F.lit(1 / k), k)
-    if model:
-        counts = model.transform(counts).withColumn(
-            "inferred", vector_to_array("topicDistribution")
-        )
-        mix = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(mix)
+    terms, encoded, topics = fit_lda(documents)
+
+    @F.arrow_udf("array<double>")
+    def infer(term_nos: pa.Array) -> pa.Array:
+        mixes, _, _ = _infer_mixes(term_nos, topics)
+        return matrices.from_matrix(mixes / mixes.sum(axis=1, keepdims=True))
+
+    even = F.array_repeat(F.lit(1 / len(topics)), len(topics))
+    mix = infer(matrices.udf_input("term_nos")) if terms else even
     score = F.array_max("topic_mix")
-    return counts.withColumn("topic_mix", mix).select(
+    return encoded.withColumn("topic_mix", mix).select(
         "row_id",
         "product_code",
         (F.array_position("topic_mix", score) - 1).cast("int").alias("dominant_topic"),
@@ -509,21 +519,66 @@ def lda_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_lda(documents: DataFrame) -> tuple[list[str], DataFrame, LDAModel | None]:
-    """The sorted vocabulary, each review's counts over it, and the model if there are terms."""
+def fit_lda(documents: DataFrame) -> tuple[list[str], DataFrame, np.ndarray]:
+    """The sorted vocabulary, the reviews with their ``term_nos``, and the topic-by-term weights.
+
+    This is batch variational Bayes (Blei, Ng and Jordan, 2003): in each pass the tasks share every
+    use of a term among the topics, and the shares are added up. Spark ML's online optimizer is not
+    used because it samples with replacement, and so leaves a third of the reviews out of a pass.
+    """
     reviews = documents.count()
     terms = sorted(row.term for row in _vocabulary(documents, reviews).collect())
-    if not terms:
-        return terms, documents, None
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    counts = vectorizer.transform(documents).drop("terms").checkpoint()
-    lda = LDA(
-        k=topic_count(reviews),
-        seed=42,
-        # Ten passes, each over all reviews, with steps large enough to settle in so few.
-        maxIter=10,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
+    numbers = documents.sparkSession.createDataFrame(
+        pa.table({"term": pa.array(terms, pa.string()), "number": np.arange(len(terms))})
     )
-    return terms, counts, lda.fit(counts)
+    encoded = (
+        scaling.look_up_words(documents, "terms", numbers, "term_nos")
+        .select("row_id", "product_code", F.array_compact("term_nos").alias("term_nos"))
+        .checkpoint()
+    )
+    k = topic_count(reviews)
+    topics = np.random.default_rng(42).gamma(100, 0.01, (k, len(terms)))
+
+    def expected_uses(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+        total = np.zeros_like(topics)
+        for batch in batches:
+            _, shares, _ = _infer_mixes(batch["term_nos"], topics)
+            term = matrices.flat_values(batch["term_nos"])
+            total += [np.bincount(term, own, len(terms)) for own in shares]
+        return (total,)
+
+    for _ in range(LDA_PASSES if terms else 0):
+        topics = 1 / k + scaling.sum_over_partitions(encoded.select("term_nos"), expected_uses)[0]
+    return terms, encoded, topics
+
+
+def _infer_mixes(term_nos: pa.Array, topics: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each review's Dirichlet weights, each topic's share of each term use, and that use's fit."""
+    review, term = matrices.owners(term_nos), matrices.flat_values(term_nos)
+    term_fits = np.exp(_expected_logs(topics)).take(term, axis=1)
+    mixes = np.ones((len(term_nos), len(topics)))
+    for _ in range(LDA_STEPS):
+        shares = np.exp(_expected_logs(mixes)).T.take(review, axis=1) * term_fits
+        shares /= shares.sum(axis=0)
+        mixes = 1 / len(topics) + np.array([np.bincount(review, own, len(mixes)) for own in shares]).T
+    fits = (np.exp(_expected_logs(mixes)).T.take(review, axis=1) * term_fits).sum(axis=0)
+    return mixes, shares, fits
+
+
+def _expected_logs(dirichlet: np.ndarray) -> np.ndarray:
+    """The expected logarithm of each probability, for a Dirichlet distribution in each row."""
+
+    def digamma(x: np.ndarray) -> np.ndarray:
+        far = x + 4
+        series = np.log(far) - 0.5 / far - (1 / 12 - 1 / (120 * far * far)) / (far * far)
+        return series - sum(1 / (x + step) for step in range(4))
+
+    return digamma(dirichlet) - digamma(dirichlet.sum(axis=1, keepdims=True))
+
+
+def _divergence(dirichlet: np.ndarray, prior: float) -> float:
+    """The Kullback-Leibler divergences of the rows from a symmetric prior, added up."""
+    log_gamma, width = np.vectorize(math.lgamma, otypes=[float]), dirichlet.shape[1]
+    own = log_gamma(dirichlet.sum(axis=1)).sum() - log_gamma(dirichlet).sum()
+    flat = len(dirichlet) * (math.lgamma(prior * width) - width * math.lgamma(prior))
+    return own - flat + ((dirichlet - prior) * _expected_logs(dirichlet)).sum()

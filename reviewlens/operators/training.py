@@ -24,6 +24,9 @@ SEED = 42
 
 # A copy needs enough rows to learn something, and few enough to finish a pass in good time.
 FEWEST_ROWS, MOST_ROWS = 1_000, 500_000
+# Copies of the model for inputs between those bounds. It is not taken from the cluster, so that
+# the same input gives the same model anywhere.
+USUAL_COPIES = 8
 MAX_LABELS = 500
 BATCH_SIZE = 128
 BIAS = "<always>"
@@ -47,7 +50,7 @@ def training_passes(
     """
     storage.ensure_checkpoint_dir(examples.sparkSession)
     context = examples.sparkSession.sparkContext
-    partitions = max(min(context.defaultParallelism, rows // FEWEST_ROWS), rows // MOST_ROWS + 1)
+    partitions = max(min(USUAL_COPIES, rows // FEWEST_ROWS), rows // MOST_ROWS + 1)
     shuffled = (
         examples.repartition(partitions, *key)
         .sortWithinPartitions(F.xxhash64(*key))
@@ -113,6 +116,7 @@ class SoftmaxClassifier:
         passes: int,
         learning_rate: float,
         labels: Sequence[str] | None = None,
+        min_count: int = 2,
     ) -> list[Self]:
         """The model after each pass over a checkpoint of ``key``, ``features`` and ``label``."""
         sizes = label_sizes(examples, "label")
@@ -121,7 +125,7 @@ class SoftmaxClassifier:
             examples.select(F.explode("features").alias("feature"))
             .groupBy("feature")
             .count()
-            .where(F.col("count") > 1)
+            .where(F.col("count") >= min_count)
             .orderBy(F.desc("count"), "feature")
             .limit(max_features - 1)
             .toArrow()
