@@ -38,10 +38,14 @@ SPARK_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Checkpoint files are cleared away once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SENTIMENT_MARKS = {"positive": "+", "neutral": "=", "negative": "-"}
+
 JOB_MODULES = (
     pages,
     deliveries,
@@ -62,7 +66,7 @@ JOB_MODULES = (
 # A job is any public function of a session and an input folder, except for these steps of jobs.
 SHARED_STEPS = """
     prepared_reviews lemmatized_reviews scored_reviews stop_words_or_default stored_index
-    update_stage
+    saved_word_vectors update_stage
 """.split()
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -114,24 +118,22 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     result.write.parquet(f"{version}/table")
     stored = spark.read.parquet(f"{version}/table")
     stored.agg(F.count("*").alias("rows")).write.json(f"{version}/report")
-    stored.show(options.show, truncate=60)
+    shown = stored.select(options.columns or stored.columns)
+    shown.orderBy(options.order_by or shown.columns[0]).show(options.show, truncate=60)
     print(f"Stored in {version}/table")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the stages that are not finished yet, or run the named ones again."""
     for stage in options.stage:
-        job, _ = stages.STAGES[stage]
-        job(spark, options.input, options.output)
+        stages.STAGES[stage](spark, options.input, options.output)
     if not options.stage:
         stages.run_all_stages(spark, options.input, options.output).show(truncate=False)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer questions about one product from the stored search index."""
-    whole = questions.stored_index(spark, options.input, options.output, with_tone=True)
-    own = F.col("product_code") == options.product
-    index = questions.SearchIndex(*(table.where(own) for table in whole))
+    index = questions.stored_index(spark, options.input, options.output, with_tone=True)
     stop_words = preprocessing.stop_words_or_default(spark, options.input)
     asked = spark.createDataFrame(
         [(number, options.product, question) for number, question in enumerate(options.question)],
@@ -144,7 +146,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
         for row in found.orderBy("question_id", "answer_no").collect():
             if row.answer_no == 1:
                 print(f"\n{row.question}")
-            print(f"  {row.stars or '     '} {row.sentiment:8} {row.score:.2f}  {row.excerpt}")
+            tone = f"{SENTIMENT_MARKS[row.sentiment]} {row.sentiment:8}"
+            print(f"  {row.stars or '     '} {tone} {row.score:.2f}  {row.excerpt}")
     if "summary" in modes:
         found = questions.overview_answers(routed, index, stop_words)
         for row in found.orderBy("question_id").collect():
@@ -176,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name", choices=JOBS, metavar="NAME", help="a name from 'list'")
     job.add_argument("--show", type=int, default=10, metavar="ROWS")
+    job.add_argument("--columns", nargs="+", help="the columns to show; by default all")
+    job.add_argument("--order-by", nargs="+", help="how to order them; by default the first column")
     ask = add("ask", _ask)
     ask.add_argument("--product", required=True, help="the product's code")
     ask.add_argument("question", nargs="+")

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +24,6 @@ log = logging.getLogger(__name__)
 
 HINDI = "hi"
 
-# A minimal list of English function words, for use when no stop_words table is given.
-BASIC_STOP_WORDS = """
-    the a an and or but in on at to for of with by from as is was are were been be have has had
-    do does did will would should could may might must can this that these those i you he she it
-    we they what which who when where why how
-""".split()
-
 # Regular English noun endings, as (plural, singular).
 PLURAL_ENDINGS = (
     ("men", "man"),
@@ -64,7 +58,9 @@ def preprocess_reviews(
     if missing:
         raise storage.InputError(f"{path} lacks the column(s) {', '.join(sorted(missing))}.")
 
-    version = storage.new_version(f"{output_dir or storage.scratch_folder(spark)}/preprocessed")
+    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
+    folder = f"{output_dir or storage.scratch_folder(spark)}/preprocessed"
+    version = storage.new_version(folder, inputs)
     prepared = lemmatized_reviews(spark, data_dir).select(*PREPARED_COLUMNS)
     prepared.write.parquet(f"{version}/table")
     stored = spark.read.parquet(f"{version}/table")
@@ -79,11 +75,17 @@ def preprocess_reviews(
     return stored
 
 
-def prepared_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct reviews, parsed, translated and cut into tokens, without storing them.
+def prepared_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The distinct reviews, parsed, translated and cut into tokens.
 
-    Jobs that only report start from here, and Spark computes just the columns that they read.
+    Jobs that only report start from here. They read the stage in ``output_dir`` if it is current;
+    otherwise Spark computes just the columns that they need, and nothing is stored.
     """
+    stored = storage.reusable_stage(spark, data_dir, output_dir, "preprocessed")
+    if stored is not None:
+        return stored
     reviews = spark.read.schema(schemas.REVIEWS).parquet(f"{data_dir}/reviews.parquet")
     return prepare(first_copies(scaling.spread(reviews, "row_id")), data_dir)
 
@@ -111,12 +113,13 @@ def prepare(reviews: DataFrame, data_dir: str) -> DataFrame:
 
 
 def stop_words_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of function words, or a short English list where there is none."""
+    """The table of function words, or Spark's English list where there is none."""
     path = f"{data_dir}/stop_words.parquet"
     if storage.list_paths(spark, path):
         return spark.read.schema(schemas.STOP_WORDS).parquet(path)
-    log.warning("There is no table %s; going on with a short English list.", path)
-    return spark.createDataFrame([(word, "en") for word in BASIC_STOP_WORDS], schemas.STOP_WORDS)
+    log.warning("There is no table %s; going on with Spark's English list.", path)
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.createDataFrame([(word, "en") for word in words], schemas.STOP_WORDS)
 
 
 # Deduplication and parsing

@@ -126,11 +126,14 @@ def class_shares() -> list[Column]:
     ]
 
 
-def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared reviews with their tone, without storing them."""
+def scored_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The prepared reviews with their tone, from the stages in ``output_dir`` as far as current."""
+    stored = storage.reusable_stage(spark, data_dir, output_dir, "sentiment")
+    if stored is not None:
+        return stored
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
-    return score_sentiment(preprocessing.prepared_reviews(spark, data_dir), lexicon)
+    return score_sentiment(preprocessing.prepared_reviews(spark, data_dir, output_dir), lexicon)
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +153,7 @@ def score_review_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the stage that gives every review its tone, and the label that its stars imply."""
+    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["sentiment"])
     if output_dir is None:
         output_dir = storage.scratch_folder(spark)
         preprocessing.preprocess_reviews(spark, data_dir, output_dir)
@@ -195,7 +199,7 @@ def score_review_sentiment(
         )
     )
 
-    version = storage.new_version(f"{output_dir}/sentiment")
+    version = storage.new_version(f"{output_dir}/sentiment", inputs)
     scored.write.parquet(f"{version}/table")
     stored = spark.read.parquet(f"{version}/table")
     stored.agg(
@@ -211,7 +215,9 @@ def score_review_sentiment(
 # Reports per product
 
 
-def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_distribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Three rows per product: the size, share and range of scores of each sentiment class."""
     figures = F.struct(
         F.count("*").alias("reviews"),
@@ -221,7 +227,7 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reviews = F.coalesce("own.reviews", F.lit(0))
     return (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .groupBy("product_code", "sentiment")
         .agg(figures.alias("figures"))
         .groupBy("product_code")
@@ -243,12 +249,12 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extreme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each product's five most positive, five most negative and first five neutral reviews."""
     strength = F.when(F.col("sentiment") == "neutral", 0.0).otherwise(F.abs("compound"))
     by_strength = Window.partitionBy("product_code", "sentiment").orderBy(strength.desc(), "row_id")
     return (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .withColumn("preview", F.concat(F.substring("review", 1, 100), F.lit("...")))
         .withColumn("rank_no", F.row_number().over(by_strength))
         .where(F.col("rank_no") <= 5)
@@ -256,9 +262,11 @@ def extreme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compound_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each product's sentiment scores in 30 bins."""
-    return histogram(scored_reviews(spark, data_dir), "compound", ["product_code"])
+    return histogram(scored_reviews(spark, data_dir, output_dir), "compound", ["product_code"])
 
 
 def histogram(frame: DataFrame, score: str, keys: Sequence[str], bins: int = 30) -> DataFrame:
@@ -295,7 +303,9 @@ def histogram(frame: DataFrame, score: str, keys: Sequence[str], bins: int = 30)
     )
 
 
-def rating_box_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_box_by_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Exact quartiles, whiskers and outliers of the star ratings per product and sentiment.
 
     The quartiles come from the count of each rating, so no product's reviews are ever sorted.
@@ -304,7 +314,7 @@ def rating_box_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     quartiles = F.percentile(rating, [0.25, 0.5, 0.75], F.col("count"))
     within_fences = rating.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
     return (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .where(rating.isNotNull())
         .groupBy("product_code", "sentiment", "rating_score")
         .count()
@@ -322,10 +332,12 @@ def rating_box_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_review_trend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each product's review volume, rating and tone by the month of the reviews' own dates."""
     return (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .where(F.col("date_parsed").isNotNull())
         .groupBy("product_code", F.trunc("date_parsed", "month").alias("month_start"))
         .agg(
@@ -339,11 +351,13 @@ def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def colour_variant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def colour_variant_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rating and tone per product and colour, with 'Fog_Grey' and 'FOG GREY' taken together."""
     colour_key = F.regexp_replace(F.lower(F.coalesce("colour", F.lit(""))), r"[^\p{L}\p{Nd}]++", "")
     return (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .groupBy("product_code", colour_key.alias("colour_key"))
         .agg(
             F.count("*").alias("reviews"),
@@ -357,10 +371,12 @@ def colour_variant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports over all products
 
 
-def lexicon_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_confusion_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How the lexicon's classes agree with those that the stars imply."""
     labelled = (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .where(F.col("rating_score").isNotNull())
         .withColumn("sentiment_label", rating_label(F.col("rating_score")))
     )
@@ -384,11 +400,13 @@ def confusion_matrix(labelled: DataFrame, predicted: str) -> DataFrame:
     )
 
 
-def approx_compound_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_compound_quartiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The quartiles of the sentiment score for each star rating, to a rank error of 0.1 percent."""
     quartiles = F.percentile_approx("compound", [0.25, 0.5, 0.75], accuracy=1_000)
     return (
-        scored_reviews(spark, data_dir)
+        scored_reviews(spark, data_dir, output_dir)
         .where(F.col("rating_score").isNotNull())
         .groupBy("rating_score")
         .agg(F.count("*").alias("reviews"), quartiles.alias("quartiles"))

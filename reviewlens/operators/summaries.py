@@ -46,11 +46,13 @@ REPORT_HEADINGS = {
 # Sentence scores and extractive summaries
 
 
-def textrank_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def textrank_sentence_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The sentences of each longer review, scored by their centrality among each other."""
     stop_words = preprocessing.stop_words_or_default(spark, data_dir)
     return (
-        score_by_textrank(preprocessing.prepared_reviews(spark, data_dir), stop_words)
+        score_by_textrank(preprocessing.prepared_reviews(spark, data_dir, output_dir), stop_words)
         .select("row_id", F.posexplode_outer("textrank").alias("sentence_no", "score"))
         .where(F.col("sentence_no").isNotNull())
     )
@@ -108,12 +110,14 @@ def score_by_textrank(
     )
 
 
-def frequency_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_sentence_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The sentences of each longer review, scored by how frequent their words are in it."""
     stop_words = preprocessing.stop_words_or_default(spark, data_dir)
     by_sentence = F.posexplode(F.arrays_zip("word_counts", "frequency"))
     return (
-        score_by_frequency(preprocessing.prepared_reviews(spark, data_dir), stop_words)
+        score_by_frequency(preprocessing.prepared_reviews(spark, data_dir, output_dir), stop_words)
         .select("row_id", by_sentence.alias("sentence_no", "own"))
         .select(
             "row_id",
@@ -272,10 +276,12 @@ def _opinions(sentences: Column) -> Column:
     return F.array_compact(F.transform(sentences, weigh))
 
 
-def pros_cons_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def pros_cons_sentences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The sentences that praise or fault a product."""
     return (
-        preprocessing.prepared_reviews(spark, data_dir)
+        preprocessing.prepared_reviews(spark, data_dir, output_dir)
         .select("row_id", "product_code", F.inline(_opinions(F.col("sentences"))))
         .select(
             "row_id",
@@ -289,9 +295,9 @@ def pros_cons_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pros_cons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each product's 15 most repeated pros and 15 most repeated cons."""
-    return rank_pros_cons(preprocessing.prepared_reviews(spark, data_dir))
+    return rank_pros_cons(preprocessing.prepared_reviews(spark, data_dir, output_dir))
 
 
 def rank_pros_cons(reviews: DataFrame, k: int = 15) -> DataFrame:
@@ -359,9 +365,11 @@ def recommendation_score(avg_rating: Column, avg_compound: Column) -> Column:
     return F.coalesce(avg_rating * 10, F.lit(0.0)) + (avg_compound + 1) * 25
 
 
-def product_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each product's key figures, a recommendation score from stars and tone, and a verdict."""
-    return _verdicts(sentiment.scored_reviews(spark, data_dir))
+    return _verdicts(sentiment.scored_reviews(spark, data_dir, output_dir))
 
 
 def _verdicts(scored: DataFrame) -> DataFrame:

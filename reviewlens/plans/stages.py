@@ -27,19 +27,15 @@ from reviewlens.sources import storage
 
 log = logging.getLogger(__name__)
 
-# Each stage's job, and the input tables whose change puts it out of date.
 STAGES = {
-    "preprocessed": (
-        preprocessing.preprocess_reviews,
-        ["reviews", "stop_words", "translations", "word_forms"],
-    ),
-    "annotated": (annotation.annotate_reviews, ["entity_names"]),
-    "sentiment": (sentiment.score_review_sentiment, ["sentiment_lexicon"]),
-    "topics": (topics.model_review_topics, []),
-    "embeddings": (embeddings.embed_reviews, []),
-    "summaries": (summaries.summarize_reviews, []),
-    "answers": (questions.answer_questions, ["questions"]),
-    "reports": (summaries.product_summary_report, []),
+    "preprocessed": preprocessing.preprocess_reviews,
+    "annotated": annotation.annotate_reviews,
+    "sentiment": sentiment.score_review_sentiment,
+    "topics": topics.model_review_topics,
+    "embeddings": embeddings.embed_reviews,
+    "summaries": summaries.summarize_reviews,
+    "answers": questions.answer_questions,
+    "reports": summaries.product_summary_report,
 }
 
 
@@ -61,7 +57,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
         run.result()
 
     counts, source = [], "reviews"
-    for stage, (job, _) in STAGES.items():
+    for stage, job in STAGES.items():
         if stage != "reports":
             table = spark.read.parquet(f"{storage.current_stage(spark, output_dir, stage)}/table")
             counts.append(
@@ -78,14 +74,13 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def update_stage(spark: SparkSession, data_dir: str, output_dir: str, stage: str) -> None:
-    """Run a stage, unless it is finished and newer than its inputs and the stages before it."""
-    job, tables = STAGES[stage]
-    inputs = [f"{data_dir}/{table}.parquet" for table in tables]
+    """Run a stage, unless it is finished, made of today's input, and newer than those before it."""
+    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS.get(stage, ()))
     if version := storage.current_stage(spark, output_dir, stage, inputs):
         log.info("Reusing %s", version)
     else:
         log.info("Running the stage '%s'", stage)
-        job(spark, data_dir, output_dir)
+        STAGES[stage](spark, data_dir, output_dir)
 
 
 def latest_stage_statistics(

@@ -3,23 +3,32 @@
 Every run of a job writes to a new version folder, ``<output_dir>/<name>/<UTC time>/``, and writes
 its ``report`` last. Readers take the newest version whose report is complete. So a rerun replaces
 a result in one step, a run that dies leaves the previous result in place, and nothing is deleted.
+The folder's name ends with a digest of the input files, which tells whether it is still current.
 """
 
 import logging
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkFiles
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 # The stages that hold one row per review, each with all columns of the one before it.
 STAGE_CHAIN = ("preprocessed", "annotated", "sentiment", "topics")
+# The input tables that a stage reads beyond those of the stages before it.
+STAGE_INPUTS = {
+    "preprocessed": ("reviews", "stop_words", "translations", "word_forms"),
+    "annotated": ("entity_names",),
+    "sentiment": ("sentiment_lexicon",),
+    "answers": ("questions",),
+}
 
 VERSION_FORMAT = "%Y%m%dT%H%M%S%fZ"
 
@@ -29,13 +38,16 @@ class InputError(Exception):
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``checkpoint()`` at the folder that all executors share, and return that folder."""
+    """Point ``checkpoint()`` at the folder that all executors share, and return that folder.
+
+    A local session without the setting uses Spark's own folder, which goes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="reviewlens-")
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -46,23 +58,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/reviewlens-{uuid.uuid4()}"
 
 
-def list_paths(spark: SparkSession, folder: str, pattern: str = "") -> dict[str, datetime]:
-    """The paths that match a glob ``pattern`` in ``folder``, with the time of their last change.
+def list_paths(spark: SparkSession, folder: str, pattern: str = "") -> dict[str, bool]:
+    """The paths that match a glob ``pattern`` in ``folder``, and whether each is a folder.
 
     Without a pattern that is ``folder`` itself, or nothing if it does not exist.
     """
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(folder))
     glob = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal_folder}/{pattern}")
     matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return {
-        match.getPath().toString(): datetime.fromtimestamp(match.getModificationTime() / 1000, UTC)
-        for match in matches
-    }
+    return {match.getPath().toString(): match.isDirectory() for match in matches}
+
+
+def input_digest(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A digest of the path, size and time of every file of some tables, at any depth.
+
+    It changes when a file is added, removed or replaced, or when the tables lie elsewhere.
+    """
+    paths = [f"{data_dir}/{table}.parquet" for table in tables]
+    paths = [path for path in paths if list_paths(spark, path)]
+    if not paths:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
 
 
-def new_version(folder: str) -> str:
-    """The path for a new version of the result in ``folder``."""
-    return f"{folder}/{datetime.now(UTC).strftime(VERSION_FORMAT)}"
+def new_version(folder: str, inputs: str = "") -> str:
+    """The path for a new version of the result in ``folder``, made of ``inputs`` (a digest)."""
+    return f"{folder}/{datetime.now(UTC).strftime(VERSION_FORMAT)}{inputs}"
 
 
 def finished_versions(spark: SparkSession, folder: str, last_table: str = "report") -> list[str]:
@@ -71,21 +94,16 @@ def finished_versions(spark: SparkSession, folder: str, last_table: str = "repor
     return sorted(f"{folder}/{marker.split('/')[-3]}" for marker in markers)
 
 
-def current_version(spark: SparkSession, folder: str, inputs: Sequence[str] = ()) -> str | None:
-    """The newest finished version in ``folder``, unless one of the ``inputs`` changed since."""
+def current_version(spark: SparkSession, folder: str, inputs: str | None = None) -> str | None:
+    """The newest finished version in ``folder``, unless it was made of other ``inputs``."""
     versions = finished_versions(spark, folder)
-    if not versions:
+    if not versions or inputs not in (None, versions[-1].rpartition("Z")[2]):
         return None
-    started = datetime.strptime(versions[-1].split("/")[-1], VERSION_FORMAT).replace(tzinfo=UTC)
-    for path in inputs:
-        changes = list_paths(spark, path) | list_paths(spark, path, "*")
-        if any(changed > started for changed in changes.values()):
-            return None
     return versions[-1]
 
 
 def current_stage(
-    spark: SparkSession, output_dir: str, stage: str, inputs: Sequence[str] = ()
+    spark: SparkSession, output_dir: str, stage: str, inputs: str | None = None
 ) -> str | None:
     """The current version of a stage, unless a stage before it was run again since."""
     version = current_version(spark, f"{output_dir}/{stage}", inputs)
@@ -97,6 +115,19 @@ def current_stage(
     return version
 
 
+def reusable_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stage: str
+) -> DataFrame | None:
+    """The table of a stage, if it and the first stage were made of what ``data_dir`` now holds."""
+    if output_dir is None or not current_stage(spark, output_dir, stage):
+        return None
+    for name in dict.fromkeys([STAGE_CHAIN[0], stage]):
+        inputs = input_digest(spark, data_dir, STAGE_INPUTS.get(name, ()))
+        if not (version := current_stage(spark, output_dir, name, inputs)):
+            return None
+    return spark.read.parquet(f"{version}/table")
+
+
 def latest_stage(
     spark: SparkSession, output_dir: str, stages: Sequence[str], columns: Sequence[str] = ()
 ) -> tuple[str, DataFrame]:
