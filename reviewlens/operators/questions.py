@@ -1,15 +1,18 @@
 """Answering shoppers' questions from the reviews of the product they ask about.
 
-Each product has its own TF-IDF index: three stored tables of its reviews, its vocabulary and the
-weighted postings. Questions with the same product and search words are searched only once.
+Each product has its own TF-IDF index: its rows in stored tables of reviews, vocabularies and
+weighted postings. The tables are partitioned by a hash bucket of the product, so a search reads
+only the buckets asked about. Questions with the same product and words are searched only once.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,18 @@ from reviewlens.sources import schemas, storage
 INDEX_TERMS = 5_000
 # Index entries, and question terms, in one search task.
 POSTINGS_PER_TILE = 50_000
+# The index gets a bucket for this many reviews, up to a number of folders that still lists quickly.
+REVIEWS_PER_BUCKET, MAX_BUCKETS = 100_000, 10_000
+# The longest list of hits; the index holds that many first reviews of each product to fill it.
+MAX_HITS = 20
+
+INDEX_SCHEMAS = {
+    "documents": """row_id bigint, product_code string, cleaned_text string, rating_score double,
+        sentiment string""",
+    "vocabulary": "product_code string, term string, idf double",
+    "postings": "row_id bigint, term string, product_code string, idf double, weight double",
+    "products": "product_code string, documents bigint, terms bigint, first_ids array<bigint>",
+}
 
 # Kinds of question, with the text fragments that give each away.
 QUESTION_TYPES = {
@@ -55,23 +70,38 @@ OVERVIEW_CUES = ("summary", "overall")
 
 # What shoppers commonly want to know about any product.
 STANDARD_QUESTIONS = (
-    "How is the battery life?",
-    "What do customers say about the camera quality?",
-    "Are there any problems with this product?",
-    "What are the main advantages?",
-    "Should I buy this product?",
+    "Does it hold its charge through a working day?",
+    "Which defects or complaints keep coming up?",
+    "What do owners love most about it?",
+    "Is it good value for the money?",
+    "Did the package arrive on time and undamaged?",
 )
 
 ANSWER_COLUMNS = "answer_no question_type row_id score rating_score stars sentiment excerpt".split()
 
 # Questions on one product with the same search words are one query.
 _QUERY = ["product_code", "wording"]
+_INDEX_INPUTS = ["reviews", "stop_words", "translations"]
 
 
 class SearchIndex(NamedTuple):
     documents: DataFrame
     vocabulary: DataFrame
     postings: DataFrame
+    products: DataFrame
+    buckets: int
+
+    def narrowed_to(self, questions: DataFrame) -> Self:
+        """The part of the index that holds the products of ``questions``."""
+        if self.buckets == 1:
+            return self
+        asked = questions.select(_bucket(self.buckets)).distinct().collect()
+        wanted = F.col("bucket").isin([row.bucket for row in asked])
+        return self._replace(**{name: getattr(self, name).where(wanted) for name in INDEX_SCHEMAS})
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("product_code"), F.lit(buckets)).cast("int").alias("bucket")
 
 
 # What a question asks for
@@ -135,10 +165,12 @@ def build_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store a TF-IDF index of each product's reviews; later searches reuse it."""
+    inputs = storage.input_digest(spark, data_dir, _INDEX_INPUTS)
+    folder = f"{output_dir or storage.scratch_folder(spark)}/search_index"
     reviews = preprocessing.prepared_reviews(spark, data_dir)
     stop_words = preprocessing.stop_words_or_default(spark, data_dir)
-    version = storage.new_version(f"{output_dir or storage.scratch_folder(spark)}/search_index")
-    return write_index(reviews, stop_words, version).postings
+    index = write_index(reviews, stop_words, storage.new_version(folder, inputs))
+    return index.postings.drop("bucket")
 
 
 def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchIndex:
@@ -148,41 +180,78 @@ def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchI
     if "sentiment" not in reviews.columns:
         reviews = reviews.withColumn("sentiment", F.lit(None).cast("string"))
     shown = reviews.select("row_id", "product_code", "cleaned_text", "rating_score", "sentiment")
-    topics.with_terms(shown, "cleaned_text", stop_words).write.parquet(f"{path}/documents")
-    documents = spark.read.parquet(f"{path}/documents")
+    documents = topics.with_terms(shown, "cleaned_text", stop_words).checkpoint()
+    vocabulary = topics.product_vocabularies(documents, INDEX_TERMS).checkpoint()
+    buckets = min(documents.count() // REVIEWS_PER_BUCKET + 1, MAX_BUCKETS)
+
+    place = F.row_number().over(Window.partitionBy("product_code").orderBy("row_id"))
+    first_ids = (
+        documents.select("product_code", "row_id", place.alias("place"))
+        .where(F.col("place") <= MAX_HITS)
+        .groupBy("product_code")
+        .agg(F.sort_array(F.collect_list("row_id")).alias("first_ids"))
+    )
+    products = (
+        documents.groupBy("product_code")
+        .agg(F.count("*").alias("documents"))
+        .join(first_ids, "product_code")
+        .join(vocabulary.groupBy("product_code").agg(F.count("*").alias("terms")), "product_code", "left")
+        .fillna(0, "terms")
+    )
+    tables = {
+        "documents": (documents.drop("terms"), "row_id"),
+        "vocabulary": (vocabulary.select("product_code", "term", "idf"), "term"),
+        "postings": (topics.product_term_weights(documents, vocabulary).drop("reviews", "term_count"), "term"),
+        "products": (products, "product_code"),
+    }
+
+    def store(name: str) -> None:
+        table, order = tables[name]
+        (
+            table.select("*", _bucket(buckets))
+            # Rebalancing gathers each bucket, but splits that of a best seller over several tasks.
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", "product_code", order)
+            .write.partitionBy("bucket")
+            .parquet(f"{path}/{name}")
+        )
 
-    topics.product_vocabularies(documents, INDEX_TERMS).write.parquet(f"{path}/vocabulary")
-    vocabulary = spark.read.parquet(f"{path}/vocabulary")
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(store), name) for name in tables]:
+            write.result()
+    spark.range(0, 1, 1, 1).select(F.lit(buckets).alias("buckets")).write.json(f"{path}/layout")
+    index = read_index(spark, path)
+    index.products.select("product_code", "documents", "terms").write.json(f"{path}/report")
+    return index
 
-    weights = topics.product_term_weights(documents, vocabulary)
-    weights.select("row_id", "term", "product_code", "idf", "weight").write.parquet(
-        f"{path}/postings"
-    )
 
-    terms = vocabulary.groupBy("product_code").agg(F.count("*").alias("terms"))
-    sizes = documents.groupBy("product_code").agg(F.count("*").alias("documents"))
-    sizes.join(terms, "product_code", "left").fillna(0, "terms").write.json(f"{path}/report")
-    return SearchIndex(documents, vocabulary, spark.read.parquet(f"{path}/postings"))
+def read_index(spark: SparkSession, path: str) -> SearchIndex:
+    """The index that ``write_index`` stored under ``path``."""
+    tables = {
+        name: spark.read.schema(f"{schema}, bucket int").parquet(f"{path}/{name}")
+        for name, schema in INDEX_SCHEMAS.items()
+    }
+    (layout,) = spark.read.schema("buckets int").json(f"{path}/layout").collect()
+    return SearchIndex(**tables, buckets=layout.buckets)
 
 
 def stored_index(
     spark: SparkSession, data_dir: str, output_dir: str | None, with_tone: bool
 ) -> SearchIndex:
-    """The index in ``output_dir``, built now if it is missing or older than its input.
+    """The index in ``output_dir``, built now if it is missing or was made of other input.
 
     Answers need the tone of the reviews and plain searches do not, so there is an index for each.
     """
     name = "answer_index" if with_tone else "search_index"
-    tables = [
-        "reviews", "stop_words", "translations", *(["sentiment_lexicon"] if with_tone else [])
-    ]
     folder = f"{output_dir or storage.scratch_folder(spark)}/{name}"
-    version = storage.current_version(spark, folder, [f"{data_dir}/{t}.parquet" for t in tables])
-    if version:
-        return SearchIndex(*(spark.read.parquet(f"{version}/{t}") for t in SearchIndex._fields))
+    tables = [*_INDEX_INPUTS, "sentiment_lexicon"] if with_tone else _INDEX_INPUTS
+    inputs = storage.input_digest(spark, data_dir, tables)
+    if version := storage.current_version(spark, folder, inputs):
+        return read_index(spark, version)
     read = sentiment.scored_reviews if with_tone else preprocessing.prepared_reviews
     stop_words = preprocessing.stop_words_or_default(spark, data_dir)
-    return write_index(read(spark, data_dir), stop_words, storage.new_version(folder))
+    reviews = read(spark, data_dir, output_dir)
+    return write_index(reviews, stop_words, storage.new_version(folder, inputs))
 
 
 # Searching
@@ -200,31 +269,37 @@ def search_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def search(questions: DataFrame, index: SearchIndex, k: int) -> DataFrame:
+def search(
+    questions: DataFrame, index: SearchIndex, k: int, with_reviews: bool = False
+) -> DataFrame:
     """Each routed question once per hit, with the hit's ``rank_no``, ``row_id`` and ``score``.
 
+    ``with_reviews`` adds the hit's text, rating and tone. Joins on a popular product, term or
+    review are split by Spark's adaptive execution.
+
     A join on the term would emit nearly every pair of a popular product's questions and reviews.
     Instead both are cut into tiles, and a tile emits only each query's best reviews. Where fewer
     than ``k`` reviews match, the product's first reviews fill the list with a score of 0.
     """
+    if k > MAX_HITS:
+        raise ValueError(f"The index can fill lists of at most {MAX_HITS} hits.")
     storage.ensure_checkpoint_dir(questions.sparkSession)
     wording = F.array_join(F.filter("query_words", lambda word: F.length(word) > 1), " ")
     asked = questions.withColumn("wording", wording).checkpoint()
     queries = asked.select(*_QUERY).distinct()
+    index = index.narrowed_to(asked)
 
     words = F.split("wording", " ")
     uses = queries.select(
         *_QUERY, F.explode(F.concat(words, text.adjacent_pairs(words))).alias("term")
     )
     term = ["product_code", "term"]
-    vocabulary = index.vocabulary.select(*term, "idf", "doc_count")
-    known = scaling.skew_safe_join(uses, vocabulary, term, salt_by=["wording"])
+    known = uses.join(index.vocabulary.select(*term, "idf"), term)
     weights = topics.unit_weights(known, _QUERY).checkpoint()
-    needed = weights.groupBy(*term).agg(F.max("doc_count").alias("count"))
-    postings = scaling.skew_safe_join(index.postings, needed, term, "left_semi", key_counts=needed)
+    postings = index.postings.join(weights, term, "left_semi").select(*term, "row_id", "weight")
     matches = scaling.compare_in_tiles(
         weights.select(*_QUERY, "term", "weight"),
-        postings.drop("idf").checkpoint(),
+        postings.checkpoint(),
         keys=["product_code"],
         ids=("wording", "row_id"),
         tile_rows=POSTINGS_PER_TILE,
@@ -232,15 +307,9 @@ def search(questions: DataFrame, index: SearchIndex, k: int) -> DataFrame:
         schema="product_code string, wording string, row_id bigint, score double",
     )
 
-    first_reviews = (
-        index.documents.select("product_code", "row_id")
-        .withColumn(
-            "place", F.row_number().over(Window.partitionBy("product_code").orderBy("row_id"))
-        )
-        .where(F.col("place") <= k)
-        .checkpoint()
+    fillers = queries.join(index.products, "product_code").withColumn(
+        "row_id", F.explode(F.slice("first_ids", 1, k))
     )
-    fillers = scaling.skew_safe_join(queries, first_reviews, ["product_code"], salt_by=["wording"])
     # Rounding lets scores that differ only by floating-point noise tie.
     best_first = Window.partitionBy(*_QUERY).orderBy(F.rint(F.col("score") * 1e9).desc(), "row_id")
     hits = (
@@ -251,7 +320,10 @@ def search(questions: DataFrame, index: SearchIndex, k: int) -> DataFrame:
         .where(F.col("rank_no") <= k)
         .checkpoint()
     )
-    return scaling.skew_safe_join(asked, hits, _QUERY, salt_by=["question_id"]).drop("wording")
+    if with_reviews:
+        shown = index.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
+        hits = hits.join(shown, "row_id")
+    return asked.join(hits, _QUERY).drop("wording")
 
 
 def _best_in_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
@@ -293,6 +365,7 @@ def answer_questions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the stage that answers each question with five reviews of fitting tone, as excerpts."""
+    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["answers"])
     if output_dir is None:
         output_dir = storage.scratch_folder(spark)
         preprocessing.preprocess_reviews(spark, data_dir, output_dir)
@@ -303,7 +376,7 @@ def answer_questions(
     questions = spark.read.schema(schemas.QUESTIONS).parquet(f"{data_dir}/questions.parquet")
     stop_words = preprocessing.stop_words_or_default(spark, data_dir)
 
-    version = storage.new_version(f"{output_dir}/answers")
+    version = storage.new_version(f"{output_dir}/answers", inputs)
     index = write_index(reviews, stop_words, f"{version}/index")
     answers = detailed_answers(route(questions.dropDuplicates(["question_id"]), stop_words), index)
     answers.select("question_id", *ANSWER_COLUMNS).write.parquet(f"{version}/table")
@@ -314,14 +387,16 @@ def answer_questions(
 
 
 def answer_standard_questions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    questions: Sequence[str] = STANDARD_QUESTIONS,
 ) -> DataFrame:
     """A list of common questions for every product, each answered by three of its reviews."""
     index = stored_index(spark, data_dir, output_dir, with_tone=True)
     return (
-        index.documents.select("product_code")
-        .distinct()
-        .withColumn("question", F.explode(F.lit(list(STANDARD_QUESTIONS))))
+        index.products.select("product_code")
+        .withColumn("question", F.explode(F.lit(list(dict.fromkeys(questions)))))
         .withColumn("question_id", F.concat_ws(" ", "product_code", "question"))
         .transform(route, preprocessing.stop_words_or_default(spark, data_dir))
         .transform(detailed_answers, index, k=3)
@@ -335,8 +410,7 @@ def detailed_answers(routed: DataFrame, index: SearchIndex, k: int = 5) -> DataF
     Twice as many are searched, so that a question for strengths or for problems can be answered
     from reviews of that tone. If none has it, the tone is ignored.
     """
-    hits = search(routed.where(F.col("mode") == "detail"), index, 2 * k)
-    reviews = index.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
+    hits = search(routed.where(F.col("mode") == "detail"), index, 2 * k, with_reviews=True)
     question_type = F.col("question_type")
     wanted_tone = F.when(question_type == "positive", "positive").when(
         question_type.isin("negative", "problem"), "negative"
@@ -344,8 +418,7 @@ def detailed_answers(routed: DataFrame, index: SearchIndex, k: int = 5) -> DataF
     fits = F.coalesce(F.col("sentiment") == wanted_tone, F.lit(False))
     question = Window.partitionBy("question_id")
     return (
-        scaling.skew_safe_join(hits, reviews, ["row_id"], salt_by=["question_id"])
-        .withColumn("any_fits", F.bool_or(fits).over(question))
+        hits.withColumn("any_fits", F.bool_or(fits).over(question))
         .where(fits | ~F.col("any_fits"))
         .withColumn("answer_no", F.row_number().over(question.orderBy("rank_no")))
         .where(F.col("answer_no") <= k)
@@ -365,9 +438,8 @@ def summary_answers(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def overview_answers(routed: DataFrame, index: SearchIndex, stop_words: DataFrame) -> DataFrame:
     """For each question of mode 'summary', its hits' figures, seven key words and three quotes."""
-    found = search(routed.where(F.col("mode") == "summary"), index, k=10)
-    reviews = index.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
-    hits = scaling.skew_safe_join(found, reviews, ["row_id"], salt_by=["question_id"]).checkpoint()
+    asked = routed.where(F.col("mode") == "summary")
+    hits = search(asked, index, k=10, with_reviews=True).checkpoint()
 
     words = F.filter(text.tokens(F.col("cleaned_text")), lambda token: token.rlike(r"\A\w{4,}\z"))
     by_use = F.struct(-F.col("count"), "first_use", "word")
