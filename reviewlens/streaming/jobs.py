@@ -5,28 +5,28 @@ returns its table. None sets a watermark, because a row counts however late it i
 never expires; use the RocksDB state store for large inputs.
 
 A table whose rows change is stored as a log: each batch appends the rows it changed with its
-``batch_no``, and the newest row of a key is the current one. A batch costs only as much as it
-changes, and one that is run again after a failure appends the same rows again, which is harmless.
+``batch_no``, and the newest row of a key is the current one. A batch that is run again after a
+failure appends the same rows again, which is harmless.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
 from reviewlens.operators import preprocessing, questions, sentiment, summaries
 from reviewlens.sources import pages, schemas, storage
+from reviewlens.sources.changelog import ChangeLog, current_rows
 
 # A backlog of files is worked off in at least this many batches, each of at most this many files.
 MIN_BATCHES, MAX_FILES_PER_BATCH = 3, 1_000
 
-COUNTED_TEXTS_SCHEMA = """
-    product_code string, text_hash binary, row_id bigint, rating_score double, batch_no bigint"""
+SCORED_SCHEMA = """
+    row_id bigint, product_code string, scraped_at timestamp, rating_score double,
+    cleaned_text string, compound double, sentiment string, batch_no bigint"""
+COUNTED_TEXTS_SCHEMA = "product_code string, text_hash binary, row_id bigint, rating_score double"
 PRODUCT_SCORES_SCHEMA = """
     product_code string, total_reviews bigint, avg_rating double, avg_compound double,
-    recommendation_score double, ratings bigint, rating_sum double, compound_ticks double,
-    batch_no bigint"""
+    recommendation_score double, ratings bigint, rating_sum double, compound_ticks double"""
 ANSWERS_SCHEMA = """
     question_id bigint, answer_no int, asked_at timestamp, row_id bigint, score double,
     sentiment string, excerpt string, batch_no bigint"""
@@ -37,6 +37,15 @@ def stream_score_reviews(
 ) -> DataFrame:
     """Clean and score each raw review as it arrives, and append it to a table exactly once."""
     folder = f"{output_dir or storage.scratch_folder(spark)}/scored_reviews"
+    _score_arrivals(spark, data_dir, folder)
+    return spark.read.schema(SCORED_SCHEMA).parquet(f"{folder}/table").drop("batch_no")
+
+
+def _score_arrivals(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Append the reviews that have arrived to ``<folder>/table``, scored.
+
+    Scoring runs batch by batch, where a lexicon of any size can be joined.
+    """
     inbox, files = _inbox(spark, f"{data_dir}/reviews.parquet", folder)
     reviews = (
         spark.readStream.schema(schemas.REVIEWS)
@@ -45,29 +54,32 @@ def stream_score_reviews(
     )
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+    _create_table(spark, f"{folder}/table", SCORED_SCHEMA)
 
-    scored = (
-        reviews.where(text.has_text(F.col("review")))
-        .transform(preprocessing.segment)
-        .transform(sentiment.score_sentiment, lexicon)
-        .select(
-            "row_id",
-            "product_code",
-            "scraped_at",
-            text.parse_rating(F.col("rating")).alias("rating_score"),
-            "cleaned_text",
-            "compound",
-            "sentiment",
+    def score(batch: DataFrame, batch_no: int) -> None:
+        scored = (
+            batch.where(text.has_text(F.col("review")))
+            .transform(preprocessing.segment)
+            .transform(sentiment.score_sentiment, lexicon)
+            .select(
+                "row_id",
+                "product_code",
+                "scraped_at",
+                text.parse_rating(F.col("rating")).alias("rating_score"),
+                "cleaned_text",
+                "compound",
+                "sentiment",
+            )
         )
-    )
+        _append_once(scored, f"{folder}/table", batch_no, ["row_id"])
+
     (
-        scored.writeStream.format("parquet")
+        reviews.writeStream.foreachBatch(score)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
-        .start(f"{folder}/table")
+        .start()
         .awaitTermination()
     )
-    return spark.read.schema(scored.schema).parquet(f"{folder}/table")
 
 
 def stream_daily_sentiment(
@@ -75,21 +87,16 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep the number and tone of the reviews scraped for each product on each UTC day."""
     folder = f"{output_dir or storage.scratch_folder(spark)}/daily_sentiment"
-    inbox, files = _inbox(spark, f"{data_dir}/reviews.parquet", folder)
-    reviews = (
-        spark.readStream.schema(schemas.REVIEWS)
-        .option("maxFilesPerTrigger", files)
-        .parquet(inbox)
+    _score_arrivals(spark, data_dir, f"{folder}/scored")
+    scored = (
+        spark.readStream.schema(SCORED_SCHEMA)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        .parquet(f"{folder}/scored/table")
     )
-    path = f"{data_dir}/sentiment_lexicon.parquet"
-    lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
 
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86_400).cast("int"))
     daily = (
-        reviews.where(text.has_text(F.col("review")))
-        .transform(preprocessing.segment)
-        .transform(sentiment.score_sentiment, lexicon)
-        .groupBy("product_code", utc_day.alias("scrape_day"))
+        scored.groupBy("product_code", utc_day.alias("scrape_day"))
         .agg(
             F.count("*").alias("reviews"),
             F.count_if(F.col("sentiment") == "positive").alias("positive"),
@@ -103,6 +110,7 @@ def stream_daily_sentiment(
         numbered = changed.withColumn("batch_no", F.lit(batch_no))
         numbered.write.mode("append").parquet(f"{folder}/table")
 
+    append_changes(spark.createDataFrame([], daily.schema).limit(0), -1)
     (
         daily.writeStream.outputMode("update")
         .foreachBatch(append_changes)
@@ -164,6 +172,7 @@ def stream_new_reviews(
         numbered = changed.withColumn("batch_no", F.lit(batch_no))
         numbered.write.mode("append").parquet(f"{folder}/table")
 
+    append_changes(spark.createDataFrame([], seen.schema).limit(0), -1)
     (
         seen.writeStream.outputMode("update")
         .foreachBatch(append_changes)
@@ -182,8 +191,8 @@ def stream_product_scores(
 
     A late copy with a lower ``row_id`` takes over its text's rating, so a total must be able to
     go back on what it counted, which a streaming aggregation cannot. The counted texts and the
-    totals are therefore tables. A batch reads them as they were before it and appends what it
-    changes, so running it again after a failure gives the same result.
+    totals are therefore change logs. A batch reads the buckets that it touches as they were before
+    it, and adds what it changes, so running it again after a failure gives the same result.
     """
     storage.ensure_checkpoint_dir(spark)
     folder = f"{output_dir or storage.scratch_folder(spark)}/product_scores"
@@ -195,20 +204,17 @@ def stream_product_scores(
     )
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
-    for table, schema in {"texts": COUNTED_TEXTS_SCHEMA, "table": PRODUCT_SCORES_SCHEMA}.items():
-        spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(f"{folder}/{table}")
+    key = ["product_code", "text_hash"]
+    texts = ChangeLog(spark, f"{folder}/texts", COUNTED_TEXTS_SCHEMA, key)
+    totals = ChangeLog(spark, f"{folder}/table", PRODUCT_SCORES_SCHEMA, ["product_code"])
 
-    key, sums = ["product_code", "text_hash"], [
-        "total_reviews", "ratings", "rating_sum", "compound_ticks"
-    ]
-    is_new, rating, old_rating = F.col("old_id").isNull(), F.col(
-        "rating_score"
-    ), F.col("old_rating")
+    sums = ["total_reviews", "ratings", "rating_sum", "compound_ticks"]
+    is_new = F.col("old_id").isNull()
+    rating, old_rating = F.col("rating_score"), F.col("old_rating")
+    rating_change = F.coalesce(rating, F.lit(0)) - F.coalesce(old_rating, F.lit(0))
+    ticks = F.rint(F.col("compound") * sentiment.TICKS)
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
-        earlier, this_batch = F.col("batch_no") < batch_no, F.lit(batch_no).cast("bigint")
-        texts = spark.read.schema(COUNTED_TEXTS_SCHEMA).parquet(f"{folder}/texts").where(earlier)
-        totals = spark.read.schema(PRODUCT_SCORES_SCHEMA).parquet(f"{folder}/table").where(earlier)
         arrivals = (
             preprocessing.prepare(preprocessing.first_copies(batch), data_dir)
             .transform(sentiment.score_sentiment, lexicon)
@@ -216,7 +222,7 @@ def stream_product_scores(
             .select(*key, "row_id", "rating_score", "compound")
             .checkpoint()
         )
-        known = current_rows(texts.join(arrivals, key, "left_semi"), key)
+        known = texts.read(before=batch_no, only=arrivals)
         changes = (
             arrivals.join(known.toDF(*key, "old_id", "old_rating"), key, "left")
             .where(is_new | (F.col("row_id") < F.col("old_id")))
@@ -225,18 +231,13 @@ def stream_product_scores(
         differences = changes.groupBy("product_code").agg(
             F.count_if(is_new).alias("total_reviews"),
             (F.count(rating) - F.count(old_rating)).alias("ratings"),
-            F.sum(
-                F.coalesce(rating, F.lit(0)) - F.coalesce(old_rating, F.lit(0))
-            ).alias("rating_sum"),
-            F.sum(F.when(is_new, F.rint(F.col("compound") * sentiment.TICKS))).alias(
-                "compound_ticks"
-            ),
+            F.sum(rating_change).alias("rating_sum"),
+            F.sum(F.when(is_new, ticks)).alias("compound_ticks"),
         )
         avg_rating = F.try_divide("rating_sum", "ratings")
         avg_compound = F.col("compound_ticks") / (F.col("total_reviews") * sentiment.TICKS)
         updated = (
-            totals.join(differences, "product_code", "left_semi")
-            .transform(current_rows, ["product_code"])
+            totals.read(before=batch_no, only=changes)
             .select("product_code", *sums)
             .unionByName(differences)
             .groupBy("product_code")
@@ -248,13 +249,11 @@ def stream_product_scores(
                     "recommendation_score": summaries.recommendation_score(
                         avg_rating, avg_compound
                     ),
-                    "batch_no": this_batch,
                 }
             )
         )
-        updated.write.mode("append").parquet(f"{folder}/table")
-        counted = changes.select(*key, "row_id", "rating_score", this_batch.alias("batch_no"))
-        counted.write.mode("append").parquet(f"{folder}/texts")
+        totals.write(updated, batch_no)
+        texts.write(changes.select(*key, "row_id", "rating_score"), batch_no)
 
     (
         reviews.writeStream.foreachBatch(absorb)
@@ -263,8 +262,7 @@ def stream_product_scores(
         .start()
         .awaitTermination()
     )
-    scores = spark.read.schema(PRODUCT_SCORES_SCHEMA).parquet(f"{folder}/table")
-    return current_rows(scores, ["product_code"]).drop("ratings", "rating_sum", "compound_ticks")
+    return totals.read().drop("ratings", "rating_sum", "compound_ticks")
 
 
 def stream_answer_questions(
@@ -281,22 +279,13 @@ def stream_answer_questions(
         .option("maxFilesPerTrigger", files)
         .parquet(inbox)
     )
-    spark.createDataFrame([], ANSWERS_SCHEMA).limit(0).write.mode("ignore").parquet(
-        f"{folder}/table"
-    )
+    _create_table(spark, f"{folder}/table", ANSWERS_SCHEMA)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
-        stored = spark.read.schema(ANSWERS_SCHEMA).parquet(f"{folder}/table")
-        # A batch that is run again after a failure adds only what it had not written yet.
-        written = stored.where(F.col("batch_no") == batch_no)
-        (
-            questions.detailed_answers(questions.route(batch, stop_words), index)
-            .join(written, ["question_id", "answer_no"], "left_anti")
-            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-            .select(*stored.columns)
-            .write.mode("append")
-            .parquet(f"{folder}/table")
+        answers = questions.detailed_answers(questions.route(batch, stop_words), index).select(
+            "question_id", "answer_no", "asked_at", "row_id", "score", "sentiment", "excerpt"
         )
+        _append_once(answers, f"{folder}/table", batch_no, ["question_id", "answer_no"])
 
     (
         asked.dropDuplicates(["question_id"])
@@ -309,31 +298,45 @@ def stream_answer_questions(
     return spark.read.schema(ANSWERS_SCHEMA).parquet(f"{folder}/table").drop("batch_no")
 
 
-def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table that a log of changed rows describes: the newest row of each key."""
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_no"))
-    return (
-        changes.withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age", "batch_no")
-    )
+def _create_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Make the folder of a table partitioned by batch, so it can be read before its first row."""
+    empty = spark.createDataFrame([], schema).limit(0)
+    empty.write.mode("ignore").partitionBy("batch_no").parquet(table)
+
+
+def _append_once(rows: DataFrame, table: str, batch_no: int, key: list[str]) -> None:
+    """Append a batch to its own partition. Run again after a failure, it adds what is missing."""
+    spark, partition = rows.sparkSession, f"{table}/batch_no={batch_no}"
+    if storage.list_paths(spark, partition):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(partition), key, "left_anti")
+    rows.write.mode("append").parquet(partition)
 
 
 def _inbox(spark: SparkSession, table: str, folder: str) -> tuple[str, int]:
     """The folder of files to stream a table from, and how many of them make one batch.
 
-    A table that is a folder is watched where it lies. A single file cannot be, so it is first
-    rewritten, once, as several files under ``folder``.
+    A table that is a folder is watched where it lies, even while it is empty. A single file cannot
+    be, so on every run the rows that it has gained are copied to new files under ``folder``.
     """
-    data_files = "[^._]*"
-    if not storage.list_paths(spark, table, data_files):
-        if not storage.finished_versions(spark, f"{folder}/inbox", last_table="files"):
-            rows = spark.read.parquet(table)
+    found = storage.list_paths(spark, table)
+    if not found:
+        raise storage.InputError(f"There is no table {table} to stream from.")
+    if not all(found.values()):
+        rows, copies = spark.read.parquet(table), f"{folder}/inbox"
+        is_known = bool(storage.list_paths(spark, copies))
+        if is_known:
+            taken = spark.read.schema(rows.schema).parquet(copies)
+            if not taken.exceptAll(rows).isEmpty():
+                raise storage.InputError(
+                    f"{table} has lost or changed rows that the stream in {folder} has already"
+                    " counted. Start again with a new output folder."
+                )
+            rows = rows.exceptAll(taken)
+        count = rows.count()
+        if count or not is_known:
             # Enough files for every core, unless they would hold next to nothing.
-            cores = min(spark.sparkContext.defaultParallelism, rows.count() // 5_000 + 1)
-            pieces = rows.repartition(MIN_BATCHES * max(rows.rdd.getNumPartitions(), cores))
-            pieces.write.parquet(f"{storage.new_version(f'{folder}/inbox')}/files")
-        version = storage.finished_versions(spark, f"{folder}/inbox", last_table="files")[0]
-        table = f"{version}/files"
-    files = len(storage.list_paths(spark, table, data_files))
+            per_batch = min(spark.sparkContext.defaultParallelism, count // 5_000 + 1)
+            rows.repartition(MIN_BATCHES * per_batch).write.mode("append").parquet(copies)
+        table = copies
+    files = len(storage.list_paths(spark, table, "[^._]*"))
     return table, min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
