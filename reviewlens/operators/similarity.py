@@ -167,15 +167,45 @@ def feature_word_neighbours(
     return neighbours("learned", learned).union(neighbours("pretrained", pretrained))
 
 
+def learned_word_neighbours(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    words: Sequence[str] = PROBE_WORDS,
+    k: int = 10,
+) -> DataFrame:
+    """The words closest to each of some words under the saved vectors; unknown words give none."""
+    storage.ensure_checkpoint_dir(spark)
+    vectors = embeddings.saved_word_vectors(spark, data_dir, output_dir)
+    targets = vectors.where(F.col("word").isin(list(words))).toDF("word", "vector")
+    matches = nearest(targets, vectors.toDF("neighbour", "vector"), ("word", "neighbour"), k=k)
+    return matches.select("word", "rank_no", "neighbour", "similarity")
+
+
+def learned_word_analogies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    analogies: Sequence[tuple[str, str, str]] = ANALOGIES,
+) -> DataFrame:
+    """The three other words closest to sums like good + battery - bad under the saved vectors."""
+    return solve_analogies(embeddings.saved_word_vectors(spark, data_dir, output_dir), analogies)
+
+
 def word_analogies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three other words closest to sums like good + battery - bad, where all are known."""
-    storage.ensure_checkpoint_dir(spark)
     vectors = spark.read.schema(schemas.WORD_VECTORS).parquet(f"{data_dir}/word_vectors.parquet")
-    analogies = F.explode(F.lit([list(words) for words in ANALOGIES]))
+    return solve_analogies(vectors, ANALOGIES)
+
+
+def solve_analogies(vectors: DataFrame, triples: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """For each triple of different, known words, the three others closest to its signed sum."""
+    storage.ensure_checkpoint_dir(vectors.sparkSession)
+    analogies = F.explode(F.lit([list(words) for words in dict.fromkeys(triples)]))
     given, operands = F.col("given"), F.col("operands")
     first_two = F.zip_with(operands[0], operands[1], lambda first, second: first + second)
     targets = (
-        vectors.where(F.col("word").isin([word for words in ANALOGIES for word in words]))
+        vectors.where(F.col("word").isin([word for words in triples for word in words]))
         .select("word", _unit(F.col("embedding")).alias("vector"), analogies.alias("given"))
         .where(F.array_contains(given, F.col("word")))
         .withColumn("place", F.array_position(given, F.col("word")))
@@ -259,10 +289,11 @@ def draw_sample(reviews: DataFrame, size: int) -> DataFrame:
     """Draw ``size`` reviews of each product without replacement, numbered as ``sample_no``.
 
     Chance comes from a seeded hash of the id. Unlike ``rand()``, that gives the same sample after
-    a task is retried or the table is rewritten.
+    a task is retried or the table is rewritten. The hash is tagged with its purpose, so the sample
+    is independent of the split into training and test rows.
     """
     lottery = Window.partitionBy("product_code").orderBy(
-        F.xxhash64(F.lit(SEED), "row_id"), "row_id"
+        F.xxhash64(F.lit(SEED), F.lit("sample"), "row_id"), "row_id"
     )
     drawn = reviews.withColumn("sample_no", F.row_number().over(lottery))
     return drawn.where(F.col("sample_no") <= size)
@@ -311,6 +342,41 @@ def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learned_similar_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_ids: Sequence[int] | None = None,
+    k: int = 5,
+) -> DataFrame:
+    """The reviews of its product most like each chosen one, by the embedding stage's vectors.
+
+    By default each product's first review is chosen. The stage is run only if it is not there.
+    """
+    storage.ensure_checkpoint_dir(spark)
+    output_dir = output_dir or storage.scratch_folder(spark)
+    if not storage.current_stage(spark, output_dir, "preprocessed"):
+        preprocessing.preprocess_reviews(spark, data_dir, output_dir)
+    if not storage.current_stage(spark, output_dir, "embeddings"):
+        embeddings.embed_reviews(spark, data_dir, output_dir)
+    reviews = spark.read.parquet(f"{storage.current_stage(spark, output_dir, 'embeddings')}/table")
+    vectors = reviews.select("product_code", "row_id", F.col("doc_vector").alias("vector"))
+
+    if row_ids is None:
+        place = F.row_number().over(Window.partitionBy("product_code").orderBy("row_id"))
+        targets = vectors.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    else:
+        targets = vectors.where(F.col("row_id").isin(list(row_ids)))
+    targets = targets.checkpoint()
+    candidates = vectors.join(targets, "product_code", "left_semi").toDF(
+        "product_code", "similar_row_id", "vector"
+    )
+    matches = nearest(
+        targets, candidates.checkpoint(), ("row_id", "similar_row_id"), k=k, keys=["product_code"]
+    )
+    return matches.select("product_code", "row_id", "rank_no", "similar_row_id", "similarity")
+
+
 def similar_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reviews most like each product's worst, to see whether a complaint stands alone."""
     scored = sentiment.scored_reviews(spark, data_dir)
