@@ -35,12 +35,25 @@ RUNS_AFTER = {
     "learned_pos_tags": "train_pos_tagger",
     "learned_entity_mentions": "train_entity_tagger",
     "feature_word_neighbours": "train_word_vectors",
+    "learned_word_neighbours": "feature_word_neighbours",
+    "learned_word_analogies": "feature_word_neighbours",
+    "learned_similar_reviews": "run_all_stages",
+    "predict_review_sentiment": "classifier_confusion_matrix",
     "classifier_confusion_matrix": "classifier_report",
     "search_reviews": "build_search_index",
     "answer_standard_questions": "summary_answers",
     "stream_answer_questions": "summary_answers",
 }
 
+# Reports that can read a stored stage. The ``job`` fixture runs them on the raw tables.
+REPORTS = """
+    sentiment_distribution extreme_reviews compound_histogram rating_box_by_sentiment
+    monthly_review_trend colour_variant_ratings lexicon_confusion_matrix approx_compound_quartiles
+    textrank_sentence_scores frequency_sentence_scores pros_cons_sentences top_pros_cons
+    product_verdicts tag_parts_of_speech pos_distribution top_adjectives_and_verbs entity_mentions
+    top_entities feature_mentions top_features
+""".split()
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -77,6 +90,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -121,6 +136,7 @@ def job(request, spark, data_dir, output_dir, pool):
         with locks[name]:
             if name not in finished:
                 stores = "output_dir" in inspect.signature(JOBS[name]).parameters
+                stores = stores and name not in REPORTS
                 finished[name] = rows(JOBS[name](spark, data_dir, *[output_dir] * stores))
         return finished[name]
 

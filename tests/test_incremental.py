@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.cli import JOBS
-from reviewlens.sources import deliveries
-from reviewlens.streaming.jobs import current_rows
+from reviewlens.sources import changelog, deliveries
+from reviewlens.sources.changelog import ChangeLog, current_rows
+from reviewlens.sources.storage import InputError
 from tests.support import assert_same_rows, local_table, rows, tables_with
 
 
@@ -16,7 +17,37 @@ def test_the_newest_row_of_a_key_is_the_current_one(spark):
     assert sorted(current_rows(log, ["key"]).collect()) == [("a", 1), ("b", 3), ("c", 2)]
 
 
-def test_merging_does_not_depend_on_how_batches_are_cut(spark, data_dir, tmp_path, stated):
+def test_a_lookup_reads_only_its_buckets_since_the_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 3)
+    log = ChangeLog(spark, str(tmp_path), "id bigint, value int", ["id"])
+    for batch_no, (first, end) in enumerate([(0, 1_000), (500, 900), (990, 1_010), (5, 8)]):
+        log.write(spark.range(first, end).withColumn("value", F.lit(batch_no)), batch_no)
+    # A batch that is written again replaces its first attempt.
+    log.write(spark.range(0, 2).withColumn("value", F.lit(3)), 3)
+    expected = dict.fromkeys(range(1_000), 0) | dict.fromkeys(range(500, 900), 1)
+    assert dict(log.read(before=2).collect()) == expected
+    expected |= dict.fromkeys(range(990, 1_010), 2) | {0: 3, 1: 3}
+    assert dict(log.read().collect()) == expected
+
+    # Corrupt on purpose every file that does not hold the wanted keys' newest rows.
+    needed = {"0000000002": 600, "0000000003": 1}
+    spared = 0
+    for file in tmp_path.glob("*/bucket=*/*.parquet"):
+        batch, ids = file.parts[-3][:10], set(pq.ParquetFile(file).read()["id"].to_pylist())
+        if batch in needed and ids & {1, 600}:
+            spared += len(ids)
+        else:
+            file.write_bytes(b"not parquet")
+    wanted = local_table(spark, [(1,), (600,)], "id bigint")
+    assert spared < 200 and dict(log.read(only=wanted).collect()) == {1: 3, 600: 1}
+
+
+def test_merging_does_not_depend_on_how_batches_are_cut(
+    spark, data_dir, tmp_path, stated, monkeypatch
+):
+    monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 3)
     reviews = spark.read.parquet(f"{data_dir}/reviews.parquet")
     late = reviews.where(F.col("scraped_at") >= "2025-05-02")
     deliveries.merge_batch(late, f"{tmp_path}/distinct_reviews")
@@ -41,6 +72,7 @@ def test_a_restarted_stream_neither_loses_nor_repeats(spark, data_dir, job, tmp_
     folder, output_dir = tables_with(data_dir, tmp_path / "in", **{table: None}), tmp_path / "out"
     inbox = tmp_path / "in" / f"{table}.parquet"
     inbox.mkdir()
+    assert JOBS[name](spark, folder, output_dir).isEmpty()
 
     pq.write_table(given[: len(given) // 2], inbox / "first.parquet")
     JOBS[name](spark, folder, output_dir)
@@ -48,7 +80,21 @@ def test_a_restarted_stream_neither_loses_nor_repeats(spark, data_dir, job, tmp_
     JOBS[name](spark, folder, output_dir)
 
     # As if the job had died after writing the second batch, but before recording it as done.
-    (commits,) = output_dir.glob("*/checkpoint/commits")
-    (commits / "1").unlink()
-    (commits / ".1.crc").unlink(missing_ok=True)
+    for commits in output_dir.glob("**/checkpoint/commits"):
+        (commits / "1").unlink()
+        (commits / ".1.crc").unlink(missing_ok=True)
     assert_same_rows(rows(JOBS[name](spark, folder, output_dir)), job(name))
+
+
+def test_a_single_file_may_grow_but_not_lose_rows(spark, data_dir, job, tmp_path):
+    given = pq.read_table(f"{data_dir}/reviews.parquet")
+    folder, output_dir = tables_with(data_dir, tmp_path / "in"), tmp_path / "out"
+    pq.write_table(given[:200], f"{folder}/reviews.parquet")
+    JOBS["stream_score_reviews"](spark, folder, output_dir)
+    pq.write_table(given, f"{folder}/reviews.parquet")
+    grown = JOBS["stream_score_reviews"](spark, folder, output_dir)
+    assert_same_rows(rows(grown), job("stream_score_reviews"))
+
+    pq.write_table(given[1:], f"{folder}/reviews.parquet")
+    with pytest.raises(InputError, match="lost or changed rows"):
+        JOBS["stream_score_reviews"](spark, folder, output_dir)

@@ -2,6 +2,7 @@
 
 import re
 import time
+from collections import Counter
 from statistics import fmean
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewlens.cli import JOBS
 from reviewlens.operators.classifiers import with_subset
 from reviewlens.operators.embeddings import SkipGram, learn_word_vectors
+from reviewlens.operators.questions import stored_index
 from reviewlens.operators.scaling import (
     compare_in_tiles,
     number_rows,
@@ -18,8 +20,9 @@ from reviewlens.operators.scaling import (
     sum_over_partitions,
 )
 from reviewlens.operators.similarity import approximate_nearest, draw_sample
-from reviewlens.operators.taggers import hold_out
-from reviewlens.operators.topics import product_vocabularies
+from reviewlens.operators.taggers import hold_out, token_features
+from reviewlens.operators.topics import fit_lda, product_vocabularies
+from reviewlens.operators.training import SoftmaxClassifier
 from tests.support import assert_same_rows, by, grouped, local_table, rows, tables_with
 
 NO_BROADCAST = {"scaling.MAX_BROADCAST_BYTES": 0, "scaling.ROWS_PER_KEY": 3}
@@ -34,9 +37,12 @@ NO_BROADCAST = {"scaling.MAX_BROADCAST_BYTES": 0, "scaling.ROWS_PER_KEY": 3}
         ("lexicon_sentiment", {"scaling.MAX_INLINE_WORDS": 10}),
         ("crawl_page_log", NO_BROADCAST),
         ("merge_phrases", NO_BROADCAST),
-        ("review_vectors", {"embeddings.MATRIX_WORDS": 10}),
+        ("stream_score_reviews", {"scaling.MAX_INLINE_WORDS": 10}),
+        ("stream_daily_sentiment", {"scaling.MAX_INLINE_BYTES": 10}),
+        ("review_vectors", {"scaling.MAX_BROADCAST_BYTES": 1_000}),
         ("similar_reviews", {"similarity.VECTORS_PER_TILE": 2}),
         ("search_reviews", NO_BROADCAST | {"questions.POSTINGS_PER_TILE": 4}),
+        ("summary_answers", {"questions.REVIEWS_PER_BUCKET": 50}),
         ("lsa_topic_terms", {"scaling.SUMMARIES_PER_TASK": 2}),
     ],
     ids=lambda value: value if isinstance(value, str) else "lowered",
@@ -146,14 +152,56 @@ def test_approximate_neighbours_in_a_large_group(spark):
     assert fmean(m["similarity"] > fifth[m["id"]] - 1e-6 for m in matches) > 0.9
 
 
-def test_words_beyond_the_matrix_get_the_mean_of_their_surroundings(spark, lower_limits):
-    texts = [["a", "b", "a", "b"], ["a", "rare"], ["rare", "b"], ["lonely"], ["lonely"], ["once"]]
+def test_every_repeated_word_is_trained_however_small_the_shards(spark, lower_limits):
+    texts = [[f"w{n // 2}", f"w{n // 2 + 1}", "common", f"once{n}"] for n in range(4_000)]
     frame = local_table(spark, list(enumerate(texts)), "row_id bigint, tokens array<string>")
-    lower_limits({"embeddings.MATRIX_WORDS": 2})
-    found = rows(learn_word_vectors(frame, SkipGram(size=4, passes=1)))
-    vectors = {row["word"]: np.array(row["embedding"]) for row in found}
-    assert vectors.keys() == {"a", "b", "rare", "lonely"} and vectors["lonely"].any()
-    assert vectors["rare"] == pytest.approx((vectors["a"] + vectors["b"]) / 2, abs=1e-6)
+    lower_limits({"embeddings.TOKENS_PER_SHARD": 1_000})
+    start, trained = (
+        {row["word"]: row["embedding"] for row in rows(learn_word_vectors(frame, setup))}
+        for setup in (SkipGram(size=4, passes=0), SkipGram(size=4, passes=2))
+    )
+    assert trained.keys() == {"common", *(f"w{n}" for n in range(2_001))}
+    assert all(trained[word] != start[word] for word in trained)
+
+
+def test_a_tagger_has_a_weight_for_every_feature_it_saw(spark, job, results, stated):
+    held_out = {row["sentence_id"] for row in job("train_pos_tagger") if row["held_out"]}
+    labelled = [
+        ([token["word"] for token in row["tokens"]],)
+        for row in stated("tagged_sentences")
+        if row["sentence_id"] not in held_out
+        and row["tokens"]
+        and all(token and token["word"] and token["pos_tag"] for token in row["tokens"])
+    ]
+    sentences = local_table(spark, labelled, "words array<string>")
+    seen = sentences.select(F.explode(F.flatten(token_features(F.col("words")))).alias("feature"))
+    model = SoftmaxClassifier.load(spark, results("pos_tagger").path("model"))
+    assert {row.feature for row in seen.collect()} <= set(model.features.to_pylist())
+
+
+def test_a_topic_pass_counts_every_use_of_a_term_once(spark):
+    documents = [(n, "P", [f"t{n % 7}", f"t{n % 3}", "u" * (n % 2 + 1)]) for n in range(300)]
+    frame = local_table(spark, documents, "row_id bigint, product_code string, terms array<string>")
+    terms, _, topics = fit_lda(frame.repartition(5))
+    uses = Counter(term for *_, own in documents for term in own)
+    # The prior adds 1 to each term's total.
+    assert topics.sum(axis=0) - 1 == pytest.approx([uses[term] for term in terms])
+
+
+def test_a_search_reads_only_the_buckets_of_its_products(spark, data_dir, tmp_path, lower_limits, capsys):
+    lower_limits({"questions.REVIEWS_PER_BUCKET": 50})
+    index = stored_index(spark, data_dir, str(tmp_path), with_tone=False)
+    asked = index.products.select("product_code").orderBy("product_code").limit(1)
+    postings = index.narrowed_to(asked).postings
+    postings.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", capsys.readouterr().out)
+    assert index.buckets > 5 and postings.select("bucket").distinct().count() == 1
+
+
+def test_the_sample_is_independent_of_the_test_split(lopsided):
+    reviews = lopsided.select("row_id", F.lit("P").alias("product_code"), F.lit(0).alias("sentiment_label"))
+    sample = draw_sample(with_subset(reviews), 500)
+    assert sample.where(F.col("subset") == "test").count() == pytest.approx(100, abs=35)
 
 
 @pytest.mark.parametrize("name", ["summarize_reviews", "feature_sentiment", "build_search_index"])

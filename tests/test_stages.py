@@ -10,6 +10,7 @@ from reviewlens.cli import JOBS
 from reviewlens.plans import stages
 from reviewlens.sources import storage
 from reviewlens.sources.storage import InputError
+from tests.conftest import REPORTS
 from tests.support import Output, assert_same_rows, by, grouped, pick, rows, tables_with
 
 FEW_REVIEWS = [
@@ -127,3 +128,54 @@ def test_a_stopped_run_resumes(spark, folders):
     stages.update_stage(spark, *folders, "preprocessed")
     assert latest()[1].count() == 1
     assert storage.current_stage(spark, output_dir, "sentiment") is None
+
+
+def test_a_stage_is_rebuilt_whenever_its_input_files_differ(spark, data_dir, tmp_path):
+    def kept_rows(folder: str) -> int:
+        stages.update_stage(spark, folder, str(tmp_path / "out"), "preprocessed")
+        return Output(spark, tmp_path / "out", "preprocessed").report["kept_rows"]
+
+    # Written first, so that its files are older than any stage.
+    older = tables_with(data_dir, tmp_path / "older", reviews=FEW_REVIEWS)
+    folder = tables_with(data_dir, tmp_path / "in", reviews=None)
+    month = tmp_path / "in/reviews.parquet/y=1/m=1"
+    month.mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist(FEW_REVIEWS[:1]), month / "a.parquet")
+    assert kept_rows(folder) == 1
+    pq.write_table(pa.Table.from_pylist(FEW_REVIEWS[1:2]), month / "b.parquet")
+    assert kept_rows(folder) == 2
+    (month / "a.parquet").unlink()
+    assert storage.reusable_stage(spark, folder, str(tmp_path / "out"), "preprocessed") is None
+    assert kept_rows(folder) == 1
+    assert kept_rows(older) == 3
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_read_a_current_stage_and_not_the_raw_reviews(
+    spark, data_dir, output_dir, job, monkeypatch, name
+):
+    job("run_all_stages")
+    expected, read = job(name), []
+    reusable_stage = storage.reusable_stage
+
+    def spy(*arguments):
+        table = reusable_stage(*arguments)
+        read.append(table is not None)
+        return table
+
+    monkeypatch.setattr(storage, "reusable_stage", spy)
+    report = JOBS[name](spark, data_dir, output_dir)
+    assert any(read) and not any("reviews.parquet" in file for file in report.inputFiles())
+    assert_same_rows(rows(report), expected)
+
+
+def test_new_reviews_are_scored_by_the_saved_classifier(spark, job, results, output_dir, folders):
+    job("predict_review_sentiment")
+    saved = results("sentiment_classifier")
+    expected = rows(saved.read("predictions").select("row_id", "predicted", "confidence", "scores"))
+    assert_same_rows(job("predict_review_sentiment"), expected, tolerance=1e-6)
+
+    # These reviews have no stars, so nothing could be learned from them.
+    found = rows(JOBS["predict_review_sentiment"](spark, folders[0], output_dir))
+    assert {row["row_id"] for row in found} == {1, 2, 4}
+    assert results("sentiment_classifier").folder == saved.folder
