@@ -24,6 +24,9 @@ SIMHASH_SEED = 42
 # Variants are shuffled to at least 2**10 buckets, and to more when one would exceed this size.
 MIN_BUCKET_BITS = 10
 VARIANTS_PER_BUCKET = 2_000_000
+# Fingerprints or links in one task. They are so much smaller than texts that the session's number
+# of shuffle partitions would give each of the many steps mostly empty tasks.
+FINGERPRINTS_PER_TASK = 500_000
 
 # Order MinHash keeps a k-mer's position in the low bits of its hash, so that plain numbers sort.
 POSITION_BITS = 26
@@ -213,36 +216,39 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The ``root``, the smallest node reachable, of every linked ``node`` that is not one itself.
+def connected_components(links: DataFrame, tasks: int) -> DataFrame:
+    """The ``root``, the smallest node reachable, of every linked ``node``, in ``tasks`` partitions.
 
     Large-star and small-star steps (Kiveris et al., 2014) move links towards smaller nodes until
-    only stars are left. The links never grow in number, and long chains shrink geometrically.
+    only stars are left. The links never grow in number, and long chains shrink geometrically. A
+    hub's neighbours meet only in an aggregate, and in a join that Spark splits where it is skewed.
     """
-    node, other = F.col("node"), F.col("other")
-    edges = links.select(F.greatest(node, other), F.least(node, other)).toDF("node", "other")
+    node, other, least = F.col("node"), F.col("other"), F.col("least")
+    edges = links.checkpoint().coalesce(tasks)
     while True:
-        edges = edges.checkpoint()
         both_ways = edges.union(edges.select(other, node))
         nodes = (
             both_ways.groupBy("node")
-            .agg(F.least(node, F.min(other)).alias("least"), F.count("*").alias("degree"))
+            .agg(F.least(node, F.min(other)).alias("least"), F.max(other).alias("most"))
+            .coalesce(tasks)
             .checkpoint()
         )
-        if nodes.where((F.col("least") < node) & (F.col("degree") > 1)).isEmpty():
-            return edges.withColumnRenamed("other", "root")
+        if nodes.where((least < node) & (least < F.col("most"))).isEmpty():
+            return nodes.select("node", least.alias("root"))
         large_star = (
             both_ways.where(other > node)
             .join(nodes, "node")
-            .select(other.alias("node"), F.col("least").alias("other"))
-            .distinct()
+            .select(other.alias("node"), least.alias("other"))
+            .coalesce(tasks)
         )
-        least = F.min(other).over(Window.partitionBy("node"))
+        ascending = Window.partitionBy("node").orderBy("other")
         edges = (
-            large_star.withColumn("least", least)
-            .select(F.when(other == F.col("least"), node).otherwise(other), "least")
-            .toDF("node", "other")
-            .distinct()
+            large_star.withColumn("least", F.first(other).over(ascending))
+            .withColumn("previous", F.lag(other).over(ascending))
+            .where(~other.eqNullSafe(F.col("previous")))
+            .select(F.when(other == least, node).otherwise(other).alias("node"), least.alias("other"))
+            .coalesce(tasks)
+            .checkpoint()
         )
 
 
@@ -269,22 +275,28 @@ def simhash_components(
     rows = documents.select(
         document_key(), simhash(F.col("text"), shingle_words).alias("fingerprint")
     ).checkpoint()
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() // FINGERPRINTS_PER_TASK)
     distinct = (
         rows.groupBy("fingerprint")
         .agg(F.min("document").alias("first"), F.count("*").alias("count"))
+        .coalesce(tasks)
         .checkpoint()
     )
-    roots = connected_components(hamming_links(distinct, max_distance))
+    roots = connected_components(hamming_links(distinct, max_distance), tasks)
 
-    members = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    members = members.checkpoint()
     # Most documents stand alone; only components of several rows need to be joined back.
+    members = (
+        distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        .where(F.col("root").isNotNull() | (F.col("count") > 1))
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+        .coalesce(tasks)
+        .checkpoint()
+    )
     groups = (
         members.groupBy("root")
-        .agg(F.min("first").alias("first"), F.sum("count").alias("count"))
-        .where(F.col("count") > 1)
+        .agg(F.min("first").alias("first"), F.count("*").alias("count"))
+        .coalesce(tasks)
         .checkpoint()
     )
     firsts = (
