@@ -70,7 +70,7 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
     content = F.coalesce("text", F.lit(""))
     rows = documents.select(
         "doc_id",
-        # The text travels once, as ``content``, and returns to its row at the end.
+        # The text travels once, as ``content``; the row keeps only whether it was null.
         F.struct("*").withField("text", F.col("text").isNull()).alias("row"),
         content.alias("content"),
         content_hash(content).alias("hash"),
@@ -98,6 +98,7 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
     by_id = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
     place = F.row_number().over(group.orderBy(by_id, F.col("row").cast("string")))
     keep_id = F.when(F.col("large").isNull(), F.col("own_id")).otherwise(F.col("large.keep_id"))
+    original_text = F.when(~F.col("row.text"), F.col("content"))
     return (
         rows.join(F.broadcast(frequent), "hash", "left")
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1))))
@@ -106,7 +107,7 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
         )
         .join(large_groups, keys, "left")
         .select(
-            F.col("row").withField("text", F.when(~F.col("row.text"), F.col("content"))).alias("row"),
+            F.col("row").withField("text", original_text).alias("row"),
             keep_id.alias("keep_id"),
             F.coalesce("large.group_size", "own_size").alias("group_size"),
             (F.col("doc_id").eqNullSafe(keep_id) & (F.col("place") == 1)).alias("kept"),
@@ -246,7 +247,8 @@ def connected_components(links: DataFrame, tasks: int) -> DataFrame:
             large_star.withColumn("least", F.first(other).over(ascending))
             .withColumn("previous", F.lag(other).over(ascending))
             .where(~other.eqNullSafe(F.col("previous")))
-            .select(F.when(other == least, node).otherwise(other).alias("node"), least.alias("other"))
+            .select(F.when(other == least, node).otherwise(other), least)
+            .toDF("node", "other")
             .coalesce(tasks)
             .checkpoint()
         )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_value
@@ -156,15 +156,16 @@ def train_language_model(
         .limit(sample_documents)
     )
 
-    def random_runs(words):
+    def random_runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(RUN_WORDS))
         shuffled = F.sort_array(F.transform(starts, lambda n: F.struct(F.xxhash64("draw", n), n)))
         drawn = F.slice(shuffled.cast("array<struct<draw long, start int>>"), 1, runs_per_document)
         return F.transform(drawn, lambda run: F.slice(words, run["start"], RUN_WORDS))
 
+    own_runs = with_value(F.split("text", r"(?U)\s+"), random_runs)
     runs = (
         labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-        .select("lang", F.explode(with_value(F.split("text", r"(?U)\s+"), random_runs)).alias("run"))
+        .select("lang", F.explode(own_runs).alias("run"))
         .where(F.array_join("run", " ").rlike(LETTER))
         .orderBy(F.xxhash64(F.lit(seed), "run"), "lang")
         .limit(sample_documents * runs_per_document)
@@ -236,7 +237,7 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     opens_span = np.diff(labels, prepend=-1) != 0
     opens_span[starts] = True
     span_starts = np.flatnonzero(opens_span)
-    first_spans = np.append(np.searchsorted(span_starts, starts), len(span_starts))
+    first_spans = np.append(np.searchsorted(span_starts, starts), len(span_starts)).astype(np.int32)
     spans = pa.StructArray.from_arrays(
         [
             pa.array(span_starts - np.repeat(starts, np.diff(first_spans)), pa.int32()),
@@ -249,7 +250,7 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
         [
             names.take(np.where(has_words, votes.argmax(axis=1), len(names) - 1)),
             votes.max(axis=1) / np.where(has_words, votes.sum(axis=1), 1),
-            pa.ListArray.from_arrays(first_spans.astype(np.int32), spans, mask=pa.array(~has_words)),
+            pa.ListArray.from_arrays(first_spans, spans, mask=pa.array(~has_words)),
         ],
         ["lang_pred", "score", "lang_spans"],
     )

@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, combinations
 from pathlib import Path
 from string import ascii_letters
@@ -86,7 +87,8 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray
     for first in range(0, len(texts), DOCUMENTS_PER_SLICE):
         bounds = first_words[first : first + DOCUMENTS_PER_SLICE + 1]
         found = vocabulary.take(words.indices[bounds[0] : bounds[-1]])
-        yield from np.split(found.values.to_numpy(), found.offsets.to_numpy()[bounds - bounds[0]][1:-1])
+        cuts = found.offsets.to_numpy()[bounds[1:-1] - bounds[0]]
+        yield from np.split(found.values.to_numpy(), cuts)
 
 
 def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -302,27 +304,32 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
         open_pieces = packed.where(is_passed_on).select(
             "row_no", "length", "draw", (F.col("group") % groups).alias("group")
         )
-    places = placed.pop()
-    for earlier in placed:
-        places = places.union(earlier)
+    places = reduce(DataFrame.union, placed)
     return stored.join(places, "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_pieces``: its ``token_ids`` and where each document starts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    token_ids = F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            token_ids.alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
     )
 
 
+def write_sequences(documents: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
+    """Tokenize and pack the documents, and write the training sequences to a new Parquet folder."""
+    packed = pack_pieces(tokenize_pieces(documents, tokenizer_file))
+    assemble_sequences(packed).write.parquet(path)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece lies in which sequence, with a checksum of its ids in place of the ids."""
     pieces = tokenize_pieces(documents, tokenizer_file)

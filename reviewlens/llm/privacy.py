@@ -229,6 +229,7 @@ def sanitise(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     span = F.struct("kind", "start", "end", "replacement").alias("span")
+    cut = F.struct("start", "clear_from", "replacement")
     spans = (
         entities.select("document", "kind", "start", "end")
         .withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
@@ -237,7 +238,7 @@ def sanitise(
         .groupBy("document")
         .agg(
             F.sort_array(F.collect_list(F.struct(kind_no, span)))["span"].alias("spans"),
-            F.sort_array(F.collect_list(F.struct("start", "clear_from", "replacement"))).alias("cuts"),
+            F.sort_array(F.collect_list(cut)).alias("cuts"),
             F.max("end").alias("last_end"),
         )
     )
@@ -273,7 +274,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
 
     def listed(spans: Column) -> Column:
-        named = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        named = F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
         return F.array_join(named, ",")
 
     def count(kind: str) -> Column:

@@ -133,7 +133,7 @@ def judge_urls(
     }
     bloom = listed.groupBy(block).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
 
-    all_set = reduce(Column.__and__, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    all_set = F.least(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
     probed = (
         pages.drop("host", "path", "rule", "listed", "verdict")
         # Exploding one value keeps Spark from copying its expression into every filter below.
@@ -186,7 +186,7 @@ def write_allowed_pages(
     output_path: str,
     rules: Sequence[tuple[str, str, str]] = (),
 ) -> None:
-    """Copy the ``pages`` that pass ``rules`` and the table ``blocklist`` to a new Parquet folder."""
+    """Copy the ``pages`` that pass ``rules`` and the table ``blocklist`` to a new folder."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     blocklist = spark.read.parquet(f"{data_dir}/blocklist.parquet")
     judged = judge_urls(pages.select(F.struct("*").alias("page"), "url"), blocklist, rules)
@@ -261,15 +261,14 @@ def index_templates(
         shared = [(math.ceil(containment * len(s) - 1e-9), len(s)) for s in own.values()]
         jaccard = min(common / (size + blocks * stride - common) for common, size in shared)
         bands = math.log(miss_rate) / math.log1p(-(jaccard**rows_per_band)) if jaccard < 1 else 1
-        multipliers = random.integers(2**32, size=(math.ceil(bands), rows_per_band), dtype=np.uint32)
-        multipliers |= 1
+        multipliers = random.integers(0, 2**32, (math.ceil(bands), rows_per_band), np.uint32) | 1
         keys = [[band_key(s[:, None], 1, band)[0] for s in own.values()] for band in multipliers]
         groups.append(TemplateGroup(width, stride, blocks, list(own), multipliers, np.array(keys)))
     return groups
 
 
-def colliding_windows(groups: list[TemplateGroup], texts: list[bytes]) -> list[list[dict]]:
-    """For each text, its distinct windows that share a band key with a template."""
+def colliding_windows(groups: list[TemplateGroup], texts: list[bytes]) -> list[list[tuple]]:
+    """For each text, its distinct (template, window, first word) that share a band key."""
     split = [text.split() for text in texts]
     lengths = np.array([len(words) for words in split])
     starts = lengths.cumsum() - lengths
@@ -299,10 +298,7 @@ def colliding_windows(groups: list[TemplateGroup], texts: list[bytes]) -> list[l
             if first < shingles[text]:
                 passage = split[text][first : first + group.blocks * group.stride + group.width - 1]
                 found[text].setdefault((group.numbers[column], b" ".join(passage)), first)
-    return [
-        [{"template": number, "passage": passage, "first_word": first} for (number, passage), first in own.items()]
-        for own in found
-    ]
+    return [[(*window, first) for window, first in own.items()] for own in found]
 
 
 def find_licenses(
@@ -327,9 +323,10 @@ def find_licenses(
     spark = documents.sparkSession
     if sum(len(re.findall(r"\w+", text)) for *_, text in templates) > MAX_TEMPLATE_WORDS:
         raise InputError(f"License templates may hold at most {MAX_TEMPLATE_WORDS} words.")
-    catalogue = spark.createDataFrame(
-        pa.table([*zip(*templates), range(len(templates))], ["license", "family", "text", "template"])
-    ).withColumn("text", plain_words(F.col("text")))
+    numbered = pa.table(
+        [*zip(*templates), range(len(templates))], ["license", "family", "text", "template"]
+    )
+    catalogue = spark.createDataFrame(numbered).withColumn("text", plain_words(F.col("text")))
     texts = [row.text for row in sorted(catalogue.collect(), key=lambda row: row.template)]
     if not all(texts):
         raise InputError("Every license template needs at least one word.")
@@ -380,8 +377,9 @@ def find_licenses(
             & (own["first_word"] < rival["first_word"] + rival["words"]),
         )
 
+    windows = candidates(plain_words(F.col("text")).cast("binary"))
     return (
-        documents.select("doc_id", F.inline_outer(candidates(plain_words(F.col("text")).cast("binary"))))
+        documents.select("doc_id", F.inline_outer(windows))
         .join(F.broadcast(wanted), "template", "left")
         .withColumn("containment", F.size(common) / F.size("shingles"))
         .groupBy("doc_id", "template")

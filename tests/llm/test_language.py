@@ -41,9 +41,10 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
 def test_switches_are_found_at_the_word(spark, model):
     text = " ".join([prose(901, 12, "bb"), prose(902, 30, "cc"), prose(903, 8, "bb")])
-    (found,) = language.predict_languages(local_table(spark, [(text,)], "text string"), model).collect()
+    documents = local_table(spark, [(text,)], "text string")
+    (found,) = language.predict_languages(documents, model).collect()
     assert found.lang_pred == "cc" and found.score == pytest.approx(0.6, abs=0.03)
-    assert [tuple(span) for span in found.lang_spans] == [(0, 12, "bb"), (12, 30, "cc"), (42, 8, "bb")]
+    assert found.lang_spans == [(0, 12, "bb"), (12, 30, "cc"), (42, 8, "bb")]
     assert (np.diag(model.transitions) > model.transitions.mean(axis=1)).all()
 
 
@@ -70,8 +71,8 @@ def test_held_out_documents_are_right_although_their_labels_lie(spark, data_root
     local_table(spark, lied, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     found = {row.doc_id: row for row in language.identify_languages(spark, str(tmp_path)).collect()}
     assert {doc_id for doc_id, row in found.items() if row.held_out} == held_out
-    right = [found[r["doc_id"]].lang_pred == r["lang"] for r in documents if r["doc_id"] in held_out]
-    assert np.mean(right) >= 0.97
+    truth = {row["doc_id"]: row["lang"] for row in documents}
+    assert np.mean([found[doc_id].lang_pred == truth[doc_id] for doc_id in held_out]) >= 0.97
 
 
 def test_filter_drops_only_texts_without_a_leading_language(spark):
@@ -84,5 +85,6 @@ def test_filter_drops_only_texts_without_a_leading_language(spark):
 def test_without_labels_nothing_is_predicted_and_texts_with_letters_stay(spark):
     documents = corpus(spark, [(1, "kalo", None, None), (2, "42", "aa", None)])
     model = language.train_language_model(documents)
-    assert {row.lang_pred for row in language.predict_languages(documents, model).collect()} == {"und"}
+    found = language.predict_languages(documents, model).collect()
+    assert {row.lang_pred for row in found} == {"und"}
     assert [row.doc_id for row in language.keep_identified(documents).collect()] == [1]

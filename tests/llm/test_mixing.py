@@ -117,7 +117,8 @@ def test_mix_meets_targets_with_full_blocks_in_gapless_slots(mixed):
 
 def test_blocks_and_taken_documents_hold_the_same_words(mixed):
     documents, targets, mix = mixed
-    blocks, taken = rows(mixing.block_texts(documents, mix)), rows(mixing.taken_documents(documents, mix))
+    blocks = rows(mixing.block_texts(documents, mix))
+    taken = rows(mixing.taken_documents(documents, mix))
     in_blocks, in_documents = (
         Counter((row["source"], word) for row in own for word in words_of(row["text"]))
         for own in (blocks, taken)

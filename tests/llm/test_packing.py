@@ -40,10 +40,11 @@ def plain_pieces(tokenizer: Tokenizer, size: int) -> list[tuple]:
 
 
 FRAGMENTS = [*"aZéÿßİΣ1'.,!<|> \n\t\x1c\u00a0\u0301\u2003東😀", "'s", "'LL", "<|endoftext|>", "word"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 @example(["", "it's a<|endoftext|>b <|ENDOFTEXT|> e\u0301 \u0301x"])
 def test_encoding_by_word_equals_the_tokenizer(tokenizer, texts):
     found = [ids.tolist() for ids in packing.encode_by_word(tokenizer, pa.array(texts))]
@@ -106,6 +107,14 @@ def test_sequences_of_many_groups_round_trip(spark, tokenizer, monkeypatch):
     assert len(sizes) <= math.ceil(sum(sizes) / 1024) + 1
 
 
+def test_written_sequences_hold_every_token(spark, tokenizer, tmp_path):
+    packing.write_sequences(corpus(spark, ROWS), str(tmp_path / "sequences"))
+    sequences = rows(spark.read.parquet(str(tmp_path / "sequences")))
+    written = b"".join(row["token_ids"] for row in sequences)
+    expected = b"".join(piece[4] for piece in plain_pieces(tokenizer, 4096))
+    assert sorted(np.frombuffer(written, "<u4")) == sorted(np.frombuffer(expected, "<u4"))
+
+
 def test_manifest_has_checksums_and_gapless_offsets(spark, tokenizer):
     manifest = packing.packing_manifest(corpus(spark, ROWS)).collect()
     assert Counter(tuple(row)[:5] for row in manifest) == Counter(

@@ -39,7 +39,8 @@ def plain_spans(text: str | None) -> list[str]:
 
 def test_entities_equal_those_of_the_plain_patterns(spark, tmp_path):
     chance = random.Random(0)
-    fragments = [*"a.@+-_ (😀é09", "x@y.z", "1.2.3.4", "256.", "0007", "+1 (555) 010", "4111 1111 1111 1111"]
+    fragments = [*"a.@+-_ (😀é09", "x@y.z", "1.2.3.4", "256.", "0007", "+1 (555) 010"]
+    fragments.append("4111 1111 1111 1111")
     texts = ["".join(chance.choices(fragments, k=25)) for _ in range(300)]
     texts += ["a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3.99999999999999"]
     everything = [(n, text, None, None) for n, text in enumerate(texts)] + ODD_ROWS
