@@ -13,16 +13,16 @@ from reviewlens.sources.storage import scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null included, and those in which no language has half the words."""
+    """Drop texts without a letter, null included, or in which no language has half the words."""
     return language.keep_identified(docs, min_score=0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, null counting as empty, keep one row: that with the largest id."""
     # Nesting the row protects input columns that are named like the operator's results.
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.col("text").isNull()).alias("row"))
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
     return (
-        duplicates.mark_exact_copies(rows, keep="largest")
+        duplicates.mark_exact_copies(docs.select("doc_id", "text", row), keep="largest")
         .where(F.col("kept"))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
