@@ -269,7 +269,7 @@ def train_word_vectors(
 
 
 def saved_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The ``(word, embedding)`` rows saved in ``output_dir``; learned now only if there are none."""
+    """The ``(word, embedding)`` rows saved in ``output_dir``, learned now if there are none."""
     for result, table in (("word_vectors", "table"), ("embeddings", "word_vectors")):
         if output_dir and (version := storage.current_version(spark, f"{output_dir}/{result}")):
             return spark.read.parquet(f"{version}/{table}").select("word", "embedding")
@@ -293,10 +293,9 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
     needs = uses.groupBy("shard", "word").count().checkpoint()
 
     # While training, a word's row holds its own vector and then its context vector.
-    start = F.transform(
-        F.sequence(F.lit(1), F.lit(2 * setup.size)),
-        lambda n: F.when(n <= setup.size, F.xxhash64("word", n) / 2.0**63 / setup.size).otherwise(0),
-    )
+    axes = F.sequence(F.lit(1), F.lit(setup.size))
+    noise = F.transform(axes, lambda axis: F.xxhash64("word", axis) / 2.0**63 / setup.size)
+    start = F.concat(noise, F.array_repeat(F.lit(0.0), setup.size))
     model = (
         needs.groupBy("word")
         .agg(F.sum("count").alias("occurrences"))

@@ -191,17 +191,19 @@ def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchI
         .groupBy("product_code")
         .agg(F.sort_array(F.collect_list("row_id")).alias("first_ids"))
     )
+    terms = vocabulary.groupBy("product_code").agg(F.count("*").alias("terms"))
     products = (
         documents.groupBy("product_code")
         .agg(F.count("*").alias("documents"))
         .join(first_ids, "product_code")
-        .join(vocabulary.groupBy("product_code").agg(F.count("*").alias("terms")), "product_code", "left")
+        .join(terms, "product_code", "left")
         .fillna(0, "terms")
     )
+    postings = topics.product_term_weights(documents, vocabulary).drop("reviews", "term_count")
     tables = {
         "documents": (documents.drop("terms"), "row_id"),
         "vocabulary": (vocabulary.select("product_code", "term", "idf"), "term"),
-        "postings": (topics.product_term_weights(documents, vocabulary).drop("reviews", "term_count"), "term"),
+        "postings": (postings, "term"),
         "products": (products, "product_code"),
     }
 
@@ -217,8 +219,9 @@ def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchI
         )
 
     with ThreadPoolExecutor(len(tables)) as pool:
-        for write in [pool.submit(inheritable_thread_target(spark)(store), name) for name in tables]:
-            write.result()
+        writes = [pool.submit(inheritable_thread_target(spark)(store), name) for name in tables]
+    for write in writes:
+        write.result()
     spark.range(0, 1, 1, 1).select(F.lit(buckets).alias("buckets")).write.json(f"{path}/layout")
     index = read_index(spark, path)
     index.products.select("product_code", "documents", "terms").write.json(f"{path}/report")

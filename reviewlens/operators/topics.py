@@ -560,7 +560,8 @@ def _infer_mixes(term_nos: pa.Array, topics: np.ndarray) -> tuple[np.ndarray, ..
     for _ in range(LDA_STEPS):
         shares = np.exp(_expected_logs(mixes)).T.take(review, axis=1) * term_fits
         shares /= shares.sum(axis=0)
-        mixes = 1 / len(topics) + np.array([np.bincount(review, own, len(mixes)) for own in shares]).T
+        uses = np.array([np.bincount(review, own, len(mixes)) for own in shares])
+        mixes = 1 / len(topics) + uses.T
     fits = (np.exp(_expected_logs(mixes)).T.take(review, axis=1) * term_fits).sum(axis=0)
     return mixes, shares, fits
 

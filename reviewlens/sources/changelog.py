@@ -44,12 +44,14 @@ class ChangeLog:
 
         most_bits = max((bits for *_, bits in wanted), default=0)
         if only is not None and most_bits:
-            touched = [row.bucket for row in only.select(self._bucket(most_bits)).distinct().collect()]
+            touched = only.select(self._bucket(most_bits)).distinct().collect()
         rows = self.spark.createDataFrame([], f"{self.schema}, batch_no bigint").limit(0)
         for batch_no, name, bits in wanted:
-            own = self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.folder}/{name}")
+            path = f"{self.folder}/{name}"
+            own = self.spark.read.schema(f"{self.schema}, bucket int").parquet(path)
             if only is not None and bits:
-                own = own.where(F.col("bucket").isin({n >> (most_bits - bits) for n in touched}))
+                buckets = {row.bucket >> (most_bits - bits) for row in touched}
+                own = own.where(F.col("bucket").isin(buckets))
             rows = rows.union(own.drop("bucket").withColumn("batch_no", F.lit(batch_no)))
         if only is not None:
             rows = rows.join(only.select(*self.key), list(self.key), "left_semi")

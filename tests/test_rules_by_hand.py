@@ -42,7 +42,8 @@ ROW_ID = {
     for n, (product, texts) in enumerate(REVIEWS.items())
     for place, text in enumerate(texts)
 }
-MIXED, HAPPY = ([ROW_ID[product, text] for text in REVIEWS[product]] for product in ("MIXED", "HAPPY"))
+MIXED = [ROW_ID["MIXED", text] for text in REVIEWS["MIXED"]]
+HAPPY = [ROW_ID["HAPPY", text] for text in REVIEWS["HAPPY"]]
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +117,8 @@ def test_a_value_on_an_edge_is_in_the_upper_bin(spark):
 def test_a_phrase_must_score_above_ten(spark, other_words, scores):
     # Two words and their pair occur four times: (4 - 3) * (3 + other_words) / (4 * 4).
     texts = [["x", "y"]] * 4 + [[f"w{n}"] for n in range(other_words)]
-    reviews = local_table(spark, list(enumerate(texts)), "row_id long, lemmatized_tokens array<string>")
+    schema = "row_id bigint, lemmatized_tokens array<string>"
+    reviews = local_table(spark, list(enumerate(texts)), schema)
     assert [row["score"] for row in rows(embeddings.score_phrases(reviews))] == scores
 
 
@@ -131,7 +133,8 @@ def test_equal_scores_go_by_row_and_unmatched_reviews_fill_the_list(run):
 
 def test_answers_keep_to_the_tone_asked_for_unless_no_review_has_it(run):
     questions = ["Any battery problem?", "Is the battery the best?", "Battery?"]
-    found = sorted(run("answer_standard_questions", questions=questions), key=lambda r: r["answer_no"])
+    found = run("answer_standard_questions", questions=questions)
+    found.sort(key=lambda row: row["answer_no"])
     answers = {
         key: [row["row_id"] for row in own]
         for key, own in grouped(found, "product_code", "question").items()

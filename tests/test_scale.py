@@ -188,7 +188,7 @@ def test_a_topic_pass_counts_every_use_of_a_term_once(spark):
     assert topics.sum(axis=0) - 1 == pytest.approx([uses[term] for term in terms])
 
 
-def test_a_search_reads_only_the_buckets_of_its_products(spark, data_dir, tmp_path, lower_limits, capsys):
+def test_a_search_reads_only_its_products_buckets(spark, data_dir, tmp_path, lower_limits, capsys):
     lower_limits({"questions.REVIEWS_PER_BUCKET": 50})
     index = stored_index(spark, data_dir, str(tmp_path), with_tone=False)
     asked = index.products.select("product_code").orderBy("product_code").limit(1)
@@ -199,7 +199,7 @@ def test_a_search_reads_only_the_buckets_of_its_products(spark, data_dir, tmp_pa
 
 
 def test_the_sample_is_independent_of_the_test_split(lopsided):
-    reviews = lopsided.select("row_id", F.lit("P").alias("product_code"), F.lit(0).alias("sentiment_label"))
+    reviews = lopsided.withColumns({"product_code": F.lit("P"), "sentiment_label": F.lit(0)})
     sample = draw_sample(with_subset(reviews), 500)
     assert sample.where(F.col("subset") == "test").count() == pytest.approx(100, abs=35)
 
