@@ -21,6 +21,7 @@ from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # The size, measured as JSON text, up to which a join side is broadcast.
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_MEASURED_FILES = 64
 # Rows of one join key that a single task may receive before the key is salted.
 ROWS_PER_KEY = 100_000
 # A key that is not among the N most frequent holds less than 1/N of the rows, and needs no salt.
@@ -46,10 +47,9 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor.
 
-    One that is read from files many times that size is not worth measuring.
+    One that is read from very many files is not worth measuring.
     """
-    file_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if table.inputFiles() and int(str(file_bytes)) > 16 * MAX_BROADCAST_BYTES:
+    if len(table.inputFiles()) > MAX_MEASURED_FILES:
         return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
