@@ -152,6 +152,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
         found = questions.overview_answers(routed, index, stop_words)
         for row in found.orderBy("question_id").collect():
             print(f"\n{options.question[row.question_id]}")
+            if row.features:
+                print(f"  About {', '.join(row.features).upper()}")
             print(f"  {row.feedback} feedback in {row.reviews} reviews: {', '.join(row.key_words)}")
             print(*(f'  "{quote}"' for quote in row.quotes), sep="\n")
 

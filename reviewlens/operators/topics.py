@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 VOCABULARY_SIZE = 1_000
 # A term must be in at least this many reviews, and in at most this percentage of them.
 MIN_REVIEWS, MAX_PERCENT = 2, 80
+# Terms of a topic whose weights are stored for a word cloud.
+CLOUD_WORDS = 20
 # Passes of the probabilistic model over all reviews, and updates of a review's mix in each.
 LDA_PASSES, LDA_STEPS = 10, 25
 # Reviews of one product in one task of the per-product models.
@@ -272,6 +274,14 @@ def model_review_topics(
     stored = spark.read.parquet(f"{version}/table")
     spark.createDataFrame(model).write.parquet(f"{version}/model")
     top_terms.repartition(1).write.parquet(f"{version}/top_terms")
+    heaviest = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
+    (
+        spark.read.parquet(f"{version}/model")
+        .select("term", F.posexplode("loadings").alias("topic", "weight"))
+        .withColumn("rank_no", F.row_number().over(heaviest))
+        .where((F.col("rank_no") <= CLOUD_WORDS) & (F.col("weight") > 0))
+        .write.parquet(f"{version}/word_clouds")
+    )
     sentiment.histogram(stored, "topic_score", []).write.parquet(f"{version}/score_histogram")
     _topic_sizes(stored, []).write.json(f"{version}/report")
     return stored.select("row_id", "product_code", "dominant_topic", "topic_score")

@@ -152,6 +152,20 @@ def test_approximate_neighbours_in_a_large_group(spark):
     assert fmean(m["similarity"] > fifth[m["id"]] - 1e-6 for m in matches) > 0.9
 
 
+def test_approximate_neighbours_with_the_default_cell_size(spark):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(60, 12))[random.integers(60, size=13_000)]
+    vectors += random.normal(size=vectors.shape) * 0.7
+    table = [(n, "P", vector.tolist()) for n, vector in enumerate(vectors)]
+    frame = local_table(spark, table, "row_id bigint, product_code string, vector array<double>")
+    found = rows(approximate_nearest(frame.checkpoint(), k=5).where(F.col("row_id") < 500))
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    fifth = np.sort(units[:500] @ units.T, axis=1)[:, -6]
+    assert len(found) == 2_500
+    assert fmean(row["similarity"] > fifth[row["row_id"]] - 1e-6 for row in found) > 0.9
+
+
 def test_every_repeated_word_is_trained_however_small_the_shards(spark, lower_limits):
     texts = [[f"w{n // 2}", f"w{n // 2 + 1}", "common", f"once{n}"] for n in range(4_000)]
     frame = local_table(spark, list(enumerate(texts)), "row_id bigint, tokens array<string>")
