@@ -54,7 +54,7 @@ class ChangeLog:
                 own = own.where(F.col("bucket").isin(buckets))
             rows = rows.union(own.drop("bucket").withColumn("batch_no", F.lit(batch_no)))
         if only is not None:
-            rows = rows.join(only.select(*self.key), list(self.key), "left_semi")
+            rows = self._matching(rows, only, "left_semi")
         return current_rows(rows, self.key)
 
     def write(self, changes: DataFrame, batch_no: int) -> None:
@@ -62,7 +62,7 @@ class ChangeLog:
         storage.ensure_checkpoint_dir(self.spark)
         changes, kind = changes.checkpoint(), "changes"
         if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0:
-            untouched = self.read(before=batch_no).join(changes, list(self.key), "left_anti")
+            untouched = self._matching(self.read(before=batch_no), changes, "left_anti")
             changes, kind = changes.unionByName(untouched).checkpoint(), "snapshot"
         bits = min((changes.count() // ROWS_PER_BUCKET).bit_length(), MAX_BUCKET_BITS)
         written = datetime.now(UTC).strftime(storage.VERSION_FORMAT)
@@ -73,6 +73,11 @@ class ChangeLog:
             .parquet(f"{self.folder}/{batch_no:010}-{written}-{bits}-{kind}")
         )
 
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Keys are compared as structs, in which a null equals a null."""
+        key = F.struct(*self.key)
+        return rows.join(others.select(key.alias("other_key")), key == F.col("other_key"), how)
+
     def _bucket(self, bits: int) -> Column:
         leading = F.shiftrightunsigned(F.xxhash64(*self.key), 64 - MAX_BUCKET_BITS)
         return F.shiftright(leading, MAX_BUCKET_BITS - bits).cast("int").alias("bucket")

@@ -23,6 +23,9 @@ MIN_BATCHES, MAX_FILES_PER_BATCH = 3, 1_000
 SCORED_SCHEMA = """
     row_id bigint, product_code string, scraped_at timestamp, rating_score double,
     cleaned_text string, compound double, sentiment string, batch_no bigint"""
+DAILY_SENTIMENT_SCHEMA = """
+    product_code string, scrape_day date, reviews bigint, positive bigint, neutral bigint,
+    negative bigint, avg_compound double, compound_ticks double"""
 COUNTED_TEXTS_SCHEMA = "product_code string, text_hash binary, row_id bigint, rating_score double"
 PRODUCT_SCORES_SCHEMA = """
     product_code string, total_reviews bigint, avg_rating double, avg_compound double,
@@ -35,17 +38,11 @@ ANSWERS_SCHEMA = """
 def stream_score_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean and score each raw review as it arrives, and append it to a table exactly once."""
-    folder = f"{output_dir or storage.scratch_folder(spark)}/scored_reviews"
-    _score_arrivals(spark, data_dir, folder)
-    return spark.read.schema(SCORED_SCHEMA).parquet(f"{folder}/table").drop("batch_no")
-
-
-def _score_arrivals(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Append the reviews that have arrived to ``<folder>/table``, scored.
+    """Clean and score each raw review as it arrives, and append it to a table exactly once.
 
     Scoring runs batch by batch, where a lexicon of any size can be joined.
     """
+    folder = f"{output_dir or storage.scratch_folder(spark)}/scored_reviews"
     inbox, files = _inbox(spark, f"{data_dir}/reviews.parquet", folder)
     reviews = (
         spark.readStream.schema(schemas.REVIEWS)
@@ -54,7 +51,9 @@ def _score_arrivals(spark: SparkSession, data_dir: str, folder: str) -> None:
     )
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
-    _create_table(spark, f"{folder}/table", SCORED_SCHEMA)
+    # The table exists before its first row, so that it can always be read.
+    empty = spark.createDataFrame([], SCORED_SCHEMA).limit(0)
+    empty.write.mode("ignore").partitionBy("batch_no").parquet(f"{folder}/table")
 
     def score(batch: DataFrame, batch_no: int) -> None:
         scored = (
@@ -80,46 +79,67 @@ def _score_arrivals(spark: SparkSession, data_dir: str, folder: str) -> None:
         .start()
         .awaitTermination()
     )
+    return spark.read.schema(SCORED_SCHEMA).parquet(f"{folder}/table").drop("batch_no")
 
 
 def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the number and tone of the reviews scraped for each product on each UTC day."""
+    """Keep the number and tone of the reviews scraped for each product on each UTC day.
+
+    Each batch adds its own sums to the stored ones as they were before it, so running it again
+    after a failure counts nothing twice.
+    """
+    storage.ensure_checkpoint_dir(spark)
     folder = f"{output_dir or storage.scratch_folder(spark)}/daily_sentiment"
-    _score_arrivals(spark, data_dir, f"{folder}/scored")
-    scored = (
-        spark.readStream.schema(SCORED_SCHEMA)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        .parquet(f"{folder}/scored/table")
+    inbox, files = _inbox(spark, f"{data_dir}/reviews.parquet", folder)
+    reviews = (
+        spark.readStream.schema(schemas.REVIEWS)
+        .option("maxFilesPerTrigger", files)
+        .parquet(inbox)
     )
+    path = f"{data_dir}/sentiment_lexicon.parquet"
+    lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+    key = ["product_code", "scrape_day"]
+    days = ChangeLog(spark, f"{folder}/table", DAILY_SENTIMENT_SCHEMA, key)
 
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86_400).cast("int"))
-    daily = (
-        scored.groupBy("product_code", utc_day.alias("scrape_day"))
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(F.col("sentiment") == "positive").alias("positive"),
-            F.count_if(F.col("sentiment") == "neutral").alias("neutral"),
-            F.count_if(F.col("sentiment") == "negative").alias("negative"),
-            sentiment.avg_compound(),
-        )
-    )
+    sums = {
+        "reviews": F.count("*"),
+        "positive": F.count_if(F.col("sentiment") == "positive"),
+        "neutral": F.count_if(F.col("sentiment") == "neutral"),
+        "negative": F.count_if(F.col("sentiment") == "negative"),
+        "compound_ticks": F.sum(F.rint(F.col("compound") * sentiment.TICKS)),
+    }
+    avg_compound = F.col("compound_ticks") / (F.col("reviews") * sentiment.TICKS)
 
-    def append_changes(changed: DataFrame, batch_no: int) -> None:
-        numbered = changed.withColumn("batch_no", F.lit(batch_no))
-        numbered.write.mode("append").parquet(f"{folder}/table")
+    def absorb(batch: DataFrame, batch_no: int) -> None:
+        arrivals = (
+            batch.where(text.has_text(F.col("review")))
+            .transform(preprocessing.segment)
+            .transform(sentiment.score_sentiment, lexicon)
+            .groupBy("product_code", utc_day.alias("scrape_day"))
+            .agg(*(total.alias(name) for name, total in sums.items()))
+            .checkpoint()
+        )
+        updated = (
+            days.read(before=batch_no, only=arrivals)
+            .drop("avg_compound")
+            .unionByName(arrivals)
+            .groupBy(*key)
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .withColumn("avg_compound", avg_compound)
+        )
+        days.write(updated, batch_no)
 
-    append_changes(spark.createDataFrame([], daily.schema).limit(0), -1)
     (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(append_changes)
+        reviews.writeStream.foreachBatch(absorb)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{folder}/table"), ["product_code", "scrape_day"])
+    return days.read().drop("compound_ticks")
 
 
 def stream_new_reviews(
@@ -172,7 +192,8 @@ def stream_new_reviews(
         numbered = changed.withColumn("batch_no", F.lit(batch_no))
         numbered.write.mode("append").parquet(f"{folder}/table")
 
-    append_changes(spark.createDataFrame([], seen.schema).limit(0), -1)
+    if not storage.list_paths(spark, f"{folder}/table"):
+        append_changes(spark.createDataFrame([], seen.schema).limit(0), -1)
     (
         seen.writeStream.outputMode("update")
         .foreachBatch(append_changes)
@@ -279,7 +300,8 @@ def stream_answer_questions(
         .option("maxFilesPerTrigger", files)
         .parquet(inbox)
     )
-    _create_table(spark, f"{folder}/table", ANSWERS_SCHEMA)
+    empty = spark.createDataFrame([], ANSWERS_SCHEMA).limit(0)
+    empty.write.mode("ignore").partitionBy("batch_no").parquet(f"{folder}/table")
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         answers = questions.detailed_answers(questions.route(batch, stop_words), index).select(
@@ -298,12 +320,6 @@ def stream_answer_questions(
     return spark.read.schema(ANSWERS_SCHEMA).parquet(f"{folder}/table").drop("batch_no")
 
 
-def _create_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Make the folder of a table partitioned by batch, so it can be read before its first row."""
-    empty = spark.createDataFrame([], schema).limit(0)
-    empty.write.mode("ignore").partitionBy("batch_no").parquet(table)
-
-
 def _append_once(rows: DataFrame, table: str, batch_no: int, key: list[str]) -> None:
     """Append a batch to its own partition. Run again after a failure, it adds what is missing."""
     spark, partition = rows.sparkSession, f"{table}/batch_no={batch_no}"
