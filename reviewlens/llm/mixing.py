@@ -20,8 +20,8 @@ from reviewlens.sources.storage import InputError, ensure_checkpoint_dir
 RANGES = 4096
 # The weights of a mix are a table that is broadcast; more sources than this are refused.
 MAX_SOURCES = 100_000
-# Slots of a mix that one row stands for while they are dealt out to tasks.
-SLOTS_PER_ROW = 10_000
+# Slots of a mix that one row stands for while they are dealt out, and that one task works out.
+SLOTS_PER_ROW, SLOTS_PER_TASK = 10_000, 1_000_000
 SWAP_ROUNDS = 32
 
 WORD = r"[^\x20\x09-\x0D]++"
@@ -275,11 +275,12 @@ def mix_blocks(
     slot = F.col("first_slot") + F.col("nth")
     owed = F.col("source_words") - epoch * F.col("source_size") - step * block_words
     last = F.least(F.col("from") + SLOTS_PER_ROW, "count") - 1
+    tasks = max(spark.sparkContext.defaultParallelism, int(counts.sum()) // SLOTS_PER_TASK)
     slots = (
         draws.withColumn(
             "from", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(SLOTS_PER_ROW)))
         )
-        .repartition("shard", "source", "from")
+        .repartition(tasks, "shard", "source", "from")
         .withColumn("nth", F.explode(F.sequence("from", last)))
         .select(
             "shard",
@@ -304,7 +305,8 @@ def mix_blocks(
     return (
         running_totals(in_order, ["stratum"], ["draw", "document", "copy"], "size")
         .withColumn("block", F.explode(spanned))
-        .join(slots, ["stratum", "block"])
+        # The slots grow with the corpus. Spark sees only the few draws, and would broadcast them.
+        .join(slots.hint("merge"), ["stratum", "block"])
         .select(
             "shard",
             "slot",
