@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_value
-from reviewlens.operators.scaling import skew_safe_join
+from reviewlens.operators.scaling import fits_broadcast, skew_safe_join
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # Candidates of each kind, in the order in which spans are listed. The look-behinds and possessive
@@ -162,13 +162,16 @@ def find_disclosing_terms(
         .checkpoint()
     )
     own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
+    uses = texts.select(F.explode(own_terms).alias("term"))
+    asked = pairs.select("term").distinct().coalesce(tasks).checkpoint()
+    if fits_broadcast(asked):
+        uses = uses.join(F.broadcast(asked), "term", "left_semi")
     term_counts = (
-        texts.select(F.explode(own_terms).alias("term"))
-        .groupBy("term")
+        uses.groupBy("term")
         .agg(F.count("*").alias("with_term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
-        .coalesce(tasks)
+        .join(asked, "term", "left_semi")
         .checkpoint()
+        .coalesce(tasks)
     )
 
     information = F.log(documents / F.col("with_entity"))
