@@ -8,6 +8,7 @@ import heapq
 import math
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -64,15 +65,17 @@ def word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     )
     heads = pc.ascii_lower(pc.struct_field(parts, "head").fill_null("")).dictionary_encode()
     tails = pc.coalesce(pc.struct_field(parts, "tail"), words).dictionary_encode()
+    del parts
+    pa.default_memory_pool().release_unused()
 
-    ids, ends, tokenize = [], [0], tokenizer.model.tokenize
+    ids, ends, tokenize = array("I"), array("i", [0]), tokenizer.model.tokenize
     for head in " ".join(heads.dictionary.to_pylist()).translate(spelling).split(" "):
-        ids += [token.id for token in tokenize(head)]
+        ids.extend([token.id for token in tokenize(head)])
         ends.append(len(ids))
     for tail in tails.dictionary.to_pylist():
-        ids += tokenizer.encode(tail, add_special_tokens=False).ids
+        ids.extend(tokenizer.encode(tail, add_special_tokens=False).ids)
         ends.append(len(ids))
-    known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32()))
+    known = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
     pairs = np.column_stack([heads.indices, tails.indices.to_numpy() + len(heads.dictionary)])
     halves = known.take(pairs.ravel())
     return pa.ListArray.from_arrays(halves.offsets.to_numpy()[::2].copy(), halves.values)
@@ -82,7 +85,9 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray
     """The ids of each text, from tokenizing every distinct word of the batch once."""
     split = pc.ascii_split_whitespace(texts)
     first_words, words = split.offsets.to_numpy().copy(), split.values.dictionary_encode()
+    # Arrow keeps freed memory for itself, where the Python objects that come next cannot use it.
     del split
+    pa.default_memory_pool().release_unused()
     vocabulary = word_ids(tokenizer, words.dictionary)
     for first in range(0, len(texts), DOCUMENTS_PER_SLICE):
         bounds = first_words[first : first + DOCUMENTS_PER_SLICE + 1]
@@ -151,6 +156,7 @@ def tokenize_pieces(
                             "token_ids": pa.array(contents, pa.binary()),
                         }
                     )
+            pa.default_memory_pool().release_unused()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return (
