@@ -267,17 +267,19 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     if the model knows no language. Repeated rows stay. Input columns with the three new names are
     replaced; all others are kept.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Only the fields are broadcast, since loading the class would need the library installed.
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        learned = LanguageModel(**shared.value)
         for batch in batches:
             texts = batch.fill_null("")
             # Texts of like length are labelled together, since the longest sets the step count.
             sizes = pc.binary_length(texts).to_numpy()
             order = np.argsort(sizes)
             cuts = np.flatnonzero(np.diff(sizes[order].cumsum() // BYTES_PER_SLICE)) + 1
-            parts = [label_texts(shared.value, texts.take(own)) for own in np.split(order, cuts)]
+            parts = [label_texts(learned, texts.take(own)) for own in np.split(order, cuts)]
             yield pa.concat_arrays(parts).take(np.argsort(order))
 
     if model.languages:

@@ -330,19 +330,20 @@ def find_licenses(
     texts = [row.text for row in sorted(catalogue.collect(), key=lambda row: row.template)]
     if not all(texts):
         raise InputError("Every license template needs at least one word.")
-    groups = spark.sparkContext.broadcast(
-        index_templates(texts, shingle_words, containment, rows_per_band, miss_rate)
-    )
+    index = index_templates(texts, shingle_words, containment, rows_per_band, miss_rate)
+    # Only the fields are broadcast, since loading the class would need the library installed.
+    shared = spark.sparkContext.broadcast([vars(group) for group in index])
 
     @F.arrow_udf("array<struct<template int, passage string, first_word int>>")
     def candidates(batch: pa.Array) -> pa.Array:
+        groups = [TemplateGroup(**fields) for fields in shared.value]
         batch = batch.fill_null(b"")
         slice_no = pc.binary_length(batch).to_numpy().cumsum() // BYTES_PER_SLICE
         cuts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(batch)]
         found = [
             own
             for first, end in zip(cuts, cuts[1:])
-            for own in colliding_windows(groups.value, batch[first:end].to_pylist())
+            for own in colliding_windows(groups, batch[first:end].to_pylist())
         ]
         fields = {"template": pa.int32(), "passage": pa.string(), "first_word": pa.int32()}
         return pa.array(found, pa.list_(pa.struct(fields)))
