@@ -22,7 +22,7 @@ from reviewlens.operators import (
     taggers,
     topics,
 )
-from reviewlens.plans import stages
+from reviewlens.plans import intake, stages
 from reviewlens.sources import deliveries, pages, storage
 from reviewlens.streaming import jobs as streaming_jobs
 
@@ -60,13 +60,14 @@ JOB_MODULES = (
     summaries,
     questions,
     stages,
+    intake,
     streaming_jobs,
 )
 
 # A job is any public function of a session and an input folder, except for these steps of jobs.
 SHARED_STEPS = """
     prepared_reviews lemmatized_reviews scored_reviews stop_words_or_default stored_index
-    saved_word_vectors update_stage
+    saved_word_vectors stored_topics update_stage
 """.split()
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -131,6 +132,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         stages.run_all_stages(spark, options.input, options.output).show(truncate=False)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the report tables from the stored stages, without reading any raw review."""
+    stop_words = preprocessing.stop_words_or_default(spark, options.input)
+    dashboard = stages.write_report_tables(spark, options.output, stop_words)
+    dashboard.orderBy(F.desc("total_reviews"), "product_code").show(truncate=30)
+
+
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer questions about one product from the stored search index."""
     index = questions.stored_index(spark, options.input, options.output, with_tone=True)
@@ -183,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--show", type=int, default=10, metavar="ROWS")
     job.add_argument("--columns", nargs="+", help="the columns to show; by default all")
     job.add_argument("--order-by", nargs="+", help="how to order them; by default the first column")
+    add("report", _report, input_help="folder with the stop_words table")
     ask = add("ask", _ask)
     ask.add_argument("--product", required=True, help="the product's code")
     ask.add_argument("question", nargs="+")

@@ -255,10 +255,12 @@ def train_word_vectors(
 ) -> DataFrame:
     """Learn and save a vector of 100 values for each word and phrase used at least twice."""
     storage.ensure_checkpoint_dir(spark)
+    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
     reviews = preprocessing.lemmatized_reviews(spark, data_dir)
     lemmas = reviews.select("row_id", "lemmatized_tokens").checkpoint()
 
-    version = storage.new_version(f"{output_dir or storage.scratch_folder(spark)}/word_vectors")
+    folder = f"{output_dir or storage.scratch_folder(spark)}/word_vectors"
+    version = storage.new_version(folder, inputs)
     score_phrases(lemmas).write.parquet(f"{version}/phrases")
     merged = join_phrases(lemmas, spark.read.parquet(f"{version}/phrases"))
     texts = merged.select("row_id", F.col("phrase_tokens").alias("tokens")).checkpoint()
@@ -269,11 +271,17 @@ def train_word_vectors(
 
 
 def saved_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The ``(word, embedding)`` rows saved in ``output_dir``, learned now if there are none."""
-    for result, table in (("word_vectors", "table"), ("embeddings", "word_vectors")):
-        if output_dir and (version := storage.current_version(spark, f"{output_dir}/{result}")):
-            return spark.read.parquet(f"{version}/{table}").select("word", "embedding")
-    return train_word_vectors(spark, data_dir, output_dir).select("word", "embedding")
+    """The ``(word, embedding)`` rows saved for these reviews, learned now if there are none."""
+    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
+    version = output_dir and storage.current_version(spark, f"{output_dir}/word_vectors", inputs)
+    if version:
+        vectors = spark.read.parquet(f"{version}/table")
+    elif storage.reusable_stage(spark, data_dir, output_dir, "embeddings") is not None:
+        stage = storage.current_stage(spark, output_dir, "embeddings")
+        vectors = spark.read.parquet(f"{stage}/word_vectors")
+    else:
+        vectors = train_word_vectors(spark, data_dir, output_dir)
+    return vectors.select("word", "embedding")
 
 
 def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFrame:

@@ -219,6 +219,11 @@ def sentiment_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Three rows per product: the size, share and range of scores of each sentiment class."""
+    return count_classes(scored_reviews(spark, data_dir, output_dir))
+
+
+def count_classes(scored: DataFrame) -> DataFrame:
+    """Per product, the figures of all three classes, also of those that no review falls in."""
     figures = F.struct(
         F.count("*").alias("reviews"),
         avg_compound(),
@@ -227,8 +232,7 @@ def sentiment_distribution(
     )
     reviews = F.coalesce("own.reviews", F.lit(0))
     return (
-        scored_reviews(spark, data_dir, output_dir)
-        .groupBy("product_code", "sentiment")
+        scored.groupBy("product_code", "sentiment")
         .agg(figures.alias("figures"))
         .groupBy("product_code")
         .agg(
@@ -251,13 +255,17 @@ def sentiment_distribution(
 
 def extreme_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each product's five most positive, five most negative and first five neutral reviews."""
+    return rank_extremes(scored_reviews(spark, data_dir, output_dir))
+
+
+def rank_extremes(scored: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` strongest reviews per product and class; the earlier one wins a tie."""
     strength = F.when(F.col("sentiment") == "neutral", 0.0).otherwise(F.abs("compound"))
     by_strength = Window.partitionBy("product_code", "sentiment").orderBy(strength.desc(), "row_id")
     return (
-        scored_reviews(spark, data_dir, output_dir)
-        .withColumn("preview", F.concat(F.substring("review", 1, 100), F.lit("...")))
+        scored.withColumn("preview", F.concat(F.substring("review", 1, 100), F.lit("...")))
         .withColumn("rank_no", F.row_number().over(by_strength))
-        .where(F.col("rank_no") <= 5)
+        .where(F.col("rank_no") <= k)
         .select("product_code", "sentiment", "rank_no", "row_id", "compound", "preview")
     )
 
@@ -336,9 +344,13 @@ def monthly_review_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each product's review volume, rating and tone by the month of the reviews' own dates."""
+    return figures_by_month(scored_reviews(spark, data_dir, output_dir))
+
+
+def figures_by_month(scored: DataFrame) -> DataFrame:
+    """Volume, rating and tone per product and month; reviews without a date are left out."""
     return (
-        scored_reviews(spark, data_dir, output_dir)
-        .where(F.col("date_parsed").isNotNull())
+        scored.where(F.col("date_parsed").isNotNull())
         .groupBy("product_code", F.trunc("date_parsed", "month").alias("month_start"))
         .agg(
             F.count("*").alias("reviews"),

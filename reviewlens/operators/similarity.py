@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.functions import matrices, text
-from reviewlens.operators import embeddings, preprocessing, scaling, sentiment
+from reviewlens.operators import embeddings, preprocessing, questions, scaling, sentiment
 from reviewlens.operators.training import SEED
 from reviewlens.sources import schemas, storage
 
@@ -47,6 +47,9 @@ ANALOGIES = (
     ("high", "quality", "low"),
 )
 
+# A request to the word vectors: its name, its signed words, and how many neighbours it wants.
+REQUEST_SCHEMA = "request string, added array<string>, subtracted array<string>, neighbours int"
+
 
 # Exact nearest neighbours
 
@@ -192,6 +195,104 @@ def learned_word_analogies(
     return solve_analogies(embeddings.saved_word_vectors(spark, data_dir, output_dir), analogies)
 
 
+def query_learned_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Answer a table of similar-word and analogy requests from the saved word vectors.
+
+    ``requests`` has the columns of ``REQUEST_SCHEMA``. By default it asks for ten neighbours of
+    every word that shoppers search for, and three answers to each of ``ANALOGIES``. Vectors are
+    learned only if none are saved for these reviews. Beside the answers, ``unknown_words`` is
+    written: the requests that could not be answered, with the words that the model lacks.
+    """
+    output_dir = output_dir or storage.scratch_folder(spark)
+    if requests is None:
+        searched = (
+            questions.route_questions(spark, data_dir)
+            .select(F.explode("query_words").alias("word"))
+            .distinct()
+            .select("word", F.array("word"), F.array(), F.lit(10))
+        )
+        analogies = [(f"{a}+{b}-{c}", [a, b], [c], 3) for a, b, c in ANALOGIES]
+        requests = spark.createDataFrame(analogies, REQUEST_SCHEMA).union(searched)
+    vectors = embeddings.saved_word_vectors(spark, data_dir, output_dir)
+    answers, unknown_words = answer_requests(requests, vectors)
+
+    version = storage.new_version(f"{output_dir}/vector_requests")
+    answers.write.parquet(f"{version}/table")
+    unknown_words.write.parquet(f"{version}/unknown_words")
+    unanswered = spark.read.parquet(f"{version}/unknown_words")
+    unanswered.agg(F.count("*").alias("requests_with_unknown_words")).write.json(
+        f"{version}/report"
+    )
+    return spark.read.parquet(f"{version}/table")
+
+
+def answer_requests(requests: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each request's closest other words, and the ``unknown_words`` of those that get none.
+
+    The target is the sum of the unit vectors of the ``added`` words, minus those of the
+    ``subtracted`` ones. A null list is empty, and a request without any word gives no rows.
+    Repeated requests count once; two different ones may not share a name.
+    """
+    storage.ensure_checkpoint_dir(requests.sparkSession)
+    added, subtracted = (F.coalesce(name, F.array()) for name in ("added", "subtracted"))
+    requests = (
+        requests.select(
+            "request",
+            F.concat(added, subtracted).alias("given"),
+            F.size(added).alias("additions"),
+            "neighbours",
+        )
+        .distinct()
+        .checkpoint()
+    )
+    rows, names, k, most_words = requests.agg(
+        F.count("*"), F.count_distinct("request"), F.max("neighbours"), F.max(F.size("given"))
+    ).first()
+    if rows != names:
+        raise storage.InputError("Every request needs a name of its own in the column 'request'.")
+
+    def add(total: Column, operand: Column) -> Column:
+        sign = F.when(operand["place"] < F.col("additions"), 1).otherwise(-1)
+        return F.zip_with(
+            total, operand["vector"], lambda so_far, x: F.coalesce(so_far, F.lit(0.0)) + sign * x
+        )
+
+    uses = requests.select("*", F.posexplode("given").alias("place", "word"))
+    operand = F.struct("place", "word", _unit(F.col("embedding")).alias("vector"))
+    unknown = F.filter("operands", lambda own: own["vector"].isNull())["word"]
+    looked_up = (
+        scaling.skew_safe_join(uses, vectors, ["word"], "left", salt_by=["request"])
+        .groupBy(*requests.columns)
+        .agg(F.sort_array(F.collect_list(operand)).alias("operands"))
+        .select(
+            "request",
+            "given",
+            "neighbours",
+            F.aggregate("operands", F.array().cast("array<double>"), add).alias("vector"),
+            F.array_distinct(unknown).alias("unknown_words"),
+        )
+        .checkpoint()
+    )
+    is_known = F.size("unknown_words") == 0
+    answers = nearest(
+        looked_up.where(is_known).drop("unknown_words"),
+        vectors.toDF("neighbour", "vector"),
+        ("request", "neighbour"),
+        k=k or 1,
+        unwanted=F.array_contains("given", F.col("neighbour")),
+        most_unwanted=most_words or 0,
+    ).where(F.col("rank_no") <= F.col("neighbours"))
+    return (
+        answers.select("request", "rank_no", "neighbour", "similarity"),
+        looked_up.where(~is_known).select("request", "unknown_words"),
+    )
+
+
 def word_analogies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three other words closest to sums like good + battery - bad, where all are known."""
     vectors = spark.read.schema(schemas.WORD_VECTORS).parquet(f"{data_dir}/word_vectors.parquet")
@@ -351,30 +452,59 @@ def learned_similar_reviews(
 ) -> DataFrame:
     """The reviews of its product most like each chosen one, by the embedding stage's vectors.
 
-    By default each product's first review is chosen. The stage is run only if it is not there.
+    By default each product's first review is chosen; ``reviews_like_chosen`` takes a table of ids.
+    """
+    if row_ids is None:
+        reviews = preprocessing.prepared_reviews(spark, data_dir, output_dir)
+        chosen = reviews.groupBy("product_code").agg(F.min("row_id").alias("row_id"))
+    else:
+        chosen = spark.createDataFrame([(row_id,) for row_id in row_ids], "row_id bigint")
+    matches = reviews_like_chosen(spark, data_dir, output_dir, chosen, k)
+    return matches.select("product_code", "row_id", "rank_no", "similar_row_id", "similarity")
+
+
+def reviews_like_chosen(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chosen: DataFrame | None = None,
+    k: int = 5,
+) -> DataFrame:
+    """For a table of chosen reviews, the most similar others of each one's product, exactly.
+
+    ``chosen`` needs a column ``row_id``; repeated ids count once and unknown ones give no rows. By
+    default it holds the extreme reviews of every product. The vectors are those of the embedding
+    stage, which is built only if ``output_dir`` holds none for these reviews.
     """
     storage.ensure_checkpoint_dir(spark)
     output_dir = output_dir or storage.scratch_folder(spark)
-    if not storage.current_stage(spark, output_dir, "preprocessed"):
+    if storage.reusable_stage(spark, data_dir, output_dir, "preprocessed") is None:
         preprocessing.preprocess_reviews(spark, data_dir, output_dir)
     if not storage.current_stage(spark, output_dir, "embeddings"):
         embeddings.embed_reviews(spark, data_dir, output_dir)
     reviews = spark.read.parquet(f"{storage.current_stage(spark, output_dir, 'embeddings')}/table")
-    vectors = reviews.select("product_code", "row_id", F.col("doc_vector").alias("vector"))
+    if chosen is None:
+        chosen = sentiment.extreme_reviews(spark, data_dir, output_dir)
 
-    if row_ids is None:
-        place = F.row_number().over(Window.partitionBy("product_code").orderBy("row_id"))
-        targets = vectors.withColumn("place", place).where(F.col("place") == 1).drop("place")
-    else:
-        targets = vectors.where(F.col("row_id").isin(list(row_ids)))
-    targets = targets.checkpoint()
-    candidates = vectors.join(targets, "product_code", "left_semi").toDF(
-        "product_code", "similar_row_id", "vector"
+    targets = (
+        reviews.select("product_code", "row_id", F.col("doc_vector").alias("vector"))
+        .join(chosen.select("row_id").distinct(), "row_id", "left_semi")
+        .checkpoint()
     )
-    matches = nearest(
-        targets, candidates.checkpoint(), ("row_id", "similar_row_id"), k=k, keys=["product_code"]
+    others = reviews.select(
+        "product_code",
+        F.col("row_id").alias("similar_row_id"),
+        F.concat(F.substring("review", 1, 100), F.lit("...")).alias("preview"),
+        F.col("doc_vector").alias("vector"),
+    )
+    products = targets.select("product_code").distinct().checkpoint()
+    candidates = scaling.skew_safe_join(
+        others, products, ["product_code"], "left_semi", salt_by=["similar_row_id"]
+    )
+    matches = nearest(targets, candidates, ("row_id", "similar_row_id"), k=k, keys=["product_code"])
+    return matches.select(
+        "row_id", "rank_no", "product_code", "similar_row_id", "similarity", "preview"
     )
-    return matches.select("product_code", "row_id", "rank_no", "similar_row_id", "similarity")
 
 
 def similar_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

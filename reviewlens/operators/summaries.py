@@ -216,17 +216,17 @@ def summarize_reviews(
     return stored.select("row_id", "product_code", "summary_textrank", "summary_frequency")
 
 
-def topic_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each topic of each product in five sentences, with its size, mean tone and mean rating."""
-    scored = sentiment.scored_reviews(spark, data_dir)
-    reviews = topics.reviews_with_topics(
-        scored, data_dir, ["cleaned_text", "compound", "rating_score"]
-    )
-    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
-    return _summarize_topics(reviews.checkpoint(), stop_words)
+    reviews = topics.stored_topics(spark, data_dir, output_dir, with_tone=True)
+    if reviews is None:
+        scored = sentiment.scored_reviews(spark, data_dir, output_dir)
+        carried = ["cleaned_text", "compound", "rating_score"]
+        reviews = topics.reviews_with_topics(scored, data_dir, carried).checkpoint()
+    return summarize_topics(reviews, preprocessing.stop_words_or_default(spark, data_dir))
 
 
-def _summarize_topics(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+def summarize_topics(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per product and topic, its figures and the best sentences of five typical reviews."""
     reviews = reviews.withColumnRenamed("dominant_topic", "topic")
     group = ["product_code", "topic"]
@@ -317,8 +317,15 @@ def rank_pros_cons(reviews: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def feature_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product and feature: the tone of the reviews, and the pros and cons, that mention it.
+def feature_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per product and feature: the tone of the reviews, and the pros and cons, that mention it."""
+    return judge_features(sentiment.scored_reviews(spark, data_dir, output_dir))
+
+
+def judge_features(scored: DataFrame) -> DataFrame:
+    """Count and average what scored reviews say about each feature of their product.
 
     Each review is first reduced to one row per feature it names, so one shuffle is enough.
     """
@@ -342,8 +349,7 @@ def feature_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = F.inline(text.with_value(F.struct("named", opinions.alias("opinions")), per_feature))
     return (
-        sentiment.scored_reviews(spark, data_dir)
-        .withColumn("named", features)
+        scored.withColumn("named", features)
         .select("product_code", "compound", "rating_score", rows)
         .groupBy("product_code", "feature")
         .agg(
@@ -369,10 +375,11 @@ def product_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each product's key figures, a recommendation score from stars and tone, and a verdict."""
-    return _verdicts(sentiment.scored_reviews(spark, data_dir, output_dir))
+    return judge_products(sentiment.scored_reviews(spark, data_dir, output_dir))
 
 
-def _verdicts(scored: DataFrame) -> DataFrame:
+def judge_products(scored: DataFrame) -> DataFrame:
+    """One row per product of the scored reviews, with its figures and the bands they fall in."""
     score = recommendation_score(F.col("avg_rating"), F.col("avg_compound"))
     tone = (
         F.when(F.col("positive_pct") > 60, "overwhelmingly positive")
@@ -438,7 +445,7 @@ def product_summary_report(
         F.format_string("Negative: %s%%", fixed(F.col("negative_pct"), 1)),
     )
     # Each row is one block of lines; blocks are numbered from 1 within a product's section.
-    blocks = _verdicts(reviews).select(
+    blocks = judge_products(reviews).select(
         "product_code",
         F.lit("overall").alias("section"),
         F.lit(1).alias("block_no"),
@@ -461,7 +468,7 @@ def product_summary_report(
         )
         block_no = F.row_number().over(Window.partitionBy("product_code").orderBy("topic"))
         blocks = blocks.union(
-            _summarize_topics(reviews, stop_words).select(
+            summarize_topics(reviews, stop_words).select(
                 "product_code", F.lit("topics"), block_no, topic
             )
         )

@@ -287,6 +287,15 @@ def model_review_topics(
     return stored.select("row_id", "product_code", "dominant_topic", "topic_score")
 
 
+def stored_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None, with_tone: bool = False
+) -> DataFrame | None:
+    """The table of the topic stage if it is current; ``with_tone`` asks the same of its scores."""
+    if with_tone and storage.reusable_stage(spark, data_dir, output_dir, "sentiment") is None:
+        return None
+    return storage.reusable_stage(spark, data_dir, output_dir, "topics")
+
+
 def reviews_with_topics(
     reviews: DataFrame, data_dir: str, carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -323,16 +332,26 @@ def topic_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The number of reviews of each topic, split by sentiment."""
-    scored = sentiment.scored_reviews(spark, data_dir)
-    return _topic_sizes(reviews_with_topics(scored, data_dir, ["sentiment"]), [])
+    assigned = stored_topics(spark, data_dir, output_dir, with_tone=True)
+    if assigned is None:
+        scored = sentiment.scored_reviews(spark, data_dir, output_dir)
+        assigned = reviews_with_topics(scored, data_dir, ["sentiment"])
+    return _topic_sizes(assigned, [])
 
 
-def product_topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_topic_distribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How each product's reviews spread over the topics."""
-    reviews = preprocessing.prepared_reviews(spark, data_dir)
-    return _topic_sizes(reviews_with_topics(reviews, data_dir), ["product_code"])
+    assigned = stored_topics(spark, data_dir, output_dir)
+    if assigned is None:
+        reviews = preprocessing.prepared_reviews(spark, data_dir, output_dir)
+        assigned = reviews_with_topics(reviews, data_dir)
+    return _topic_sizes(assigned.select("product_code", "dominant_topic"), ["product_code"])
 
 
 def _topic_sizes(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -357,27 +376,37 @@ def _topic_sizes(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def topic_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_score_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How clearly the reviews belong to their dominant topics, in 30 bins."""
-    assigned = reviews_with_topics(preprocessing.prepared_reviews(spark, data_dir), data_dir)
+    assigned = stored_topics(spark, data_dir, output_dir)
+    if assigned is None:
+        reviews = preprocessing.prepared_reviews(spark, data_dir, output_dir)
+        assigned = reviews_with_topics(reviews, data_dir)
     return sentiment.histogram(assigned, "topic_score", [])
 
 
-def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def representative_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The start of the three reviews that stand best for each topic of each product."""
-    reviews = preprocessing.prepared_reviews(spark, data_dir).withColumn(
-        "preview",
-        F.concat(
-            F.substring("review", 1, 120), F.when(F.length("review") > 120, "...").otherwise("")
-        ),
+    preview = F.concat(
+        F.substring("review", 1, 120), F.when(F.length("review") > 120, "...").otherwise("")
     )
+    assigned = stored_topics(spark, data_dir, output_dir)
+    if assigned is None:
+        reviews = preprocessing.prepared_reviews(spark, data_dir, output_dir)
+        reviews = reviews.withColumn("preview", preview)
+        assigned = reviews_with_topics(reviews, data_dir, ["preview"])
+    else:
+        assigned = assigned.withColumn("preview", preview)
     # Rounding lets scores that differ only by floating-point noise tie.
     closest_first = Window.partitionBy("product_code", "topic").orderBy(
         F.rint(F.col("topic_score") * 1e6).desc(), "row_id"
     )
     return (
-        reviews_with_topics(reviews, data_dir, ["preview"])
-        .withColumnRenamed("dominant_topic", "topic")
+        assigned.withColumnRenamed("dominant_topic", "topic")
         .withColumn("rank_no", F.row_number().over(closest_first))
         .where(F.col("rank_no") <= 3)
         .select("product_code", "topic", "rank_no", "row_id", "topic_score", "preview")

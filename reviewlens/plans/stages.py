@@ -83,6 +83,114 @@ def update_stage(spark: SparkSession, data_dir: str, output_dir: str, stage: str
         STAGES[stage](spark, data_dir, output_dir)
 
 
+def report_from_stored_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the product report tables from the topic stage, and give a dashboard row per product.
+
+    The stages up to that one are run first, as far as they are not current.
+    """
+    output_dir = output_dir or storage.scratch_folder(spark)
+    for stage in storage.STAGE_CHAIN:
+        update_stage(spark, data_dir, output_dir, stage)
+    stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+    return write_report_tables(spark, output_dir, stop_words)
+
+
+def write_report_tables(spark: SparkSession, output_dir: str, stop_words: DataFrame) -> DataFrame:
+    """Write seven reports and their ``dashboard`` from a stored stage alone; returns the latter.
+
+    It reads the topic stage, or else the sentiment stage; then there are no topic summaries, and
+    the dashboard's topic columns are null. So is any figure for which a product has no row.
+    """
+    needed = ["review", "tokens", "sentences", "rating_score", "date_parsed", "compound"]
+    stage, reviews = storage.latest_stage(spark, output_dir, ["sentiment", "topics"], needed)
+    reports = {
+        "product_verdicts": summaries.judge_products(reviews),
+        "sentiment_distribution": sentiment.count_classes(reviews),
+        "top_pros_cons": summaries.rank_pros_cons(reviews),
+        "extreme_reviews": sentiment.rank_extremes(reviews),
+        "feature_sentiment": summaries.judge_features(reviews),
+        "monthly_review_trend": sentiment.figures_by_month(reviews),
+    }
+    if "dominant_topic" in reviews.columns:
+        reports["topic_summaries"] = summaries.summarize_topics(reviews, stop_words)
+
+    version = storage.new_version(f"{output_dir}/report_tables")
+    for name, report in reports.items():
+        report.write.parquet(f"{version}/{name}")
+    written = {name: spark.read.parquet(f"{version}/{name}") for name in reports}
+
+    is_negative, is_first = F.col("sentiment") == "negative", F.col("rank_no") == 1
+    negatives = (
+        written["sentiment_distribution"]
+        .where(is_negative)
+        .select("product_code", F.col("reviews").alias("negative_reviews"))
+    )
+    opinions = (
+        written["top_pros_cons"]
+        .where(is_first)
+        .groupBy("product_code")
+        .agg(
+            F.max(F.when(F.col("kind") == "pro", F.col("phrase"))).alias("top_pro"),
+            F.max(F.when(F.col("kind") == "con", F.col("phrase"))).alias("top_con"),
+        )
+    )
+    worst_reviews = (
+        written["extreme_reviews"]
+        .where(is_negative & is_first)
+        .select("product_code", F.col("row_id").alias("worst_row_id"))
+    )
+    worst_features = (
+        written["feature_sentiment"]
+        .where(F.col("con_sentences") > 0)
+        .groupBy("product_code")
+        .agg(F.min(F.struct(-F.col("con_sentences"), "feature"))["feature"].alias("worst_feature"))
+    )
+    latest_months = (
+        written["monthly_review_trend"]
+        .groupBy("product_code")
+        .agg(F.max("month_start").alias("latest_month"))
+    )
+    no_topics = spark.createDataFrame(
+        [], "product_code string, topic int, reviews bigint, summary string"
+    )
+    main_topics = (
+        written.get("topic_summaries", no_topics)
+        .groupBy("product_code")
+        .agg(F.min(F.struct(-F.col("reviews"), "topic", "summary")).alias("main"))
+    )
+    (
+        written["product_verdicts"]
+        .join(negatives, "product_code", "left")
+        .join(opinions, "product_code", "left")
+        .join(main_topics, "product_code", "left")
+        .join(worst_reviews, "product_code", "left")
+        .join(worst_features, "product_code", "left")
+        .join(latest_months, "product_code", "left")
+        .select(
+            "product_code",
+            "total_reviews",
+            "recommendation_score",
+            "verdict",
+            "negative_reviews",
+            "top_pro",
+            "top_con",
+            F.col("main.topic").alias("main_topic"),
+            F.col("main.summary").alias("topic_summary"),
+            "worst_row_id",
+            "worst_feature",
+            "latest_month",
+        )
+        .write.parquet(f"{version}/dashboard")
+    )
+    dashboard = spark.read.parquet(f"{version}/dashboard")
+    dashboard.agg(F.count("*").alias("products"), F.lit(stage).alias("stage_used")).write.json(
+        f"{version}/report"
+    )
+    return dashboard
+
+
 def latest_stage_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

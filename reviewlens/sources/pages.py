@@ -57,7 +57,7 @@ def scrape_pages_to_reviews(
 ) -> DataFrame:
     """The reviews that each crawl collected, also exported as CSV files per product."""
     pages = spark.read.schema(schemas.REVIEW_PAGES).parquet(f"{data_dir}/review_pages.parquet")
-    _, new_records = _walk_crawls(pages)
+    _, new_records = walk_crawls(pages)
     new_records = new_records.checkpoint()
     has_text = F.col("review") != ""
     reviews = new_records.where(has_text)
@@ -90,7 +90,7 @@ def scrape_pages_to_reviews(
 def crawl_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl page by page: records found, new and repeated, and where it should have ended."""
     pages = spark.read.schema(schemas.REVIEW_PAGES).parquet(f"{data_dir}/review_pages.parquet")
-    page_log, _ = _walk_crawls(pages)
+    page_log, _ = walk_crawls(pages)
     status = (
         F.when(F.col("after_stop"), "ignored")
         .when(F.col("failed"), "failed")
@@ -112,7 +112,7 @@ def crawl_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl collected: reviews, distinct reviewer names and the spread of ratings."""
     pages = spark.read.schema(schemas.REVIEW_PAGES).parquet(f"{data_dir}/review_pages.parquet")
-    _, new_records = _walk_crawls(pages)
+    _, new_records = walk_crawls(pages)
     reviews = new_records.where(F.col("review") != "")
     names = reviews.groupBy("crawl_id").agg(F.count_distinct("reviewer").alias("unique_reviewers"))
     ratings = (
@@ -159,7 +159,7 @@ def _one_row_per_record(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _walk_crawls(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def walk_crawls(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every page with its counts, and the records that were new before their crawl's stop."""
     storage.ensure_checkpoint_dir(pages.sparkSession)
     parsed = _parse_pages(pages).checkpoint()

@@ -38,6 +38,10 @@ RUNS_AFTER = {
     "learned_word_neighbours": "feature_word_neighbours",
     "learned_word_analogies": "feature_word_neighbours",
     "learned_similar_reviews": "run_all_stages",
+    "query_learned_vectors": "feature_word_neighbours",
+    "reviews_like_chosen": "run_all_stages",
+    "report_from_stored_stage": "run_all_stages",
+    "consolidate_review_sources": "rejected_export_records",
     "predict_review_sentiment": "classifier_confusion_matrix",
     "classifier_confusion_matrix": "classifier_report",
     "search_reviews": "build_search_index",
@@ -51,9 +55,13 @@ REPORTS = """
     monthly_review_trend colour_variant_ratings lexicon_confusion_matrix approx_compound_quartiles
     textrank_sentence_scores frequency_sentence_scores pros_cons_sentences top_pros_cons
     product_verdicts tag_parts_of_speech pos_distribution top_adjectives_and_verbs entity_mentions
-    top_entities feature_mentions top_features
+    top_entities feature_mentions top_features feature_sentiment topic_summaries sentiment_by_topic
+    product_topic_distribution topic_score_histogram representative_reviews
 """.split()
 
+# Jobs that would write to folders of several others at once, and so get a folder of their own.
+RUNS_APART = ["score_delivered_reviews"]
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -136,7 +144,7 @@ def job(request, spark, data_dir, output_dir, pool):
         with locks[name]:
             if name not in finished:
                 stores = "output_dir" in inspect.signature(JOBS[name]).parameters
-                stores = stores and name not in REPORTS
+                stores = stores and name not in REPORTS + RUNS_APART
                 finished[name] = rows(JOBS[name](spark, data_dir, *[output_dir] * stores))
         return finished[name]
 
