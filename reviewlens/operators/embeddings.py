@@ -271,17 +271,20 @@ def train_word_vectors(
 
 
 def saved_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The ``(word, embedding)`` rows saved for these reviews, learned now if there are none."""
-    inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
-    version = output_dir and storage.current_version(spark, f"{output_dir}/word_vectors", inputs)
-    if version:
-        vectors = spark.read.parquet(f"{version}/table")
-    elif storage.reusable_stage(spark, data_dir, output_dir, "embeddings") is not None:
+    """The ``(word, embedding)`` rows saved for these reviews, learned now if there are none.
+
+    If ``data_dir`` holds no reviews, the newest saved vectors are taken, whatever they came from.
+    """
+    inputs = None
+    if storage.list_paths(spark, f"{data_dir}/reviews.parquet"):
+        inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
+    if output_dir:
+        if version := storage.current_version(spark, f"{output_dir}/word_vectors", inputs):
+            return spark.read.parquet(f"{version}/table").select("word", "embedding")
         stage = storage.current_stage(spark, output_dir, "embeddings")
-        vectors = spark.read.parquet(f"{stage}/word_vectors")
-    else:
-        vectors = train_word_vectors(spark, data_dir, output_dir)
-    return vectors.select("word", "embedding")
+        if stage and storage.current_stage(spark, output_dir, "preprocessed", inputs):
+            return spark.read.parquet(f"{stage}/word_vectors").select("word", "embedding")
+    return train_word_vectors(spark, data_dir, output_dir).select("word", "embedding")
 
 
 def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFrame:

@@ -5,6 +5,7 @@ Reviews, files and vectors that are written out here are made up for the tests.
 
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import product
 from operator import itemgetter
 
 import numpy as np
@@ -15,7 +16,7 @@ import regex
 
 from reviewlens import cli
 from reviewlens.cli import JOBS
-from reviewlens.operators import similarity
+from reviewlens.operators import embeddings, similarity
 from reviewlens.plans import intake, stages
 from reviewlens.sources.storage import InputError
 from tests.brute_force import unit
@@ -40,6 +41,20 @@ REPORT_TABLES = """
 FIELDS = "product_code reviewer rating review colour review_date title".split()
 
 
+# Limits under which every lookup is a salted join, and every search has several tiles.
+LOW_LIMITS = {
+    "scaling.MAX_BROADCAST_BYTES": 0,
+    "scaling.MAX_INLINE_WORDS": 0,
+    "scaling.ROWS_PER_KEY": 2,
+    "similarity.VECTORS_PER_TILE": 3,
+}
+
+FEW_REVIEWS = [
+    {"row_id": n, "product_code": "PQ"[n % 2], "review": f"{part} {tone} {n}"}
+    for n, (part, tone) in enumerate(product(["batteries", "screen", "strap"], ["good", "bad"] * 2))
+]
+
+
 def has_text(review: str | None) -> bool:
     return bool(regex.search(r"\P{White_Space}", review or ""))
 
@@ -59,8 +74,8 @@ def test_report_tables_and_their_dashboard(job, results):
     for name, table in tables.items():
         assert_same_rows(table, job(name))
 
-    def first(table: str, product: str, column: str, order=lambda row: 0, **wanted):
-        own = [row for row in tables[table] if row["product_code"] == product]
+    def first(table: str, code: str, column: str, order=lambda row: 0, **wanted):
+        own = [row for row in tables[table] if row["product_code"] == code]
         own = [row for row in own if pick(row, *wanted) == wanted]
         return min(own, key=order)[column] if own else None
 
@@ -210,7 +225,9 @@ def test_requests_to_the_learned_vectors(job, stated, results):
     assert by(rows(results("vector_requests").read("unknown_words")), "request").keys() == unknown
 
 
-def test_odd_requests(spark):
+@pytest.mark.parametrize("limits", [{}, LOW_LIMITS], ids=["usual", "lowered"])
+def test_odd_requests(spark, lower_limits, limits):
+    lower_limits(limits)
     embedded = [("a", [2.0, 0.0]), ("b", [0.0, 3.0]), ("c", [1.0, 1.0]), ("d", [0.0, 0.0])]
     vectors = local_table(spark, embedded, "word string, embedding array<float>")
     requests = [
@@ -240,8 +257,8 @@ def test_reviews_like_chosen_ones(spark, data_dir, output_dir, job, stated, resu
     table = stage.read("table").select("row_id", "product_code", "review", "doc_vector")
     reviews = by(rows(table), "row_id")
     spaces = {
-        product: Space({row["row_id"]: row["doc_vector"] for row in own})
-        for product, own in grouped(reviews.values(), "product_code").items()
+        code: Space({row["row_id"]: row["doc_vector"] for row in own})
+        for code, own in grouped(reviews.values(), "product_code").items()
     }
     expected = [
         pick(chosen, "row_id", "product_code")
@@ -257,3 +274,39 @@ def test_reviews_like_chosen_ones(spark, data_dir, output_dir, job, stated, resu
     own = rows(similarity.reviews_like_chosen(spark, data_dir, output_dir, chosen))
     assert_same_rows(own, grouped(expected, "row_id")[one])
     assert results("embeddings").folder == stage.folder
+
+
+def test_vectors_are_learned_again_only_for_other_reviews(spark, data_dir, tmp_path):
+    folder = tables_with(data_dir, tmp_path / "in", reviews=FEW_REVIEWS)
+
+    def words_and_version() -> tuple[set[str], str]:
+        vectors = embeddings.saved_word_vectors(spark, folder, str(tmp_path / "out"))
+        words = {row["word"] for row in rows(vectors)}
+        return words, Output(spark, tmp_path / "out", "word_vectors").folder
+
+    first = words_and_version()
+    assert "strap" in first[0] and words_and_version() == first
+    pq.write_table(pa.Table.from_pylist(FEW_REVIEWS[:8]), f"{folder}/reviews.parquet")
+    assert words_and_version()[0] == first[0] - {"strap"}
+
+
+def test_chosen_reviews_with_lowered_limits(spark, data_dir, tmp_path, lower_limits):
+    folders = tables_with(data_dir, tmp_path / "in", reviews=FEW_REVIEWS), str(tmp_path / "out")
+    chosen = local_table(spark, [(0,), (2,), (4,), (6,)], "row_id bigint")
+    expected = rows(similarity.reviews_like_chosen(spark, *folders, chosen))
+    assert len(expected) == 20
+    lower_limits(LOW_LIMITS)
+    assert_same_rows(rows(similarity.reviews_like_chosen(spark, *folders, chosen)), expected)
+
+
+def test_deliveries_with_lowered_limits(spark, data_dir, tmp_path, lower_limits):
+    lines = ["Ann,5,Good batteries,,,", "Bo,1,The screen is bad,,,", "Cy,1,The screen is bad,,,"]
+    files = [delivery(1, *lines)]
+    folder = tables_with(data_dir, tmp_path / "in", reviews=FEW_REVIEWS, review_exports=files)
+    first = rows(intake.score_delivered_reviews(spark, folder, str(tmp_path / "out")))
+    assert all(row["topic_score"] > 0 for row in first)
+
+    lower_limits(LOW_LIMITS)
+    pq.write_table(pa.Table.from_pylist([delivery(2, *lines)]), f"{folder}/review_exports.parquet")
+    both = rows(intake.score_delivered_reviews(spark, folder, str(tmp_path / "out")))
+    assert_same_rows(both, first + [row | {"file_id": 2} for row in first])
