@@ -65,15 +65,28 @@ def skew_safe_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` of few rows per key.
 
-    A small lookup is broadcast. Otherwise the keys of ``rows`` are counted, unless ``key_counts``
-    (the ``on`` columns and ``count``) is given. The rows of each frequent key are dealt out by
-    ``salt_by`` over as many tasks as they need, and that key's lookup rows are copied to each.
+    A small lookup is broadcast; a larger one is joined as ``salt_frequent_keys`` prepares it.
     Both sides are read twice, so they should be stored or checkpointed.
     """
-    on = list(on)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    dealt, copied = salt_frequent_keys(rows, lookup, on, salt_by, key_counts)
+    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+
 
+def salt_frequent_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[Column | str],
+    key_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``salt`` column, which is to be joined on together with ``on``.
+
+    The keys of ``rows`` are counted, unless ``key_counts`` (the ``on`` columns and ``count``) is
+    given. The rows of each frequent key are dealt out by ``salt_by`` over as many tasks as they
+    need, and that key's lookup rows are copied to each.
+    """
     ensure_checkpoint_dir(rows.sparkSession)
     key_hash = F.xxhash64(*on).alias("key_hash")
     if key_counts is None:
@@ -99,7 +112,7 @@ def skew_safe_join(
         .join(F.broadcast(frequent), "key_hash", "left")
         .select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
     )
-    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+    return dealt, copied
 
 
 def look_up_words(
