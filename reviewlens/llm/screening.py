@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_value
+from reviewlens.operators.scaling import salt_frequent_keys
 from reviewlens.sources.storage import InputError, ensure_checkpoint_dir
 
 # A block of the Bloom filter is one cache line: 8 words, in each of which a URL sets one bit.
@@ -110,7 +111,8 @@ def judge_urls(
 
     A page is ``listed`` if its canonical URL is that of a ``url`` in ``blocklist``, which may be of
     any size. A blocked Bloom filter clears most pages where they are read; only its possible hits
-    are shuffled to an exact join, so no page is blocked by chance.
+    are shuffled to an exact join, so no page is blocked by chance. The pages of a very frequent
+    URL are spread over several tasks of that join, by a hash of all their columns.
 
     ``rules`` are (verdict, host, path prefix) and outrank the list. A rule fits its host and all
     subdomains. The longest one wins, and of equally long ones a block.
@@ -145,9 +147,14 @@ def judge_urls(
         .join(F.broadcast(bloom), "block", "left")
         .select("row", "canonical", all_set.eqNullSafe(True).alias("possible"))
     )
+    hits, entries = salt_frequent_keys(
+        probed.where(F.col("possible")),
+        listed.withColumn("listed", F.lit(True)),
+        ["canonical"],
+        salt_by=[F.col("row").cast("string")],
+    )
     checked = (
-        probed.where(F.col("possible"))
-        .join(listed.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "canonical", "left")
+        hits.join(entries.hint("shuffle_hash"), ["canonical", "salt"], "left")
         .select("row", F.col("listed").isNotNull().alias("listed"))
         .union(probed.where(~F.col("possible")).select("row", F.lit(False)))
     )
