@@ -1,7 +1,7 @@
 """Finding personal data, and the words that would give it away once it is masked.
 
 Patterns find the protected entities: email and IP addresses, card and phone numbers. Masking them
-is not enough if a word nearby, such as a surname, goes with one entity throughout the corpus. After
+is not enough if another word, such as a surname, goes with one entity throughout the corpus. After
 Sanchez and Batet (2016), a term discloses the share PMI(entity; term) / IC(entity) of an entity's
 information, estimated from document counts, and terms that disclose too much are sanitised too.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_value
-from reviewlens.operators.scaling import fits_broadcast, skew_safe_join
+from reviewlens.operators.scaling import fits_broadcast, salt_frequent_keys, skew_safe_join
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # Candidates of each kind, in the order in which spans are listed. The look-behinds and possessive
@@ -26,9 +26,6 @@ ENTITY_HINT = "[0-9@]"
 TERM = r"[\p{L}\p{M}\p{N}]++"
 KINDS = (*ENTITY_PATTERNS, "term")
 
-# A term occurs with an entity if it starts in the same or an adjacent passage of this many code
-# points. That keeps the pairs linear in the text, even for a long list of addresses.
-PASSAGE_LENGTH = 200
 REMOVED = "[REMOVED]"
 # Documents whose findings make one task; findings are far smaller than the texts they come from.
 DOCUMENTS_PER_TASK = 100_000
@@ -103,87 +100,93 @@ def find_entities(texts: DataFrame) -> DataFrame:
 def find_disclosing_terms(
     texts: DataFrame, entities: DataFrame, min_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """Every use of a term in a document where it occurs with an entity that it discloses.
+    """Every use of a term in a document that also holds, anywhere, an entity that it discloses.
 
-    With N documents, n(e) that hold the entity, n(t) that hold the term and n(e, t) in which they
-    occur together, the disclosure is log(N n(e, t) / (n(e) n(t))) / log(N / n(e)). It is 1 if the
-    term never occurs without the entity. A pair counts only if ``min_texts`` different texts have
-    it, so neither a word used once nor the copies of one text are evidence.
+    With N documents, n(e) that hold the entity, n(t) that hold the term and n(e, t) that hold
+    both, the disclosure is log(N n(e, t) / (n(e) n(t))) / log(N / n(e)). It is 1 if the term never
+    occurs without the entity. A pair counts only if ``min_texts`` different texts have it, so
+    neither a word used once nor the copies of one text are evidence.
     """
     documents = texts.count()
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, documents // DOCUMENTS_PER_TASK)
     different_texts = F.count_distinct("document.digest").alias("texts")
+    holders = entities.where(F.col("is_first")).select("entity", "document", "copies")
+    # Entities found in just the same documents score alike with every term, so one stands for all.
+    # That spares a long list of addresses from pairing each of them with each name.
+    document_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "document")) for seed in (0, 1)))
     protected = (
-        entities.where(F.col("is_first"))
-        .coalesce(tasks)
+        holders.coalesce(tasks)
         .groupBy("entity")
-        .agg(F.sum("copies").alias("count"), different_texts)
+        .agg(F.sum("copies").alias("count"), document_set.alias("document_set"), different_texts)
         .where(F.col("texts") >= min_texts)
-        .drop("texts")
+        .groupBy("document_set", "count")
+        .agg(F.min("entity").alias("entity"))
+        .drop("document_set")
         .coalesce(tasks)
         .checkpoint()
     )
+    # As n(e, t) is at most n(e), a term in more documents than this cannot reach the threshold.
+    entity_share = F.col("with_entity") / documents
+    max_with_term = F.ceil(F.col("with_entity") * F.pow(entity_share, min_disclosure - 1))
     mentions = (
-        skew_safe_join(entities, protected, ["entity"], salt_by=["document"], key_counts=protected)
+        skew_safe_join(holders, protected, ["entity"], salt_by=["document"], key_counts=protected)
+        .withColumnRenamed("count", "with_entity")
+        .withColumn("max_with_term", max_with_term)
         .coalesce(tasks)
         .checkpoint()
     )
-
-    hinted = texts.where(F.col("text").rlike(ENTITY_HINT))
-    exposed = hinted.join(mentions.select("document"), "document", "left_semi")
-    # The parts of an entity are masked with it, and are no terms of their own.
-    in_order = Window.partitionBy("document").orderBy("start")
-    masked_until = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(in_order)
-    terms = (
-        locate(exposed, {"term": TERM})
-        .unionByName(entities.coalesce(tasks), allowMissingColumns=True)
-        .withColumn("masked_until", F.coalesce(masked_until, F.lit(0)))
-        .where((F.col("kind") == "term") & (F.col("start") >= F.col("masked_until")))
-        .select("document", "value", F.lower("value").alias("term"), "start", "end")
-        .coalesce(tasks)
-        .checkpoint()
+    by_document = mentions.groupBy("document").agg(
+        F.count("*").alias("entities"), F.max("max_with_term").alias("max_with_term")
     )
-
-    passage = F.floor(F.col("start") / PASSAGE_LENGTH)
-    together = (
-        mentions.withColumn("passage", F.explode(F.sequence(passage - 1, passage + 1)))
-        .join(terms.select("document", "term", passage.alias("passage")), ["document", "passage"])
-        .select("entity", F.col("count").alias("with_entity"), "term", "document", "copies")
-        .coalesce(tasks)
-        .distinct()
-        .coalesce(tasks)
-        .checkpoint()
-    )
-    pairs = (
-        together.groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("count"), different_texts)
-        .where(F.col("texts") >= min_texts)
+    exposed = (
+        texts.where(F.col("text").rlike(ENTITY_HINT))
+        .join(by_document, "document")
+        .dropDuplicates(["document"])
         .coalesce(tasks)
         .checkpoint()
     )
-    own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    uses = texts.select(F.explode(own_terms).alias("term"))
-    asked = pairs.select("term").distinct().coalesce(tasks).checkpoint()
+
+    # n(t) and n(e, t) are counted over the same terms, the parts of entities included.
+    words = F.regexp_extract_all("text", F.lit(TERM), 0)
+    own_terms = F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")
+    held = exposed.select("document", "entities", "max_with_term", own_terms)
+    uses = texts.select(own_terms)
+    asked = held.select("term").distinct().coalesce(tasks).checkpoint()
     if fits_broadcast(asked):
         uses = uses.join(F.broadcast(asked), "term", "left_semi")
     term_counts = (
-        uses.groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-        .join(asked, "term", "left_semi")
-        .checkpoint()
+        uses.groupBy("term").count().join(asked, "term", "left_semi").checkpoint().coalesce(tasks)
+    )
+    can_disclose = F.col("with_term") <= F.col("max_with_term")
+    candidates = (
+        skew_safe_join(held, term_counts, ["term"], salt_by=["document"], key_counts=term_counts)
+        .withColumnRenamed("count", "with_term")
+        .where(can_disclose)
+        .drop("max_with_term")
         .coalesce(tasks)
+        .checkpoint()
     )
 
-    information = F.log(documents / F.col("with_entity"))
-    unexplained = F.log(F.col("with_term") / F.col("count"))
+    # A document with many pairs is salted, and the repartition keeps its small inputs apart.
+    pair_counts = candidates.groupBy("document").agg(F.sum("entities").alias("count"))
+    dealt, copied = salt_frequent_keys(candidates, mentions, ["document"], ["term"], pair_counts)
+    together = (
+        dealt.repartition(tasks, "document", "salt")
+        .join(copied, ["document", "salt"])
+        .where(can_disclose)
+        .select("entity", "with_entity", "term", "with_term", "document", "copies")
+    )
+    entity_given_term = F.col("count") / F.col("with_term")
     disclosing = (
-        skew_safe_join(pairs, term_counts, ["term"], salt_by=["entity"])
-        .withColumn("disclosure", 1 - F.try_divide(unexplained, information))
+        together.groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("count"), different_texts)
+        .where(F.col("texts") >= min_texts)
+        .withColumn("disclosure", 1 - F.try_divide(F.log(entity_given_term), F.log(entity_share)))
         .where(F.col("disclosure") >= min_disclosure)
         .select("entity", "term", "disclosure", "count")
         .checkpoint()
     )
-    return (
+    risky = (
         skew_safe_join(
             together,
             disclosing.drop("count"),
@@ -193,7 +196,19 @@ def find_disclosing_terms(
         )
         .groupBy("document", "term")
         .agg(F.max("disclosure").alias("disclosure"))
-        .join(terms, ["document", "term"])
+    )
+
+    # The parts of an entity are masked with it, and get no spans of their own.
+    in_order = Window.partitionBy("document").orderBy("start")
+    masked_until = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(in_order)
+    return (
+        locate(exposed, {"term": TERM})
+        .withColumn("term", F.lower("value"))
+        .join(risky, ["document", "term"])
+        .unionByName(entities.coalesce(tasks), allowMissingColumns=True)
+        .withColumn("masked_until", F.coalesce(masked_until, F.lit(0)))
+        .where((F.col("kind") == "term") & (F.col("start") >= F.col("masked_until")))
+        .select("document", "value", "start", "end", "disclosure")
     )
 
 

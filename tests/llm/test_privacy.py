@@ -93,3 +93,21 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
             assert row["sanitised_text"] == "😀 +[CARD] or [EMAIL]!"
         else:
             assert (row["pii_spans"], row["sanitised_text"]) == ([], row["text"])
+
+
+def sanitised_texts(spark, texts: list[str], clean: int) -> list[str]:
+    """The ``texts`` as sanitised in a corpus with so many ``clean`` documents beside them."""
+    everything = [(n, text, None, None) for n, text in enumerate(texts + ["dear x from"] * clean)]
+    found = privacy.sanitise(corpus(spark, everything)).orderBy("doc_id").limit(len(texts))
+    return [row.sanitised_text for row in found.collect()]
+
+
+def test_a_name_counts_however_far_it_lies_from_its_entity(spark):
+    gaps = ["x " * (300 + n) for n in range(6)]
+    letters = [f"dear Quill {gap} from q@example.com" for gap in gaps]
+    # A name that mostly stands inside the address is no evidence against its plain uses.
+    notes = [f"dear {'Marsh' * (n < 4)} {'x ' * n} from marsh@example.com" for n in range(20)]
+    assert sanitised_texts(spark, letters + notes, clean=100) == [
+        *(f"dear [REMOVED] {gap} from [EMAIL]" for gap in gaps),
+        *(f"dear {'[REMOVED]' * (n < 4)} {'x ' * n} from [EMAIL]" for n in range(20)),
+    ]
