@@ -26,6 +26,8 @@ ENTITY_HINT = "[0-9@]"
 TERM = r"[\p{L}\p{M}\p{N}]++"
 KINDS = (*ENTITY_PATTERNS, "term")
 
+# The chance that a term meets an entity in one document by coincidence; 0 turns smoothing off.
+COINCIDENCE = 0.4
 REMOVED = "[REMOVED]"
 # Documents whose findings make one task; findings are far smaller than the texts they come from.
 DOCUMENTS_PER_TASK = 100_000
@@ -98,18 +100,19 @@ def find_entities(texts: DataFrame) -> DataFrame:
 
 
 def find_disclosing_terms(
-    texts: DataFrame, entities: DataFrame, min_disclosure: float, min_texts: int
+    texts: DataFrame, entities: DataFrame, min_disclosure: float
 ) -> DataFrame:
     """Every use of a term in a document that also holds, anywhere, an entity that it discloses.
 
     With N documents, n(e) that hold the entity, n(t) that hold the term and n(e, t) that hold
-    both, the disclosure is log(N n(e, t) / (n(e) n(t))) / log(N / n(e)). It is 1 if the term never
-    occurs without the entity. A pair counts only if ``min_texts`` different texts have it, so
-    neither a word used once nor the copies of one text are evidence.
+    both, the disclosure is log(P(e | t) / P(e)) / log(1 / P(e)), where P(e) = n(e) / N.
+
+    Every entity is scored, however rare. Thin evidence is smoothed: P(e | t) is n(e, t) / n(t),
+    drawn towards P(e) by ``COINCIDENCE`` ** n(e, t), the chance that all meetings were accidents.
+    So a term that never occurs without the entity comes closer to 1 with each document.
     """
     documents = texts.count()
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, documents // DOCUMENTS_PER_TASK)
-    different_texts = F.count_distinct("document.digest").alias("texts")
     holders = entities.where(F.col("is_first")).select("entity", "document", "copies")
     # Entities found in just the same documents score alike with every term, so one stands for all.
     # That spares a long list of addresses from pairing each of them with each name.
@@ -117,8 +120,7 @@ def find_disclosing_terms(
     protected = (
         holders.coalesce(tasks)
         .groupBy("entity")
-        .agg(F.sum("copies").alias("count"), document_set.alias("document_set"), different_texts)
-        .where(F.col("texts") >= min_texts)
+        .agg(F.sum("copies").alias("count"), document_set.alias("document_set"))
         .groupBy("document_set", "count")
         .agg(F.min("entity").alias("entity"))
         .drop("document_set")
@@ -176,11 +178,11 @@ def find_disclosing_terms(
         .where(can_disclose)
         .select("entity", "with_entity", "term", "with_term", "document", "copies")
     )
-    entity_given_term = F.col("count") / F.col("with_term")
+    doubt = F.pow(COINCIDENCE, F.col("count"))
+    entity_given_term = (1 - doubt) * F.col("count") / F.col("with_term") + doubt * entity_share
     disclosing = (
         together.groupBy("entity", "with_entity", "term", "with_term")
-        .agg(F.sum("copies").alias("count"), different_texts)
-        .where(F.col("texts") >= min_texts)
+        .agg(F.sum("copies").alias("count"))
         .withColumn("disclosure", 1 - F.try_divide(F.log(entity_given_term), F.log(entity_share)))
         .where(F.col("disclosure") >= min_disclosure)
         .select("entity", "term", "disclosure", "count")
@@ -213,7 +215,7 @@ def find_disclosing_terms(
 
 
 def sanitise(
-    documents: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99, min_texts: int = 3
+    documents: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99
 ) -> DataFrame:
     """Add ``pii_spans`` and ``sanitised_text``, in which each span gives way to its replacement.
 
@@ -232,7 +234,7 @@ def sanitise(
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
     texts = documents.select(key, "text")
     entities = find_entities(texts).checkpoint()
-    terms = find_disclosing_terms(texts, entities, min(generalise_at, remove_at), min_texts)
+    terms = find_disclosing_terms(texts, entities, min(generalise_at, remove_at))
 
     replacement = (
         F.when(F.col("disclosure") >= remove_at, REMOVED)

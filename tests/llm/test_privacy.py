@@ -1,11 +1,13 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
 from reviewlens.llm import privacy
+from reviewlens.operators import scaling
 from tests.llm.corpus import ODD_ROWS, corpus, own_columns, prose
 from tests.support import rows
 
@@ -68,7 +70,8 @@ def test_entities_equal_those_of_the_plain_patterns(spark, tmp_path):
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     # Of 130 documents, four hold the address. 'Quill' occurs only in them and discloses all of it.
-    # 'Marsh' and 'b12' occur once more: 1 - log(5/4) / log(130/4) = 0.94. 'and' occurs everywhere.
+    # 'Marsh' and 'b12' occur once more, which leaves 0.93 of it. 'and' occurs everywhere.
+    # 'Zorn', 'is' and 'at' occur only in the five copies, and so only with their IP address.
     letter = "and Quill of Marsh b12 {} writes from q@example.com, {} QUILL"
     letters = [(500 + n, letter.format(f"day{n}", "x " * 300), None, None) for n in range(4)]
     copies = [(600 + n, "and Zorn is at 10.1.1.1", None, None) for n in range(5)]
@@ -88,7 +91,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
             )
             assert [span["kind"] for span in row["pii_spans"]] == ["email", *["term"] * 4]
         elif own_columns(row) in copies:
-            assert row["sanitised_text"] == "and Zorn is at [IP]"
+            assert row["sanitised_text"] == "and [REMOVED] [REMOVED] [REMOVED] [IP]"
         elif own_columns(row) in overlapping:
             assert row["sanitised_text"] == "😀 +[CARD] or [EMAIL]!"
         else:
@@ -111,3 +114,54 @@ def test_a_name_counts_however_far_it_lies_from_its_entity(spark):
         *(f"dear [REMOVED] {gap} from [EMAIL]" for gap in gaps),
         *(f"dear {'[REMOVED]' * (n < 4)} {'x ' * n} from [EMAIL]" for n in range(20)),
     ]
+
+
+def test_the_terms_of_rare_entities_are_scored_by_the_weight_of_their_evidence(spark):
+    once = ["dear Ash from a@example.com"]
+    twice = ["dear Birch from b@example.com", "Birch x b@example.com"]
+    copies = ["dear Cedar from c@example.com"] * 50
+    assert sanitised_texts(spark, once + twice + copies, clean=1_000) == [
+        "dear [NAME] from [EMAIL]",
+        "dear [NAME] from [EMAIL]",
+        "[NAME] x [EMAIL]",
+        *["dear [REMOVED] from [EMAIL]"] * 50,
+    ]
+
+
+def test_pruning_and_salting_lose_nothing_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_KEY", 20)
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 0)
+    chance, texts = random.Random(0), []
+    for size in [0, 0, 1, 1, 2] * 30 + [40]:
+        people = chance.sample(range(80), size)
+        words = [f"p{n}@example.com" for n in people] + [f"name{n}" for n in people[1:] or people]
+        texts.append(" ".join(words + [f"w{chance.randrange(200)}" for _ in range(3)]))
+    texts.append("twins a@example.com b@example.com")
+    documents = list(enumerate(texts))
+    documents += documents[-3:]
+
+    held = [set(text.split()) for _, text in documents]
+
+    def disclosure(entity: str, term: str) -> float:
+        share = sum(entity in own for own in held) / len(held)
+        both = sum({entity, term} <= own for own in held)
+        doubt = privacy.COINCIDENCE**both
+        given = (1 - doubt) * both / sum(term in own for own in held) + doubt * share
+        return math.log(given / share) / -math.log(share)
+
+    def expected(text: str) -> str:
+        addresses = [word for word in text.split() if "@" in word]
+
+        def replaced(word: str) -> str:
+            if word in addresses:
+                return "[EMAIL]"
+            most = max((disclosure(address, word) for address in addresses), default=0)
+            return "[REMOVED]" if most >= 0.9 else "[NUMBER]" if most >= 0.7 else word
+
+        return " ".join(map(replaced, text.split()))
+
+    table = corpus(spark, [(*document, None, None) for document in documents])
+    found = rows(privacy.sanitise(table, generalise_at=0.7, remove_at=0.9))
+    assert Counter((row["doc_id"], row["sanitised_text"]) for row in found) == Counter(
+        (doc_id, expected(text)) for doc_id, text in documents
+    )
