@@ -11,9 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reviewlens.operators import classifiers, embeddings, taggers
-from reviewlens.operators.classifiers import Architecture, run_network
 from reviewlens.operators.sentiment import SENTIMENTS
-from reviewlens.operators.training import SoftmaxClassifier, softmax
+from reviewlens.operators.training import SoftmaxClassifier
 from tests.support import Output, assert_same_rows, by, grouped, local_table, rows
 
 
@@ -92,40 +91,33 @@ def test_recurrent_classifier_beats_guessing(spark, data_root, tmp_path):
     predicted = rows(classifiers.train_recurrent_classifier(spark, data_root / "sf0.01", tmp_path))
     output = Output(spark, tmp_path, "recurrent_classifier")
     check_sentiment_predictions(predicted, output.report)
+    assert PipelineModel.load(output.path("model")).stages[-1].numClasses == len(SENTIMENTS)
+
+
+def word_order_accuracy(spark, examples: list[tuple], for_training: int) -> float:
+    """The accuracy on the later (words, label) examples, after learning from the first."""
+    numbered = [(n, *example) for n, example in enumerate(examples)]
+    frame = local_table(spark, numbered, "row_id bigint, words array<string>, sentiment_label int")
+    frame = frame.withColumn("terms", classifiers.ordered_terms(F.col("words")))
+    model = classifiers.fit_word_order(frame.where(F.col("row_id") < for_training))
+    tested = model.transform(frame.where(F.col("row_id") >= for_training)).collect()
+    assert all(len(row.probability) == len(SENTIMENTS) for row in tested)
+    return fmean(row.prediction == row.sentiment_label for row in tested)
 
 
 def test_recurrent_classifier_learns_word_order(spark):
     random = np.random.default_rng(1)
     # Every sequence holds the words 2 and 3; only their order tells the label.
     sequences = [(random.permutation(random.integers(3, 9)) + 2).tolist() for _ in range(3_000)]
-    examples = [(n, ids, 2 * (ids.index(2) < ids.index(3))) for n, ids in enumerate(sequences)]
-    frame = local_table(spark, examples, "row_id bigint, word_ids array<int>, sentiment_label int")
-    architecture, for_training = Architecture(words=12), F.col("row_id") < 1_900
-    layers = architecture.layers(classifiers.fit_recurrent(frame.where(for_training), architecture))
-    probabilities = classifiers.recurrent_probabilities("word_ids", layers)
-    tested = rows(frame.where(~for_training).withColumn("p", probabilities))
-    assert fmean(np.argmax(row["p"]) == row["sentiment_label"] for row in tested) > 0.9
-
-
-def test_recurrent_gradients_match_finite_differences():
-    architecture, random = Architecture(12, 3, 3, 2, 4), np.random.default_rng(0)
-    layers = architecture.layers(random.normal(size=architecture.initial_weights().shape))
-    ids, lengths, labels = np.arange(12).reshape(4, 3), np.array([4, 2, 1]), np.array([0, 2, 1])
-
-    def run():
-        fixed = np.random.default_rng(1)
-        return run_network(layers, ids, lengths, lambda shape: fixed.random(shape))
-
-    def loss() -> float:
-        return -np.log(softmax(run()[0])[np.arange(3), labels]).sum()
-
-    for name, gradient in run()[1](labels).items():
-        weights = layers[name].reshape(-1)
-        for place, expected in enumerate(gradient.ravel()):
-            before = loss()
-            weights[place] += 1e-7
-            assert (loss() - before) / 1e-7 == pytest.approx(expected, abs=1e-5), name
-            weights[place] -= 1e-7
+    examples = [(list(map(str, ids)), 2 * (ids.index(2) < ids.index(3))) for ids in sequences]
+    assert word_order_accuracy(spark, examples, for_training=1_900) > 0.9
+
+
+def test_recurrent_classifier_learns_from_whole_reviews(spark):
+    # Only the order of the 100th and the 101st word tells the label.
+    endings = [(["good", "but", "bad"], 0), (["but", "good", "bad"], 1)]
+    examples = [(["word"] * 99 + ending, label) for ending, label in endings] * 30
+    assert word_order_accuracy(spark, examples, for_training=40) == 1
 
 
 def test_pos_tagger_beats_the_most_frequent_tag(spark, data_root, tmp_path):
