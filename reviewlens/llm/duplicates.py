@@ -30,6 +30,11 @@ FINGERPRINTS_PER_TASK = 500_000
 
 # Order MinHash keeps a k-mer's position in the low bits of its hash, so that plain numbers sort.
 POSITION_BITS = 26
+# Scripts written without blanks: Thai, Lao, Tibetan, Myanmar, Khmer, Chinese, Japanese and Yi.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff"
+WORD_PART = rf"[^\s{UNSPACED}]"
+# A whole word of up to 32 code points; in longer runs and unspaced scripts, a single character.
+WORD_OR_CHARACTER = rf"(?<!{WORD_PART}){WORD_PART}{{1,32}}+(?!{WORD_PART})|\S"
 
 # What ``exact_duplicates`` returns, in DuckDB's dialect.
 EXACT_DUPLICATES_SQL = """
@@ -350,14 +355,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_minhash(
-    text: Column, k: int = 2, tuple_size: int = 2, tuples: int = 64, token: str = r"\S++"
+    text: Column, k: int = 2, tuple_size: int = 2, tuples: int = 64, token: str = WORD_OR_CHARACTER
 ) -> Column:
     """An Order MinHash signature (Marcais et al., 2019): 8 hex digits for each of ``tuples``.
 
-    The k-mers are runs of ``k`` matches of ``token``, words by default; ``(?s).`` gives characters.
-    Each is numbered by how often it came before, so repeats count. A tuple holds the ``tuple_size``
-    smallest of them under one permutation, in the order of the text, so moving a passage changes
-    the signature although it keeps the k-mers.
+    The k-mers are runs of ``k`` matches of ``token``: by default words, and characters where no
+    blanks set words apart; ``(?s).`` gives characters throughout. Each is numbered by how often it
+    came before, so repeats count. A tuple holds the ``tuple_size`` smallest of them under one
+    permutation, in the order of the text, so moving a passage changes the signature although it
+    keeps the k-mers.
 
     The permutations are rotations of one ring of hashes: the smallest k-mers are those that follow
     a given point. So a text costs two sorts, however many tuples there are.
