@@ -4,13 +4,19 @@ Patterns find the protected entities: email and IP addresses, card and phone num
 is not enough if another word, such as a surname, goes with one entity throughout the corpus. After
 Sanchez and Batet (2016), a term discloses the share PMI(entity; term) / IC(entity) of an entity's
 information, estimated from document counts, and terms that disclose too much are sanitised too.
+
+By those counts alone, any word used only once would disclose the entity beside it. So a link must
+also be credible: either the two meet in unrelated texts more often than chance explains, or the
+term stands where, across the corpus, names that go with this kind of entity stand.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_value
-from reviewlens.operators.scaling import fits_broadcast, salt_frequent_keys, skew_safe_join
+from reviewlens.operators.scaling import salt_frequent_keys
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # Candidates of each kind, in the order in which spans are listed. The look-behinds and possessive
@@ -26,11 +32,22 @@ ENTITY_HINT = "[0-9@]"
 TERM = r"[\p{L}\p{M}\p{N}]++"
 KINDS = (*ENTITY_PATTERNS, "term")
 
-# The chance that a term meets an entity in one document by coincidence; 0 turns smoothing off.
-COINCIDENCE = 0.4
+# What a name or a code starts with.
+NAME_START = r"^[\p{Lu}\p{N}]"
+# The wider groups that an entity belongs to, most specific first: domains, and networks.
+GENERALISATIONS = {
+    "email": (r"@.+", r"\.[^.]+$"),
+    "ip": (r"^(?:[0-9]+\.){3}", r"^(?:[0-9]+\.){2}", r"^[0-9]+\."),
+}
 REMOVED = "[REMOVED]"
-# Documents whose findings make one task; findings are far smaller than the texts they come from.
-DOCUMENTS_PER_TASK = 100_000
+
+# Repeated meetings count if accident explains them with at most this probability.
+MAX_CHANCE = 0.01
+# Seeds in the sketch of a text's wording, and the bits that differ unless texts are near copies.
+SKETCH_SEEDS, UNRELATED_BITS = 31, 16
+# A cue tells once this share of its meetings with a kind of entity is beyond accident, after taking
+# this many standard deviations off their number.
+MIN_EXCESS, MARGIN = 0.8, 3
 
 
 def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -99,135 +116,281 @@ def find_entities(texts: DataFrame) -> DataFrame:
     )
 
 
+def term_keys(text: Column) -> Column:
+    """The hashes of a text's distinct terms, the parts of entities included."""
+    words = F.regexp_extract_all(text, F.lit(TERM), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(F.lower(word))))
+
+
+def name_cues(text: Column) -> Column:
+    """For each ``term`` that starts like a name or a code, every ``cue`` around it.
+
+    A cue is the hash of a neighbouring word with its punctuation, the side it is on, and whether
+    the term is a number. The word before a name of two parts is a cue for both.
+    """
+
+    def of_words(words: Column) -> Column:
+        def around(place: Column) -> Column:
+            term = F.xxhash64(F.lower(F.regexp_extract(words[place], TERM, 0)))
+            is_number, before = words[place].rlike(r"^\p{N}"), F.get(words, place - 1)
+            further = F.when(before.rlike(NAME_START), F.get(words, place - 2))
+            cues = (
+                F.when(word.isNotNull(), F.xxhash64(F.lit(side), is_number, F.lower(word)))
+                for side, word in ((-1, before), (-1, further), (1, F.get(words, place + 1)))
+            )
+            return F.array(*(F.struct(term.alias("term"), cue.alias("cue")) for cue in cues))
+
+        places = F.transform(words, lambda word, place: F.when(word.rlike(NAME_START), place))
+        found = F.flatten(F.transform(F.array_compact(places), around))
+        return F.filter(found, lambda own: own["cue"].isNotNull())
+
+    return with_value(F.split(text, r"\s++"), of_words)
+
+
+def wording_sketch(text: Column) -> Column:
+    """Two MinHash bits per seed over a text's five-word shingles; near copies differ in few."""
+
+    def shingles(words: Column) -> Column:
+        return F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, 5)))
+
+    def sketch(hashes: Column) -> Column:
+        def add_bits(bits: Column, seed: Column) -> Column:
+            least = F.array_min(F.transform(hashes, lambda own: F.xxhash64(own, seed)))
+            return bits * 4 + least.bitwiseAND(3)
+
+        seeds = F.sequence(F.lit(1), F.lit(SKETCH_SEEDS))
+        return F.aggregate(seeds, F.lit(0).cast("long"), add_bits)
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return with_value(with_value(words, shingles), sketch)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join rows of documents to a table that grows with the corpus, and so is never broadcast."""
+    dealt, copied = salt_frequent_keys(rows, lookup, on, ["document"], counts)
+    return dealt.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def telling_cues(exposed: DataFrame, counts: DataFrame, corpus_bytes: int) -> DataFrame:
+    """Each ``cue`` and ``kind`` of entity that meet far more often than accident explains.
+
+    An accident is as likely as it is for a byte of the corpus to lie beside that kind. In both
+    figures all documents of one entity count as a single one, so copies prove nothing.
+    """
+    of_kind = exposed.select("copies", "text", "cues", F.inline("kinds"))
+    size = F.col("copies") * F.octet_length("text")
+    sizes = of_kind.groupBy("kind").agg(F.sum(size), F.sum(size * F.col("weight"))).collect()
+    shares = {kind: weighted / (weighted + corpus_bytes - held) for kind, held, weighted in sizes}
+    by_accident = F.coalesce(
+        *(F.when(F.col("kind") == kind, shares.get(kind, 1.0)) for kind in ENTITY_PATTERNS)
+    )
+    meetings = F.col("meetings")
+    at_least = F.pow(F.greatest(F.sqrt(meetings) - MARGIN / 2, F.lit(0)), 2)
+    rate = at_least / (meetings + F.col("count") - F.col("with_kind"))
+    return (
+        of_kind.withColumn("key", F.explode(F.array_distinct("cues.cue")))
+        .groupBy("key", "kind")
+        .agg(
+            F.sum(F.col("copies") * F.col("weight")).alias("meetings"),
+            F.sum("copies").alias("with_kind"),
+        )
+        .where(at_least > 0)
+        .join(counts.hint("merge"), "key")
+        .where(rate - by_accident > MIN_EXCESS * rate * (1 - by_accident))
+        .select(F.col("key").alias("cue"), "kind")
+    )
+
+
 def find_disclosing_terms(
     texts: DataFrame, entities: DataFrame, min_disclosure: float
 ) -> DataFrame:
     """Every use of a term in a document that also holds, anywhere, an entity that it discloses.
 
     With N documents, n(e) that hold the entity, n(t) that hold the term and n(e, t) that hold
-    both, the disclosure is log(P(e | t) / P(e)) / log(1 / P(e)), where P(e) = n(e) / N.
+    both, the disclosure is log(P(e | t) / P(e)) / log(1 / P(e)), where P(e) = n(e) / N and
+    P(e | t) = n(e, t) / n(t). Every entity is scored, however rare.
 
-    Every entity is scored, however rare. Thin evidence is smoothed: P(e | t) is n(e, t) / n(t),
-    drawn towards P(e) by ``COINCIDENCE`` ** n(e, t), the chance that all meetings were accidents.
-    So a term that never occurs without the entity comes closer to 1 with each document.
+    The link is credible if its further meetings are unlikely by accident and not all in near copies
+    of one text. With thinner evidence, the term must have one of the ``telling_cues`` in that
+    document. A lower-case word that meets its entity in just one text therefore stays.
     """
-    documents = texts.count()
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, documents // DOCUMENTS_PER_TASK)
-    holders = entities.where(F.col("is_first")).select("entity", "document", "copies")
+    documents, corpus_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    holders = entities.where(F.col("is_first")).select("entity", "kind", "document", "copies")
     # Entities found in just the same documents score alike with every term, so one stands for all.
     # That spares a long list of addresses from pairing each of them with each name.
     document_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "document")) for seed in (0, 1)))
     protected = (
-        holders.coalesce(tasks)
-        .groupBy("entity")
+        holders.groupBy("entity", "kind")
         .agg(F.sum("copies").alias("count"), document_set.alias("document_set"))
-        .groupBy("document_set", "count")
+        .groupBy("kind", "document_set", "count")
         .agg(F.min("entity").alias("entity"))
-        .drop("document_set")
-        .coalesce(tasks)
+        .select("entity", "count")
         .checkpoint()
     )
     # As n(e, t) is at most n(e), a term in more documents than this cannot reach the threshold.
     entity_share = F.col("with_entity") / documents
     max_with_term = F.ceil(F.col("with_entity") * F.pow(entity_share, min_disclosure - 1))
     mentions = (
-        skew_safe_join(holders, protected, ["entity"], salt_by=["document"], key_counts=protected)
+        _salted_join(holders, protected, ["entity"], protected)
         .withColumnRenamed("count", "with_entity")
         .withColumn("max_with_term", max_with_term)
-        .coalesce(tasks)
         .checkpoint()
     )
-    by_document = mentions.groupBy("document").agg(
-        F.count("*").alias("entities"), F.max("max_with_term").alias("max_with_term")
+    kinds = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.max(F.when(F.col("kind") == kind, 1 / F.col("with_entity"))).alias("weight"),
+        )
+        for kind in ENTITY_PATTERNS
+    ]
+    by_document = mentions.groupBy("document", "copies").agg(
+        F.count("*").alias("entities"),
+        F.max("max_with_term").alias("max_with_term"),
+        F.filter(F.array(*kinds), lambda own: own["weight"].isNotNull()).alias("kinds"),
     )
+    text = F.col("text")
     exposed = (
-        texts.where(F.col("text").rlike(ENTITY_HINT))
-        .join(by_document, "document")
+        texts.where(text.rlike(ENTITY_HINT))
         .dropDuplicates(["document"])
-        .coalesce(tasks)
+        .join(by_document.hint("merge"), "document")
+        .withColumns({"cues": name_cues(text), "sketch": wording_sketch(text)})
         .checkpoint()
     )
 
-    # n(t) and n(e, t) are counted over the same terms, the parts of entities included.
-    words = F.regexp_extract_all("text", F.lit(TERM), 0)
-    own_terms = F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")
-    held = exposed.select("document", "entities", "max_with_term", own_terms)
-    uses = texts.select(own_terms)
-    asked = held.select("term").distinct().coalesce(tasks).checkpoint()
-    if fits_broadcast(asked):
-        uses = uses.join(F.broadcast(asked), "term", "left_semi")
-    term_counts = (
-        uses.groupBy("term").count().join(asked, "term", "left_semi").checkpoint().coalesce(tasks)
+    # One pass counts the documents of all terms and cues, and keeps those beside some entity.
+    def keys(cues: Column) -> Column:
+        return F.explode(F.concat(term_keys(text), F.array_distinct(cues["cue"]))).alias("key")
+
+    counts = (
+        texts.select(keys(name_cues(text)), F.lit(True).alias("counted"))
+        .union(exposed.select(keys(F.col("cues")), F.lit(False)))
+        .groupBy("key")
+        .agg(F.count_if("counted").alias("count"), F.bool_and("counted").alias("unasked"))
+        .where(~F.col("unasked"))
+        .drop("unasked")
+        .checkpoint()
+    )
+    term_counts = counts.withColumnRenamed("key", "term")
+    held = exposed.select(
+        "document", "entities", "max_with_term", "sketch", F.explode(term_keys(text)).alias("term")
     )
     can_disclose = F.col("with_term") <= F.col("max_with_term")
     candidates = (
-        skew_safe_join(held, term_counts, ["term"], salt_by=["document"], key_counts=term_counts)
+        _salted_join(held, term_counts, ["term"], term_counts)
         .withColumnRenamed("count", "with_term")
         .where(can_disclose)
         .drop("max_with_term")
-        .coalesce(tasks)
         .checkpoint()
     )
 
-    # A document with many pairs is salted, and the repartition keeps its small inputs apart.
     pair_counts = candidates.groupBy("document").agg(F.sum("entities").alias("count"))
     dealt, copied = salt_frequent_keys(candidates, mentions, ["document"], ["term"], pair_counts)
     together = (
-        dealt.repartition(tasks, "document", "salt")
-        .join(copied, ["document", "salt"])
+        dealt.join(copied.hint("merge"), ["document", "salt"])
         .where(can_disclose)
-        .select("entity", "with_entity", "term", "with_term", "document", "copies")
+        .withColumn("pair", F.xxhash64("entity", "term"))
+        .select("pair", "kind", "with_entity", "term", "with_term", "document", "copies", "sketch")
+        .checkpoint()
     )
-    doubt = F.pow(COINCIDENCE, F.col("count"))
-    entity_given_term = (1 - doubt) * F.col("count") / F.col("with_term") + doubt * entity_share
+    both, with_term = F.col("count"), F.col("with_term")
+    chance = F.pow(F.try_divide(with_term - 1, both - 1) * entity_share, both - 1)
     disclosing = (
-        together.groupBy("entity", "with_entity", "term", "with_term")
-        .agg(F.sum("copies").alias("count"))
-        .withColumn("disclosure", 1 - F.try_divide(F.log(entity_given_term), F.log(entity_share)))
+        together.groupBy("pair", "with_entity", "with_term")
+        .agg(
+            F.sum("copies").alias("count"),
+            F.bit_count(F.min("sketch").bitwiseXOR(F.max("sketch"))).alias("apart"),
+        )
+        .select(
+            "pair",
+            "count",
+            (1 - F.try_divide(F.log(both / with_term), F.log(entity_share))).alias("disclosure"),
+            ((F.col("apart") >= UNRELATED_BITS) & (chance <= MAX_CHANCE)).alias("recurs"),
+        )
         .where(F.col("disclosure") >= min_disclosure)
-        .select("entity", "term", "disclosure", "count")
         .checkpoint()
     )
+
+    telling = telling_cues(exposed, counts, corpus_bytes or 1).checkpoint()
+    surroundings = exposed.select("document", F.inline(F.array_distinct("cues")))
+    cued = _salted_join(surroundings, telling, ["cue"], counts.withColumnRenamed("key", "cue"))
     risky = (
-        skew_safe_join(
-            together,
-            disclosing.drop("count"),
-            ["entity", "term"],
-            salt_by=["document"],
-            key_counts=disclosing,
-        )
+        _salted_join(together, disclosing.drop("count"), ["pair"], disclosing)
+        .select("document", "term", "kind", "disclosure", F.col("recurs").alias("credible"))
+        .union(cued.select("document", "term", "kind", F.lit(None), F.lit(True)))
+        .groupBy("document", "term", "kind")
+        .agg(F.max("disclosure").alias("disclosure"), F.bool_or("credible").alias("credible"))
+        .where(F.col("credible") & F.col("disclosure").isNotNull())
         .groupBy("document", "term")
         .agg(F.max("disclosure").alias("disclosure"))
+        .checkpoint()
     )
 
     # The parts of an entity are masked with it, and get no spans of their own.
     in_order = Window.partitionBy("document").orderBy("start")
     masked_until = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(in_order)
     return (
-        locate(exposed, {"term": TERM})
-        .withColumn("term", F.lower("value"))
-        .join(risky, ["document", "term"])
-        .unionByName(entities.coalesce(tasks), allowMissingColumns=True)
+        locate(exposed.join(risky.hint("merge"), "document", "left_semi"), {"term": TERM})
+        .withColumn("term", F.xxhash64(F.lower("value")))
+        .join(risky.hint("merge"), ["document", "term"])
+        .unionByName(entities, allowMissingColumns=True)
         .withColumn("masked_until", F.coalesce(masked_until, F.lit(0)))
         .where((F.col("kind") == "term") & (F.col("start") >= F.col("masked_until")))
         .select("document", "value", "start", "end", "disclosure")
     )
 
 
+def generalise_entities(entities: DataFrame, documents: int, max_disclosure: float) -> DataFrame:
+    """Each mention with its ``replacement``: its kind, and its narrowest group that is safe.
+
+    A group of ``GENERALISATIONS`` discloses the share IC(group) / IC(entity) of the entity.
+    """
+    value = F.substring_index("entity", ":", -1)
+    wider = (
+        F.when(F.col("kind") == kind, F.array(*(F.regexp_extract(value, own, 0) for own in levels)))
+        for kind, levels in GENERALISATIONS.items()
+    )
+    levels = F.concat(F.array("entity"), F.coalesce(*wider, F.array()))
+    grouped = entities.select("*", F.posexplode(levels).alias("level", "group"))
+    sizes = (
+        grouped.select("group", "document", "copies")
+        .distinct()
+        .groupBy("group")
+        .agg(F.sum("copies").alias("count"))
+        .checkpoint()
+    )
+    mention = ["document", "kind", "start", "end"]
+    information = -F.log(F.col("count") / documents)
+    limit = max_disclosure * F.max(information).over(Window.partitionBy(*mention))
+    return (
+        _salted_join(grouped, sizes, ["group"], sizes)
+        .withColumn("safe_level", F.when(information < limit, F.col("level")))
+        .groupBy(*mention)
+        .agg(F.concat_ws(" ", F.upper("kind"), F.min_by("group", "safe_level")).alias("label"))
+        .select(*mention, F.format_string("[%s]", "label").alias("replacement"))
+    )
+
+
 def sanitise(
-    documents: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99
+    documents: DataFrame,
+    generalise_at: float = 0.9,
+    remove_at: float = 0.99,
+    name_groups: bool = False,
 ) -> DataFrame:
     """Add ``pii_spans`` and ``sanitised_text``, in which each span gives way to its replacement.
 
     A span has ``kind``, ``start``, ``end`` (code points, exclusive) and ``replacement``; they are
-    listed in the order of ``KINDS``, then by start. An entity becomes its kind, as ``[EMAIL]``. A
-    term that discloses at least ``remove_at`` of an entity in its document is removed; from
-    ``generalise_at`` on it is generalised to ``[NUMBER]``, ``[NAME]`` or ``[WORD]``. Overlapping
-    spans are replaced together. A document without an entity is never changed.
-
-    A null text has no spans and stays null. Repeated rows and null ids get their result like any
-    others, and count as documents. Input columns with the two new names are replaced; all others
-    are kept.
+    listed in the order of ``KINDS``, then by start. An entity becomes its kind, as ``[EMAIL]``.
+    With ``name_groups`` it keeps its narrowest domain or network that discloses less than
+    ``generalise_at``, as ``[IP 10.1.]``. A term that discloses at least ``remove_at`` of an entity
+    in its document is removed; from ``generalise_at`` on it is generalised to ``[NUMBER]``,
+    ``[NAME]`` or ``[WORD]``. Overlapping spans are replaced together. A document without an entity
+    is never changed.
+
+    A null text has no spans and stays null, and a long one is read whole. Repeated rows and null
+    ids get their result like any others, and count as documents. An empty table gives an empty
+    result. Input columns with the two new names are replaced; all others are kept.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.drop("pii_spans", "sanitised_text")
@@ -250,10 +413,14 @@ def sanitise(
     )
     span = F.struct("kind", "start", "end", "replacement").alias("span")
     cut = F.struct("start", "clear_from", "replacement")
+    if name_groups:
+        masks = generalise_entities(entities, texts.count(), generalise_at)
+    else:
+        masks = entities.select(
+            "document", "kind", "start", "end", F.format_string("[%s]", F.upper("kind"))
+        ).toDF("document", "kind", "start", "end", "replacement")
     spans = (
-        entities.select("document", "kind", "start", "end")
-        .withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-        .union(terms.select("document", F.lit("term"), "start", "end", replacement))
+        masks.union(terms.select("document", F.lit("term"), "start", "end", replacement))
         .withColumn("clear_from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy("document")
         .agg(

@@ -8,7 +8,7 @@ from collections import Counter
 
 from reviewlens.llm import privacy
 from reviewlens.operators import scaling
-from tests.llm.corpus import ODD_ROWS, corpus, own_columns, prose
+from tests.llm.corpus import ODD_ROWS, corpus, own_columns
 from tests.support import rows
 
 
@@ -68,14 +68,27 @@ def test_entities_equal_those_of_the_plain_patterns(spark, tmp_path):
     )
 
 
+def filler(seed: int, words: int = 40) -> str:
+    """Common words in an order of their own, so that no two fillers are near copies."""
+    return " ".join(random.Random(seed).choices("and of to in is it so we".split(), k=words))
+
+
+def sanitised_texts(spark, texts: list[str], clean: int, **options) -> list[str]:
+    """The ``texts`` as sanitised in a corpus with so many ``clean`` documents beside them."""
+    others = [f"dear x from {filler(-n)}" for n in range(clean)]
+    everything = [(n, text, None, None) for n, text in enumerate(texts + others)]
+    found = privacy.sanitise(corpus(spark, everything), **options)
+    return [row.sanitised_text for row in found.orderBy("doc_id").limit(len(texts)).collect()]
+
+
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     # Of 130 documents, four hold the address. 'Quill' occurs only in them and discloses all of it.
     # 'Marsh' and 'b12' occur once more, which leaves 0.93 of it. 'and' occurs everywhere.
-    # 'Zorn', 'is' and 'at' occur only in the five copies, and so only with their IP address.
-    letter = "and Quill of Marsh b12 {} writes from q@example.com, {} QUILL"
-    letters = [(500 + n, letter.format(f"day{n}", "x " * 300), None, None) for n in range(4)]
+    # 'Zorn' occurs only with the IP address, but in copies of one text, which prove nothing.
+    letter = "and Quill of Marsh b12 day{0} writes from q@example.com, {1} QUILL"
+    letters = [(500 + n, letter.format(n, filler(n, 300)), None, None) for n in range(4)]
     copies = [(600 + n, "and Zorn is at 10.1.1.1", None, None) for n in range(5)]
-    clean = [(n, f"and of writes from x {prose(n, 5)}", None, None) for n in range(106)]
+    clean = [(n, f"and of writes from {filler(n)}", None, None) for n in range(106)]
     clean += [(700, "and Marsh b12", None, None), *ODD_ROWS]
     overlapping = [(800, "😀 +4111 1111 1111 1111 or 1.2.3.4@example.org!", None, None)]
     everything = letters + copies + clean + overlapping
@@ -85,52 +98,69 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert Counter(map(own_columns, found)) == Counter(everything)
     for row in found:
         if own_columns(row) in letters:
+            n = row["doc_id"] - 500
             assert row["sanitised_text"] == (
-                f"and [REMOVED] of [NAME] [NUMBER] day{row['doc_id'] - 500} writes from [EMAIL],"
-                f" {'x ' * 300} [REMOVED]"
+                f"and [REMOVED] of [NAME] [NUMBER] day{n} writes from [EMAIL],"
+                f" {filler(n, 300)} [REMOVED]"
             )
             assert [span["kind"] for span in row["pii_spans"]] == ["email", *["term"] * 4]
         elif own_columns(row) in copies:
-            assert row["sanitised_text"] == "and [REMOVED] [REMOVED] [REMOVED] [IP]"
+            assert row["sanitised_text"] == "and Zorn is at [IP]"
         elif own_columns(row) in overlapping:
             assert row["sanitised_text"] == "😀 +[CARD] or [EMAIL]!"
         else:
             assert (row["pii_spans"], row["sanitised_text"]) == ([], row["text"])
 
 
-def sanitised_texts(spark, texts: list[str], clean: int) -> list[str]:
-    """The ``texts`` as sanitised in a corpus with so many ``clean`` documents beside them."""
-    everything = [(n, text, None, None) for n, text in enumerate(texts + ["dear x from"] * clean)]
-    found = privacy.sanitise(corpus(spark, everything)).orderBy("doc_id").limit(len(texts))
-    return [row.sanitised_text for row in found.collect()]
-
-
 def test_a_name_counts_however_far_it_lies_from_its_entity(spark):
-    gaps = ["x " * (300 + n) for n in range(6)]
-    letters = [f"dear Quill {gap} from q@example.com" for gap in gaps]
+    letters = [f"dear Quill {filler(n, 900)} from q@example.com" for n in range(6)]
     # A name that mostly stands inside the address is no evidence against its plain uses.
-    notes = [f"dear {'Marsh' * (n < 4)} {'x ' * n} from marsh@example.com" for n in range(20)]
+    notes = [f"dear {'Marsh' * (n < 4)} {filler(n)} from marsh@example.com" for n in range(20)]
     assert sanitised_texts(spark, letters + notes, clean=100) == [
-        *(f"dear [REMOVED] {gap} from [EMAIL]" for gap in gaps),
-        *(f"dear {'[REMOVED]' * (n < 4)} {'x ' * n} from [EMAIL]" for n in range(20)),
+        re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Quill|Marsh", "[REMOVED]", text))
+        for text in letters + notes
     ]
 
 
-def test_the_terms_of_rare_entities_are_scored_by_the_weight_of_their_evidence(spark):
-    once = ["dear Ash from a@example.com"]
-    twice = ["dear Birch from b@example.com", "Birch x b@example.com"]
-    copies = ["dear Cedar from c@example.com"] * 50
-    assert sanitised_texts(spark, once + twice + copies, clean=1_000) == [
-        "dear [NAME] from [EMAIL]",
-        "dear [NAME] from [EMAIL]",
-        "[NAME] x [EMAIL]",
-        *["dear [REMOVED] from [EMAIL]"] * 50,
+def test_planted_names_go_and_unrelated_rare_words_stay(spark):
+    texts = [f"{filler(n)} Town{n} {filler(-n)} rare{n} {filler(n, 3)}" for n in range(1_500)]
+    # Names met once are told by where they stand, names met twice by their return.
+    for n in range(60):
+        texts[n] += f" regards, Given{n} Family{n} {filler(n, 2)} once{n}@example.com"
+    for n in range(60, 120):
+        texts[n] += f" name{n // 2} {filler(n, 5)} +1 555 010 {n // 2:04}"
+    # Neither a much-copied text nor an address that is everywhere makes its rare words names.
+    texts += [f"{filler(1, 200)} Photosynthesis chlorophyll {n} a@example.org" for n in range(30)]
+    for n in range(200, 700):
+        texts[n] += f" twice{n // 2} info@example.net"
+
+    found = sanitised_texts(spark, texts, clean=0)
+    gone = {
+        word
+        for before, after in zip(texts, found)
+        for word in set(before.split()) - set(after.split())
+        if re.fullmatch("[A-Za-z]+[0-9]*", word)
+    }
+    names = {word for text in texts for word in re.findall("(?:Given|Family|name)[0-9]+", text)}
+    assert len(names) == 150 and gone == names
+
+
+def test_an_entity_keeps_its_narrowest_group_that_does_not_give_it_away(spark):
+    texts = [f"user{n}@big.example.com" for n in range(20)] + ["me@own.example.com", "a@b.test"]
+    texts += [f"10.1.{n}.7" for n in range(20)] + ["+1 555 010 0000"]
+    assert sanitised_texts(spark, texts, clean=100, name_groups=True) == [
+        *["[EMAIL @big.example.com]"] * 20,
+        "[EMAIL .com]",
+        "[EMAIL]",
+        *["[IP 10.1.]"] * 20,
+        "[PHONE]",
     ]
 
 
 def test_pruning_and_salting_lose_nothing_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(scaling, "ROWS_PER_KEY", 20)
-    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(privacy, "UNRELATED_BITS", 0)
+    monkeypatch.setattr(privacy, "MAX_CHANCE", 0.03)
     chance, texts = random.Random(0), []
     for size in [0, 0, 1, 1, 2] * 30 + [40]:
         people = chance.sample(range(80), size)
@@ -145,9 +175,10 @@ def test_pruning_and_salting_lose_nothing_against_all_pairs(spark, monkeypatch):
     def disclosure(entity: str, term: str) -> float:
         share = sum(entity in own for own in held) / len(held)
         both = sum({entity, term} <= own for own in held)
-        doubt = privacy.COINCIDENCE**both
-        given = (1 - doubt) * both / sum(term in own for own in held) + doubt * share
-        return math.log(given / share) / -math.log(share)
+        with_term = sum(term in own for own in held)
+        if both == 1 or ((with_term - 1) / (both - 1) * share) ** (both - 1) > 0.03:
+            return 0
+        return math.log(both / with_term / share) / -math.log(share)
 
     def expected(text: str) -> str:
         addresses = [word for word in text.split() if "@" in word]
@@ -156,12 +187,13 @@ def test_pruning_and_salting_lose_nothing_against_all_pairs(spark, monkeypatch):
             if word in addresses:
                 return "[EMAIL]"
             most = max((disclosure(address, word) for address in addresses), default=0)
-            return "[REMOVED]" if most >= 0.9 else "[NUMBER]" if most >= 0.7 else word
+            return "[REMOVED]" if most >= 0.95 else "[NUMBER]" if most >= 0.7 else word
 
         return " ".join(map(replaced, text.split()))
 
     table = corpus(spark, [(*document, None, None) for document in documents])
-    found = rows(privacy.sanitise(table, generalise_at=0.7, remove_at=0.9))
+    found = rows(privacy.sanitise(table, generalise_at=0.7, remove_at=0.95))
     assert Counter((row["doc_id"], row["sanitised_text"]) for row in found) == Counter(
         (doc_id, expected(text)) for doc_id, text in documents
     )
+    assert all(any(mark in row["sanitised_text"] for row in found) for mark in ("[NUM", "[REM"))
