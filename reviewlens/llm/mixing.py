@@ -70,30 +70,34 @@ def assign_shards(documents: DataFrame, shards: int = 40, seed: int = 42) -> Dat
     """Add ``shard`` and ``slot`` by proportional stratified interleaving.
 
     Each source is shuffled by a seeded hash of ``doc_id``. A row's rank, as a fraction of its
-    source, orders the whole table, which spreads every source evenly over that order. Cutting it
-    into equal parts gives shards whose row counts are at most one apart. However large they are,
-    a source is off its share by about one row, plus that share of the number of sources. Slots
-    count from 0 in each shard, without gaps.
-
-    Only ids are ranked; the texts are shuffled once, to receive their place. A null source is a
-    source of its own, and the text may be anything. Rows that repeat an id and source, null ids
-    included, each get a slot, next to each other. With fewer rows than shards some stay empty.
+    source, orders the whole table, which spreads every source evenly over that order. Each source
+    starts at a seeded offset of its own, so that many small sources do not all fall in one place.
+    Cutting the order into equal parts gives shards whose row counts are at most one apart. However
+    large they are, a source is off its share by about one row, plus that share of the square root
+    of the number of sources. Slots count from 0 in each shard, without gaps.
+
+    Only ids are ranked; the other columns are shuffled once, to receive their place. A null source
+    is a source of its own, and the text may be null or of any length. Rows without an id are
+    shuffled by their content. Rows that repeat an id and source each get a slot, next to each
+    other. With fewer rows than shards some stay empty, and an empty table gives an empty result.
     Input columns named ``shard`` or ``slot`` are replaced; all others are kept.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     ensure_checkpoint_dir(documents.sparkSession)
+    content = F.when(F.col("doc_id").isNull(), F.struct("*").cast("string"))
     rows = documents.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         F.struct("source").alias("stratum"),
-        F.xxhash64(F.lit(seed), "doc_id", "source").alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", "source", content).alias("draw"),
     )
     keys = (
         rows.groupBy("stratum", "draw")
         .agg(F.count("*").alias("copies"))
         .withColumn("range_no", F.pmod("draw", F.lit(RANGES)))
     )
-    fraction = (F.col("before") + F.col("copies") / 2) / F.col("total")
+    offset = F.xxhash64(F.lit(seed), "stratum.source") / 2.0**64 + 0.5
+    fraction = (F.col("before") + F.col("copies") * offset) / F.col("total")
     ranked = (
         running_totals(keys, ["stratum"], ["draw"], "copies")
         .select("stratum", "draw", "copies", fraction.alias("fraction"))
@@ -132,10 +136,17 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(documents.select("doc_id", "source", "text"), shards=40).select(
+    ensure_checkpoint_dir(spark)
+    measured = documents.select(
         "doc_id",
+        "source",
         (F.length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
+    )
+    return assign_shards(measured.checkpoint(), shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

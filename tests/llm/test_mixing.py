@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,14 +36,33 @@ def test_shards_are_equal_gapless_and_hold_the_mixture(spark, monkeypatch):
             assert abs(present[source] - share * len(own)) <= 1 + share * len(sizes)
 
 
+def test_thousands_of_one_row_sources_leave_every_shard_near_the_mixture(spark):
+    source = F.when(F.col("id") < 36_000, "main").otherwise(F.col("id").cast("string"))
+    documents = spark.range(40_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    placed = mixing.assign_shards(documents, shards=40).where(F.col("source") == "main")
+    main_rows = [count for _, count in placed.groupBy("shard").count().collect()]
+    assert len(main_rows) == 40 and all(abs(count - 900) <= 35 for count in main_rows)
+
+
+def test_the_manifest_measures_every_text(spark, tmp_path):
+    corpus(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.shard_manifest(spark, str(tmp_path)).collect()
+    contents = [(doc_id, (text or "").encode()) for doc_id, text, *_ in ROWS]
+    assert Counter(tuple(row)[:4] for row in found) == Counter(
+        (doc_id, len(content) + 16, zlib.crc32(content), "rows") for doc_id, content in contents
+    )
+    assert len({(row.shard, row.slot) for row in found}) == len(ROWS)
+
+
 def test_written_shards_follow_fractional_rank_however_the_input_is_split(spark, tmp_path):
     documents = local_table(spark, ordinary_rows(90), SCHEMA)
     draws = defaultdict(list)
-    for row in rows(documents.withColumn("draw", F.xxhash64(F.lit(42), "doc_id", "source"))):
-        draws[row["source"]].append((row["draw"] % mixing.RANGES, row["draw"], row["doc_id"]))
+    hashes = F.xxhash64(F.lit(42), "doc_id", "source"), F.xxhash64(F.lit(42), "source")
+    for doc_id, draw, source_hash in documents.select("doc_id", *hashes).collect():
+        draws[source_hash / 2**64 + 0.5].append((draw % mixing.RANGES, draw, doc_id))
     expected = sorted(
-        ((rank + 0.5) / len(own), draw, doc_id)
-        for own in draws.values()
+        ((rank + offset) / len(own), draw, doc_id)
+        for offset, own in draws.items()
         for rank, (_, draw, doc_id) in enumerate(sorted(own))
     )
 
