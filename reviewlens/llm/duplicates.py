@@ -29,7 +29,8 @@ VARIANTS_PER_BUCKET = 2_000_000
 FINGERPRINTS_PER_TASK = 500_000
 
 # Order MinHash keeps a k-mer's position in the low bits of its hash, so that plain numbers sort.
-POSITION_BITS = 26
+# These bits hold any position that an array can have.
+POSITION_BITS = 31
 # Scripts written without blanks: Thai, Lao, Tibetan, Myanmar, Khmer, Chinese, Japanese and Yi.
 UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff"
 WORD_PART = rf"[^\s{UNSPACED}]"
@@ -63,9 +64,10 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
     nothing. The row with the ``"smallest"`` or ``"largest"`` ``doc_id`` stays. Texts are shuffled
     once. A large group is spread over tasks by a salt, and gets its totals from an aggregate.
 
-    A null text equals the empty one. Of rows that repeat the winning id and text, exactly one is
-    kept. A null id wins only in a group without any other. Input columns with the three new names
-    are replaced; all others are kept.
+    A null text equals the empty one, long texts are compared whole, and an empty table gives an
+    empty result. Of rows that repeat the winning id and text, exactly one is kept. A null id wins
+    only in a group without any other. Input columns with the three new names are replaced; all
+    others are kept.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'.")
@@ -245,7 +247,6 @@ def connected_components(links: DataFrame, tasks: int) -> DataFrame:
             both_ways.where(other > node)
             .join(nodes, "node")
             .select(other.alias("node"), least.alias("other"))
-            .coalesce(tasks)
         )
         ascending = Window.partitionBy("node").orderBy("other")
         edges = (
@@ -276,7 +277,7 @@ def simhash_components(
 
     Texts without words, null included, share the fingerprint 0 and link like any other. Repeated
     rows each get a row. A null id comes first only where there is no other. Only ``doc_id`` and
-    ``text`` are read, and an empty table gives an empty result.
+    ``text`` are read, long texts as a whole, and an empty table gives an empty result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(
@@ -297,7 +298,6 @@ def simhash_components(
         distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         .where(F.col("root").isNotNull() | (F.col("count") > 1))
         .withColumn("root", F.coalesce("root", "fingerprint"))
-        .coalesce(tasks)
         .checkpoint()
     )
     groups = (
@@ -355,7 +355,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_minhash(
-    text: Column, k: int = 2, tuple_size: int = 2, tuples: int = 64, token: str = WORD_OR_CHARACTER
+    text: Column,
+    k: int = 2,
+    tuple_size: int = 2,
+    tuples: int = 64,
+    permutations: int = 8,
+    token: str = WORD_OR_CHARACTER,
 ) -> Column:
     """An Order MinHash signature (Marcais et al., 2019): 8 hex digits for each of ``tuples``.
 
@@ -365,11 +370,15 @@ def order_minhash(
     permutation, in the order of the text, so moving a passage changes the signature although it
     keeps the k-mers.
 
-    The permutations are rotations of one ring of hashes: the smallest k-mers are those that follow
-    a given point. So a text costs two sorts, however many tuples there are.
+    Each of the independently seeded ``permutations`` costs a sort, and is a ring that gives its
+    share of the tuples: the k-mers that follow some evenly spaced points. With as many permutations
+    as tuples, all tuples are independent; the default already comes close to that spread.
 
-    A null text counts as empty. A text with fewer than ``k`` tokens is a single k-mer.
+    A null text counts as empty. A text with fewer than ``k`` tokens is a single k-mer, and one of
+    any length is read whole. Only the text matters, so equal texts have equal signatures.
     """
+    if tuples % permutations:
+        raise ValueError("The permutations must divide the tuples evenly.")
     position_mask = 2**POSITION_BITS - 1
     powers_of_two = F.lit([2**bit for bit in reversed(range(31))])
 
@@ -387,7 +396,7 @@ def order_minhash(
     def sorted_kmers(tokens: Column) -> Column:
         def kmer(start: Column) -> Column:
             hashed = F.xxhash64(*(F.get(tokens, start + shift) for shift in range(k)))
-            return identity(hashed).bitwiseOR(start.bitwiseAND(position_mask))
+            return identity(hashed).bitwiseOR(start)
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - k, F.lit(0)))
         return F.sort_array(F.transform(starts, kmer))
@@ -399,9 +408,9 @@ def order_minhash(
             is_repeat = F.get(kmers, place - 1) >= own
             return F.when(is_repeat, renamed.bitwiseOR(kmer - own)).otherwise(kmer)
 
-        return F.sort_array(F.transform(kmers, with_occurrence))
+        return F.transform(kmers, with_occurrence)
 
-    def signature(ring: Column) -> Column:
+    def ring_tuples(ring: Column) -> Column:
         def hashed_tuple(first: Column) -> Column:
             smallest = [ring[(first + n) % F.size(ring)] for n in range(tuple_size)]
             by_position = [
@@ -411,9 +420,21 @@ def order_minhash(
             hashed = F.xxhash64(F.sort_array(F.array(*by_position))["kmer"])
             return F.lpad(F.hex(F.shiftrightunsigned(hashed, 32)), 8, "0")
 
-        points = [F.lit(2**64 * n // tuples - 2**63).cast("long") for n in range(tuples)]
+        share = tuples // permutations
+        points = [F.lit(2**64 * n // share - 2**63).cast("long") for n in range(share)]
         firsts = F.transform(F.array(*points), lambda point: rank(ring, point))
-        return F.lower(F.array_join(F.transform(firsts, hashed_tuple), ""))
+        return F.array_join(F.transform(firsts, hashed_tuple), "")
+
+    def signature(kmers: Column) -> Column:
+        def permuted(seed: Column) -> Column:
+            def rehashed(kmer: Column) -> Column:
+                hashed = F.xxhash64(identity(kmer).bitwiseOR(seed))
+                return identity(hashed).bitwiseOR(kmer.bitwiseAND(position_mask))
+
+            return F.sort_array(F.transform(kmers, rehashed))
+
+        rings = F.transform(F.sequence(F.lit(1), F.lit(permutations)), permuted)
+        return F.lower(F.array_join(F.transform(rings, ring_tuples), ""))
 
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token), 0)
     return with_value(with_value(with_value(tokens, sorted_kmers), numbered), signature)
