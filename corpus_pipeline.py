@@ -3,6 +3,9 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the input
 folder. Its result is written as Parquet and read back, so a lost executor repeats only tasks of
 the running stage, and every stage can be inspected afterwards.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the
+last keep the columns that they are given, even those named like an operator's steps or results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,10 @@ from reviewlens.sources.storage import scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null included, or in which no language has half the words."""
+    """Drop texts without a letter, null included, or in which no language has half the words.
+
+    Repeated rows are judged alike, and stay or go together.
+    """
     return language.keep_identified(docs, min_score=0.5)
 
 
@@ -30,7 +36,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by SimHash (4-word shingles, 4 bits), keep the row with the smallest id."""
+    """Of texts linked by SimHash (4-word shingles, 4 bits), keep the row with the smallest id.
+
+    Texts without words, null included, form one group. Of repeated rows one stays.
+    """
     return duplicates.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
@@ -44,8 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated or empty ones too, in sequences of at most 4,096."""
-    return packing.packing_manifest(docs)
+    """Place the tokens of every row, repeated or null ones too, in sequences of at most 4,096.
+
+    Returns one row per sequence, with its token ids and each part's document, piece and offset.
+    """
+    return packing.training_sequences(docs)
 
 
 STAGES = [

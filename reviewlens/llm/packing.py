@@ -117,35 +117,46 @@ def fastest_encoder(tokenizer: Tokenizer) -> Callable[[Tokenizer, pa.Array], Ite
     return encode_whole
 
 
+def _definition(tokenizer_file: str | None) -> str:
+    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return path.read_text(encoding="utf-8")
+
+
 def tokenize_pieces(
     documents: DataFrame,
     tokenizer_file: str | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
+    id_bytes: int = 4,
+    by_word: bool | None = None,
 ) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of at most ``sequence_tokens``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
-    ``token_ids`` (little-endian unsigned 32-bit numbers). ``tokenizer_file`` is a JSON file of the
-    ``tokenizers`` library, by default in the folder ``TOKENIZER_DIR``; only the driver reads it.
+    ``token_ids`` (little-endian unsigned numbers of ``id_bytes``). ``tokenizer_file`` is a JSON
+    file of the ``tokenizers`` library, by default in the folder ``TOKENIZER_DIR``; only the driver
+    reads it. ``by_word`` allows the faster ``encode_by_word``, which is known to be exact for the
+    default tokenizer and is otherwise off.
 
     A null or empty text is one piece that holds ``end_id`` alone. Repeated rows and null ids give
     their pieces like any others. Only ``doc_id`` and ``text`` are read. Nothing is shuffled.
     """
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    end = np.array([end_id], "<u4").tobytes()
+    definition = documents.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
+    by_word = tokenizer_file is None if by_word is None else by_word
+    stored_as = f"<u{id_bytes}"
+    end = np.array([end_id], stored_as).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
-        encode = fastest_encoder(tokenizer)
+        encode = fastest_encoder(tokenizer) if by_word else encode_whole
         for batch in batches:
             pieces = []
             for row, ids in enumerate(encode(tokenizer, batch["text"].fill_null(""))):
-                content = ids.astype("<u4", copy=False).tobytes() + end
-                for piece, start in enumerate(range(0, len(ids) + 1, sequence_tokens)):
-                    pieces.append((row, piece, content[4 * start : 4 * (start + sequence_tokens)]))
+                content = ids.astype(stored_as, copy=False).tobytes() + end
+                step = id_bytes * sequence_tokens
+                for piece, start in enumerate(range(0, len(content), step)):
+                    pieces.append((row, piece, content[start : start + step]))
                 if len(pieces) >= DOCUMENTS_PER_SLICE or row == len(batch) - 1:
                     rows, numbers, contents = zip(*pieces)
                     pieces = []
@@ -166,7 +177,7 @@ def tokenize_pieces(
             "doc_id",
             "piece",
             (F.col("piece").cast("long") * sequence_tokens).alias("start"),
-            (F.length("token_ids") / 4).cast("long").alias("length"),
+            (F.length("token_ids") / id_bytes).cast("long").alias("length"),
             "token_ids",
         )
     )
@@ -316,20 +327,34 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_pieces``: its ``token_ids`` and where each document starts."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "token_ids")))
     token_ids = F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b))
     return (
-        packed.groupBy("sequence_id")
+        packed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
             token_ids.alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.piece").alias("pieces"),
             F.col("parts.offset").alias("offsets"),
         )
     )
 
 
+def training_sequences(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The documents as packed sequences, each with its ids in the fewest ``id_bytes`` that serve.
+
+    Pieces meet in packing groups by a hash, and sequences are spread over partitions by another.
+    So any partition, or file written from it, holds the sources in the proportions of the input.
+    """
+    vocabulary = Tokenizer.from_str(_definition(tokenizer_file)).get_vocab()
+    id_bytes = 2 if max(vocabulary.values()) < 2**16 else 4
+    packed = pack_pieces(tokenize_pieces(documents, tokenizer_file, id_bytes=id_bytes))
+    return assemble_sequences(packed).withColumn("id_bytes", F.lit(id_bytes))
+
+
 def write_sequences(documents: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
     """Tokenize and pack the documents, and write the training sequences to a new Parquet folder."""
     packed = pack_pieces(tokenize_pieces(documents, tokenizer_file))

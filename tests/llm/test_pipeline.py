@@ -1,9 +1,12 @@
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reviewlens.llm import duplicates, language, mixing, privacy, screening
+from reviewlens.llm import duplicates, language, mixing, packing, privacy, screening
 from tests.llm.corpus import ODD_ROWS, corpus, ordinary_rows, own_columns, prose
 from tests.support import local_table, rows
 
@@ -26,7 +29,19 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert ids["exact_dedup"] - ids["simhash_dedup"] == Counter([2001])
     mixed, distinct = ids["source_mix"], ids["simhash_dedup"]
     assert mixed.total() > distinct.total() and mixed <= distinct + distinct
-    assert Counter(row.doc_id for row in packed if row.piece == 0) == mixed
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}")
+    expected, found = Counter(), Counter()
+    for row in rows(stage):
+        own = tokenizer.encode(row["text"], add_special_tokens=False).ids + [1]
+        for piece, start in enumerate(range(0, len(own), 4096)):
+            expected[row["doc_id"], piece, tuple(own[start : start + 4096])] += 1
+    for sequence in packed:
+        tokens = np.frombuffer(sequence.token_ids, f"<u{sequence.id_bytes}")
+        assert len(tokens) <= 4096
+        parts = (tuple(part.tolist()) for part in np.split(tokens, sequence.offsets[1:]))
+        found.update(zip(sequence.doc_ids, sequence.pieces, parts))
+    assert found == expected
 
 
 @pytest.mark.parametrize(
