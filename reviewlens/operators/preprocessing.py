@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
+from reviewlens.functions.calendar import long_date
 from reviewlens.operators import scaling
 from reviewlens.sources import schemas, storage
 
@@ -43,6 +44,11 @@ PREPARED_COLUMNS = """
     lemmatized_tokens lemmatized_text
 """.split()
 
+REPORT_SCHEMA = """
+    raw_rows bigint, missing_rows bigint, duplicate_rows bigint, kept_rows bigint,
+    valid_ratings bigint, avg_rating double, valid_dates bigint, first_date date, last_date date,
+    date_range string"""
+
 
 # The preprocessing stage
 
@@ -61,18 +67,67 @@ def preprocess_reviews(
     inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
     folder = f"{output_dir or storage.scratch_folder(spark)}/preprocessed"
     version = storage.new_version(folder, inputs)
-    prepared = lemmatized_reviews(spark, data_dir).select(*PREPARED_COLUMNS)
-    prepared.write.parquet(f"{version}/table")
-    stored = spark.read.parquet(f"{version}/table")
-
-    kept_rows = stored.count()
-    report = _input_quality(spark.read.schema(schemas.REVIEWS).parquet(path), []).select(
-        "*",
-        (F.col("raw_rows") - F.col("missing_rows") - kept_rows).alias("duplicate_rows"),
-        F.lit(kept_rows).alias("kept_rows"),
+    raw = scaling.spread(spark.read.schema(schemas.REVIEWS).parquet(path), "row_id")
+    quality = Observation()
+    prepared = lemmatize(prepare(_observed_first_copies(raw, quality), data_dir), data_dir)
+    prepared.select(*PREPARED_COLUMNS).write.parquet(f"{version}/table")
+    storage.write_report(spark, version, quality.get)
+    return spark.read.parquet(f"{version}/table")
+
+
+def _observed_first_copies(reviews: DataFrame, quality: Observation) -> DataFrame:
+    """``first_copies``, with the figures of all raw rows reported to ``quality`` on the way.
+
+    The figures ride through the shuffle as sums per text, and are observed after it. Before it, a
+    task that is run again for a lost executor would count its rows twice.
+    """
+    rating, date, copies = F.col("rating_score"), F.col("date_parsed"), F.col("copies")
+    has_text = text.has_text(F.col("review"))
+    first, last = F.min("first_date"), F.max("last_date")
+    return (
+        reviews.withColumn("rating_score", text.parse_rating(F.col("rating")))
+        .withColumn("date_parsed", text.parse_date(F.col("review_date")))
+        .groupBy("product_code", "review")
+        .agg(
+            *_first_row(reviews),
+            F.count(rating).alias("ratings"),
+            F.sum(rating).alias("stars"),
+            F.count(date).alias("dates"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+        )
+        .observe(
+            quality,
+            *(
+                F.coalesce(F.sum(count), F.lit(0)).alias(name)
+                for name, count in {
+                    "raw_rows": copies,
+                    "valid_ratings": "ratings",
+                    "valid_dates": "dates",
+                    "missing_rows": F.when(~has_text, copies),
+                    "duplicate_rows": F.when(has_text, copies - 1),
+                    "kept_rows": has_text.cast("int"),
+                }.items()
+            ),
+            F.try_divide(F.sum("stars"), F.sum("ratings")).alias("avg_rating"),
+            first.cast("string").alias("first_date"),
+            last.cast("string").alias("last_date"),
+            F.concat(long_date(first), F.lit(" to "), long_date(last)).alias("date_range"),
+        )
+        .where(has_text)
+        .select(*reviews.columns, "copies")
     )
-    report.write.json(f"{version}/report")
-    return stored
+
+
+def preprocess_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What became of the raw rows in the first stage, as counted while that was being written."""
+    output_dir = output_dir or storage.scratch_folder(spark)
+    if storage.reusable_stage(spark, data_dir, output_dir, "preprocessed") is None:
+        preprocess_reviews(spark, data_dir, output_dir)
+    version = storage.current_stage(spark, output_dir, "preprocessed")
+    return spark.read.schema(REPORT_SCHEMA).json(f"{version}/report")
 
 
 def prepared_reviews(
@@ -97,6 +152,15 @@ def lemmatized_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare(reviews: DataFrame, data_dir: str) -> DataFrame:
     """Parse, translate and segment raw reviews with the word lists in ``data_dir``."""
+    return (
+        reviews.withColumn("rating_score", text.parse_rating(F.col("rating")))
+        .withColumn("date_parsed", text.parse_date(F.col("review_date")))
+        .transform(readable_text, data_dir)
+    )
+
+
+def readable_text(reviews: DataFrame, data_dir: str) -> DataFrame:
+    """The part of ``prepare`` that needs only ``row_id`` and ``review``."""
     spark, path = reviews.sparkSession, f"{data_dir}/translations.parquet"
     if storage.list_paths(spark, path):
         translations = spark.read.schema(schemas.TRANSLATIONS).parquet(path)
@@ -104,9 +168,7 @@ def prepare(reviews: DataFrame, data_dir: str) -> DataFrame:
         log.warning("There is no table %s; Hindi reviews stay untranslated.", path)
         translations = spark.createDataFrame([], schemas.TRANSLATIONS)
     return (
-        reviews.withColumn("rating_score", text.parse_rating(F.col("rating")))
-        .withColumn("date_parsed", text.parse_date(F.col("review_date")))
-        .transform(detect_language, stop_words_or_default(spark, data_dir))
+        reviews.transform(detect_language, stop_words_or_default(spark, data_dir))
         .transform(translate, translations)
         .transform(segment)
     )
@@ -137,19 +199,23 @@ def first_copies(reviews: DataFrame) -> DataFrame:
     As an aggregate, not a window, this collapses a much-repeated text before the shuffle, and
     columns that nobody reads later are pruned down to the scan.
     """
-    carried = [name for name in reviews.columns if name not in ("row_id", "product_code", "review")]
     return (
         reviews.where(text.has_text(F.col("review")))
         .groupBy("product_code", "review")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            *(F.min_by(name, "row_id").alias(name) for name in carried),
-            F.count("*").alias("copies"),
-        )
+        .agg(*_first_row(reviews))
         .select(*reviews.columns, "copies")
     )
 
 
+def _first_row(reviews: DataFrame) -> list[Column]:
+    carried = [name for name in reviews.columns if name not in ("row_id", "product_code", "review")]
+    return [
+        F.min("row_id").alias("row_id"),
+        *(F.min_by(name, "row_id").alias(name) for name in carried),
+        F.count("*").alias("copies"),
+    ]
+
+
 def parse_ratings_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's star rating as a number and its review date as a date."""
     reviews = spark.read.schema(schemas.REVIEWS).parquet(f"{data_dir}/reviews.parquet")

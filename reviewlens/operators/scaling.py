@@ -8,12 +8,14 @@ import json
 import math
 import pickle
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -31,8 +33,11 @@ MAX_INLINE_WORDS, MAX_INLINE_BYTES = 100_000, 8 * 2**20
 # Per-partition summaries that are added up in one task, and their bytes added up on the driver.
 SUMMARIES_PER_TASK = 16
 MAX_COLLECTED_BYTES = 32 * 2**20
+# Keys up to which a lookup is written into the scan's filter, so that it skips files and row groups.
+MAX_PUSHED_KEYS = 1_000
 
 Arrays = tuple[np.ndarray, ...]
+Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
@@ -44,6 +49,20 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(cores, key) if table.rdd.getNumPartitions() <= cores else table
 
 
+def side_by_side(spark: SparkSession, step: Callable[[str], None], names: Collection[str]) -> None:
+    """Run a step for each name at once, so that jobs too small to fill the cluster overlap."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step), name) for name in names]
+    for run in runs:
+        run.result()
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``stored`` before a join to ``wanted``: if that has few keys, only the rows with those."""
+    keys = wanted.select(key).distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[key].to_pylist()
+    return stored.where(F.col(key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else stored
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor.
 
@@ -186,7 +205,7 @@ def compare_in_tiles(
     keys: Sequence[str],
     ids: tuple[str, str],
     tile_rows: int,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    compare: Compare,
     schema: StructType | str,
 ) -> DataFrame:
     """Let every left row meet every right row of its group, without emitting the pairs.

@@ -8,6 +8,7 @@ topics; the reviews are read once and never gathered.
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +82,27 @@ def topic_documents(reviews: DataFrame, data_dir: str, carried: Sequence[str] =
 def topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 words and word pairs that the topic models use, with their frequencies."""
     documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
-    return _vocabulary(documents, documents.count())
+    return vocabulary_of(documents, documents.count())
 
 
-def _vocabulary(documents: DataFrame, reviews: int) -> DataFrame:
+def vocabulary_of(documents: DataFrame, reviews: int, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` most used terms that are neither too rare nor too common, with their idf."""
     doc_count = F.col("doc_count")
-    return (
+    eligible = (
         preprocessing.count_words(documents, "terms")
         .select(F.col("word").alias("term"), "occurrences", F.col("reviews").alias("doc_count"))
         .where((doc_count >= MIN_REVIEWS) & (doc_count * 100 <= reviews * MAX_PERCENT))
-        .orderBy(F.desc("occurrences"), "term")
-        .limit(VOCABULARY_SIZE)
+    )
+    if size > VOCABULARY_SIZE:
+        # Every task would send its own top list to a single one, so the bar is found first.
+        eligible = eligible.checkpoint()
+        levels = eligible.groupBy("occurrences").count().orderBy(F.desc("occurrences")).take(size)
+        reached = zip(levels, accumulate(level["count"] for level in levels))
+        bar = next((level.occurrences for level, terms in reached if terms >= size), 0)
+        eligible = eligible.where(F.col("occurrences") >= bar)
+    return (
+        eligible.orderBy(F.desc("occurrences"), "term")
+        .limit(size)
         .withColumn("idf", F.log((1 + reviews) / (1 + doc_count)) + 1)
     )
 
@@ -100,7 +111,7 @@ def review_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review-by-term matrices of counts and of TF-IDF weights, one row per non-zero cell."""
     documents = topic_documents(preprocessing.prepared_reviews(spark, data_dir), data_dir)
     reviews = documents.count()
-    vocabulary = _vocabulary(documents, reviews).select("term", "idf").checkpoint()
+    vocabulary = vocabulary_of(documents, reviews).select("term", "idf").checkpoint()
     log.info("The term matrix has %d reviews by %d terms.", reviews, vocabulary.count())
     uses = documents.select("row_id", F.explode("terms").alias("term"))
     return unit_weights(uses.join(F.broadcast(vocabulary), "term"), ["row_id"]).select(
@@ -126,14 +137,23 @@ def unit_weights(uses: DataFrame, document: Sequence[str]) -> DataFrame:
 def product_vocabularies(documents: DataFrame, size: int, max_percent: int = 100) -> DataFrame:
     """For each product, the ``size`` terms that its own ``reviews`` use most, with their idf."""
     sizes = documents.groupBy("product_code").count().checkpoint()
-    doc_count, reviews = F.col("doc_count"), F.col("reviews")
-    counts = (
-        preprocessing.count_words(documents, "terms", ["product_code"])
-        .select(
-            "product_code", F.col("word").alias("term"), "occurrences", reviews.alias("doc_count")
-        )
-        .where(doc_count >= MIN_REVIEWS)
+    return choose_vocabularies(product_term_counts(documents), sizes, size, max_percent)
+
+
+def product_term_counts(documents: DataFrame) -> DataFrame:
+    """Each product's terms with ``occurrences`` and ``doc_count``, which add up over batches."""
+    counts = preprocessing.count_words(documents, "terms", ["product_code"])
+    return counts.select("product_code", "word", "occurrences", "reviews").toDF(
+        "product_code", "term", "occurrences", "doc_count"
     )
+
+
+def choose_vocabularies(
+    counts: DataFrame, sizes: DataFrame, size: int, max_percent: int = 100
+) -> DataFrame:
+    """``product_vocabularies`` out of term counts, for the products with a ``count`` of reviews."""
+    doc_count, reviews = F.col("doc_count"), F.col("reviews")
+    counts = counts.where(doc_count >= MIN_REVIEWS)
     eligible = (
         scaling.skew_safe_join(counts, sizes, ["product_code"], salt_by=["term"], key_counts=sizes)
         .withColumnRenamed("count", "reviews")
@@ -173,13 +193,13 @@ def topic_count(reviews: int) -> int:
 def fit_topics(documents: DataFrame) -> tuple[pa.Table, DataFrame]:
     """The model, as each term with its ``idf`` and ``loadings``, and each topic's 15 top terms."""
     reviews = documents.count()
-    vocabulary = _vocabulary(documents, reviews).toArrow().sort_by("term")
+    vocabulary = vocabulary_of(documents, reviews).toArrow().sort_by("term")
     size = len(vocabulary)
 
     def gram_matrix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         gram, sums = np.zeros(size * size), np.zeros(size)
         for batch in batches:
-            row, term, weight = _weighted_cells(batch["terms"], vocabulary)
+            row, term, weight = weighted_cells(batch["terms"], vocabulary)
             sums += np.bincount(term, weight, size)
             # Pair each cell with the cell `gap` places on, for as long as that is in its row.
             first, gap, row = np.arange(len(row)), 0, np.r_[row, -1]
@@ -216,7 +236,7 @@ def assign_topics(documents: DataFrame, model: pa.Table) -> DataFrame:
 
     @F.arrow_udf("struct<dominant_topic: int, topic_score: double>")
     def strongest(terms: pa.Array) -> pa.Array:
-        row, term, weight = _weighted_cells(terms, model)
+        row, term, weight = weighted_cells(terms, model)
         coordinates = np.zeros((len(terms), len(vectors)))
         for topic, vector in enumerate(vectors):
             coordinates[:, topic] = np.bincount(row, weight * vector[term], len(terms))
@@ -233,7 +253,7 @@ def assign_topics(documents: DataFrame, model: pa.Table) -> DataFrame:
     )
 
 
-def _weighted_cells(documents: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, ...]:
+def weighted_cells(documents: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, ...]:
     """A batch of term lists as the sorted (row, term, weight) cells of its TF-IDF matrix."""
     term = pc.index_in(documents.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
     width = len(vocabulary) + 1
@@ -517,7 +537,7 @@ def lda_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     def bound(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
         total = np.zeros(2)
         for batch in batches:
-            mixes, _, fits = _infer_mixes(batch["term_nos"], topics)
+            mixes, _, fits = infer_mixes(batch["term_nos"], topics)
             total += np.log(fits).sum() - _divergence(mixes, 1 / len(topics)), len(fits)
         return (total,)
 
@@ -543,7 +563,7 @@ def lda_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def infer(term_nos: pa.Array) -> pa.Array:
-        mixes, _, _ = _infer_mixes(term_nos, topics)
+        mixes, _, _ = infer_mixes(term_nos, topics)
         return matrices.from_matrix(mixes / mixes.sum(axis=1, keepdims=True))
 
     even = F.array_repeat(F.lit(1 / len(topics)), len(topics))
@@ -566,32 +586,42 @@ def fit_lda(documents: DataFrame) -> tuple[list[str], DataFrame, np.ndarray]:
     used because it samples with replacement, and so leaves a third of the reviews out of a pass.
     """
     reviews = documents.count()
-    terms = sorted(row.term for row in _vocabulary(documents, reviews).collect())
+    terms = sorted(row.term for row in vocabulary_of(documents, reviews).collect())
+    encoded = number_terms(documents, terms)
+    k = topic_count(reviews)
+    topics = np.random.default_rng(42).gamma(100, 0.01, (k, len(terms)))
+    for _ in range(LDA_PASSES if terms else 0):
+        topics = 1 / k + expected_uses(encoded, topics)
+    return terms, encoded, topics
+
+
+def number_terms(documents: DataFrame, terms: list[str]) -> DataFrame:
+    """A checkpoint of the reviews with ``term_nos``: the places in ``terms`` of those they use."""
     numbers = documents.sparkSession.createDataFrame(
         pa.table({"term": pa.array(terms, pa.string()), "number": np.arange(len(terms))})
     )
-    encoded = (
+    return (
         scaling.look_up_words(documents, "terms", numbers, "term_nos")
         .select("row_id", "product_code", F.array_compact("term_nos").alias("term_nos"))
         .checkpoint()
     )
-    k = topic_count(reviews)
-    topics = np.random.default_rng(42).gamma(100, 0.01, (k, len(terms)))
 
-    def expected_uses(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
+
+def expected_uses(encoded: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """How many uses of each term the given topics claim in all reviews, in one pass."""
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray]:
         total = np.zeros_like(topics)
         for batch in batches:
-            _, shares, _ = _infer_mixes(batch["term_nos"], topics)
+            _, shares, _ = infer_mixes(batch["term_nos"], topics)
             term = matrices.flat_values(batch["term_nos"])
-            total += [np.bincount(term, own, len(terms)) for own in shares]
+            total += [np.bincount(term, own, topics.shape[1]) for own in shares]
         return (total,)
 
-    for _ in range(LDA_PASSES if terms else 0):
-        topics = 1 / k + scaling.sum_over_partitions(encoded.select("term_nos"), expected_uses)[0]
-    return terms, encoded, topics
+    return scaling.sum_over_partitions(encoded.select("term_nos"), share_out)[0]
 
 
-def _infer_mixes(term_nos: pa.Array, topics: np.ndarray) -> tuple[np.ndarray, ...]:
+def infer_mixes(term_nos: pa.Array, topics: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each review's Dirichlet weights, each topic's share of each term use, and that use's fit."""
     review, term = matrices.owners(term_nos), matrices.flat_values(term_nos)
     term_fits = np.exp(_expected_logs(topics)).take(term, axis=1)

@@ -9,7 +9,7 @@ The folder's name ends with a digest of the input files, which tells whether it
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -88,6 +88,12 @@ def new_version(folder: str, inputs: str = "") -> str:
     return f"{folder}/{datetime.now(UTC).strftime(VERSION_FORMAT)}{inputs}"
 
 
+def write_report(spark: SparkSession, version: str, figures: Mapping[str, object]) -> None:
+    """Finish a version with a report of one row; figures that are None are left out."""
+    known = (F.lit(value).alias(name) for name, value in figures.items() if value is not None)
+    spark.range(0, 1, 1, 1).select(*known).write.json(f"{version}/report")
+
+
 def finished_versions(spark: SparkSession, folder: str, last_table: str = "report") -> list[str]:
     """The versions in ``folder`` that were written up to their ``last_table``, oldest first."""
     markers = list_paths(spark, folder, f"*/{last_table}/_SUCCESS")
