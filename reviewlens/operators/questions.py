@@ -6,28 +6,20 @@ only the buckets asked about. Questions with the same product and words are sear
 """
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
-from reviewlens.functions.matrices import factorize
-from reviewlens.operators import preprocessing, scaling, sentiment, topics
+from reviewlens.operators import preprocessing, retrieval, scaling, sentiment, topics
 from reviewlens.sources import schemas, storage
 
 INDEX_TERMS = 5_000
-# Index entries, and question terms, in one search task.
-POSTINGS_PER_TILE = 50_000
 # The index gets a bucket for this many reviews, up to a number of folders that still lists quickly.
 REVIEWS_PER_BUCKET, MAX_BUCKETS = 100_000, 10_000
-# The longest list of hits; the index holds that many first reviews of each product to fill it.
-MAX_HITS = 20
+# First reviews of a product that are kept at hand to fill a list of hits; longer lists find more.
+FIRST_IDS = 20
 
 INDEX_SCHEMAS = {
     "documents": """row_id bigint, product_code string, cleaned_text string, rating_score double,
@@ -184,13 +176,7 @@ def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchI
     vocabulary = topics.product_vocabularies(documents, INDEX_TERMS).checkpoint()
     buckets = min(documents.count() // REVIEWS_PER_BUCKET + 1, MAX_BUCKETS)
 
-    place = F.row_number().over(Window.partitionBy("product_code").orderBy("row_id"))
-    first_ids = (
-        documents.select("product_code", "row_id", place.alias("place"))
-        .where(F.col("place") <= MAX_HITS)
-        .groupBy("product_code")
-        .agg(F.sort_array(F.collect_list("row_id")).alias("first_ids"))
-    )
+    first_ids = retrieval.first_reviews(documents, ["product_code"], FIRST_IDS)
     terms = vocabulary.groupBy("product_code").agg(F.count("*").alias("terms"))
     products = (
         documents.groupBy("product_code")
@@ -218,10 +204,7 @@ def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchI
             .parquet(f"{path}/{name}")
         )
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(store), name) for name in tables]
-    for write in writes:
-        write.result()
+    scaling.side_by_side(spark, store, tables)
     spark.range(0, 1, 1, 1).select(F.lit(buckets).alias("buckets")).write.json(f"{path}/layout")
     index = read_index(spark, path)
     index.products.select("product_code", "documents", "terms").write.json(f"{path}/report")
@@ -280,85 +263,50 @@ def search(
     ``with_reviews`` adds the hit's text, rating and tone. Joins on a popular product, term or
     review are split by Spark's adaptive execution.
 
-    A join on the term would emit nearly every pair of a popular product's questions and reviews.
-    Instead both are cut into tiles, and a tile emits only each query's best reviews. Where fewer
-    than ``k`` reviews match, the product's first reviews fill the list with a score of 0.
+    Where fewer than ``k`` reviews match, the product's first ones fill the list with a score of 0.
     """
-    if k > MAX_HITS:
-        raise ValueError(f"The index can fill lists of at most {MAX_HITS} hits.")
     storage.ensure_checkpoint_dir(questions.sparkSession)
-    wording = F.array_join(F.filter("query_words", lambda word: F.length(word) > 1), " ")
-    asked = questions.withColumn("wording", wording).checkpoint()
+    asked = questions.withColumn("wording", retrieval.wording("query_words")).checkpoint()
     queries = asked.select(*_QUERY).distinct()
     index = index.narrowed_to(asked)
 
-    words = F.split("wording", " ")
-    uses = queries.select(
-        *_QUERY, F.explode(F.concat(words, text.adjacent_pairs(words))).alias("term")
-    )
-    term = ["product_code", "term"]
-    known = uses.join(index.vocabulary.select(*term, "idf"), term)
-    weights = topics.unit_weights(known, _QUERY).checkpoint()
-    postings = index.postings.join(weights, term, "left_semi").select(*term, "row_id", "weight")
-    matches = scaling.compare_in_tiles(
-        weights.select(*_QUERY, "term", "weight"),
-        postings.checkpoint(),
-        keys=["product_code"],
-        ids=("wording", "row_id"),
-        tile_rows=POSTINGS_PER_TILE,
-        compare=lambda own_queries, own_postings: _best_in_tile(own_queries, own_postings, k),
-        schema="product_code string, wording string, row_id bigint, score double",
-    )
-
-    fillers = queries.join(index.products, "product_code").withColumn(
+    first_ids = index.products
+    if k > FIRST_IDS:
+        first_ids = retrieval.first_reviews(index.documents, ["product_code"], k)
+    fillers = queries.join(first_ids, "product_code").withColumn(
         "row_id", F.explode(F.slice("first_ids", 1, k))
     )
-    # Rounding lets scores that differ only by floating-point noise tie.
-    best_first = Window.partitionBy(*_QUERY).orderBy(F.rint(F.col("score") * 1e9).desc(), "row_id")
-    hits = (
-        matches.union(fillers.select(*_QUERY, "row_id", F.lit(0.0)))
-        .groupBy(*_QUERY, "row_id")
-        .agg(F.max("score").alias("score"))
-        .withColumn("rank_no", F.row_number().over(best_first))
-        .where(F.col("rank_no") <= k)
-        .checkpoint()
-    )
+    weights, postings = _weights_and_postings(queries, index)
+    hits = retrieval.top_reviews(weights, postings, fillers, ["product_code"], k).checkpoint()
     if with_reviews:
         shown = index.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
         hits = hits.join(shown, "row_id")
     return asked.join(hits, _QUERY).drop("wording")
 
 
-def _best_in_tile(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
-    """Score the tile's reviews for each of its queries, term by term, and keep the ``k`` best."""
-    postings = postings.sort_by("term")
-    term, vocabulary = factorize(postings["term"])
-    review, row_ids = factorize(postings["row_id"])
-    starts = np.searchsorted(term, np.arange(len(vocabulary) + 1))
-    weight = postings["weight"].to_numpy()
-
-    queries = queries.filter(pc.is_in(queries["term"], vocabulary))
-    queries = queries.sort_by([("wording", "ascending"), ("term", "ascending")])
-    asked_term = pc.index_in(queries["term"], vocabulary).to_numpy()
-    asked_weight = queries["weight"].to_numpy()
-    firsts = np.unique(factorize(queries["wording"])[0], return_index=True)[1]
-
-    k = min(k, len(row_ids))
-    best, best_scores = np.zeros((len(firsts), k), dtype=np.int64), np.zeros((len(firsts), k))
-    # Less than one unit of the ninth decimal, so it only decides ties, for the lowest row_id.
-    lateness = np.linspace(0, 0.5, len(row_ids))
-    for query, (first, end) in enumerate(zip(firsts, np.r_[firsts[1:], len(queries)])):
-        scores = np.zeros(len(row_ids))
-        for number, factor in zip(asked_term[first:end], asked_weight[first:end]):
-            span = slice(starts[number], starts[number + 1])
-            scores[review[span]] += factor * weight[span]
-        best[query] = np.argpartition(lateness - np.rint(scores * 1e9), k - 1)[:k]
-        best_scores[query] = scores[best[query]]
-
-    query, place = np.nonzero(best_scores)
-    found = queries.select(_QUERY).take(firsts[query])
-    found = found.append_column("row_id", row_ids.take(best[query, place]))
-    return found.append_column("score", pa.array(best_scores[query, place]))
+def _weights_and_postings(queries: DataFrame, index: SearchIndex) -> tuple[DataFrame, DataFrame]:
+    """The queries as unit vectors over their product's vocabulary, and those terms' postings."""
+    term = ["product_code", "term"]
+    known = retrieval.query_terms(queries).join(index.vocabulary.select(*term, "idf"), term)
+    weights = topics.unit_weights(known, _QUERY).checkpoint()
+    postings = index.postings.join(weights, term, "left_semi").select(*term, "row_id", "weight")
+    return weights, postings.checkpoint()
+
+
+def search_effort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per product, the postings that its questions match, and how few a search has to score."""
+    questions = spark.read.schema(schemas.QUESTIONS).parquet(f"{data_dir}/questions.parquet")
+    index = stored_index(spark, data_dir, output_dir, with_tone=False)
+    storage.ensure_checkpoint_dir(spark)
+    queries = (
+        questions.dropDuplicates(["question_id"])
+        .transform(route, preprocessing.stop_words_or_default(spark, data_dir))
+        .where(F.col("mode") != "none")
+        .select("product_code", retrieval.wording("query_words").alias("wording"))
+        .distinct()
+    )
+    counts = retrieval.effort(*_weights_and_postings(queries, index), ["product_code"], k=10)
+    return index.products.select("product_code", "documents").join(counts, "product_code")
 
 
 # Answers
@@ -373,14 +321,22 @@ def answer_questions(
         output_dir = storage.scratch_folder(spark)
         preprocessing.preprocess_reviews(spark, data_dir, output_dir)
         sentiment.score_review_sentiment(spark, data_dir, output_dir)
-    _, reviews = storage.latest_stage(
+    stage, reviews = storage.latest_stage(
         spark, output_dir, storage.STAGE_CHAIN, ["cleaned_text", "rating_score"]
     )
     questions = spark.read.schema(schemas.QUESTIONS).parquet(f"{data_dir}/questions.parquet")
     stop_words = preprocessing.stop_words_or_default(spark, data_dir)
 
+    # The index belongs to the version of the stage that it was built from, not to the questions.
+    source = storage.current_stage(spark, output_dir, stage).rpartition("/")[2].partition("Z")[0]
+    built_from = source + storage.input_digest(spark, data_dir, ["stop_words"])
+    folder = f"{output_dir}/stage_index"
+    if stored_version := storage.current_version(spark, folder, built_from):
+        index = read_index(spark, stored_version)
+    else:
+        index = write_index(reviews, stop_words, storage.new_version(folder, built_from))
+
     version = storage.new_version(f"{output_dir}/answers", inputs)
-    index = write_index(reviews, stop_words, f"{version}/index")
     answers = detailed_answers(route(questions.dropDuplicates(["question_id"]), stop_words), index)
     answers.select("question_id", *ANSWER_COLUMNS).write.parquet(f"{version}/table")
     stored = spark.read.parquet(f"{version}/table")
