@@ -2,7 +2,8 @@
 
 Each batch adds a folder with the rows that it changed, partitioned by the leading bits of the
 key's hash: the more rows, the more bits. Looking up some keys reads only their partitions. Now and
-then a batch writes the whole table instead, and readers skip all that came before that snapshot.
+then, once the changes have grown in proportion to the table, a batch writes the whole table
+instead, and readers skip all that came before that snapshot.
 Nothing is overwritten or deleted. Of a batch that was written twice, the later folder counts.
 """
 
@@ -18,7 +19,10 @@ from reviewlens.sources import storage
 
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKET_BITS = 16
-BATCHES_PER_SNAPSHOT = 16
+# Readers open every batch since the last snapshot, so this many bring one about in any case.
+MAX_LOGGED_BATCHES = 256
+# Every so many batches a snapshot is due, if the changes since the last one reach this share of it.
+BATCHES_PER_SNAPSHOT, CHANGED_SHARE = 16, 0.25
 
 
 @dataclass
@@ -27,6 +31,8 @@ class ChangeLog:
     folder: str
     schema: str
     key: Sequence[str]
+    # The part of the key that picks the bucket, if batches tend to touch few of its values.
+    bucket_by: Sequence[str] = ()
 
     def batches(self) -> dict[int, str]:
         """The folder names of the finished batches, by their numbers in order."""
@@ -36,12 +42,7 @@ class ChangeLog:
 
     def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
         """The newest row of each key ``before`` some batch, or ``only`` of the keys in a table."""
-        wanted = []
-        for batch_no, name in self.batches().items():
-            *_, bits, kind = name.split("-")
-            if batch_no < before:
-                wanted = [*(wanted if kind == "changes" else []), (batch_no, name, int(bits))]
-
+        wanted = self._since_snapshot(before)
         most_bits = max((bits for *_, bits in wanted), default=0)
         if only is not None and most_bits:
             touched = only.select(self._bucket(most_bits)).distinct().collect()
@@ -61,7 +62,7 @@ class ChangeLog:
         """Store the new rows of some keys, one row each, as the batch ``batch_no``."""
         storage.ensure_checkpoint_dir(self.spark)
         changes, kind = changes.checkpoint(), "changes"
-        if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0:
+        if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0 and self._has_changed_much(batch_no):
             untouched = self._matching(self.read(before=batch_no), changes, "left_anti")
             changes, kind = changes.unionByName(untouched).checkpoint(), "snapshot"
         bits = min((changes.count() // ROWS_PER_BUCKET).bit_length(), MAX_BUCKET_BITS)
@@ -73,13 +74,28 @@ class ChangeLog:
             .parquet(f"{self.folder}/{batch_no:010}-{written}-{bits}-{kind}")
         )
 
+    def _since_snapshot(self, before: float) -> list[tuple[int, str, int]]:
+        """The number, folder and bucket bits of the last snapshot and of the batches after it."""
+        wanted = []
+        for batch_no, name in self.batches().items():
+            *_, bits, kind = name.split("-")
+            if batch_no < before:
+                wanted = [*(wanted if kind == "changes" else []), (batch_no, name, int(bits))]
+        return wanted
+
+    def _has_changed_much(self, before: int) -> bool:
+        """Sizes are measured in buckets, of which each batch has as many as its rows need."""
+        base, *changes = [2**bits for *_, bits in self._since_snapshot(before)] or [0]
+        return 1 + sum(changes) >= CHANGED_SHARE * base or len(changes) >= MAX_LOGGED_BATCHES
+
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """Keys are compared as structs, in which a null equals a null."""
         key = F.struct(*self.key)
         return rows.join(others.select(key.alias("other_key")), key == F.col("other_key"), how)
 
     def _bucket(self, bits: int) -> Column:
-        leading = F.shiftrightunsigned(F.xxhash64(*self.key), 64 - MAX_BUCKET_BITS)
+        hashed = F.xxhash64(*(self.bucket_by or self.key))
+        leading = F.shiftrightunsigned(hashed, 64 - MAX_BUCKET_BITS)
         return F.shiftright(leading, MAX_BUCKET_BITS - bits).cast("int").alias("bucket")
 
 

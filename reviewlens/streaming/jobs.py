@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
+from reviewlens.functions.calendar import utc_day
 from reviewlens.operators import preprocessing, questions, sentiment, summaries
 from reviewlens.sources import pages, schemas, storage
 from reviewlens.sources.changelog import ChangeLog, current_rows
+from reviewlens.streaming.replay import append_once
 
 # A backlog of files is worked off in at least this many batches, each of at most this many files.
 MIN_BATCHES, MAX_FILES_PER_BATCH = 3, 1_000
@@ -70,7 +72,7 @@ def stream_score_reviews(
                 "sentiment",
             )
         )
-        _append_once(scored, f"{folder}/table", batch_no, ["row_id"])
+        append_once(scored, f"{folder}/table", batch_no, ["row_id"])
 
     (
         reviews.writeStream.foreachBatch(score)
@@ -88,7 +90,7 @@ def stream_daily_sentiment(
     """Keep the number and tone of the reviews scraped for each product on each UTC day.
 
     Each batch adds its own sums to the stored ones as they were before it, so running it again
-    after a failure counts nothing twice.
+    after a failure counts nothing twice. Of a long history it reads only the buckets of its days.
     """
     storage.ensure_checkpoint_dir(spark)
     folder = f"{output_dir or storage.scratch_folder(spark)}/daily_sentiment"
@@ -101,9 +103,8 @@ def stream_daily_sentiment(
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
     key = ["product_code", "scrape_day"]
-    days = ChangeLog(spark, f"{folder}/table", DAILY_SENTIMENT_SCHEMA, key)
+    days = ChangeLog(spark, f"{folder}/table", DAILY_SENTIMENT_SCHEMA, key, ["scrape_day"])
 
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86_400).cast("int"))
     sums = {
         "reviews": F.count("*"),
         "positive": F.count_if(F.col("sentiment") == "positive"),
@@ -118,7 +119,7 @@ def stream_daily_sentiment(
             batch.where(text.has_text(F.col("review")))
             .transform(preprocessing.segment)
             .transform(sentiment.score_sentiment, lexicon)
-            .groupBy("product_code", utc_day.alias("scrape_day"))
+            .groupBy("product_code", utc_day("scraped_at").alias("scrape_day"))
             .agg(*(total.alias(name) for name, total in sums.items()))
             .checkpoint()
         )
@@ -307,7 +308,7 @@ def stream_answer_questions(
         answers = questions.detailed_answers(questions.route(batch, stop_words), index).select(
             "question_id", "answer_no", "asked_at", "row_id", "score", "sentiment", "excerpt"
         )
-        _append_once(answers, f"{folder}/table", batch_no, ["question_id", "answer_no"])
+        append_once(answers, f"{folder}/table", batch_no, ["question_id", "answer_no"])
 
     (
         asked.dropDuplicates(["question_id"])
@@ -320,14 +321,6 @@ def stream_answer_questions(
     return spark.read.schema(ANSWERS_SCHEMA).parquet(f"{folder}/table").drop("batch_no")
 
 
-def _append_once(rows: DataFrame, table: str, batch_no: int, key: list[str]) -> None:
-    """Append a batch to its own partition. Run again after a failure, it adds what is missing."""
-    spark, partition = rows.sparkSession, f"{table}/batch_no={batch_no}"
-    if storage.list_paths(spark, partition):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(partition), key, "left_anti")
-    rows.write.mode("append").parquet(partition)
-
-
 def _inbox(spark: SparkSession, table: str, folder: str) -> tuple[str, int]:
     """The folder of files to stream a table from, and how many of them make one batch.
 
@@ -354,5 +347,5 @@ def _inbox(spark: SparkSession, table: str, folder: str) -> tuple[str, int]:
             per_batch = min(spark.sparkContext.defaultParallelism, count // 5_000 + 1)
             rows.repartition(MIN_BATCHES * per_batch).write.mode("append").parquet(copies)
         table = copies
-    files = len(storage.list_paths(spark, table, "[^._]*"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table).count()
     return table, min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
