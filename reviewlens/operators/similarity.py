@@ -75,16 +75,17 @@ def nearest(
         F.rint(F.col("similarity") * 1e9).desc(), ids[1]
     )
     return (
-        _best_per_tile(seekers, candidates, ids, k + most_unwanted, keys)
+        best_per_tile(seekers, candidates, ids, k + most_unwanted, keys)
         .where(~unwanted)
         .withColumn("rank_no", F.row_number().over(closest_first))
         .where(F.col("rank_no") <= k)
     )
 
 
-def _best_per_tile(
+def best_per_tile(
     seekers: DataFrame, candidates: DataFrame, ids: tuple[str, str], k: int, keys: Sequence[str]
 ) -> DataFrame:
+    """The ``k`` best candidates of each seeker in every tile that it visits, not yet ranked."""
     seeker_part = seekers.drop("vector").schema
     candidate_part = candidates.drop("vector", *keys).schema
     schema = StructType([*seeker_part, *candidate_part]).add("similarity", "double")
@@ -149,7 +150,7 @@ def feature_word_neighbours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The five words closest to five key features, under learned and under pretrained vectors."""
-    learned = embeddings.train_word_vectors(spark, data_dir, output_dir).select("word", "embedding")
+    learned = embeddings.saved_word_vectors(spark, data_dir, output_dir)
     known = {row.word for row in learned.where(F.col("word").isin(PROBE_WORDS)).collect()}
     features = [word for word in PROBE_WORDS if word in known][:5]
 
@@ -617,7 +618,7 @@ def _place_in_cells(vectors: DataFrame, k: int, cell_size: int, probes: int) ->
         sized = scaling.skew_safe_join(visits, crowded, cell, "left", key_counts=crowded)
         movers = sized.where(F.col("count").isNotNull())
         centres = _cluster(movers.where(resident), cell_size).checkpoint()
-        moved = _best_per_tile(
+        moved = best_per_tile(
             movers.select(*cell, "row_id", "vector"), centres, ("row_id", "part"), probes, cell
         ).select("row_id", F.xxhash64("cell", "part"), "similarity")
         kept = (
