@@ -49,8 +49,8 @@ def tf_idf(documents: list[Counter], terms: list[str]) -> np.ndarray:
     return np.array([unit(idf * [counts[term] for term in terms]) for counts in documents])
 
 
-def latent_topics(texts: list[str], stop_words: set[str]):
-    """The vocabulary, the weight matrix, the singular values and the signed topic vectors."""
+def weight_matrix(texts: list[str], stop_words: set[str], size: int):
+    """The vocabulary of the topic models, and the texts' weights over it."""
     documents = []
     for text in texts:
         words = content_words(text, stop_words)
@@ -60,10 +60,15 @@ def latent_topics(texts: list[str], stop_words: set[str]):
         uses.update(document)
         using.update(document.keys())
     eligible = [term for term in uses if 2 <= using[term] <= 0.8 * len(texts)]
-    terms = sorted(sorted(eligible, key=lambda term: (-uses[term], term))[:1000])
+    terms = sorted(sorted(eligible, key=lambda term: (-uses[term], term))[:size])
+    return terms, tf_idf(documents, terms) if terms else None
+
+
+def latent_topics(texts: list[str], stop_words: set[str]):
+    """The vocabulary, the weight matrix, the singular values and the signed topic vectors."""
+    terms, matrix = weight_matrix(texts, stop_words, 1000)
     if not terms:
         return terms, None, [], []
-    matrix = tf_idf(documents, terms)
     _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
     k = min(5, max(3, len(texts) // 15), (values > 1e-6).sum())
     signs = [np.sign(vector[np.abs(vector).round(9).argmax()]) for vector in vectors[:k]]
