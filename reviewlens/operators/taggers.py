@@ -125,7 +125,7 @@ def train_pos_tagger(
     """Learn and save a part-of-speech tagger, and tag the annotated sentences with it."""
     path = f"{data_dir}/tagged_sentences.parquet"
     sentences = spark.read.schema(schemas.TAGGED_SENTENCES).parquet(path)
-    tagger, tagged = _fit_tagger(sentences, "pos_tag", "predicted_tag")
+    tagger, tagged = fit_tagger(sentences, "pos_tag", "predicted_tag")
 
     version = storage.new_version(f"{output_dir or storage.scratch_folder(spark)}/pos_tagger")
     tagger.save(spark, f"{version}/model")
@@ -143,18 +143,22 @@ def train_entity_tagger(
     """Learn and save an entity recognizer, and mark the annotated sentences with it."""
     path = f"{data_dir}/tagged_sentences.parquet"
     sentences = spark.read.schema(schemas.TAGGED_SENTENCES).parquet(path)
-    tagger, marked = _fit_tagger(sentences, "iob", "predicted_iob")
+    tagger, marked = fit_tagger(sentences, "iob", "predicted_iob")
 
     version = storage.new_version(f"{output_dir or storage.scratch_folder(spark)}/entity_tagger")
     tagger.save(spark, f"{version}/model")
     marked.write.parquet(f"{version}/predictions")
     stored = spark.read.parquet(f"{version}/predictions")
+    span_agreement(stored.where(F.col("held_out")), "predicted_iob").write.json(f"{version}/report")
+    return stored
+
 
-    held_out = stored.where(F.col("held_out"))
-    given = merge_marks(held_out, ["sentence_id"], "iob").withColumn("given", F.lit(1))
-    found = merge_marks(held_out, ["sentence_id"], "predicted_iob").withColumn("found", F.lit(1))
+def span_agreement(tokens: DataFrame, predicted: str) -> DataFrame:
+    """Precision, recall and F1 of the spans that some marks describe, against those of ``iob``."""
+    given = merge_marks(tokens, ["sentence_id"], "iob").withColumn("given", F.lit(1))
+    found = merge_marks(tokens, ["sentence_id"], predicted).withColumn("found", F.lit(1))
     agreed = F.count(F.col("given") * F.col("found"))
-    (
+    return (
         given.unionByName(found, allowMissingColumns=True)
         .groupBy("sentence_id", "token_no", "token_count", "entity_type")
         .agg(F.max("given").alias("given"), F.max("found").alias("found"))
@@ -163,12 +167,10 @@ def train_entity_tagger(
             F.try_divide(agreed, F.count("given")).alias("span_recall"),
             F.try_divide(2 * agreed, F.count("given") + F.count("found")).alias("span_f1"),
         )
-        .write.json(f"{version}/report")
     )
-    return stored
 
 
-def _fit_tagger(
+def fit_tagger(
     sentences: DataFrame, given: str, predicted: str
 ) -> tuple[SoftmaxClassifier, DataFrame]:
     """Learn the mark ``given`` from the sentences not held out, and predict it for all tokens."""

@@ -152,7 +152,7 @@ class SoftmaxClassifier:
 
         @F.arrow_udf("array<double>")
         def score(examples: pa.Array) -> pa.Array:
-            return matrices.from_matrix(softmax(self._logits(examples)))
+            return matrices.from_matrix(softmax(self.logits(examples)))
 
         return score(matrices.udf_input(features))
 
@@ -161,11 +161,12 @@ class SoftmaxClassifier:
 
         @F.arrow_udf("string")
         def label(examples: pa.Array) -> pa.Array:
-            return pa.array(self.labels).take(self._logits(examples).argmax(axis=1))
+            return pa.array(self.labels).take(self.logits(examples).argmax(axis=1))
 
         return label(matrices.udf_input(features))
 
-    def _logits(self, examples: pa.Array) -> np.ndarray:
+    def logits(self, examples: pa.Array) -> np.ndarray:
+        """Inside a task: a row of scores, one per label, for each list of features."""
         numbers, sizes = _feature_numbers(examples, self.features)
         return matrices.sum_rows(self.weights, numbers, sizes) / np.sqrt(sizes)[:, None]
 
