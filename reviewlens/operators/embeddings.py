@@ -7,6 +7,7 @@ because it holds the whole vocabulary on the driver and in every task.
 
 import logging
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from reviewlens.functions.matrices import owners
 from reviewlens.operators import preprocessing, scaling
 from reviewlens.operators.training import FEWEST_ROWS, SEED, USUAL_COPIES, sum_by_row
 from reviewlens.sources import schemas, storage
+from reviewlens.sources.buckets import BucketedTable, one_key_per_bucket
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,8 @@ class SkipGram:
     passes: int = 10
     negatives: int = 5
     learning_rate: float = 0.025
+    # The most shards that learn side by side before their vectors are averaged.
+    copies: int = 256
 
 
 # The embedding stage
@@ -290,18 +294,26 @@ def saved_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
 def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFrame:
     """``(word, occurrences, embedding)`` for each of the ``tokens`` that is used often enough.
 
-    The texts are dealt into shards. In each pass a shard is joined to the vectors of just the
-    words it uses and improves them, and each word's copies are averaged.
+    The texts are dealt into shards, once, and stored so that they are never shuffled again. A shard
+    is joined to the vectors of just the words it uses and improves them. After each group of
+    ``setup.copies`` shards a word's copies are averaged, so a larger corpus takes more steps.
     """
-    storage.ensure_checkpoint_dir(texts.sparkSession)
+    spark = texts.sparkSession
+    storage.ensure_checkpoint_dir(spark)
     rows, tokens = texts.agg(F.count("*"), F.sum(F.size("tokens"))).first()
     shards = max(min(USUAL_COPIES, rows // FEWEST_ROWS), (tokens or 0) // TOKENS_PER_SHARD + 1)
+    copies = min(shards, setup.copies)
+    steps = -(-shards // copies)
     turn = F.xxhash64(F.lit(SEED), "row_id")
-    dealt = texts.select(
-        F.pmod(turn, F.lit(shards)).cast("int").alias("shard"), turn.alias("turn"), "tokens"
-    ).checkpoint()
-    uses = dealt.select("shard", F.explode("tokens").alias("word"))
-    needs = uses.groupBy("shard", "word").count().checkpoint()
+    shard_no = F.pmod(turn, F.lit(copies * steps))
+    seat = F.lit(one_key_per_bucket(spark, copies))[(shard_no % copies).cast("int")]
+    schema = "seat int, step int, turn bigint, tokens array<string>"
+    stored = BucketedTable(spark, storage.scratch_folder(spark), "texts", schema, ["seat"], copies)
+    placed = texts.select(seat, (shard_no / copies).cast("int"), turn, "tokens")
+    stored.write(placed.toDF("seat", "step", "turn", "tokens"), "all", then_by=["step"])
+    dealt = stored.read(["all"])
+    uses = dealt.select("seat", "step", F.explode("tokens").alias("word"))
+    needs = uses.groupBy("seat", "step", "word").count().checkpoint()
 
     # While training, a word's row holds its own vector and then its context vector.
     axes = F.sequence(F.lit(1), F.lit(setup.size))
@@ -318,7 +330,7 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
     sums = F.array(*(F.sum(F.col("weights")[n]) for n in range(2 * setup.size)))
     mean = F.transform("sums", lambda value: value / F.col("copies")).cast("array<float>")
 
-    for pass_no in range(1, setup.passes + 1):
+    for pass_no, step in product(range(1, setup.passes + 1), range(steps)):
 
         def improve(own_texts: pa.Table, words: pa.Table) -> pa.Table:
             words = words.sort_by("word")
@@ -331,17 +343,21 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
             return words.select(["word", "occurrences"]).append_column("weights", improved)
 
         # Fresh column identities, because Spark rejects a cogroup of two views of one table.
-        wanted = needs.toDF("shard", "word", "count").join(model, "word")
-        model = (
-            dealt.repartitionById(shards, "shard")
-            .groupBy("shard")
-            .cogroup(wanted.repartitionById(shards, "shard").groupBy("shard"))
+        wanted = needs.where(F.col("step") == step).toDF(*needs.columns).join(model, "word")
+        improved = (
+            dealt.where(F.col("step") == step)
+            .groupBy("seat")
+            .cogroup(wanted.repartition(copies, "seat").groupBy("seat"))
             .applyInArrow(improve, "word string, occurrences bigint, weights array<float>")
             .groupBy("word", "occurrences")
             .agg(sums.alias("sums"), F.count("*").alias("copies"))
             .select("word", "occurrences", mean.alias("weights"))
             .checkpoint()
         )
+        if steps > 1:
+            unused = model.join(improved, "word", "left_anti")
+            improved = improved.union(unused).repartition("word").checkpoint()
+        model = improved
     return model.select("word", "occurrences", F.slice("weights", 1, setup.size).alias("embedding"))
 
 

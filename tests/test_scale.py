@@ -41,7 +41,7 @@ NO_BROADCAST = {"scaling.MAX_BROADCAST_BYTES": 0, "scaling.ROWS_PER_KEY": 3}
         ("stream_daily_sentiment", {"scaling.MAX_INLINE_BYTES": 10}),
         ("review_vectors", {"scaling.MAX_BROADCAST_BYTES": 1_000}),
         ("similar_reviews", {"similarity.VECTORS_PER_TILE": 2}),
-        ("search_reviews", NO_BROADCAST | {"questions.POSTINGS_PER_TILE": 4}),
+        ("search_reviews", NO_BROADCAST | {"retrieval.POSTINGS_PER_TILE": 4}),
         ("summary_answers", {"questions.REVIEWS_PER_BUCKET": 50}),
         ("lsa_topic_terms", {"scaling.SUMMARIES_PER_TASK": 2}),
     ],
@@ -166,13 +166,14 @@ def test_approximate_neighbours_with_the_default_cell_size(spark):
     assert fmean(row["similarity"] > fifth[row["row_id"]] - 1e-6 for row in found) > 0.9
 
 
-def test_every_repeated_word_is_trained_however_small_the_shards(spark, lower_limits):
+@pytest.mark.parametrize("copies", [256, 6])
+def test_every_repeated_word_is_trained_however_small_the_shards(spark, lower_limits, copies):
     texts = [[f"w{n // 2}", f"w{n // 2 + 1}", "common", f"once{n}"] for n in range(4_000)]
     frame = local_table(spark, list(enumerate(texts)), "row_id bigint, tokens array<string>")
     lower_limits({"embeddings.TOKENS_PER_SHARD": 1_000})
     start, trained = (
         {row["word"]: row["embedding"] for row in rows(learn_word_vectors(frame, setup))}
-        for setup in (SkipGram(size=4, passes=0), SkipGram(size=4, passes=2))
+        for setup in (SkipGram(size=4, passes=0), SkipGram(size=4, passes=2, copies=copies))
     )
     assert trained.keys() == {"common", *(f"w{n}" for n in range(2_001))}
     assert all(trained[word] != start[word] for word in trained)
