@@ -23,6 +23,7 @@ NEGATION_FACTOR = -0.74
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION_MARK, MANY_QUESTION_MARKS = 0.18, 0.96
+PER_SHOUTED_WORD = 0.733
 NORMALIZER = 15
 NEUTRAL_BAND = 0.05
 
@@ -34,8 +35,20 @@ NOISE = 1e-9
 # Scoring
 
 
-def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """From ``tokens``, add ``word_scores``, ``emphasis``, ``compound`` and its ``sentiment``."""
+def score_sentiment(reviews: DataFrame, lexicon: DataFrame, cased: bool = False) -> DataFrame:
+    """From ``tokens``, add ``word_scores``, ``emphasis``, ``compound`` and its ``sentiment``.
+
+    If the tokens are ``cased``, a word in capitals weighs more, unless the whole text shouts.
+    """
+
+    def stressed(entry: Column, is_shouted: Column) -> Column:
+        sign = F.when(entry["kind"] == "valence", F.signum(entry["weight"])).otherwise(1.0)
+        louder = entry.withField("weight", entry["weight"] + sign * PER_SHOUTED_WORD)
+        return F.when(is_shouted, louder).otherwise(entry)
+
+    def shouted(words: Column) -> Column:
+        in_capitals = F.transform(words, lambda word: word.rlike("^[^a-z]*[A-Z][^a-z]*$"))
+        return F.when(F.exists(words, lambda word: word.rlike("[a-z]")), in_capitals)
 
     def word_scores(review: Column) -> Column:
         entries, but = review["entries"], review["but"]
@@ -79,10 +92,14 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     entries = lexicon.select("word", F.struct("kind", "weight"))
     first_but = F.nullif(F.array_position("words", "but"), F.lit(0)) - 1
     marks = F.filter("tokens", lambda token: token.isin("!", "?"))
+    written = F.filter("tokens", lambda token: F.length(token) > 1)
+    words = F.transform(written, F.lower) if cased else written
+    found = scaling.look_up_words(reviews.withColumn("words", words), "words", entries, "entries")
+    if cased:
+        flags = F.coalesce(shouted(written), F.array())
+        found = found.withColumn("entries", F.zip_with("entries", flags, stressed))
     return (
-        reviews.withColumn("words", F.filter("tokens", lambda token: F.length(token) > 1))
-        .transform(scaling.look_up_words, "words", entries, "entries")
-        .select(
+        found.select(
             *reviews.columns,
             text.with_value(F.struct("entries", first_but.alias("but")), word_scores).alias(
                 "word_scores"
@@ -97,6 +114,17 @@ def score_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def emphatic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's tone when words that it writes in capitals count as emphasis."""
+    path = f"{data_dir}/sentiment_lexicon.parquet"
+    lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
+    tokens = text.tokens(text.clean(F.col("review"), keep_case=True))
+    reviews = preprocessing.prepared_reviews(spark, data_dir).withColumn("tokens", tokens)
+    return score_sentiment(reviews, lexicon, cased=True).select(
+        "row_id", "product_code", "compound", "sentiment"
+    )
+
+
 def sentiment_class(tone: Column) -> Column:
     """'positive', 'neutral' or 'negative' for a compound score."""
     return (

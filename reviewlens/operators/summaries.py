@@ -35,6 +35,9 @@ FAULT_WORDS = """
 # Openings that say nothing, so that "the strap is great" and "strap is great" count together.
 FILLER_OPENING = "^(?:the|this|it|product) "
 
+# The columns of scored reviews that a report without topics is made of.
+REPORT_INPUTS = ["row_id", "product_code", "sentences", "rating_score", "compound", "sentiment"]
+
 REPORT_HEADINGS = {
     "overall": "OVERALL SUMMARY",
     "pros": "TOP PROS",
@@ -436,6 +439,16 @@ def product_summary_report(
         spark, output_dir, ["sentiment", "topics"], ["sentences", "rating_score", "compound"]
     )
 
+    version = storage.new_version(f"{output_dir}/reports")
+    report_lines(reviews, data_dir).write.parquet(f"{version}/table")
+    stored = spark.read.parquet(f"{version}/table")
+    report_pages(stored).write.partitionBy("product_code").text(f"{version}/text")
+    stored.agg(F.count_distinct("product_code").alias("products")).write.json(f"{version}/report")
+    return stored
+
+
+def report_lines(reviews: DataFrame, data_dir: str) -> DataFrame:
+    """The lines of each product's report, by section; topics only if the reviews have them."""
     overall = F.array(
         F.format_string("Total Reviews: %d", "total_reviews"),
         F.format_string("Average Rating: %s/5.0", fixed(F.col("avg_rating"), 2)),
@@ -458,7 +471,7 @@ def product_summary_report(
         )
     )
     if "dominant_topic" in reviews.columns:
-        stop_words = preprocessing.stop_words_or_default(spark, data_dir)
+        stop_words = preprocessing.stop_words_or_default(reviews.sparkSession, data_dir)
         topic = F.array(
             F.format_string("Topic %d:", F.col("topic") + 1),
             F.format_string("Reviews: %d", "reviews"),
@@ -473,14 +486,13 @@ def product_summary_report(
             )
         )
     line_no = (F.col("block_no") - 1) * F.size("lines") + F.col("place") + 1
-    lines = blocks.select("*", F.posexplode("lines").alias("place", "line")).select(
+    return blocks.select("*", F.posexplode("lines").alias("place", "line")).select(
         "product_code", "section", line_no.alias("line_no"), "line"
     )
 
-    version = storage.new_version(f"{output_dir}/reports")
-    lines.write.parquet(f"{version}/table")
-    stored = spark.read.parquet(f"{version}/table")
 
+def report_pages(lines: DataFrame) -> DataFrame:
+    """Each product's lines as one ``page`` of text, with headings and rules."""
     section = F.col("section")
     heading = F.create_map(*map(F.lit, chain(*REPORT_HEADINGS.items())))[section]
     opening = F.when(F.col("line_no") == 1, F.format_string(f"\n%s\n{'-' * 80}\n", heading))
@@ -492,10 +504,7 @@ def product_summary_report(
     )
     body = F.array_join(F.sort_array(F.collect_list(placed))["text"], "\n")
     page = F.format_string(f"REVIEW REPORT: %s\n{'=' * 80}\n%s", "product_code", body)
-    pages = stored.groupBy("product_code").agg(page.alias("page"))
-    pages.write.partitionBy("product_code").text(f"{version}/text")
-    stored.agg(F.count_distinct("product_code").alias("products")).write.json(f"{version}/report")
-    return stored
+    return lines.groupBy("product_code").agg(page.alias("page"))
 
 
 def fixed(number: Column, decimals: int) -> Column:
