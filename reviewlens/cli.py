@@ -14,6 +14,11 @@ from reviewlens.operators import (
     annotation,
     classifiers,
     embeddings,
+    entities,
+    indexing,
+    keywords,
+    languages,
+    online_topics,
     preprocessing,
     questions,
     sentiment,
@@ -21,9 +26,12 @@ from reviewlens.operators import (
     summaries,
     taggers,
     topics,
+    vector_index,
+    wide_topics,
 )
-from reviewlens.plans import intake, stages
+from reviewlens.plans import intake, publishing, stages
 from reviewlens.sources import deliveries, pages, storage
+from reviewlens.streaming import crawls, repeats
 from reviewlens.streaming import jobs as streaming_jobs
 
 # Settings that suit text work; options given to spark-submit win over them.
@@ -52,22 +60,32 @@ JOB_MODULES = (
     preprocessing,
     annotation,
     taggers,
+    entities,
+    languages,
+    keywords,
     sentiment,
     classifiers,
     topics,
+    wide_topics,
+    online_topics,
     embeddings,
     similarity,
+    vector_index,
     summaries,
     questions,
+    indexing,
     stages,
     intake,
+    publishing,
     streaming_jobs,
+    repeats,
+    crawls,
 )
 
 # A job is any public function of a session and an input folder, except for these steps of jobs.
 SHARED_STEPS = """
     prepared_reviews lemmatized_reviews scored_reviews stop_words_or_default stored_index
-    saved_word_vectors stored_topics update_stage
+    saved_word_vectors stored_topics update_stage delivered_records
 """.split()
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -172,6 +190,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"The reviews table is in {data_dir}")
 
 
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print where the current version of a result lies, or a product's published files."""
+    folder = f"{options.output}/{options.name}"
+    if options.product:
+        files = publishing.current_files(spark, folder)
+        own = files.where(F.col("product_code") == options.product)
+        paths = own.select("export_path", "report_path").first()
+    else:
+        paths = list(filter(None, [storage.current_version(spark, folder)]))
+    if not paths:
+        raise storage.InputError(f"Nothing of that name has been finished in {folder}.")
+    print(*paths, sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reviewlens", description="Review analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -196,4 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--product", required=True, help="the product's code")
     ask.add_argument("question", nargs="+")
     add("load", _load, input_help="folder of CSV files")
+    locate = add("locate", _locate, input_help=None)
+    locate.add_argument("name", nargs="?", default="published", help="like reports or topics")
+    locate.add_argument("--output", required=True, help="folder of results")
+    locate.add_argument("--product", help="the code of a published product")
     return parser

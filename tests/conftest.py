@@ -23,6 +23,7 @@ QUICK_JVM = (
 # Jobs that read or add to what another job has stored, and so run after it.
 RUNS_AFTER = {
     "annotate_reviews": "preprocess_reviews",
+    "preprocess_report": "preprocess_reviews",
     "score_review_sentiment": "annotate_reviews",
     "model_review_topics": "score_review_sentiment",
     "embed_reviews": "model_review_topics",
@@ -34,6 +35,9 @@ RUNS_AFTER = {
     "rejected_export_records": "load_review_exports",
     "learned_pos_tags": "train_pos_tagger",
     "learned_entity_mentions": "train_entity_tagger",
+    "decoded_entity_mentions": "decode_entity_marks",
+    "update_lda_topics": "consolidate_review_sources",
+    "probe_vector_index": "update_lda_topics",
     "feature_word_neighbours": "train_word_vectors",
     "learned_word_neighbours": "feature_word_neighbours",
     "learned_word_analogies": "feature_word_neighbours",
@@ -45,6 +49,7 @@ RUNS_AFTER = {
     "predict_review_sentiment": "classifier_confusion_matrix",
     "classifier_confusion_matrix": "classifier_report",
     "search_reviews": "build_search_index",
+    "search_effort": "build_search_index",
     "answer_standard_questions": "summary_answers",
     "stream_answer_questions": "summary_answers",
 }
