@@ -31,6 +31,10 @@ FINGERPRINTS_PER_TASK = 500_000
 # Order MinHash keeps a k-mer's position in the low bits of its hash, so that plain numbers sort.
 # These bits hold any position that an array can have.
 POSITION_BITS = 31
+# Above a k-mer's index, a visit holds bits of its hash, then its turn, then the tuple visited.
+TURN_SHIFT, TUPLE_SHIFT, MAX_TUPLES = 44, 50, 64
+# Visits for each place in a signature; with five, one tuple in 2,000 has to borrow a k-mer.
+VISITS_PER_PLACE = 5
 # Scripts written without blanks: Thai, Lao, Tibetan, Myanmar, Khmer, Chinese, Japanese and Yi.
 UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff"
 WORD_PART = rf"[^\s{UNSPACED}]"
@@ -355,12 +359,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_minhash(
-    text: Column,
-    k: int = 2,
-    tuple_size: int = 2,
-    tuples: int = 64,
-    permutations: int = 8,
-    token: str = WORD_OR_CHARACTER,
+    text: Column, k: int = 2, tuple_size: int = 2, tuples: int = 64, token: str = WORD_OR_CHARACTER
 ) -> Column:
     """An Order MinHash signature (Marcais et al., 2019): 8 hex digits for each of ``tuples``.
 
@@ -370,15 +369,17 @@ def order_minhash(
     permutation, in the order of the text, so moving a passage changes the signature although it
     keeps the k-mers.
 
-    Each of the independently seeded ``permutations`` costs a sort, and is a ring that gives its
-    share of the tuples: the k-mers that follow some evenly spaced points. With as many permutations
-    as tuples, all tuples are independent; the default already comes close to that spread.
+    Every tuple has a permutation of its own, made as in SuperMinHash (Ertl, 2017): each k-mer
+    visits all tuples in an order that its hash picks, and a tuple ranks the k-mers by when they
+    come. Only the first visitors matter, so a long text takes one turn and a short one a few more,
+    in a single sort. A tuple that has had too few by then borrows from the next one.
 
     A null text counts as empty. A text with fewer than ``k`` tokens is a single k-mer, and one of
     any length is read whole. Only the text matters, so equal texts have equal signatures.
     """
-    if tuples % permutations:
-        raise ValueError("The permutations must divide the tuples evenly.")
+    if not 1 < tuples <= MAX_TUPLES or tuples.bit_count() != 1:
+        raise ValueError(f"tuples must be a power of two from 2 to {MAX_TUPLES}.")
+    tuple_mask, rank_mask = (tuples - 1) << TUPLE_SHIFT, 2**TURN_SHIFT - 2**POSITION_BITS
     position_mask = 2**POSITION_BITS - 1
     powers_of_two = F.lit([2**bit for bit in reversed(range(31))])
 
@@ -410,31 +411,39 @@ def order_minhash(
 
         return F.transform(kmers, with_occurrence)
 
-    def ring_tuples(ring: Column) -> Column:
-        def hashed_tuple(first: Column) -> Column:
-            smallest = [ring[(first + n) % F.size(ring)] for n in range(tuple_size)]
-            by_position = [
-                F.struct(kmer.bitwiseAND(position_mask).alias("at"), identity(kmer).alias("kmer"))
-                for kmer in smallest
-            ]
-            hashed = F.xxhash64(F.sort_array(F.array(*by_position))["kmer"])
-            return F.lpad(F.hex(F.shiftrightunsigned(hashed, 32)), 8, "0")
-
-        share = tuples // permutations
-        points = [F.lit(2**64 * n // share - 2**63).cast("long") for n in range(share)]
-        firsts = F.transform(F.array(*points), lambda point: rank(ring, point))
-        return F.array_join(F.transform(firsts, hashed_tuple), "")
+    def sorted_visits(kmers: Column) -> Column:
+        def in_turn(turn: Column) -> Column:
+            def visit(kmer: Column, index: Column) -> Column:
+                # An odd stride reaches every tuple once, and each stride also counts one turn.
+                stride = F.shiftright(kmer, 6).bitwiseAND(tuple_mask)
+                moved = kmer.bitwiseAND(tuple_mask | rank_mask) + turn * stride.bitwiseOR(
+                    2**TUPLE_SHIFT | 2**TURN_SHIFT
+                )
+                return moved.bitwiseAND(tuple_mask | 2**TUPLE_SHIFT - 1).bitwiseOR(index)
 
-    def signature(kmers: Column) -> Column:
-        def permuted(seed: Column) -> Column:
-            def rehashed(kmer: Column) -> Column:
-                hashed = F.xxhash64(identity(kmer).bitwiseOR(seed))
-                return identity(hashed).bitwiseOR(kmer.bitwiseAND(position_mask))
+            return F.transform(kmers, visit)
 
-            return F.sort_array(F.transform(kmers, rehashed))
+        needed = F.ceil(VISITS_PER_PLACE * tuple_size * tuples / F.size(kmers))
+        turns = F.sequence(F.lit(0), F.least(needed, F.lit(tuples)) - 1)
+        return F.sort_array(F.flatten(F.transform(turns, in_turn)))
 
-        rings = F.transform(F.sequence(F.lit(1), F.lit(permutations)), permuted)
-        return F.lower(F.array_join(F.transform(rings, ring_tuples), ""))
+    def signature(kmers: Column) -> Column:
+        def hashed_tuples(visits: Column) -> Column:
+            def hashed_tuple(first: Column) -> Column:
+                earliest = (visits[(first + n) % F.size(visits)] for n in range(tuple_size))
+                chosen = (kmers[own.bitwiseAND(position_mask).cast("int")] for own in earliest)
+                by_position = (
+                    F.struct(own.bitwiseAND(position_mask).alias("at"), identity(own).alias("kmer"))
+                    for own in chosen
+                )
+                hashed = F.xxhash64(F.sort_array(F.array(*by_position))["kmer"])
+                return F.lpad(F.hex(F.shiftrightunsigned(hashed, 32)), 8, "0")
+
+            starts = F.array(*(F.lit(n << TUPLE_SHIFT).cast("long") for n in range(tuples)))
+            firsts = F.transform(starts, lambda start: rank(visits, start))
+            return F.lower(F.array_join(F.transform(firsts, hashed_tuple), ""))
+
+        return with_value(sorted_visits(kmers), hashed_tuples)
 
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token), 0)
     return with_value(with_value(with_value(tokens, sorted_kmers), numbered), signature)
