@@ -22,7 +22,10 @@ from reviewlens.operators import preprocessing, scaling, topics
 from reviewlens.sources import deliveries, storage
 
 # Times that a batch's uses are shared out again under the topics that they have helped to shape.
-UPDATE_PASSES = 3
+UPDATE_PASSES = 5
+# In the first pass every term gets this share of its topic's mean weight. Without it, a topic could
+# never take up a term that it has not met yet.
+OPENNESS = 0.1
 
 MODEL_SCHEMA = "term string, weights array<double>"
 REPORT_SCHEMA = """
@@ -44,7 +47,7 @@ class OnlineLda:
         """The model after it has also seen some documents, as ``topics.number_terms`` gives them."""
         prior = 1 / len(self.weights)
         known = prior + retention * (self.weights - prior)
-        weights = known
+        weights = known + OPENNESS * known.mean(axis=1, keepdims=True)
         for _ in range(UPDATE_PASSES if self.terms else 0):
             weights = known + topics.expected_uses(encoded, weights)
         return replace(self, weights=weights)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime
+from operator import itemgetter
 
 import duckdb
 import numpy as np
@@ -125,10 +126,11 @@ def test_pruning_skips_most_postings_and_changes_no_result():
     assert scored < matched / 2
 
 
-def test_the_effort_of_searching_is_counted_per_product(job):
-    products = job("search_effort")
+def test_searching_a_best_seller_scores_only_part_of_the_postings(spark, data_root):
+    products = rows(questions.search_effort(spark, str(data_root / "sf0.01")))
     assert all(0 < row["postings_scored"] <= row["postings_matched"] for row in products)
-    assert any(row["postings_scored"] < row["postings_matched"] for row in products)
+    best_seller = max(products, key=itemgetter("documents"))
+    assert best_seller["postings_scored"] < best_seller["postings_matched"]
 
 
 def test_lists_of_any_length_are_filled(spark, job, stated, data_dir, output_dir):
