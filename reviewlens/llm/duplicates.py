@@ -375,7 +375,8 @@ def order_minhash(
     in a single sort. A tuple that has had too few by then borrows from the next one.
 
     A null text counts as empty. A text with fewer than ``k`` tokens is a single k-mer, and one of
-    any length is read whole. Only the text matters, so equal texts have equal signatures.
+    any length is read whole. Only the text matters, so repeated rows have equal signatures, other
+    columns are untouched, and an empty table stays empty.
     """
     if not 1 < tuples <= MAX_TUPLES or tuples.bit_count() != 1:
         raise ValueError(f"tuples must be a power of two from 2 to {MAX_TUPLES}.")

@@ -264,8 +264,9 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     separated words with one most probable language. Nothing is shuffled.
 
     A text that is null or has no letter is ``und``, with score 0 and null spans; so is every text
-    if the model knows no language. Repeated rows stay. Input columns with the three new names are
-    replaced; all others are kept.
+    if the model knows no language. Repeated rows stay, texts of any length are labelled whole, and
+    an empty table gives an empty result. Input columns with the three new names are replaced; all
+    others are kept.
     """
     # Only the fields are broadcast, since loading the class would need the library installed.
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))

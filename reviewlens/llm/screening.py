@@ -118,8 +118,9 @@ def judge_urls(
     subdomains. The longest one wins, and of equally long ones a block.
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Repeated pages
-    stay, and repeated or null list entries do no harm. Input columns with the five new names are
-    replaced; all others are kept.
+    stay, and repeated or null list entries do no harm. URLs of any length are compared whole, and
+    either table may be empty. Input columns with the five new names are replaced; all others are
+    kept.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     listed = blocklist.select(canonical_url(F.col("url")).alias("canonical")).dropna().distinct()
@@ -325,7 +326,8 @@ def find_licenses(
     a tie, unless a related license matches better in the same place.
 
     Null and empty texts, and those without a notice, have empty lists. Rows with the same id,
-    null included, are reported together. Only ``doc_id`` and ``text`` are read.
+    null included, are reported together. Only ``doc_id`` and ``text`` are read, and an empty table
+    gives an empty result.
     """
     spark = documents.sparkSession
     if sum(len(re.findall(r"\w+", text)) for *_, text in templates) > MAX_TEMPLATE_WORDS:
