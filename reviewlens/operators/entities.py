@@ -91,7 +91,7 @@ class SequenceRecognizer:
         return np.where(legal, TRANSITION_WEIGHT * np.log(lift), -np.inf)
 
     def decode(self, sentences: DataFrame, words: Column) -> DataFrame:
-        """Add, for a sentence's ``words``, the best legal ``marks`` and each token's ``own_marks``."""
+        """Add the best legal ``marks`` for some ``words``, and each word's ``own_marks``."""
         steps, tagger = self.steps(), self.tagger
 
         @F.arrow_udf("struct<marks: array<string>, own_marks: array<string>>")
@@ -152,8 +152,9 @@ def decode_entity_marks(
     ).write.parquet(f"{version}/predictions")
 
     stored = spark.read.parquet(f"{version}/predictions")
+    held_out = stored.where(F.col("held_out"))
     per_token, decoded = (
-        taggers.span_agreement(stored.where(F.col("held_out")), name).withColumn("marks", F.lit(name))
+        taggers.span_agreement(held_out, name).withColumn("marks", F.lit(name))
         for name in ("predicted_iob", "decoded_iob")
     )
     per_token.union(decoded).write.json(f"{version}/report")
@@ -163,7 +164,7 @@ def decode_entity_marks(
 def decoded_entity_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The companies, places and people in each review sentence, by the saved sentence recognizer."""
+    """The companies, places and people in each review sentence, by the saved recognizer."""
     output_dir = output_dir or storage.scratch_folder(spark)
     folder = f"{output_dir}/sequence_recognizer"
     inputs = storage.input_digest(spark, data_dir, ["tagged_sentences"]) or None

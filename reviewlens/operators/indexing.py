@@ -72,9 +72,9 @@ class GrowingIndex:
         """Index a batch of raw reviews, with the word lists and translations in ``data_dir``.
 
         Afterwards the index equals one built of all rows so far. A known text is not indexed again,
-        but takes a lower ``row_id`` if the batch has one. A batch of the very rows of an earlier one
-        is passed over. ``period`` is the time from which searches see the batch, in any unit; it is
-        raised to that of the last batch, so the index of a past period never changes.
+        but takes a lower ``row_id`` if the batch has one. A batch with just the rows of an earlier
+        one is passed over. ``period`` is the time from which searches see the batch, in any unit;
+        it is raised to that of the last batch, so the index of a past period never changes.
         """
         storage.ensure_checkpoint_dir(self.spark)
         earlier = self.segments()
@@ -121,7 +121,7 @@ class GrowingIndex:
         known = retrieval.query_terms(queries).join(self._read("vocabulary", needed), term)
         weights = topics.unit_weights(known, query).checkpoint()
 
-        documents = self._read("documents", needed).join(queries, _STATE, "left_semi")
+        documents = self._documents_in(asked.select(_STATE).distinct(), needed)
         wanted = weights.select(*term, "idf", "stripes").distinct().checkpoint()
         postings = (
             self.postings_of(wanted, segments)
@@ -157,9 +157,9 @@ class GrowingIndex:
         stripe = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
         lists = vocabulary.withColumn("stripe", stripe).withColumn("posting_list", _posting_list())
         postings = self._bucketed("postings", segments).read([own.folder for own in segments])
-        # Spark cannot know how small the stored side is after pruning, and need not broadcast it.
+        # The vocabularies grow with the index, so they go to the buckets instead of to everyone.
         return scaling.narrowed(postings, lists, "posting_list").join(
-            lists.hint("shuffle_hash"), "posting_list"
+            lists.hint("merge"), "posting_list"
         )
 
     def _merge_texts(self, reviews: DataFrame, earlier: Sequence[Segment]) -> DataFrame:
@@ -173,8 +173,8 @@ class GrowingIndex:
             .select("product_code", "text_hash", F.col("row_id").alias("new_id"), "review")
             .checkpoint()
         )
-        states = self._newest(earlier).join(arrivals, "product_code", "left_semi")
-        known = self._read("documents", earlier).join(states, _STATE, "left_semi")
+        products = arrivals.select("product_code").distinct()
+        known = self._documents_in(self._newest(earlier).join(products, "product_code"), earlier)
         is_new = F.col("text_id").isNull()
         return known.join(arrivals, ["product_code", "text_hash"], "full").select(
             "product_code",
@@ -262,6 +262,10 @@ class GrowingIndex:
             .select(*routed.columns, "segment", "documents")
         )
 
+    def _documents_in(self, states: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+        documents = self._read("documents", segments)
+        return scaling.skew_safe_join(documents, states.checkpoint(), _STATE, "left_semi")
+
     def _newest(self, segments: Sequence[Segment]) -> DataFrame:
         products = self._read("products", segments)
         return products.groupBy("product_code").agg(F.max("segment").alias("segment"))
@@ -273,8 +277,7 @@ class GrowingIndex:
         paths = [f"{self.folder}/{segment.folder}/{name}" for segment in segments]
         folder = F.element_at(F.split("_metadata.file_path", "/"), -3)
         rows = self.spark.read.schema(STATE_SCHEMAS[name]).parquet(*paths)
-        rows = rows.select("*", F.substring_index(folder, "_", 1).cast("int").alias("segment"))
-        return rows.toDF(*rows.columns)
+        return rows.withColumn("segment", F.substring_index(folder, "_", 1).cast("int"))
 
     def _bucketed(self, name: str, segments: Sequence[Segment]) -> BucketedTable:
         schema, key = {

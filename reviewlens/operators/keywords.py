@@ -64,7 +64,8 @@ def find_keywords(texts: DataFrame, keywords: DataFrame, key: Sequence[str]) ->
     """
     storage.ensure_checkpoint_dir(texts.sparkSession)
     anchors = anchors_of(keywords).checkpoint()
-    lengths, longest = anchors.agg(F.collect_set("length"), F.max(F.octet_length("keyword"))).first()
+    sizes = anchors.agg(F.collect_set("length"), F.max(F.octet_length("keyword")))
+    lengths, longest = sizes.first()
     piece = [*key, "piece_start"]
     starts = F.sequence(F.lit(1), F.length("content"), F.lit(PIECE_BYTES))
     reach = PIECE_BYTES + (longest or 1) - 1

@@ -62,7 +62,9 @@ def fit_detector(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(described)
 
 
-def with_language(texts: DataFrame, review: Column, detector: PipelineModel, into: str) -> DataFrame:
+def with_language(
+    texts: DataFrame, review: Column, detector: PipelineModel, into: str
+) -> DataFrame:
     """Add the detector's answer for ``review`` as the column ``into``."""
     answered = detector.transform(texts.withColumn("clues", clues(review)))
     return answered.select(*texts.columns, F.col("likeliest").alias(into))

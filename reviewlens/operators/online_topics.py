@@ -44,7 +44,7 @@ class OnlineLda:
         return cls(terms, weights)
 
     def absorb(self, encoded: DataFrame, retention: float = 1.0) -> Self:
-        """The model after it has also seen some documents, as ``topics.number_terms`` gives them."""
+        """The model after it has also seen the documents of ``topics.number_terms``."""
         prior = 1 / len(self.weights)
         known = prior + retention * (self.weights - prior)
         weights = known + OPENNESS * known.mean(axis=1, keepdims=True)
@@ -88,7 +88,7 @@ def absorb_deliveries(
 ) -> None:
     """Save the next version of the model in ``folder``, having learned from delivered records.
 
-    Files that an earlier version has absorbed are left out, and without any others nothing is saved.
+    Files that an earlier version has absorbed are left out; without any others nothing is saved.
     Beside the batch, only the saved model, the word lists and the translations are read.
     """
     spark = records.sparkSession

@@ -33,7 +33,7 @@ MAX_INLINE_WORDS, MAX_INLINE_BYTES = 100_000, 8 * 2**20
 # Per-partition summaries that are added up in one task, and their bytes added up on the driver.
 SUMMARIES_PER_TASK = 16
 MAX_COLLECTED_BYTES = 32 * 2**20
-# Keys up to which a lookup is written into the scan's filter, so that it skips files and row groups.
+# Keys up to which a lookup is written into the scan's filter, which then skips row groups.
 MAX_PUSHED_KEYS = 1_000
 
 Arrays = tuple[np.ndarray, ...]

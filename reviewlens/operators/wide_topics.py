@@ -35,9 +35,9 @@ def leading_eigenvectors(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Up to ``k`` positive eigenvalues, their vectors as rows, and the passes that it took.
 
-    ``multiply`` applies a positive semi-definite matrix to each row of a block. The search ends once
-    every vector is mapped to within ``tolerance`` times its value of its own multiple. The error of
-    the value is then at most that share of it, and usually about the square of that share.
+    ``multiply`` applies a positive semi-definite matrix to each row of a block. The search ends
+    once every residual is below ``tolerance`` times its value. The error of the value is then at
+    most that share of it, and usually about the square of that share.
     """
     width = min(k + SPARE_VECTORS, size)
     basis, image = np.zeros((0, size)), np.zeros((0, size))
@@ -84,7 +84,7 @@ class WideTopics:
 
     @classmethod
     def fit(cls, documents: DataFrame, k: int, max_terms: int, tolerance: float = 1e-3) -> Self:
-        """Fit ``k`` topics, or as many as there are, to a checkpoint of ``row_id`` and ``terms``."""
+        """Fit up to ``k`` topics to a checkpoint of ``row_id`` and ``terms``."""
         if k < 1 or max_terms < 1:
             raise ValueError("There must be at least one topic and one term.")
         context, reviews = documents.sparkSession.sparkContext, documents.count()

@@ -5,7 +5,7 @@ stops, and the whole state times out when the watermark shows that it has gone q
 are shuffled to the state; the pages stay where they are read until their verdict comes back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
 import pandas as pd
@@ -32,12 +32,18 @@ _VERDICT_SCHEMA = "page_id long, status string, new_places array<int>"
 class Crawl:
     """What is known of one crawl since it last started."""
 
-    def __init__(self, last_fetch=None, stopped=False, seen=(), page_ids=()):
+    def __init__(
+        self,
+        last_fetch: int | None = None,
+        stopped: bool = False,
+        seen: Iterable[str] = (),
+        page_ids: Iterable[int] = (),
+    ):
         self.last_fetch, self.stopped = last_fetch, stopped
         self.seen, self.page_ids = set(seen), set(page_ids)
 
     def read(self, identities: list[str] | None) -> tuple[str, list[int]]:
-        """The status of the next page, and the places of its new records; None is a failed fetch."""
+        """The next page's status, and the places of its new records; None is a failed fetch."""
         if self.stopped:
             return "ignored", []
         if identities is None:

@@ -3,11 +3,14 @@
 Spark's ``dropDuplicatesWithinWatermark`` keeps a digest of each review until the watermark has
 passed it by the delay. It silently drops both repeats and late rows. So the stream also carries
 every row past it, and what did not come through is told apart by its time. Only ids and digests
-are shuffled to the state, where the copies of a review pass one by one and are never gathered.
+are shuffled to the state, and each task first thins out the copies that it holds itself.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +37,14 @@ def repeat_filter(spark: SparkSession, folder: str, delay: timedelta = DELAY) ->
     delay_micros = delay // timedelta(microseconds=1)
 
     def plan(arriving: DataFrame) -> DataFrame:
-        reviews = arriving.where(text.has_text(F.col("review"))).withWatermark(
-            "scraped_at", f"{delay_micros} microseconds"
-        )
+        reviews = arriving.where(text.has_text(F.col("review")))
         start = F.substring("review", 1, pages.IDENTITY_LENGTH)
         identity = F.struct("product_code", F.coalesce("review_id", F.lit("")).alias("id"), start)
         digest = F.unhex(F.sha2(F.to_json(identity), 256)).alias("identity")
         firsts = (
             reviews.select("row_id", "scraped_at", digest)
+            .mapInArrow(_newest_copies, "row_id bigint, scraped_at timestamp, identity binary")
+            .withWatermark("scraped_at", f"{delay_micros} microseconds")
             .dropDuplicatesWithinWatermark(["identity"])
             .select("row_id", F.lit(True).alias("is_first"))
         )
@@ -85,6 +88,14 @@ def repeat_filter(spark: SparkSession, folder: str, delay: timedelta = DELAY) ->
     return stream
 
 
+def _newest_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per identity of each chunk: the newest, which is late only if all of them are."""
+    for chunk in chunks:
+        chunk = chunk.sort_by([("scraped_at", "descending"), ("row_id", "ascending")])
+        numbers = chunk["identity"].dictionary_encode().indices.to_numpy()
+        yield chunk.take(np.unique(numbers, return_index=True)[1])
+
+
 def stream_drop_recent_repeats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delay: timedelta = DELAY
 ) -> DataFrame:

@@ -37,7 +37,7 @@ class ForgetfulStream:
     store: Callable[[DataFrame, int], None]
 
     def follow(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Work off the files that have arrived in ``inbox``, and note the state after each batch."""
+        """Work off the files that have arrived in ``inbox``, noting the state after each batch."""
         storage.ensure_checkpoint_dir(self.spark)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
@@ -89,7 +89,7 @@ class ForgetfulStream:
 
 
 def _stretches(rows: DataFrame, taken: DataFrame, key: str, time: str) -> Iterator[DataFrame]:
-    """The rows not ``taken`` yet, as successive ranges of time; rows of one instant stay together."""
+    """The rows not ``taken`` yet, in successive ranges of time that split no instant."""
     instants = rows.join(taken, key, "left_anti").select(F.unix_micros(time).alias("instant"))
     count, first, last = instants.agg(F.count("*"), F.min("instant"), F.max("instant")).first()
     if not count:

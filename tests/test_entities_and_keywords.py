@@ -102,7 +102,8 @@ def test_the_join_equals_a_nested_loop(spark, lower_limits, capsys, count, lower
         return "".join(chance.choices("abcDé😀 .", k=size))
 
     texts = [letters(chance.randrange(200)) for _ in range(40)] + [None, "", "AAAA"]
-    words = ["", None, "a", "aa", "AA", texts[1][5:70], *(letters(n % 12 + 1) for n in range(count))]
+    words = ["", None, "a", "aa", "AA", texts[1][5:70]]
+    words += [letters(n % 12 + 1) for n in range(count)]
     labels = [None, *(f"label {n}" for n in range(30))]
     table = [(place, chance.choice(labels), word) for place, word in enumerate(words)]
     text_table = local_table(spark, list(enumerate(texts)), "text_id int, text string")
@@ -134,7 +135,8 @@ def test_the_language_detector_is_right_on_held_out_reviews(spark, data_root):
     known = [row for row in found.values() if row["known_language"]]
     held_out = [row for row in known if row["held_out"]]
     assert 0.15 <= len(held_out) / len(known) <= 0.25
-    large = {code: own for code, own in grouped(held_out, "known_language").items() if len(own) >= 20}
+    by_language = grouped(held_out, "known_language")
+    large = {code: own for code, own in by_language.items() if len(own) >= 20}
     assert len(large) > 1
     for code, own in large.items():
         assert sum(row["language"] == code for row in own) >= 0.9 * len(own)

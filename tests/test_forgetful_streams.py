@@ -77,7 +77,8 @@ def test_repeats_by_hand_across_a_failure_with_late_rows_and_shrinking_state(spa
         **{5: "repeat", 7: "late", 9: "repeat"},
     }
     for name, expected in {"reviews": [1, 2, 4, 6, 8], "late": [7]}.items():
-        assert sorted(row["row_id"] for row in rows(stream.table(name, schemas.REVIEWS))) == expected
+        stored = rows(stream.table(name, schemas.REVIEWS))
+        assert sorted(row["row_id"] for row in stored) == expected
     counts = stream.table("counts", repeats.COUNTS_SCHEMA).orderBy("batch_no").collect()
     assert [tuple(row)[:3] for row in counts] == [(3, 0, 0), (1, 1, 0), (1, 1, 1)]
     sizes = remembered(stream)

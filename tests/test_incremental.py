@@ -56,6 +56,37 @@ def test_merging_does_not_depend_on_how_batches_are_cut(
     assert_same_rows(rows(merged), stated("merge_new_reviews"))
 
 
+def test_a_batch_of_one_day_reads_little_of_a_long_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 2)
+    log = ChangeLog(spark, str(tmp_path), "id bigint, day bigint", ["id", "day"], ["day"])
+    history = spark.range(3_000).withColumn("day", F.col("id") % 100)
+    log.write(history, 0)
+    one_day = history.where(F.col("day") == 7)
+    log.write(one_day, 1)
+    # So small a change does not bring about a snapshot, although one is due.
+    assert log.batches()[1].endswith("changes")
+
+    # Corrupt on purpose every file without a row of that day.
+    files = list(tmp_path.glob("*/bucket=*/*.parquet"))
+    others = [file for file in files if 7 not in pq.ParquetFile(file).read()["day"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"not parquet")
+    assert len(others) > 0.9 * len(files) and log.read(only=one_day).count() == 30
+
+
+def test_a_partitioned_inbox_is_worked_off_in_a_few_batches(spark, data_dir, job, tmp_path):
+    given = pq.read_table(f"{data_dir}/reviews.parquet")
+    folder = tables_with(data_dir, tmp_path / "in", reviews=None)
+    inbox = tmp_path / "in" / "reviews.parquet" / "year=2025"
+    inbox.mkdir(parents=True)
+    for n in range(12):
+        pq.write_table(given.take(list(range(n, len(given), 12))), inbox / f"{n}.parquet")
+    scored = JOBS["stream_score_reviews"](spark, folder, tmp_path / "out")
+    assert_same_rows(rows(scored), job("stream_score_reviews"))
+    assert len(list(tmp_path.glob("out/*/table/batch_no=*"))) == 3
+
+
 STREAM_INPUTS = {
     "stream_new_reviews": "review_pages",
     "stream_score_reviews": "reviews",

@@ -99,7 +99,7 @@ def test_batches_by_hand_with_stripes_a_dead_attempt_and_repeated_rows(
     wanted = local_table(spark, [("A", "strap", 1)], schema)
     index.postings_of(wanted, index.segments()).explain()
     plan = capsys.readouterr().out
-    assert "SelectedBucketsCount: 1 out of 5" in plan and "ShuffledHashJoin" in plan
+    assert "SelectedBucketsCount: 1 out of 5" in plan and "SortMergeJoin" in plan
     assert not re.search(r"(?s)Exchange.*FileScan parquet \S*postings", plan)
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from reviewlens.cli import JOBS
-from tests.support import rows, tables_with
+from reviewlens.sources import schemas
+from tests.support import local_table, rows, tables_with
 
 
 @pytest.fixture(scope="module")
@@ -23,12 +24,32 @@ def wordless(data_dir, tmp_path_factory) -> str:
         ("classifier_report", 0),
         ("approx_similar_reviews", 0),
         ("project_review_vectors", 1),
+        ("wide_topic_model", 0),
+        ("update_lda_topics", 0),
+        ("probe_vector_index", 0),
+        ("learned_review_language", 1),
     ],
 )
 def test_a_single_review_without_words(spark, wordless, name, expected_rows):
     assert len(rows(JOBS[name](spark, wordless))) == expected_rows
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "update_search_index",
+        "stream_drop_recent_repeats",
+        "refresh_product_exports",
+        "preprocess_report",
+    ],
+)
+def test_no_reviews_at_all(spark, data_dir, tmp_path, name):
+    folder = tables_with(data_dir, tmp_path, reviews=None)
+    local_table(spark, [], schemas.REVIEWS).write.parquet(f"{folder}/reviews.parquet")
+    found = rows(JOBS[name](spark, folder))
+    assert [row["raw_rows"] for row in found] == [0] * (name == "preprocess_report")
+
+
 def test_feature_neighbours_without_pretrained_vectors(spark, data_dir, tmp_path):
     reviews = [{"row_id": n, "product_code": "P", "review": f"battery lasts {n}"} for n in range(3)]
     folder = tables_with(data_dir, tmp_path, reviews=reviews, word_vectors=None)

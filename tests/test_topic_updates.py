@@ -70,7 +70,8 @@ def test_there_are_no_more_topics_than_the_reviews_hold(spark, tmp_path, groups,
     storage.ensure_checkpoint_dir(spark)
     model = WideTopics.fit(documents_of(spark, groups * 3 + [[]]), k=20, max_terms=5_000)
     model.save(spark, str(tmp_path))
-    assert WideTopics.load(spark, str(tmp_path)).singular_values == pytest.approx([3**0.5] * expected)
+    loaded = WideTopics.load(spark, str(tmp_path))
+    assert loaded.singular_values == pytest.approx([3**0.5] * expected)
 
 
 def test_every_month_gives_a_version_that_fits_it_better(spark, job, stated, output_dir):
@@ -86,10 +87,12 @@ def test_every_month_gives_a_version_that_fits_it_better(spark, job, stated, out
         [{name: row[name] for name in found[0, 0][0]} for row in first],
     )
 
-    months = {row["file_id"]: row["delivered_at"].astimezone(UTC) for row in stated("review_exports")}
+    files = stated("review_exports")
+    months = {row["file_id"]: row["delivered_at"].astimezone(UTC) for row in files}
     delivered = [f"{months[row['file_id']]:%Y%m}" for row in job("load_review_exports")]
     totals = [0, *(sum(own <= month for own in delivered) for month in sorted(set(delivered)))]
-    assert {key[0]: own[0]["absorbed_records"] for key, own in found.items()} == dict(enumerate(totals))
+    absorbed = {version: own[0]["absorbed_records"] for (version, _), own in found.items()}
+    assert absorbed == dict(enumerate(totals))
     reports = spark.read.json(f"{output_dir}/lda_model/*/*/report").dropna().collect()
     assert len(reports) > 1 and all(row.perplexity_after < row.perplexity_before for row in reports)
 
