@@ -309,6 +309,23 @@ def colliding_windows(groups: list[TemplateGroup], texts: list[bytes]) -> list[l
     return [[(*window, first) for window, first in own.items()] for own in found]
 
 
+def read_templates(table: DataFrame) -> list[tuple[str, str, str]]:
+    """The templates in a table of ``license``, ``family`` and ``text``, such as full license texts.
+
+    The table is measured before it is fetched. Repeated rows count once, and a license without a
+    family forms one of its own.
+    """
+    templates = table.select("license", F.coalesce("family", "license"), "text").distinct()
+    words = F.regexp_count(F.col("text"), F.lit(r"(?U)\w+"))
+    is_unusable = F.col("license").isNull() | (F.coalesce(words, F.lit(0)) == 0)
+    total, unusable = templates.agg(F.sum(words), F.count_if(is_unusable)).first()
+    if unusable or not total:
+        raise InputError("A table of license templates needs rows, each with a license and words.")
+    if total > MAX_TEMPLATE_WORDS:
+        raise InputError(f"License templates may hold at most {MAX_TEMPLATE_WORDS} words.")
+    return sorted(map(tuple, templates.collect()))
+
+
 def find_licenses(
     documents: DataFrame,
     templates: Sequence[tuple[str, str, str]] = LICENSE_TEMPLATES,
@@ -317,7 +334,7 @@ def find_licenses(
     rows_per_band: int = 2,
     miss_rate: float = 0.001,
 ) -> DataFrame:
-    """One row per ``doc_id``: the ``licenses`` that it declares, and the ``matches`` behind them.
+    """Per document its ``doc_id``, the ``licenses`` it declares, and the ``matches`` behind them.
 
     MinHash bands over overlapping windows of the whole text retrieve templates, missing one with
     probability at most ``miss_rate``. A window matches if it holds ``containment`` of the
@@ -325,11 +342,12 @@ def find_licenses(
     shorter than a shingle must occur whole. Each template's best window is reported, the first in
     a tie, unless a related license matches better in the same place.
 
-    Null and empty texts, and those without a notice, have empty lists. Rows with the same id,
-    null included, are reported together. Only ``doc_id`` and ``text`` are read, and an empty table
-    gives an empty result.
+    Null and empty texts, and those without a notice, have empty lists. Every row is judged by its
+    own text and gets a row, even where ids repeat or are null. Only ``doc_id`` and ``text`` are
+    read, and an empty table gives an empty result. Nothing but retrieved windows is shuffled.
     """
     spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     if sum(len(re.findall(r"\w+", text)) for *_, text in templates) > MAX_TEMPLATE_WORDS:
         raise InputError(f"License templates may hold at most {MAX_TEMPLATE_WORDS} words.")
     numbered = pa.table(
@@ -387,16 +405,22 @@ def find_licenses(
             & (own["first_word"] < rival["first_word"] + rival["words"]),
         )
 
-    windows = candidates(plain_words(F.col("text")).cast("binary"))
+    # Stored, so that the row numbers stay the same when a task is run again.
+    retrieved = documents.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("row_no"),
+        candidates(plain_words(F.col("text")).cast("binary")).alias("windows"),
+    ).checkpoint()
     return (
-        documents.select("doc_id", F.inline_outer(windows))
-        .join(F.broadcast(wanted), "template", "left")
+        retrieved.select("doc_id", "row_no", F.inline("windows"))
+        .join(F.broadcast(wanted), "template")
         .withColumn("containment", F.size(common) / F.size("shingles"))
-        .groupBy("doc_id", "template")
+        .groupBy("doc_id", "row_no", "template")
         .agg(F.min_by(F.when(is_match, match), best_first).alias("match"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "row_no")
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
         .select("doc_id", F.filter("matches", lambda own: ~is_outdone(own)).alias("matches"))
+        .union(retrieved.where(F.size("windows") == 0).select("doc_id", F.array()))
         .select("doc_id", F.array_distinct("matches.license").alias("licenses"), "matches")
     )
 
