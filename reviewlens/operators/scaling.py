@@ -10,6 +10,7 @@ import pickle
 import zlib
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -35,6 +36,8 @@ SUMMARIES_PER_TASK = 16
 MAX_COLLECTED_BYTES = 32 * 2**20
 # Keys up to which a lookup is written into the scan's filter, which then skips row groups.
 MAX_PUSHED_KEYS = 1_000
+# Words of 64 bits in the Bloom filter of ``sift``, and so the most rows that it broadcasts.
+SIEVE_WORDS = 2**20
 
 Arrays = tuple[np.ndarray, ...]
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
@@ -63,6 +66,29 @@ def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else stored
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` where they lie: those whose ``key`` is surely not in ``keys``, and the rest.
+
+    A step that concerns few rows then shuffles only the rest. That holds every row with a listed
+    key, null included, and some others by chance: about one in 80 at five million keys, and more
+    as the Bloom filter of fixed size fills up. Each part reads ``rows`` anew.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    hashed = F.xxhash64(key)
+    word_no = F.pmod(hashed, F.lit(SIEVE_WORDS))
+    places = (F.shiftrightunsigned(hashed, n).bitwiseAND(63).cast("int") for n in (46, 52, 58))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), own) for own in places)
+    bits = reduce(Column.bitwiseOR, single_bits)
+    sieve = (
+        keys.groupBy(word_no.alias("sieve_word"))
+        .agg(F.bit_or(bits).alias("sieve_bits"))
+        .checkpoint()
+    )
+    probed = rows.join(F.broadcast(sieve), word_no == F.col("sieve_word"), "left")
+    is_hit = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(~is_hit).drop(*sieve.columns), probed.where(is_hit).drop(*sieve.columns)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor.
 
