@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_value
-from reviewlens.operators.scaling import skew_safe_join
+from reviewlens.operators.scaling import sift, skew_safe_join
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # Copies of one text that a task takes before the group is salted.
@@ -65,8 +65,9 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
     """Add ``keep_id``, ``group_size`` and ``kept``: one row stays of each group of equal texts.
 
     Rows meet by a 128-bit hash and are then told apart by their bytes, so a hash collision merges
-    nothing. The row with the ``"smallest"`` or ``"largest"`` ``doc_id`` stays. Texts are shuffled
-    once. A large group is spread over tasks by a salt, and gets its totals from an aggregate.
+    nothing. The row with the ``"smallest"`` or ``"largest"`` ``doc_id`` stays. Hashes are counted
+    first, so that a text whose hash occurs once need not be shuffled. A large group is spread over
+    tasks by a salt, and gets its totals from an aggregate.
 
     A null text equals the empty one, long texts are compared whole, and an empty table gives an
     empty result. Of rows that repeat the winning id and text, exactly one is kept. A null id wins
@@ -87,10 +88,10 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
         content_hash(content).alias("hash"),
     )
 
+    repeated = rows.groupBy("hash").count().where(F.col("count") > 1).checkpoint()
+    singles, suspects = sift(rows, repeated, "hash")
     frequent = (
-        rows.groupBy("hash")
-        .count()
-        .where(F.col("count") > COPIES_PER_TASK)
+        repeated.where(F.col("count") > COPIES_PER_TASK)
         .orderBy(F.desc("count"), "hash")
         .limit(MAX_SALTED_TEXTS)
         .select("hash", F.ceil(F.col("count") / COPIES_PER_TASK).alias("salts"))
@@ -109,20 +110,21 @@ def mark_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame
     by_id = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
     place = F.row_number().over(group.orderBy(by_id, F.col("row").cast("string")))
     keep_id = F.when(F.col("large").isNull(), F.col("own_id")).otherwise(F.col("large.keep_id"))
-    original_text = F.when(~F.col("row.text"), F.col("content"))
+    original = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("content")))
     return (
-        rows.join(F.broadcast(frequent), "hash", "left")
+        suspects.join(F.broadcast(frequent), "hash", "left")
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1))))
         .withColumns(
             {"own_id": winner.over(group), "own_size": F.count("*").over(group), "place": place}
         )
         .join(large_groups, keys, "left")
         .select(
-            F.col("row").withField("text", original_text).alias("row"),
+            original.alias("row"),
             keep_id.alias("keep_id"),
             F.coalesce("large.group_size", "own_size").alias("group_size"),
             (F.col("doc_id").eqNullSafe(keep_id) & (F.col("place") == 1)).alias("kept"),
         )
+        .union(singles.select(original, "doc_id", F.lit(1), F.lit(True)))
         .select("row.*", "keep_id", "group_size", "kept")
     )
 
