@@ -331,18 +331,26 @@ def simhash_components(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each component of ``simhash_components``."""
-    firsts = (
+    """Keep one row, with all its columns, of each component of ``simhash_components``.
+
+    Rows that neither lose to another document nor repeat are sifted out, and are not shuffled.
+    """
+    contested = (
         simhash_components(documents, shingle_words, max_distance)
-        .where(F.col("document") == F.col("first"))
-        .select("document")
+        .groupBy("document", (F.col("document") != F.col("first")).alias("loses"))
+        .count()
+        .where(F.col("loses") | (F.col("count") > 1))
+        .checkpoint()
     )
+    rows = documents.select(document_key(), F.struct("*").alias("row"))
+    unopposed, suspects = sift(rows, contested, "document")
     repeats = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        documents.select(document_key(), F.struct("*").alias("row"))
-        .join(firsts, "document", "left_semi")
+        suspects.join(contested.where("loses"), "document", "left_anti")
         .withColumn("copy", F.row_number().over(repeats))
         .where(F.col("copy") == 1)
+        .select("row")
+        .union(unopposed.select("row"))
         .select("row.*")
     )
 
