@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Collection, Iterator
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,12 +50,24 @@ DIGEST = re.compile(
 # Words and numbers as they are joined in names, constants and paths.
 _NAME_PART = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]*+)[0-9]*+"
 IDENTIFIER = re.compile(rf"{_NAME_PART}(?:[+/_-]{_NAME_PART})*+")
+# So many letters of one case in a row are no longer taken for a word on trust.
+OVERLONG_WORD = re.compile(r"[a-z]{24}|[A-Z]{24}")
+# A vocabulary knows nearly all pairs of small letters, so noise made of those alone gets this much
+# further on a token than other noise does. Words still get far further.
+SMALL_LETTER_ALLOWANCE = 1.12
 # Merging takes more than linear time, so a long run is tokenized in slices of this many characters.
 SLICE = 256
 
 Span = tuple[str, int, int, float | None]
 
 
+def is_identifier(value: str) -> bool:
+    """Whether a run is the alphabet, or is built of words and numbers as names and paths are."""
+    if value.lower() in ascii_lowercase:
+        return True
+    return bool(IDENTIFIER.fullmatch(value)) and not OVERLONG_WORD.search(value)
+
+
 def random_spans(
     text: str,
     count_tokens: Callable[[str], int],
@@ -69,9 +82,10 @@ def random_spans(
             continue
         for run in runs.finditer(DIGEST.sub(lambda digest: " " * len(digest[0]), whole[0])):
             value, start = run[0], whole.start() + run.start()
-            if not IDENTIFIER.fullmatch(value):
+            if not is_identifier(value):
+                allowance = SMALL_LETTER_ALLOWANCE if value.isalpha() and value.islower() else 1
                 slices = (value[first : first + SLICE] for first in range(0, len(value), SLICE))
-                if (ratio := len(value) / sum(map(count_tokens, slices))) <= max_ratio:
+                if (ratio := len(value) / sum(map(count_tokens, slices))) <= max_ratio * allowance:
                     yield "random", start, start + len(value), ratio
 
 
@@ -98,9 +112,10 @@ def scan_secrets(
     A span has a ``kind`` of ``KINDS``, ``start`` and ``end`` (code points, exclusive); they are
     listed by start, then kind. A pattern's span is its whole match. A 'random' span is a run of at
     least ``min_length`` key characters whose ``chars_per_token`` is at most the limit, unless it
-    lies inside a pattern's span or is one of the ``known`` harmless values. Letters of a single
-    case read as a word and are never random. ``vocabulary_file`` is a tiktoken rank file, by
-    default in the folder ``TOKENIZER_DIR``; only the driver reads it. Nothing is shuffled.
+    lies inside a pattern's span or is one of the ``known`` harmless values. Up to 23 letters of a
+    single case read as a word; longer runs are tested, small letters against a limit 12 % higher.
+    ``vocabulary_file`` is a tiktoken rank file, by default in the folder ``TOKENIZER_DIR``; only
+    the driver reads it. Nothing is shuffled.
 
     A null text has no spans and stays null. Texts of any length are scanned whole, in linear time.
     Only ``text`` is read, so repeated rows and null ids are like any others, and an empty table
