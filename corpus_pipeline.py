@@ -46,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the sources to the standard mix; a document read twice gives two rows.
 
-    Texts without words go, a null source is a source of its own, and repeated rows each count.
+    The rows are in the order of the mix. Texts without words go, a null source is a source of its
+    own, and repeated rows each count.
     """
     sized = mixing.count_words(docs)
     return mixing.taken_documents(docs, mixing.mix_blocks(sized, mixing.source_targets(sized)))
@@ -56,6 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Place the tokens of every row, repeated or null ones too, in sequences of at most 4,096.
 
     Returns one row per sequence, with its token ids and each part's document, piece and offset.
+    Sorted by ``place``, the sequences follow the order of the mix.
     """
     return packing.training_sequences(docs)
 

@@ -361,11 +361,13 @@ def taken_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     A document that is read whole keeps its text. Of one that is read in part, the words taken
     remain, and ``n_chars`` is brought up to date if there is such a column. All columns are kept.
-    Rows equal in id, source and text are given the other columns of one of them.
+    Rows equal in id, source and text are given the other columns of one of them. The rows come in
+    the order of the mix, each at the shard and slot where it is first read.
     """
     uses = mix.groupBy("document", "copy", "epoch").agg(
         F.sort_array(F.collect_list(F.struct("start", "length"))).alias("stretches"),
         (F.sum("length") < F.max("size")).alias("is_cut"),
+        F.min(F.struct("shard", "slot", "offset")).alias("place"),
     )
     words = F.when(F.col("is_cut"), F.regexp_extract_all("row.text", F.lit(WORD_AND_SPACE), 0))
     parts = F.transform("stretches", lambda part: F.slice("words", part.start + 1, part.length))
@@ -376,7 +378,8 @@ def taken_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
         .dropDuplicates(["document"])
         .join(uses, "document")
         .withColumn("words", F.explode(F.array(words)))
-        .select(F.col("row").withField("text", text).alias("row"))
+        .select(F.col("row").withField("text", text).alias("row"), "place")
+        .orderBy("place")
         .select("row.*")
     )
     if "n_chars" in documents.columns:

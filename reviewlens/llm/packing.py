@@ -13,15 +13,18 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import chain, combinations
+from itertools import accumulate, chain, combinations, groupby, islice
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from reviewlens.sources.storage import ensure_checkpoint_dir
@@ -35,6 +38,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES_PER_GROUP = 5_000
 GROUPS_PER_MERGE = 64
 SEQUENCES_PASSED_ON = 2
+# The low bits of a row's place count the rows of its file; those above them number the files.
+ROW_BITS = 33
 
 # Documents whose ids a task holds at a time.
 DOCUMENTS_PER_SLICE = 500
@@ -122,28 +127,18 @@ def _definition(tokenizer_file: str | None) -> str:
     return path.read_text(encoding="utf-8")
 
 
-def tokenize_pieces(
-    documents: DataFrame,
-    tokenizer_file: str | None = None,
-    sequence_tokens: int = SEQUENCE_TOKENS,
+def _piece_cutter(
+    spark: SparkSession,
+    tokenizer_file: str | None,
+    sequence_tokens: int,
+    id_bytes: int,
     end_id: int = END_OF_DOCUMENT,
-    id_bytes: int = 4,
     by_word: bool | None = None,
-) -> DataFrame:
-    """Each document's ids and ``end_id``, cut into pieces of at most ``sequence_tokens``.
-
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
-    ``token_ids`` (little-endian unsigned numbers of ``id_bytes``). ``tokenizer_file`` is a JSON
-    file of the ``tokenizers`` library, by default in the folder ``TOKENIZER_DIR``; only the driver
-    reads it. ``by_word`` allows the faster ``encode_by_word``, which is known to be exact for the
-    default tokenizer and is otherwise off.
-
-    A null or empty text is one piece that holds ``end_id`` alone. Repeated rows and null ids give
-    their pieces like any others. Only ``doc_id`` and ``text`` are read. Nothing is shuffled.
-    """
-    definition = documents.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that gives each row once per ``piece``, with ``token_ids`` in place of its text."""
+    definition = spark.sparkContext.broadcast(_definition(tokenizer_file))
     by_word = tokenizer_file is None if by_word is None else by_word
-    stored_as = f"<u{id_bytes}"
+    stored_as, step = f"<u{id_bytes}", id_bytes * sequence_tokens
     end = np.array([end_id], stored_as).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,21 +149,43 @@ def tokenize_pieces(
             pieces = []
             for row, ids in enumerate(encode(tokenizer, batch["text"].fill_null(""))):
                 content = ids.astype(stored_as, copy=False).tobytes() + end
-                step = id_bytes * sequence_tokens
                 for piece, start in enumerate(range(0, len(content), step)):
                     pieces.append((row, piece, content[start : start + step]))
                 if len(pieces) >= DOCUMENTS_PER_SLICE or row == len(batch) - 1:
                     rows, numbers, contents = zip(*pieces)
                     pieces = []
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"].take(pa.array(rows)),
-                            "piece": pa.array(numbers, pa.int32()),
-                            "token_ids": pa.array(contents, pa.binary()),
-                        }
+                    yield (
+                        batch.drop_columns("text")
+                        .take(pa.array(rows))
+                        .append_column("piece", pa.array(numbers, pa.int32()))
+                        .append_column("token_ids", pa.array(contents, pa.binary()))
                     )
             pa.default_memory_pool().release_unused()
 
+    return cut
+
+
+def tokenize_pieces(
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT,
+    id_bytes: int = 4,
+    by_word: bool | None = None,
+) -> DataFrame:
+    """Each document's ids and ``end_id``, cut into pieces of at most ``sequence_tokens``.
+
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
+    ``token_ids`` (little-endian unsigned numbers of ``id_bytes``). ``tokenizer_file`` is a JSON
+    file of the ``tokenizers`` library, by default in the folder ``TOKENIZER_DIR``; only the driver
+    reads it. ``by_word`` allows the faster ``encode_by_word``, which is known to be exact for the
+    default tokenizer and is otherwise off.
+
+    A null or empty text is one piece that holds ``end_id`` alone. Repeated rows and null ids give
+    their pieces like any others. Only ``doc_id`` and ``text`` are read. Nothing is shuffled.
+    """
+    spark = documents.sparkSession
+    cut = _piece_cutter(spark, tokenizer_file, sequence_tokens, id_bytes, end_id, by_word)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return (
         documents.select("doc_id", "text")
@@ -267,6 +284,38 @@ def swap_until_settled(bins: list[list[int]], lengths: list[int], capacity: int)
     return [items for items in bins if items]
 
 
+def settled_bins(lengths: list[int], capacity: int) -> list[list[int]]:
+    """The bins that best fit and the local search end with, emptiest first."""
+    bins = swap_until_settled(best_fit(lengths, capacity), lengths, capacity)
+    return sorted(bins, key=lambda items: sum(lengths[item] for item in items))
+
+
+def pack_in_order(pieces: Iterator[dict], capacity: int, id_bytes: int) -> Iterator[list[dict]]:
+    """Pack pieces group by group as they come, so that none moves further than two groups.
+
+    The emptiest sequences of a group are topped up with the longest pieces of the next that fit.
+    """
+
+    def length(piece: dict) -> int:
+        return len(piece["token_ids"]) // id_bytes
+
+    underfull = []
+    while group := dict(enumerate(islice(pieces, PIECES_PER_GROUP))):
+        for sequence in underfull:
+            room = capacity - sum(map(length, sequence))
+            for item in sorted(group, key=lambda item: -length(group[item])):
+                if length(group[item]) <= room:
+                    room -= length(group[item])
+                    sequence.append(group.pop(item))
+        yield from underfull
+        rest = list(group.values())
+        bins = settled_bins(list(map(length, rest)), capacity)
+        sequences = [[rest[item] for item in sorted(items)] for items in bins]
+        underfull = sequences[:SEQUENCES_PASSED_ON]
+        yield from sequences[SEQUENCES_PASSED_ON:]
+    yield from underfull
+
+
 # Packing a corpus
 
 
@@ -294,9 +343,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
-        lengths = group["length"].to_pylist()
-        bins = swap_until_settled(best_fit(lengths, sequence_tokens), lengths, sequence_tokens)
-        bins.sort(key=lambda items: sum(lengths[item] for item in items))
+        bins = settled_bins(group["length"].to_pylist(), sequence_tokens)
         packed = group.take(list(chain.from_iterable(bins)))
         counts = np.array([len(items) for items in bins])
         firsts = np.repeat(counts.cumsum() - counts, counts)
@@ -343,20 +390,71 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def training_sequences(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The documents as packed sequences, each with its ids in the fewest ``id_bytes`` that serve.
+def stored_place(rows: DataFrame) -> Column:
+    """A number that rises with the order in which Spark wrote the rows of a Parquet table.
 
-    Pieces meet in packing groups by a hash, and sequences are spread over partitions by another.
-    So any partition, or file written from it, holds the sources in the proportions of the input.
+    Files are not read in that order, so it comes from their names. Rows from anywhere else are
+    numbered as they lie in their partitions.
+    """
+    as_read = F.monotonically_increasing_id()
+    try:
+        origin = rows.metadataColumn("_metadata")
+        rows.select(origin["row_index"])
+    except AnalysisException:
+        return as_read
+    file_no = F.regexp_extract(origin["file_name"], r"^part-([0-9]+)", 1).try_cast("long")
+    return F.coalesce(F.shiftleft(file_no, ROW_BITS) + origin["row_index"], as_read)
+
+
+def training_sequences(
+    documents: DataFrame, tokenizer_file: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Documents that are already in training order, as packed sequences in that order.
+
+    Only neighbours in one file share a sequence, so nothing is shuffled, and each split of the
+    input may end with an underfull sequence. The columns are those of ``assemble_sequences``, the
+    ``place`` of a sequence's first document (see ``stored_place``), and the fewest ``id_bytes``
+    that hold an id. Read them by ``place``, then ``sequence_id``.
+
+    A null or empty text is its end id alone, and a long one is cut into pieces. Repeated rows and
+    null ids are each placed. Only ``doc_id`` and ``text`` are read. An empty table gives no rows.
     """
     vocabulary = Tokenizer.from_str(_definition(tokenizer_file)).get_vocab()
     id_bytes = 2 if max(vocabulary.values()) < 2**16 else 4
-    packed = pack_pieces(tokenize_pieces(documents, tokenizer_file, id_bytes=id_bytes))
-    return assemble_sequences(packed).withColumn("id_bytes", F.lit(id_bytes))
+    cut = _piece_cutter(documents.sparkSession, tokenizer_file, sequence_tokens, id_bytes)
+    schema = StructType.fromDDL(
+        f"""token_ids binary, doc_ids array<{documents.schema["doc_id"].dataType.simpleString()}>,
+        pieces array<int>, offsets array<long>, place long"""
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def joined(parts: list[dict]) -> dict:
+        lengths = (len(part["token_ids"]) // id_bytes for part in parts[:-1])
+        return {
+            "token_ids": b"".join(part["token_ids"] for part in parts),
+            "doc_ids": [part["doc_id"] for part in parts],
+            "pieces": [part["piece"] for part in parts],
+            "offsets": list(accumulate(lengths, initial=0)),
+            "place": parts[0]["place"],
+        }
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = chain.from_iterable(batch.to_pylist() for batch in cut(batches))
+        for _, of_one_file in groupby(pieces, lambda piece: piece["place"] >> ROW_BITS):
+            sequences = map(joined, pack_in_order(of_one_file, sequence_tokens, id_bytes))
+            while ready := list(islice(sequences, DOCUMENTS_PER_SLICE)):
+                yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+
+    return (
+        documents.select("doc_id", "text", stored_place(documents).alias("place"))
+        .mapInArrow(pack, schema)
+        .select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+        .withColumn("id_bytes", F.lit(id_bytes))
+    )
 
 
 def write_sequences(documents: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
-    """Tokenize and pack the documents, and write the training sequences to a new Parquet folder."""
+    """Tokenize, shuffle and pack documents, and write the sequences to a new Parquet folder."""
     packed = pack_pieces(tokenize_pieces(documents, tokenizer_file))
     assemble_sequences(packed).write.parquet(path)
 

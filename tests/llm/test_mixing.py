@@ -152,6 +152,14 @@ def test_blocks_and_taken_documents_hold_the_same_words(mixed):
     assert capped and Counter(own_columns(r) for r in taken if r["source"] in capped) == expected
 
 
+def test_taken_documents_come_in_the_order_of_the_mix(mixed):
+    documents, _, mix = mixed
+    stretches = sorted(mix.collect(), key=lambda row: (row.shard, row.slot, row.offset))
+    first_reads = dict.fromkeys((row.document, row["copy"], row.epoch) for row in stretches)
+    taken = mixing.taken_documents(documents, mix).collect()
+    assert [row.doc_id for row in taken] == [document.doc_id for document, *_ in first_reads]
+
+
 def test_usage_reports_every_row_and_reruns_agree(spark, tmp_path):
     corpus(spark, ROWS).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     usage, again = (Counter(mixing.mix_usage(spark, str(tmp_path)).collect()) for _ in range(2))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlens.llm import packing
@@ -87,6 +88,13 @@ def test_search_ends_where_no_exchange_raises_the_squared_fill(seed):
                         assert not 0 < taken - given_up <= 100 - sum(taker)
 
 
+def test_a_last_group_may_vanish_into_the_sequences_before_it(monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 2)
+    pieces = [{"token_ids": bytes(length)} for length in (6, 7, 4, 3)]
+    sequences = packing.pack_in_order(iter(pieces), capacity=10, id_bytes=1)
+    assert [[len(part["token_ids"]) for part in own] for own in sequences] == [[6, 4], [7, 3]]
+
+
 def test_sequences_of_many_groups_round_trip(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", 40)
     monkeypatch.setattr(packing, "GROUPS_PER_MERGE", 3)
@@ -107,6 +115,38 @@ def test_sequences_of_many_groups_round_trip(spark, tokenizer, monkeypatch):
     assert len(sizes) <= math.ceil(sum(sizes) / 1024) + 1
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_sequences_in_order_hold_every_piece_of_odd_rows(spark, tokenizer, tmp_path, is_stored):
+    documents = corpus(spark, ROWS, "place", "_metadata")
+    if is_stored:
+        documents.write.parquet(f"{tmp_path}/documents")
+        documents = spark.read.parquet(f"{tmp_path}/documents")
+    sequences, found = packing.training_sequences(documents).collect(), Counter()
+    for row in sequences:
+        parts = np.split(np.frombuffer(row.token_ids, "<u2").astype("<u4"), row.offsets[1:])
+        found.update(zip(row.doc_ids, row.pieces, (part.tobytes() for part in parts)))
+    assert found == Counter((*piece[:2], piece[4]) for piece in plain_pieces(tokenizer, 4096))
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+
+
+def test_sequences_follow_the_order_in_which_documents_were_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 50)
+    text = F.repeat(F.lit("word "), (F.col("id") * 7 % 23).cast("int"))
+    # Later files are larger, so Spark reads them first.
+    ballast = F.left(F.sha2(F.col("id").cast("string"), 512), (F.col("id") / 9).cast("int"))
+    documents = spark.range(0, 900, 1, 3).select("id", text, ballast)
+    documents.toDF("doc_id", "text", "ballast").write.parquet(f"{tmp_path}/documents")
+    packed = packing.training_sequences(spark.read.parquet(f"{tmp_path}/documents"), None, 64)
+    sequences = packed.orderBy("place", "sequence_id").collect()
+
+    read = [doc_id for row in sequences for doc_id in row.doc_ids]
+    assert sorted(read) == list(range(900))
+    assert max(abs(doc_id - place) for place, doc_id in enumerate(read)) < 150
+    assert all(row.doc_ids[0] // 300 == row.doc_ids[-1] // 300 for row in sequences)
+    fills = [len(row.token_ids) // row.id_bytes for row in sequences]
+    assert max(fills) <= 64 and len(fills) <= math.ceil(sum(fills) / 64) + 3
+
+
 def test_written_sequences_hold_every_token(spark, tokenizer, tmp_path):
     packing.write_sequences(corpus(spark, ROWS), str(tmp_path / "sequences"))
     sequences = rows(spark.read.parquet(str(tmp_path / "sequences")))
