@@ -14,12 +14,23 @@ from pyspark.sql import functions as F
 from reviewlens.llm import duplicates, language, mixing, packing
 from reviewlens.sources.storage import scratch_folder
 
+# A batch on its way to Python lies outside the heap in several copies, and Spark's default lets
+# one of whole texts grow to 64 MiB.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 * 2**20
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send smaller batches to Python, unless it has a size of its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, null included, or in which no language has half the words.
 
     Repeated rows are judged alike, and stay or go together.
     """
+    bound_arrow_batches(spark)
     return language.keep_identified(docs, min_score=0.5)
 
 
@@ -40,6 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words, null included, form one group. Of repeated rows one stays.
     """
+    bound_arrow_batches(spark)
     return duplicates.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
@@ -59,6 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Returns one row per sequence, with its token ids and each part's document, piece and offset.
     Sorted by ``place``, the sequences follow the order of the mix.
     """
+    bound_arrow_batches(spark)
     return packing.training_sequences(docs)
 
 

@@ -36,7 +36,9 @@ EPOCHS = 4
 LEARNING_RATE = 0.1
 
 # Bytes of text that a task labels at a time.
-BYTES_PER_SLICE = 3_000_000
+BYTES_PER_SLICE = 2_000_000
+# Word forms whose features it holds at a time; they take about 100 bytes for each letter.
+FORMS_PER_SLICE = 4_096
 
 PREDICTION = (
     "struct<lang_pred string, score double,"
@@ -96,6 +98,16 @@ def word_potentials(
     return np.ascontiguousarray(np.exp(np.maximum(scores, -30)).T, np.float32)
 
 
+def form_potentials(model: LanguageModel, forms: pa.Array, is_word: np.ndarray) -> np.ndarray:
+    """The ``word_potentials`` of any number of forms, from the features of a few at a time."""
+    potentials = np.empty((len(forms), len(model.languages)), np.float32)
+    for first in range(0, len(forms), FORMS_PER_SLICE):
+        own = slice(first, first + FORMS_PER_SLICE)
+        features = word_features(forms[own], model.lexicons)
+        potentials[own] = word_potentials(model.weights, *features, is_word[own])
+    return potentials
+
+
 def forward_backward(
     potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -226,8 +238,7 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     form_of_token = forms.indices.to_numpy()[encoded.indices.to_numpy()]
     is_word = np.asarray(pc.not_equal(forms.dictionary, ""))
 
-    features = word_features(forms.dictionary, model.lexicons)
-    potentials = word_potentials(model.weights, *features, is_word).take(form_of_token, axis=0)
+    potentials = form_potentials(model, forms.dictionary, is_word).take(form_of_token, axis=0)
     marginals, _ = forward_backward(potentials, lengths, model.transitions)
     votes = np.add.reduceat(marginals * is_word[form_of_token, None], starts, dtype=np.float64)
     has_words = votes.any(axis=1)
@@ -274,13 +285,16 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         learned = LanguageModel(**shared.value)
-        for batch in batches:
-            texts = batch.fill_null("")
+        for texts in batches:
             # Texts of like length are labelled together, since the longest sets the step count.
-            sizes = pc.binary_length(texts).to_numpy()
+            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
             order = np.argsort(sizes)
             cuts = np.flatnonzero(np.diff(sizes[order].cumsum() // BYTES_PER_SLICE)) + 1
-            parts = [label_texts(learned, texts.take(own)) for own in np.split(order, cuts)]
+            parts = []
+            for own in np.split(order, cuts):
+                parts.append(label_texts(learned, texts.take(own).fill_null("")))
+                # Arrow keeps freed memory for itself, where numpy cannot use it.
+                pa.default_memory_pool().release_unused()
             yield pa.concat_arrays(parts).take(np.argsort(order))
 
     if model.languages:

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlens.llm import language
@@ -61,6 +62,13 @@ def test_odd_rows_are_labelled_in_slices(spark, model, monkeypatch):
             assert (row["lang_pred"], row["score"], row["lang_spans"]) == ("und", 0, None)
 
 
+def test_scoring_a_few_forms_at_a_time_changes_no_prediction(model, monkeypatch):
+    texts = pa.array([f"{prose(n, 9, 'aa')} 42 {prose(n, n, 'cc')}" for n in range(1, 20)])
+    expected = language.label_texts(model, texts)
+    monkeypatch.setattr(language, "FORMS_PER_SLICE", 7)
+    assert language.label_texts(model, texts) == expected
+
+
 def test_held_out_documents_are_right_although_their_labels_lie(spark, data_root, tmp_path):
     documents = rows(spark.read.parquet(str(data_root / "sf0.001/documents.parquet")))
     held_out = {row["doc_id"] for row in documents if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1}
