@@ -15,6 +15,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators import scaling
 from reviewlens.sources import storage
 
 ROWS_PER_BUCKET = 200_000
@@ -54,6 +55,11 @@ class ChangeLog:
                 buckets = {row.bucket >> (most_bits - bits) for row in touched}
                 own = own.where(F.col("bucket").isin(buckets))
             rows = rows.union(own.drop("bucket").withColumn("batch_no", F.lit(batch_no)))
+        if only is not None and most_bits:
+            # A bucket holds far more than the wanted keys; the rest is dropped before the shuffle.
+            key = F.struct(*self.key).alias("whole_key")
+            _, suspects = scaling.sift(rows.select("*", key), only.select(key), "whole_key")
+            rows = suspects.drop("whole_key")
         if only is not None:
             rows = self._matching(rows, only, "left_semi")
         return current_rows(rows, self.key)

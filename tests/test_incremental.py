@@ -75,6 +75,19 @@ def test_a_batch_of_one_day_reads_little_of_a_long_history(spark, tmp_path, monk
     assert len(others) > 0.9 * len(files) and log.read(only=one_day).count() == 30
 
 
+def test_keys_from_all_buckets_bring_only_their_own_rows_to_the_join(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 5_000)
+    log = ChangeLog(spark, str(tmp_path), "id bigint, name string", ["id", "name"])
+    history = spark.range(50_000).withColumn("name", F.when(F.col("id") % 3 > 0, "named"))
+    log.write(history, 0)
+    joined, matching = [], log._matching
+    log._matching = lambda stored, *rest: joined.append(stored) or matching(stored, *rest)
+
+    wanted = history.where(F.col("id") % 100 == 0)
+    assert_same_rows(rows(log.read(only=wanted)), rows(wanted))
+    assert 500 <= joined[0].count() < 550
+
+
 def test_a_partitioned_inbox_is_worked_off_in_a_few_batches(spark, data_dir, job, tmp_path):
     given = pq.read_table(f"{data_dir}/reviews.parquet")
     folder = tables_with(data_dir, tmp_path / "in", reviews=None)
