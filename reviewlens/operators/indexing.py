@@ -7,8 +7,11 @@ Each batch adds a segment with these tables:
     postings, term_counts             of the batch's new texts alone, bucketed by term
     vocabulary, documents, products   idf, vector lengths and sizes of the products that it changed
 
-Earlier reviews are never prepared again, and stored postings are never rewritten or shuffled by
-term. A segment counts once its report is written, so a batch that dies is simply added again.
+Earlier reviews are never prepared again, and a search never shuffles stored postings by term. A
+segment counts once its report is written, so a batch that dies is simply added again.
+
+Each segment adds a file to every bucket, and the buckets fill up. So now and then all postings and
+counts are compacted into one part, with as many buckets as they need by then.
 """
 
 import logging
@@ -30,8 +33,10 @@ log = logging.getLogger(__name__)
 # A term's postings are cut into stripes of about this many reviews, so that the common words of a
 # best seller spread over many buckets.
 REVIEWS_PER_STRIPE = 100_000
-# A new index gets a bucket for this many reviews, up to the most that Spark allows.
+# An index gets a bucket for this many reviews, up to the most that Spark allows.
 REVIEWS_PER_BUCKET, MAX_BUCKETS = 200_000, 100_000
+# This many segments are compacted if they hold this share of the index, and the most in any case.
+MIN_LOOSE_SEGMENTS, LOOSE_SHARE, MAX_LOOSE_SEGMENTS = 16, 0.2, 256
 
 POSTINGS_SCHEMA = "posting_list string, text_id bigint, term_count int, written_in int"
 TERM_COUNTS_SCHEMA = "product_code string, term string, occurrences bigint, doc_count bigint"
@@ -53,10 +58,22 @@ class Segment(NamedTuple):
     batch_id: str
     folder: str
 
+    @property
+    def rows(self) -> int:
+        return int(self.batch_id.split("x")[0])
+
+
+class Layout(NamedTuple):
+    """The folders that hold all postings and counts, and the segments not yet compacted."""
+
+    parts: list[str]
+    buckets: int
+    loose: Sequence[Segment]
+
 
 @dataclass(frozen=True)
 class GrowingIndex:
-    """The index in ``folder``. Its number of ``buckets`` is fixed by the first batch."""
+    """The index in ``folder``. It starts with ``buckets`` buckets, and gains more as it grows."""
 
     spark: SparkSession
     folder: str
@@ -83,7 +100,7 @@ class GrowingIndex:
         if any(segment.batch_id == batch_id for segment in earlier):
             return
         period = max([period, *(segment.period for segment in earlier)])
-        fields = len(earlier), period, earlier[0].buckets if earlier else self.buckets, batch_id
+        fields = len(earlier), period, self.layout(earlier).buckets, batch_id
         written = datetime.now(UTC).strftime(storage.VERSION_FORMAT)
         segment = Segment(*fields, "{:08}_{}_{}_{}_{}".format(*fields, written))
 
@@ -99,6 +116,40 @@ class GrowingIndex:
         self._write_counts(texts.where(F.col("review").isNotNull()), data_dir, segment)
         self._write_state(texts, sizes, [*earlier, segment])
         log.info("Added %d rows to the index as %s", rows, segment.folder)
+        if self._is_due([*earlier, segment]):
+            self.compact()
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite all postings and counts as one part, with one sorted file per bucket.
+
+        By default the buckets grow to what the rows need. Postings keep the segment that brought
+        them, so no search changes, not even of a past period. The new part counts once its report
+        is written, and the old ones are left in place. Do not add a batch meanwhile.
+        """
+        if not (segments := self.segments()):
+            return
+        buckets = buckets or max(self.layout(segments).buckets, _buckets_needed(segments))
+        written = datetime.now(UTC).strftime(storage.VERSION_FORMAT)
+        part = f"compacted/{len(segments):08}_{written}_{buckets}"
+        tables = {
+            "postings": self._stored("postings", segments),
+            "term_counts": self._term_counts(segments),
+        }
+        scaling.side_by_side(
+            self.spark, lambda name: self._bucketed(name, buckets).write(tables[name], part), tables
+        )
+        figures = {"segments": len(segments), "buckets": buckets}
+        storage.write_report(self.spark, f"{self.folder}/{part}", figures)
+        log.info("Compacted the index: %s", figures)
+
+    def layout(self, segments: Sequence[Segment]) -> Layout:
+        """Where the postings of all ``segments`` lie: in the last compaction, or in their own."""
+        parts, covered, buckets = [], 0, segments[0].buckets if segments else self.buckets
+        if compactions := storage.finished_versions(self.spark, f"{self.folder}/compacted"):
+            name = compactions[-1].split("/")[-1]
+            parts, (covered, buckets) = [f"compacted/{name}"], map(int, name.split("_")[::2])
+        loose = segments[covered:]
+        return Layout(parts + [segment.folder for segment in loose], buckets, loose)
 
     def search(self, routed: DataFrame, k: int = 10) -> DataFrame:
         """Each routed question once per hit: ``rank_no``, ``row_id``, ``score``, ``documents``.
@@ -156,7 +207,7 @@ class GrowingIndex:
         """
         stripe = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
         lists = vocabulary.withColumn("stripe", stripe).withColumn("posting_list", _posting_list())
-        postings = self._bucketed("postings", segments).read([own.folder for own in segments])
+        postings = self._stored("postings", segments)
         # The vocabularies grow with the index, so they go to the buckets instead of to everyone.
         return scaling.narrowed(postings, lists, "posting_list").join(
             lists.hint("merge"), "posting_list"
@@ -207,18 +258,13 @@ class GrowingIndex:
         tables = {"postings": postings, "term_counts": topics.product_term_counts(documents)}
         scaling.side_by_side(
             self.spark,
-            lambda name: self._bucketed(name, [segment]).write(tables[name], segment.folder),
+            lambda name: self._bucketed(name, segment.buckets).write(tables[name], segment.folder),
             tables,
         )
 
     def _write_state(self, texts: DataFrame, sizes: DataFrame, segments: Sequence[Segment]) -> None:
         path, newest = f"{self.folder}/{segments[-1].folder}", segments[-1:]
-        counts = (
-            self._bucketed("term_counts", segments)
-            .read([segment.folder for segment in segments])
-            .groupBy("product_code", "term")
-            .agg(*(F.sum(name).alias(name) for name in ("occurrences", "doc_count")))
-        )
+        counts = self._term_counts(segments)
         stripes = F.ceil(F.col("reviews") / REVIEWS_PER_STRIPE).alias("stripes")
         chosen = topics.choose_vocabularies(counts, sizes, questions.INDEX_TERMS)
         chosen.select("product_code", "term", "idf", stripes).write.parquet(f"{path}/vocabulary")
@@ -279,15 +325,33 @@ class GrowingIndex:
         rows = self.spark.read.schema(STATE_SCHEMAS[name]).parquet(*paths)
         return rows.withColumn("segment", F.substring_index(folder, "_", 1).cast("int"))
 
-    def _bucketed(self, name: str, segments: Sequence[Segment]) -> BucketedTable:
+    def _is_due(self, segments: Sequence[Segment]) -> bool:
+        """Compactions follow growth by a share, so together they cost a few times the last one."""
+        _, buckets, loose = self.layout(segments)
+        loose_rows, rows = (sum(segment.rows for segment in own) for own in (loose, segments))
+        enough = MIN_LOOSE_SEGMENTS if loose_rows >= LOOSE_SHARE * rows else MAX_LOOSE_SEGMENTS
+        return len(loose) >= enough or _buckets_needed(segments) >= 2 * buckets
+
+    def _term_counts(self, segments: Sequence[Segment]) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("occurrences", "doc_count"))
+        return self._stored("term_counts", segments).groupBy("product_code", "term").agg(*sums)
+
+    def _stored(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        parts, buckets, _ = self.layout(segments)
+        return self._bucketed(name, buckets).read(parts)
+
+    def _bucketed(self, name: str, buckets: int) -> BucketedTable:
         schema, key = {
             "postings": (POSTINGS_SCHEMA, ["posting_list"]),
             "term_counts": (TERM_COUNTS_SCHEMA, ["product_code", "term"]),
         }[name]
-        buckets = segments[0].buckets if segments else self.buckets
         return BucketedTable(self.spark, self.folder, name, schema, key, buckets)
 
 
+def _buckets_needed(segments: Sequence[Segment]) -> int:
+    return min(sum(segment.rows for segment in segments) // REVIEWS_PER_BUCKET, MAX_BUCKETS)
+
+
 def _posting_list() -> Column:
     """A single key for one stripe of a product's term, since Spark prunes buckets only by one."""
     return F.concat_ws("/", "product_code", "stripe", "term")
@@ -297,10 +361,8 @@ def _raw_weight() -> Column:
     return F.col("term_count") * F.col("idf")
 
 
-def update_search_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Add each month's reviews to the stored index, and search every question as of its month."""
+def _monthly_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> GrowingIndex:
+    """The stored index, after adding every month of reviews that it lacks."""
     reviews = spark.read.schema(schemas.REVIEWS).parquet(f"{data_dir}/reviews.parquet")
     word_lists = storage.input_digest(spark, data_dir, ["stop_words", "translations"])
     folder = f"{output_dir or storage.scratch_folder(spark)}/growing_index/of-{word_lists}"
@@ -310,7 +372,25 @@ def update_search_index(
     index = GrowingIndex(spark, folder, min(max(buckets, cores), MAX_BUCKETS))
     for month, _ in months:
         index.add(reviews.where(in_month("scraped_at", month)), data_dir, period=month)
+    return index
 
+
+def compact_search_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Bring the growing index up to date, merge its segments, and return every weight in it."""
+    index = _monthly_index(spark, data_dir, output_dir)
+    layout = index.layout(index.segments())
+    if len(layout.parts) > 1 or buckets not in (None, layout.buckets):
+        index.compact(buckets)
+    return index.weights()
+
+
+def update_search_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add each month's reviews to the stored index, and search every question as of its month."""
+    index = _monthly_index(spark, data_dir, output_dir)
     asked = spark.read.schema(schemas.QUESTIONS).parquet(f"{data_dir}/questions.parquet")
     return (
         asked.dropDuplicates(["question_id"])

@@ -48,6 +48,7 @@ RUNS_AFTER = {
     "consolidate_review_sources": "rejected_export_records",
     "predict_review_sentiment": "classifier_confusion_matrix",
     "classifier_confusion_matrix": "classifier_report",
+    "compact_search_index": "update_search_index",
     "search_reviews": "build_search_index",
     "search_effort": "build_search_index",
     "answer_standard_questions": "summary_answers",

@@ -103,6 +103,53 @@ def test_batches_by_hand_with_stripes_a_dead_attempt_and_repeated_rows(
     assert not re.search(r"(?s)Exchange.*FileScan parquet \S*postings", plan)
 
 
+def test_compaction_adds_buckets_as_the_index_grows_and_changes_no_search(
+    spark, data_dir, tmp_path, lower_limits, monkeypatch
+):
+    lower_limits({"indexing.REVIEWS_PER_BUCKET": 1})
+    index = indexing.GrowingIndex(spark, str(tmp_path), buckets=2)
+    index.compact()
+    index.add(local_table(spark, FIRST, REVIEWS), data_dir, period=1)
+    assert index.layout(index.segments()).buckets == 2
+    index.add(local_table(spark, SECOND, REVIEWS), data_dir, period=2)
+    (part,), buckets, loose = compacted = index.layout(index.segments())
+    assert (buckets, loose) == (7, [])
+
+    with monkeypatch.context() as failure, pytest.raises(ZeroDivisionError):
+        failure.setattr(storage, "write_report", lambda *_: 1 / 0)
+        index.compact(buckets=3)
+    assert index.layout(index.segments()) == compacted
+
+    # Corrupt on purpose what the compaction has replaced.
+    for name in ("postings", "term_counts"):
+        for file in tmp_path.glob(f"0*/{name}/*.parquet"):
+            file.write_bytes(b"not parquet")
+    index.add(local_table(spark, [(30, "B", "quiet fan")], REVIEWS), data_dir, period=3)
+    assert index.layout(index.segments()).parts == [part, index.segments()[-1].folder]
+
+    asked = [(1, "A", ["strap"], 1), (2, "A", ["strap"], 2), (3, "B", ["fan"], 3)]
+    routed = local_table(
+        spark, asked, "question_id int, product_code string, query_words array<string>, period int"
+    )
+    hits = index.search(routed).orderBy("question_id", "rank_no")
+    assert [(row.question_id, row.row_id, round(row.score, 9)) for row in hits.collect()] == [
+        *[(1, 10, 0), (1, 11, 0)],
+        *[(2, 20, 1), (2, 10, 0.5), (2, 3, 0)],
+        *[(3, 12, 1), (3, 30, 1)],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("loose", "rows_each", "is_due"),
+    [(15, 900, False), (16, 900, True), (255, 1, False), (256, 1, True)],
+)
+def test_small_batches_do_not_soon_rewrite_a_large_index(spark, tmp_path, loose, rows_each, is_due):
+    storage.write_report(spark, f"{tmp_path}/compacted/00000001_time_4", {"segments": 1})
+    sizes = [10_000] + [rows_each] * loose
+    segments = [indexing.Segment(n, 0, 4, f"{size}x0", str(n)) for n, size in enumerate(sizes)]
+    assert indexing.GrowingIndex(spark, str(tmp_path))._is_due(segments) == is_due
+
+
 def test_pruning_skips_most_postings_and_changes_no_result():
     chance = np.random.default_rng(0)
     # Counts of a few levels only, so that many reviews tie.
