@@ -38,6 +38,8 @@ def test_a_single_review_without_words(spark, wordless, name, expected_rows):
     "name",
     [
         "update_search_index",
+        "compact_search_index",
+        "earlier_similar_reviews",
         "stream_drop_recent_repeats",
         "refresh_product_exports",
         "preprocess_report",
