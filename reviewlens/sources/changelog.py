@@ -1,17 +1,20 @@
 """A keyed table in Parquet that takes its changes in numbered batches.
 
-Each batch adds a folder with the rows that it changed, partitioned by the leading bits of the
-key's hash: the more rows, the more bits. Looking up some keys reads only their partitions. Now and
-then, once the changes have grown in proportion to the table, a batch writes the whole table
+Each batch adds a folder with the rows that it changed. Its buckets are ranges in which keys that
+tend to change together lie side by side, such as the texts of a product or successive ids, and each
+is named after its range. Looking up some keys opens only the buckets whose range holds one of them.
+Now and then, once the changes have grown in proportion to the table, a batch writes the whole table
 instead, and readers skip all that came before that snapshot.
 Nothing is overwritten or deleted. Of a batch that was written twice, the later folder counts.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from reviewlens.operators import scaling
 from reviewlens.sources import storage
 
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKET_BITS = 16
+# Bits of the key's hash that order the keys of one neighbourhood, so that a large one is split.
+SPREAD_BITS = 20
 # Readers open every batch since the last snapshot, so this many bring one about in any case.
 MAX_LOGGED_BATCHES = 256
 # Every so many batches a snapshot is due, if the changes since the last one reach this share of it.
@@ -32,8 +36,9 @@ class ChangeLog:
     folder: str
     schema: str
     key: Sequence[str]
-    # The part of the key that picks the bucket, if batches tend to touch few of its values.
-    bucket_by: Sequence[str] = ()
+    # A whole number made of the key, equal or close for keys that tend to come in the same batch.
+    # It must stay the same for as long as the table is kept.
+    neighbourhood: Column | None = None
 
     def batches(self) -> dict[int, str]:
         """The folder names of the finished batches, by their numbers in order."""
@@ -44,18 +49,20 @@ class ChangeLog:
     def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
         """The newest row of each key ``before`` some batch, or ``only`` of the keys in a table."""
         wanted = self._since_snapshot(before)
-        most_bits = max((bits for *_, bits in wanted), default=0)
-        if only is not None and most_bits:
-            touched = only.select(self._bucket(most_bits)).distinct().collect()
-        rows = self.spark.createDataFrame([], f"{self.schema}, batch_no bigint").limit(0)
-        for batch_no, name, bits in wanted:
-            path = f"{self.folder}/{name}"
-            own = self.spark.read.schema(f"{self.schema}, bucket int").parquet(path)
-            if only is not None and bits:
-                buckets = {row.bucket >> (most_bits - bits) for row in touched}
-                own = own.where(F.col("bucket").isin(buckets))
-            rows = rows.union(own.drop("bucket").withColumn("batch_no", F.lit(batch_no)))
-        if only is not None and most_bits:
+        buckets = [
+            path
+            for name, _ in wanted
+            for path in storage.list_paths(self.spark, f"{self.folder}/{name}", "bucket=*")
+        ]
+        is_selective = only is not None and sum(size for _, size in wanted) > ROWS_PER_BUCKET
+        if is_selective:
+            buckets = self._touched(buckets, only)
+        if not buckets:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        batch = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        rows = self.spark.read.schema(self.schema).parquet(*buckets)
+        rows = rows.withColumn("batch_no", F.substring_index(batch, "-", 1).cast("bigint"))
+        if is_selective:
             # A bucket holds far more than the wanted keys; the rest is dropped before the shuffle.
             key = F.struct(*self.key).alias("whole_key")
             _, suspects = scaling.sift(rows.select("*", key), only.select(key), "whole_key")
@@ -71,38 +78,60 @@ class ChangeLog:
         if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0 and self._has_changed_much(batch_no):
             untouched = self._matching(self.read(before=batch_no), changes, "left_anti")
             changes, kind = changes.unionByName(untouched).checkpoint(), "snapshot"
-        bits = min((changes.count() // ROWS_PER_BUCKET).bit_length(), MAX_BUCKET_BITS)
+        size, place, own_range = changes.count(), self._place(), Window.partitionBy("range_no")
+        borders = (border(place).over(own_range) for border in (F.min, F.max))
         written = datetime.now(UTC).strftime(storage.VERSION_FORMAT)
         (
-            changes.select("*", self._bucket(bits))
-            .hint("rebalance", "bucket")
+            changes.repartitionByRange(size // ROWS_PER_BUCKET + 1, place)
+            .withColumn("range_no", F.spark_partition_id())
+            .select(*changes.columns, F.concat_ws("_", *borders).alias("bucket"))
             .write.partitionBy("bucket")
-            .parquet(f"{self.folder}/{batch_no:010}-{written}-{bits}-{kind}")
+            .parquet(f"{self.folder}/{batch_no:010}-{written}-{size}-{kind}")
         )
 
-    def _since_snapshot(self, before: float) -> list[tuple[int, str, int]]:
-        """The number, folder and bucket bits of the last snapshot and of the batches after it."""
+    def _since_snapshot(self, before: float) -> list[tuple[str, int]]:
+        """The folder and number of rows of the last snapshot and of the batches after it."""
         wanted = []
         for batch_no, name in self.batches().items():
-            *_, bits, kind = name.split("-")
+            *_, size, kind = name.split("-")
             if batch_no < before:
-                wanted = [*(wanted if kind == "changes" else []), (batch_no, name, int(bits))]
+                wanted = [*(wanted if kind == "changes" else []), (name, int(size))]
         return wanted
 
     def _has_changed_much(self, before: int) -> bool:
-        """Sizes are measured in buckets, of which each batch has as many as its rows need."""
-        base, *changes = [2**bits for *_, bits in self._since_snapshot(before)] or [0]
-        return 1 + sum(changes) >= CHANGED_SHARE * base or len(changes) >= MAX_LOGGED_BATCHES
+        """The batch that is being written counts as one bucket."""
+        base, *changes = [size for _, size in self._since_snapshot(before)] or [0]
+        changed = ROWS_PER_BUCKET + sum(changes)
+        return changed >= CHANGED_SHARE * base or len(changes) >= MAX_LOGGED_BATCHES
+
+    def _touched(self, buckets: list[str], keys: DataFrame) -> list[str]:
+        """The buckets whose range holds one of ``keys``; one that names no range may hold any."""
+        names = (path.rpartition("=")[2].split("_") for path in buckets)
+        ranges = [list(map(int, own)) if own[1:] else [-(2**63), 2**63 - 1] for own in names]
+        firsts, lasts = np.array(ranges, np.int64).T
+
+        def count(batches: Iterator[pa.RecordBatch]) -> scaling.Arrays:
+            hits = np.zeros(len(firsts), np.int64)
+            for batch in batches:
+                places = np.sort(batch[0].to_numpy())
+                hits += places.searchsorted(lasts, "right") - places.searchsorted(firsts)
+            return (hits,)
+
+        (hits,) = scaling.sum_over_partitions(keys.select(self._place().alias("place")), count)
+        return [buckets[number] for number in np.flatnonzero(hits)]
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """Keys are compared as structs, in which a null equals a null."""
         key = F.struct(*self.key)
         return rows.join(others.select(key.alias("other_key")), key == F.col("other_key"), how)
 
-    def _bucket(self, bits: int) -> Column:
-        hashed = F.xxhash64(*(self.bucket_by or self.key))
-        leading = F.shiftrightunsigned(hashed, 64 - MAX_BUCKET_BITS)
-        return F.shiftright(leading, MAX_BUCKET_BITS - bits).cast("int").alias("bucket")
+    def _place(self) -> Column:
+        """Where a key stands in the order of the buckets."""
+        hashed = F.xxhash64(*self.key)
+        if self.neighbourhood is None:
+            return hashed
+        leading = F.shiftleft(F.coalesce(self.neighbourhood.cast("bigint"), F.lit(0)), SPREAD_BITS)
+        return leading.bitwiseOR(F.shiftrightunsigned(hashed, 64 - SPREAD_BITS))
 
 
 def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:

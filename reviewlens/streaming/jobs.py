@@ -102,8 +102,8 @@ def stream_daily_sentiment(
     )
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
-    key = ["product_code", "scrape_day"]
-    days = ChangeLog(spark, f"{folder}/table", DAILY_SENTIMENT_SCHEMA, key, ["scrape_day"])
+    key, day_no = ["product_code", "scrape_day"], F.unix_date("scrape_day")
+    days = ChangeLog(spark, f"{folder}/table", DAILY_SENTIMENT_SCHEMA, key, day_no)
 
     sums = {
         "reviews": F.count("*"),
@@ -226,8 +226,8 @@ def stream_product_scores(
     )
     path = f"{data_dir}/sentiment_lexicon.parquet"
     lexicon = spark.read.schema(schemas.SENTIMENT_LEXICON).parquet(path)
-    key = ["product_code", "text_hash"]
-    texts = ChangeLog(spark, f"{folder}/texts", COUNTED_TEXTS_SCHEMA, key)
+    key, product = ["product_code", "text_hash"], F.xxhash64("product_code")
+    texts = ChangeLog(spark, f"{folder}/texts", COUNTED_TEXTS_SCHEMA, key, product)
     totals = ChangeLog(spark, f"{folder}/table", PRODUCT_SCORES_SCHEMA, ["product_code"])
 
     sums = ["total_reviews", "ratings", "rating_sum", "compound_ticks"]

@@ -59,7 +59,7 @@ def test_merging_does_not_depend_on_how_batches_are_cut(
 def test_a_batch_of_one_day_reads_little_of_a_long_history(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 100)
     monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 2)
-    log = ChangeLog(spark, str(tmp_path), "id bigint, day bigint", ["id", "day"], ["day"])
+    log = ChangeLog(spark, str(tmp_path), "id bigint, day bigint", ["id", "day"], F.col("day"))
     history = spark.range(3_000).withColumn("day", F.col("id") % 100)
     log.write(history, 0)
     one_day = history.where(F.col("day") == 7)
@@ -75,6 +75,58 @@ def test_a_batch_of_one_day_reads_little_of_a_long_history(spark, tmp_path, monk
     assert len(others) > 0.9 * len(files) and log.read(only=one_day).count() == 30
 
 
+def test_merging_a_crawl_opens_only_the_buckets_of_its_products(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 200)
+    row_id = F.col("id")
+
+    def scraped(first: int, end: int, product, text):
+        return spark.range(first, end).select(
+            row_id.alias("row_id"),
+            F.concat(F.lit("P"), product).alias("product_code"),
+            *(F.lit("").alias(name) for name in ("reviewer", "rating")),
+            F.concat(F.lit("text "), text).alias("review"),
+            F.timestamp_seconds(row_id).alias("scraped_at"),
+        )
+
+    # A best seller holds a third of the rows, and 200 other products have 30 each.
+    product = F.when(row_id < 6_000, F.floor(row_id / 30)).otherwise(-1)
+    deliveries.merge_batch(scraped(0, 9_000, product, row_id), str(tmp_path))
+    stored = {file: pq.ParquetFile(file).read() for file in tmp_path.glob("*/*/*/*.parquet")}
+    assert max(map(len, stored.values())) < 400
+    unrelated = {
+        file: file.read_bytes()
+        for file, own in stored.items()
+        if not {"P0", "P1"} & set(own.to_pydict().get("product_code", []))
+    }
+    assert len(stored) > 90 and len(stored) - len(unrelated) <= 4
+
+    # Corrupt those on purpose while a crawl of two products brings 60 known and 240 new texts.
+    for file in unrelated:
+        file.write_bytes(b"not parquet")
+    crawl = scraped(9_000, 9_300, F.floor(row_id / 30) % 2, row_id - 9_000)
+    deliveries.merge_batch(crawl, str(tmp_path))
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    copies = deliveries.merged_reviews(spark, str(tmp_path)).groupBy("copies").count()
+    assert dict(copies.collect()) == {1: 9_180, 2: 60}
+
+
+def test_null_and_extreme_keys_are_found_and_so_are_buckets_without_a_range(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 2)
+    folder, schema = f"{tmp_path}/a log", "id bigint, value int"
+    log = ChangeLog(spark, folder, schema, ["id"], F.col("id"))
+    unranged = local_table(spark, [(5, 0, 0), (-1, 0, 0)], f"{schema}, bucket int")
+    unranged.write.partitionBy("bucket").parquet(f"{folder}/0000000000-0-0-changes")
+    ids = [None, -(2**63), -1, 0, 2**43, 2**63 - 1]
+    log.write(local_table(spark, [(own, 1) for own in ids], schema), 1)
+    log.write(local_table(spark, [], schema), 2)
+    wanted = local_table(spark, [(own,) for own in [*ids, 5, 6]], "id bigint")
+    assert dict(log.read(only=wanted).collect()) == dict.fromkeys(ids, 1) | {5: 0}
+    assert log.read(only=wanted.limit(0)).isEmpty()
+
+
 def test_keys_from_all_buckets_bring_only_their_own_rows_to_the_join(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changelog, "ROWS_PER_BUCKET", 5_000)
     log = ChangeLog(spark, str(tmp_path), "id bigint, name string", ["id", "name"])
