@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Lists = pa.Array | pa.ChunkedArray
 
+# Few enough to stay in the processor's cache.
+COSINES_AT_ONCE = 2**16
+
 
 def udf_input(column: str) -> Column:
     """An array column as an argument for a Python UDF.
@@ -82,3 +85,16 @@ def highest(scores: np.ndarray, k: int) -> np.ndarray:
         best[:, place] = remaining.argmax(axis=1)
         remaining[rows, best[:, place]] = -np.inf
     return best
+
+
+def closest(own: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit row of ``own``, the ``k`` nearest of ``others``: their places and cosines."""
+    best = np.empty((len(own), min(k, len(others))), dtype=np.int64)
+    found = np.empty(best.shape)
+    columns, step = others.T.copy(), max(COSINES_AT_ONCE // len(others), 1)
+    for start in range(0, len(own), step):
+        rows = slice(start, start + step)
+        cosines = own[rows] @ columns
+        best[rows] = highest(cosines, k)
+        found[rows] = np.take_along_axis(cosines, best[rows], axis=1)
+    return best, found

@@ -25,9 +25,8 @@ from reviewlens.sources import schemas, storage
 log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 20
-# Vectors on each side of one tile, and cosines computed at once: few enough to stay in cache.
+# Vectors on each side of one tile.
 VECTORS_PER_TILE = 4_000
-CELLS_AT_ONCE = 2**16
 # How a crowded cell is clustered: into how many parts at most, from what sample, and how often.
 MAX_CENTRES, SAMPLE_PER_CENTRE, CLUSTERING_STEPS, MAX_DEPTH = 1_000, 50, 8, 5
 
@@ -96,13 +95,7 @@ def best_per_tile(
         best = np.empty((len(left), min(k, len(right))), dtype=np.int64)
         similarity = np.empty(best.shape)
         if best.size:
-            own, other = _unit_matrix(left), _unit_matrix(right).T.copy()
-            step = max(CELLS_AT_ONCE // len(right), 1)
-            for start in range(0, len(left), step):
-                rows = slice(start, start + step)
-                cosines = own[rows] @ other
-                best[rows] = matrices.highest(cosines, k)
-                similarity[rows] = np.take_along_axis(cosines, best[rows], axis=1)
+            best, similarity = matrices.closest(_unit_matrix(left), _unit_matrix(right), k)
         seeker_rows = left.select(seeker_columns).take(np.arange(len(left)).repeat(best.shape[1]))
         candidate_rows = right.select(candidate_columns).take(best.ravel())
         return pa.table(
@@ -639,7 +632,7 @@ def _cluster(residents: DataFrame, cell_size: int) -> DataFrame:
     def k_means(key: tuple, rows: pa.Table) -> pa.Table:
         points = _unit_matrix(rows.sort_by("lottery"))
         centres = points[: rows["parts"][0].as_py()]
-        blocks = np.array_split(points, len(points) * len(centres) // CELLS_AT_ONCE + 1)
+        blocks = np.array_split(points, len(points) * len(centres) // matrices.COSINES_AT_ONCE + 1)
         for _ in range(CLUSTERING_STEPS):
             closest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
             sizes = np.bincount(closest)
