@@ -10,6 +10,9 @@ Each batch adds a segment with these tables:
 Earlier reviews are never prepared again, and a search never shuffles stored postings by term. A
 segment counts once its report is written, so a batch that dies is simply added again.
 
+A batch can also withdraw texts. Its frequencies are negative, and each text stays in ``documents``
+without a ``row_id``. That hides its postings, and keeps the next crawl from bringing it back.
+
 Each segment adds a file to every bucket, and the buckets fill up. So now and then all postings and
 counts are compacted into one part, with as many buckets as they need by then.
 """
@@ -38,6 +41,9 @@ REVIEWS_PER_BUCKET, MAX_BUCKETS = 200_000, 100_000
 # This many segments are compacted if they hold this share of the index, and the most in any case.
 MIN_LOOSE_SEGMENTS, LOOSE_SHARE, MAX_LOOSE_SEGMENTS = 16, 0.2, 256
 
+# Reviews that link to other sites, which shops commonly take down as advertising.
+ADVERTISING = r"(?i)https?://|www\."
+
 POSTINGS_SCHEMA = "posting_list string, text_id bigint, term_count int, written_in int"
 TERM_COUNTS_SCHEMA = "product_code string, term string, occurrences bigint, doc_count bigint"
 STATE_SCHEMAS = {
@@ -49,6 +55,7 @@ STATE_SCHEMAS = {
 
 # The state of a product is named by the segment that wrote it.
 _STATE = ["product_code", "segment"]
+_FREQUENCIES = ("occurrences", "doc_count")
 
 
 class Segment(NamedTuple):
@@ -93,31 +100,17 @@ class GrowingIndex:
         one is passed over. ``period`` is the time from which searches see the batch, in any unit;
         it is raised to that of the last batch, so the index of a past period never changes.
         """
-        storage.ensure_checkpoint_dir(self.spark)
-        earlier = self.segments()
-        rows, digest = reviews.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id"))).first()
-        batch_id = f"{rows}x{(digest or 0) % 2**64:016x}"
-        if any(segment.batch_id == batch_id for segment in earlier):
-            return
-        period = max([period, *(segment.period for segment in earlier)])
-        fields = len(earlier), period, self.layout(earlier).buckets, batch_id
-        written = datetime.now(UTC).strftime(storage.VERSION_FORMAT)
-        segment = Segment(*fields, "{:08}_{}_{}_{}_{}".format(*fields, written))
+        self._take(reviews, data_dir, period, withdraws=False)
 
-        texts = self._merge_texts(reviews, earlier).checkpoint()
-        sizes = (
-            texts.groupBy("product_code")
-            .agg(F.count("*").alias("count"), F.bool_or("changed").alias("changed"))
-            .where(F.col("changed"))
-            .drop("changed")
-            .checkpoint()
-        )
-        texts = scaling.skew_safe_join(texts, sizes, ["product_code"], key_counts=sizes)
-        self._write_counts(texts.where(F.col("review").isNotNull()), data_dir, segment)
-        self._write_state(texts, sizes, [*earlier, segment])
-        log.info("Added %d rows to the index as %s", rows, segment.folder)
-        if self._is_due([*earlier, segment]):
-            self.compact()
+    def withdraw(self, reviews: DataFrame, data_dir: str, period: int = 0) -> None:
+        """Take the texts of some raw reviews out of their products' indexes, with all their copies.
+
+        Afterwards the index equals one built without them, whether they were added before or are
+        added later. Only these texts are prepared again, so ``data_dir`` must hold the word lists
+        and translations that they were added with. Searches of an earlier ``period`` still find
+        them, and their postings stay on disk: this hides texts, and does not erase them.
+        """
+        self._take(reviews, data_dir, period, withdraws=True)
 
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite all postings and counts as one part, with one sorted file per bucket.
@@ -173,6 +166,7 @@ class GrowingIndex:
         weights = topics.unit_weights(known, query).checkpoint()
 
         documents = self._documents_in(asked.select(_STATE).distinct(), needed)
+        documents = documents.where(F.col("row_id").isNotNull())
         wanted = weights.select(*term, "idf", "stripes").distinct().checkpoint()
         postings = (
             self.postings_of(wanted, segments)
@@ -196,7 +190,7 @@ class GrowingIndex:
         weight = (_raw_weight() / F.col("length")).alias("weight")
         return (
             self.postings_of(vocabulary, segments)
-            .join(documents, [*_STATE, "text_id"])
+            .join(documents.where(F.col("row_id").isNotNull()), [*_STATE, "text_id"])
             .select("row_id", "term", "product_code", "idf", weight)
         )
 
@@ -213,8 +207,42 @@ class GrowingIndex:
             lists.hint("merge"), "posting_list"
         )
 
-    def _merge_texts(self, reviews: DataFrame, earlier: Sequence[Segment]) -> DataFrame:
-        """All texts of the batch's products. Only those that are new have their ``review``.
+    def _take(self, reviews: DataFrame, data_dir: str, period: int, withdraws: bool) -> None:
+        storage.ensure_checkpoint_dir(self.spark)
+        earlier = self.segments()
+        rows, digest = reviews.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id"))).first()
+        batch_id = f"{rows}x{(digest or 0) % 2**64:016x}" + "w" * withdraws
+        if any(segment.batch_id == batch_id for segment in earlier):
+            return
+        period = max([period, *(segment.period for segment in earlier)])
+        fields = len(earlier), period, self.layout(earlier).buckets, batch_id
+        written = datetime.now(UTC).strftime(storage.VERSION_FORMAT)
+        segment = Segment(*fields, "{:08}_{}_{}_{}_{}".format(*fields, written))
+
+        texts = self._merge_texts(reviews, earlier, withdraws).checkpoint()
+        sizes = (
+            texts.groupBy("product_code")
+            .agg(
+                F.count("row_id").alias("count"),
+                # Withdrawn texts count here, since no stripe that holds postings may be lost.
+                F.ceil(F.count("*") / REVIEWS_PER_STRIPE).alias("stripes"),
+                F.bool_or("changed").alias("changed"),
+            )
+            .where(F.col("changed"))
+            .drop("changed")
+            .checkpoint()
+        )
+        texts = scaling.skew_safe_join(texts, sizes, ["product_code"], key_counts=sizes)
+        self._write_counts(texts.where(F.col("review").isNotNull()), data_dir, segment, withdraws)
+        self._write_state(texts, sizes, [*earlier, segment])
+        log.info("%s %d rows as %s", "Withdrew" if withdraws else "Indexed", rows, segment.folder)
+        if self._is_due([*earlier, segment]):
+            self.compact()
+
+    def _merge_texts(
+        self, reviews: DataFrame, earlier: Sequence[Segment], withdraws: bool
+    ) -> DataFrame:
+        """All texts of the batch's products. Only those that come or go have their ``review``.
 
         A text keeps the ``text_id`` under which it was indexed, even if its ``row_id`` falls.
         """
@@ -226,21 +254,28 @@ class GrowingIndex:
         )
         products = arrivals.select("product_code").distinct()
         known = self._documents_in(self._newest(earlier).join(products, "product_code"), earlier)
-        is_new = F.col("text_id").isNull()
+        is_new, is_listed = F.col("text_id").isNull(), F.col("row_id").isNotNull()
+        if withdraws:
+            row_id = F.when(F.col("new_id").isNull(), F.col("row_id"))
+            is_counted = is_listed & F.col("new_id").isNotNull()
+        else:
+            row_id, is_counted = F.when(is_new | is_listed, F.least("row_id", "new_id")), is_new
         return known.join(arrivals, ["product_code", "text_hash"], "full").select(
             "product_code",
             "text_hash",
             F.coalesce("text_id", "new_id").alias("text_id"),
-            F.least("row_id", "new_id").alias("row_id"),
-            F.when(is_new, F.col("review")).alias("review"),
-            (is_new | (F.col("new_id") < F.col("row_id")).eqNullSafe(True)).alias("changed"),
+            row_id.alias("row_id"),
+            F.when(is_counted, F.col("review")).alias("review"),
+            (is_new | ~row_id.eqNullSafe(F.col("row_id"))).alias("changed"),
         )
 
-    def _write_counts(self, new_texts: DataFrame, data_dir: str, segment: Segment) -> None:
+    def _write_counts(
+        self, texts: DataFrame, data_dir: str, segment: Segment, withdraws: bool
+    ) -> None:
         stop_words = preprocessing.stop_words_or_default(self.spark, data_dir)
-        stripe = F.pmod(F.xxhash64("text_id"), F.ceil(F.col("count") / REVIEWS_PER_STRIPE))
+        stripe = F.pmod(F.xxhash64("text_id"), F.col("stripes")).alias("stripe")
         documents = (
-            new_texts.select("row_id", "product_code", "review", stripe.alias("stripe"))
+            texts.select(F.col("text_id").alias("row_id"), "product_code", "review", stripe)
             .transform(scaling.spread, "row_id")
             .transform(preprocessing.readable_text, data_dir)
             .transform(topics.with_terms, "cleaned_text", stop_words)
@@ -255,7 +290,11 @@ class GrowingIndex:
             .agg(F.count("*").cast("int").alias("term_count"))
             .withColumn("written_in", F.lit(segment.number))
         )
-        tables = {"postings": postings, "term_counts": topics.product_term_counts(documents)}
+        counts = topics.product_term_counts(documents)
+        if withdraws:
+            postings = postings.limit(0)
+            counts = counts.withColumns({name: -F.col(name) for name in _FREQUENCIES})
+        tables = {"postings": postings, "term_counts": counts}
         scaling.side_by_side(
             self.spark,
             lambda name: self._bucketed(name, segment.buckets).write(tables[name], segment.folder),
@@ -264,10 +303,9 @@ class GrowingIndex:
 
     def _write_state(self, texts: DataFrame, sizes: DataFrame, segments: Sequence[Segment]) -> None:
         path, newest = f"{self.folder}/{segments[-1].folder}", segments[-1:]
-        counts = self._term_counts(segments)
-        stripes = F.ceil(F.col("reviews") / REVIEWS_PER_STRIPE).alias("stripes")
+        counts = scaling.narrowed(self._term_counts(segments), sizes, "product_code")
         chosen = topics.choose_vocabularies(counts, sizes, questions.INDEX_TERMS)
-        chosen.select("product_code", "term", "idf", stripes).write.parquet(f"{path}/vocabulary")
+        chosen.select("product_code", "term", "idf", "stripes").write.parquet(f"{path}/vocabulary")
         vocabulary = self._read("vocabulary", newest)
 
         lengths = (
@@ -333,7 +371,7 @@ class GrowingIndex:
         return len(loose) >= enough or _buckets_needed(segments) >= 2 * buckets
 
     def _term_counts(self, segments: Sequence[Segment]) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("occurrences", "doc_count"))
+        sums = (F.sum(name).alias(name) for name in _FREQUENCIES)
         return self._stored("term_counts", segments).groupBy("product_code", "term").agg(*sums)
 
     def _stored(self, name: str, segments: Sequence[Segment]) -> DataFrame:
@@ -361,16 +399,23 @@ def _raw_weight() -> Column:
     return F.col("term_count") * F.col("idf")
 
 
+def _index_for(
+    reviews: DataFrame, data_dir: str, output_dir: str | None, name: str
+) -> GrowingIndex:
+    """The index kept for these word lists. A new one starts with the buckets ``reviews`` need."""
+    spark = reviews.sparkSession
+    word_lists = storage.input_digest(spark, data_dir, ["stop_words", "translations"])
+    folder = f"{output_dir or storage.scratch_folder(spark)}/{name}/of-{word_lists}"
+    buckets = max(reviews.count() // REVIEWS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    return GrowingIndex(spark, folder, min(buckets, MAX_BUCKETS))
+
+
 def _monthly_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> GrowingIndex:
     """The stored index, after adding every month of reviews that it lacks."""
     reviews = spark.read.schema(schemas.REVIEWS).parquet(f"{data_dir}/reviews.parquet")
-    word_lists = storage.input_digest(spark, data_dir, ["stop_words", "translations"])
-    folder = f"{output_dir or storage.scratch_folder(spark)}/growing_index/of-{word_lists}"
-    months = sorted(reviews.groupBy(utc_month("scraped_at")).count().collect())
-    buckets = sum(rows for _, rows in months) // REVIEWS_PER_BUCKET
-    cores = spark.sparkContext.defaultParallelism
-    index = GrowingIndex(spark, folder, min(max(buckets, cores), MAX_BUCKETS))
-    for month, _ in months:
+    index = _index_for(reviews, data_dir, output_dir, "growing_index")
+    months = sorted(reviews.select(utc_month("scraped_at")).distinct().collect())
+    for (month,) in months:
         index.add(reviews.where(in_month("scraped_at", month)), data_dir, period=month)
     return index
 
@@ -386,6 +431,26 @@ def compact_search_index(
     return index.weights()
 
 
+def withdraw_indexed_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    withdrawn: DataFrame | None = None,
+) -> DataFrame:
+    """Take moderated reviews out of a stored search index, and return every weight left in it.
+
+    ``withdrawn`` holds raw reviews, by default those with a link. The index is kept apart from that
+    of ``update_search_index``, and first takes in the texts that it lacks.
+    """
+    reviews = spark.read.schema(schemas.REVIEWS).parquet(f"{data_dir}/reviews.parquet")
+    if withdrawn is None:
+        withdrawn = reviews.where(F.col("review").rlike(ADVERTISING))
+    index = _index_for(reviews, data_dir, output_dir, "moderated_index")
+    index.add(reviews, data_dir)
+    index.withdraw(withdrawn, data_dir)
+    return index.weights()
+
+
 def update_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -103,6 +103,43 @@ def test_batches_by_hand_with_stripes_a_dead_attempt_and_repeated_rows(
     assert not re.search(r"(?s)Exchange.*FileScan parquet \S*postings", plan)
 
 
+def test_withdrawn_texts_leave_the_weights_and_do_not_come_back(
+    spark, data_dir, tmp_path, lower_limits
+):
+    lower_limits({"indexing.REVIEWS_PER_STRIPE": 1})
+    index = indexing.GrowingIndex(spark, str(tmp_path), buckets=2)
+    index.add(local_table(spark, FIRST + SECOND, REVIEWS), data_dir, period=1)
+    # A text named by another copy, a product's only review, and a text that has yet to come.
+    gone = [(99, "A", "The strap broke"), (12, "B", "loud fan"), (40, "A", "strap"), (7, "A", None)]
+    index.withdraw(local_table(spark, gone, REVIEWS), data_dir, period=2)
+    index.withdraw(local_table(spark, gone, REVIEWS), data_dir, period=2)
+    assert len(index.segments()) == 2
+    index.add(local_table(spark, [*gone, (41, "A", "new strap")], REVIEWS), data_dir, period=3)
+
+    asked = [(n, "A", ["strap"], n) for n in (1, 2, 3)]
+    asked += [(4, "A", ["battery"], 2), (5, "B", ["fan"], 1), (6, "B", ["fan"], 3)]
+    routed = local_table(
+        spark, asked, "question_id int, product_code string, query_words array<string>, period int"
+    )
+    hits = index.search(routed).orderBy("question_id", "rank_no")
+    # While one review alone has 'strap', it is no term, and review 10 has three terms like review 3.
+    assert [(row.question_id, row.row_id, round(row.score, 3)) for row in hits.collect()] == [
+        *[(1, 20, 1), (1, 10, 0.5), (1, 3, 0)],
+        *[(2, 3, 0), (2, 10, 0)],
+        *[(3, 41, 1), (3, 10, 0.5), (3, 3, 0)],
+        *[(4, 3, 0.577), (4, 10, 0.577)],
+        (5, 12, 0),
+    ]
+
+
+def test_withdrawing_links_equals_a_rebuild_without_them(job, stated):
+    left = job("withdraw_indexed_reviews")
+    assert_same_rows(left, stated("withdraw_indexed_reviews"))
+    linking = {row["row_id"] for row in stated("dedup_reviews") if "://" in row["review"]}
+    assert linking & {row["row_id"] for row in stated("build_search_index")}
+    assert not linking & {row["row_id"] for row in left}
+
+
 def test_compaction_adds_buckets_as_the_index_grows_and_changes_no_search(
     spark, data_dir, tmp_path, lower_limits, monkeypatch
 ):

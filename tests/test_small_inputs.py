@@ -39,6 +39,7 @@ def test_a_single_review_without_words(spark, wordless, name, expected_rows):
     [
         "update_search_index",
         "compact_search_index",
+        "withdraw_indexed_reviews",
         "earlier_similar_reviews",
         "stream_drop_recent_repeats",
         "refresh_product_exports",
