@@ -10,6 +10,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Collection, Iterator
+from itertools import starmap
 from pathlib import Path
 from string import ascii_lowercase
 
@@ -50,6 +51,10 @@ DIGEST = re.compile(
 # Words and numbers as they are joined in names, constants and paths.
 _NAME_PART = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]*+)[0-9]*+"
 IDENTIFIER = re.compile(rf"{_NAME_PART}(?:[+/_-]{_NAME_PART})*+")
+# A word that stands by itself in a path or name, with the separators around it.
+SEPARATE_WORD = re.compile(
+    r"[/_-]?(?<![A-Za-z0-9+])(?:[A-Za-z][a-z]{2,22}|[A-Z]{3,23})(?![A-Za-z0-9+])[/_-]?"
+)
 # So many letters of one case in a row are no longer taken for a word on trust.
 OVERLONG_WORD = re.compile(r"[a-z]{24}|[A-Z]{24}")
 # A vocabulary knows nearly all pairs of small letters, so noise made of those alone gets this much
@@ -75,18 +80,33 @@ def random_spans(
     max_ratio: float,
     known: Collection[str],
 ) -> Iterator[Span]:
-    """The runs of key characters that are no digest or identifier, and tokenize like noise."""
+    """The runs of key characters that are no digest or identifier, and tokenize like noise.
+
+    The words of a path or name would hide a key among them, since they raise the run's ratio. So of
+    a run that passes, the stretches between its words are tested too.
+    """
     runs = re.compile(f"{KEY_CHARACTER}{{{min_length},}}")
+
+    def stretches(value: str, start: int, between: re.Pattern) -> Iterator[tuple[str, int]]:
+        for run in runs.finditer(between.sub(lambda gap: " " * len(gap[0]), value)):
+            if run[0] not in known and not is_identifier(run[0]):
+                yield run[0], start + run.start()
+
+    def noise(value: str, start: int) -> Span | None:
+        allowance = SMALL_LETTER_ALLOWANCE if value.isalpha() and value.islower() else 1
+        slices = (value[first : first + SLICE] for first in range(0, len(value), SLICE))
+        if (ratio := len(value) / sum(map(count_tokens, slices))) > max_ratio * allowance:
+            return None
+        return "random", start, start + len(value), ratio
+
     for whole in runs.finditer(text):
         if whole[0] in known:
             continue
-        for run in runs.finditer(DIGEST.sub(lambda digest: " " * len(digest[0]), whole[0])):
-            value, start = run[0], whole.start() + run.start()
-            if not is_identifier(value):
-                allowance = SMALL_LETTER_ALLOWANCE if value.isalpha() and value.islower() else 1
-                slices = (value[first : first + SLICE] for first in range(0, len(value), SLICE))
-                if (ratio := len(value) / sum(map(count_tokens, slices))) <= max_ratio * allowance:
-                    yield "random", start, start + len(value), ratio
+        for run in stretches(whole[0], whole.start(), DIGEST):
+            if span := noise(*run):
+                yield span
+            elif SEPARATE_WORD.search(run[0]):
+                yield from filter(None, starmap(noise, stretches(*run, SEPARATE_WORD)))
 
 
 def masked(text: str, spans: list[Span], mask: str) -> str:
@@ -114,6 +134,7 @@ def scan_secrets(
     least ``min_length`` key characters whose ``chars_per_token`` is at most the limit, unless it
     lies inside a pattern's span or is one of the ``known`` harmless values. Up to 23 letters of a
     single case read as a word; longer runs are tested, small letters against a limit 12 % higher.
+    A key among the words of a path or name is tested by itself if the whole run passes.
     ``vocabulary_file`` is a tiktoken rank file, by default in the folder ``TOKENIZER_DIR``; only
     the driver reads it. Nothing is shuffled.
 
