@@ -10,8 +10,9 @@ checksums all advance together, one column at a time.
 """
 
 import math
+import re
 from collections.abc import Iterator
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from reviewlens.sources.storage import ensure_checkpoint_dir
 BUCKETS = 10_000
 # Gains, weights and scores are whole numbers of this many parts of a natural logarithm.
 SCALE = 1000
-# Bytes of text whose features a task holds at a time, unless a single text is longer.
+# A task works off the text that it holds once that has this many bytes. Longer texts are cut.
 BYTES_PER_SLICE = 2**21
 # Columns of one matrix. Longer features are folded into rows of this width.
 MAX_COLUMNS = 128
@@ -35,6 +36,7 @@ _SPELLING = bytes(
     code if code > 0x7F else ord(chr(code).lower() if chr(code).isalnum() else " ")
     for code in range(256)
 )
+_NEXT_WORD = re.compile(rb" [^ ]+")
 
 
 def _crc_table() -> np.ndarray:
@@ -100,28 +102,67 @@ def checksums(features: pa.LargeStringArray) -> np.ndarray:
 # Features
 
 
-def hashed_features(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Slice by slice: the words per text, and the bucket of every word and of every pair."""
-    contents = texts.cast(pa.large_binary()).fill_null(b"")
-    slice_no = np.cumsum(pc.binary_length(contents).to_numpy()) // BYTES_PER_SLICE
-    for first, end in pairwise([0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(contents)]):
-        spelled = [own.translate(_SPELLING) for own in contents[first:end].to_pylist()]
+class Piece(NamedTuple):
+    """Spelled words of one text. A piece that ``continues`` it repeats the word before the cut."""
+
+    text_no: int
+    continues: bool
+    spelled: bytes
+
+
+class Features(NamedTuple):
+    """Per piece of a slice, its text and its numbers of features; then their buckets, in order."""
+
+    text_no: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    word_buckets: np.ndarray
+    pair_buckets: np.ndarray
+
+
+def _pieces(texts: pa.Array) -> Iterator[Piece]:
+    for text_no, content in enumerate(texts.cast(pa.large_binary())):
+        spelled, start = (content.as_py() or b"").translate(_SPELLING), 0
+        while shared := _NEXT_WORD.search(spelled, start + BYTES_PER_SLICE):
+            yield Piece(text_no, start > 0, spelled[start : shared.end()])
+            start = shared.start()
+        yield Piece(text_no, start > 0, spelled[start:])
+
+
+def _slices(texts: pa.Array) -> Iterator[list[Piece]]:
+    held, size = [], 0
+    for piece in _pieces(texts):
+        held.append(piece)
+        if (size := size + len(piece.spelled)) >= BYTES_PER_SLICE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def hashed_features(texts: pa.Array, buckets: int) -> Iterator[Features]:
+    """Every word and every pair of the texts exactly once, slice by slice."""
+    for pieces in _slices(texts):
+        text_no, continues, spelled = zip(*pieces)
         split = pc.ascii_split_whitespace(pa.array(spelled, pa.large_string()))
         is_word = pc.not_equal(split.flatten(), "")
-        text_no = pc.list_parent_indices(split).filter(is_word).to_numpy()
+        piece_no = pc.list_parent_indices(split).filter(is_word).to_numpy()
         words = split.flatten().filter(is_word).dictionary_encode()
         word_no, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary
 
-        adjacent = (word_no[:-1] << 32 | word_no[1:])[text_no[:-1] == text_no[1:]]
+        adjacent = (word_no[:-1] << 32 | word_no[1:])[piece_no[:-1] == piece_no[1:]]
         pairs = pa.array(adjacent).dictionary_encode()
         left, right = np.divmod(pairs.dictionary.to_numpy(), 2**32)
         joined = pc.binary_join_element_wise(
             distinct.take(left), distinct.take(right), pa.scalar(" ", pa.large_string())
         )
         bucket = checksums(pa.concat_arrays([distinct, joined])) % buckets
-        yield (
-            np.bincount(text_no, minlength=len(spelled)),
-            bucket[word_no],
+        sizes, repeats = np.bincount(piece_no, minlength=len(pieces)), np.array(continues)
+        yield Features(
+            np.array(text_no),
+            sizes - repeats,
+            np.maximum(sizes - 1, 0),
+            np.delete(bucket[word_no], (sizes.cumsum() - sizes)[repeats]),
             bucket[len(distinct) :][pairs.indices.to_numpy()],
         )
 
@@ -132,8 +173,9 @@ def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, *found in hashed_features(batch["text"], buckets):
-                counts += sum(np.bincount(own, minlength=buckets) for own in found)
+            for found in hashed_features(batch["text"], buckets):
+                counts += np.bincount(found.word_buckets, minlength=buckets)
+                counts += np.bincount(found.pair_buckets, minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "features": counts[used]})
 
@@ -176,12 +218,13 @@ def weigh_documents(documents: DataFrame, gains: np.ndarray, seed: int = 7) -> D
 
     @F.arrow_udf("struct<n_words: long, n_features: long, weight: long>")
     def weigh(texts: pa.Array) -> pa.Array:
-        slices = []
-        for words, word_buckets, pair_buckets in hashed_features(texts, len(gains)):
-            pairs = np.maximum(words - 1, 0)
-            total = sums(gains[word_buckets], words) + sums(gains[pair_buckets], pairs)
-            slices.append([words, words + pairs, total // np.maximum(words + pairs, 1)])
-        columns = list(np.hstack(slices))
+        words, features, total = np.zeros((3, len(texts)), np.int64)
+        for found in hashed_features(texts, len(gains)):
+            np.add.at(words, found.text_no, found.words)
+            np.add.at(features, found.text_no, found.words + found.pairs)
+            np.add.at(total, found.text_no, sums(gains[found.word_buckets], found.words))
+            np.add.at(total, found.text_no, sums(gains[found.pair_buckets], found.pairs))
+        columns = [words, features, total // np.maximum(features, 1)]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_features", "weight"])
 
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("row.doc_id").cast("string")), 256)

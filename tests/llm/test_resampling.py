@@ -4,8 +4,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import islice
 
 import pyarrow as pa
+import pytest
 
 from reviewlens.llm import resampling
 from tests.llm.corpus import ODD_ROWS, corpus, ordinary_rows, own_columns, prose
@@ -45,6 +47,23 @@ def test_matrix_checksums_equal_zlib_at_every_length():
     assert found.tolist() == [zlib.crc32(feature.encode()) for feature in features]
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 300])
+def test_a_cut_text_keeps_every_feature_once_and_no_slice_grows_with_it(monkeypatch, slice_bytes):
+    monkeypatch.setattr(resampling, "BYTES_PER_SLICE", slice_bytes)
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aB9é😀  .", k=size)) for size in [*range(25), 3_000]]
+    texts += [None, "a" + " " * 900 + "b", " " * 900, "w" * 900 + " z", "z " + "w" * 900]
+    words, buckets = Counter(), [[] for _ in texts]
+    for found in resampling.hashed_features(pa.array(texts), 10_000):
+        assert len(found.word_buckets) <= slice_bytes + 2
+        singles, pairs = iter(found.word_buckets.tolist()), iter(found.pair_buckets.tolist())
+        for text_no, word_count, pair_count in zip(found.text_no, found.words, found.pairs):
+            words[text_no] += word_count
+            buckets[text_no] += [*islice(singles, word_count), *islice(pairs, pair_count)]
+    for text_no, (count, expected) in enumerate(map(plain_buckets, texts)):
+        assert (words[text_no], sorted(buckets[text_no])) == (count, sorted(expected))
+
+
 def test_weights_and_ranks_equal_a_plain_computation(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(resampling, "BYTES_PER_SLICE", 3_000)
     awkward = ["A_b-C\x00d ÄÖ ä x", "w" * 70_000 + " z", "one", "?!", " lead and trail "]
