@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 MIN_CHUNK, MAX_CHUNK, BORDER_BITS = 128, 4096, 9
 # Bytes of chunks that a task remembers; the ones met longest ago give way.
 MEMO_BYTES = 16 * 2**20
+# Bytes of a text that are hashed at a time.
+WINDOW_BYTES = 2**18
 
 _GEAR = np.random.default_rng(0).integers(0, 2**16, 256, dtype=np.uint16)
 _BYTES = np.arange(256)
@@ -97,16 +99,21 @@ class Summary(NamedTuple):
 
 
 def chunk_borders(content: bytes) -> list[int]:
-    """Where the chunks of a text start, and its length, by a gear hash of the last 16 bytes."""
-    rolling = _GEAR.take(np.frombuffer(content, np.uint8))
-    for reach in (1, 2, 4, 8):
-        rolling[reach:] += rolling[:-reach] << reach
-    places = np.flatnonzero(rolling < 2 ** (16 - BORDER_BITS)) + 1
-    borders = [0]
-    while (start := borders[-1]) < len(content):
-        nearest = bisect_left(places, start + MIN_CHUNK)
-        natural = int(places[nearest]) if nearest < len(places) else len(content)
-        borders.append(min(natural, start + MAX_CHUNK))
+    """Where the chunks of a text start, and its length, by a gear hash of the last 16 bytes.
+
+    Each window starts at a border and reaches a whole chunk past its end, so windows move none.
+    """
+    whole, borders = np.frombuffer(content, np.uint8), [0]
+    while (offset := borders[-1]) < len(content):
+        end = min(offset + WINDOW_BYTES, len(content))
+        rolling = _GEAR.take(whole[offset : end + MAX_CHUNK])
+        for reach in (1, 2, 4, 8):
+            rolling[reach:] += rolling[:-reach] << reach
+        places = np.flatnonzero(rolling < 2 ** (16 - BORDER_BITS)) + (offset + 1)
+        places = [*places.tolist(), len(content)]
+        while (start := borders[-1]) < end:
+            natural = places[bisect_left(places, start + MIN_CHUNK, hi=len(places) - 1)]
+            borders.append(min(natural, start + MAX_CHUNK))
     return borders
 
 

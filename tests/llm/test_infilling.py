@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -85,6 +86,23 @@ def test_a_sentinel_across_a_border_is_seen_and_forgetting_changes_nothing(monke
     assert straddling
 
 
+@pytest.mark.parametrize("window", [1, 700, 5_000])
+def test_hashing_in_windows_moves_no_border(monkeypatch, window):
+    content = (prose(3, 4_000) + "x" * 9_000 + "😀" * 3_000 + prose(4, 900)).encode()
+    at_once = infilling.chunk_borders(content)
+    monkeypatch.setattr(infilling, "WINDOW_BYTES", window)
+    assert len(at_once) > 30 and infilling.chunk_borders(content) == at_once
+
+
+def test_chunking_a_very_long_text_takes_less_memory_than_the_text():
+    content = random.Random(0).randbytes(2**23).hex().encode()
+    tracemalloc.start()
+    borders = infilling.chunk_borders(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert borders[-1] == len(content) and peak < len(content)
+
+
 def test_the_manifest_equals_its_sql(spark, tmp_path):
     path = f"{tmp_path}/documents.parquet"
     corpus(spark, ordinary_rows(200) + ODD_ROWS + awkward_rows(), "n").write.parquet(path)
