@@ -122,7 +122,7 @@ def test_withdrawn_texts_leave_the_weights_and_do_not_come_back(
         spark, asked, "question_id int, product_code string, query_words array<string>, period int"
     )
     hits = index.search(routed).orderBy("question_id", "rank_no")
-    # While one review alone has 'strap', it is no term, and review 10 has three terms like review 3.
+    # While one review alone has 'strap', it is no term, and reviews 3 and 10 have the same three.
     assert [(row.question_id, row.row_id, round(row.score, 3)) for row in hits.collect()] == [
         *[(1, 20, 1), (1, 10, 0.5), (1, 3, 0)],
         *[(2, 3, 0), (2, 10, 0)],
