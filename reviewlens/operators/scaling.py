@@ -116,7 +116,8 @@ def skew_safe_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     dealt, copied = salt_frequent_keys(rows, lookup, on, salt_by, key_counts)
-    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+    # Spark takes exploded rows to be as few as those they came from, and would broadcast them.
+    return dealt.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def salt_frequent_keys(

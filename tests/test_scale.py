@@ -78,6 +78,20 @@ def test_a_frequent_key_is_joined_in_many_tasks(spark, lopsided, lower_limits):
     assert sum(sizes) == 30_000 and max(sizes) < 5_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_neither_side_of_a_join_found_too_large_is_broadcast(spark, lower_limits, capsys, how):
+    # Spark estimates these rows by the single one that they are exploded from.
+    keys = F.explode(F.sequence(F.col("id"), F.col("id") + 999)).alias("key")
+    uses = spark.range(1).select(F.col("id").alias("row_id"), keys).checkpoint()
+    lower_limits({"scaling.MAX_BROADCAST_BYTES": 100})
+    joined = skew_safe_join(uses, uses.select("key").distinct().checkpoint(), ["key"], how)
+    # The plan changes while it runs, once it turns out that no key needs a salt.
+    assert len(joined.collect()) == 1_000
+    joined.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "SortMergeJoin" in final_plan and "BroadcastHashJoin" not in final_plan
+
+
 def test_tiles_are_bounded_and_cover_every_pair_once(lopsided):
     def measure(left, right):
         return left.from_pydict({"lefts": [len(left)], "rights": [len(right)]})
