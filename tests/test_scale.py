@@ -21,7 +21,7 @@ from reviewlens.operators.scaling import (
 )
 from reviewlens.operators.similarity import approximate_nearest, draw_sample
 from reviewlens.operators.taggers import hold_out, token_features
-from reviewlens.operators.topics import fit_lda, product_vocabularies
+from reviewlens.operators.topics import fit_lda, product_term_weights, product_vocabularies
 from reviewlens.operators.training import SoftmaxClassifier
 from tests.support import assert_same_rows, by, grouped, local_table, rows, tables_with
 
@@ -111,6 +111,23 @@ def test_long_vocabularies_are_cut_exactly(spark):
     assert chosen == {*terms[1_000:], *terms[:500]}
 
 
+def test_term_weights_shuffle_reviews_and_not_their_terms(spark, lower_limits, capsys):
+    documents = [(n, "P", ["a"] * 3 + ["b"] * 4 + [f"once{n}"]) for n in range(6)]
+    documents += [(6, "Q", ["a"]), (7, "Q", []), (8, None, ["a"]), (9, None, ["a"])]
+    frame = local_table(spark, documents, "row_id bigint, product_code string, terms array<string>")
+    lower_limits({"topics.REVIEWS_PER_TILE": 1})
+    weights = product_term_weights(frame, product_vocabularies(frame, size=5).checkpoint())
+    weights.explain()
+    assert "explode(terms" not in capsys.readouterr().out
+    expected = [
+        {"product_code": "P", "reviews": 6, "idf": 1.0, "row_id": n}
+        | {"term": term, "term_count": count, "weight": count / 5}
+        for n in range(6)
+        for term, count in {"a": 3, "b": 4}.items()
+    ]
+    assert_same_rows(rows(weights), expected)
+
+
 def test_summaries_of_many_partitions_are_added_in_a_tree(lopsided, lower_limits):
     def count_and_sum(batches):
         ids = [row_id for batch in batches for row_id in batch["row_id"].to_pylist()]
