@@ -128,6 +128,11 @@ def test_term_weights_shuffle_reviews_and_not_their_terms(spark, lower_limits, c
     assert_same_rows(rows(weights), expected)
 
 
+def test_the_term_matrix_is_weighed_where_the_reviews_lie(spark, data_dir, capsys):
+    JOBS["review_term_weights"](spark, data_dir).explain()
+    assert not re.search("Exchange|Aggregate|Sort", capsys.readouterr().out)
+
+
 def test_summaries_of_many_partitions_are_added_in_a_tree(lopsided, lower_limits):
     def count_and_sum(batches):
         ids = [row_id for batch in batches for row_id in batch["row_id"].to_pylist()]
