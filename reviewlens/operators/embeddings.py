@@ -6,6 +6,7 @@ because it holds the whole vocabulary on the driver and in every task.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from itertools import product
 
@@ -26,8 +27,12 @@ log = logging.getLogger(__name__)
 
 # What is taken off a pair's count so that rare pairs never qualify, and the score a phrase beats.
 PHRASE_DISCOUNT, PHRASE_THRESHOLD = 3, 10
-# Tokens that one task learns from in a pass, which also bounds the word vectors that it holds.
+# Tokens that one task works on at a time, which also bounds the word vectors that it holds.
 TOKENS_PER_SHARD = 500_000
+# The most shards that a task learns from in a row, with one copy of their words' vectors.
+SHARDS_PER_TASK = 32
+# Copies of word vectors that are averaged at a time.
+VECTORS_PER_MEAN = 20_000
 
 # Words are taken in blocks, so that all pairs within reach of each other, and a block's shared
 # negative samples, are scored by one small matrix product (Ji et al., IEEE TPDS 2019).
@@ -45,7 +50,7 @@ class SkipGram:
     passes: int = 10
     negatives: int = 5
     learning_rate: float = 0.025
-    # The most shards that learn side by side before their vectors are averaged.
+    # The most tasks that learn side by side before their vectors are averaged.
     copies: int = 256
 
 
@@ -294,16 +299,17 @@ def saved_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
 def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFrame:
     """``(word, occurrences, embedding)`` for each of the ``tokens`` that is used often enough.
 
-    The texts are dealt into shards, once, and stored so that they are never shuffled again. A shard
-    is joined to the vectors of just the words it uses and improves them. After each group of
-    ``setup.copies`` shards a word's copies are averaged, so a larger corpus takes more steps.
+    The texts are dealt to tasks, once, and stored so that they are never shuffled again. A task is
+    sent the vectors of just the words it uses and improves them, shard by shard. After each group
+    of ``setup.copies`` tasks a word's copies are averaged, so a larger corpus takes more steps.
     """
     spark = texts.sparkSession
     storage.ensure_checkpoint_dir(spark)
     rows, tokens = texts.agg(F.count("*"), F.sum(F.size("tokens"))).first()
     shards = max(min(USUAL_COPIES, rows // FEWEST_ROWS), (tokens or 0) // TOKENS_PER_SHARD + 1)
-    copies = min(shards, setup.copies)
-    steps = -(-shards // copies)
+    tasks = training_tasks(texts, shards, setup.min_count)
+    copies = min(tasks, setup.copies)
+    steps, own_shards = -(-tasks // copies), -(-shards // tasks)
     turn = F.xxhash64(F.lit(SEED), "row_id")
     shard_no = F.pmod(turn, F.lit(copies * steps))
     seat = F.lit(one_key_per_bucket(spark, copies))[(shard_no % copies).cast("int")]
@@ -313,7 +319,7 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
     stored.write(placed.toDF("seat", "step", "turn", "tokens"), "all", then_by=["step"])
     dealt = stored.read(["all"])
     uses = dealt.select("seat", "step", F.explode("tokens").alias("word"))
-    needs = uses.groupBy("seat", "step", "word").count().checkpoint()
+    needs = scaling.settled(uses.groupBy("seat", "step", "word").count())
 
     # While training, a word's row holds its own vector and then its context vector.
     axes = F.sequence(F.lit(1), F.lit(setup.size))
@@ -327,8 +333,8 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
         .checkpoint()
     )
     total = model.agg(F.sum("occurrences")).first()[0]
-    sums = F.array(*(F.sum(F.col("weights")[n]) for n in range(2 * setup.size)))
-    mean = F.transform("sums", lambda value: value / F.col("copies")).cast("array<float>")
+    word_group = F.pmod(F.xxhash64("word"), F.lit(needs.count() // steps // VECTORS_PER_MEAN + 1))
+    model_schema = "word string, occurrences bigint, weights array<float>"
 
     for pass_no, step in product(range(1, setup.passes + 1), range(steps)):
 
@@ -337,30 +343,61 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
             if not len(words):
                 return words.select(["word", "occurrences", "weights"])
             weights = np.vstack(np.hsplit(matrices.to_matrix(words["weights"]), 2))
-            token_lists = own_texts.sort_by("turn")["tokens"].combine_chunks()
-            _learn(weights, token_lists, words, total, setup, pass_no)
+            for shard in np.array_split(pc.sort_indices(own_texts["turn"]).to_numpy(), own_shards):
+                token_lists = own_texts["tokens"].take(shard).combine_chunks()
+                _learn(weights, token_lists, words, total, setup, pass_no)
             improved = matrices.from_matrix(np.hstack(np.vsplit(weights, 2)))
             return words.select(["word", "occurrences"]).append_column("weights", improved)
 
         # Fresh column identities, because Spark rejects a cogroup of two views of one table.
-        wanted = needs.where(F.col("step") == step).toDF(*needs.columns).join(model, "word")
-        improved = (
+        wanted = needs.where(F.col("step") == step).toDF(*needs.columns)
+        wanted = wanted.join(model.hint("merge"), "word")
+        improved = scaling.settled(
             dealt.where(F.col("step") == step)
             .groupBy("seat")
             .cogroup(wanted.repartition(copies, "seat").groupBy("seat"))
-            .applyInArrow(improve, "word string, occurrences bigint, weights array<float>")
-            .groupBy("word", "occurrences")
-            .agg(sums.alias("sums"), F.count("*").alias("copies"))
-            .select("word", "occurrences", mean.alias("weights"))
-            .checkpoint()
+            .applyInArrow(improve, model_schema)
+            .withColumn("word_group", word_group)
+            .groupBy("word_group")
+            .applyInArrow(_average_copies, model_schema)
         )
         if steps > 1:
-            unused = model.join(improved, "word", "left_anti")
-            improved = improved.union(unused).repartition("word").checkpoint()
+            unused = model.join(improved.hint("merge"), "word", "left_anti")
+            improved = scaling.settled(improved.union(unused).repartition("word"))
         model = improved
     return model.select("word", "occurrences", F.slice("weights", 1, setup.size).alias("embedding"))
 
 
+def training_tasks(texts: DataFrame, shards: int, min_count: int) -> int:
+    """How many tasks share the ``shards`` of a pass.
+
+    The vectors of a task's words travel to it and back in every pass, and most words recur from
+    shard to shard. So the tasks grow only with the root of the shards, as far as they have room.
+    """
+    if shards <= USUAL_COPIES:
+        return shards
+    fewest = max(USUAL_COPIES, math.ceil(shards**0.5), -(-shards // SHARDS_PER_TASK))
+    choices = [fewest << n for n in range((shards // fewest).bit_length())]
+    counts = texts.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    sent = counts.where(F.col("count") >= min_count).agg(
+        *(F.sum(F.least("count", F.lit(tasks))) for tasks in choices)
+    )
+    for tasks, vectors in zip(choices, sent.first()):
+        # A task holds each vector three times: as it came, while it learns, and as it leaves.
+        if 3 * (vectors or 0) <= tasks * TOKENS_PER_SHARD:
+            return tasks
+    return shards
+
+
+def _average_copies(copies: pa.Table) -> pa.Table:
+    word, _ = matrices.factorize(copies["word"])
+    order, sizes = word.argsort(), np.bincount(word)
+    sums = matrices.sum_rows(matrices.to_matrix(copies["weights"]), order, sizes)
+    means = matrices.from_matrix((sums / sizes[:, None]).astype(np.float32))
+    firsts = order[np.cumsum(sizes) - sizes]
+    return copies.select(["word", "occurrences"]).take(firsts).append_column("weights", means)
+
+
 def _learn(
     weights: np.ndarray,
     texts: pa.Array,

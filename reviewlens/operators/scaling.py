@@ -60,6 +60,19 @@ def side_by_side(spark: SparkSession, step: Callable[[str], None], names: Collec
         run.result()
 
 
+def settled(frame: DataFrame) -> DataFrame:
+    """A checkpoint of ``frame``, with the shuffle files that led to it given up at once.
+
+    Spark keeps them until the driver happens to collect its garbage, so in a loop they pile up.
+    """
+    ensure_checkpoint_dir(frame.sparkSession)
+    # A plan of its own, whose shuffles nobody else can be using.
+    own = frame.select("*")
+    done = own.checkpoint()
+    own.rdd.cleanShuffleDependencies(blocking=True)
+    return done
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``stored`` before a join to ``wanted``: if that has few keys, only the rows with those."""
     keys = wanted.select(key).distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[key].to_pylist()

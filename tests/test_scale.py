@@ -3,19 +3,23 @@
 import re
 import time
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from reviewlens.cli import JOBS
 from reviewlens.operators.classifiers import with_subset
-from reviewlens.operators.embeddings import SkipGram, learn_word_vectors
+from reviewlens.operators.embeddings import SkipGram, learn_word_vectors, training_tasks
 from reviewlens.operators.questions import stored_index
 from reviewlens.operators.scaling import (
     compare_in_tiles,
     number_rows,
+    settled,
     skew_safe_join,
     sum_over_partitions,
 )
@@ -215,6 +219,43 @@ def test_every_repeated_word_is_trained_however_small_the_shards(spark, lower_li
     assert all(trained[word] != start[word] for word in trained)
 
 
+def test_training_tasks_grow_slower_than_the_text_while_their_words_fit(spark, lower_limits):
+    lower_limits({"embeddings.TOKENS_PER_SHARD": 100})
+    few, many = (
+        spark.range(40_000).select(F.array((F.col("id") % words).cast("string")).alias("tokens"))
+        for words in (30, 20_000)
+    )
+    assert [training_tasks(few, shards, 2) for shards in (3, 9, 400, 6_400)] == [3, 8, 20, 200]
+    assert training_tasks(many, 400, 2) == 400
+
+
+def test_a_task_learns_from_all_its_shards(spark, lower_limits):
+    texts = [[f"w{n // 2}", *(f"c{(n + i) % 50}" for i in range(40))] for n in range(800)]
+    frame = local_table(spark, list(enumerate(texts)), "row_id bigint, tokens array<string>")
+    lower_limits({"embeddings.TOKENS_PER_SHARD": 1_000, "embeddings.VECTORS_PER_MEAN": 300})
+    assert training_tasks(frame, 33, 2) == 8
+    start, trained = (
+        {row["word"]: row["embedding"] for row in rows(learn_word_vectors(frame, setup))}
+        for setup in (SkipGram(size=4, passes=0), SkipGram(size=4, passes=2))
+    )
+    assert len(trained) == 450 and all(trained[word] != start[word] for word in trained)
+
+
+def test_a_settled_table_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        # An index file has an offset for each of the 1,237 partitions, and one for the end.
+        local = Path(SparkFiles.getRootDirectory()).parents[1]
+        found = set()
+        for path in local.glob("blockmgr-*/*/shuffle_*.index"):
+            with suppress(FileNotFoundError):
+                found |= {path} if path.stat().st_size == 8 * 1_238 else set()
+        return found
+
+    shuffled, before = spark.range(0, 50, 1, 1).repartition(1_237).coalesce(1), shuffle_files()
+    assert settled(shuffled).count() == 50 and shuffle_files() <= before
+    assert shuffled.checkpoint().count() == 50 and shuffle_files() - before
+
+
 def test_a_tagger_has_a_weight_for_every_feature_it_saw(spark, job, results, stated):
     held_out = {row["sentence_id"] for row in job("train_pos_tagger") if row["held_out"]}
     labelled = [
