@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from reviewlens.cli import JOBS
 from reviewlens.operators.classifiers import with_subset
-from reviewlens.operators.embeddings import SkipGram, learn_word_vectors, training_tasks
+from reviewlens.operators.embeddings import (
+    SkipGram,
+    learn_word_vectors,
+    mean_vectors,
+    training_tasks,
+)
 from reviewlens.operators.questions import stored_index
 from reviewlens.operators.scaling import (
     compare_in_tiles,
@@ -256,6 +261,19 @@ def test_a_settled_table_leaves_no_shuffle_files(spark):
     assert shuffled.checkpoint().count() == 50 and shuffle_files() - before
 
 
+def test_a_large_vocabulary_is_sent_per_shard_and_not_per_token(spark, lower_limits, capsys):
+    texts = [None, [], ["unknown"], *([f"w{n % 7}", "w1", f"w{n % 5}", "w1"] for n in range(60))]
+    reviews = local_table(spark, list(enumerate(texts)), "row_id bigint, tokens array<string>")
+    vectors = [(f"w{n}", [n / 3, 1 - n / 7]) for n in range(6)]
+    vectors = local_table(spark, vectors, "word string, embedding array<float>")
+    expected = rows(mean_vectors(reviews, "tokens", vectors))
+    lower_limits({"scaling.MAX_BROADCAST_BYTES": 0, "embeddings.TOKENS_PER_SHARD": 10})
+    means = mean_vectors(reviews, "tokens", vectors)
+    means.explain()
+    assert "explode(tokens" not in capsys.readouterr().out
+    assert by(rows(means), "row_id") == by(expected, "row_id")
+
+
 def test_a_tagger_has_a_weight_for_every_feature_it_saw(spark, job, results, stated):
     held_out = {row["sentence_id"] for row in job("train_pos_tagger") if row["held_out"]}
     labelled = [
