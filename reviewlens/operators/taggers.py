@@ -5,7 +5,9 @@ Each job holds out a fifth of its examples, saves its model and reports how well
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
@@ -79,6 +81,11 @@ def merge_marks(tokens: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
 
 def token_features(words: Column) -> Column:
     """For each word of a sentence, what the tagger sees: the word, its form, its surroundings."""
+    return F.transform(_surroundings(words), lambda seen: _slots(seen).cast("array<string>"))
+
+
+def _surroundings(words: Column) -> Column:
+    """For each word of a sentence, the ``word`` and ``shape`` of the five around it, ``at0`` on."""
 
     def describe(word: Column) -> Column:
         shape = (
@@ -90,33 +97,37 @@ def token_features(words: Column) -> Column:
         )
         return F.struct(F.lower(word).alias("word"), shape.alias("shape"))
 
-    def features(seen: Column, place: Column) -> Column:
-        word = {offset: seen[place + (2 + offset)]["word"] for offset in range(-2, 3)}
-        shape = {offset: seen[place + (2 + offset)]["shape"] for offset in range(-1, 2)}
-        parts = {
-            "word": [word[0]],
-            "ending2": [F.substring(word[0], -2, 2)],
-            "ending3": [F.substring(word[0], -3, 3)],
-            "shape": [shape[0]],
-            "shapes": [shape[-1], shape[0], shape[1]],
-            "before": [word[-1]],
-            "after": [word[1]],
-            "before2": [word[-2], shape[-1], shape[0]],
-            "after2": [shape[0], shape[1], word[2]],
-            "lead": [word[-2], word[-1]],
-            "tail": [word[1], word[2]],
-            "into": [word[-1], word[0]],
-            "onto": [word[0], word[1]],
-        }
-        hashes = [F.xxhash64(F.lit(name), *own) for name, own in parts.items()]
-        return F.array(*(F.pmod(own, F.lit(FEATURE_SLOTS)).cast("string") for own in hashes))
+    def fives(seen: Column) -> Column:
+        return F.arrays_zip(
+            *(F.slice(seen, n + 1, F.size(seen) - 4).alias(f"at{n}") for n in range(5))
+        )
 
     nothing = F.struct(F.lit("<none>").alias("word"), F.lit("<none>").alias("shape"))
     margin = F.array_repeat(nothing, 2)
-    return text.with_value(
-        F.concat(margin, F.transform(words, describe), margin),
-        lambda seen: F.transform(words, lambda _, place: features(seen, place)),
-    )
+    return text.with_value(F.concat(margin, F.transform(words, describe), margin), fives)
+
+
+def _slots(seen: Column) -> Column:
+    """The hashed features of one of the ``_surroundings``."""
+    word = {offset: seen[f"at{2 + offset}"]["word"] for offset in range(-2, 3)}
+    shape = {offset: seen[f"at{2 + offset}"]["shape"] for offset in range(-1, 2)}
+    parts = {
+        "word": [word[0]],
+        "ending2": [F.substring(word[0], -2, 2)],
+        "ending3": [F.substring(word[0], -3, 3)],
+        "shape": [shape[0]],
+        "shapes": [shape[-1], shape[0], shape[1]],
+        "before": [word[-1]],
+        "after": [word[1]],
+        "before2": [word[-2], shape[-1], shape[0]],
+        "after2": [shape[0], shape[1], word[2]],
+        "lead": [word[-2], word[-1]],
+        "tail": [word[1], word[2]],
+        "into": [word[-1], word[0]],
+        "onto": [word[0], word[1]],
+    }
+    hashes = [F.xxhash64(F.lit(name), *own) for name, own in parts.items()]
+    return F.array(*(F.pmod(own, F.lit(FEATURE_SLOTS)).cast("int") for own in hashes))
 
 
 def train_pos_tagger(
@@ -236,13 +247,17 @@ def _tag_reviews(reviews: DataFrame, tagger: SoftmaxClassifier) -> DataFrame:
     sentences = text.sentences(text.clean(F.col("review"), keep_case=True))
     described = F.arrays_zip(
         F.flatten("by_sentence").alias("word"),
-        F.flatten(F.transform("by_sentence", token_features)).alias("features"),
+        F.flatten(F.transform("by_sentence", _surroundings)).alias("seen"),
     )
+    # The model names its slots as text, after the bias; as numbers they are far cheaper to find.
+    slots = pa.concat_arrays([pa.array([-1], pa.int32()), tagger.features[1:].cast(pa.int32())])
     return (
         reviews.withColumn("by_sentence", F.transform(sentences, lambda each: text.tokens(each)))
         .select("row_id", "product_code", F.posexplode(described).alias("token_no", "own"))
-        .select("row_id", "product_code", "token_no", "own.word", "own.features")
-        .withColumn("tag", tagger.predict("features"))
+        # Outside an array function, Spark compiles the hashing instead of interpreting it.
+        .withColumn("features", _slots(F.col("own.seen")))
+        .select("row_id", "product_code", "token_no", "own.word", "features")
+        .withColumn("tag", replace(tagger, features=slots).predict("features"))
         .drop("features")
     )
 

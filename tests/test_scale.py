@@ -289,6 +289,14 @@ def test_a_tagger_has_a_weight_for_every_feature_it_saw(spark, job, results, sta
     assert {row.feature for row in seen.collect()} <= set(model.features.to_pylist())
 
 
+@pytest.mark.parametrize("name", ["learned_pos_tags", "learned_entity_mentions"])
+def test_tagging_hashes_in_compiled_code(spark, job, data_dir, output_dir, capsys, name):
+    job(name)
+    JOBS[name](spark, data_dir, output_dir).explain()
+    hashing = [step for step in capsys.readouterr().out.splitlines() if "xxhash64(ending2" in step]
+    assert hashing and not any("lambdafunction" in step for step in hashing)
+
+
 def test_a_topic_pass_counts_every_use_of_a_term_once(spark):
     documents = [(n, "P", [f"t{n % 7}", f"t{n % 3}", "u" * (n % 2 + 1)]) for n in range(300)]
     frame = local_table(spark, documents, "row_id bigint, product_code string, terms array<string>")
