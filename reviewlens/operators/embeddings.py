@@ -103,7 +103,7 @@ def score_phrases(reviews: DataFrame) -> DataFrame:
     """
     storage.ensure_checkpoint_dir(reviews.sparkSession)
     grams = F.concat("lemmatized_tokens", text.adjacent_pairs(F.col("lemmatized_tokens")))
-    counts = reviews.select(F.explode(grams).alias("gram")).groupBy("gram").count().checkpoint()
+    counts = scaling.settled(reviews.select(F.explode(grams).alias("gram")).groupBy("gram").count())
     distinct = counts.count()
     # A word is at least as frequent as its pairs, so rarer grams of either kind cannot matter.
     frequent = counts.where(F.col("count") > PHRASE_DISCOUNT)
@@ -280,7 +280,7 @@ def train_word_vectors(
     storage.ensure_checkpoint_dir(spark)
     inputs = storage.input_digest(spark, data_dir, storage.STAGE_INPUTS["preprocessed"])
     reviews = preprocessing.lemmatized_reviews(spark, data_dir)
-    lemmas = reviews.select("row_id", "lemmatized_tokens").checkpoint()
+    lemmas = scaling.settled(reviews.select("row_id", "lemmatized_tokens"))
 
     folder = f"{output_dir or storage.scratch_folder(spark)}/word_vectors"
     version = storage.new_version(folder, inputs)
