@@ -287,10 +287,19 @@ def search(
 def _weights_and_postings(queries: DataFrame, index: SearchIndex) -> tuple[DataFrame, DataFrame]:
     """The queries as unit vectors over their product's vocabulary, and those terms' postings."""
     term = ["product_code", "term"]
-    known = retrieval.query_terms(queries).join(index.vocabulary.select(*term, "idf"), term)
-    weights = topics.unit_weights(known, _QUERY).checkpoint()
-    postings = index.postings.join(weights, term, "left_semi").select(*term, "row_id", "weight")
-    return weights, postings.checkpoint()
+    known = retrieval.query_terms(queries).join(_kept_apart(index.vocabulary, *term, "idf"), term)
+    weights = scaling.settled(topics.unit_weights(known, _QUERY))
+    postings = index.postings.join(_kept_apart(weights, *term), term, "left_semi")
+    return weights, scaling.settled(postings.select(*term, "row_id", "weight"))
+
+
+def _kept_apart(table: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a table, for a join in which neither side may be broadcast.
+
+    Spark sizes an index by its compressed files, and hits by the questions that they came from.
+    Either takes many times that room once it is gathered on the driver.
+    """
+    return table.select(*columns).hint("merge")
 
 
 def search_effort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -306,7 +315,7 @@ def search_effort(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .distinct()
     )
     counts = retrieval.effort(*_weights_and_postings(queries, index), ["product_code"], k=10)
-    return index.products.select("product_code", "documents").join(counts, "product_code")
+    return _kept_apart(index.products, "product_code", "documents").join(counts, "product_code")
 
 
 # Answers
