@@ -273,15 +273,14 @@ def search(
     first_ids = index.products
     if k > FIRST_IDS:
         first_ids = retrieval.first_reviews(index.documents, ["product_code"], k)
-    fillers = queries.join(first_ids, "product_code").withColumn(
-        "row_id", F.explode(F.slice("first_ids", 1, k))
-    )
+    fillers = queries.join(_kept_apart(first_ids, "product_code", "first_ids"), "product_code")
+    fillers = fillers.withColumn("row_id", F.explode(F.slice("first_ids", 1, k)))
     weights, postings = _weights_and_postings(queries, index)
-    hits = retrieval.top_reviews(weights, postings, fillers, ["product_code"], k).checkpoint()
+    hits = scaling.settled(retrieval.top_reviews(weights, postings, fillers, ["product_code"], k))
     if with_reviews:
         shown = index.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
         hits = hits.join(shown, "row_id")
-    return asked.join(hits, _QUERY).drop("wording")
+    return asked.join(_kept_apart(hits, "*"), _QUERY).drop("wording")
 
 
 def _weights_and_postings(queries: DataFrame, index: SearchIndex) -> tuple[DataFrame, DataFrame]:
