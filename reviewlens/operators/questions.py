@@ -278,7 +278,7 @@ def search(
     weights, postings = _weights_and_postings(queries, index)
     hits = scaling.settled(retrieval.top_reviews(weights, postings, fillers, ["product_code"], k))
     if with_reviews:
-        shown = index.documents.select("row_id", "cleaned_text", "rating_score", "sentiment")
+        shown = _kept_apart(index.documents, "row_id", "cleaned_text", "rating_score", "sentiment")
         hits = hits.join(shown, "row_id")
     return asked.join(_kept_apart(hits, "*"), _QUERY).drop("wording")
 
