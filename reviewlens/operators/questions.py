@@ -406,7 +406,7 @@ def summary_answers(spark: SparkSession, data_dir: str, output_dir: str | None =
 def overview_answers(routed: DataFrame, index: SearchIndex, stop_words: DataFrame) -> DataFrame:
     """For each question of mode 'summary', its hits' figures, seven key words and three quotes."""
     asked = routed.where(F.col("mode") == "summary")
-    hits = search(asked, index, k=10, with_reviews=True).checkpoint()
+    hits = scaling.settled(search(asked, index, k=10, with_reviews=True))
 
     words = F.filter(text.tokens(F.col("cleaned_text")), lambda token: token.rlike(r"\A\w{4,}\z"))
     by_use = F.struct(-F.col("count"), "first_use", "word")
@@ -436,7 +436,7 @@ def overview_answers(routed: DataFrame, index: SearchIndex, stop_words: DataFram
         .when(F.col("negative") > F.col("positive"), "negative")
         .otherwise("mixed")
     )
-    return figures.join(key_words, "question_id", "left").select(
+    return figures.join(_kept_apart(key_words, "*"), "question_id", "left").select(
         "question_id",
         matching(F.lower("question"), QUESTION_FEATURES).alias("features"),
         "reviews",
