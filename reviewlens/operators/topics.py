@@ -159,11 +159,14 @@ def choose_vocabularies(
     """``product_vocabularies`` out of term counts, for the products with a ``count`` of reviews."""
     doc_count, reviews = F.col("doc_count"), F.col("reviews")
     counts = counts.where(doc_count >= MIN_REVIEWS)
-    eligible = (
+    eligible = scaling.settled(
         scaling.skew_safe_join(counts, sizes, ["product_code"], salt_by=["term"], key_counts=sizes)
         .withColumnRenamed("count", "reviews")
         .where(doc_count * 100 <= reviews * max_percent)
     )
+    # Most products have room for all their terms, which then need no shuffle and no ranking.
+    crowded = eligible.groupBy("product_code").count().where(F.col("count") > size)
+    uncut, eligible = scaling.sift(eligible, crowded, "product_code")
     # Spark cuts lists of up to 1,000 rows before the shuffle. Longer ones are first cut slice by
     # slice, so that a best seller's terms never meet in one task.
     slices = [[F.pmod(F.xxhash64("term"), F.lit(512))]] if size > 1_000 else []
@@ -173,7 +176,7 @@ def choose_vocabularies(
         )
         eligible = eligible.withColumn("rank_no", F.row_number().over(by_use))
         eligible = eligible.where(F.col("rank_no") <= size).drop("rank_no")
-    return eligible.withColumn("idf", F.log((1 + reviews) / (1 + doc_count)) + 1)
+    return uncut.union(eligible).withColumn("idf", F.log((1 + reviews) / (1 + doc_count)) + 1)
 
 
 def product_term_weights(documents: DataFrame, vocabularies: DataFrame) -> DataFrame:
