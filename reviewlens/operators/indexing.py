@@ -18,14 +18,17 @@ counts are compacted into one part, with as many buckets as they need by then.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions import matrices
 from reviewlens.functions.calendar import in_month, utc_month
 from reviewlens.operators import preprocessing, questions, retrieval, scaling, topics
 from reviewlens.sources import schemas, storage
@@ -56,6 +59,7 @@ STATE_SCHEMAS = {
 # The state of a product is named by the segment that wrote it.
 _STATE = ["product_code", "segment"]
 _FREQUENCIES = ("occurrences", "doc_count")
+_COUNTED_SCHEMA = "row_id bigint, product_code string, stripe bigint, term string, term_count int"
 
 
 class Segment(NamedTuple):
@@ -282,13 +286,11 @@ class GrowingIndex:
             .select("row_id", "product_code", "stripe", "terms")
             .checkpoint()
         )
-        postings = (
-            documents.withColumn("term", F.explode("terms"))
-            .select(_posting_list().alias("posting_list"), F.col("row_id").alias("text_id"))
-            .repartition(segment.buckets, "posting_list")
-            .groupBy("posting_list", "text_id")
-            .agg(F.count("*").cast("int").alias("term_count"))
-            .withColumn("written_in", F.lit(segment.number))
+        postings = documents.mapInArrow(_count_terms, _COUNTED_SCHEMA).select(
+            _posting_list().alias("posting_list"),
+            F.col("row_id").alias("text_id"),
+            "term_count",
+            F.lit(segment.number).alias("written_in"),
         )
         counts = topics.product_term_counts(documents)
         if withdraws:
@@ -390,6 +392,24 @@ def _buckets_needed(segments: Sequence[Segment]) -> int:
     return min(sum(segment.rows for segment in segments) // REVIEWS_PER_BUCKET, MAX_BUCKETS)
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text once for every distinct one of its ``terms``, with that ``term_count``."""
+    for batch in batches:
+        uses = batch["terms"].flatten().dictionary_encode()
+        width = len(uses.dictionary) + 1
+        cells = matrices.owners(batch["terms"]) * width + uses.indices.to_numpy()
+        cells, counts = np.unique(cells, return_counts=True)
+        text, term = np.divmod(cells, width)
+        yield from (
+            pa.table(batch)
+            .drop_columns("terms")
+            .take(text)
+            .append_column("term", uses.dictionary.take(term))
+            .append_column("term_count", pa.array(counts, pa.int32()))
+            .to_batches()
+        )
+
+
 def _posting_list() -> Column:
     """A single key for one stripe of a product's term, since Spark prunes buckets only by one."""
     return F.concat_ws("/", "product_code", "stripe", "term")
