@@ -172,7 +172,7 @@ def write_index(reviews: DataFrame, stop_words: DataFrame, path: str) -> SearchI
     if "sentiment" not in reviews.columns:
         reviews = reviews.withColumn("sentiment", F.lit(None).cast("string"))
     shown = reviews.select("row_id", "product_code", "cleaned_text", "rating_score", "sentiment")
-    documents = topics.with_terms(shown, "cleaned_text", stop_words).checkpoint()
+    documents = scaling.settled(topics.with_terms(shown, "cleaned_text", stop_words))
     vocabulary = topics.product_vocabularies(documents, INDEX_TERMS).checkpoint()
     buckets = min(documents.count() // REVIEWS_PER_BUCKET + 1, MAX_BUCKETS)
 
@@ -288,7 +288,10 @@ def _weights_and_postings(queries: DataFrame, index: SearchIndex) -> tuple[DataF
     term = ["product_code", "term"]
     known = retrieval.query_terms(queries).join(_kept_apart(index.vocabulary, *term, "idf"), term)
     weights = scaling.settled(topics.unit_weights(known, _QUERY))
-    postings = index.postings.join(_kept_apart(weights, *term), term, "left_semi")
+    # Most postings are of terms that nobody asks for, and are left where they lie.
+    keyed = (side.withColumn("key", F.xxhash64(*term)) for side in (index.postings, weights))
+    _, suspects = scaling.sift(*keyed, "key")
+    postings = suspects.join(_kept_apart(weights, *term), term, "left_semi")
     return weights, scaling.settled(postings.select(*term, "row_id", "weight"))
 
 
