@@ -279,6 +279,17 @@ def _opinions(sentences: Column) -> Column:
     return F.array_compact(F.transform(sentences, weigh))
 
 
+def with_opinions(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """A checkpoint of the reviews with ``opinions`` for sentences, which several reports share."""
+    storage.ensure_checkpoint_dir(scored.sparkSession)
+    found = scored.select(*REPORT_INPUTS, *carried, _opinions(F.col("sentences")).alias("opinions"))
+    return found.drop("sentences").checkpoint()
+
+
+def _opinions_of(reviews: DataFrame) -> Column:
+    return _opinions(F.col("sentences")) if "sentences" in reviews.columns else F.col("opinions")
+
+
 def pros_cons_sentences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -307,7 +318,7 @@ def rank_pros_cons(reviews: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` most repeated phrases per product and kind; the one said first wins a tie."""
     by_mentions = Window.partitionBy("product_code", "kind").orderBy(F.desc("mentions"), "first")
     return (
-        reviews.select("row_id", "product_code", F.inline(_opinions(F.col("sentences"))))
+        reviews.select("row_id", "product_code", F.inline(_opinions_of(reviews)))
         .withColumn("phrase", F.regexp_replace("sentence", FILLER_OPENING, ""))
         .where(F.length("phrase") > 10)
         .groupBy("product_code", "kind", "phrase")
@@ -347,7 +358,7 @@ def judge_features(scored: DataFrame) -> DataFrame:
         return F.transform(F.array_distinct(review["named"]), figures)
 
     opinions = F.transform(
-        F.when(F.size("named") > 0, _opinions(F.col("sentences"))),
+        F.when(F.size("named") > 0, _opinions_of(scored)),
         lambda opinion: opinion.withField("words", text.tokens(opinion["sentence"])),
     )
     rows = F.inline(text.with_value(F.struct("named", opinions.alias("opinions")), per_feature))
@@ -404,7 +415,7 @@ def judge_products(scored: DataFrame) -> DataFrame:
         .otherwise("Excellent")
     )
     figures = (
-        scored.withColumn("kinds", _opinions(F.col("sentences"))["kind"])
+        scored.withColumn("kinds", _opinions_of(scored)["kind"])
         .groupBy("product_code")
         .agg(
             F.count("*").alias("total_reviews"),

@@ -107,20 +107,22 @@ def write_report_tables(spark: SparkSession, output_dir: str, stop_words: DataFr
     """
     needed = ["review", "tokens", "sentences", "rating_score", "date_parsed", "compound"]
     stage, reviews = storage.latest_stage(spark, output_dir, ["sentiment", "topics"], needed)
+    judged = summaries.with_opinions(reviews, ["tokens"])
     reports = {
-        "product_verdicts": summaries.judge_products(reviews),
+        "product_verdicts": summaries.judge_products(judged),
         "sentiment_distribution": sentiment.count_classes(reviews),
-        "top_pros_cons": summaries.rank_pros_cons(reviews),
+        "top_pros_cons": summaries.rank_pros_cons(judged),
         "extreme_reviews": sentiment.rank_extremes(reviews),
-        "feature_sentiment": summaries.judge_features(reviews),
+        "feature_sentiment": summaries.judge_features(judged),
         "monthly_review_trend": sentiment.figures_by_month(reviews),
     }
     if "dominant_topic" in reviews.columns:
         reports["topic_summaries"] = summaries.summarize_topics(reviews, stop_words)
 
     version = storage.new_version(f"{output_dir}/report_tables")
-    for name, report in reports.items():
-        report.write.parquet(f"{version}/{name}")
+    scaling.side_by_side(
+        spark, lambda name: reports[name].write.parquet(f"{version}/{name}"), reports
+    )
     written = {name: spark.read.parquet(f"{version}/{name}") for name in reports}
 
     is_negative, is_first = F.col("sentiment") == "negative", F.col("rank_no") == 1
