@@ -292,16 +292,14 @@ class GrowingIndex:
             "term_count",
             F.lit(segment.number).alias("written_in"),
         )
-        counts = topics.product_term_counts(documents)
+        stored = self._bucketed("postings", segment.buckets)
+        stored.write(postings.limit(0) if withdraws else postings, segment.folder)
         if withdraws:
-            postings = postings.limit(0)
+            counts = topics.product_term_counts(documents)
             counts = counts.withColumns({name: -F.col(name) for name in _FREQUENCIES})
-        tables = {"postings": postings, "term_counts": counts}
-        scaling.side_by_side(
-            self.spark,
-            lambda name: self._bucketed(name, segment.buckets).write(tables[name], segment.folder),
-            tables,
-        )
+        else:
+            counts = _frequencies(stored.read([segment.folder]))
+        self._bucketed("term_counts", segment.buckets).write(counts, segment.folder)
 
     def _write_state(self, texts: DataFrame, sizes: DataFrame, segments: Sequence[Segment]) -> None:
         path, newest = f"{self.folder}/{segments[-1].folder}", segments[-1:]
@@ -415,6 +413,21 @@ def _posting_list() -> Column:
     return F.concat_ws("/", "product_code", "stripe", "term")
 
 
+def _frequencies(postings: DataFrame) -> DataFrame:
+    """The term counts of stored postings, added up inside their buckets: a row for each stripe."""
+    name = F.col("posting_list")
+    ending = F.length(F.substring_index(name, "/", -2)) + 1
+    return (
+        postings.groupBy(name)
+        .agg(F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_count"))
+        .select(
+            F.left(name, F.length(name) - ending).alias("product_code"),
+            F.substring_index(name, "/", -1).alias("term"),
+            *_FREQUENCIES,
+        )
+    )
+
+
 def _raw_weight() -> Column:
     return F.col("term_count") * F.col("idf")
 
