@@ -17,8 +17,10 @@ from reviewlens.sources import storage
 
 # A backlog is cut into at least this many batches, and into more if they would exceed these rows.
 MIN_BATCHES, ROWS_PER_BATCH = 4, 50_000_000
-# Rows in one file of the inbox, and so in one task of the stream.
+# The most rows in one file of the inbox, and so in one task of the stream.
 ROWS_PER_FILE = 20_000
+# A smaller batch is still cut into a file for every core, if each then has this many rows.
+FEWEST_ROWS_PER_FILE = 100
 
 PROGRESS_SCHEMA = "batch_no bigint, watermark string, remembered bigint, forgotten bigint"
 
@@ -97,10 +99,12 @@ def _stretches(rows: DataFrame, taken: DataFrame, key: str, time: str) -> Iterat
     batches = max(MIN_BATCHES, count // ROWS_PER_BATCH + 1)
     shares = [n / batches for n in range(1, batches)]
     (borders,) = instants.agg(F.percentile_approx("instant", shares)).first()
+    size, cores = count // batches, rows.sparkSession.sparkContext.defaultParallelism
+    files = max(size // ROWS_PER_FILE + 1, min(size // FEWEST_ROWS_PER_FILE, cores))
     for start, end in pairwise(sorted({first, *borders, last + 1})):
         within = F.col(time).between(*(F.timestamp_micros(F.lit(n)) for n in (start, end - 1)))
         fresh = rows.where(within).join(taken.where(within), key, "left_anti")
-        yield fresh.repartition(count // batches // ROWS_PER_FILE + 1)
+        yield fresh.repartition(files)
 
 
 def append_once(rows: DataFrame, table: str, batch_no: int, key: list[str]) -> None:
