@@ -7,6 +7,7 @@ Each job holds out a fifth of its examples, saves its model and reports how well
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -89,7 +90,10 @@ def _surroundings(words: Column) -> Column:
 
     def describe(word: Column) -> Column:
         shape = (
-            F.when(word.rlike(r"^\p{Lu}{2,}$"), "XX")
+            # Most tokens start with a small ASCII letter or are a mark, and need no pattern.
+            F.when((word >= "a") & (word < "{"), "x")
+            .when(word.isin(*".,!?"), ".")
+            .when(word.rlike(r"^\p{Lu}{2,}$"), "XX")
             .when(word.rlike(r"^\p{Lu}"), "Xx")
             .when(word.rlike(r"^\p{L}"), "x")
             .when(word.rlike(r"\p{Nd}"), "9")
@@ -186,7 +190,7 @@ def fit_tagger(
 ) -> tuple[SoftmaxClassifier, DataFrame]:
     """Learn the mark ``given`` from the sentences not held out, and predict it for all tokens."""
     storage.ensure_checkpoint_dir(sentences.sparkSession)
-    described = F.arrays_zip("tokens", token_features(F.col("tokens.word")).alias("features"))
+    described = F.arrays_zip("tokens", _surroundings(F.col("tokens.word")).alias("seen"))
     tokens = (
         scaling.spread(sentences, "sentence_id")
         .withColumn("held_out", hold_out(sentences, "sentence_id"))
@@ -197,7 +201,7 @@ def fit_tagger(
             "own.tokens.word",
             f"own.tokens.{given}",
             "held_out",
-            "own.features",
+            _slots(F.col("own.seen")).cast("array<string>").alias("features"),
         )
         .where(F.col("word").isNotNull())
         .checkpoint()
@@ -251,13 +255,15 @@ def _tag_reviews(reviews: DataFrame, tagger: SoftmaxClassifier) -> DataFrame:
     )
     # The model names its slots as text, after the bias; as numbers they are far cheaper to find.
     slots = pa.concat_arrays([pa.array([-1], pa.int32()), tagger.features[1:].cast(pa.int32())])
+    # Weights are read label by label, so each label's are laid side by side.
+    tagger = replace(tagger, features=slots, weights=np.asfortranarray(tagger.weights))
     return (
         reviews.withColumn("by_sentence", F.transform(sentences, lambda each: text.tokens(each)))
         .select("row_id", "product_code", F.posexplode(described).alias("token_no", "own"))
         # Outside an array function, Spark compiles the hashing instead of interpreting it.
         .withColumn("features", _slots(F.col("own.seen")))
         .select("row_id", "product_code", "token_no", "own.word", "features")
-        .withColumn("tag", replace(tagger, features=slots).predict("features"))
+        .withColumn("tag", tagger.predict("features"))
         .drop("features")
     )
 

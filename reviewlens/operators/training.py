@@ -185,11 +185,22 @@ class SoftmaxClassifier:
 
 def _feature_numbers(names: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each example's known features, led by the bias, and how many that makes per example."""
-    numbers = pc.index_in(names.flatten(), vocabulary).fill_null(0).to_numpy()
+    numbers = _places(names.flatten(), vocabulary)
     sizes = np.bincount(matrices.owners(names)[numbers > 0], minlength=len(names))
     return np.insert(numbers[numbers > 0], np.cumsum(sizes) - sizes, 0), sizes + 1
 
 
+def _places(features: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Where each feature stands in the vocabulary; 0, the place of the bias, if it is unknown."""
+    if not pa.types.is_integer(vocabulary.type):
+        return pc.index_in(features, vocabulary).fill_null(0).to_numpy()
+    # Slots, counted from 0, index an array. A hash table would be built anew for every batch.
+    slots = vocabulary[1:].to_numpy()
+    places = np.zeros(slots.max(initial=0) + 2, np.int32)
+    places[slots] = np.arange(1, len(vocabulary))
+    return places[features.fill_null(-1).to_numpy().clip(-1, len(places) - 1)]
+
+
 def _adagrad(weights: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float) -> None:
     """Mini-batch descent on the log loss, with longer steps for features seldom seen."""
     history = np.full_like(weights, 0.1)
