@@ -142,7 +142,6 @@ def merge_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_phrases(reviews: DataFrame, phrases: DataFrame) -> DataFrame:
     """Add ``phrase_tokens``, the lemmas with phrases joined by '_' from left to right."""
-    joints = phrases.select(F.concat_ws(" ", "first_word", "second_word"), F.lit("_"))
     glued = F.zip_with(
         "lemmatized_tokens",
         "joints",
@@ -152,12 +151,33 @@ def join_phrases(reviews: DataFrame, phrases: DataFrame) -> DataFrame:
     merged = F.regexp_replace(F.array_join(glued, ""), "(_[^_ ]++)_", "$1 ")
     return (
         reviews.withColumn("pairs", text.adjacent_pairs(F.col("lemmatized_tokens")))
-        .transform(scaling.look_up_words, "pairs", joints, "joints")
+        .transform(_with_joints, phrases)
         .select(*reviews.columns, F.array_remove(F.split(merged, " "), "").alias("phrase_tokens"))
         .withColumn("phrase_count", F.size("lemmatized_tokens") - F.size("phrase_tokens"))
     )
 
 
+def _with_joints(reviews: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Add ``joints``: for each of the ``pairs``, '_' if it is a phrase and otherwise null.
+
+    Phrases too many for the query plan are broadcast while they fit, so that neither the pairs nor
+    the reviews are shuffled.
+    """
+    known = phrases.select(F.concat_ws(" ", "first_word", "second_word").alias("pair"))
+    count, size = known.agg(F.count("*"), F.sum(F.octet_length("pair") + 4)).first()
+    if count <= scaling.MAX_INLINE_WORDS or size > scaling.MAX_BROADCAST_BYTES:
+        return scaling.look_up_words(reviews, "pairs", known.select("pair", F.lit("_")), "joints")
+
+    shared = reviews.sparkSession.sparkContext.broadcast(known.toArrow()["pair"].combine_chunks())
+
+    @F.arrow_udf("array<string>")
+    def joints(pairs: pa.Array) -> pa.Array:
+        found = pc.if_else(pc.is_in(pairs.flatten(), shared.value), "_", None)
+        return matrices.to_lists(found, matrices.list_sizes(pairs))
+
+    return reviews.withColumn("joints", joints(matrices.udf_input("pairs")))
+
+
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten phrases that customers use most."""
     storage.ensure_checkpoint_dir(spark)
