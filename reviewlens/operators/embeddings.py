@@ -392,7 +392,10 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
             for shard in np.array_split(pc.sort_indices(own_texts["turn"]).to_numpy(), own_shards):
                 token_lists = own_texts["tokens"].take(shard).combine_chunks()
                 _learn(weights, token_lists, words, total, setup, pass_no)
-            return _parcels_by_group(words, np.hstack(np.vsplit(weights, 2)))
+            own, context = np.vsplit(weights, 2)
+            # Context vectors serve only the steps that follow.
+            is_last = (pass_no, step) == (setup.passes, steps - 1)
+            return _parcels_by_group(words, own if is_last else np.hstack([own, context]))
 
         wanted = model.mapInArrow(send, parcels.SCHEMA).repartition(copies, "address")
         improved = scaling.settled(
