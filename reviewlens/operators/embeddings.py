@@ -368,8 +368,8 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
     # While training, a word's row holds its own vector and then its context vector.
     axes = F.sequence(F.lit(1), F.lit(setup.size))
     noise = F.transform(axes, lambda axis: F.xxhash64("word", axis) / 2.0**63 / setup.size)
-    start = F.concat(noise, F.array_repeat(F.lit(0.0), setup.size))
-    model = vocabulary.withColumn("weights", start.cast("array<float>"))
+    start = F.concat(noise, F.array_repeat(F.lit(0.0), setup.size)).cast("array<float>")
+    model = vocabulary.withColumn("weights", start)
     model_schema = model.schema.toNullable()
     arrow_schema = to_arrow_schema(model_schema)
 
@@ -379,6 +379,7 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
         return _average_copies(returned, words).cast(arrow_schema)
 
     for pass_no, step in product(range(1, setup.passes + 1), range(steps)):
+        is_first = (pass_no, step) == (1, 0)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -387,7 +388,11 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
         def improve(own_texts: pa.Table, received: pa.Table) -> pa.Table:
             if not len(received):
                 return parcels.ARROW_SCHEMA.empty_table()
-            words, weights = parcels.unpack(received, "word")
+            if is_first:
+                words = received.sort_by("word")
+                words, weights = words.drop_columns("weights"), matrices.to_matrix(words["weights"])
+            else:
+                words, weights = parcels.unpack(received, "word")
             weights = np.vstack(np.hsplit(weights, 2))
             for shard in np.array_split(pc.sort_indices(own_texts["turn"]).to_numpy(), own_shards):
                 token_lists = own_texts["tokens"].take(shard).combine_chunks()
@@ -397,7 +402,12 @@ def learn_word_vectors(texts: DataFrame, setup: SkipGram = SkipGram()) -> DataFr
             is_last = (pass_no, step) == (setup.passes, steps - 1)
             return _parcels_by_group(words, own if is_last else np.hstack([own, context]))
 
-        wanted = model.mapInArrow(send, parcels.SCHEMA).repartition(copies, "address")
+        if is_first:
+            # A start vector follows from its word, so it is made where it is needed.
+            asked = _words_by_seat(vocabulary, step).repartition(copies, "address")
+            wanted = asked.sortWithinPartitions("address").withColumn("weights", start)
+        else:
+            wanted = model.mapInArrow(send, parcels.SCHEMA).repartition(copies, "address")
         improved = scaling.settled(
             dealt.where(F.col("step") == step)
             .groupBy("seat")
@@ -436,6 +446,15 @@ def training_tasks(texts: DataFrame, shards: int, min_count: int) -> int:
     return shards
 
 
+def _words_by_seat(vocabulary: DataFrame, step: int) -> DataFrame:
+    """The rows of ``_parcels_by_seat`` without any vectors."""
+    return (
+        vocabulary.select("word", "occurrences", "word_group", F.inline("users"))
+        .where(F.col("step") == step)
+        .select(F.col("seat").alias("address"), "word", "occurrences", "word_group", "count")
+    )
+
+
 def _parcels_by_seat(model: pa.RecordBatch, step: int) -> Iterator[pa.RecordBatch]:
     """For each task of a step, the words that it uses, with its own ``count`` of each."""
     seat, own_step, count = (field.to_numpy() for field in model["users"].flatten().flatten())
