@@ -43,6 +43,8 @@ REVIEWS_PER_STRIPE = 100_000
 REVIEWS_PER_BUCKET, MAX_BUCKETS = 200_000, 100_000
 # This many segments are compacted if they hold this share of the index, and the most in any case.
 MIN_LOOSE_SEGMENTS, LOOSE_SHARE, MAX_LOOSE_SEGMENTS = 16, 0.2, 256
+# Posting lists that a task may hold in a hash table; beyond that, its postings are sorted.
+LISTS_PER_TASK = 1_000_000
 
 # Reviews that link to other sites, which shops commonly take down as advertising.
 ADVERTISING = r"(?i)https?://|www\."
@@ -206,10 +208,14 @@ class GrowingIndex:
         stripe = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
         lists = vocabulary.withColumn("stripe", stripe).withColumn("posting_list", _posting_list())
         postings = self._stored("postings", segments)
+        wanted = vocabulary.agg(F.sum("stripes")).first()[0] or 0
         # The vocabularies grow with the index, so they go to the buckets instead of to everyone.
-        return scaling.narrowed(postings, lists, "posting_list").join(
-            lists.hint("merge"), "posting_list"
-        )
+        method = "merge"
+        if wanted <= scaling.MAX_PUSHED_KEYS * len(segments):
+            postings = scaling.narrowed(postings, lists, "posting_list")
+        elif wanted <= LISTS_PER_TASK * self.layout(segments).buckets:
+            method = "shuffle_hash"
+        return postings.join(lists.hint(method), "posting_list")
 
     def _take(self, reviews: DataFrame, data_dir: str, period: int, withdraws: bool) -> None:
         storage.ensure_checkpoint_dir(self.spark)

@@ -103,6 +103,25 @@ def test_batches_by_hand_with_stripes_a_dead_attempt_and_repeated_rows(
     assert not re.search(r"(?s)Exchange.*FileScan parquet \S*postings", plan)
 
 
+def test_large_vocabularies_meet_their_postings_without_a_sort(
+    spark, data_dir, tmp_path, lower_limits, capsys
+):
+    lower_limits({"scaling.MAX_PUSHED_KEYS": 1})
+    index = indexing.GrowingIndex(spark, str(tmp_path), buckets=2)
+    index.add(local_table(spark, FIRST + SECOND, REVIEWS), data_dir)
+    shared = ["good", "battery", "good battery"]
+    expected = {(3, term): 3**-0.5 for term in shared} | {(20, "strap"): 1}
+    expected |= {(10, term): 0.5 for term in [*shared, "strap"]}
+    for join in ("ShuffledHashJoin", "SortMergeJoin"):
+        if join == "SortMergeJoin":
+            lower_limits({"indexing.LISTS_PER_TASK": 1})
+        weights = index.weights()
+        weights.explain()
+        assert f"{join} [posting_list" in capsys.readouterr().out
+        found = by(rows(weights), "row_id", "term")
+        assert {key: row["weight"] for key, row in found.items()} == pytest.approx(expected)
+
+
 def test_withdrawn_texts_leave_the_weights_and_do_not_come_back(
     spark, data_dir, tmp_path, lower_limits
 ):
